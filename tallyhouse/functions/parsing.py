@@ -19,12 +19,13 @@ CENTURY_PIVOT = 50
 
 _MONTH_FROM_190001_TO_299912 = r"^0*(?!190000|2999(1[3-9]|[2-9]))(19|2\d)\d{4}\z"
 _PLAIN_NUMBER = r"^[+-]?(\d++\.?\d*|\.\d+)\z"
+_IN_PARENTHESES = rf"^\([{NUMBER_NOISE}]*+[+-]?+(.*)\)\z"
 
 _YEAR = r"(?!0000)\d{4}"
 _YEAR_FIRST = rf"^{_YEAR}([-/])\d\d\1\d\d\z"
-_DAY_FIRST = rf"^(\d\d?)/(0?[1-9]|1[0-2])/({_YEAR})\z"
-_MONTH_FIRST = rf"^(\d\d?)/(\d\d?)/({_YEAR})\z"
-_NAMED_MONTH = rf"(?i)^(\d\d?)[- ]({'|'.join(SHORT_MONTH_NAMES)})[- ](\d\d|{_YEAR})\z"
+_DAY_FIRST = rf"^\d\d?/(0?[1-9]|1[0-2])/{_YEAR}\z"
+_MONTH_FIRST = rf"^\d\d?/\d\d?/{_YEAR}\z"
+_NAMED_MONTH = rf"(?i)^\d\d?[- ]({'|'.join(SHORT_MONTH_NAMES)})[- ](\d\d|{_YEAR})\z"
 
 
 def parse_month(text: Column | str) -> Column:
@@ -38,37 +39,31 @@ def parse_month(text: Column | str) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """A number with four places. Accountants' parentheses mean minus the absolute value."""
-
-    def plain(candidate: Column) -> Column:
-        digits = F.regexp_substr(without(candidate, NUMBER_NOISE), F.lit(_PLAIN_NUMBER))
-        return digits.try_cast(MEASURE)
-
     trimmed = F.trim(text)
-    enclosed = F.substring(trimmed, 2, F.length(trimmed) - 2)
-    return F.when(trimmed.like("(%)"), -F.abs(plain(enclosed))).otherwise(plain(trimmed))
+    negated = F.regexp_replace(trimmed, _IN_PARENTHESES, "-$1")
+    signed = F.when(trimmed.startswith("("), negated).otherwise(trimmed)
+    return F.regexp_substr(without(signed, NUMBER_NOISE), F.lit(_PLAIN_NUMBER)).try_cast(MEASURE)
 
 
 def parse_date(text: Column | str) -> Column:
     """A date written year first, with a month name, day first or, failing that, month first."""
     trimmed = F.trim(text)
+    dashed = F.replace(F.replace(trimmed, F.lit("/"), F.lit("-")), F.lit(" "), F.lit("-"))
+    first, year = F.substring_index(dashed, "-", 1), F.substring_index(dashed, "-", -1)
+    second = F.substring_index(F.substring_index(dashed, "-", 2), "-", -1)
+
+    month_number = F.find_in_set(F.lower(second), F.lit(",".join(SHORT_MONTH_NAMES).lower()))
+    century = F.when(year < str(CENTURY_PIVOT), "20").otherwise("19")
+    full_year = F.lpad(year, 4, century)
     iso_text = (
-        F.when(trimmed.rlike(_YEAR_FIRST), F.replace(trimmed, F.lit("/"), F.lit("-")))
-        .when(trimmed.rlike(_DAY_FIRST), F.regexp_replace(trimmed, _DAY_FIRST, "$3-$2-$1"))
-        .when(trimmed.rlike(_MONTH_FIRST), F.regexp_replace(trimmed, _MONTH_FIRST, "$3-$1-$2"))
-        .when(trimmed.rlike(_NAMED_MONTH), _named_month_as_iso(trimmed))
+        F.when(trimmed.rlike(_YEAR_FIRST), dashed)
+        .when(trimmed.rlike(_DAY_FIRST), F.concat_ws("-", year, second, first))
+        .when(trimmed.rlike(_MONTH_FIRST), F.concat_ws("-", year, first, second))
+        .when(trimmed.rlike(_NAMED_MONTH), F.concat_ws("-", full_year, month_number, first))
     )
     return iso_text.try_cast("date")
 
 
-def _named_month_as_iso(text: Column) -> Column:
-    day, name, year = (F.regexp_extract(text, _NAMED_MONTH, group) for group in (1, 2, 3))
-    century = (
-        F.when(F.length(year) == 4, "").when(year.cast("int") < CENTURY_PIVOT, "20").otherwise("19")
-    )
-    month = F.find_in_set(F.initcap(name), F.lit(",".join(SHORT_MONTH_NAMES)))
-    return F.concat_ws("-", F.concat(century, year), month, day)
-
-
 def parse_shift(text: Column | str) -> Column:
     """The shift number, 1 to 3, that ends a text such as ``Shift 2`` or ``S2``."""
     last = F.substring(F.trim(text), -1, 1)

@@ -51,15 +51,15 @@ def transform_staged_runs(warehouse: Warehouse) -> None:
     Runs are marked as processed last, so a stop in between only makes them apply again.
     """
     processed = warehouse["run_log"].where(F.col("job_name") == TRANSFORM_JOB)
-    pending = warehouse["employee_feed"].where("run_id IS NOT NULL").join(processed, "run_id", "anti")
-    classified = _classify(warehouse, pending)
-    winners = records.winners_of_last_runs(classified)
+    staged = warehouse["employee_feed"].where("run_id IS NOT NULL")
+    classified = _classify(warehouse, staged.join(processed, "run_id", "left_anti"))
+    runs = materialize(records.run_coverage(classified))
+    winners = records.winners_of_last_runs(classified, runs)
     run_together(
         warehouse.spark,
         lambda: _store_rejects(warehouse, classified),
         lambda: warehouse.table("employee_facts").replace_partitions(winners),
     )
-    runs = pending.groupBy("run_id").agg(F.count("*").alias("rows_read"))
     _log_runs(warehouse, TRANSFORM_JOB, runs)
 
 

@@ -19,8 +19,16 @@ from tallyhouse.jobs.runs import Run, logged_run
 from tallyhouse.jobs.targets import upsert_targets
 from tallyhouse.model import EMPLOYEE_FACT_KEY
 from tallyhouse.operators import documents, records
-from tallyhouse.operators.documents import DEPARTMENT_FEED, EMPLOYEE_FEED, LOADED, UNREADABLE, Feed
-from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.operators.documents import (
+    BY_ARRIVAL,
+    BY_NAME,
+    DEPARTMENT_FEED,
+    EMPLOYEE_FEED,
+    LOADED,
+    UNREADABLE,
+    Feed,
+)
+from tallyhouse.operators.keyed import merge_latest
 from tallyhouse.operators.targets import with_effective_targets
 from tallyhouse.runtime import materialize, run_together
 from tallyhouse.sources.inbox import Inbox
@@ -148,7 +156,7 @@ def _inspect(
         ledger = run.warehouse["file_ledger"].where(F.col("run_id") != run.run_id)
         ledger = ledger.limit(0) if options.reload else ledger
         parsed = materialize(documents.read_documents(found, ledger, feed))
-        first_copy = ("modified_at", "file_path") if options.by_key else ("file_path",)
+        first_copy = BY_ARRIVAL if options.by_key else BY_NAME
         files = materialize(documents.triage_files(parsed, first_copy))
         run.counts |= documents.count_outcomes(files).first().asDict()
         run.counts |= {"rows_rejected": 0, "rows_written": 0}
@@ -210,8 +218,8 @@ def _apply_employee_records(run: Run, staged: DataFrame, options: LoadOptions) -
         facts = warehouse.table("employee_facts")
         if options.by_key:
             # Stored facts remember their file, so the outcome is the same in any order of loading.
-            rivals = facts.read_partitions(months).unionByName(winners, allowMissingColumns=True)
-            winners = latest_per_key(rivals, EMPLOYEE_FACT_KEY, records.ARRIVAL_ORDER)
+            stored = facts.read_partitions(months)
+            winners = merge_latest(stored, facts.conform(winners), EMPLOYEE_FACT_KEY, BY_ARRIVAL)
         facts.replace_partitions(winners)
     if options.roll_up:
         with run.step("rollup"):

@@ -80,8 +80,9 @@ def draft_cover_mails(warehouse: Warehouse, now: datetime, month: int | None = N
     month, active = month_and_recipients(warehouse, month, active_recipients(warehouse, now))
     drafts = warehouse.table("draft_outbox")
     if month is not None:
-        facts = warehouse["department_facts"].join(warehouse["departments"], "department_id", "semi")
-        lights = reports.department_lights(facts, warehouse["kpi_definitions"])
+        facts, kpis = warehouse["department_facts"], warehouse["kpi_definitions"]
+        printed = facts.join(warehouse["departments"], "department_id", "left_semi")
+        lights = reports.department_lights(printed, kpis)
         counted = reports.with_light_counts(active, lights, month).where("total > 0")
         drafts.replace_partition(month, reports.with_cover_mail(counted))
     return drafts.read_partitions([month])

@@ -46,7 +46,9 @@ def rebuild_rollup(
     _merge(warehouse, rolled, months)
 
 
-def rebuild_company_rollup(warehouse: Warehouse, months: Collection[int] | None = None) -> DataFrame:
+def rebuild_company_rollup(
+    warehouse: Warehouse, months: Collection[int] | None = None
+) -> DataFrame:
     """Store the company's figures for the employee KPIs, and return them."""
     rolled = roll_up_company(_employee_facts(warehouse, months), warehouse["kpi_definitions"])
     return _merge(warehouse, rolled, months)

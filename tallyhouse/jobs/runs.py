@@ -13,7 +13,6 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.model import FAILED, LAYOUTS, RUNNING, SUCCESS
 from tallyhouse.operators.keyed import latest_per_key
@@ -68,6 +67,12 @@ def attempts(warehouse: Warehouse) -> DataFrame:
     return latest_per_key(warehouse["run_log"], key, ["finished_at"]).drop("versions")
 
 
+def latest_attempts(warehouse: Warehouse) -> DataFrame:
+    """The run log with one row per run: the last entry of its last attempt."""
+    order = ["attempt", "finished_at"]
+    return latest_per_key(warehouse["run_log"], ["run_id"], order).drop("versions")
+
+
 @contextmanager
 def logged_run(
     warehouse: Warehouse,

@@ -1,9 +1,11 @@
 """The warehouse's vocabulary: special members, statuses, keys and declared table layouts."""
 
 from dataclasses import dataclass
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 COMPANY_ID = -99
 UNKNOWN_ID = -1
@@ -26,9 +28,10 @@ COMPLETION_KPI = "DEPT_KPI_COMPLETION"
 # First and last month that loads accept while the warehouse has no stored calendar.
 DEFAULT_CALENDAR = (202501, 202712)
 
-EMPLOYEE_FACT_KEY = ["month_key", "employee_id", "kpi_id"]
+# Keys lead with their most selective column, which is the one that Spark sorts by fastest.
+EMPLOYEE_FACT_KEY = ["employee_id", "month_key", "kpi_id"]
 EMPLOYEE_FACT_VALUES = ["department_id", "target", "actual", "completion_status", "completed_date"]
-DEPARTMENT_FACT_KEY = ["month_key", "kpi_id", "department_id"]
+DEPARTMENT_FACT_KEY = ["department_id", "month_key", "kpi_id"]
 DEPARTMENT_FACT_VALUES = ["actual", "target", "baseline", "numerator", "denominator"]
 DERIVED_VALUES = ["previous_value", "status_flag"]
 
@@ -59,6 +62,13 @@ class Layout:
         return f"{self.columns}, {self.optional}" if self.optional else self.columns
 
 
+@cache
+def column_types(ddl: str) -> dict[str, str]:
+    """The type of each column in a declaration, in order."""
+    fields = StructType.fromDDL(ddl).fields if ddl else []
+    return {field.name: field.dataType.simpleString() for field in fields}
+
+
 _EMPLOYEE_TEXTS = """month_text string, employee_code_text string, employee_name_text string,
     department_text string, kpi_code_text string, target_text string, actual_text string,
     status_text string, completed_date_text string"""

@@ -134,7 +134,7 @@ def effective_department(
 
 
 def intersect_scope(audit_log: DataFrame, accounts: DataFrame, departments: DataFrame) -> DataFrame:
-    """Cut each monitoring request down to what its user may see. Asking for nothing asks for all."""
+    """Cut each monitoring request down to what its user may see. No codes ask for all of it."""
     profiles = _with_allowed_departments(accounts, departments).select(
         "user_id", "is_admin", F.col("departments.department_code").alias("allowed")
     )

@@ -10,7 +10,11 @@ from tallyhouse.operators.keyed import lookup, sealed
 
 LOADED, SKIPPED, UNREADABLE = "LOADED", "SKIPPED", "UNREADABLE"
 
-BYTE_ORDER_MARK = "﻿"
+# Ways to tell which of two files came later.
+BY_NAME = ("file_path",)
+BY_ARRIVAL = ("modified_at", "file_path")
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -77,8 +81,9 @@ def parse_documents(fingerprinted: DataFrame, feed: Feed) -> DataFrame:
     parsed = sealed(
         enveloped.withColumn("json", F.from_json("text", _envelope_schema(feed), _STRICT_JSON))
     )
-    records = F.coalesce(_objects("json.document.records"), _objects("json.document.metrics"))
-    read = {"period": F.col("json.document.period"), "records": F.when(_is_well_formed(), records)}
+    document = F.get("json.values", 0)
+    records = F.coalesce(_objects(document["records"]), _objects(document["metrics"]))
+    read = {"period": document["period"], "records": F.when(_is_one_json_value(), records)}
     return parsed.withColumns(read).drop("text", "json")
 
 
@@ -108,36 +113,38 @@ def _envelope(feed: Feed) -> Column:
     """The file's text, prepared so that Spark's JSON reader takes it literally.
 
     Numbers are quoted, since the reader would rewrite ``12345678.90`` as ``1.23456789E7``. And as
-    it ignores whatever follows the first value, the document is nested before a closing member,
-    its own hash, which only a file that holds exactly one value lets the reader reach.
+    it ignores whatever follows the first value, the text is put in an array ahead of a marker
+    with the file's hash, which comes second only if the file holds exactly one value.
     """
     text = F.col("content").cast("string")
     text = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     members = "|".join(["period", *feed.members.values()])
     quoted = F.regexp_replace(text, rf'("(?:{members})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
-    return F.concat(F.lit('{"document":'), quoted, F.lit(',"closing":"'), "file_hash", F.lit('"}'))
+    return F.concat(F.lit('{"values":['), quoted, F.lit(',{"period":"'), "file_hash", F.lit('"}]}'))
 
 
 def _envelope_schema(feed: Feed) -> str:
     members = ", ".join(f"{member}: string" for member in ["period", *feed.members.values()])
     records = f"array<struct<{members}>>"
     document = f"struct<period: string, records: {records}, metrics: {records}>"
-    return f"document {document}, closing string, fault string"
+    return f"values array<{document}>, fault string"
 
 
-def _is_well_formed() -> Column:
+def _is_one_json_value() -> Column:
     """A fault may be a mere member of the wrong type, so a faulty text gets a syntax-only pass."""
-    syntax_only = F.from_json("text", "closing string", _STRICT_JSON)["closing"]
-    closing = F.when(F.isnull("json.fault"), F.col("json.closing")).otherwise(syntax_only)
-    return closing == F.col("file_hash")
+    syntax_only = F.from_json("text", "values array<struct<period: string>>", _STRICT_JSON)
+    periods = F.when(F.isnull("json.fault"), F.col("json.values.period")).otherwise(
+        syntax_only["values"]["period"]
+    )
+    return F.get(periods, 1) == F.col("file_hash")
 
 
-def _objects(array: str) -> Column:
-    return F.when(F.forall(array, lambda element: element.isNotNull()), F.col(array))
+def _objects(array: Column) -> Column:
+    return F.when(F.forall(array, lambda element: element.isNotNull()), array)
 
 
-def triage_files(documents: DataFrame, order: Sequence[str] = ("file_path",)) -> DataFrame:
-    """Decide each file's ``outcome``: of new files with one content, the first by ``order`` loads."""
+def triage_files(documents: DataFrame, order: Sequence[str] = BY_NAME) -> DataFrame:
+    """Decide each file's ``outcome``: of equal new files, the first by ``order`` loads."""
     files = documents.drop("period", "records")
     new = files.where(~F.col("known") & F.isnotnull("record_count"))
     firsts = new.groupBy("file_hash").agg(F.min_by("file_path", F.struct(*order)).alias("first"))

@@ -1,10 +1,9 @@
 """Lookups, deduplication and merges by key, all safe when one key holds most of the rows."""
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -67,27 +66,42 @@ def replace_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> Data
     return absent_from(stored, rows, key).unionByName(rows, allowMissingColumns=True)
 
 
+def merge_latest(
+    stored: DataFrame, rows: DataFrame, key: list[str], order: Sequence[str]
+) -> DataFrame:
+    """Upsert ``rows`` into ``stored``, except where the stored row is the later by ``order``.
+
+    The outcome is the same in whatever order, and however often, batches of rows are merged.
+    """
+    old, new = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("old", "new"))
+    later = F.when(old > new, F.col("old")).otherwise(F.coalesce("new", "old"))
+    return _side_by_side(stored, rows, key).withColumn("row", later).select(*key, "row.*")
+
+
 def merge_tracking_change(
     stored: DataFrame, rows: DataFrame, key: list[str], compared: Sequence[str]
 ) -> DataFrame:
-    """Upsert ``rows`` into ``stored``, which has the same columns, and say what happened.
+    """Upsert ``rows`` into ``stored`` and say what happened.
 
     ``change`` is INSERTED for a new key, UPDATED or UNCHANGED by the ``compared`` columns for a
     matched one, and KEPT for a key that ``rows`` lacks.
     """
-    values = F.struct(*[name for name in stored.columns if name not in key])
-    both = stored.select(*key, values.alias("old")).join(
-        rows.select(*key, values.alias("new")), key, "full"
-    )
-    same = reduce(operator.and_, [F.equal_null(f"old.{name}", f"new.{name}") for name in compared])
+    old, new = (F.struct(*[f"{side}.{name}" for name in compared]) for side in ("old", "new"))
     change = (
         F.when(F.isnull("new"), "KEPT")
         .when(F.isnull("old"), "INSERTED")
-        .when(same, "UNCHANGED")
+        .when(old == new, "UNCHANGED")
         .otherwise("UPDATED")
     )
-    merged = both.select(*key, F.coalesce("new", "old").alias("row"), change.alias("change"))
-    return merged.select(*key, "row.*", "change")
+    outcome = {"row": F.coalesce("new", "old"), "change": change}
+    return _side_by_side(stored, rows, key).withColumns(outcome).select(*key, "row.*", "change")
+
+
+def _side_by_side(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, the other columns of ``stored`` as ``old`` and the same of ``rows`` as ``new``."""
+    values = F.struct(*[name for name in stored.columns if name not in key])
+    old, new = stored.select(*key, values.alias("old")), rows.select(*key, values.alias("new"))
+    return old.join(new, key, "full")
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

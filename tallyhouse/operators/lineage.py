@@ -9,7 +9,9 @@ from tallyhouse.operators.keyed import flag_present, lookup, sealed
 from tallyhouse.operators.ordering import top
 
 
-def etl_health(runs: DataFrame, steps: DataFrame, rejects: DataFrame, limit: int = 200) -> DataFrame:
+def etl_health(
+    runs: DataFrame, steps: DataFrame, rejects: DataFrame, limit: int = 200
+) -> DataFrame:
     """The latest runs with their duration, up to the end of the last step, and their counts.
 
     The runs are chosen first; ``limit`` bounds the broadcast that filters steps and rejects.

@@ -22,7 +22,7 @@ def _report_name(prefix: str) -> Column:
 
 
 def _identified(mails: DataFrame) -> DataFrame:
-    return mails.withColumns({"mail_name": F.lower("report_name"), "mail_address": F.lower("email")})
+    return mails.selectExpr("*", "lower(report_name) AS mail_name", "lower(email) AS mail_address")
 
 
 def _with_attempts(mails: DataFrame, delivery_log: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def with_position(
 
 def with_running_total(rows: DataFrame, order: Order, weight: Column, name: str) -> DataFrame:
     """Add the sum of the whole-number ``weight`` up to and including each row, by ``order``."""
-    sliced = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum(weight).over(so_far) + _total_of_earlier_slices(sliced, weight)
     return sliced.withColumn(name, total).drop("_slice")

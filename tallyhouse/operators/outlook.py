@@ -136,7 +136,7 @@ def _labelled(examples: DataFrame) -> DataFrame:
 
 
 def risk_quality(risks: DataFrame) -> dict[str, float | None]:
-    """How well :func:`completion_risk` did on its held-out month, beside the plain earlier share."""
+    """How well :func:`completion_risk` did on its held-out month, beside the earlier share."""
     labelled = _labelled(risks)
     mean_risk, observed = labelled.agg(F.avg("risk"), F.avg("label")).first()
     quality = {"mean_risk": mean_risk, "incomplete_share": observed}

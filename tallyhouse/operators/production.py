@@ -53,7 +53,8 @@ def production_kpis(
     """
     stopped = _per_month_and_department(downtime).agg(F.sum("minutes").alias("minutes"))
     spent = _per_month_and_department(costs).agg(F.sum("amount").alias("amount"))
-    totals = production_summary(production).join(spent, _GRAIN, "full").join(stopped, _GRAIN, "left")
+    made = production_summary(production)
+    totals = made.join(spent, _GRAIN, "full").join(stopped, _GRAIN, "left")
     unit_cost, baseline = F.try_divide("amount", "good"), F.lit(baseline_unit_cost)
     kpis = {
         "PROD_OUTPUT": F.zeroifnull("produced"),

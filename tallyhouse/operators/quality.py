@@ -80,8 +80,7 @@ def department_mismatches(employee_facts: DataFrame, employees: DataFrame) -> Da
     """Facts booked to another department than the employee's current one, transfers included."""
     booked = employee_facts.selectExpr(*EMPLOYEE_FACT_KEY, "department_id AS fact_department_id")
     current = employees.selectExpr("employee_id", "department_id AS registry_department_id")
-    moved = booked.join(current, "employee_id").where("fact_department_id != registry_department_id")
-    return moved.select(*booked.columns, "registry_department_id")
+    return booked.join(current, "employee_id").where("fact_department_id != registry_department_id")
 
 
 def rollup_problems(
@@ -126,7 +125,9 @@ def stale_derived_values(stored_facts: DataFrame, kpis: DataFrame) -> DataFrame:
         with_derived(stored_facts.withColumnsRenamed(stored), kpis)
         .where("NOT (stored_previous <=> previous_value AND stored_flag <=> status_flag)")
         .selectExpr(
-            *DEPARTMENT_FACT_KEY,
+            "month_key",
+            "kpi_id",
+            "department_id",
             "stored_previous",
             "previous_value AS fresh_previous",
             "stored_flag",

@@ -1,6 +1,6 @@
 """Typing and validating staged records, and choosing the one that counts for each key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tallyhouse.model import (
     EMPLOYEE_FACT_KEY,
     EMPLOYEE_FACT_VALUES,
 )
+from tallyhouse.operators.documents import BY_ARRIVAL, BY_NAME
 from tallyhouse.operators.keyed import latest_per_key
 from tallyhouse.operators.resolving import (
     employee_index,
@@ -25,9 +26,10 @@ from tallyhouse.operators.resolving import (
 
 # Ways to tell which of two records came later.
 STAGING_ORDER = ("stg_id",)
-NAME_ORDER = ("file_path", "line_no")
-ARRIVAL_ORDER = ("modified_at", "file_path", "line_no")
+NAME_ORDER = (*BY_NAME, "line_no")
+ARRIVAL_ORDER = (*BY_ARRIVAL, "line_no")
 
+EMPLOYEE_NUMBERS = ("target", "actual")
 DEPARTMENT_NUMBERS = ("actual", "target", "numerator", "denominator")
 
 # The members of a reject's payload, in order, and the staged columns that they quote.
@@ -46,34 +48,31 @@ DEPARTMENT_PAYLOAD = {
 }
 
 
-def clean_values(
-    staged: DataFrame,
-    numbers: Sequence[str] = ("target", "actual"),
-    calendar: tuple[int, int] = DEFAULT_CALENDAR,
-) -> DataFrame:
-    """Read ``month_key`` and each of ``numbers`` from its ``_text`` column, flagging failures."""
-    values = {name: parse_number(f"{name}_text") for name in numbers}
-    failures = {f"{name}_failed": parse_failed(f"{name}_text", name) for name in numbers}
-    typed = staged.withColumns({"month_key": parse_month("month_text"), **values})
-    return typed.withColumns({"in_calendar": in_calendar(F.col("month_key"), calendar), **failures})
+def clean_months(staged: DataFrame, calendar: tuple[int, int] = DEFAULT_CALENDAR) -> DataFrame:
+    """Read ``month_key`` from ``month_text``, and say whether it is ``in_calendar``."""
+    dated = staged.withColumn("month_key", parse_month("month_text"))
+    return dated.withColumn("in_calendar", in_calendar(F.col("month_key"), calendar))
 
 
-def clean_dates(staged: DataFrame, name: str = "completed_date") -> DataFrame:
-    """Read the date ``name`` from its ``_text`` column, flagging failures."""
-    typed = staged.withColumn(name, parse_date(f"{name}_text"))
-    return typed.withColumn(f"{name}_failed", parse_failed(f"{name}_text", name))
+def clean_columns(staged: DataFrame, **parsers: Callable[[str], Column]) -> DataFrame:
+    """Read each named column from its ``_text`` twin, with a ``_failed`` flag beside it."""
+    typed = staged.withColumns({name: parse(f"{name}_text") for name, parse in parsers.items()})
+    return typed.withColumns(
+        {f"{name}_failed": parse_failed(f"{name}_text", name) for name in parsers}
+    )
 
 
-def infer_status(cleaned: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Add ``kpi_id`` and ``completion_status``: the stated one, or else the inferred one.
+def with_figures(resolved: DataFrame) -> DataFrame:
+    """Give records of a known KPI their ``target``, ``actual`` and ``completion_status``.
 
-    A status that is stated but not understood is never guessed; it stays null.
+    A stated status beats the one that the figures imply. One that is stated but not understood
+    is never guessed; it stays null.
     """
-    rows = match(cleaned, "kpi_code_text", kpi_index(kpis, "EMPLOYEE"))
+    typed = resolved.withColumns({name: parse_number(f"{name}_text") for name in EMPLOYEE_NUMBERS})
     figures = map(F.col, ["actual", "target", "direction", "is_checklist"])
     inferred = is_blank("status_text")
     status = F.when(inferred, inferred_status(*figures)).otherwise(stated_status("status_text"))
-    return rows.withColumns({"inferred": inferred, "completion_status": status})
+    return typed.withColumns({"inferred": inferred, "completion_status": status})
 
 
 def classify_employee_records(
@@ -82,16 +81,17 @@ def classify_employee_records(
     kpis: DataFrame,
     calendar: tuple[int, int] = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """Type and resolve employee records, and give the unusable ones a ``reject_reason``.
+    """Resolve the keys of employee records, and give the unusable ones a ``reject_reason``.
 
-    An unreadable figure or date rejects nothing: the record still says that the KPI is due.
+    An unreadable figure or date rejects nothing, since the record still says that the KPI is
+    due. They are therefore not read here, but later and only for the records that win.
     """
-    rows = infer_status(clean_dates(clean_values(staged, calendar=calendar)), kpis)
+    rows = match(clean_months(staged, calendar), "kpi_code_text", kpi_index(kpis, "EMPLOYEE"))
     rows = match(rows, "employee_code_text", employee_index(employees))
     reason = _first_failure(
         UNKNOWN_EMPLOYEE=F.isnull("employee_id"),
         UNKNOWN_KPI=F.isnull("kpi_id"),
-        UNKNOWN_STATUS=~F.col("inferred") & stated_status("status_text").isNull(),
+        UNKNOWN_STATUS=~is_blank("status_text") & stated_status("status_text").isNull(),
     )
     return rows.withColumn("reject_reason", reason)
 
@@ -103,7 +103,8 @@ def classify_department_records(
     calendar: tuple[int, int] = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Type and resolve department records, and give the unusable ones a ``reject_reason``."""
-    rows = clean_values(staged, DEPARTMENT_NUMBERS, calendar)
+    numbers = {name: parse_number(f"{name}_text") for name in DEPARTMENT_NUMBERS}
+    rows = clean_months(staged, calendar).withColumns(numbers)
     rows = resolve_department_or_company(match(rows, "kpi_code_text", kpi_index(kpis)), departments)
     reason = _first_failure(
         UNKNOWN_KPI=F.isnull("kpi_id"),
@@ -141,8 +142,16 @@ def employee_winners(
 
     Rejection comes first, so that a later bad record never hides a good one.
     """
-    columns = dict.fromkeys([*EMPLOYEE_FACT_KEY, *EMPLOYEE_FACT_VALUES, *order, *carried])
-    return latest_per_key(accepted(classified).select(*columns), EMPLOYEE_FACT_KEY, order)
+    origin = dict.fromkeys([*order, *carried])
+    texts = ["target_text", "actual_text", "status_text", "completed_date_text"]
+    candidates = accepted(classified).select(
+        *EMPLOYEE_FACT_KEY, "department_id", "direction", "is_checklist", *texts, *origin
+    )
+    return (
+        with_figures(latest_per_key(candidates, EMPLOYEE_FACT_KEY, order))
+        .withColumn("completed_date", parse_date("completed_date_text"))
+        .select(*EMPLOYEE_FACT_KEY, *EMPLOYEE_FACT_VALUES, *origin, "versions")
+    )
 
 
 def department_winners(classified: DataFrame) -> DataFrame:
@@ -152,15 +161,24 @@ def department_winners(classified: DataFrame) -> DataFrame:
     return winners.select(*DEPARTMENT_FACT_KEY, *DEPARTMENT_NUMBERS)
 
 
-def winners_of_last_runs(classified: DataFrame) -> DataFrame:
-    """What is left when runs are applied in order and each replaces the months it delivers.
+def run_coverage(classified: DataFrame) -> DataFrame:
+    """Per run, its rows read and rejected and the ``months`` that it has an accepted row for."""
+    return classified.groupBy("run_id").agg(
+        F.count("*").alias("rows_read"),
+        F.count("reject_reason").alias("rows_rejected"),
+        F.collect_set(F.when(F.isnull("reject_reason"), F.col("month_key"))).alias("months"),
+    )
+
+
+def winners_of_last_runs(classified: DataFrame, coverage: DataFrame) -> DataFrame:
+    """What is left when runs are applied in order and each replaces the months it covers.
 
     Only a month's last run matters, so all runs are settled in one pass. Accepted months lie in
     the calendar, which bounds the broadcast.
     """
-    candidates = accepted(classified)
-    last_runs = candidates.groupBy("month_key").agg(F.max("run_id").alias("run_id"))
-    survivors = candidates.join(F.broadcast(last_runs), ["month_key", "run_id"], "left_semi")
+    covered = coverage.select("run_id", F.explode("months").alias("month_key"))
+    last_runs = F.broadcast(covered.groupBy("month_key").agg(F.max("run_id").alias("run_id")))
+    survivors = classified.join(last_runs, ["month_key", "run_id"], "left_semi")
     return employee_winners(survivors, carried=["run_id"])
 
 

@@ -105,7 +105,8 @@ def with_light_counts(recipients: DataFrame, lights: DataFrame, month: int | Non
 
 def with_cover_mail(counted: DataFrame) -> DataFrame:
     """Add ``has_alert``, ``subject`` and ``body_html`` to :func:`with_light_counts` rows."""
-    period, scope, has_alert = month_label(F.col("month_key")), F.col("scope_label"), F.col("red") > 0
+    period, scope = month_label(F.col("month_key")), F.col("scope_label")
+    has_alert = F.col("red") > 0
     tally = ", ".join(f"{STATUS_TEXTS[light]}: %d" for light in (GREEN, YELLOW, RED))
     body = F.concat_ws(
         "\n",

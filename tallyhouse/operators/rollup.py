@@ -15,7 +15,7 @@ from tallyhouse.model import (
 from tallyhouse.operators.keyed import replace_keys
 
 # A series has one row per month at most, so a window or list over one stays small.
-SERIES = ["kpi_id", "department_id"]
+SERIES = ["department_id", "kpi_id"]
 
 RATE_UNIT = "%"
 
@@ -142,5 +142,4 @@ def restatement_impact(
 
     restated = replace_keys(employee_facts, corrections, EMPLOYEE_FACT_KEY)
     both = lights(employee_facts, "old").join(lights(restated, "new"), DEPARTMENT_FACT_KEY, "full")
-    changed = both.where(~F.equal_null("old_flag", "new_flag"))
-    return changed.select(*DEPARTMENT_FACT_KEY, "old_actual", "new_actual", "old_flag", "new_flag")
+    return both.where(~F.equal_null("old_flag", "new_flag"))

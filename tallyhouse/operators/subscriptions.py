@@ -83,7 +83,7 @@ def active_subscriptions(
 def subscription_health(
     subscriptions: DataFrame, accounts: DataFrame, departments: DataFrame, now: datetime
 ) -> DataFrame:
-    """The administrators' list: all subscriptions, company-wide ones first, and why any is silent."""
+    """All subscriptions, company-wide ones first, with their scope and why any is silent."""
     listing = recipients(subscriptions, accounts, departments, now).select(
         "subscription_id",
         "email",

@@ -189,7 +189,8 @@ def _admitted_in_order(chained: DataFrame, limits: Limits) -> DataFrame:
                     admitted.append(audit_id)
             yield pa.record_batch({"audit_id": pa.array(admitted, pa.int64())})
 
-    rooms = [(getattr(limits, kind) - F.col(f"{kind}_count")).alias(f"{kind}_room") for kind in _KINDS]
+    # What each limit leaves once the requests that are admitted for certain have been counted.
+    rooms = [limits.email - F.col("email_count"), limits.ip - F.col("ip_count")]
     return (
         chained.select("occurred_at", "chain", "audit_id", *_KINDS, *rooms)
         .repartition("chain")

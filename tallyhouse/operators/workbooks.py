@@ -21,8 +21,7 @@ from tallyhouse.operators.reports import BY_DEPARTMENT, SUMMARY
 ROWS_PER_VOLUME = 10_000
 
 SHEET_NAMES = {SUMMARY: "Summary", BY_DEPARTMENT: "By Department"}
-HEADINGS = ["Period", "Department", "Code", "KPI", "Unit", "Actual", "Target", "Achievement"]
-HEADINGS += ["Change", "Status"]
+HEADINGS = "Period Department Code KPI Unit Actual Target Achievement Change Status".split()
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
@@ -67,7 +66,7 @@ def render_workbooks(report_rows: DataFrame, rows_per_volume: int = ROWS_PER_VOL
 
 
 def _text_cell(text: Column, style: Column) -> Column:
-    printable = F.regexp_replace(text, r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]", " ")
+    printable = F.regexp_replace(text, r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]", " ")
     return F.concat(
         F.lit('<c t="inlineStr" s="'),
         style,
@@ -176,22 +175,23 @@ def _relationships(targets: Sequence[tuple[str, str]]) -> str:
 
 
 def _styles() -> str:
-    # Custom number formats start at 164, and the first two fills are reserved.
+    # The format reserves the number formats below 164 and the first two fills.
     formats = dict(enumerate(_NUMBER_FORMATS, 164))
-    fills = dict(enumerate(_LIGHT_COLOURS, 2))
+    colours = dict(enumerate(_LIGHT_COLOURS, 2))
+    fill = '<fill><patternFill patternType="{}">{}</patternFill></fill>'
+    solids = [fill.format("solid", f'<fgColor rgb="{colour}"/>') for colour in colours.values()]
     sections = {
         "numFmts": [f'<numFmt numFmtId="{n}" formatCode="{code}"/>' for n, code in formats.items()],
         "fonts": ['<font><sz val="11"/></font>', '<font><b/><sz val="11"/></font>'],
-        "fills": [f'<fill><patternFill patternType="{name}"/></fill>' for name in ("none", "gray125")]
-        + [
-            f'<fill><patternFill patternType="solid"><fgColor rgb="{colour}"/></patternFill></fill>'
-            for colour in fills.values()
-        ],
+        "fills": [fill.format("none", ""), fill.format("gray125", ""), *solids],
         "borders": ["<border/>"],
         "cellStyleXfs": ["<xf/>"],
-        "cellXfs": ["<xf/>", '<xf fontId="1" applyFont="1"/>']
-        + [f'<xf numFmtId="{n}" applyNumberFormat="1"/>' for n in formats]
-        + [f'<xf fillId="{n}" applyFill="1"/>' for n in fills],
+        "cellXfs": [
+            "<xf/>",
+            '<xf fontId="1" applyFont="1"/>',
+            *[f'<xf numFmtId="{n}" applyNumberFormat="1"/>' for n in formats],
+            *[f'<xf fillId="{n}" applyFill="1"/>' for n in colours],
+        ],
     }
     body = "".join(f"<{tag}>{''.join(items)}</{tag}>" for tag, items in sections.items())
     return f"<styleSheet {_MAIN}>{body}</styleSheet>"

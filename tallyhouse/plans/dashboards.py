@@ -4,11 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import DEPARTMENT_FACT_KEY
 from tallyhouse.operators import dashboards, outlook, reports
 from tallyhouse.operators.months import reporting_month
 from tallyhouse.operators.scopes import DepartmentIds
-from tallyhouse.plans.defaults import MONTH
+from tallyhouse.plans.defaults import MONTH, PER_DEPARTMENT_FACT
 from tallyhouse.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
@@ -22,7 +21,7 @@ def _figures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 def kpi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All department facts with labels, variance, achievement, change and traffic light."""
     return dashboards.kpi_measures(*_figures(spark, data_dir)).select(
-        *DEPARTMENT_FACT_KEY,
+        *PER_DEPARTMENT_FACT,
         "month_label",
         "kpi_code",
         "department_code",
@@ -93,7 +92,8 @@ def kpi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_actual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low, middle and high employee values behind each department's mean."""
     tables = Snapshot(spark, data_dir)
-    return outlook.actual_quantiles(tables["employee_facts"], tables["kpi_definitions"])
+    spread = outlook.actual_quantiles(tables["employee_facts"], tables["kpi_definitions"])
+    return spread.select(*PER_DEPARTMENT_FACT, "value_count", *outlook.QUANTILES)
 
 
 def completion_risk(spark: SparkSession, data_dir: str, month: int = MONTH) -> DataFrame:

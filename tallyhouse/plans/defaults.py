@@ -1,9 +1,12 @@
-"""The business day that the plans describe unless they are given another."""
+"""What the plans share: the business day they describe by default, and their leading columns."""
 
 from datetime import datetime
 
 from tallyhouse.jobs.loading import LoadOptions
 
+PER_EMPLOYEE_FACT = ["month_key", "employee_id", "kpi_id"]
+PER_DEPARTMENT_FACT = ["month_key", "kpi_id", "department_id"]
+
 NOW = datetime(2026, 9, 15, 12)
 MONTH = 202608
 

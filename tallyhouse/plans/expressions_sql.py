@@ -13,7 +13,8 @@ def normal_form(text: str) -> str:
 def month(text: str) -> str:
     digits = f"translate(trim({text}, ' '), '-/', '')"
     return f"""CASE WHEN regexp_full_match({digits}, '[0-9]+')
-        AND try_cast({digits} AS INT) BETWEEN 190001 AND 299912 THEN try_cast({digits} AS INT) END"""
+        AND try_cast({digits} AS INT) BETWEEN 190001 AND 299912
+        THEN try_cast({digits} AS INT) END"""
 
 
 def in_calendar(month_key: str) -> str:

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import backfill, closing, loading, retention, runs
-from tallyhouse.model import EMPLOYEE_FACT_KEY, EMPLOYEE_FACT_VALUES, SUCCESS
+from tallyhouse.model import EMPLOYEE_FACT_VALUES, SUCCESS
 from tallyhouse.operators.documents import DEPARTMENT_FEED, EMPLOYEE_FEED, Feed
 from tallyhouse.operators.keyed import union_all
 from tallyhouse.operators.ordering import top
 from tallyhouse.operators.quality import table_counts
-from tallyhouse.plans.defaults import FIRST_POLL, MONTH, NOW, REPLAY
+from tallyhouse.plans.defaults import FIRST_POLL, MONTH, NOW, PER_EMPLOYEE_FACT, REPLAY
 from tallyhouse.plans.rollups import stored_department_facts
 from tallyhouse.runtime import run_together
 from tallyhouse.sources.inbox import ArchiveInbox, Inbox
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
-EMPLOYEE_FACT = [*EMPLOYEE_FACT_KEY, *EMPLOYEE_FACT_VALUES]
+EMPLOYEE_FACT = [*PER_EMPLOYEE_FACT, *EMPLOYEE_FACT_VALUES]
 
 
 def rehearsal(

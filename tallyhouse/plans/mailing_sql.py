@@ -105,6 +105,11 @@ FROM ({_ACTIVE}) JOIN ({EXPORT_REPORTS_SQL}) USING (report_key)
 WHERE section = 'SUMMARY' GROUP BY subscription_id, email, scope_label
 """
 
+REPORT_SIZES_SQL = f"""
+SELECT subscription_id, email, report_key, count(*) AS row_count
+FROM ({_ACTIVE}) JOIN ({EXPORT_REPORTS_SQL}) USING (report_key) GROUP BY ALL
+"""
+
 
 def _with_rows(recipients: str, month: str, facts: str) -> str:
     return f"""

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import EMPLOYEE_FACT_KEY
 from tallyhouse.operators import monitoring, months, records
 from tallyhouse.operators.scopes import DepartmentIds, in_departments
-from tallyhouse.plans.defaults import MONTH
+from tallyhouse.plans.defaults import MONTH, PER_EMPLOYEE_FACT
 from tallyhouse.plans.staging import classified_staging
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.snapshot import Snapshot
@@ -39,7 +38,7 @@ def staged_feed_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same question answered straight from the dirty staged records, without a load."""
     tables = Snapshot(spark, data_dir)
     winners = records.employee_winners(classified_staging(tables))
-    facts = materialize(winners.select(*EMPLOYEE_FACT_KEY, "department_id", "completion_status"))
+    facts = materialize(winners.select(*PER_EMPLOYEE_FACT, "department_id", "completion_status"))
     return monitoring.department_monitoring(facts, tables["employees"], tables["departments"])
 
 
@@ -77,7 +76,7 @@ def _statuses(tables: Snapshot) -> DataFrame:
 def employee_kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee fact with its names, achievement and display value."""
     return _statuses(Snapshot(spark, data_dir)).select(
-        *EMPLOYEE_FACT_KEY,
+        *PER_EMPLOYEE_FACT,
         "employee_code",
         "employee_name",
         "department_code",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import quality as quality_jobs
 from tallyhouse.model import EMPLOYEE_FACT_KEY, HISTORY, REGISTRIES
 from tallyhouse.operators import lineage, quality, records
+from tallyhouse.plans.defaults import PER_EMPLOYEE_FACT
 from tallyhouse.plans.staging import classified_department_files, classified_staging
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.snapshot import Snapshot
@@ -39,7 +40,8 @@ def check_kpi_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_department_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts booked to another department than the employee's current one."""
     tables = Snapshot(spark, data_dir)
-    return quality.department_mismatches(tables["employee_facts"], tables["employees"])
+    moved = quality.department_mismatches(tables["employee_facts"], tables["employees"])
+    return moved.select(*PER_EMPLOYEE_FACT, "fact_department_id", "registry_department_id")
 
 
 def check_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def check_stage_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Snapshot(spark, data_dir)
     winners = records.employee_winners(classified_staging(tables))
     altered = quality.altered_values(winners, tables["employee_facts"], EMPLOYEE_FACT_KEY)
-    return altered.select(*EMPLOYEE_FACT_KEY, "stg_id", "staged_actual", "stored_actual")
+    return altered.select(*PER_EMPLOYEE_FACT, "stg_id", "staged_actual", "stored_actual")
 
 
 def check_company_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ WITH roster AS (
         ON d.form = {normal_form("department_text")}
     WHERE name IS NOT NULL AND code <> '' QUALIFY stg_id = max(stg_id) OVER (PARTITION BY code)),
 codes AS (
-    SELECT {normal_form("employee_code")} AS code, min(employee_id) AS id FROM employees GROUP BY 1),
+    SELECT {normal_form("employee_code")} AS code, min(employee_id) AS id
+    FROM employees GROUP BY code),
 updates AS (SELECT * FROM roster JOIN codes USING (code) WHERE id > 0)
 SELECT employee_code, employee_id, employee_id AS old_employee_id,
     coalesce(name, e.employee_name) AS employee_name,

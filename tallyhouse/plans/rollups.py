@@ -8,6 +8,7 @@ from tallyhouse.jobs import targets as target_jobs
 from tallyhouse.model import DEPARTMENT_FACT_KEY, DEPARTMENT_FACT_VALUES, DERIVED_VALUES
 from tallyhouse.operators import records, rollup, targets
 from tallyhouse.operators.keyed import annotate, flag_present
+from tallyhouse.plans.defaults import PER_DEPARTMENT_FACT
 from tallyhouse.plans.staging import classified_department_files, classified_staging
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.snapshot import Snapshot
@@ -16,7 +17,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def stored_department_facts(warehouse: Warehouse) -> DataFrame:
     """The department facts with their stored derived values."""
-    columns = [*DEPARTMENT_FACT_KEY, *DEPARTMENT_FACT_VALUES, *DERIVED_VALUES]
+    columns = [*PER_DEPARTMENT_FACT, *DEPARTMENT_FACT_VALUES, *DERIVED_VALUES]
     return warehouse["department_facts"].select(*columns)
 
 
@@ -35,7 +36,7 @@ def refresh_derived(spark: SparkSession, data_dir: str, first_month: int = 20260
         warehouse["department_facts"]
         .where(F.col("month_key") >= first_month)
         .join(warehouse["kpi_definitions"], "kpi_id", "left_semi")
-        .select(*DEPARTMENT_FACT_KEY, "actual", "target", *DERIVED_VALUES)
+        .select(*PER_DEPARTMENT_FACT, "actual", "target", *DERIVED_VALUES)
     )
 
 
@@ -63,7 +64,7 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections = materialize(winners.drop("completed_date", "stg_id", "versions"))
     return rollup.restatement_impact(
         tables["employee_facts"], corrections, tables["kpi_definitions"]
-    )
+    ).select(*PER_DEPARTMENT_FACT, "old_actual", "new_actual", "old_flag", "new_flag")
 
 
 def upsert_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def target_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each department fact its effective target and baseline."""
     tables = Snapshot(spark, data_dir)
     effective = targets.with_effective_targets(tables["department_facts"], tables["kpi_targets"])
-    return effective.select(*DEPARTMENT_FACT_KEY, "target", "baseline", "target_row")
+    return effective.select(*PER_DEPARTMENT_FACT, "target", "baseline", "target_row")
 
 
 def target_grid(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:

@@ -5,18 +5,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.parsing import parse_date, parse_number
 from tallyhouse.functions.periods import wall_clock
 from tallyhouse.jobs import backfill, loading
-from tallyhouse.model import DEPARTMENT_FACT_KEY, Tables
+from tallyhouse.model import EMPLOYEE_FACT_VALUES, Tables
 from tallyhouse.operators import documents, months, records, resolving
-from tallyhouse.plans.defaults import FIRST_POLL, REPLAY
+from tallyhouse.plans.defaults import FIRST_POLL, PER_DEPARTMENT_FACT, PER_EMPLOYEE_FACT, REPLAY
 from tallyhouse.sources.inbox import ArchiveInbox
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def classified_staging(tables: Tables) -> DataFrame:
-    """The staged employee records, typed, resolved and validated."""
+    """The staged employee records, resolved and validated."""
     return records.classify_employee_records(
         tables["employee_feed"], tables["employees"], tables["kpi_definitions"]
     )
@@ -58,13 +59,15 @@ def stage_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the month, target and actual of every staged record."""
-    cleaned = records.clean_values(Snapshot(spark, data_dir)["employee_feed"])
+    dated = records.clean_months(Snapshot(spark, data_dir)["employee_feed"])
+    cleaned = records.clean_columns(dated, target=parse_number, actual=parse_number)
     return cleaned.select("stg_id", "month_key", "in_calendar", "target", "actual", "actual_failed")
 
 
 def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the completion date of every staged record."""
-    cleaned = records.clean_dates(Snapshot(spark, data_dir)["employee_feed"])
+    staged = Snapshot(spark, data_dir)["employee_feed"]
+    cleaned = records.clean_columns(staged, completed_date=parse_date)
     return cleaned.selectExpr("stg_id", "completed_date", "completed_date_failed AS failed")
 
 
@@ -100,9 +103,9 @@ def unresolved_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each staged record of a known KPI its stated or inferred completion status."""
     tables = Snapshot(spark, data_dir)
-    cleaned = records.clean_values(tables["employee_feed"])
-    known = records.infer_status(cleaned, tables["kpi_definitions"]).where("kpi_id IS NOT NULL")
-    return known.select("stg_id", "completion_status", "inferred")
+    kpis = resolving.kpi_index(tables["kpi_definitions"], "EMPLOYEE")
+    known = resolving.match(tables["employee_feed"], "kpi_code_text", kpis, "inner")
+    return records.with_figures(known).select("stg_id", "completion_status", "inferred")
 
 
 def reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +123,8 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce staging to the latest accepted record per month, employee and KPI."""
-    return records.employee_winners(classified_staging(Snapshot(spark, data_dir)))
+    winners = records.employee_winners(classified_staging(Snapshot(spark, data_dir)))
+    return winners.select(*PER_EMPLOYEE_FACT, *EMPLOYEE_FACT_VALUES, "stg_id", "versions")
 
 
 def run_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +148,5 @@ def approx_valid_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_department_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse, resolve and validate the records of the department files."""
     return classified_department_files(Snapshot(spark, data_dir)).select(
-        "file_path", "line_no", *DEPARTMENT_FACT_KEY, *records.DEPARTMENT_NUMBERS, "reject_reason"
+        "file_path", "line_no", *PER_DEPARTMENT_FACT, *records.DEPARTMENT_NUMBERS, "reject_reason"
     )

@@ -11,7 +11,9 @@ from tallyhouse.streaming.feed import start_feed_stream
 from tallyhouse.streaming.limits import start_request_limit_stream
 
 
-def feed_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def feed_stream(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the employee files into the facts, and return those with the file behind each."""
     warehouse, inbox = rehearsal(spark, data_dir)
     start_feed_stream(warehouse, inbox, files_per_batch=files_per_batch).awaitTermination()

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as Spark reports it: absolute and with its scheme."""
     file_system, location = _locate(spark, path)

@@ -14,8 +14,9 @@ from pathlib import Path
 from typing import Protocol
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.runtime import fresh_folder
 from tallyhouse.sources.files import exists, listed_files, mounted_path, qualified
@@ -34,6 +35,9 @@ class Inbox(Protocol):
     def stream(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The files below ``folder`` as they arrive."""
 
+    def unstreamed(self, folder: str) -> DataFrame:
+        """The files below ``folder`` that :meth:`stream` passes over although they are there."""
+
 
 @dataclass(frozen=True)
 class FolderInbox:
@@ -44,29 +48,31 @@ class FolderInbox:
 
     def files(self, folder: str = "", month: int | None = None) -> DataFrame:
         """The files below ``folder``. Those of other months are not opened."""
-        reader = self.spark.read.format("binaryFile").options(**self._selection(month))
-        scan = reader.load(self._existing(folder))
-        return self._as_files(scan).unionByName(self._empty_files(scan), allowMissingColumns=True)
+        scan = self._scan(self.spark.read, folder, month)
+        return self._as_files(scan).unionByName(self._empty_files(scan))
 
     def stream(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files below ``folder``, oldest first. A path is read once, whatever it holds later."""
-        reader = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(**self._selection(None), **stream_options(files_per_batch))
-        )
-        return self._as_files(reader.load(self._existing(folder)))
+        """The files below ``folder``, oldest first. A path is read once, even if it changes."""
+        reader = self.spark.readStream.options(**stream_options(files_per_batch))
+        return self._as_files(self._scan(reader, folder))
 
-    @staticmethod
-    def _selection(month: int | None) -> dict[str, str]:
-        pattern = "*.json" if month is None else f"*{month}*.json"
-        return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+    def unstreamed(self, folder: str) -> DataFrame:
+        """The empty files below ``folder``."""
+        return self._empty_files(self._scan(self.spark.read, folder))
 
-    def _existing(self, folder: str) -> str:
+    def _scan(
+        self, reader: DataFrameReader | DataStreamReader, folder: str, month: int | None = None
+    ) -> DataFrame:
         path = f"{self.root}/{folder}"
         if not exists(self.spark, path):
             raise FileNotFoundError(f"the feed folder {path} does not exist")
-        return path
+        return (
+            reader.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .option("pathGlobFilter", "*.json" if month is None else f"*{month}*.json")
+            .option("recursiveFileLookup", "true")
+            .load(path)
+        )
 
     def _as_files(self, scan: DataFrame) -> DataFrame:
         prefix = qualified(self.spark, self.root).rstrip("/") + "/"
@@ -83,8 +89,9 @@ class FolderInbox:
         encoded = F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B"))
         file_path = F.substr(F.url_decode(encoded), F.lit(len(root) + 2))
         listed = listed_files(scan).select(file_path.alias("file_path"))
-        unread = listed.join(self._as_files(scan), "file_path", "left_anti")
-        return unread.withColumn("content", F.lit(b""))
+        return listed.join(self._as_files(scan), "file_path", "left_anti").withColumns(
+            {"modified_at": F.lit(None).cast("timestamp_ntz"), "content": F.lit(b"")}
+        )
 
 
 @dataclass(frozen=True, eq=False)
@@ -105,6 +112,10 @@ class ArchiveInbox:
         """The files below ``folder`` as the archive grows."""
         return self._as_files(self.snapshot.stream("feed_files", files_per_batch), folder)
 
+    def unstreamed(self, folder: str) -> DataFrame:
+        """None: the archive streams its empty files too."""
+        return self.files(folder).limit(0)
+
     def restored(self, folder: str = "") -> Inbox:
         """The files below ``folder`` as real files in the shared folder, to replay a load.
 

@@ -4,11 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import LAYOUTS
-from tallyhouse.sources.files import exists
-
-# The warehouse keeps a table that has no partition column in a single partition of this name.
-WHOLE_TABLE = "whole_table"
+from tallyhouse.model import LAYOUTS, column_types
+from tallyhouse.sources.files import exists, is_folder
 
 
 @dataclass(frozen=True)
@@ -29,14 +26,17 @@ class Snapshot:
 
     def __getitem__(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(LAYOUTS[name].columns)
-        return reader.parquet(self.path(name)).drop(WHOLE_TABLE)
+        return reader.parquet(self.path(name)).selectExpr(*column_types(LAYOUTS[name].columns))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, which goes on as files are added to it."""
         reader = self.spark.readStream.schema(LAYOUTS[name].columns)
-        # A streaming source takes a folder or a pattern; a pattern also fits a single file.
-        pattern = self.path(name).removesuffix("parquet") + "{parquet}"
-        return reader.options(**stream_options(files_per_batch)).parquet(pattern).drop(WHOLE_TABLE)
+        path = self.path(name)
+        if not is_folder(self.spark, path):
+            # A streaming source refuses a single file, but takes a pattern that matches just one.
+            path = path.removesuffix("parquet") + "{parquet}"
+        rows = reader.options(**stream_options(files_per_batch)).parquet(path)
+        return rows.selectExpr(*column_types(LAYOUTS[name].columns))
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, str]:

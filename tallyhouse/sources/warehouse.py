@@ -11,18 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.model import JOB_OUTPUTS, LAYOUTS, REGISTRIES, Layout
+from tallyhouse.model import JOB_OUTPUTS, LAYOUTS, REGISTRIES, Layout, column_types
 from tallyhouse.operators.keyed import absent_from, lookup, replace_keys
 from tallyhouse.runtime import fresh_folder, materialize, run_together
 from tallyhouse.sources.files import exists
-from tallyhouse.sources.snapshot import WHOLE_TABLE, Snapshot
+from tallyhouse.sources.snapshot import Snapshot
+
+# A table that has no partition column is kept in a single partition of this name.
+WHOLE_TABLE = "whole_table"
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,8 @@ class Warehouse:
 
     def import_tables(self, snapshot: Snapshot, names: Collection[str]) -> None:
         """Copy tables from ``snapshot``. A table that is stored already is an error."""
+        if stored := [name for name in names if self.table(name).is_stored()]:
+            raise FileExistsError(f"the warehouse already holds {', '.join(stored)}")
         copies = [partial(self.table(name).create, snapshot[name]) for name in names]
         run_together(self.spark, *copies)
 
@@ -73,7 +77,7 @@ class Table:
         """The current rows. Any table but a registry is empty until it is first written."""
         reader = self.spark.read.schema(self.layout.ddl)
         if self.is_stored():
-            return reader.parquet(self.path).select(*_column_types(self.layout.ddl))
+            return reader.parquet(self.path).selectExpr(*column_types(self.layout.ddl))
         if self._linked:
             return self.conform(self._linked[self.name])
         if self.name in REGISTRIES:
@@ -88,6 +92,16 @@ class Table:
         """The partitions, such as months, that ``rows`` belong to."""
         return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the declared columns and types."""
+        left_out = column_types(self.layout.optional).keys() - set(rows.columns)
+        return rows.selectExpr(
+            *[
+                f"CAST({'NULL' if name in left_out else name} AS {kind}) AS {name}"
+                for name, kind in column_types(self.layout.ddl).items()
+            ]
+        )
+
     def create(self, rows: DataFrame) -> None:
         """Store the table's first rows as they lie, without a shuffle."""
         self._with_partition(rows).write.partitionBy(self._partition).parquet(self.path)
@@ -108,8 +122,7 @@ class Table:
         content = self.conform(rows.withColumn(self._partition, F.lit(value)))
         if self.layout.clustered_by:
             content = content.orderBy(*self.layout.clustered_by)
-        folder = f"{self.path}/{self._partition}={int(value)}"
-        content.drop(self._partition).write.mode("overwrite").parquet(folder)
+        content.drop(self._partition).write.mode("overwrite").parquet(self._folder_of(value))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which do not depend on it, the content of an unpartitioned table."""
@@ -120,7 +133,9 @@ class Table:
 
     def clear_partition(self, value: int) -> None:
         """Leave one partition without rows. The others are not touched."""
-        self.replace_partition(value, self.read().limit(0))
+        self._check_writable()
+        if exists(self.spark, self._folder_of(value)):
+            self.replace_partition(value, self.read().limit(0))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace or add ``rows`` by key, rewriting only the partitions they belong to.
@@ -168,15 +183,8 @@ class Table:
         if self._linked and not self.is_stored():
             raise PermissionError(f"{self.name} is linked read-only; copy it into the warehouse")
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the declared columns and types."""
-        left_out = _column_types(self.layout.optional).keys() - set(rows.columns)
-        return rows.selectExpr(
-            *[
-                f"CAST({'NULL' if name in left_out else name} AS {kind}) AS {name}"
-                for name, kind in _column_types(self.layout.ddl).items()
-            ]
-        )
+    def _folder_of(self, value: int) -> str:
+        return f"{self.path}/{self._partition}={int(value)}"
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return self.conform(rows).withColumn(self._partition, self._partition_value())
@@ -186,9 +194,3 @@ class Table:
 
     def _among(self, values: Collection[Any]) -> Column:
         return self._partition_value().isin(list(values))
-
-
-@cache
-def _column_types(ddl: str) -> dict[str, str]:
-    fields = StructType.fromDDL(ddl).fields if ddl else []
-    return {field.name: field.dataType.simpleString() for field in fields}

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.jobs.registries import calendar_span
 from tallyhouse.model import EMPLOYEE_FACT_KEY
 from tallyhouse.operators import records
-from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.operators.keyed import merge_latest
 from tallyhouse.operators.monitoring import department_progress, employee_progress
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -32,12 +32,13 @@ def apply_records(warehouse: Warehouse, batch: DataFrame) -> None:
     classified = records.classify_employee_records(
         batch, warehouse["employees"], warehouse["kpi_definitions"], calendar_span(warehouse)
     )
-    arrived = materialize(statuses.conform(records.accepted(classified)))
+    arrived = materialize(statuses.conform(records.employee_winners(classified)))
     months = statuses.partitions_of(arrived)
     if not months:
         return
-    rivals = statuses.read_partitions(months).unionByName(arrived)
-    statuses.replace_partitions(latest_per_key(rivals, EMPLOYEE_FACT_KEY, records.STAGING_ORDER))
+    stored = statuses.read_partitions(months)
+    merged = merge_latest(stored, arrived, EMPLOYEE_FACT_KEY, records.STAGING_ORDER)
+    statuses.replace_partitions(merged)
     completion = department_progress(employee_progress(statuses.read_partitions(months)))
     warehouse.table("live_completion").replace_partitions(
         completion.withColumnRenamed("kpi_completion_pct", "completion_pct")

@@ -1,7 +1,6 @@
 """Loading feed files as they arrive."""
 
-from functools import partial
-
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.loading import LoadOptions, load_employee_files
@@ -25,6 +24,10 @@ def start_feed_stream(
     Each batch is an ordinary logged load, so the ledger keeps a content from loading twice, under
     another name or after a restart. A correction needs a new file name to be noticed.
     """
+
+    def load(batch: DataFrame) -> None:
+        unstreamed = inbox.unstreamed(EMPLOYEE_FEED.name)
+        load_employee_files(warehouse, batch.unionByName(unstreamed), options)
+
     files = inbox.stream(EMPLOYEE_FEED.name, files_per_batch)
-    load = partial(load_employee_files, warehouse, options=options)
     return start_stream(files, warehouse, "feed", load, every)
