@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import closing, loading, mailing, reporting, retention, rollups, runs
+from tallyhouse.jobs.quality import verify_loads
 from tallyhouse.model import HISTORY, REGISTRIES
 from tallyhouse.operators.lineage import etl_health
 from tallyhouse.operators.quality import verify_employee_model
@@ -106,8 +107,8 @@ def render(warehouse: Warehouse, given: Arguments) -> None:
 
 
 def verify(warehouse: Warehouse, _given: Arguments) -> int:
-    """Check the employee facts and their roll-up."""
-    verdicts = verify_employee_model(warehouse).collect()
+    """Check the employee facts, their roll-up and the records of the loads."""
+    verdicts = verify_employee_model(warehouse).unionByName(verify_loads(warehouse)).collect()
     for verdict in verdicts:
         print(f"{verdict.result}  {verdict.check_name}: {verdict.measured}")
     return sum(verdict.result == "FAIL" for verdict in verdicts)

@@ -5,6 +5,7 @@ are simply loaded again by the next one.
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -92,7 +93,7 @@ def load_employee_feed(
 def load_employee_files(warehouse: Warehouse, files: DataFrame, options: LoadOptions) -> Load:
     """:func:`load_employee_feed` for files that are already at hand, such as a stream's batch."""
     transform = partial(_apply_employee_records, options=options)
-    return _load(warehouse, "employee_feed", files, EMPLOYEE_FEED, transform, options)
+    return _load(warehouse, files, EMPLOYEE_FEED, transform, options)
 
 
 def load_department_feed(
@@ -100,15 +101,14 @@ def load_department_feed(
 ) -> Load:
     """Load new department files into department facts and targets, replacing whole months."""
     files = inbox.files(DEPARTMENT_FEED.name, options.month)
-    transform = _apply_department_records
-    return _load(warehouse, "department_feed", files, DEPARTMENT_FEED, transform, options)
+    return _load(warehouse, files, DEPARTMENT_FEED, _apply_department_records, options)
 
 
 def stage_feed(
     warehouse: Warehouse, inbox: Inbox, feed: Feed, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Load:
     """Only stage the new files' records, for inspection. A later load still finds them new."""
-    with _logged(warehouse, f"stage_{feed.name}_feed", options) as run:
+    with _logged(warehouse, f"stage_{feed.job_name}", options) as run:
         parsed, files = _inspect(run, inbox.files(feed.name, options.month), feed, options)
         _stage(run, parsed, files, feed)
     return Load(run.run_id, run.counts, files)
@@ -124,19 +124,16 @@ def register_files(
     return Load(run.run_id, run.counts, files)
 
 
-def _logged(warehouse: Warehouse, job_name: str, options: LoadOptions):
+def _logged(
+    warehouse: Warehouse, job_name: str, options: LoadOptions
+) -> AbstractContextManager[Run]:
     return logged_run(warehouse, job_name, options.month, options.triggered_by, options.on_step)
 
 
 def _load(
-    warehouse: Warehouse,
-    job_name: str,
-    found: DataFrame,
-    feed: Feed,
-    transform: Transform,
-    options: LoadOptions,
+    warehouse: Warehouse, found: DataFrame, feed: Feed, transform: Transform, options: LoadOptions
 ) -> Load:
-    with _logged(warehouse, job_name, options) as run:
+    with _logged(warehouse, feed.job_name, options) as run:
         parsed, files = _inspect(run, found, feed, options)
         # A repeated attempt goes through every step, to overwrite what the earlier one left.
         if run.counts["files_loaded"] or run.attempt > 1:

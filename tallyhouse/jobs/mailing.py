@@ -12,13 +12,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.periods import wall_clock
 from tallyhouse.jobs.reporting import active_recipients, build_report_rows, month_and_recipients
 from tallyhouse.model import MANUAL, PENDING, SCHEDULED
 from tallyhouse.operators import mailing, reports
-from tallyhouse.operators.deliveries import settled
+from tallyhouse.operators.deliveries import opened, settled
 from tallyhouse.operators.months import of_month
-from tallyhouse.operators.ordering import with_new_ids
+from tallyhouse.operators.ordering import next_id, with_new_ids
 from tallyhouse.operators.subscriptions import recipients
 from tallyhouse.runtime import materialize, run_together
 from tallyhouse.sources.warehouse import Warehouse
@@ -58,7 +57,7 @@ def send_scheduled_reports(
         force=force or dry_run,
         ignore_schedule=ignore_schedule or dry_run,
     )
-    return _carry_out(warehouse, plan, month, now, SCHEDULED, None, dry_run)
+    return _carry_out(warehouse, opened(plan, now, SCHEDULED), month, dry_run)
 
 
 def send_reports_now(
@@ -69,8 +68,8 @@ def send_reports_now(
         warehouse["subscriptions"], warehouse["accounts"], warehouse["departments"], now
     )
     month, everyone = month_and_recipients(warehouse, month, everyone)
-    plan = materialize(mailing.plan_manual(_counted(warehouse, everyone, month)))
-    return _carry_out(warehouse, plan, month, now, MANUAL, requested_by, dry_run=False)
+    plan = mailing.plan_manual(_counted(warehouse, everyone, month))
+    return _carry_out(warehouse, opened(plan, now, MANUAL, requested_by), month, dry_run=False)
 
 
 def _counted(warehouse: Warehouse, receivers: DataFrame, month: int | None) -> DataFrame:
@@ -86,59 +85,34 @@ def _settle_interrupted(warehouse: Warehouse, month: int | None) -> None:
         warehouse.table("delivery_log").upsert(finished)
 
 
-def _carry_out(
-    warehouse: Warehouse,
-    plan: DataFrame,
-    month: int | None,
-    now: datetime,
-    trigger_type: str,
-    triggered_by: str | None,
-    dry_run: bool,
-) -> Mailing:
-    decision = F.col("decision")
-    sends = decision == mailing.SEND
-    counts = plan.agg(
-        F.count_if(sends & F.isnotnull("email")).alias("sent"),
-        F.count_if(decision == mailing.NOT_DUE).alias("not_due"),
-        F.count_if(~decision.isin(mailing.SEND, mailing.NOT_DUE)).alias("skipped"),
-        F.count_if(sends & F.isnull("email")).alias("failed"),
-    ).first()
-    if not dry_run and counts.sent + counts.failed:
-        attempt = {
-            "status": PENDING,
-            "file_format": "XLSX",
-            "retry_count": 0,
-            "trigger_type": trigger_type,
-            "triggered_by": triggered_by,
-            "created_at": wall_clock(now),
-        }
-        attempt |= dict.fromkeys(
-            ["size_bytes", "error_message", "sent_at", "superseded_at", "superseded_by"]
-        )
-        numbered = with_new_ids(
-            plan.where(sends), ["subscription_id"], warehouse["delivery_log"], "delivery_id"
-        )
-        pending = numbered.withColumns({name: F.lit(value) for name, value in attempt.items()})
-        _deliver(warehouse, pending, month, now)
-    log.info("%s mailing for %s: %s", "dry" if dry_run else trigger_type, month, counts.asDict())
-    return Mailing(plan, counts.asDict())
-
-
-def _deliver(warehouse: Warehouse, pending: DataFrame, month: int, now: datetime) -> None:
-    deliveries = warehouse.table("delivery_log")
+def _carry_out(warehouse: Warehouse, plan: DataFrame, month: int | None, dry_run: bool) -> Mailing:
+    plan = materialize(plan)
+    counts, mailing_id = run_together(
+        warehouse.spark,
+        lambda: mailing.count_decisions(plan).first().asDict(),
+        lambda: next_id(warehouse["delivery_log"], "delivery_id"),
+    )
+    if not dry_run and counts["sent"] + counts["failed"]:
+        _deliver(warehouse, plan.where(F.col("decision") == mailing.SEND), month, mailing_id)
+    log.info("mailing for %s%s: %s", month, " (dry run)" if dry_run else "", counts)
+    return Mailing(plan, counts)
+
+
+def _deliver(warehouse: Warehouse, sends: DataFrame, month: int, mailing_id: int) -> None:
+    """Log and queue ``sends``. A mailing is known by the id of its first delivery."""
+    deliveries, now = warehouse.table("delivery_log"), F.col("created_at")
+    pending, report_rows = run_together(
+        warehouse.spark,
+        lambda: with_new_ids(sends, ["subscription_id"], "delivery_id", mailing_id),
+        lambda: build_report_rows(warehouse, sends, month),
+    )
     deliveries.append(pending)
-    mails = pending.where("email IS NOT NULL")
     try:
         # Report rows are stored once per scope, as they are now: later loads do not alter a mail.
-        mailing_id, rows = run_together(
-            warehouse.spark,
-            lambda: pending.agg(F.min("delivery_id")).first()[0],
-            lambda: build_report_rows(warehouse, mails, month),
-        )
-        warehouse.table("outbox_report_rows").replace_partition(mailing_id, rows)
-        queued = mails.withColumns({"mailing_id": F.lit(mailing_id), "queued_at": wall_clock(now)})
-        warehouse.table("outbox").append(reports.with_cover_mail(queued))
+        warehouse.table("outbox_report_rows").replace_partition(mailing_id, report_rows)
+        queued = pending.withColumns({"mailing_id": F.lit(mailing_id), "queued_at": now})
+        warehouse.table("outbox").append(reports.with_cover_mail(queued.where("email IS NOT NULL")))
     except Exception as error:
-        deliveries.upsert(settled(pending, F.lit(type(error).__name__), wall_clock(now)))
+        deliveries.upsert(settled(pending, F.lit(type(error).__name__), now))
         raise
-    deliveries.upsert(settled(pending, F.when(F.isnull("email"), NO_ADDRESS), wall_clock(now)))
+    deliveries.upsert(settled(pending, F.when(F.isnull("email"), NO_ADDRESS), now))

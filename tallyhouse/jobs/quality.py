@@ -1,8 +1,11 @@
-"""Checks whose findings are stored."""
+"""Checks of a warehouse as a whole: its constraints, and the books that its loads keep."""
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators import constraints
+from tallyhouse.jobs.runs import latest_attempts
+from tallyhouse.operators import constraints, quality
+from tallyhouse.operators.documents import DEPARTMENT_FEED, EMPLOYEE_FEED
+from tallyhouse.operators.keyed import union_all
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -13,3 +16,12 @@ def check_constraints(warehouse: Warehouse) -> DataFrame:
     found = materialize(constraints.violations(rules))
     warehouse.table("constraint_violations").replace(found)
     return constraints.violation_counts(found, rules)
+
+
+def verify_loads(warehouse: Warehouse) -> DataFrame:
+    """PASS or FAIL lines for the run log, ledger, staging and rejects of both feeds."""
+    feeds = EMPLOYEE_FEED, DEPARTMENT_FEED
+    runs = latest_attempts(warehouse)
+    loads = runs.where(runs["job_name"].isin([feed.job_name for feed in feeds]))
+    staged = union_all([warehouse[feed.staging_table].select("run_id") for feed in feeds])
+    return quality.verify_loads(loads, warehouse["file_ledger"], staged, warehouse["reject_log"])

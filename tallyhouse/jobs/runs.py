@@ -14,9 +14,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.model import FAILED, LAYOUTS, RUNNING, SUCCESS
+from tallyhouse.model import FAILED, RUNNING, SUCCESS
 from tallyhouse.operators.keyed import latest_per_key
-from tallyhouse.runtime import literal_rows
+from tallyhouse.runtime import run_together
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,6 +58,7 @@ class Run:
         return self.warehouse.table(table).read_partitions([self.run_id])
 
     def entry(self) -> dict[str, Any]:
+        """The fields that all of this attempt's log entries have."""
         return {"run_id": self.run_id, "attempt": self.attempt, **self.counts}
 
 
@@ -91,11 +92,14 @@ def logged_run(
     }
 
     def finish(status: str, error: str | None = None) -> None:
-        _append(warehouse, "step_log", run.steps)
         ending = {"status": status, "error_message": error, "finished_at": utc_now()}
-        _append(warehouse, "run_log", [{**header, **run.entry(), **ending}])
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table("step_log").append_entries(run.steps),
+            lambda: warehouse.table("run_log").append_entries([header | run.entry() | ending]),
+        )
 
-    _append(warehouse, "run_log", [{**header, **run.entry(), "status": RUNNING}])
+    warehouse.table("run_log").append_entries([header | run.entry() | {"status": RUNNING}])
     try:
         yield run
     except BaseException as error:
@@ -115,11 +119,6 @@ def _next_attempt(warehouse: Warehouse, job_name: str) -> tuple[int, int]:
     if last is None or last.status == SUCCESS:
         return max([int(time.time()), *(entry.run_id + 1 for entry in latest)]), 1
     if last.status == RUNNING:
-        ending = {"status": FAILED, "error_message": "ended unseen", "finished_at": utc_now()}
-        _append(warehouse, "run_log", [{**last.asDict(), **ending}])
+        ending = {"status": FAILED, "error_message": "never finished", "finished_at": utc_now()}
+        warehouse.table("run_log").append_entries([last.asDict() | ending])
     return last.run_id, last.attempt + 1
-
-
-def _append(warehouse: Warehouse, table: str, entries: list[dict[str, Any]]) -> None:
-    if entries:
-        warehouse.table(table).append(literal_rows(warehouse.spark, entries, LAYOUTS[table].ddl))

@@ -49,6 +49,22 @@ def stands() -> Column:
     return _has_status(SENT) & F.isnull("superseded_at")
 
 
+def opened(
+    mails: DataFrame, now: datetime, trigger_type: str, triggered_by: str | None = None
+) -> DataFrame:
+    """``mails`` with the other columns of a log row, as attempts that are PENDING since ``now``."""
+    known = {
+        "status": PENDING,
+        "file_format": "XLSX",
+        "retry_count": 0,
+        "trigger_type": trigger_type,
+        "triggered_by": triggered_by,
+        "created_at": wall_clock(now),
+    }
+    not_yet = ["size_bytes", "error_message", "sent_at", "superseded_at", "superseded_by"]
+    return mails.withColumns({name: F.lit(known.get(name)) for name in [*known, *not_yet]})
+
+
 def settled(pending: DataFrame, error: Column, sent_at: Column) -> DataFrame:
     """Close attempts: SENT where ``error`` is null, else FAILED with one more retry counted."""
     failed = error.isNotNull()

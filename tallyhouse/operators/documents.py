@@ -31,8 +31,14 @@ class Feed:
     name: str
     members: Mapping[str, str]
 
+    @property
+    def job_name(self) -> str:
+        """What the run log calls this feed's loads."""
+        return f"{self.name}_feed"
+
     @property
     def staging_table(self) -> str:
+        """The table that holds this feed's raw records."""
         return f"staged_{self.name}_records"
 
 

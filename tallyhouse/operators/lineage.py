@@ -7,6 +7,7 @@ from tallyhouse.functions.parsing import parse_month
 from tallyhouse.model import RUNNING
 from tallyhouse.operators.keyed import flag_present, lookup, sealed
 from tallyhouse.operators.ordering import top
+from tallyhouse.runtime import materialize
 
 
 def etl_health(
@@ -16,11 +17,8 @@ def etl_health(
 
     The runs are chosen first; ``limit`` bounds the broadcast that filters steps and rejects.
     """
-    latest = top(
-        runs.select("run_id", "started_at", "status"),
-        [F.desc_nulls_last("started_at"), F.desc("run_id")],
-        limit,
-    )
+    newest_first = [F.desc_nulls_last("started_at"), F.desc("run_id")]
+    latest = materialize(top(runs.select("run_id", "started_at", "status"), newest_first, limit))
     entries = steps.select("run_id", "finished_at", F.lit(True).alias("is_step")).unionByName(
         rejects.select("run_id", F.lit(False).alias("is_step")), allowMissingColumns=True
     )

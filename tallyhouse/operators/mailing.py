@@ -73,3 +73,14 @@ def unsent_reports(active: DataFrame, months: Sequence[int], delivery_log: DataF
     logged = delivery_log.where(F.col("month_key").isin(list(months)))
     backlog = _with_attempts(owed, logged).where("NOT delivered")
     return backlog.select("subscription_id", "month_key", "report_name", "attempts")
+
+
+def count_decisions(plan: DataFrame) -> DataFrame:
+    """One row with how many mails are sent, not due, skipped, or fail for want of an address."""
+    decision = F.col("decision")
+    return plan.agg(
+        F.count_if((decision == SEND) & F.isnotnull("email")).alias("sent"),
+        F.count_if(decision == NOT_DUE).alias("not_due"),
+        F.count_if(~decision.isin(SEND, NOT_DUE)).alias("skipped"),
+        F.count_if((decision == SEND) & F.isnull("email")).alias("failed"),
+    )

@@ -58,11 +58,15 @@ def _total_of_earlier_slices(sliced: DataFrame, weight: Column) -> Column:
     return F.get(F.lit(list(earlier)).cast("array<bigint>"), "_slice")
 
 
-def with_new_ids(rows: DataFrame, order: Order, existing: DataFrame, id_column: str) -> DataFrame:
-    """Give ``rows`` consecutive positive ids above all those in ``existing``."""
-    highest = max(existing.agg(F.max(id_column)).first()[0] or 0, 0)
+def next_id(existing: DataFrame, id_column: str) -> int:
+    """The lowest positive id above all those in ``existing``."""
+    return max(existing.agg(F.max(id_column)).first()[0] or 0, 0) + 1
+
+
+def with_new_ids(rows: DataFrame, order: Order, id_column: str, first_id: int) -> DataFrame:
+    """Give ``rows`` consecutive ids by ``order``."""
     numbered = with_position(rows.drop(id_column), order, id_column)
-    return numbered.withColumn(id_column, F.col(id_column) + highest)
+    return numbered.withColumn(id_column, F.col(id_column) + (first_id - 1))
 
 
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:

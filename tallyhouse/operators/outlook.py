@@ -1,6 +1,7 @@
 """Beyond the stored figures: the spread behind a mean, next month's value and who is at risk."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import is_real_month, month_from_ordinal, month_ordinal
 from tallyhouse.model import DEPARTMENT_FACT_KEY, DONE, MEASURE
 from tallyhouse.operators.rollup import SERIES
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, run_together
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -139,9 +140,17 @@ def risk_quality(risks: DataFrame) -> dict[str, float | None]:
     """How well :func:`completion_risk` did on its held-out month, beside the earlier share."""
     labelled = _labelled(risks)
     mean_risk, observed = labelled.agg(F.avg("risk"), F.avg("label")).first()
-    quality = {"mean_risk": mean_risk, "incomplete_share": observed}
-    for score in ("risk", "earlier_share"):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
-        both_outcomes = observed is not None and 0 < observed < 1
-        quality[f"{score}_auc"] = evaluator.evaluate(labelled) if both_outcomes else None
-    return quality
+
+    def area_under_curve(score: str) -> float | None:
+        if observed in (None, 0, 1):
+            return None
+        return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled)
+
+    areas = [partial(area_under_curve, score) for score in ("risk", "earlier_share")]
+    risk_auc, earlier_share_auc = run_together(risks.sparkSession, *areas)
+    return {
+        "risk_auc": risk_auc,
+        "earlier_share_auc": earlier_share_auc,
+        "mean_risk": mean_risk,
+        "incomplete_share": observed,
+    }

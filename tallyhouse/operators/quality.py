@@ -14,6 +14,7 @@ from tallyhouse.model import (
     DEPARTMENT_FACT_KEY,
     DONE,
     EMPLOYEE_FACT_KEY,
+    SUCCESS,
     Tables,
 )
 from tallyhouse.operators.keyed import union_all
@@ -186,3 +187,23 @@ def verify_department_model(
             Check("WITHOUT_RUN", department_facts.where("run_id IS NULL")),
         ]
     )
+
+
+def verify_loads(
+    runs: DataFrame, ledger: DataFrame, staged: DataFrame, rejects: DataFrame
+) -> DataFrame:
+    """Has every run succeeded in the end, and is exactly what it counted also stored?"""
+    succeeded = F.col("status") == SUCCESS
+
+    def miscounted(stored: DataFrame, logged_count: str) -> DataFrame:
+        counted = runs.where(succeeded).join(stored.groupBy("run_id").count(), "run_id", "left")
+        return counted.where(F.zeroifnull("count") != F.col(logged_count))
+
+    return verdicts(
+        [
+            Check("RUNS_UNFINISHED", runs.where(~succeeded)),
+            Check("LEDGER_COUNT", miscounted(ledger, "files_loaded")),
+            Check("STAGED_COUNT", miscounted(staged, "rows_read")),
+            Check("REJECT_COUNT", miscounted(rejects, "rows_rejected")),
+        ]
+    )

@@ -41,18 +41,24 @@ def report_rows(recipients: DataFrame, measures: DataFrame) -> DataFrame:
     in_department = Window.partitionBy("department_id").orderBy(*_KPI_ORDER)
     is_first = (F.row_number().over(in_department) == 1).alias("first_of_department")
     figures = materialize(measures.select(*_PRINTED, is_first, "department_is_active"))
-    rows = _scoped_reports(recipients, figures).unionByName(_company_report(recipients, figures))
-    return rows.drop("department_is_active")
+    listed = _listed_departments(recipients, figures)
+    return listed.unionByName(_company_breakdown(recipients, figures)).drop("department_is_active")
 
 
-def _scoped_reports(recipients: DataFrame, figures: DataFrame) -> DataFrame:
-    """A scoped report is bounded by one subscription's list, so a plain window numbers it."""
-    scopes = recipients.select("report_key", F.col("departments.department_id").alias("scope"))
-    sections = F.array_compact(
-        F.array(F.lit(SUMMARY), F.when(F.array_size("scope") > 1, BY_DEPARTMENT))
-    )
-    listed = scopes.distinct().select(
-        "report_key", sections.alias("section"), F.explode("scope").alias("department_id")
+def _summary_scope() -> Column:
+    """The ids of the departments in a recipient's summary."""
+    listed = F.col("departments.department_id")
+    return F.when(F.col("company_wide"), F.lit([COMPANY_ID])).otherwise(listed)
+
+
+def _listed_departments(recipients: DataFrame, figures: DataFrame) -> DataFrame:
+    """These sections are bounded by one subscription's list, so a plain window numbers them."""
+    scopes = recipients.select("report_key", _summary_scope().alias("scope")).distinct()
+    sections = F.array(F.lit(SUMMARY), F.when(F.array_size("scope") > 1, BY_DEPARTMENT))
+    listed = scopes.select(
+        "report_key",
+        F.array_compact(sections).alias("section"),
+        F.explode("scope").alias("department_id"),
     )
     in_report = Window.partitionBy("report_key").orderBy(*_PRINT_ORDER)
     return (
@@ -62,17 +68,13 @@ def _scoped_reports(recipients: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
-def _company_report(recipients: DataFrame, figures: DataFrame) -> DataFrame:
-    """The company's report holds every department, so it is numbered across tasks."""
+def _company_breakdown(recipients: DataFrame, figures: DataFrame) -> DataFrame:
+    """This section holds every department, so it is numbered across tasks."""
     is_company = F.col("department_id") == COMPANY_ID
     wanted = recipients.where("company_wide").exists() & figures.where(is_company).exists()
-    rows = figures.where(wanted & (is_company | F.col("department_is_active"))).withColumns(
-        {
-            "report_key": F.lit(COMPANY_REPORT_KEY),
-            "section": F.when(is_company, SUMMARY).otherwise(BY_DEPARTMENT),
-        }
-    )
-    return with_position(rows, _PRINT_ORDER, within=["section"])
+    rows = with_position(figures.where(~is_company & F.col("department_is_active")), _PRINT_ORDER)
+    labels = {"report_key": F.lit(COMPANY_REPORT_KEY), "section": F.lit(BY_DEPARTMENT)}
+    return rows.where(wanted).withColumns(labels)
 
 
 def department_lights(department_facts: DataFrame, kpis: DataFrame) -> DataFrame:
@@ -90,10 +92,7 @@ def with_light_counts(recipients: DataFrame, lights: DataFrame, month: int | Non
 
     Counts are summed per scope, so no report has to be built. Without a month there are no rows.
     """
-    scope = F.when(F.col("company_wide"), F.lit([COMPANY_ID])).otherwise(
-        F.col("departments.department_id")
-    )
-    listed = recipients.select("subscription_id", F.explode(scope).alias("department_id"))
+    listed = recipients.withColumn("department_id", F.explode(_summary_scope()))
     sums = (
         lookup(listed, of_month(lights, month), "department_id", "inner")
         .groupBy("subscription_id")

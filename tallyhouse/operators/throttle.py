@@ -134,8 +134,8 @@ def _in_chains(undecided: DataFrame, limits: Limits) -> DataFrame:
     """Give requests that can influence each other, however indirectly, the same ``chain``.
 
     Of simultaneous requests in the same bursts, those beyond the larger limit are refused
-    whatever happens, and are left out. A hot key's chain is therefore bounded by the span of
-    the log in clock ticks, not by its traffic.
+    whatever happens, and are left out. A flood on one key therefore adds only a few requests
+    per tick of the clock to its chain, however heavy it is.
     """
     bursts = ["email_burst", "ip_burst"]
     simultaneous = Window.partitionBy(*bursts, "occurred_at").orderBy("audit_id")

@@ -12,10 +12,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.formatting import MAX_PLACES, STATUS_TEXTS, month_text
+from tallyhouse.functions.formatting import MAX_PLACES, STATUS_TEXTS
 from tallyhouse.functions.measures import clamp
 from tallyhouse.functions.text import escape_markup
 from tallyhouse.operators.dashboards import with_report_texts
+from tallyhouse.operators.keyed import sealed
 from tallyhouse.operators.reports import BY_DEPARTMENT, SUMMARY
 
 ROWS_PER_VOLUME = 10_000
@@ -27,9 +28,10 @@ _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
 _RELATION = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-"
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 # Cell styles by number: plain, bold, one per number of decimal places, one per traffic light.
-_BOLD, _FIRST_NUMBER_STYLE = 1, 2
+_PLAIN, _BOLD, _FIRST_NUMBER_STYLE = 0, 1, 2
 _FIRST_LIGHT_STYLE = _FIRST_NUMBER_STYLE + MAX_PLACES + 1
 _NUMBER_FORMATS = ["#,##0", "#,##0.0", "#,##0.00", "#,##0.000", "#,##0.0000"]
 _LIGHT_COLOURS = ["FFC6EFCE", "FFFFEB9C", "FFFFC7CE"]
@@ -37,7 +39,9 @@ _LIGHT_COLOURS = ["FFC6EFCE", "FFFFEB9C", "FFFFC7CE"]
 
 def render_workbooks(report_rows: DataFrame, rows_per_volume: int = ROWS_PER_VOLUME) -> DataFrame:
     """One ``.xlsx`` file per report and volume, with a sheet for each section it has rows of."""
-    lines = with_report_texts(report_rows).select(
+    # Sealing splits the generated code into methods that are short enough for the JVM to compile.
+    texts = sealed(with_report_texts(report_rows).drop("actual_text", "target_text"))
+    lines = texts.select(
         "month_key",
         "report_key",
         F.ceil(F.col("position") / rows_per_volume).cast("int").alias("volume"),
@@ -65,15 +69,15 @@ def render_workbooks(report_rows: DataFrame, rows_per_volume: int = ROWS_PER_VOL
     )
 
 
-def _text_cell(text: Column, style: Column) -> Column:
-    printable = F.regexp_replace(text, r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]", " ")
-    return F.concat(
-        F.lit('<c t="inlineStr" s="'),
-        style,
-        F.lit('"><is><t xml:space="preserve">'),
-        escape_markup(F.coalesce(printable, F.lit(""))),
-        F.lit("</t></is></c>"),
-    )
+def _text_cell(markup: Column | str, style: Column | None = None) -> Column:
+    opening = ['<c t="inlineStr"'] if style is None else ['<c t="inlineStr" s="', style, '"']
+    parts = [*opening, '><is><t xml:space="preserve">']
+    return F.concat_ws("", *map(F.lit, parts), markup, F.lit("</t></is></c>"))
+
+
+def _escaped(name: str) -> Column:
+    """Text that people typed, without the characters that XML cannot hold."""
+    return escape_markup(F.regexp_replace(name, _NOT_IN_XML, " "))
 
 
 def _number_cell(value: str) -> Column:
@@ -82,25 +86,21 @@ def _number_cell(value: str) -> Column:
     return F.coalesce(cell, F.lit("<c/>"))
 
 
-def _row(cells: Sequence[Column]) -> Column:
-    return F.concat(F.lit("<row>"), *cells, F.lit("</row>"))
-
-
 def _figure_row() -> Column:
-    plain = F.lit(0)
     light = F.array_position(F.lit(list(STATUS_TEXTS)), F.col("status_flag"))
-    light_style = F.when(light > 0, light - 1 + _FIRST_LIGHT_STYLE).otherwise(plain)
-    department_style = F.when(F.col("first_of_department"), _BOLD).otherwise(plain)
-    return _row(
-        [
-            _text_cell(month_text(F.col("month_key")), plain),
-            _text_cell(F.col("department_name"), department_style),
-            *[_text_cell(F.col(name), plain) for name in ("kpi_code", "kpi_name", "unit")],
-            _number_cell("actual"),
-            _number_cell("target"),
-            *[_text_cell(F.col(name), plain) for name in ("achievement_text", "mom_text")],
-            _text_cell(F.col("status_text"), light_style),
-        ]
+    light_style = F.when(light > 0, light - 1 + _FIRST_LIGHT_STYLE).otherwise(_PLAIN)
+    department_style = F.when(F.col("first_of_department"), _BOLD).otherwise(_PLAIN)
+    return F.concat(
+        F.lit("<row>"),
+        _text_cell("month_text"),
+        _text_cell(_escaped("department_name"), department_style),
+        *[_text_cell(_escaped(name)) for name in ("kpi_code", "kpi_name", "unit")],
+        _number_cell("actual"),
+        _number_cell("target"),
+        _text_cell("achievement_text"),
+        _text_cell("mom_text"),
+        _text_cell("status_text", light_style),
+        F.lit("</row>"),
     )
 
 

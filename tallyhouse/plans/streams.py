@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.loads import EMPLOYEE_FACT, rehearsal
+from tallyhouse.runtime import LISTING_TASKS_SETTING, temporary_setting
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.completion import start_completion_stream
@@ -16,7 +17,9 @@ def feed_stream(
 ) -> DataFrame:
     """Stream the employee files into the facts, and return those with the file behind each."""
     warehouse, inbox = rehearsal(spark, data_dir)
-    start_feed_stream(warehouse, inbox, files_per_batch=files_per_batch).awaitTermination()
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with temporary_setting(spark, LISTING_TASKS_SETTING, listing_tasks):
+        start_feed_stream(warehouse, inbox, files_per_batch=files_per_batch).awaitTermination()
     return warehouse["employee_facts"].select(*EMPLOYEE_FACT, "file_path")
 
 

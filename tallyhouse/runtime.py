@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# By default, a file stream starts one task per new file just to look at it.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # No result depends on these; they only make the jobs faster and tidier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    LISTING_TASKS_SETTING: "256",
 }
 
 

@@ -1,7 +1,5 @@
 """Questions about paths, answered by the session's own file systems (local, HDFS, S3, ...)."""
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,10 +26,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def without_scheme(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without scheme and host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """``path`` for ordinary file access, or None if it is not on a mounted file system."""
-    address = urlparse(qualified(spark, path))
-    return address.path if address.scheme == "file" else None
+    return without_scheme(spark, path) if qualified(spark, path).startswith("file:") else None
 
 
 def listed_files(scan: DataFrame) -> DataFrame:

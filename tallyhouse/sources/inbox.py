@@ -7,37 +7,40 @@ and the bytes in ``content``. Executors read the files, and each file is one uni
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC
 from pathlib import Path
-from typing import Protocol
-from urllib.parse import urlparse
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.runtime import fresh_folder
-from tallyhouse.sources.files import exists, listed_files, mounted_path, qualified
+from tallyhouse.sources.files import exists, listed_files, mounted_path, qualified, without_scheme
 from tallyhouse.sources.snapshot import Snapshot, stream_options
 
 # Paths that every file system can hold and that Spark does not take for hidden files.
 _PORTABLE_PATH = r"^([A-Za-z0-9][\w-]{0,99}/){0,8}[A-Za-z0-9][\w-]{0,199}\.[\w.-]{1,50}\z"
 
 
+class FileStream(NamedTuple):
+    """A streaming source, and the function that gives the inbox rows for one of its batches."""
+
+    source: DataFrame
+    files_of: Callable[[DataFrame], DataFrame]
+
+
 class Inbox(Protocol):
     """A source of feed files. Implement this to load from somewhere else."""
 
     def files(self, folder: str = "", month: int | None = None) -> DataFrame:
         """The files below ``folder``; with a ``month``, those that have it in their name."""
 
-    def stream(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, folder: str, files_per_batch: int | None = None) -> FileStream:
         """The files below ``folder`` as they arrive."""
 
-    def unstreamed(self, folder: str) -> DataFrame:
-        """The files below ``folder`` that :meth:`stream` passes over although they are there."""
-
 
 @dataclass(frozen=True)
 class FolderInbox:
@@ -51,14 +54,23 @@ class FolderInbox:
         scan = self._scan(self.spark.read, folder, month)
         return self._as_files(scan).unionByName(self._empty_files(scan))
 
-    def stream(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files below ``folder``, oldest first. A path is read once, even if it changes."""
-        reader = self.spark.readStream.options(**stream_options(files_per_batch))
-        return self._as_files(self._scan(reader, folder))
+    def stream(self, folder: str, files_per_batch: int | None = None) -> FileStream:
+        """The files below ``folder``, oldest first. A path is read once, even if it changes.
 
-    def unstreamed(self, folder: str) -> DataFrame:
-        """The empty files below ``folder``."""
-        return self._empty_files(self._scan(self.spark.read, folder))
+        Spark cuts a batch anywhere among files of the same age. All of that age are added to it,
+        so that which of two simultaneous copies counts does not depend on the cut.
+        """
+
+        def files_of(batch: DataFrame) -> DataFrame:
+            scan = self._scan(self.spark.read, folder)
+            if files_per_batch is not None:
+                newest = batch.agg(F.unix_micros(F.max("modificationTime"))).first()[0]
+                at_the_cut = F.col("modificationTime") == F.timestamp_micros(F.lit(newest or 0))
+                batch = batch.where(~at_the_cut).unionByName(scan.where(at_the_cut))
+            return self._as_files(batch).unionByName(self._empty_files(scan))
+
+        reader = self.spark.readStream.options(**stream_options(files_per_batch))
+        return FileStream(self._scan(reader, folder), files_of)
 
     def _scan(
         self, reader: DataFrameReader | DataStreamReader, folder: str, month: int | None = None
@@ -85,7 +97,7 @@ class FolderInbox:
 
     def _empty_files(self, scan: DataFrame) -> DataFrame:
         """Spark lists files of zero bytes but gives no row for them. They come without a time."""
-        root = urlparse(qualified(self.spark, self.root)).path.rstrip("/")
+        root = without_scheme(self.spark, self.root).rstrip("/")
         encoded = F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B"))
         file_path = F.substr(F.url_decode(encoded), F.lit(len(root) + 2))
         listed = listed_files(scan).select(file_path.alias("file_path"))
@@ -108,13 +120,10 @@ class ArchiveInbox:
             return files
         return files.where(F.substring_index("file_path", "/", -1).contains(str(month)))
 
-    def stream(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, folder: str, files_per_batch: int | None = None) -> FileStream:
         """The files below ``folder`` as the archive grows."""
-        return self._as_files(self.snapshot.stream("feed_files", files_per_batch), folder)
-
-    def unstreamed(self, folder: str) -> DataFrame:
-        """None: the archive streams its empty files too."""
-        return self.files(folder).limit(0)
+        archived = self.snapshot.stream("feed_files", files_per_batch)
+        return FileStream(archived, lambda batch: self._as_files(batch, folder))
 
     def restored(self, folder: str = "") -> Inbox:
         """The files below ``folder`` as real files in the shared folder, to replay a load.

@@ -19,6 +19,7 @@ class Snapshot:
     root: str
 
     def path(self, name: str) -> str:
+        """Where the table ``name`` lies."""
         return f"{str(self.root).rstrip('/')}/{name}.parquet"
 
     def __contains__(self, name: str) -> bool:

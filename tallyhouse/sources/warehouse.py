@@ -9,7 +9,7 @@ has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import JOB_OUTPUTS, LAYOUTS, REGISTRIES, Layout, column_types
 from tallyhouse.operators.keyed import absent_from, lookup, replace_keys
-from tallyhouse.runtime import fresh_folder, materialize, run_together
+from tallyhouse.runtime import fresh_folder, literal_rows, materialize, run_together
 from tallyhouse.sources.files import exists
 from tallyhouse.sources.snapshot import Snapshot
 
@@ -53,6 +53,7 @@ class Warehouse:
         run_together(self.spark, *copies)
 
     def table(self, name: str) -> Table:
+        """The table ``name``, for writing; ``warehouse[name]`` gives its rows."""
         return Table(self, name)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -71,6 +72,7 @@ class Table:
         self._partition = self.layout.partition or WHOLE_TABLE
 
     def is_stored(self) -> bool:
+        """Whether the warehouse has its own copy of the table."""
         return exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
@@ -107,8 +109,15 @@ class Table:
         self._with_partition(rows).write.partitionBy(self._partition).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` without looking at what is stored."""
         self._write(rows, "append")
 
+    def append_entries(self, entries: Sequence[Mapping[str, Any]]) -> None:
+        """Add a few rows given by the caller, such as log entries, as one file."""
+        if entries:
+            rows = self._with_partition(literal_rows(self.spark, entries, self.layout.ddl))
+            rows.coalesce(1).write.mode("append").partitionBy(self._partition).parquet(self.path)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they belong to."""
         self._write(rows, "overwrite")
@@ -116,7 +125,7 @@ class Table:
     def replace_partition(self, value: int, rows: DataFrame) -> None:
         """Make ``rows``, which may be none, the content of one partition.
 
-        ``rows`` must not be read from that partition.
+        The old rows go first, so this is for content that can be computed again from elsewhere.
         """
         self._check_writable()
         content = self.conform(rows.withColumn(self._partition, F.lit(value)))

@@ -5,11 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.runtime import temporary_setting
 from tallyhouse.sources.warehouse import Warehouse
 
-_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def start_stream(
     stream: DataFrame,
@@ -24,13 +21,10 @@ def start_stream(
     warehouse under ``name``, so starting it again resumes where it left off.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
         .foreachBatch(lambda batch, _batch_id: apply_batch(batch))
+        .start()
     )
-    # A stream keeps the settings it starts with. By default it would open a task per new file.
-    listing_tasks = str(warehouse.spark.sparkContext.defaultParallelism)
-    with temporary_setting(warehouse.spark, _LISTING_PARALLELISM, listing_tasks):
-        return writer.start()

@@ -24,10 +24,9 @@ def start_feed_stream(
     Each batch is an ordinary logged load, so the ledger keeps a content from loading twice, under
     another name or after a restart. A correction needs a new file name to be noticed.
     """
+    arrivals = inbox.stream(EMPLOYEE_FEED.name, files_per_batch)
 
     def load(batch: DataFrame) -> None:
-        unstreamed = inbox.unstreamed(EMPLOYEE_FEED.name)
-        load_employee_files(warehouse, batch.unionByName(unstreamed), options)
+        load_employee_files(warehouse, arrivals.files_of(batch), options)
 
-    files = inbox.stream(EMPLOYEE_FEED.name, files_per_batch)
-    return start_stream(files, warehouse, "feed", load, every)
+    return start_stream(arrivals.source, warehouse, "feed", load, every)

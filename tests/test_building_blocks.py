@@ -60,7 +60,8 @@ def test_numbering_no_rows(skewed):
 
 def test_new_ids_are_positive_even_above_special_members(spark, skewed):
     existing = literal_rows(spark, [{"member_id": -99}], "member_id bigint")
-    added = ordering.with_new_ids(skewed.where("id < 3"), ["id"], existing, "member_id")
+    first_id = ordering.next_id(existing, "member_id")
+    added = ordering.with_new_ids(skewed.where("id < 3"), ["id"], "member_id", first_id)
     assert values(added, "member_id") == [1, 2, 3]
 
 

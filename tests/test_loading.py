@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.jobs import runs
 from tallyhouse.jobs.loading import LoadError, LoadOptions, load_department_feed, load_employee_feed
+from tallyhouse.jobs.quality import verify_loads
 from tallyhouse.model import LAYOUTS
 from tallyhouse.operators.months import valid_months_by_kpi
 from tallyhouse.runtime import literal_rows
@@ -86,8 +87,11 @@ def test_a_restart_leaves_nothing_twice(warehouse, inbox, last_step):
 
     with pytest.raises(InterruptedError):
         load_employee_feed(warehouse, inbox, LoadOptions(on_step=stop))
-    assert load_employee_feed(warehouse, inbox).counts["files_loaded"] == 1
+    failing = verify_loads(warehouse).where("result = 'FAIL'")
+    assert values(failing, "check_name") == ["RUNS_UNFINISHED"]
 
+    assert load_employee_feed(warehouse, inbox).counts["files_loaded"] == 1
+    assert values(verify_loads(warehouse), "result") == ["PASS"] * 4
     assert facts(warehouse) == LOADED
     assert values(runs.attempts(warehouse), "attempt", "status") == [(1, "FAILED"), (2, "SUCCESS")]
     stores = ["staged_employee_records", "reject_log", "file_ledger", "department_facts"]

@@ -101,3 +101,13 @@ def test_the_feed_stream_restates_by_key_and_resumes(spark, tmp_path, monkeypatc
     assert values(hours, "department_id", "actual") == [(1, 15), (2, 3)]
     assert values(warehouse["reject_log"], "file_path") == ["employee/z_first.json"]
     assert values(warehouse["unreadable_files"], "file_path") == ["employee/empty.json"]
+
+
+def test_a_cut_between_simultaneous_files_changes_nothing(spark, tmp_path):
+    warehouse, folder = support.warehouse_of(spark, tmp_path), tmp_path / "inbox" / "employee"
+    for name, actual in {"a": 1, "b": 2, "c_copy_of_a": 1, "d_copy_of_a": 1}.items():
+        drop_file(folder / f"{name}.json", "2026-01", [feed_record("E-1", "HOURS", actual)])
+    inbox = FolderInbox(spark, str(folder.parent))
+    start_feed_stream(warehouse, inbox, files_per_batch=2).awaitTermination()
+    assert values(warehouse["employee_facts"], "actual", "file_path") == [(2, "employee/b.json")]
+    assert values(warehouse["file_ledger"], "file_path") == ["employee/a.json", "employee/b.json"]
