@@ -51,7 +51,14 @@ def load(warehouse: Warehouse, given: Arguments) -> None:
         by_key=given.by_key,
         triggered_by=getpass.getuser(),
     )
-    done = LOADERS[given.feed](warehouse, FolderInbox(warehouse.spark, given.inbox), options)
+    inbox = FolderInbox(warehouse.spark, given.inbox).modified(since=given.since)
+    done = LOADERS[given.feed](warehouse, inbox, options)
+    print(json.dumps({"run_id": done.run_id, **done.counts}))
+
+
+def load_month(warehouse: Warehouse, given: Arguments) -> None:
+    """Load one month's employee files, and roll up that month and no other."""
+    done = closing.load_month(warehouse, FolderInbox(warehouse.spark, given.inbox), given.month)
     print(json.dumps({"run_id": done.run_id, **done.counts}))
 
 
@@ -157,6 +164,7 @@ ARGUMENTS = {
     "plan": {"type": plan, "help": "such as monitoring.department_monitoring"},
     "--month": {"type": month, "help": "yyyyMM"},
     "--feed": {"choices": list(LOADERS), "default": "employee"},
+    "--since": {"type": datetime.fromisoformat, "help": "leave older files (UTC) unopened"},
     "--strict": _switch("fail on an unreadable file"),
     "--reload": _switch("load files that the ledger already knows"),
     "--by-key": _switch("merge employee records by key instead of replacing their months"),
@@ -173,7 +181,8 @@ ARGUMENTS = {
 
 COMMANDS: dict[Command, list[str]] = {
     import_: ["export"],
-    load: ["inbox", "--feed", "--month", "--strict", "--reload", "--by-key"],
+    load: ["inbox", "--feed", "--month", "--since", "--strict", "--reload", "--by-key"],
+    load_month: ["inbox", "month"],
     watch: ["inbox", "--every"],
     rollup: ["--month", "--company"],
     refresh: ["--month"],

@@ -1,4 +1,4 @@
-"""A whole operating day in one call."""
+"""Several jobs in one call: one month on request, or a whole operating day."""
 
 from dataclasses import replace
 from datetime import datetime
@@ -10,6 +10,18 @@ from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.warehouse import Warehouse
 
 
+def load_month(
+    warehouse: Warehouse, inbox: Inbox, month: int, options: LoadOptions = DEFAULT_OPTIONS
+) -> Load:
+    """Load the files of one month and bring its department figures up to date, new files or not.
+
+    Other months keep their department figures, even where late records changed their facts.
+    """
+    load = load_employee_feed(warehouse, inbox, replace(options, month=month, roll_up=False))
+    rebuild_rollup(warehouse, [month])
+    return load
+
+
 def close_month(
     warehouse: Warehouse, inbox: Inbox, now: datetime, options: LoadOptions = DEFAULT_OPTIONS
 ) -> tuple[Load, Mailing]:

@@ -7,13 +7,11 @@ are simply loaded again by the next one.
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.periods import wall_clock
 from tallyhouse.jobs.registries import calendar_span
 from tallyhouse.jobs.rollups import rebuild_rollup, store_department_facts
 from tallyhouse.jobs.runs import Run, logged_run
@@ -45,8 +43,7 @@ class LoadOptions:
     """How a load runs.
 
     Attributes:
-        month: Read only files with this yyyyMM in their name, and roll up only this month.
-        modified_before: Leave newer files, which may still be growing, for the next poll.
+        month: Read only files with this yyyyMM in their name.
         strict: Fail on an unreadable file before any data is written, rather than report it.
         require_files: Fail on an inbox without files, which usually means a broken delivery.
         reload: Load files even if the ledger knows their content, as after a purge.
@@ -58,7 +55,6 @@ class LoadOptions:
     """
 
     month: int | None = None
-    modified_before: datetime | None = None
     strict: bool = False
     require_files: bool = True
     reload: bool = False
@@ -147,9 +143,6 @@ def _inspect(
 ) -> tuple[DataFrame, DataFrame]:
     """Read every file once; return the parsed documents and each file's outcome."""
     with run.step("inspect"):
-        if options.modified_before is not None:
-            settled = F.col("modified_at") < wall_clock(options.modified_before)
-            found = found.where(settled | F.isnull("modified_at"))
         ledger = run.warehouse["file_ledger"].where(F.col("run_id") != run.run_id)
         ledger = ledger.limit(0) if options.reload else ledger
         parsed = materialize(documents.read_documents(found, ledger, feed))
@@ -220,7 +213,7 @@ def _apply_employee_records(run: Run, staged: DataFrame, options: LoadOptions) -
         facts.replace_partitions(winners)
     if options.roll_up:
         with run.step("rollup"):
-            rebuild_rollup(warehouse, months if options.month is None else [options.month])
+            rebuild_rollup(warehouse, months)
 
 
 def _apply_department_records(run: Run, staged: DataFrame) -> None:

@@ -119,8 +119,10 @@ def effective_department(
         "left",
     )
     selectable = departments.where("is_active AND department_id > 0")
-    by_code = selectable.selectExpr("department_code AS detail", "department_id AS requested")
-    requests = _events(audit_log, "VIEW_DASHBOARD").join(by_code, "detail", "left")
+    by_code = selectable.groupBy(F.col("department_code").alias("detail")).agg(
+        F.min("department_id").alias("requested")
+    )
+    requests = lookup(_events(audit_log, "VIEW_DASHBOARD"), by_code, "detail")
 
     admin, home = F.col("is_admin"), F.col("home")
     asked = F.coalesce(F.col("detail") != "", F.lit(False))
@@ -136,7 +138,7 @@ def effective_department(
 def intersect_scope(audit_log: DataFrame, accounts: DataFrame, departments: DataFrame) -> DataFrame:
     """Cut each monitoring request down to what its user may see. No codes ask for all of it."""
     profiles = _with_allowed_departments(accounts, departments).select(
-        "user_id", "is_admin", F.col("departments.department_code").alias("allowed")
+        "user_id", "is_admin", F.array_distinct("departments.department_code").alias("allowed")
     )
     requests = _events(audit_log, "VIEW_MONITORING").withColumn("asked", split_codes("detail"))
     admin, asked_nothing = F.col("is_admin"), F.array_size("asked") == 0

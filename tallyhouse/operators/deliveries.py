@@ -127,6 +127,11 @@ def search_deliveries(
     return top(rows.drop("address"), [F.desc("delivery_id")], _bounded(limit))
 
 
+def logged_months(delivery_log: DataFrame) -> DataFrame:
+    """The months that a search can choose from, newest first."""
+    return delivery_log.select("month_key").distinct().orderBy(F.desc("month_key"))
+
+
 def _bounded(limit: int) -> int:
     return min(max(limit, MIN_LIMIT), MAX_LIMIT)
 
@@ -143,7 +148,7 @@ def _attempt_counts() -> list[Column]:
 
 
 def delivery_stats(attempts: DataFrame, *by: str) -> DataFrame:
-    """Attempts by outcome and by trigger, overall or per group; by month, the months in the log."""
+    """Attempts by outcome and by trigger, overall or per group."""
     return attempts.groupBy(*by).agg(*_attempt_counts())
 
 

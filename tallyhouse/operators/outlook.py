@@ -128,8 +128,9 @@ def _smoothed_log_odds(hits: Column, trials: Column) -> Column:
 def _fitted_log_odds(training: DataFrame, features: Sequence[str]) -> Column:
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     model = LogisticRegression(regParam=0.01, maxIter=25).fit(_labelled(assembled))
-    weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    # Six places are plenty, and hide the order in which tasks happened to add up their sums.
+    weights = zip(features, model.coefficients.toArray().round(6).tolist(), strict=True)
+    return sum((F.col(name) * weight for name, weight in weights), F.lit(round(model.intercept, 6)))
 
 
 def _labelled(examples: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def delivery_search(
 
 
 def delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in the log, which a search can choose from, each with its attempts by outcome."""
+    """Each month in the log with its attempts by outcome and by trigger."""
     return deliveries.delivery_stats(Snapshot(spark, data_dir)["delivery_log"], "month_key")
 
 

@@ -16,7 +16,8 @@ from tallyhouse.operators.quality import table_counts
 from tallyhouse.plans.defaults import FIRST_POLL, MONTH, NOW, PER_EMPLOYEE_FACT, REPLAY
 from tallyhouse.plans.rollups import stored_department_facts
 from tallyhouse.runtime import run_together
-from tallyhouse.sources.inbox import ArchiveInbox, Inbox
+from tallyhouse.sources.archive import ArchiveInbox
+from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -49,7 +50,7 @@ def load_employee_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_feed_month(spark: SparkSession, data_dir: str, month: int = MONTH) -> DataFrame:
     """Load one month's files, and return the department facts from that month on."""
     warehouse, inbox = rehearsal(spark, data_dir)
-    loading.load_employee_feed(warehouse, inbox, replace(REPLAY, month=month))
+    closing.load_month(warehouse, inbox, month, REPLAY)
     return stored_department_facts(warehouse).where(F.col("month_key") >= month)
 
 
@@ -67,19 +68,19 @@ def restart_feed_load(
     warehouse, inbox = rehearsal(spark, data_dir)
     fact_rows = []
 
-    def poll(**options) -> None:
-        loading.load_employee_feed(warehouse, inbox, replace(REPLAY, **options))
+    def poll(arrived: Inbox, options: loading.LoadOptions = REPLAY) -> None:
+        loading.load_employee_feed(warehouse, arrived, options)
         fact_rows.append(warehouse["employee_facts"].count())
 
     def stop_after_staging(step: str) -> None:
         if step == "stage":
             raise DrillStop("stopped after staging")
 
-    poll(modified_before=first_poll)
+    poll(inbox.modified(before=first_poll))
     with suppress(DrillStop):
-        poll(on_step=stop_after_staging)
+        poll(inbox, replace(REPLAY, on_step=stop_after_staging))
     while len(fact_rows) < 3:
-        poll()
+        poll(inbox)
 
     finished = top(runs.attempts(warehouse).where(F.col("status") == SUCCESS), ["run_id"], 3)
     run_no = F.col("position").cast("int")

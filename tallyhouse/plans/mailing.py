@@ -81,19 +81,12 @@ def export_reports(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
 
 
 def render_report_documents(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Render every report as a spreadsheet, and list each recipient's attachments."""
-    attachments = reporting.render_documents(Warehouse.sandbox(Snapshot(spark, data_dir)), now)
-    return attachments.select(
-        "subscription_id",
-        "email",
-        "month_key",
-        "report_key",
-        "volume",
-        "file_name",
-        "row_count",
-        "size_bytes",
-        "file_hash",
-    )
+    """Render every report as a spreadsheet, and return the files with how many get each."""
+    warehouse = Warehouse.sandbox(Snapshot(spark, data_dir))
+    file = ["month_key", "report_key", "volume"]
+    attachments = reporting.render_documents(warehouse, now)
+    readers = attachments.groupBy(*file).agg(F.count("*").alias("recipient_count"))
+    return readers.join(warehouse["report_documents"], file)
 
 
 def report_digest(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

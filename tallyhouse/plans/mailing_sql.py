@@ -106,8 +106,9 @@ WHERE section = 'SUMMARY' GROUP BY subscription_id, email, scope_label
 """
 
 REPORT_SIZES_SQL = f"""
-SELECT subscription_id, email, report_key, count(*) AS row_count
-FROM ({_ACTIVE}) JOIN ({EXPORT_REPORTS_SQL}) USING (report_key) GROUP BY ALL
+SELECT report_key, count(DISTINCT subscription_id) AS recipient_count,
+    count(*) // recipient_count AS row_count
+FROM ({_ACTIVE}) JOIN ({EXPORT_REPORTS_SQL}) USING (report_key) GROUP BY report_key
 """
 
 

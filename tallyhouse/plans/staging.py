@@ -2,16 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_date, parse_number
-from tallyhouse.functions.periods import wall_clock
 from tallyhouse.jobs import backfill, loading
 from tallyhouse.model import EMPLOYEE_FACT_VALUES, Tables
 from tallyhouse.operators import documents, months, records, resolving
 from tallyhouse.plans.defaults import FIRST_POLL, PER_DEPARTMENT_FACT, PER_EMPLOYEE_FACT, REPLAY
-from tallyhouse.sources.inbox import ArchiveInbox
+from tallyhouse.sources.archive import ArchiveInbox
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -37,15 +36,13 @@ def feed_file_ledger(
 ) -> DataFrame:
     """Poll the inbox twice, and show for each file whether its content was new when first seen."""
     tables = Snapshot(spark, data_dir)
-    warehouse = Warehouse.sandbox(tables)
+    warehouse, archive = Warehouse.sandbox(tables), ArchiveInbox(tables)
 
-    def poll(number: int, arrived: Column) -> DataFrame:
-        inbox = ArchiveInbox(tables, only=arrived).restored()
-        files = loading.register_files(warehouse, inbox, REPLAY).files
+    def poll(number: int, **span: datetime) -> DataFrame:
+        files = loading.register_files(warehouse, archive.modified(**span).restored(), REPLAY).files
         return files.withColumn("poll", F.lit(number))
 
-    early = F.col("modified_at") < wall_clock(first_poll)
-    polls = poll(1, early).unionByName(poll(2, ~early))
+    polls = poll(1, before=first_poll).unionByName(poll(2, since=first_poll))
     return polls.select("file_path", "poll", "file_hash", "size_bytes", "record_count", "outcome")
 
 

@@ -4,25 +4,18 @@ An inbox gives one row per JSON file: ``file_path`` below the inbox's root, ``mo
 and the bytes in ``content``. Executors read the files, and each file is one unit of work.
 """
 
-from __future__ import annotations
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from typing import NamedTuple, Self
 
-import os
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from datetime import UTC
-from pathlib import Path
-from typing import NamedTuple, Protocol
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.runtime import fresh_folder
-from tallyhouse.sources.files import exists, listed_files, mounted_path, qualified, without_scheme
-from tallyhouse.sources.snapshot import Snapshot, stream_options
-
-# Paths that every file system can hold and that Spark does not take for hidden files.
-_PORTABLE_PATH = r"^([A-Za-z0-9][\w-]{0,99}/){0,8}[A-Za-z0-9][\w-]{0,199}\.[\w.-]{1,50}\z"
+from tallyhouse.sources.files import exists, listed_files, qualified, without_scheme
+from tallyhouse.sources.snapshot import stream_options
 
 
 class FileStream(NamedTuple):
@@ -32,25 +25,51 @@ class FileStream(NamedTuple):
     files_of: Callable[[DataFrame], DataFrame]
 
 
-class Inbox(Protocol):
-    """A source of feed files. Implement this to load from somewhere else."""
+@dataclass(frozen=True, kw_only=True)
+class Inbox(ABC):
+    """A source of feed files. Subclass it to load from somewhere else."""
+
+    since: datetime | None = None
+    before: datetime | None = None
+
+    def modified(self, since: datetime | None = None, before: datetime | None = None) -> Self:
+        """This inbox with only the files modified in a span of UTC time.
+
+        ``since`` spares a poll from fingerprinting years of old files, and ``before`` leaves
+        files that may still be growing for the next poll.
+        """
+        return replace(self, since=since, before=before)
 
+    @abstractmethod
     def files(self, folder: str = "", month: int | None = None) -> DataFrame:
         """The files below ``folder``; with a ``month``, those that have it in their name."""
 
+    @abstractmethod
     def stream(self, folder: str, files_per_batch: int | None = None) -> FileStream:
         """The files below ``folder`` as they arrive."""
 
+    def _in_span(
+        self, rows: DataFrame, time: str, literal: Callable[[datetime], Column]
+    ) -> DataFrame:
+        if self.since is not None:
+            rows = rows.where(F.col(time) >= literal(self.since))
+        if self.before is not None:
+            rows = rows.where(F.col(time) < literal(self.before))
+        return rows
+
 
 @dataclass(frozen=True)
-class FolderInbox:
-    """A folder that source systems drop their files into, with a subfolder per feed."""
+class FolderInbox(Inbox):
+    """A folder that source systems drop their files into, with a subfolder per feed.
+
+    Spark ignores names that start with ``_`` or ``.``, so senders can use those while uploading.
+    """
 
     spark: SparkSession
     root: str
 
     def files(self, folder: str = "", month: int | None = None) -> DataFrame:
-        """The files below ``folder``. Those of other months are not opened."""
+        """The files below ``folder``. Those of other months or times are not opened."""
         scan = self._scan(self.spark.read, folder, month)
         return self._as_files(scan).unionByName(self._empty_files(scan))
 
@@ -86,14 +105,15 @@ class FolderInbox:
             .load(path)
         )
 
-    def _as_files(self, scan: DataFrame) -> DataFrame:
+    def _file_path(self) -> Column:
         prefix = qualified(self.spark, self.root).rstrip("/") + "/"
+        return F.substr("path", F.lit(len(prefix) + 1)).alias("file_path")
+
+    def _as_files(self, scan: DataFrame) -> DataFrame:
+        timely = self._in_span(scan, "modificationTime", lambda at: F.lit(at.replace(tzinfo=UTC)))
         since_epoch = "make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001)"
-        return scan.select(
-            F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-            F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch}").alias("modified_at"),
-            "content",
-        )
+        modified_at = F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch}")
+        return timely.select(self._file_path(), modified_at.alias("modified_at"), "content")
 
     def _empty_files(self, scan: DataFrame) -> DataFrame:
         """Spark lists files of zero bytes but gives no row for them. They come without a time."""
@@ -101,60 +121,6 @@ class FolderInbox:
         encoded = F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B"))
         file_path = F.substr(F.url_decode(encoded), F.lit(len(root) + 2))
         listed = listed_files(scan).select(file_path.alias("file_path"))
-        return listed.join(self._as_files(scan), "file_path", "left_anti").withColumns(
+        return listed.join(scan.select(self._file_path()), "file_path", "left_anti").withColumns(
             {"modified_at": F.lit(None).cast("timestamp_ntz"), "content": F.lit(b"")}
         )
-
-
-@dataclass(frozen=True, eq=False)
-class ArchiveInbox:
-    """Feed files kept as the rows of a snapshot's ``feed_files`` table: all, or ``only`` some."""
-
-    snapshot: Snapshot
-    only: Column | str = "true"
-
-    def files(self, folder: str = "", month: int | None = None) -> DataFrame:
-        """The archived files below ``folder``."""
-        files = self._as_files(self.snapshot["feed_files"], folder)
-        if month is None:
-            return files
-        return files.where(F.substring_index("file_path", "/", -1).contains(str(month)))
-
-    def stream(self, folder: str, files_per_batch: int | None = None) -> FileStream:
-        """The files below ``folder`` as the archive grows."""
-        archived = self.snapshot.stream("feed_files", files_per_batch)
-        return FileStream(archived, lambda batch: self._as_files(batch, folder))
-
-    def restored(self, folder: str = "") -> Inbox:
-        """The files below ``folder`` as real files in the shared folder, to replay a load.
-
-        The archive itself serves as the inbox where they cannot be restored faithfully: on
-        storage that is not mounted, or if a name or time is not one that a file can have.
-        """
-        spark = self.snapshot.spark
-        root = mounted_path(spark, fresh_folder(spark, "inbox"))
-        archived = self._below(self.snapshot["feed_files"], folder)
-        portable = F.col("file_path").rlike(_PORTABLE_PATH) & F.expr(
-            "year(modified_at) BETWEEN 1970 AND 2200 AND extract(SECOND FROM modified_at) % 1 = 0"
-        )
-        if root is None or not archived.where(~portable).isEmpty():
-            return self
-
-        def write(files: Iterable[Row]) -> None:
-            for file in files:
-                path = Path(root, file.file_path)
-                path.parent.mkdir(parents=True, exist_ok=True)
-                path.write_bytes(file.content.encode())
-                os.utime(path, (file.modified_at.replace(tzinfo=UTC).timestamp(),) * 2)
-
-        Path(root, folder).mkdir(parents=True)
-        archived.foreachPartition(write)
-        return FolderInbox(spark, f"file:{root}")
-
-    def _below(self, archived: DataFrame, folder: str) -> DataFrame:
-        prefix = f"{folder}/" if folder else ""
-        return archived.where(self.only).where(F.col("file_path").startswith(prefix))
-
-    def _as_files(self, archived: DataFrame, folder: str) -> DataFrame:
-        files = self._below(archived, folder).where(F.col("file_path").endswith(".json"))
-        return files.withColumn("content", F.col("content").cast("binary"))

@@ -19,8 +19,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tiny tables never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
@@ -43,10 +41,15 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Sn
     return snapshot_of(spark, tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def table_folders(data_root: Path, awkward: Snapshot) -> dict[str, Path]:
+    return {"sample": data_root / "sf0.001", "awkward": Path(awkward.root)}
+
+
 @pytest.fixture(params=["sample", "awkward"])
-def tables_folder(request: pytest.FixtureRequest, data_root: Path, awkward: Snapshot) -> Path:
+def tables_folder(request: pytest.FixtureRequest, table_folders: dict[str, Path]) -> Path:
     """The sample tables, and then the awkward ones."""
-    return data_root / "sf0.001" if request.param == "sample" else Path(awkward.root)
+    return table_folders[request.param]
 
 
 @pytest.fixture

@@ -10,7 +10,8 @@ import pytest
 from tallyhouse.operators import documents
 from tallyhouse.operators.documents import BYTE_ORDER_MARK, EMPLOYEE_FEED
 from tallyhouse.plans.staging import stage_feed_records
-from tallyhouse.sources.inbox import ArchiveInbox, FolderInbox
+from tallyhouse.sources.archive import ArchiveInbox
+from tallyhouse.sources.inbox import FolderInbox
 from tests.support import NOW, drop_file, snapshot_of, values
 
 # Made-up documents, most of them deliberately malformed.
@@ -128,6 +129,15 @@ def test_a_folder_gives_its_json_files_with_their_bytes(spark, tmp_path):
     assert inbox.files("employee", 202602).count() == 0
 
 
+def test_a_span_of_time_is_applied_before_files_are_opened(spark, tmp_path, capsys):
+    for day in (1, 2, 3):
+        drop_file(tmp_path / f"{day}.json", "2026-01", [], day)
+    inbox = FolderInbox(spark, str(tmp_path)).modified(datetime(2026, 9, 2), datetime(2026, 9, 3))
+    assert values(inbox.files(), "file_path") == ["2.json"]
+    inbox.files().explain("formatted")
+    assert "GreaterThanOrEqual(modificationTime" in capsys.readouterr().out
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         FolderInbox(spark, str(tmp_path)).files("employee")

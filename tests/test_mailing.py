@@ -171,6 +171,8 @@ def test_spreadsheets_read_back_as_their_reports(warehouse):
 
 
 def test_every_recipient_with_a_report_gets_all_its_rows(spark, tables_folder):
-    attachments = mailing.render_report_documents(spark, str(tables_folder))
-    listed = attachments.select("subscription_id", "email", "report_key", "row_count")
+    files = mailing.render_report_documents(spark, str(tables_folder))
+    listed = files.select("report_key", "recipient_count", "row_count")
     support.assert_matches_sql(listed, tables_folder, mailing_sql.REPORT_SIZES_SQL)
+    for row_count, content in values(files, "row_count", "content"):
+        assert sum(len(sheet) - 1 for sheet in read_workbook(content).values()) == row_count

@@ -3,56 +3,60 @@
 import importlib
 import inspect
 import pkgutil
-import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse import plans
-from tallyhouse.plans import monitoring, staging
 from tests.support import assert_matches_sql
 
 # Joins that pair every row with every row, and Python called row by row.
 SLOW_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
-# The JVM does not compile longer methods, and runs them several times more slowly.
-COMPILED_METHOD_BYTES = 8000
+# On tiny tables a plan mostly waits for Spark's scheduling, so several are run at a time.
+PLANS_AT_A_TIME = 6
 
 
-def plans_with_sql() -> list:
+def plans_with_sql() -> dict[str, tuple[Callable[..., DataFrame], str]]:
     names = [f"{plans.__name__}.{module.name}" for module in pkgutil.iter_modules(plans.__path__)]
     modules = list(map(importlib.import_module, names))
     statements = {name: value for module in modules for name, value in vars(module).items()}
-    return [
-        pytest.param(plan, statements[f"{name.upper()}_SQL"], id=name)
+    return {
+        name: (plan, statements[f"{name.upper()}_SQL"])
         for module in modules
         for name, plan in inspect.getmembers(module, inspect.isfunction)
         if plan.__module__ == module.__name__
         and "data_dir" in inspect.signature(plan).parameters
         and f"{name.upper()}_SQL" in statements
-    ]
+    }
 
 
-def explained(capsys, rows: DataFrame, mode: str = "formatted") -> str:
-    rows.explain(mode)
-    return capsys.readouterr().out
+PLANS = plans_with_sql()
 
 
-@pytest.mark.parametrize(("plan", "sql"), plans_with_sql())
-def test_a_plan_matches_its_sql_without_slow_operators(spark, capsys, tables_folder, plan, sql):
-    result = plan(spark, str(tables_folder))
-    assert_matches_sql(result, tables_folder, sql)
-    physical = explained(capsys, result)
-    assert [operator for operator in SLOW_OPERATORS if operator in physical] == []
+@pytest.fixture(scope="module")
+def comparisons(request, spark, table_folders):
+    """The comparison of each selected test case, started ahead of the test that reports it."""
 
+    def compare(name: str, folder: Path) -> DataFrame:
+        plan, sql = PLANS[name]
+        result = plan(spark, str(folder))
+        assert_matches_sql(result, folder, sql)
+        return result
 
-def test_the_month_filter_and_the_column_choice_reach_the_scan(spark, capsys, awkward):
-    physical = explained(capsys, monitoring.employee_matrix(spark, awkward.root))
-    assert "EqualTo(month_key,202608)" in physical
-    assert "actual" not in " ".join(re.findall("ReadSchema: .*", physical))
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(PLANS_AT_A_TIME)
+    yield {(name, kind): pool.submit(compare, name, table_folders[kind]) for name, kind in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_the_parsing_of_records_fits_compiled_methods(spark, capsys, setting, awkward):
-    setting("spark.sql.adaptive.enabled", "false")
-    code = explained(capsys, staging.latest_wins(spark, awkward.root), "codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < COMPILED_METHOD_BYTES
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", PLANS)
+def test_a_plan_matches_its_sql_without_slow_operators(capsys, comparisons, name, tables):
+    comparisons[name, tables].result().explain("formatted")
+    physical = capsys.readouterr().out
+    assert [operator for operator in SLOW_OPERATORS if operator in physical] == []

@@ -105,6 +105,7 @@ def test_search_filters_and_limits(spark):
     assert [found(status="FAILED"), found(status="?", trigger_type="?")] == [5, 200]
     assert [found(month=202501), found(trigger_type="MANUAL")] == [0, 0]
     assert found(permitted=log.limit(0)) == 0
+    assert values(deliveries.logged_months(log)) == [202608]
 
 
 def test_history_keeps_the_newest_attempts_of_a_shared_mailbox(spark, spread_out):
