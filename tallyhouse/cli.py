@@ -6,15 +6,15 @@ import importlib
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import closing, loading, mailing, reporting, retention, rollups, runs
-from tallyhouse.jobs.quality import verify_loads
+from tallyhouse.jobs.quality import verify_warehouse
+from tallyhouse.jobs.registries import extend_calendar
 from tallyhouse.model import HISTORY, REGISTRIES
 from tallyhouse.operators.lineage import etl_health
-from tallyhouse.operators.quality import verify_employee_model
 from tallyhouse.runtime import build_session
 from tallyhouse.sources.files import exists
 from tallyhouse.sources.inbox import FolderInbox
@@ -42,6 +42,11 @@ def import_(warehouse: Warehouse, given: Arguments) -> None:
     print(json.dumps({"imported": names}))
 
 
+def calendar(warehouse: Warehouse, given: Arguments) -> None:
+    """Add days to the calendar. Loads accept only the months that it spans."""
+    extend_calendar(warehouse, given.first_day, given.last_day)
+
+
 def load(warehouse: Warehouse, given: Arguments) -> None:
     """Load the inbox's new files. No files at all is a failure; nothing new is a success."""
     options = loading.LoadOptions(
@@ -115,7 +120,7 @@ def render(warehouse: Warehouse, given: Arguments) -> None:
 
 def verify(warehouse: Warehouse, _given: Arguments) -> int:
     """Check the employee facts, their roll-up and the records of the loads."""
-    verdicts = verify_employee_model(warehouse).unionByName(verify_loads(warehouse)).collect()
+    verdicts = verify_warehouse(warehouse).collect()
     for verdict in verdicts:
         print(f"{verdict.result}  {verdict.check_name}: {verdict.measured}")
     return sum(verdict.result == "FAIL" for verdict in verdicts)
@@ -159,6 +164,8 @@ def _switch(meaning: str) -> dict:
 
 ARGUMENTS = {
     "export": {"help": "folder with a NAME.parquet per table"},
+    "first_day": {"type": date.fromisoformat, "help": "yyyy-MM-dd"},
+    "last_day": {"type": date.fromisoformat, "help": "yyyy-MM-dd"},
     "inbox": {"help": "folder with employee/ and department/ subfolders of JSON files"},
     "month": {"type": month, "help": "yyyyMM"},
     "plan": {"type": plan, "help": "such as monitoring.department_monitoring"},
@@ -181,6 +188,7 @@ ARGUMENTS = {
 
 COMMANDS: dict[Command, list[str]] = {
     import_: ["export"],
+    calendar: ["first_day", "last_day"],
     load: ["inbox", "--feed", "--month", "--since", "--strict", "--reload", "--by-key"],
     load_month: ["inbox", "month"],
     watch: ["inbox", "--every"],

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import wall_clock
-from tallyhouse.jobs.registries import calendar_span
 from tallyhouse.jobs.runs import utc_now
 from tallyhouse.model import EMPLOYEE_FACT_KEY, EMPLOYEE_FACT_VALUES, SUCCESS
 from tallyhouse.operators import records
+from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.operators.keyed import merge_tracking_change
 from tallyhouse.runtime import materialize, run_together
 from tallyhouse.sources.warehouse import Warehouse
@@ -66,17 +66,17 @@ def transform_staged_runs(warehouse: Warehouse) -> None:
 def merge_corrections(warehouse: Warehouse) -> None:
     """Upsert the latest staged record of each key into the employee facts, deleting nothing.
 
-    Only months with a correction are rewritten; ``last_change`` says what happened to their rows.
+    Only the months named in staging are rewritten; ``last_change`` says what became of their rows.
     """
-    classified = _classify(warehouse, warehouse["employee_feed"])
-    winners, _ = run_together(
+    staged, facts = warehouse["employee_feed"], warehouse.table("employee_facts")
+    months = facts.partitions_of(records.staged_months(staged))
+    classified = _classify(warehouse, staged)
+    winners = facts.conform(records.employee_winners(classified, carried=["run_id"]))
+    merged = merge_tracking_change(
+        facts.read_partitions(months), winners, EMPLOYEE_FACT_KEY, EMPLOYEE_FACT_VALUES
+    )
+    run_together(
         warehouse.spark,
-        lambda: materialize(records.employee_winners(classified, carried=["run_id"])),
         lambda: _store_rejects(warehouse, classified),
+        lambda: facts.replace_partitions(merged.withColumn("last_change", F.col("change"))),
     )
-    facts = warehouse.table("employee_facts")
-    stored = facts.read_partitions(facts.partitions_of(winners))
-    merged = merge_tracking_change(
-        stored, facts.conform(winners), EMPLOYEE_FACT_KEY, EMPLOYEE_FACT_VALUES
-    )
-    facts.replace_partitions(merged.withColumn("last_change", F.col("change")))

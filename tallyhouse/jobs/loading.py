@@ -12,12 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.registries import calendar_span
 from tallyhouse.jobs.rollups import rebuild_rollup, store_department_facts
 from tallyhouse.jobs.runs import Run, logged_run
 from tallyhouse.jobs.targets import upsert_targets
 from tallyhouse.model import EMPLOYEE_FACT_KEY
 from tallyhouse.operators import documents, records
+from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.operators.documents import (
     BY_ARRIVAL,
     BY_NAME,

@@ -78,7 +78,7 @@ def _counted(warehouse: Warehouse, receivers: DataFrame, month: int | None) -> D
 
 
 def _settle_interrupted(warehouse: Warehouse, month: int | None) -> None:
-    if warehouse.table("outbox").is_stored():
+    if "outbox" in warehouse:
         queued = of_month(warehouse["outbox"], month).select("delivery_id", "queued_at")
         pending = of_month(warehouse["delivery_log"], month).where(F.col("status") == PENDING)
         finished = settled(pending.join(queued, "delivery_id"), F.lit(None), F.col("queued_at"))

@@ -25,3 +25,11 @@ def verify_loads(warehouse: Warehouse) -> DataFrame:
     loads = runs.where(runs["job_name"].isin([feed.job_name for feed in feeds]))
     staged = union_all([warehouse[feed.staging_table].select("run_id") for feed in feeds])
     return quality.verify_loads(loads, warehouse["file_ledger"], staged, warehouse["reject_log"])
+
+
+def verify_warehouse(warehouse: Warehouse) -> DataFrame:
+    """PASS or FAIL lines for the employee facts, the stored derived values and the loads."""
+    figures, kpis = warehouse["department_facts"], warehouse["kpi_definitions"]
+    derived = quality.Check("DERIVED_STALE", quality.stale_derived_values(figures, kpis))
+    model = quality.verify_employee_model(warehouse)
+    return union_all([model, quality.verdicts([derived]), verify_loads(warehouse)])

@@ -9,9 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.model import DEPARTMENT_FACT_KEY
-from tallyhouse.operators.keyed import replace_keys
-from tallyhouse.operators.rollup import roll_up, roll_up_company, with_derived
+from tallyhouse.operators.rollup import overlaid, roll_up, roll_up_company, with_derived
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -39,19 +37,18 @@ def rebuild_rollup(
     Rows are merged by key, which leaves the figures of the department feed in place.
     """
     facts, kpis = _employee_facts(warehouse, months), warehouse["kpi_definitions"]
-    rolled = roll_up(facts, kpis)
-    if include_company:
-        company = roll_up_company(facts, kpis)
-        rolled = replace_keys(rolled, company, DEPARTMENT_FACT_KEY)
-    _merge(warehouse, rolled, months)
+    company = [roll_up_company(facts, kpis)] if include_company else []
+    _merge(warehouse, months, roll_up(facts, kpis), *company)
 
 
 def rebuild_company_rollup(
     warehouse: Warehouse, months: Collection[int] | None = None
 ) -> DataFrame:
     """Store the company's figures for the employee KPIs, and return them."""
-    rolled = roll_up_company(_employee_facts(warehouse, months), warehouse["kpi_definitions"])
-    return _merge(warehouse, rolled, months)
+    facts = _employee_facts(warehouse, months)
+    company = materialize(roll_up_company(facts, warehouse["kpi_definitions"]))
+    _merge(warehouse, months, company)
+    return company
 
 
 def _employee_facts(warehouse: Warehouse, months: Collection[int] | None) -> DataFrame:
@@ -59,9 +56,6 @@ def _employee_facts(warehouse: Warehouse, months: Collection[int] | None) -> Dat
     return table.read() if months is None else table.read_partitions(months)
 
 
-def _merge(warehouse: Warehouse, rolled: DataFrame, months: Collection[int] | None) -> DataFrame:
-    rolled = materialize(rolled)
-    if months is None or months:
-        history = replace_keys(warehouse["department_facts"], rolled, DEPARTMENT_FACT_KEY)
-        store_department_facts(warehouse, history, min(months) if months else None)
-    return rolled
+def _merge(warehouse: Warehouse, months: Collection[int] | None, *rolled: DataFrame) -> None:
+    history = overlaid(warehouse["department_facts"], *rolled)
+    store_department_facts(warehouse, history, min(months) if months else None)

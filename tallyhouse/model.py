@@ -39,6 +39,8 @@ DERIVED_VALUES = ["previous_value", "status_flag"]
 class Tables(Protocol):
     """Anything that gives tables by name: a snapshot, a warehouse or a plain dictionary."""
 
+    def __contains__(self, name: str) -> bool: ...
+
     def __getitem__(self, name: str) -> DataFrame: ...
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import periods
-from tallyhouse.model import DONE
+from tallyhouse.model import DEFAULT_CALENDAR, DONE, Tables
 
 
 def calendar_days(
@@ -45,6 +45,14 @@ def calendar_days(
     )
 
 
+def calendar_span(tables: Tables) -> tuple[int, int]:
+    """The first and last month that loads accept: the stored calendar's, if there is one."""
+    if "calendar" not in tables:
+        return DEFAULT_CALENDAR
+    first, last = tables["calendar"].agg(F.min("month_key"), F.max("month_key")).first()
+    return DEFAULT_CALENDAR if first is None else (first, last)
+
+
 def with_completions(calendar: DataFrame, employee_facts: DataFrame) -> DataFrame:
     """Add how many KPIs were finished on each day."""
     finished = (

@@ -1,11 +1,10 @@
 """Department figures as dashboards and printed reports show them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import formatting
 from tallyhouse.functions.measures import clamp, percent
-from tallyhouse.operators.months import of_month
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.rollup import SERIES, previous_value, status_flag, with_status_flag
 from tallyhouse.operators.scopes import DepartmentIds, in_departments
@@ -18,9 +17,12 @@ def _with_active_kpi(department_facts: DataFrame, kpis: DataFrame) -> DataFrame:
     return department_facts.join(kpis.where("is_active").drop("is_active"), "kpi_id")
 
 
-def _with_measures(facts: DataFrame) -> DataFrame:
+def _with_measures(facts: DataFrame, departments: DataFrame) -> DataFrame:
+    labels = departments.selectExpr(
+        "department_id", "department_code", "department_name", "is_active AS department_is_active"
+    )
     actual, target, previous = map(F.col, ["actual", "target", "previous_value"])
-    return facts.withColumns(
+    return facts.join(labels, "department_id").withColumns(
         {
             "month_label": formatting.month_label(F.col("month_key")),
             "variance": actual - target,
@@ -38,10 +40,19 @@ def kpi_measures(department_facts: DataFrame, kpis: DataFrame, departments: Data
     previous value. A missing operand or a zero divisor gives null.
     """
     series = _with_active_kpi(department_facts, kpis).withColumn("previous_value", previous_value())
-    labels = departments.selectExpr(
-        "department_id", "department_code", "department_name", "is_active AS department_is_active"
-    )
-    return _with_measures(series.join(labels, "department_id"))
+    return _with_measures(series, departments)
+
+
+def _series_in_month(department_facts: DataFrame, month: int | None, *also: Column) -> DataFrame:
+    """Each series that has a row in ``month``: that row, its previous value and ``also``."""
+    month_key, wanted = F.col("month_key"), F.lit(month).cast("int")
+    own = [
+        F.max(F.when(month_key == wanted, F.col(name))).alias(name)
+        for name in ("month_key", "actual", "target")
+    ]
+    previous = F.max_by("actual", F.when(month_key < wanted, month_key)).alias("previous_value")
+    series = department_facts.groupBy(*SERIES).agg(*own, previous, *also)
+    return series.where(month_key.isNotNull())
 
 
 def month_measures(
@@ -49,7 +60,8 @@ def month_measures(
 ) -> DataFrame:
     """:func:`kpi_measures` of one month. Earlier months are read only for previous values."""
     history = department_facts.where(F.col("month_key") <= F.lit(month))
-    return of_month(kpi_measures(history, kpis, departments), month)
+    series = _series_in_month(history.join(kpis, "kpi_id", "left_semi"), month)
+    return _with_measures(_with_active_kpi(series, kpis), departments)
 
 
 def dashboard(
@@ -111,20 +123,11 @@ def kpi_cards(
 
     One aggregate per series gives the card, its previous value and its trend.
     """
-    month_key, card_month = F.col("month_key"), F.lit(month).cast("int")
     newest_first = F.sort_array(F.collect_list(F.struct("month_key", "actual")), asc=False)
-    series = department_facts.groupBy(*SERIES).agg(
-        *[
-            F.max(F.when(month_key == card_month, F.col(name))).alias(name)
-            for name in ("month_key", "actual", "target")
-        ],
-        F.max_by("actual", F.when(month_key < card_month, month_key)).alias("previous_value"),
-        F.reverse(F.slice(newest_first, 1, points)).alias("trend"),
-    )
-    shown = departments.where("is_active AND department_id > 0").select("department_id")
-    cards = _with_active_kpi(series.where(month_key.isNotNull()), kpis).join(shown, "department_id")
+    trend = F.reverse(F.slice(newest_first, 1, points)).alias("trend")
+    cards = _with_active_kpi(_series_in_month(department_facts, month, trend), kpis)
     change = F.col("mom_pct")
-    return _with_measures(cards).select(
+    return _with_measures(cards, departments.where("is_active AND department_id > 0")).select(
         "department_id",
         "kpi_code",
         "month_key",

@@ -109,10 +109,9 @@ def read_documents(files: DataFrame, ledger: DataFrame, feed: Feed) -> DataFrame
 
 def distinct_file_records(files: DataFrame, feed: Feed) -> DataFrame:
     """The records of ``files`` without a ledger: of equal contents, only the first name is read."""
-    fingerprinted = fingerprint_files(files)
-    firsts = fingerprinted.groupBy("file_hash").agg(F.min("file_path").alias("file_path"))
-    originals = fingerprinted.join(firsts.select("file_path"), "file_path")
-    return flatten_records(parse_documents(originals, feed), feed)
+    first = F.min_by(F.struct("file_path", "modified_at", "content"), "file_path").alias("first")
+    originals = fingerprint_files(files).groupBy("file_hash").agg(first)
+    return flatten_records(parse_documents(originals.select("file_hash", "first.*"), feed), feed)
 
 
 def _envelope(feed: Feed) -> Column:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import parse_month
 from tallyhouse.model import RUNNING
-from tallyhouse.operators.keyed import flag_present, lookup, sealed
+from tallyhouse.operators.keyed import flag_present, lookup
 from tallyhouse.operators.ordering import top
+from tallyhouse.operators.records import staged_months
 from tallyhouse.runtime import materialize
 
 
@@ -47,14 +47,12 @@ def fact_lineage(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """Facts per month and run, with what staging still holds of that run and of that month."""
     groups = facts.groupBy("month_key", "run_id").agg(F.count("*").alias("fact_rows"))
     runs = staged.groupBy("run_id").agg(F.count("*").alias("staged_rows"))
-    spellings = sealed(staged.select("month_text").distinct())
-    months = spellings.select(parse_month("month_text").alias("month_key")).distinct()
     traced = groups.join(runs, "run_id", "left").select(
         *groups.columns,
         F.zeroifnull("staged_rows").alias("staged_rows"),
         F.isnull("staged_rows").alias("is_orphan"),
     )
-    return flag_present(traced, months, ["month_key"], "month_staged")
+    return flag_present(traced, staged_months(staged), ["month_key"], "month_staged")
 
 
 def orphan_facts(facts: DataFrame, runs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyhouse.model import (
     EMPLOYEE_FACT_VALUES,
 )
 from tallyhouse.operators.documents import BY_ARRIVAL, BY_NAME
-from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.operators.keyed import latest_per_key, sealed
 from tallyhouse.operators.resolving import (
     employee_index,
     kpi_index,
@@ -54,6 +54,12 @@ def clean_months(staged: DataFrame, calendar: tuple[int, int] = DEFAULT_CALENDAR
     return dated.withColumn("in_calendar", in_calendar(F.col("month_key"), calendar))
 
 
+def staged_months(staged: DataFrame) -> DataFrame:
+    """The distinct readable months that staged records name. Each spelling is read only once."""
+    spellings = sealed(staged.select("month_text").distinct())
+    return spellings.select(parse_month("month_text").alias("month_key")).dropna().distinct()
+
+
 def clean_columns(staged: DataFrame, **parsers: Callable[[str], Column]) -> DataFrame:
     """Read each named column from its ``_text`` twin, with a ``_failed`` flag beside it."""
     typed = staged.withColumns({name: parse(f"{name}_text") for name, parse in parsers.items()})

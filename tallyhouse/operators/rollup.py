@@ -8,11 +8,12 @@ from tallyhouse.model import (
     COMPANY_ID,
     COMPLETION_KPI,
     DEPARTMENT_FACT_KEY,
+    DEPARTMENT_FACT_VALUES,
     DONE,
     EMPLOYEE_FACT_KEY,
     MEASURE,
 )
-from tallyhouse.operators.keyed import replace_keys
+from tallyhouse.operators.keyed import replace_keys, union_all
 
 # A series has one row per month at most, so a window or list over one stays small.
 SERIES = ["department_id", "kpi_id"]
@@ -27,21 +28,15 @@ def roll_up(employee_facts: DataFrame, kpis: DataFrame) -> DataFrame:
     actual and mean target. The completion KPI is a checklist over all of a department's facts.
     ``numerator`` counts the facts that are done and ``denominator`` all of them.
     """
-    cells = employee_facts.groupBy(*DEPARTMENT_FACT_KEY).agg(
-        F.count_if(F.col("completion_status") == DONE).alias("done"),
-        F.count("*").alias("facts"),
-        _mean("actual").alias("mean_actual"),
-        _mean("target").alias("mean_target"),
-    )
-    # Each cell counts for its own KPI and, under null, for the completion KPI: one scan for both.
+    # Each fact counts for its own KPI and, under null, for the completion KPI: one pass for both.
     figures = (
-        cells.withColumn("counted_for", F.explode(F.array("kpi_id", F.lit(None))))
-        .groupBy("month_key", "department_id", "counted_for")
+        employee_facts.withColumn("counted_for", F.explode(F.array("kpi_id", F.lit(None))))
+        .groupBy("department_id", "month_key", "counted_for")
         .agg(
-            F.sum("done").alias("done"),
-            F.sum("facts").alias("facts"),
-            F.max("mean_actual").alias("mean_actual"),
-            F.max("mean_target").alias("mean_target"),
+            F.count_if(F.col("completion_status") == DONE).alias("done"),
+            F.count("*").alias("facts"),
+            _mean("actual").alias("mean_actual"),
+            _mean("target").alias("mean_target"),
         )
     )
     is_completion = F.col("kpi_code") == COMPLETION_KPI
@@ -65,7 +60,8 @@ def roll_up(employee_facts: DataFrame, kpis: DataFrame) -> DataFrame:
 
 def _mean(measure: str) -> Column:
     """``avg`` keeps only eight places, which would be rounded a second time on the way to four."""
-    return F.try_divide(F.sum(measure), F.count(measure)).cast(MEASURE)
+    own = F.when(F.isnotnull("counted_for"), F.col(measure))
+    return F.try_divide(F.sum(own), F.count(own)).cast(MEASURE)
 
 
 def roll_up_company(employee_facts: DataFrame, kpis: DataFrame) -> DataFrame:
@@ -99,6 +95,18 @@ def company_totals(department_facts: DataFrame, kpis: DataFrame) -> DataFrame:
     return totals.withColumn("actual", actual)
 
 
+def overlaid(*layers: DataFrame) -> DataFrame:
+    """Department facts from several layers, where a later layer's row replaces an earlier one's.
+
+    This upsert needs no join: it shares its shuffle by series with :func:`with_derived`.
+    """
+    columns = [*DEPARTMENT_FACT_KEY, *DEPARTMENT_FACT_VALUES, "run_id"]
+    rows = union_all([rows.selectExpr(*columns, f"{n} AS layer") for n, rows in enumerate(layers)])
+    following = F.lead("month_key").over(Window.partitionBy(*SERIES).orderBy("month_key", "layer"))
+    covered = following.eqNullSafe(F.col("month_key"))
+    return rows.withColumn("covered", covered).where("NOT covered").select(*columns)
+
+
 def status_flag() -> Column:
     """The traffic light of a row that has ``actual``, ``target`` and its KPI's ``direction``."""
     return traffic_light(F.col("actual"), F.col("target"), F.col("direction"))

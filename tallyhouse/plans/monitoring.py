@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import monitoring, months, records
+from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.operators.scopes import DepartmentIds, in_departments
 from tallyhouse.plans.defaults import MONTH, PER_EMPLOYEE_FACT
 from tallyhouse.plans.staging import classified_staging
@@ -121,7 +122,8 @@ def employee_matrix(
 
 def fiscal_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion by fiscal quarter for each department, ranked, and for the company."""
-    return monitoring.fiscal_scorecard(Snapshot(spark, data_dir)["employee_facts"])
+    tables = Snapshot(spark, data_dir)
+    return monitoring.fiscal_scorecard(tables["employee_facts"], calendar_span(tables))
 
 
 def valid_months(spark: SparkSession, data_dir: str) -> DataFrame:

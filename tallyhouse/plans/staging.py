@@ -9,6 +9,7 @@ from tallyhouse.functions.parsing import parse_date, parse_number
 from tallyhouse.jobs import backfill, loading
 from tallyhouse.model import EMPLOYEE_FACT_VALUES, Tables
 from tallyhouse.operators import documents, months, records, resolving
+from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.plans.defaults import FIRST_POLL, PER_DEPARTMENT_FACT, PER_EMPLOYEE_FACT, REPLAY
 from tallyhouse.sources.archive import ArchiveInbox
 from tallyhouse.sources.snapshot import Snapshot
@@ -17,8 +18,9 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def classified_staging(tables: Tables) -> DataFrame:
     """The staged employee records, resolved and validated."""
+    staged = tables["employee_feed"]
     return records.classify_employee_records(
-        tables["employee_feed"], tables["employees"], tables["kpi_definitions"]
+        staged, tables["employees"], tables["kpi_definitions"], calendar_span(tables)
     )
 
 
@@ -27,7 +29,7 @@ def classified_department_files(tables: Snapshot) -> DataFrame:
     feed = documents.DEPARTMENT_FEED
     staged = documents.distinct_file_records(ArchiveInbox(tables).files(feed.name), feed)
     return records.classify_department_records(
-        staged, tables["departments"], tables["kpi_definitions"]
+        staged, tables["departments"], tables["kpi_definitions"], calendar_span(tables)
     )
 
 
@@ -139,7 +141,8 @@ def run_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_valid_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many employees each staged month covers, and flag the thin ones."""
-    return months.estimate_staged_months(Snapshot(spark, data_dir)["employee_feed"])
+    tables = Snapshot(spark, data_dir)
+    return months.estimate_staged_months(tables["employee_feed"], calendar_span(tables))
 
 
 def classify_department_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # By default, a file stream starts one task per new file just to look at it.
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# No result depends on these; they only make the jobs faster and tidier.
+# No result depends on these; they save time, memory and storage.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +26,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     LISTING_TASKS_SETTING: "256",
 }
 

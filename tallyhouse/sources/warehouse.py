@@ -39,10 +39,11 @@ class Warehouse:
     def sandbox(cls, snapshot: Snapshot, *copied: str) -> Warehouse:
         """A new warehouse in the shared folder, for running jobs without changing ``snapshot``.
 
-        It starts with its own copy of the ``copied`` tables and with empty logs.
+        It starts with its own copy of the ``copied`` tables and the calendar, and with empty logs.
         """
         warehouse = cls(snapshot.spark, fresh_folder(snapshot.spark, "warehouse"), snapshot)
-        warehouse.import_tables(snapshot, copied)
+        calendar = ["calendar"] if "calendar" in snapshot else []
+        warehouse.import_tables(snapshot, [*copied, *calendar])
         return warehouse
 
     def import_tables(self, snapshot: Snapshot, names: Collection[str]) -> None:
@@ -56,6 +57,9 @@ class Warehouse:
         """The table ``name``, for writing; ``warehouse[name]`` gives its rows."""
         return Table(self, name)
 
+    def __contains__(self, name: str) -> bool:
+        return self.table(name).is_stored()
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 

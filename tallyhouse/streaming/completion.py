@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.jobs.registries import calendar_span
 from tallyhouse.model import EMPLOYEE_FACT_KEY
 from tallyhouse.operators import records
+from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.operators.keyed import merge_latest
 from tallyhouse.operators.monitoring import department_progress, employee_progress
 from tallyhouse.runtime import materialize

@@ -14,7 +14,8 @@ def start_delivery_state_stream(
     """Maintain ``delivery_states`` from a stream of delivery log rows.
 
     Spark's state store keeps the running aggregates and emits the totals that changed. Writing
-    totals rather than increments is what makes a repeated batch harmless.
+    totals rather than increments is what makes a repeated batch harmless. No state ever expires,
+    which is why the recommended settings keep it in RocksDB and off the heap.
     """
     upsert = warehouse.table("delivery_states").upsert
     return start_stream(delivery_states(attempts), warehouse, "delivery_states", upsert, every)

@@ -20,6 +20,7 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     assert run("rollup")[0] == 1
     assert run("import", export.root)[0] == 0
     assert run("import", export.root)[0] == 1
+    assert run("calendar", "2026-01-01", "2026-12-31")[0] == 0
     assert run("load", inbox)[0] == 1
     (inbox / "employee").mkdir(parents=True)
     assert run("load", inbox)[0] == 1
@@ -34,7 +35,8 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     assert "LINE-A" in run("query", "monitoring.department_monitoring")[1]
     assert run("health")[1].count("SUCCESS") == 2
     code, printed = run("verify")
-    assert code == 1 and "FAIL  EMPLOYEES: 3" in printed and "PASS  ROLLUP_DRIFT" in printed
+    assert code == 1 and "FAIL  EMPLOYEES: 3" in printed
+    assert "PASS  ROLLUP_DRIFT" in printed and "PASS  DERIVED_STALE" in printed
 
     assert run("purge", 202608)[0] == 0
     assert "LINE-A" not in run("query", "monitoring.department_monitoring")[1]

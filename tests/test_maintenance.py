@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import administration, backfill, registries, retention, targets
 from tallyhouse.model import JOB_OUTPUTS
+from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.runtime import literal_rows
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import values, warehouse_of
@@ -81,8 +82,8 @@ def test_kpis_are_upserted_by_code_and_nulls_overwrite(spark, tmp_path):
 
 def test_the_stored_calendar_decides_which_months_load(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    assert registries.calendar_span(warehouse) == (202501, 202712)
+    assert calendar_span(warehouse) == (202501, 202712)
     registries.extend_calendar(warehouse, date(2030, 3, 30), date(2030, 4, 1), fiscal_start_month=4)
-    assert registries.calendar_span(warehouse) == (203003, 203004)
+    assert calendar_span(warehouse) == (203003, 203004)
     fiscal = values(warehouse["calendar"], "fiscal_year", "fiscal_quarter")
     assert fiscal == [(2030, 4), (2030, 4), (2031, 1)]
