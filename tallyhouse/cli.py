@@ -52,6 +52,7 @@ def load(warehouse: Warehouse, given: Arguments) -> None:
     options = loading.LoadOptions(
         month=given.month,
         strict=given.strict,
+        require_files=given.since is None,
         reload=given.reload,
         by_key=given.by_key,
         triggered_by=getpass.getuser(),
@@ -75,7 +76,8 @@ def watch(warehouse: Warehouse, given: Arguments) -> None:
 
 def rollup(warehouse: Warehouse, given: Arguments) -> None:
     """Roll up the employee facts of one month, or of all."""
-    rollups.rebuild_rollup(warehouse, given.month and [given.month], given.company)
+    months = None if given.month is None else [given.month]
+    rollups.rebuild_rollup(warehouse, months, given.company, given.drop_vanished)
 
 
 def refresh(warehouse: Warehouse, given: Arguments) -> None:
@@ -177,6 +179,7 @@ ARGUMENTS = {
     "--by-key": _switch("merge employee records by key instead of replacing their months"),
     "--every": {"help": "such as '5 minutes'; without it, stop once caught up"},
     "--company": _switch("add rows for the whole company"),
+    "--drop-vanished": _switch("remove old roll-ups that no employee facts stand behind"),
     "--now": {"type": datetime.fromisoformat, "help": "act as if it were this time"},
     "--dry-run": _switch("write nothing"),
     "--force": _switch("send what was sent before, too"),
@@ -192,7 +195,7 @@ COMMANDS: dict[Command, list[str]] = {
     load: ["inbox", "--feed", "--month", "--since", "--strict", "--reload", "--by-key"],
     load_month: ["inbox", "month"],
     watch: ["inbox", "--every"],
-    rollup: ["--month", "--company"],
+    rollup: ["--month", "--company", "--drop-vanished"],
     refresh: ["--month"],
     purge: ["month"],
     send: ["--month", "--now", "--dry-run", "--force", "--ignore-schedule"],

@@ -6,13 +6,17 @@ readers never see a new figure next to an old traffic light.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.model import COMPANY_ID
 from tallyhouse.operators.rollup import overlaid, roll_up, roll_up_company, with_derived
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
+# Some months as yyyyMM, or None for all.
+Months = Collection[int] | None
+
 
 def store_department_facts(
     warehouse: Warehouse, history: DataFrame, first_month: int | None = None
@@ -30,32 +34,38 @@ def refresh_derived(warehouse: Warehouse, first_month: int | None = None) -> Non
 
 
 def rebuild_rollup(
-    warehouse: Warehouse, months: Collection[int] | None = None, include_company: bool = False
+    warehouse: Warehouse,
+    months: Months = None,
+    include_company: bool = False,
+    drop_vanished: bool = False,
 ) -> None:
-    """Roll up the employee facts of some months, or of all, into the department facts.
+    """Roll up employee facts and merge the result into the department facts by key.
 
-    Rows are merged by key, which leaves the figures of the department feed in place.
+    That leaves the department feed's figures in place, but also the old roll-up of a department
+    whose facts have since gone elsewhere. ``drop_vanished`` removes the latter.
     """
-    facts, kpis = _employee_facts(warehouse, months), warehouse["kpi_definitions"]
+    facts, kpis = warehouse["employee_facts"].where(_among(months)), warehouse["kpi_definitions"]
+    stored = warehouse["department_facts"]
+    if drop_vanished:
+        rolled_up = F.isnull("run_id") & (F.col("department_id") != COMPANY_ID)
+        stored = stored.where(~(rolled_up & _among(months)))
     company = [roll_up_company(facts, kpis)] if include_company else []
-    _merge(warehouse, months, roll_up(facts, kpis), *company)
+    history = overlaid(stored, roll_up(facts, kpis), *company)
+    store_department_facts(warehouse, history, _first(months))
 
 
-def rebuild_company_rollup(
-    warehouse: Warehouse, months: Collection[int] | None = None
-) -> DataFrame:
-    """Store the company's figures for the employee KPIs, and return them."""
-    facts = _employee_facts(warehouse, months)
+def rebuild_company_rollup(warehouse: Warehouse, months: Months = None) -> DataFrame:
+    """Store only the company's figures for the employee KPIs, and return them."""
+    facts = warehouse["employee_facts"].where(_among(months))
     company = materialize(roll_up_company(facts, warehouse["kpi_definitions"]))
-    _merge(warehouse, months, company)
+    history = overlaid(warehouse["department_facts"], company)
+    store_department_facts(warehouse, history, _first(months))
     return company
 
 
-def _employee_facts(warehouse: Warehouse, months: Collection[int] | None) -> DataFrame:
-    table = warehouse.table("employee_facts")
-    return table.read() if months is None else table.read_partitions(months)
+def _among(months: Months) -> Column:
+    return F.lit(True) if months is None else F.col("month_key").isin(list(months))
 
 
-def _merge(warehouse: Warehouse, months: Collection[int] | None, *rolled: DataFrame) -> None:
-    history = overlaid(warehouse["department_facts"], *rolled)
-    store_department_facts(warehouse, history, min(months) if months else None)
+def _first(months: Months) -> int | None:
+    return min(months) if months else None

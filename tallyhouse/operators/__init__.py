@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None reads a table or the clock."""
+"""Transformations from DataFrames to DataFrames. None writes a table or reads the clock."""

@@ -1,11 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,21 +12,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     In every pass each node joins the neighbour that hashes lowest. That shrinks any graph by a
     constant factor on average, so even a long chain takes only a logarithmic number of passes.
     """
-    links = materialize(links.distinct())
+    links = materialize_as_table(links.distinct())
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = nodes.withColumn("component", F.col("node"))
-    for seed in count():
-        if links.isEmpty():
-            return labels
+    seed = 0
+    while not links.isEmpty():
+        seed += 1
         ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-        leaders = materialize(
+        leaders = materialize_as_table(
             links.withColumn("member", F.explode(F.array("a", "b")))
             .groupBy("member")
             .agg(F.min(F.least(*ends))["node"].alias("leader"))
         )
-        labels = materialize(_follow(labels, "component", leaders))
+        labels = materialize_as_table(_follow(labels, "component", leaders))
         contracted = _follow(_follow(links, "a", leaders), "b", leaders)
-        links = materialize(contracted.where("a != b").distinct())
+        links = materialize_as_table(contracted.where("a != b").distinct())
+    return labels
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

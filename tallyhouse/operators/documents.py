@@ -21,6 +21,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+_SYNTAX_ONLY_SCHEMA = "values array<struct<period: string>>, fault string"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
@@ -124,7 +125,9 @@ def _envelope(feed: Feed) -> Column:
     text = F.col("content").cast("string")
     text = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     members = "|".join(["period", *feed.members.values()])
-    quoted = F.regexp_replace(text, rf'("(?:{members})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+    # Looking for the number before checking the member's name rules out most quotes at once.
+    numeric_member = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{members})")\s*+:\s*+({_JSON_NUMBER})'
+    quoted = F.regexp_replace(text, numeric_member, '":"$1"')
     return F.concat(F.lit('{"values":['), quoted, F.lit(',{"period":"'), "file_hash", F.lit('"}]}'))
 
 
@@ -137,11 +140,13 @@ def _envelope_schema(feed: Feed) -> str:
 
 def _is_one_json_value() -> Column:
     """A fault may be a mere member of the wrong type, so a faulty text gets a syntax-only pass."""
-    syntax_only = F.from_json("text", "values array<struct<period: string>>", _STRICT_JSON)
-    periods = F.when(F.isnull("json.fault"), F.col("json.values.period")).otherwise(
-        syntax_only["values"]["period"]
-    )
-    return F.get(periods, 1) == F.col("file_hash")
+    syntax_only = F.from_json("text", _SYNTAX_ONLY_SCHEMA, _STRICT_JSON)
+
+    def ends_with_marker(reading: Column) -> Column:
+        marker = F.get(reading["values"], 1)["period"]
+        return reading["fault"].isNull() & (marker == F.col("file_hash"))
+
+    return F.when(ends_with_marker(F.col("json")), True).otherwise(ends_with_marker(syntax_only))
 
 
 def _objects(array: Column) -> Column:

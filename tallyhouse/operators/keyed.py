@@ -40,7 +40,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not in ``others``. Here and below, null equals null."""
+    """The ``rows`` whose key is not in ``others``. Null equals null."""
     return _join_null_safe(rows, others.select(*key), key, "left_anti")
 
 
@@ -62,7 +62,7 @@ def _join_null_safe(rows: DataFrame, others: DataFrame, key: Sequence[str], how:
 
 
 def replace_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Upsert: ``stored`` with ``rows`` in place of whatever had their keys."""
+    """Upsert: ``stored`` with ``rows`` in place of whatever had their keys, null ones too."""
     return absent_from(stored, rows, key).unionByName(rows, allowMissingColumns=True)
 
 
@@ -98,7 +98,7 @@ def merge_tracking_change(
 
 
 def _side_by_side(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Per key, the other columns of ``stored`` as ``old`` and the same of ``rows`` as ``new``."""
+    """Per non-null key, the other columns of ``stored`` as ``old``, and of ``rows`` as ``new``."""
     values = F.struct(*[name for name in stored.columns if name not in key])
     old, new = stored.select(*key, values.alias("old")), rows.select(*key, values.alias("new"))
     return old.join(new, key, "full")

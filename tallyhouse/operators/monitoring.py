@@ -201,6 +201,7 @@ def fiscal_scorecard(
         fiscal_quarter(month).alias("fiscal_quarter"),
         F.expr("shiftleft(1, month_key % 100)").alias("month_bits"),
     )
+    # The calendar bounds the broadcast.
     counted = employee_facts.join(F.broadcast(periods), "month_key").withColumns(
         {"total_kpis": F.lit(1), "done": _has_status(DONE).cast("int")}
     )

@@ -74,7 +74,7 @@ def with_recent_count(keyed: DataFrame, window: timedelta) -> DataFrame:
             }
         )
     )
-    order = ["limit_kind", "limit_key", "step_at", "is_expiry", "audit_id"]
+    order = ["limit_key", "limit_kind", "step_at", "is_expiry", "audit_id"]
     totals = with_running_total(steps, order, F.col("step"), "live").where(~expiry)
     return totals.selectExpr(*keyed.columns, "live - step AS recent_count")
 

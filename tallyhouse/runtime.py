@@ -75,6 +75,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for loops: Spark then knows the rows' real size.
+
+    A checkpoint keeps the size that was estimated for it. Joins multiply their inputs' estimates,
+    and after a dozen passes those numbers are so long that planning takes minutes.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few rows given by the caller, such as log entries; absent fields become null."""
     schema = StructType.fromDDL(ddl)

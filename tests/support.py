@@ -5,6 +5,7 @@ import os
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from random import Random
 from typing import Any
 
 import duckdb
@@ -123,6 +124,18 @@ def drop_file(path: Path, period: str, records: Rows, day: int = 1) -> None:
     os.utime(path, (datetime(2026, 9, day, tzinfo=UTC).timestamp(),) * 2)
 
 
+def mistyped(examples: Sequence[str], alphabet: str, attempts: int) -> list[str]:
+    """Made-up corruptions of ``examples``: up to three characters added, dropped or replaced."""
+    random, texts = Random(0), set()
+    for text in random.choices(examples, k=attempts):
+        for _ in range(random.randint(1, 3)):
+            at = random.randint(0, len(text))
+            typed = random.choice(alphabet) * (random.random() < 0.8)
+            text = text[:at] + typed + text[at + random.randint(0, 1) :]
+        texts.add(text)
+    return sorted(texts)
+
+
 def _sort_key(row: Sequence[Any]) -> list[tuple[bool, Any]]:
     return [(value is None, str(value) if isinstance(value, list) else value) for value in row]
 

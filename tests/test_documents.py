@@ -12,7 +12,7 @@ from tallyhouse.operators.documents import BYTE_ORDER_MARK, EMPLOYEE_FEED
 from tallyhouse.plans.staging import stage_feed_records
 from tallyhouse.sources.archive import ArchiveInbox
 from tallyhouse.sources.inbox import FolderInbox
-from tests.support import NOW, drop_file, snapshot_of, values
+from tests.support import NOW, drop_file, mistyped, snapshot_of, values
 
 # Made-up documents, most of them deliberately malformed.
 ODD_DOCUMENTS = [
@@ -100,6 +100,14 @@ def test_odd_documents_are_staged_as_written_or_not_at_all(spark, tmp_path):
     assert len(staged) == len(expected) == 12
 
 
+def test_randomly_damaged_documents_are_staged_as_written_or_not_at_all(spark, tmp_path):
+    damaged = mistyped(ODD_DOCUMENTS, '{}[]",:\\ \n01.-eu', 20_000)
+    contents = {f"employee/{number}.json": text for number, text in enumerate(damaged)}
+    expected = read_by_hand(archive(spark, tmp_path, contents))
+    assert set(values(stage_feed_records(spark, str(tmp_path)))) == expected
+    assert len(expected) > 500
+
+
 def test_sample_files_are_staged_as_written(spark, data_root):
     folder = data_root / "sf0.001"
     expected = read_by_hand(pq.read_table(folder / "feed_files.parquet").to_pylist())

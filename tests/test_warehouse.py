@@ -90,6 +90,13 @@ def test_rolling_up_one_month_with_the_company_twice_equals_once(warehouse):
         ]
 
 
+def test_dropping_vanished_roll_ups_spares_fed_figures_and_other_months(spark, warehouse):
+    fed = frame(spark, "department_facts", [department_fact(202601, 2, 2, 7, run_id=1)])
+    warehouse.table("department_facts").append(fed)
+    rebuild_rollup(warehouse, [202601], drop_vanished=True)
+    assert values(warehouse["department_facts"].where("department_id = 2"), "actual") == [7, 95]
+
+
 def test_a_warehouse_reads_as_a_snapshot(spark, tmp_path, warehouse):
     export, stored = Snapshot(spark, str(tmp_path / "export")), Snapshot(spark, warehouse.root)
     for name in ("employee_facts", "departments"):
