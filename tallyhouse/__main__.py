@@ -1,3 +1,5 @@
+"""``python -m tallyhouse``."""
+
 import sys
 
 from tallyhouse.cli import main

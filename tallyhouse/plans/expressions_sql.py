@@ -7,10 +7,12 @@ NOW = "TIMESTAMP '2026-09-15 12:00:00'"
 
 
 def normal_form(text: str) -> str:
+    """Lower case without separators."""
     return rf"regexp_replace(lower({text}), '[ \t._-]', '', 'g')"
 
 
 def month(text: str) -> str:
+    """A month text as yyyyMM, or null."""
     digits = f"translate(trim({text}, ' '), '-/', '')"
     return f"""CASE WHEN regexp_full_match({digits}, '[0-9]+')
         AND try_cast({digits} AS INT) BETWEEN 190001 AND 299912
@@ -18,11 +20,14 @@ def month(text: str) -> str:
 
 
 def in_calendar(month_key: str) -> str:
+    """Whether this is a real month of the default calendar."""
     return f"""coalesce({month_key} // 100 BETWEEN 2025 AND 2027
         AND {month_key} % 100 BETWEEN 1 AND 12, false)"""
 
 
 def number(text: str) -> str:
+    """A number text with four places, or null."""
+
     def plain(candidate: str) -> str:
         bare = f"translate({candidate}, ', ฿', '')"
         return rf"""CASE WHEN regexp_full_match({bare}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
@@ -47,14 +52,17 @@ def rounded_ratio(dividend: str, divisor: str, precision: int, places: int) -> s
 
 
 def completion_percent(part: str, whole: str) -> str:
+    """The percentage of two counts with one place."""
     return rounded_ratio(f"100 * {part}", whole, 5, 1)
 
 
 def percent(part: str, whole: str) -> str:
+    """An unrounded percentage; null for a zero divisor."""
     return f"100 * ({part})::DOUBLE / nullif({whole}, 0)::DOUBLE"
 
 
 def traffic_light(actual: str = "actual", target: str = "target") -> str:
+    """GREEN, YELLOW or RED, for a row that has its KPI's ``direction``."""
     return f"""CASE WHEN {actual} IS NULL OR {target} IS NULL OR direction IS NULL THEN NULL
         WHEN direction = 'H' THEN CASE WHEN {actual} >= {target} THEN 'GREEN'
             WHEN 10 * {units(actual)} >= 9 * {units(target)} THEN 'YELLOW' ELSE 'RED' END
@@ -63,6 +71,7 @@ def traffic_light(actual: str = "actual", target: str = "target") -> str:
 
 
 def number_text(value: str, decimal_places: str) -> str:
+    """A number with commas between thousands and zero to four places."""
     places = f"least(greatest({decimal_places}, 0), 4)"
     step, one = f"(10 ** (4 - {places}))::HUGEINT", f"(10 ** {places})::HUGEINT"
     size = f"((2 * abs({units(value)}) + {step}) // (2 * {step}))"
