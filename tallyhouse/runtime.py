@@ -1,10 +1,13 @@
 """Session plumbing: settings, the cluster's shared folder and concurrent actions."""
 
-import tempfile
+import io
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.files import qualified, scratch_area, write_bytes
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # By default, a file stream starts one task per new file just to look at it.
@@ -53,14 +58,14 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session that names none falls back to a temporary folder.
+    Only a local session may name none. It then uses the scratch area of its default file system.
     """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
         if not named and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tallyhouse-"))
+        context.setCheckpointDir(named or qualified(spark, scratch_area(spark)))
     return named or context.getCheckpointDir()
 
 
@@ -69,6 +74,33 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers, once per application."""
+    name = f"{__package__}.zip"
+    if any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path, module in _modules(resources.files(__package__), __package__):
+            archive.writestr(path, module.read_bytes())
+    target = qualified(spark, f"{fresh_folder(spark, 'library')}/{name}")
+    write_bytes(spark, target, packed.getvalue())
+    spark.sparkContext.addPyFile(target)
+
+
+def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -1,5 +1,7 @@
 """Questions about paths, answered by the session's own file systems (local, HDFS, S3, ...)."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,6 +34,18 @@ def without_scheme(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def scratch_area(spark: SparkSession) -> str:
+    """Where the default file system keeps temporary data."""
+    return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file that must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """``path`` for ordinary file access, or None if it is not on a mounted file system."""
     return without_scheme(spark, path) if qualified(spark, path).startswith("file:") else None
