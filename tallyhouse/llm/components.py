@@ -1,0 +1,43 @@
+"""Connected components by alternating large and small stars (Kiveris et al., SoCC 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.runtime import materialize_as_table
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Each ``node`` of the links ``(a, b)`` that can reach a smaller one, with the smallest: ``root``.
+
+    Every step is an aggregate or a join on one node, so a hub's links never meet in one task.
+    Links that already form stars need one pass at most, and a chain a logarithmic number.
+    """
+    ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    edges = materialize_as_table(ordered.where("node != root").distinct())
+    while not _are_stars(edges):
+        edges = materialize_as_table(_small_stars(_large_stars(edges)))
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether the link to its root is the only one of every node that has a root."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "end"))
+    crowded = (F.max("is_leaf") == 1) & (F.count("*") > 1)
+    return not ends.groupBy("end").agg(crowded.alias("crowded")).where("crowded").count()
+
+
+def _lowest_roots(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _large_stars(edges: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours on to its smallest one."""
+    joined = edges.join(_lowest_roots(edges).withColumnRenamed("node", "root"), "root", "left")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
+
+
+def _small_stars(edges: DataFrame) -> DataFrame:
+    """Every node hands its smaller neighbours on to the smallest of them."""
+    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    joined = edges.join(_lowest_roots(edges), "node")
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
