@@ -49,7 +49,8 @@ def count_tokens(docs: DataFrame, codec: Codec, sections: Column, rule: str = "f
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
     attribute = batch_function(docs.sparkSession, partial(_attribute, codec, rule), _RESULT)
-    sectioned = docs.withColumn("sections", sections.cast(_SECTIONS))
+    # Spark cannot pass nested lambdas to Python directly; exploding makes a plain column of them.
+    sectioned = docs.withColumn("sections", F.explode(F.array(sections.cast(_SECTIONS))))
     return with_fields(sectioned, attribute(whole_text(), "sections"))
 
 
