@@ -71,8 +71,10 @@ def test_format_and_context_decide_about_the_other_candidates(spark, model):
 
 def test_unseen_examples_are_judged_right(spark, model):
     found = find_pii(invented_examples(spark, per_topic=50, seed=1), model)
-    right = (F.size("spans") > 0) == (F.size("personal") > 0)
-    assert found.agg(F.avg(right.cast("int"))).first()[0] > 0.97
+    # The base rules take a version number for an address whatever the model says.
+    added = F.exists("spans", lambda span: ~span["base"])
+    right = F.when(F.size("personal") > 0, F.size("spans") > 0).otherwise(~added)
+    assert found.agg(F.avg(right.cast("int"))).first()[0] > 0.99
 
 
 def test_long_runs_and_odd_rows_have_defined_results(spark, model):
