@@ -8,6 +8,8 @@ innocent look-alike compresses equally well under both.
 """
 
 import heapq
+from collections import Counter
+from itertools import combinations
 from typing import NamedTuple
 
 import ahocorasick
@@ -21,8 +23,8 @@ from tallyhouse.llm.words import Words
 
 # The lengths of the word beginnings, or stems, that are tried; a word ends with its space.
 _STEM_CHARS = range(4, 13)
-# How many times more common in toxic than in ordinary documents a stem and a word must be.
-_STEM_LIFT, _WORD_LIFT = 10, 100
+# What is this many times more common in toxic than in ordinary documents is typical of them.
+_LIFT = 10
 # What a document is still worth to other stems once one has covered it.
 _COVERED_WORTH = 0.3
 _LONGEST_WORD = 40
@@ -64,10 +66,10 @@ def train_dictionaries(toxic: pa.Array, ordinary: pa.Array, size: int = 16 << 10
     chosen = {}
     for first, end in _covering_stems(ours, theirs):
         words = ours.words[first:end]
-        typical = ours.shares(words) >= _WORD_LIFT * theirs.shares(words)
+        typical = ours.shares(words) >= _LIFT * theirs.shares(words)
         chosen |= dict.fromkeys(f" {word}" for word in words[typical])
     content = "|".join(chosen).encode()[:size]
-    pieces = _shared_pieces(content.decode(errors="ignore").split("|"), theirs)
+    pieces = _shared_pieces(content.decode(errors="ignore").split("|"), ours, theirs)
     return Dictionaries(content, "|".join(pieces).encode())
 
 
@@ -93,6 +95,14 @@ class _Sample:
         first, end = (np.searchsorted(self.words, edge) for edge in (stems, stems + "\U0010ffff"))
         return (self.offsets[end] - self.offsets[first]) / self.size
 
+    def piece_shares(self, automaton: ahocorasick.Automaton) -> Counter[str]:
+        """Likewise, how many distinct words that contain each of the automaton's pieces."""
+        shares = Counter()
+        for word, texts in zip(self.words, np.diff(self.offsets).tolist()):
+            for _, piece in automaton.iter(f" {word}"):
+                shares[piece] += texts / self.size
+        return shares
+
     def texts_with(self, first: int, end: int) -> np.ndarray:
         """The texts that have one of the words from number ``first`` up to ``end``."""
         return np.unique(self.text[self.offsets[first] : self.offsets[end]])
@@ -116,7 +126,7 @@ def _covering_stems(ours: _Sample, theirs: _Sample) -> list[tuple[int, int]]:
         texts = np.bincount(pairs[arrays.runs(pairs)[0]] // ours.size, minlength=len(firsts))
         common = np.flatnonzero((texts > 1) & (np.strings.str_len(stems[firsts]) == chars))
         elsewhere = theirs.shares(stems[firsts[common]].astype(object))
-        for stem in common[texts[common] / ours.size >= _STEM_LIFT * elsewhere].tolist():
+        for stem in common[texts[common] / ours.size >= _LIFT * elsewhere].tolist():
             first = int(firsts[stem])
             offers.append((-float(texts[stem]), chars, first, first + int(lengths[stem])))
 
@@ -137,18 +147,18 @@ def _covering_stems(ours: _Sample, theirs: _Sample) -> list[tuple[int, int]]:
     return chosen
 
 
-def _shared_pieces(words: list[str], ordinary: _Sample) -> list[str]:
-    """The longest pieces of ``words`` that also occur in ordinary text."""
+def _shared_pieces(words: list[str], ours: _Sample, theirs: _Sample) -> list[str]:
+    """The longest pieces of ``words`` that are not typical of toxic text."""
+    pieces = {word[start:end] for word in words for start, end in combinations(range(len(word) + 1), 2)}
     automaton = ahocorasick.Automaton()
-    for word in words:
-        for start in range(len(word)):
-            for end in range(start + 1, len(word) + 1):
-                if len(word[start:end].encode()) >= _SHORTEST_MATCH:
-                    automaton.add_word(word[start:end], word[start:end])
+    for piece in pieces:
+        if len(piece.encode()) >= _SHORTEST_MATCH:
+            automaton.add_word(piece, piece)
     if not len(automaton):
         return []
     automaton.make_automaton()
-    found = {piece for _, piece in automaton.iter(" " + "".join(ordinary.words))}
+    in_ours, in_theirs = ours.piece_shares(automaton), theirs.piece_shares(automaton)
+    found = {piece for piece, share in in_theirs.items() if in_ours[piece] < _LIFT * share}
     return sorted(found - {piece[1:] for piece in found} - {piece[:-1] for piece in found})
 
 

@@ -58,7 +58,7 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     checked = scored.join(plans.read_table(spark, folder, "labels"), "doc_id")
     counts = {row[:2]: row[2] for row in values(checked.groupBy("toxic", "predicted").count())}
     caught, missed, wronged = counts[1, 1], counts.get((1, 0), 0), counts.get((0, 1), 0)
-    assert caught / (caught + missed) > 0.7
+    assert caught / (caught + missed) > 0.75
     assert caught / (caught + wronged) > 0.9
 
 
