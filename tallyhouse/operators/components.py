@@ -1,35 +1,44 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by alternating large and small stars (Kiveris et al., SoCC 2014)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keyed import lookup
 from tallyhouse.runtime import materialize_as_table
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label each ``node`` of the links ``(a, b)`` with a ``component``, itself one of its nodes.
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Each ``node`` of the links ``(a, b)`` with the smallest smaller one it reaches: ``root``.
 
-    In every pass each node joins the neighbour that hashes lowest. That shrinks any graph by a
-    constant factor on average, so even a long chain takes only a logarithmic number of passes.
+    Every step is an aggregate or a join on one node, so a hub's links never meet in one task.
+    Links that already form stars need one pass at most, and a chain a logarithmic number.
     """
-    links = materialize_as_table(links.distinct())
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = nodes.withColumn("component", F.col("node"))
-    seed = 0
-    while not links.isEmpty():
-        seed += 1
-        ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-        leaders = materialize_as_table(
-            links.withColumn("member", F.explode(F.array("a", "b")))
-            .groupBy("member")
-            .agg(F.min(F.least(*ends))["node"].alias("leader"))
-        )
-        labels = materialize_as_table(_follow(labels, "component", leaders))
-        contracted = _follow(_follow(links, "a", leaders), "b", leaders)
-        links = materialize_as_table(contracted.where("a != b").distinct())
-    return labels
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = rows.join(leaders.withColumnRenamed("member", column), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
+    ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    edges = materialize_as_table(ordered.where("node != root").distinct())
+    while not _are_stars(edges):
+        edges = materialize_as_table(_small_stars(_large_stars(edges)))
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether the link to its root is the only one of every node that has a root."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "end"))
+    crowded = (F.max("is_leaf") == 1) & (F.count("*") > 1)
+    return not ends.groupBy("end").agg(crowded.alias("crowded")).where("crowded").count()
+
+
+def _lowest_roots(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _large_stars(edges: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours on to its smallest one."""
+    joined = lookup(edges, _lowest_roots(edges).withColumnRenamed("node", "root"), "root", "left")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
+
+
+def _small_stars(edges: DataFrame) -> DataFrame:
+    """Every node hands its smaller neighbours on to the smallest of them."""
+    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    joined = lookup(edges, _lowest_roots(edges), "node", "inner")
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()

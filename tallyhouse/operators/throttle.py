@@ -1,26 +1,31 @@
 """Limits on password reset requests, per address typed and per host."""
 
-from collections import Counter, deque
-from collections.abc import Iterator
+import heapq
+from collections import deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
+from itertools import batched, groupby
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.components import smallest_reachable
 from tallyhouse.operators.keyed import flag_present, lookup
 from tallyhouse.operators.ordering import with_running_total
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, ship_library
 
 REQUESTED, THROTTLED = "PASSWORD_RESET_REQUESTED", "PASSWORD_RESET_THROTTLED"
 
-# Up to this many undecided requests are replayed in one task rather than split into chains.
-ONE_TASK_REQUESTS = 250_000
-
 _KINDS = ("email", "ip")
 
+# Stands for the burst of a key whose limit is not at stake.
+_NO_BURST = 0
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -100,100 +105,142 @@ def limit_alerts(keyed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame
     return alerts.select("audit_id", "limit_kind", "limit_key", "occurred_at", "recent_count")
 
 
-def replay_throttle(
-    requests: DataFrame, limits: Limits = DEFAULT_LIMITS, one_task_requests: int = ONE_TASK_REQUESTS
-) -> DataFrame:
+def replay_throttle(requests: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Decide all requests anew, counting only admitted ones, and compare with what was logged.
 
-    Each decision depends on earlier ones, but most are settled by two bounds that Spark computes
-    in parallel. A request that stays under the limits even if all others count is admitted. One
-    that is over a limit through such requests alone is refused. Only the rest are replayed in
-    order, in chains that cannot influence each other.
+    A request is admitted outright unless one of its keys is in a burst that could reach the limit.
+    The others are sorted in parallel into :func:`contested_queues`, one per key and period. Each
+    decision depends on earlier ones, so linked queues are then walked period by period. That walk
+    jumps over whatever arrives while a key is full: a saturated gateway costs ten steps a period.
     """
-    logged = requests.withColumnRenamed("counted", "logged_as_admitted")
-    at_most = trailing_counts(logged.withColumn("counted", F.lit(True)), limits).select(
-        "audit_id",
-        *[limits.reached(kind).alias(f"{kind}_at_risk") for kind in _KINDS],
-        (~F.col("over_limit")).alias("counted"),
+    marked = materialize(with_bursts(requests, limits))
+    queues = contested_queues(marked, limits)
+    ship_library(requests.sparkSession)
+    let_in = queues.mapInArrow(partial(_walk, limits), "audit_id bigint")
+    admitted = F.coalesce("ip_burst", "email_burst").isNull() | F.col("let_in")
+    return flag_present(marked, let_in, ["audit_id"], "let_in").select(
+        "audit_id", admitted.alias("admitted"), (admitted != F.col("counted")).alias("differs")
     )
-    bounded = materialize(logged.join(at_most, "audit_id"))
-    at_least = trailing_counts(bounded, limits).where("NOT over_limit")
-    undecided = materialize(bounded.where("NOT counted").join(at_least, "audit_id"))
-
-    if undecided.count() <= one_task_requests:
-        chained = undecided.withColumn("chain", F.lit(0))
-    else:
-        chained = _in_chains(undecided, limits)
-    replayed = flag_present(bounded, _admitted_in_order(chained, limits), ["audit_id"], "let_in")
-    admitted = F.col("counted") | F.col("let_in")
-    differs = admitted != F.col("logged_as_admitted")
-    return replayed.select("audit_id", admitted.alias("admitted"), differs.alias("differs"))
-
-
-def _in_chains(undecided: DataFrame, limits: Limits) -> DataFrame:
-    """Give requests that can influence each other, however indirectly, the same ``chain``.
-
-    Of simultaneous requests in the same bursts, those beyond the larger limit are refused
-    whatever happens, and are left out. A flood on one key therefore adds only a few requests
-    per tick of the clock to its chain, however heavy it is.
+
+
+def with_bursts(requests: DataFrame, limits: Limits) -> DataFrame:
+    """Add each request's ``period``, one window long, and its ``email_burst`` and ``ip_burst``.
+
+    A burst is an unbroken stretch of a key's busy periods in which the limit would be reached if
+    all requests counted. It is named after one of its requests: negative for a host, else positive.
     """
-    bursts = ["email_burst", "ip_burst"]
-    simultaneous = Window.partitionBy(*bursts, "occurred_at").orderBy("audit_id")
-    hopeful = materialize(
-        _with_burst(_with_burst(undecided, "email", limits.window), "ip", limits.window)
-        .withColumn("turn", F.row_number().over(simultaneous))
-        .where(F.col("turn") <= max(limits.email, limits.ip))
-    )
-    components = connected_components(hopeful.select(*bursts).dropna().toDF("a", "b"))
-    placed = hopeful.withColumn("node", F.coalesce(*bursts)).join(components, "node", "left")
-    return placed.withColumn("chain", F.coalesce("component", "node"))
+    at_most = trailing_counts(requests.withColumn("counted", F.lit(True)), limits)
+    at_risk = [limits.reached(kind).alias(f"{kind}_at_risk") for kind in _KINDS]
+    period = F.call_function("div", _elapsed(), F.lit(limits.window))
+    placed = {"period": period, "serial": F.monotonically_increasing_id() + 1}
+    bounded = requests.join(at_most.select("audit_id", *at_risk), "audit_id")
+    marked = timed = materialize(bounded.withColumns(placed))
+    for kind, sign in zip(_KINDS, (1, -1), strict=True):
+        periods = timed.groupBy(kind, "period").agg(
+            F.bool_or(f"{kind}_at_risk").alias("at_risk"), F.min("serial").alias("serial")
+        )
+        stretch = F.col("period") - F.row_number().over(Window.partitionBy(kind).orderBy("period"))
+        whole = Window.partitionBy(kind, "stretch")
+        burst = F.when(F.bool_or("at_risk").over(whole), sign * F.min("serial").over(whole))
+        bursts = periods.withColumn("stretch", stretch).select(
+            kind, "period", burst.alias(f"{kind}_burst")
+        )
+        marked = lookup(marked, bursts, [kind, "period"])
+    return marked
 
 
-def _with_burst(undecided: DataFrame, kind: str, window: timedelta) -> DataFrame:
-    """Name the unbroken stretch of busy periods of the request's key, if its limit is at stake.
+def contested_queues(marked: DataFrame, limits: Limits) -> DataFrame:
+    """One row per burst and period, with the requests that have a chance, in order.
 
-    Names are hashes. A collision only joins two chains, which changes no decision.
+    A request queues at its host if that is in a burst, else at its address. Of simultaneous
+    requests that only the same keys can stop, those beyond the larger limit have no chance. So a
+    flood adds a few entries per tick of the clock, however heavy it is. Queues that can influence
+    each other, however indirectly, share a ``chain`` and come in one partition, by period.
     """
-    elapsed = F.col("occurred_at") - F.lit("1970-01-01").cast("timestamp_ntz")
-    timed = undecided.withColumn("period", F.call_function("div", elapsed, F.lit(window)))
-    periods = timed.groupBy(kind, "period").agg(F.bool_or(f"{kind}_at_risk").alias("at_risk"))
-    stretch = F.col("period") - F.row_number().over(Window.partitionBy(kind).orderBy("period"))
-    at_stake = F.bool_or("at_risk").over(Window.partitionBy(kind, "stretch"))
-    burst = F.when(at_stake, F.xxhash64(F.lit(kind), kind, "stretch")).alias(f"{kind}_burst")
-    bursts = periods.withColumn("stretch", stretch).select(kind, "period", burst)
-    return lookup(timed, bursts, [kind, "period"]).drop("period")
-
-
-def _admitted_in_order(chained: DataFrame, limits: Limits) -> DataFrame:
-    """Stream each chain through the throttle, holding only the requests admitted in one window."""
-    window = limits.window // timedelta(microseconds=1)
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        live, uses = deque(), Counter()
-        for batch in batches:
-            admitted = []
-            columns = [batch.column(0).cast(pa.int64()), *batch.columns[1:]]
-            for at, chain, audit_id, email, ip, email_room, ip_room in zip(
-                *(column.to_pylist() for column in columns), strict=True
-            ):
-                while live and live[0][0] < (chain, at - window):
-                    for key in live.popleft()[1]:
-                        uses[key] -= 1
-                        if not uses[key]:
-                            del uses[key]
-                keys = ("email", email), ("ip", ip)
-                if uses[keys[0]] < email_room and uses[keys[1]] < ip_room:
-                    held = [key for key in keys if key[1] is not None]
-                    uses.update(held)
-                    live.append(((chain, at), held))
-                    admitted.append(audit_id)
-            yield pa.record_batch({"audit_id": pa.array(admitted, pa.int64())})
-
-    # What each limit leaves once the requests that are admitted for certain have been counted.
-    rooms = [limits.email - F.col("email_count"), limits.ip - F.col("ip_count")]
-    return (
-        chained.select("occurred_at", "chain", "audit_id", *_KINDS, *rooms)
-        .repartition("chain")
-        .sortWithinPartitions("chain", "occurred_at", "audit_id")
-        .mapInArrow(replay, "audit_id bigint")
+    alike = Window.partitionBy(
+        "queue", F.when(F.col("email_at_risk"), F.col("email_burst")), "occurred_at"
+    )
+    entry = F.struct(
+        F.call_function("div", _elapsed(), F.lit(timedelta(microseconds=1))).alias("time"),
+        "audit_id",
+        F.coalesce("email_burst", F.lit(_NO_BURST)).alias("email_burst"),
     )
+    queues = (
+        marked.withColumn("queue", F.coalesce("ip_burst", "email_burst"))
+        .where("queue IS NOT NULL")
+        .withColumn("turn", F.row_number().over(alike.orderBy("audit_id")))
+        .where(F.col("turn") <= max(limits.email, limits.ip))
+        .groupBy("queue", "period")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+    roots = smallest_reachable(marked.selectExpr("email_burst AS a", "ip_burst AS b").dropna())
+    chained = queues.join(roots.withColumnRenamed("node", "queue"), "queue", "left")
+    chains = chained.select(
+        F.coalesce("root", "queue").alias("chain"), "period", "queue", "entries"
+    )
+    return chains.repartition("chain").sortWithinPartitions("chain", "period")
+
+
+def _elapsed() -> Column:
+    return F.col("occurred_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+class _Queue(NamedTuple):
+    host: int
+    times: np.ndarray
+    audit_ids: np.ndarray
+    addresses: np.ndarray
+
+
+class _Throttle:
+    """When the latest admitted requests of each burst stop counting."""
+
+    def __init__(self, limits: Limits) -> None:
+        self.limits, self.window = limits, limits.window // timedelta(microseconds=1)
+        self.expiries: dict[int, deque[int]] = {}
+
+    def admit(self, queues: list[_Queue]) -> Iterator[int]:
+        """Merge one period's queues by time, and give the ids of the admitted requests."""
+        heads = sorted((queue.times[0], queue.audit_ids[0], 0, n) for n, queue in enumerate(queues))
+        self.expiries = {
+            key: ends for key, ends in self.expiries.items() if ends[-1] >= heads[0][0]
+        }
+        while heads:
+            time, audit_id, at, number = heapq.heappop(heads)
+            queue = queues[number]
+            address = int(queue.addresses[at])
+            if time <= (until := self._full_until(queue.host)):
+                at = np.searchsorted(queue.times, until, "right")
+            elif time <= (until := self._full_until(address)):
+                hopeful = (queue.addresses[at:] != address) | (queue.times[at:] > until)
+                at += np.append(hopeful, True).argmax()
+            else:
+                for key, limit in (queue.host, self.limits.ip), (address, self.limits.email):
+                    if key != _NO_BURST:
+                        ends = self.expiries.setdefault(key, deque(maxlen=limit))
+                        ends.append(time + self.window)
+                yield int(audit_id)
+                at += 1
+            if at < len(queue.times):
+                heapq.heappush(heads, (queue.times[at], queue.audit_ids[at], at, number))
+
+    def _full_until(self, key: int) -> int:
+        ends = self.expiries.get(key)
+        return ends[0] if ends and len(ends) == ends.maxlen else np.iinfo(np.int64).min
+
+
+def _walk(limits: Limits, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def queues() -> Iterator[tuple[int, int, _Queue]]:
+        for batch in batches:
+            for chain, period, key, entries in zip(*batch.columns, strict=True):
+                fields = (field.to_numpy() for field in entries.values.flatten())
+                yield chain.as_py(), period.as_py(), _Queue(min(key.as_py(), _NO_BURST), *fields)
+
+    def admitted() -> Iterator[int]:
+        for _, chain in groupby(queues(), key=lambda row: row[0]):
+            throttle = _Throttle(limits)
+            for _, period in groupby(chain, key=lambda row: row[1]):
+                yield from throttle.admit([queue for *_, queue in period])
+
+    for audit_ids in batched(admitted(), 10_000):
+        yield pa.record_batch({"audit_id": pa.array(audit_ids, pa.int64())})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import keyed, ordering
-from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.components import smallest_reachable
 from tallyhouse.runtime import literal_rows
 from tests.support import values
 
@@ -92,6 +92,6 @@ def test_merging_by_version_ignores_the_order_of_batches(spark):
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [{"a": node, "b": node + 1} for node in range(1000, 21_000)]
     star = [{"a": 100, "b": node} for node in range(100, 130)]
-    labels = connected_components(literal_rows(spark, chain + star + star, "a bigint, b bigint"))
-    groups = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert values(groups.drop("component")) == [(100, 129, 30), (1000, 21_000, 20_001)]
+    roots = smallest_reachable(literal_rows(spark, chain + star + star, "a bigint, b bigint"))
+    groups = roots.groupBy("root").agg(F.max("node"), F.count("*") + 1)
+    assert values(groups) == [(100, 129, 30), (1000, 21_000, 20_001)]

@@ -5,6 +5,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import throttle
 from tallyhouse.operators.throttle import REQUESTED, THROTTLED
@@ -38,7 +39,7 @@ def replay_by_hand(log: list[dict]) -> list[tuple]:
     admitted, decisions = [], []
     for row in sorted(log, key=lambda row: (row["occurred_at"], row["audit_id"])):
         email, ip = row["user_name"] and row["user_name"].lower(), row["ip_address"] or None
-        recent = [entry for entry in admitted if entry[0] >= row["occurred_at"] - WINDOW]
+        admitted = recent = [entry for entry in admitted if entry[0] >= row["occurred_at"] - WINDOW]
         same_email = sum(email is not None and entry[1] == email for entry in recent)
         same_ip = sum(ip is not None and entry[2] == ip for entry in recent)
         passes = same_email < 3 and same_ip < 10
@@ -64,12 +65,27 @@ def test_exactly_fifteen_minutes_count_and_throttled_requests_do_not(spark, spre
     assert counts == [(1, 1, 0), (2, 1, 1), (3, 0, 2), (4, 0, 0), (5, 1, 0)]
 
 
-@pytest.mark.parametrize("one_task_requests", [throttle.ONE_TASK_REQUESTS, 0])
-def test_the_replay_is_exact_in_one_task_and_in_chains(spark, spread_out, one_task_requests):
-    log = busy_log(seed=1)
+@pytest.mark.parametrize("seed", [1, 2])
+def test_the_replay_is_exact_across_linked_addresses_and_hosts(spark, spread_out, seed):
+    log = busy_log(seed)
+    assert values(throttle.replay_throttle(requests_of(spark, log))) == replay_by_hand(log)
+
+
+def test_a_saturated_gateway_reaches_the_ordered_step_as_one_row_per_period(spark, spread_out):
+    random = Random(3)
+    seconds = [*range(20_000), *random.choices(range(5000, 5040), k=40_000)]
+    log = [
+        request(n, at / 60, f"user{random.randrange(10**6)}", "gateway")
+        for n, at in enumerate(seconds)
+    ]
     requests = requests_of(spark, log)
-    replayed = throttle.replay_throttle(requests, one_task_requests=one_task_requests)
-    assert values(replayed) == replay_by_hand(log)
+    assert values(throttle.replay_throttle(requests)) == replay_by_hand(log)
+
+    limits = throttle.DEFAULT_LIMITS
+    queues = throttle.contested_queues(throttle.with_bursts(requests, limits), limits)
+    tasks = queues.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.size("entries")))
+    rows, entries = max(task[1:] for task in values(tasks))
+    assert rows <= 20_000 / 900 + 1 and entries < 20_000 + 40 * 20
 
 
 def test_the_replay_of_the_sample_log(spark, tables_folder):
