@@ -50,19 +50,25 @@ class Layout:
 
     Writers must supply ``columns``; ``optional`` columns are null where they are left out.
     ``key`` identifies a row for merges, ``partition`` is the unit that a write replaces, and
-    ``clustered_by`` orders the files so that a filter on it reads only a few of them.
+    ``clustered_by`` orders the files so that a filter on it reads only a few of them. A partition
+    that is none of the columns is computed from them by the SQL in ``partition_from``.
     """
 
     columns: str
     optional: str = ""
     key: tuple[str, ...] = ()
     partition: str | None = None
+    partition_from: str | None = None
     clustered_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         return f"{self.columns}, {self.optional}" if self.optional else self.columns
 
+    @property
+    def stored_ddl(self) -> str:
+        return f"{self.ddl}, {self.partition} bigint" if self.partition_from else self.ddl
+
 
 @cache
 def column_types(ddl: str) -> dict[str, str]:
@@ -71,6 +77,15 @@ def column_types(ddl: str) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in fields}
 
 
+# The tables that streams keep cut each month into this many slices, so a batch rewrites little.
+MONTH_SLICES = 8
+
+
+def _month_slices(column: str) -> dict[str, str]:
+    sql = f"month_key * {MONTH_SLICES}L + pmod(xxhash64({column}), {MONTH_SLICES})"
+    return {"partition": "month_slice", "partition_from": sql}
+
+
 _EMPLOYEE_TEXTS = """month_text string, employee_code_text string, employee_name_text string,
     department_text string, kpi_code_text string, target_text string, actual_text string,
     status_text string, completed_date_text string"""
@@ -80,6 +95,13 @@ _REPORT_ROW = f"""report_key string, section string, department_id bigint, depar
     sort_order int, actual {MEASURE}, target {MEASURE}, previous_value {MEASURE},
     status_flag string, position bigint, first_of_department boolean, month_key int"""
 
+_DOCUMENT = """report_key string, file_format string, file_name string, row_count bigint,
+    size_bytes bigint, file_hash string, content binary, month_key int"""
+
+_PROGRESS = """month_key int, department_id bigint, employee_count bigint,
+    complete_employees bigint, total_kpis bigint, done bigint, in_progress bigint,
+    not_started bigint"""
+
 # Master data. Jobs cannot run without it, so a missing registry is an error.
 REGISTRIES = {
     "employees": Layout(
@@ -120,6 +142,7 @@ HISTORY = {
     "employee_feed": Layout(
         f"""stg_id bigint, run_id bigint, loaded_at timestamp_ntz, source_name string, line_no int,
         {_EMPLOYEE_TEXTS}""",
+        optional="modified_at timestamp_ntz",
         key=("stg_id",),
         partition="run_id",
     ),
@@ -183,11 +206,8 @@ JOB_OUTPUTS = {
         run_id bigint""",
         key=("file_path", "file_hash"),
     ),
-    "staged_employee_records": Layout(
-        f"""file_path string, modified_at timestamp_ntz, line_no int, {_EMPLOYEE_TEXTS},
-        run_id bigint""",
-        partition="run_id",
-    ),
+    "applied_runs": Layout("run_id bigint, months array<int>", key=("run_id", "months")),
+    "month_sizes": Layout("month_key int, version string, employee_count bigint"),
     "staged_department_records": Layout(
         """file_path string, modified_at timestamp_ntz, line_no int, month_text string,
         kpi_code_text string, department_text string, actual_text string, target_text string,
@@ -197,6 +217,7 @@ JOB_OUTPUTS = {
     "reject_log": Layout(
         "reject_reason string, raw_payload string, run_id bigint",
         optional="stg_id bigint, file_path string, line_no int",
+        key=("stg_id", "run_id"),
         partition="run_id",
     ),
     "department_aliases": Layout(
@@ -211,6 +232,7 @@ JOB_OUTPUTS = {
         key=("date_key",),
     ),
     "constraint_violations": Layout("rule_name string, table_name string, offending_row string"),
+    "production_violations": Layout("rule_name string, table_name string, offending_row string"),
     "report_rows": Layout(
         _REPORT_ROW, partition="month_key", clustered_by=("report_key", "section", "position")
     ),
@@ -218,11 +240,7 @@ JOB_OUTPUTS = {
         "subscription_id bigint, email string, report_key string, month_key int",
         partition="month_key",
     ),
-    "report_documents": Layout(
-        """report_key string, volume int, file_name string, row_count bigint, size_bytes bigint,
-        file_hash string, content binary, month_key int""",
-        partition="month_key",
-    ),
+    "report_documents": Layout(_DOCUMENT, partition="month_key"),
     "draft_outbox": Layout(
         """subscription_id bigint, email string, scope_label string, total bigint, green bigint,
         yellow bigint, red bigint, has_alert boolean, subject string, body_html string,
@@ -232,21 +250,22 @@ JOB_OUTPUTS = {
     "outbox": Layout(
         """delivery_id bigint, mailing_id bigint, subscription_id bigint, email string,
         report_name string, report_key string, subject string, body_html string,
-        queued_at timestamp_ntz, month_key int""",
+        file_format string, file_name string, size_bytes bigint, file_hash string,
+        undeliverable string, queued_at timestamp_ntz, month_key int""",
         key=("delivery_id",),
         partition="month_key",
     ),
     "outbox_report_rows": Layout(f"{_REPORT_ROW}, mailing_id bigint", partition="mailing_id"),
+    "outbox_attachments": Layout(f"{_DOCUMENT}, mailing_id bigint", partition="mailing_id"),
     "live_statuses": Layout(
         """month_key int, employee_id bigint, kpi_id bigint, department_id bigint,
         completion_status string, stg_id bigint""",
         key=tuple(EMPLOYEE_FACT_KEY),
-        partition="month_key",
+        **_month_slices("employee_id"),
     ),
+    "live_subtotals": Layout(f"{_PROGRESS}, month_slice bigint", partition="month_slice"),
     "live_completion": Layout(
-        """month_key int, department_id bigint, employee_count bigint, complete_employees bigint,
-        total_kpis bigint, done bigint, in_progress bigint, not_started bigint,
-        completion_pct decimal(5,1)""",
+        f"{_PROGRESS}, completion_pct decimal(5,1)",
         key=("month_key", "department_id"),
         partition="month_key",
     ),
@@ -255,7 +274,7 @@ JOB_OUTPUTS = {
         last_delivery_id bigint, last_status string, last_error string, last_sent_at timestamp_ntz,
         delivered boolean""",
         key=("month_key", "report_name", "email"),
-        partition="month_key",
+        **_month_slices("email"),
     ),
     "reset_requests": Layout(
         """audit_id bigint, occurred_at timestamp_ntz, email string, ip string, counted boolean,

@@ -1,8 +1,12 @@
 """Questions about paths, answered by the session's own file systems (local, HDFS, S3, ...)."""
 
+import re
+from collections.abc import Iterator
 from contextlib import closing
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,17 +32,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def without_scheme(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme and host."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
-
-
 def scratch_area(spark: SparkSession) -> str:
     """Where the default file system keeps temporary data."""
     return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` with its parents."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file that must not exist yet."""
     file_system, location = _locate(spark, path)
@@ -46,17 +50,26 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """``path`` for ordinary file access, or None if it is not on a mounted file system."""
-    return without_scheme(spark, path) if qualified(spark, path).startswith("file:") else None
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in ``folder`` that are not hidden, one by one; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                yield name
+
 
+def folder_version(spark: SparkSession, folder: str) -> str | None:
+    """A text that changes whenever Spark writes to ``folder``, as it never reuses a file name."""
+    if (name := next(names_in(spark, folder), None)) is None:
+        return None
+    file_system, location = _locate(spark, folder)
+    return f"{name} {file_system.getContentSummary(location).getFileCount()}"
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark listed for ``scan``, even those it would not open.
 
-    The listing stays in the JVM, which holds it anyway, rather than being copied into Python.
-    """
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
+def on_executor(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a :func:`qualified` path and the path within it, for Python workers."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model import JOB_OUTPUTS, LAYOUTS, REGISTRIES, Layout, column_types
 from tallyhouse.operators.keyed import absent_from, lookup, replace_keys
 from tallyhouse.runtime import fresh_folder, literal_rows, materialize, run_together
-from tallyhouse.sources.files import exists
+from tallyhouse.sources.files import exists, folder_version, make_folder, names_in
 from tallyhouse.sources.snapshot import Snapshot
 
 # A table that has no partition column is kept in a single partition of this name.
@@ -36,14 +36,17 @@ class Warehouse:
     linked: Snapshot | None = None
 
     @classmethod
-    def sandbox(cls, snapshot: Snapshot, *copied: str) -> Warehouse:
+    def sandbox(cls, snapshot: Snapshot, *copied: str, empty: Collection[str] = ()) -> Warehouse:
         """A new warehouse in the shared folder, for running jobs without changing ``snapshot``.
 
-        It starts with its own copy of the ``copied`` tables and the calendar, and with empty logs.
+        It starts with its own copy of the ``copied`` tables, the calendar and the aliases. Its logs
+        and the tables in ``empty`` have no rows.
         """
         warehouse = cls(snapshot.spark, fresh_folder(snapshot.spark, "warehouse"), snapshot)
-        calendar = ["calendar"] if "calendar" in snapshot else []
-        warehouse.import_tables(snapshot, [*copied, *calendar])
+        lookups = [name for name in ("calendar", "department_aliases") if name in snapshot]
+        warehouse.import_tables(snapshot, [*copied, *lookups])
+        for name in empty:
+            make_folder(snapshot.spark, warehouse.table(name).path)
         return warehouse
 
     def import_tables(self, snapshot: Snapshot, names: Collection[str]) -> None:
@@ -79,20 +82,30 @@ class Table:
         """Whether the warehouse has its own copy of the table."""
         return exists(self.spark, self.path)
 
+    def is_present(self) -> bool:
+        """Whether the table is stored, or lies in the linked snapshot."""
+        return self.is_stored() or bool(self._linked and self.name in self._linked)
+
     def read(self) -> DataFrame:
         """The current rows. Any table but a registry is empty until it is first written."""
-        reader = self.spark.read.schema(self.layout.ddl)
         if self.is_stored():
-            return reader.parquet(self.path).selectExpr(*column_types(self.layout.ddl))
+            return self._scan(F.lit(True))
         if self._linked:
             return self.conform(self._linked[self.name])
         if self.name in REGISTRIES:
             raise FileNotFoundError(f"the warehouse has no registry at {self.path}")
-        return reader.parquet().limit(0)
+        return self.spark.read.schema(self.layout.ddl).parquet().limit(0)
 
     def read_partitions(self, values: Collection[Any]) -> DataFrame:
         """The current rows of some partitions; the others are not scanned."""
-        return self.read().where(self._among(values))
+        if self.is_stored():
+            return self._scan(self._among(values))
+        return self.read().where(self._partition_value().isin(list(values)))
+
+    def versions(self) -> dict[int, str | None]:
+        """For each stored partition, a text that changes with every write to it. No row is read."""
+        values = [int(name.partition("=")[2]) for name in names_in(self.spark, self.path)]
+        return {value: folder_version(self.spark, self._folder_of(value)) for value in values}
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions, such as months, that ``rows`` belong to."""
@@ -129,26 +142,25 @@ class Table:
     def replace_partition(self, value: int, rows: DataFrame) -> None:
         """Make ``rows``, which may be none, the content of one partition.
 
-        The old rows go first, so this is for content that can be computed again from elsewhere.
+        The old rows stay until the new ones are complete.
         """
-        self._check_writable()
-        content = self.conform(rows.withColumn(self._partition, F.lit(value)))
-        if self.layout.clustered_by:
-            content = content.orderBy(*self.layout.clustered_by)
-        content.drop(self._partition).write.mode("overwrite").parquet(self._folder_of(value))
+        before = folder_version(self.spark, self._folder_of(value))
+        content = rows.withColumn(self._partition, F.lit(value))
+        self._write(content, "overwrite", rebalance=False)
+        # An overwrite without rows touches no partition.
+        if before and folder_version(self.spark, self._folder_of(value)) == before:
+            self.clear_partition(value)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which do not depend on it, the content of an unpartitioned table."""
-        if rows.isEmpty():
-            self.clear_partition(0)
-        else:
-            self.replace_partitions(rows)
+        """Make ``rows``, which may be none, the content of an unpartitioned table."""
+        self.replace_partition(0, rows.hint("rebalance"))
 
     def clear_partition(self, value: int) -> None:
         """Leave one partition without rows. The others are not touched."""
         self._check_writable()
         if exists(self.spark, self._folder_of(value)):
-            self.replace_partition(value, self.read().limit(0))
+            nothing = self.read().limit(0).drop(self._partition)
+            nothing.write.mode("overwrite").parquet(self._folder_of(value))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace or add ``rows`` by key, rewriting only the partitions they belong to.
@@ -176,17 +188,22 @@ class Table:
             .collect()
         )
         if thinned := [row.partition for row in touched if row.kept]:
-            self.replace_partitions(marked.where(self._among(thinned) & F.isnull("_doomed")))
+            in_thinned = self._partition_value().isin(thinned)
+            self.replace_partitions(marked.where(in_thinned & F.isnull("_doomed")))
         for emptied in (row.partition for row in touched if not row.kept):
             self.clear_partition(emptied)
         return sum(row.doomed for row in touched)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _scan(self, wanted: Column) -> DataFrame:
+        stored = self.spark.read.schema(self.layout.stored_ddl).parquet(self.path)
+        return stored.where(wanted).selectExpr(*column_types(self.layout.ddl))
+
+    def _write(self, rows: DataFrame, mode: str, rebalance: bool = True) -> None:
         self._check_writable()
         rows = self._with_partition(rows)
         if self.layout.clustered_by:
             rows = rows.orderBy(self._partition, *self.layout.clustered_by)
-        else:
+        elif rebalance:
             # Gathers a small partition into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *filter(None, [self.layout.partition]))
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -203,7 +220,7 @@ class Table:
         return self.conform(rows).withColumn(self._partition, self._partition_value())
 
     def _partition_value(self) -> Column:
-        return F.col(self._partition) if self.layout.partition else F.lit(0)
+        return F.expr(self.layout.partition_from or self.layout.partition or "0")
 
     def _among(self, values: Collection[Any]) -> Column:
-        return self._partition_value().isin(list(values))
+        return F.expr(self.layout.partition or "0").isin(list(values))

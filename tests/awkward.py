@@ -9,9 +9,8 @@ from decimal import Decimal
 from itertools import product
 from random import Random
 
-from tallyhouse.operators.documents import BYTE_ORDER_MARK
 from tests import support
-from tests.support import NOW, Rows, department, kpi
+from tests.support import BYTE_ORDER_MARK, NOW, Rows, department, kpi
 
 MONTHS = [202412, 202512, 202604, 202605, 202607, 202608]
 AMOUNTS = [None, *map(Decimal, "0 1 -1 90 89.9999 100 110 110.0001 -0.0004 1234.5 2.0005".split())]

@@ -24,6 +24,7 @@ from tallyhouse.sources.warehouse import Warehouse
 Rows = Sequence[Mapping[str, Any]]
 
 NOW = datetime(2026, 9, 15, 12)
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def department(department_id: int, code: str, **others: Any) -> dict[str, Any]:
@@ -76,6 +77,21 @@ def department_fact(
     return key | {"actual": actual, "target": 100} | others
 
 
+def staged_record(
+    stg_id: int,
+    run_id: int | None,
+    month: int,
+    employee_id: int,
+    actual: str,
+    metric: str = "HOURS",
+) -> dict[str, Any]:
+    key = {
+        "month_text": str(month), "employee_code_text": f"E-{employee_id}", "kpi_code_text": metric
+    }
+    origin = {"stg_id": stg_id, "run_id": run_id, "loaded_at": NOW}
+    return origin | key | {"target_text": "10", "actual_text": actual}
+
+
 SMALL_COMPANY = {
     "departments": [department(-99, "ALL"), department(1, "LINE-A"), department(2, "LINE-B")],
     "employees": [employee(1, 1), employee(2, 1), employee(3, 2)],

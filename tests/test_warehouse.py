@@ -54,6 +54,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse):
     assert values(warehouse["employee_facts"]) == before
 
 
+def test_a_partition_keeps_its_rows_until_their_replacement_is_complete(spark, warehouse):
+    facts, new = warehouse.table("employee_facts"), frame(spark, "employee_facts", FACTS)
+    poison = F.when(F.spark_partition_id() >= 0, F.raise_error("lost task"))
+    with pytest.raises(Exception, match="lost task"):
+        facts.replace_partition(202601, new.repartition(2).withColumn("actual", poison))
+    assert values(facts.read(), "month_key") == [202601, 202601, 202602]
+    facts.replace_partition(202601, new.limit(0))
+    assert values(facts.read(), "month_key") == [202602]
+
+
 def test_a_delete_can_thin_one_month_and_empty_another(spark, warehouse):
     facts, doomed = warehouse.table("employee_facts"), spark.range(1, 2).toDF("kpi_id")
     assert facts.delete(doomed) == 2
