@@ -1,29 +1,36 @@
 """Applying records that already lie in the ``employee_feed`` staging table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import wall_clock
 from tallyhouse.jobs.runs import utc_now
-from tallyhouse.model import EMPLOYEE_FACT_KEY, EMPLOYEE_FACT_VALUES, SUCCESS
+from tallyhouse.model import EMPLOYEE_FACT_KEY, EMPLOYEE_FACT_VALUES, SUCCESS, Tables
 from tallyhouse.operators import records
 from tallyhouse.operators.calendar import calendar_span
+from tallyhouse.operators.documents import EMPLOYEE_FEED
 from tallyhouse.operators.keyed import merge_tracking_change
-from tallyhouse.runtime import materialize, run_together
+from tallyhouse.runtime import materialize, materialize_as_table, run_together
 from tallyhouse.sources.warehouse import Warehouse
 
 TRANSFORM_JOB = "transform_staged_runs"
-ACCOUNTING_JOB = "run_accounting"
 
 
-def _classify(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+def classify(tables: Tables, staged: DataFrame) -> DataFrame:
+    """Resolve and validate employee records by the registries and calendar in ``tables``."""
     return records.classify_employee_records(
-        staged, warehouse["employees"], warehouse["kpi_definitions"], calendar_span(warehouse)
+        staged, tables["employees"], tables["kpi_definitions"], calendar_span(tables)
     )
 
 
-def _store_rejects(warehouse: Warehouse, classified: DataFrame) -> None:
-    warehouse.table("reject_log").replace_partitions(records.rejected(classified))
+def _classify_once(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    return materialize_as_table(records.narrowed(classify(warehouse, staged)))
+
+
+def _log_rejects(warehouse: Warehouse, narrowed: DataFrame) -> None:
+    warehouse.table("reject_log").insert_missing(narrowed.where("reject_reason IS NOT NULL"))
 
 
 def _log_runs(warehouse: Warehouse, job_name: str, runs: DataFrame) -> None:
@@ -34,49 +41,68 @@ def _log_runs(warehouse: Warehouse, job_name: str, runs: DataFrame) -> None:
 
 
 def log_rejects(warehouse: Warehouse) -> None:
-    """Add the staged runs' bad records to the reject log. A run is never logged twice."""
-    _store_rejects(warehouse, _classify(warehouse, warehouse["employee_feed"]))
+    """Append the bad staged records to the reject log, but none that it has already."""
+    _log_rejects(warehouse, records.narrowed(classify(warehouse, warehouse["employee_feed"])))
 
 
 def account_for_runs(warehouse: Warehouse) -> DataFrame:
-    """Count what became of each staged run's rows, enter that in the run log and return it."""
-    runs = materialize(records.account_for_runs(_classify(warehouse, warehouse["employee_feed"])))
-    _log_runs(warehouse, ACCOUNTING_JOB, runs)
+    """Count what became of each staged run's rows, and return that.
+
+    Runs that the run log does not know, such as imported ones, are entered as employee loads.
+    """
+    runs = materialize(records.account_for_runs(classify(warehouse, warehouse["employee_feed"])))
+    unlogged = runs.join(warehouse["run_log"], "run_id", "left_anti")
+    _log_runs(warehouse, EMPLOYEE_FEED.job_name, unlogged)
     return runs
 
 
 def transform_staged_runs(warehouse: Warehouse) -> None:
-    """Apply the staged runs that are not processed yet, each replacing the months it delivers.
+    """Apply the staged runs that are not applied yet, each replacing the months it delivers.
 
-    Runs are marked as processed last, so a stop in between only makes them apply again.
+    A run that is staged late leaves alone the months that a higher run has already delivered.
+    Runs are marked as applied last, so a stop in between only makes them apply again.
     """
-    processed = warehouse["run_log"].where(F.col("job_name") == TRANSFORM_JOB)
+    applied = warehouse["applied_runs"]
     staged = warehouse["employee_feed"].where("run_id IS NOT NULL")
-    classified = _classify(warehouse, staged.join(processed, "run_id", "left_anti"))
+    classified = _classify_once(warehouse, staged.join(applied, "run_id", "left_anti"))
     runs = materialize(records.run_coverage(classified))
-    winners = records.winners_of_last_runs(classified, runs)
+    coverage = applied.unionByName(runs.select(applied.columns))
+    winners = records.winners_of_last_runs(classified, coverage)
     run_together(
         warehouse.spark,
-        lambda: _store_rejects(warehouse, classified),
+        lambda: _log_rejects(warehouse, classified),
         lambda: warehouse.table("employee_facts").replace_partitions(winners),
     )
     _log_runs(warehouse, TRANSFORM_JOB, runs)
+    warehouse.table("applied_runs").append(runs)
 
 
 def merge_corrections(warehouse: Warehouse) -> None:
     """Upsert the latest staged record of each key into the employee facts, deleting nothing.
 
-    Only the months named in staging are rewritten; ``last_change`` says what became of their rows.
+    Only months with such a record are rewritten; ``last_change`` says what became of their rows.
     """
-    staged, facts = warehouse["employee_feed"], warehouse.table("employee_facts")
-    months = facts.partitions_of(records.staged_months(staged))
-    classified = _classify(warehouse, staged)
+    classified = _classify_once(warehouse, warehouse["employee_feed"])
+    run_together(
+        warehouse.spark,
+        lambda: _log_rejects(warehouse, classified),
+        lambda: _merge(warehouse, classified),
+    )
+
+
+def recover_kpis(warehouse: Warehouse, kpi_ids: Collection[int]) -> list[int]:
+    """:func:`merge_corrections` for the records of some KPIs only; return their months."""
+    accepted = records.accepted(classify(warehouse, warehouse["employee_feed"]))
+    wanted = accepted.where(F.col("kpi_id").isin(list(kpi_ids)))
+    return _merge(warehouse, materialize_as_table(records.narrowed(wanted)))
+
+
+def _merge(warehouse: Warehouse, classified: DataFrame) -> list[int]:
+    facts = warehouse.table("employee_facts")
+    months = facts.partitions_of(records.accepted(classified))
     winners = facts.conform(records.employee_winners(classified, carried=["run_id"]))
     merged = merge_tracking_change(
         facts.read_partitions(months), winners, EMPLOYEE_FACT_KEY, EMPLOYEE_FACT_VALUES
     )
-    run_together(
-        warehouse.spark,
-        lambda: _store_rejects(warehouse, classified),
-        lambda: facts.replace_partitions(merged.withColumn("last_change", F.col("change"))),
-    )
+    facts.replace_partitions(merged.withColumn("last_change", F.col("change")))
+    return months

@@ -5,7 +5,6 @@ from datetime import datetime
 
 from tallyhouse.jobs.loading import DEFAULT_OPTIONS, Load, LoadOptions, load_employee_feed
 from tallyhouse.jobs.mailing import Mailing, send_scheduled_reports
-from tallyhouse.jobs.rollups import rebuild_rollup
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -17,9 +16,7 @@ def load_month(
 
     Other months keep their department figures, even where late records changed their facts.
     """
-    load = load_employee_feed(warehouse, inbox, replace(options, month=month, roll_up=False))
-    rebuild_rollup(warehouse, [month])
-    return load
+    return load_employee_feed(warehouse, inbox, replace(options, month=month, roll_up=[month]))
 
 
 def close_month(
@@ -27,9 +24,7 @@ def close_month(
 ) -> tuple[Load, Mailing]:
     """Load the inbox, roll up all months, then mail the latest valid month from the new figures.
 
-    The load can change which month is valid, so the month is chosen only afterwards. Its own
-    roll-up is left out, as the full one follows.
+    The load can change which month is valid, so the month is chosen only afterwards.
     """
-    load = load_employee_feed(warehouse, inbox, replace(options, roll_up=False))
-    rebuild_rollup(warehouse)
+    load = load_employee_feed(warehouse, inbox, replace(options, roll_up="all"))
     return load, send_scheduled_reports(warehouse, now)

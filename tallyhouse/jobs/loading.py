@@ -4,16 +4,18 @@ A content counts as loaded only once it is in the ledger, so the files of a run
 are simply loaded again by the next one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.periods import wall_clock
+from tallyhouse.jobs.backfill import classify
 from tallyhouse.jobs.rollups import rebuild_rollup, store_department_facts
-from tallyhouse.jobs.runs import Run, logged_run
+from tallyhouse.jobs.runs import Run, logged_run, utc_now
 from tallyhouse.jobs.targets import upsert_targets
 from tallyhouse.model import EMPLOYEE_FACT_KEY
 from tallyhouse.operators import documents, records
@@ -28,8 +30,10 @@ from tallyhouse.operators.documents import (
     Feed,
 )
 from tallyhouse.operators.keyed import merge_latest
+from tallyhouse.operators.ordering import next_id
+from tallyhouse.operators.resolving import departments_with_aliases
 from tallyhouse.operators.targets import with_effective_targets
-from tallyhouse.runtime import materialize, run_together
+from tallyhouse.runtime import materialize, materialize_as_table, run_together
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -49,7 +53,8 @@ class LoadOptions:
         reload: Load files even if the ledger knows their content, as after a purge.
         by_key: Merge employee records by key, the latest file winning. By default a run replaces
             every month that it has an accepted record for, the last file name winning.
-        roll_up: Rebuild the department figures of the loaded months.
+        roll_up: The months whose department figures an employee load rebuilds: the ``"loaded"``
+            ones or, whether or not there are new files, some others or ``"all"``.
         triggered_by: Who asked, for the run log.
         on_step: Called with the name of each finished step.
     """
@@ -59,7 +64,7 @@ class LoadOptions:
     require_files: bool = True
     reload: bool = False
     by_key: bool = False
-    roll_up: bool = True
+    roll_up: Literal["loaded", "all"] | Collection[int] = "loaded"
     triggered_by: str | None = None
     on_step: Callable[[str], None] | None = None
 
@@ -76,9 +81,6 @@ class Load:
     files: DataFrame
 
 
-Transform = Callable[[Run, DataFrame], None]
-
-
 def load_employee_feed(
     warehouse: Warehouse, inbox: Inbox, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Load:
@@ -86,27 +88,55 @@ def load_employee_feed(
     return load_employee_files(warehouse, inbox.files(EMPLOYEE_FEED.name, options.month), options)
 
 
-def load_employee_files(warehouse: Warehouse, files: DataFrame, options: LoadOptions) -> Load:
+def load_employee_files(warehouse: Warehouse, found: DataFrame, options: LoadOptions) -> Load:
     """:func:`load_employee_feed` for files that are already at hand, such as a stream's batch."""
-    transform = partial(_apply_employee_records, options=options)
-    return _load(warehouse, files, EMPLOYEE_FEED, transform, options)
+    with _logged(warehouse, EMPLOYEE_FEED.job_name, options) as run:
+        parsed, files = _inspect(run, found, EMPLOYEE_FEED, options)
+        months = []
+        if _has_work(run):
+            staged = _stage(run, parsed, files, EMPLOYEE_FEED, options)
+            months = _apply_employee_records(run, staged, options)
+        rolled_up = months if options.roll_up == "loaded" else options.roll_up
+        if rolled_up:
+            with run.step("rollup"):
+                rebuild_rollup(warehouse, None if rolled_up == "all" else rolled_up)
+        if _has_work(run):
+            _enter_in_ledger(run, files)
+    return Load(run.run_id, run.counts, files)
 
 
 def load_department_feed(
     warehouse: Warehouse, inbox: Inbox, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Load:
     """Load new department files into department facts and targets, replacing whole months."""
-    files = inbox.files(DEPARTMENT_FEED.name, options.month)
-    return _load(warehouse, files, DEPARTMENT_FEED, _apply_department_records, options)
+    found = inbox.files(DEPARTMENT_FEED.name, options.month)
+    with _logged(warehouse, DEPARTMENT_FEED.job_name, options) as run:
+        parsed, files = _inspect(run, found, DEPARTMENT_FEED, options)
+        if _has_work(run):
+            _stage(run, parsed, files, DEPARTMENT_FEED, options)
+            _apply_department_records(run, run.run_id)
+            _enter_in_ledger(run, files)
+    return Load(run.run_id, run.counts, files)
+
+
+def reprocess_department_run(warehouse: Warehouse, staged_run: int) -> dict[str, int]:
+    """Transform a staged department run again, as after adding aliases; return its row counts.
+
+    No file is read. All of the run's records compete afresh and replace their months, whatever
+    later runs put there. The facts keep its id; what is still rejected is logged under a new run.
+    """
+    with logged_run(warehouse, "reprocess_department_run") as run:
+        _apply_department_records(run, staged_run)
+    return run.counts
 
 
 def stage_feed(
     warehouse: Warehouse, inbox: Inbox, feed: Feed, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Load:
     """Only stage the new files' records, for inspection. A later load still finds them new."""
-    with _logged(warehouse, f"stage_{feed.job_name}", options) as run:
+    with _logged(warehouse, f"stage_{feed.name}_feed", options) as run:
         parsed, files = _inspect(run, inbox.files(feed.name, options.month), feed, options)
-        _stage(run, parsed, files, feed)
+        _stage(run, parsed, files, feed, options)
     return Load(run.run_id, run.counts, files)
 
 
@@ -126,28 +156,27 @@ def _logged(
     return logged_run(warehouse, job_name, options.month, options.triggered_by, options.on_step)
 
 
-def _load(
-    warehouse: Warehouse, found: DataFrame, feed: Feed, transform: Transform, options: LoadOptions
-) -> Load:
-    with _logged(warehouse, feed.job_name, options) as run:
-        parsed, files = _inspect(run, found, feed, options)
-        # A repeated attempt goes through every step, to overwrite what the earlier one left.
-        if run.counts["files_loaded"] or run.attempt > 1:
-            transform(run, _stage(run, parsed, files, feed))
-            _enter_in_ledger(run, files)
-    return Load(run.run_id, run.counts, files)
+def _has_work(run: Run) -> bool:
+    """A repeated attempt goes through every step, to overwrite what the earlier one left."""
+    return run.counts["files_loaded"] > 0 or run.attempt > 1
+
+
+def _file_order(options: LoadOptions) -> tuple[str, ...]:
+    return BY_ARRIVAL if options.by_key else BY_NAME
 
 
 def _inspect(
     run: Run, found: DataFrame, feed: Feed, options: LoadOptions
 ) -> tuple[DataFrame, DataFrame]:
-    """Read every file once; return the parsed documents and each file's outcome."""
+    """Fingerprint every file and parse the unknown ones; return their records and all outcomes."""
     with run.step("inspect"):
         ledger = run.warehouse["file_ledger"].where(F.col("run_id") != run.run_id)
         ledger = ledger.limit(0) if options.reload else ledger
-        parsed = materialize(documents.read_documents(found, ledger, feed))
-        first_copy = BY_ARRIVAL if options.by_key else BY_NAME
-        files = materialize(documents.triage_files(parsed, first_copy))
+        checked = materialize(documents.check_ledger(found, ledger))
+        unknown = checked.where("NOT known")
+        worth_parsing = F.lit(False) if unknown.isEmpty() else documents.maybe_among(unknown)
+        parsed = materialize_as_table(documents.file_records(found.where(worth_parsing), feed))
+        files = materialize(documents.triage_files(checked, parsed, _file_order(options)))
         run.counts |= documents.count_outcomes(files).first().asDict()
         run.counts |= {"rows_rejected": 0, "rows_written": 0}
 
@@ -167,10 +196,20 @@ def _loaded(files: DataFrame) -> DataFrame:
     return files.where(F.col("outcome") == LOADED)
 
 
-def _stage(run: Run, parsed: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
+def _stage(
+    run: Run, parsed: DataFrame, files: DataFrame, feed: Feed, options: LoadOptions
+) -> DataFrame:
     with run.step("stage"):
-        new = parsed.join(_loaded(files), "file_path", "left_semi")
-        return run.store(feed.staging_table, documents.flatten_records(new, feed))
+        if feed is EMPLOYEE_FEED:
+            earlier = run.warehouse[feed.staging_table].where(
+                ~F.col("run_id").eqNullSafe(run.run_id)
+            )
+            rows = documents.numbered_records(
+                parsed, _loaded(files), _file_order(options), next_id(earlier, "stg_id")
+            ).withColumns({"source_name": F.col("file_path"), "loaded_at": wall_clock(utc_now())})
+        else:
+            rows = documents.records_of(parsed, _loaded(files).select("file_path"))
+        return run.store(feed.staging_table, rows)
 
 
 def _enter_in_ledger(run: Run, files: DataFrame) -> None:
@@ -193,17 +232,13 @@ def _split(run: Run, rejects: DataFrame, winners: DataFrame) -> tuple[DataFrame,
     return kept, sorted(months)
 
 
-def _apply_employee_records(run: Run, staged: DataFrame, options: LoadOptions) -> None:
+def _apply_employee_records(run: Run, staged: DataFrame, options: LoadOptions) -> list[int]:
+    """Store the rejects and facts of the run's own records, and return the months they change."""
     warehouse = run.warehouse
     with run.step("validate"):
-        classified = records.classify_employee_records(
-            staged, warehouse["employees"], warehouse["kpi_definitions"], calendar_span(warehouse)
-        )
-        order = records.ARRIVAL_ORDER if options.by_key else records.NAME_ORDER
-        winners = records.employee_winners(classified, order, ["modified_at", "run_id"])
-        winners, months = _split(run, records.rejected(classified), winners.drop("versions"))
-    if not months:
-        return
+        classified = classify(warehouse, staged.withColumnRenamed("source_name", "file_path"))
+        winners = records.employee_winners(classified, carried=[*BY_ARRIVAL, "run_id"])
+        winners, months = _split(run, records.rejected(classified), winners)
     with run.step("facts"):
         facts = warehouse.table("employee_facts")
         if options.by_key:
@@ -211,16 +246,18 @@ def _apply_employee_records(run: Run, staged: DataFrame, options: LoadOptions) -
             stored = facts.read_partitions(months)
             winners = merge_latest(stored, facts.conform(winners), EMPLOYEE_FACT_KEY, BY_ARRIVAL)
         facts.replace_partitions(winners)
-    if options.roll_up:
-        with run.step("rollup"):
-            rebuild_rollup(warehouse, months)
+        warehouse.table("applied_runs").append_entries([{"run_id": run.run_id, "months": months}])
+    return months
 
 
-def _apply_department_records(run: Run, staged: DataFrame) -> None:
+def _apply_department_records(run: Run, staged_run: int) -> None:
     warehouse = run.warehouse
     with run.step("validate"):
         classified = records.classify_department_records(
-            staged, warehouse["departments"], warehouse["kpi_definitions"], calendar_span(warehouse)
+            warehouse.table(DEPARTMENT_FEED.staging_table).read_partitions([staged_run]),
+            departments_with_aliases(warehouse),
+            warehouse["kpi_definitions"],
+            calendar_span(warehouse),
         )
         rejects = records.rejected(classified, records.DEPARTMENT_PAYLOAD)
         winners, months = _split(run, rejects, records.department_winners(classified))
@@ -228,6 +265,6 @@ def _apply_department_records(run: Run, staged: DataFrame) -> None:
         upsert_targets(warehouse, winners)
     with run.step("facts"):
         facts = with_effective_targets(winners, warehouse["kpi_targets"])
-        facts = facts.withColumn("run_id", F.lit(run.run_id))
+        facts = facts.withColumn("run_id", F.lit(staged_run))
         untouched = warehouse["department_facts"].where(~F.col("month_key").isin(months))
         store_department_facts(warehouse, untouched.unionByName(facts, allowMissingColumns=True))

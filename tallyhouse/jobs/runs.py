@@ -13,9 +13,10 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.model import FAILED, RUNNING, SUCCESS
-from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.operators.keyed import latest_per_key, union_all
 from tallyhouse.runtime import run_together
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -111,14 +112,22 @@ def logged_run(
 def _next_attempt(warehouse: Warehouse, job_name: str) -> tuple[int, int]:
     """The job's unfinished run again, or a new one.
 
-    New ids follow the clock, which keeps them above the ids on facts imported from elsewhere.
+    New ids follow the clock, but never fall behind the log or, on a job's first run, behind the ids
+    on rows that were imported from elsewhere.
     """
     order = ["run_id", "attempt", "finished_at"]
     latest = latest_per_key(warehouse["run_log"], ["job_name"], order).collect()
     last = next((entry for entry in latest if entry.job_name == job_name), None)
     if last is None or last.status == SUCCESS:
-        return max([int(time.time()), *(entry.run_id + 1 for entry in latest)]), 1
+        used = [entry.run_id for entry in latest] + ([] if last else _highest_stored_id(warehouse))
+        return max([int(time.time()), *(run_id + 1 for run_id in used)]), 1
     if last.status == RUNNING:
         ending = {"status": FAILED, "error_message": "never finished", "finished_at": utc_now()}
         warehouse.table("run_log").append_entries([last.asDict() | ending])
     return last.run_id, last.attempt + 1
+
+
+def _highest_stored_id(warehouse: Warehouse) -> list[int]:
+    tables = map(warehouse.table, ["employee_feed", "employee_facts", "department_facts"])
+    ids = [table.read().select("run_id") for table in tables if table.is_present()]
+    return [union_all(ids).agg(F.max("run_id")).first()[0] or 0] if ids else []

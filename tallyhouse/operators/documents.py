@@ -1,12 +1,16 @@
 """From JSON feed files to all-text records, so that no bad value can stop a load."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keyed import lookup, sealed
+from tallyhouse.functions.feed_json import read_records
+from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.ordering import with_running_total
+from tallyhouse.runtime import ship_library
 
 LOADED, SKIPPED, UNREADABLE = "LOADED", "SKIPPED", "UNREADABLE"
 
@@ -14,37 +18,32 @@ LOADED, SKIPPED, UNREADABLE = "LOADED", "SKIPPED", "UNREADABLE"
 BY_NAME = ("file_path",)
 BY_ARRIVAL = ("modified_at", "file_path")
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
-_SYNTAX_ONLY_SCHEMA = "values array<struct<period: string>>, fault string"
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# The size of the filter that keeps known files from being parsed: 128 KB, however many there are.
+_FILTER_WORDS = 1 << 14
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of feed: its inbox folder and the record member behind each staged column."""
+    """A kind of feed: its inbox folder, its table of raw records, and each column's member."""
 
     name: str
+    staging_table: str
     members: Mapping[str, str]
 
     @property
     def job_name(self) -> str:
         """What the run log calls this feed's loads."""
-        return f"{self.name}_feed"
+        return f"{self.name.upper()}_FEED"
 
     @property
-    def staging_table(self) -> str:
-        """The table that holds this feed's raw records."""
-        return f"staged_{self.name}_records"
+    def fact_table(self) -> str:
+        """The table that this feed's records end up in."""
+        return f"{self.name}_facts"
 
 
 EMPLOYEE_FEED = Feed(
     "employee",
+    "employee_feed",
     {
         "employee_code_text": "employeeCode",
         "employee_name_text": "employeeName",
@@ -58,6 +57,7 @@ EMPLOYEE_FEED = Feed(
 )
 DEPARTMENT_FEED = Feed(
     "department",
+    "staged_department_records",
     {
         "kpi_code_text": "metricCode",
         "department_text": "department",
@@ -69,7 +69,7 @@ DEPARTMENT_FEED = Feed(
 )
 
 # For counting the records of any feed without reading their values.
-ANY_FEED = Feed("", {})
+ANY_FEED = Feed("", "", {})
 
 
 def fingerprint_files(files: DataFrame) -> DataFrame:
@@ -78,84 +78,89 @@ def fingerprint_files(files: DataFrame) -> DataFrame:
     return files.withColumns({"file_hash": F.sha2("content", 256), "size_bytes": size})
 
 
-def parse_documents(fingerprinted: DataFrame, feed: Feed) -> DataFrame:
-    """Replace each file's ``content`` by its ``period`` and ``records``.
+def check_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each file's fingerprint and, if it is ``known`` to the ``ledger``, its ``record_count``.
 
-    A file is readable if it is one JSON object whose ``records`` or, failing that, ``metrics``
-    is an array of objects. Otherwise ``records`` is null.
+    The contents stay behind in the tasks that read them.
     """
-    enveloped = sealed(fingerprinted.withColumn("text", _envelope(feed)).drop("content"))
-    parsed = sealed(
-        enveloped.withColumn("json", F.from_json("text", _envelope_schema(feed), _STRICT_JSON))
-    )
-    document = F.get("json.values", 0)
-    records = F.coalesce(_objects(document["records"]), _objects(document["metrics"]))
-    read = {"period": document["period"], "records": F.when(_is_one_json_value(), records)}
-    return parsed.withColumns(read).drop("text", "json")
-
+    counts = ledger.groupBy("file_hash").agg(F.max("record_count").alias("record_count"))
+    checked = lookup(fingerprint_files(files).drop("content"), counts, "file_hash")
+    return checked.withColumn("known", F.isnotnull("record_count"))
 
-def read_documents(files: DataFrame, ledger: DataFrame, feed: Feed) -> DataFrame:
-    """Fingerprint and parse ``files``, adding a ``record_count`` that is null if unreadable.
 
-    Content that is in the ``ledger`` is marked ``known`` and is not parsed again.
-    """
-    counts = ledger.groupBy("file_hash").agg(F.max("record_count").alias("record_count"))
-    known = F.isnotnull("record_count")
-    unseen = lookup(fingerprint_files(files), counts, "file_hash").withColumns(
-        {"known": known, "content": F.when(~known, F.col("content"))}
+def maybe_among(files: DataFrame) -> Column:
+    """A Bloom filter on ``file_path``: true for all of ``files``, and for few others."""
+    slot = F.xxhash64("file_path")
+    word, bit = F.pmod(F.shiftright(slot, 6), F.lit(_FILTER_WORDS)), F.pmod(slot, F.lit(64))
+    marks = files.groupBy(word).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
     )
-    record_count = F.coalesce("record_count", F.array_size("records"))
-    return parse_documents(unseen, feed).withColumn("record_count", record_count)
+    bitmap = bytearray(8 * _FILTER_WORDS)
+    for at, bits in marks.collect():
+        bitmap[8 * at : 8 * at + 8] = bits.to_bytes(8, "little", signed=True)
+    byte = F.substring(F.lit(bytes(bitmap)), 8 * word + F.shiftright(bit, 3) + 1, F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
 
 
-def distinct_file_records(files: DataFrame, feed: Feed) -> DataFrame:
-    """The records of ``files`` without a ledger: of equal contents, only the first name is read."""
-    first = F.min_by(F.struct("file_path", "modified_at", "content"), "file_path").alias("first")
-    originals = fingerprint_files(files).groupBy("file_hash").agg(first)
-    return flatten_records(parse_documents(originals.select("file_hash", "first.*"), feed), feed)
+def file_records(files: DataFrame, feed: Feed) -> DataFrame:
+    """One row per record of each readable file, with ``line_no`` and the file's ``record_count``.
+
+    Line 0 stands for the file itself, so that one with an empty array is seen to be readable.
+    """
+    members = list(feed.members.values())
+    names = ["file_path", "modified_at", "record_count", "line_no", "month_text", *feed.members]
+    types = ["string", "timestamp_ntz", "bigint", "bigint", *["string"] * (1 + len(members))]
 
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, time, content in zip(*batch.columns):
+                if (texts := read_records(content.as_py(), members)) is not None:
+                    count = len(texts[0])
+                    file = [pa.repeat(value, count + 1) for value in (path, time, count)]
+                    lines = [pa.concat_arrays([pa.nulls(1, pa.string()), text]) for text in texts]
+                    yield pa.record_batch([*file, pa.array(range(count + 1)), *lines], names)
 
-def _envelope(feed: Feed) -> Column:
-    """The file's text, prepared so that Spark's JSON reader takes it literally.
+    ship_library(files.sparkSession)
+    columns = ", ".join(map(" ".join, zip(names, types)))
+    rows = files.select("file_path", "modified_at", "content").mapInArrow(parsed, columns)
+    return rows.withColumn("line_no", F.col("line_no").cast("int"))
 
-    Numbers are quoted, since the reader would rewrite ``12345678.90`` as ``1.23456789E7``. And as
-    it ignores whatever follows the first value, the text is put in an array ahead of a marker
-    with the file's hash, which comes second only if the file holds exactly one value.
-    """
-    text = F.col("content").cast("string")
-    text = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    members = "|".join(["period", *feed.members.values()])
-    # Looking for the number before checking the member's name rules out most quotes at once.
-    numeric_member = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{members})")\s*+:\s*+({_JSON_NUMBER})'
-    quoted = F.regexp_replace(text, numeric_member, '":"$1"')
-    return F.concat(F.lit('{"values":['), quoted, F.lit(',{"period":"'), "file_hash", F.lit('"}]}'))
 
+def first_copies(files: DataFrame) -> DataFrame:
+    """The first ``file_path`` of each distinct content."""
+    contents = fingerprint_files(files).groupBy("file_hash")
+    return contents.agg(F.min("file_path").alias("file_path")).select("file_path")
 
-def _envelope_schema(feed: Feed) -> str:
-    members = ", ".join(f"{member}: string" for member in ["period", *feed.members.values()])
-    records = f"array<struct<{members}>>"
-    document = f"struct<period: string, records: {records}, metrics: {records}>"
-    return f"values array<{document}>, fault string"
 
+def distinct_file_records(files: DataFrame, feed: Feed) -> DataFrame:
+    """The records of ``files`` without a ledger: of equal contents, only the first name counts."""
+    return records_of(file_records(files, feed), first_copies(files))
 
-def _is_one_json_value() -> Column:
-    """A fault may be a mere member of the wrong type, so a faulty text gets a syntax-only pass."""
-    syntax_only = F.from_json("text", _SYNTAX_ONLY_SCHEMA, _STRICT_JSON)
 
-    def ends_with_marker(reading: Column) -> Column:
-        marker = F.get(reading["values"], 1)["period"]
-        return reading["fault"].isNull() & (marker == F.col("file_hash"))
+def records_of(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """The records that :func:`file_records` found in ``files``, with the latter's columns."""
+    return parsed.where("line_no > 0").drop("record_count").join(files, "file_path")
 
-    return F.when(ends_with_marker(F.col("json")), True).otherwise(ends_with_marker(syntax_only))
 
+def numbered_records(
+    parsed: DataFrame, files: DataFrame, order: Sequence[str], first_id: int
+) -> DataFrame:
+    """:func:`records_of` with a ``stg_id`` that rises by the files' ``order`` and then by line.
 
-def _objects(array: Column) -> Column:
-    return F.when(F.forall(array, lambda element: element.isNotNull()), array)
+    Only the files are sorted, since each one's number of records is known.
+    """
+    totals = with_running_total(files, order, F.col("record_count"), "total")
+    starts = totals.selectExpr("file_path", f"total - record_count + {first_id - 1}L AS before")
+    return records_of(parsed, starts).withColumn("stg_id", F.expr("before + line_no"))
 
 
-def triage_files(documents: DataFrame, order: Sequence[str] = BY_NAME) -> DataFrame:
+def triage_files(
+    checked: DataFrame, parsed: DataFrame, order: Sequence[str] = BY_NAME
+) -> DataFrame:
     """Decide each file's ``outcome``: of equal new files, the first by ``order`` loads."""
-    files = documents.drop("period", "records")
+    counted = parsed.where("line_no = 0").selectExpr("file_path", "record_count AS parsed_count")
+    files = checked.join(counted, "file_path", "left")
+    files = files.withColumn("record_count", F.coalesce("record_count", "parsed_count"))
     new = files.where(~F.col("known") & F.isnotnull("record_count"))
     firsts = new.groupBy("file_hash").agg(F.min_by("file_path", F.struct(*order)).alias("first"))
     outcome = (
@@ -163,7 +168,8 @@ def triage_files(documents: DataFrame, order: Sequence[str] = BY_NAME) -> DataFr
         .when(F.col("file_path") == F.col("first"), LOADED)
         .otherwise(SKIPPED)
     )
-    return lookup(files, firsts, "file_hash").withColumn("outcome", outcome).drop("known", "first")
+    decided = lookup(files, firsts, "file_hash").withColumn("outcome", outcome)
+    return decided.drop("known", "first", "parsed_count")
 
 
 def count_outcomes(files: DataFrame) -> DataFrame:
@@ -176,17 +182,3 @@ def count_outcomes(files: DataFrame) -> DataFrame:
         ],
         F.zeroifnull(F.sum(F.when(outcome == LOADED, F.col("record_count")))).alias("rows_read"),
     )
-
-
-def flatten_records(documents: DataFrame, feed: Feed) -> DataFrame:
-    """One row per record. Its own period, which is how late values arrive, beats the file's."""
-    exploded = documents.select(
-        "file_path", "modified_at", "period", F.posexplode("records").alias("index", "record")
-    )
-    return exploded.select(
-        "file_path",
-        "modified_at",
-        (F.col("index") + 1).alias("line_no"),
-        F.coalesce("record.period", "period").alias("month_text"),
-        *[F.col(f"record.{member}").alias(column) for column, member in feed.members.items()],
-    )

@@ -10,12 +10,13 @@ from tallyhouse.functions.parsing import parse_date, parse_failed, parse_month,
 from tallyhouse.functions.periods import in_calendar
 from tallyhouse.functions.text import is_blank
 from tallyhouse.model import (
+    COMPLETION_STATUSES,
     DEFAULT_CALENDAR,
     DEPARTMENT_FACT_KEY,
     EMPLOYEE_FACT_KEY,
     EMPLOYEE_FACT_VALUES,
 )
-from tallyhouse.operators.documents import BY_ARRIVAL, BY_NAME
+from tallyhouse.operators.documents import BY_NAME
 from tallyhouse.operators.keyed import latest_per_key, sealed
 from tallyhouse.operators.resolving import (
     employee_index,
@@ -27,11 +28,16 @@ from tallyhouse.operators.resolving import (
 # Ways to tell which of two records came later.
 STAGING_ORDER = ("stg_id",)
 NAME_ORDER = (*BY_NAME, "line_no")
-ARRIVAL_ORDER = (*BY_ARRIVAL, "line_no")
 
 EMPLOYEE_NUMBERS = ("target", "actual")
 DEPARTMENT_NUMBERS = ("actual", "target", "numerator", "denominator")
 
+# What it takes, beside its key, to make a fact of an accepted employee record.
+_FACT_SOURCES = (
+    *("department_id", "direction", "is_checklist"),
+    *("target_text", "actual_text", "status_text", "completed_date_text"),
+)
+
 # The members of a reject's payload, in order, and the staged columns that they quote.
 EMPLOYEE_PAYLOAD = {
     "Month": "month_text",
@@ -136,9 +142,19 @@ def accepted(classified: DataFrame) -> DataFrame:
 
 def rejected(classified: DataFrame, payload: Mapping[str, str] = EMPLOYEE_PAYLOAD) -> DataFrame:
     """The other records, each with its raw values as JSON in ``raw_payload``."""
+    return classified.where("reject_reason IS NOT NULL").withColumn("raw_payload", _json(payload))
+
+
+def _json(payload: Mapping[str, str]) -> Column:
     members = [F.coalesce(text, F.lit("")).alias(member) for member, text in payload.items()]
-    rejects = classified.where("reject_reason IS NOT NULL")
-    return rejects.withColumn("raw_payload", F.to_json(F.struct(*members)))
+    return F.to_json(F.struct(*members))
+
+
+def narrowed(classified: DataFrame) -> DataFrame:
+    """Employee records with only what makes a fact, or with the ``raw_payload`` of a reject."""
+    payload = F.when(F.isnotnull("reject_reason"), _json(EMPLOYEE_PAYLOAD)).alias("raw_payload")
+    origin = ["stg_id", "run_id", "line_no"]
+    return classified.select(*origin, *EMPLOYEE_FACT_KEY, *_FACT_SOURCES, "reject_reason", payload)
 
 
 def employee_winners(
@@ -149,10 +165,7 @@ def employee_winners(
     Rejection comes first, so that a later bad record never hides a good one.
     """
     origin = dict.fromkeys([*order, *carried])
-    texts = ["target_text", "actual_text", "status_text", "completed_date_text"]
-    candidates = accepted(classified).select(
-        *EMPLOYEE_FACT_KEY, "department_id", "direction", "is_checklist", *texts, *origin
-    )
+    candidates = accepted(classified).select(*EMPLOYEE_FACT_KEY, *_FACT_SOURCES, *origin)
     return (
         with_figures(latest_per_key(candidates, EMPLOYEE_FACT_KEY, order))
         .withColumn("completed_date", parse_date("completed_date_text"))
@@ -160,6 +173,24 @@ def employee_winners(
     )
 
 
+def latest_statuses(classified: DataFrame) -> DataFrame:
+    """Of :func:`employee_winners`, only the department, the status and the ``stg_id``.
+
+    The status travels as a number, so that Spark can aggregate by hashing instead of sorting.
+    """
+    statuses = F.lit(list(COMPLETION_STATUSES))
+    number = F.array_position(statuses, F.col("completion_status")).cast("int")
+    numbered = sealed(
+        with_figures(accepted(classified)).select(
+            *EMPLOYEE_FACT_KEY, "department_id", "stg_id", number.alias("number")
+        )
+    )
+    return numbered.groupBy(*EMPLOYEE_FACT_KEY, "department_id").agg(
+        F.element_at(statuses, F.max_by("number", "stg_id")).alias("completion_status"),
+        F.max("stg_id").alias("stg_id"),
+    )
+
+
 def department_winners(classified: DataFrame) -> DataFrame:
     """The last accepted record per month, KPI and department, by file name and line."""
     candidates = accepted(classified).select(*DEPARTMENT_FACT_KEY, *DEPARTMENT_NUMBERS, *NAME_ORDER)

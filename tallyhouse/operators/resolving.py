@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import normal_form
-from tallyhouse.model import COMPANY_ID, UNKNOWN_ID
+from tallyhouse.model import COMPANY_ID, UNKNOWN_ID, Tables
 from tallyhouse.operators.keyed import lookup, union_all
 from tallyhouse.operators.ordering import with_position
 
@@ -41,6 +41,19 @@ def employee_index(employees: DataFrame) -> DataFrame:
     return _code_then_alias(employees, "employee_code", ["employee_id", "department_id"])
 
 
+def departments_with_aliases(tables: Tables) -> DataFrame:
+    """The departments, with the spellings of the alias table, if there is one, among their own."""
+    departments = tables["departments"]
+    if "department_aliases" not in tables:
+        return departments
+    stored = tables["department_aliases"].groupBy("department_id")
+    joined = departments.join(
+        stored.agg(F.collect_set("alias_text").alias("more")), "department_id", "left"
+    )
+    aliases = F.coalesce(F.array_union("aliases", "more"), "aliases")
+    return joined.withColumn("aliases", aliases).drop("more")
+
+
 def department_index(departments: DataFrame) -> DataFrame:
     """Departments by code and then by alias."""
     return _code_then_alias(departments, "department_code", ["department_id"])

@@ -79,3 +79,10 @@ def number_text(value: str, decimal_places: str) -> str:
         || format('{{:,}}', {size} // {one})
         || CASE WHEN {places} = 0 THEN ''
             ELSE '.' || lpad(({size} % {one})::VARCHAR, {places}, '0') END)"""
+
+
+def instead_of(table: str, replacement: str, statement: str) -> str:
+    """``statement`` with the rows of ``replacement`` wherever it reads ``table``."""
+    return f"""
+    WITH other_{table} AS MATERIALIZED ({replacement})
+    FROM (WITH {table} AS (FROM other_{table}) FROM ({statement}))"""

@@ -1,5 +1,7 @@
 """The jobs that load, correct and remove facts, rehearsed on copies."""
 
+import logging
+from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
@@ -7,21 +9,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import backfill, closing, loading, retention, runs
-from tallyhouse.model import EMPLOYEE_FACT_VALUES, SUCCESS
+from tallyhouse.jobs import backfill, closing, loading, registries, retention, runs
+from tallyhouse.model import (
+    COMPLETION_KPI,
+    DEPARTMENT_FACT_KEY,
+    DEPARTMENT_FACT_VALUES,
+    DERIVED_VALUES,
+    EMPLOYEE_FACT_VALUES,
+    SUCCESS,
+)
 from tallyhouse.operators.documents import DEPARTMENT_FEED, EMPLOYEE_FEED, Feed
-from tallyhouse.operators.keyed import union_all
+from tallyhouse.operators.keyed import merge_tracking_change, union_all
 from tallyhouse.operators.ordering import top
 from tallyhouse.operators.quality import table_counts
 from tallyhouse.plans.defaults import FIRST_POLL, MONTH, NOW, PER_EMPLOYEE_FACT, REPLAY
 from tallyhouse.plans.rollups import stored_department_facts
-from tallyhouse.runtime import run_together
+from tallyhouse.runtime import literal_rows, materialize, run_together
 from tallyhouse.sources.archive import ArchiveInbox
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 EMPLOYEE_FACT = [*PER_EMPLOYEE_FACT, *EMPLOYEE_FACT_VALUES]
+DEPARTMENT_TABLES = ("department_facts", "kpi_targets")
+
+# The KPIs that are onboarded by default, with the codes that the feed has for them.
+NEW_KPIS = {"SURVEY_SCORE": "M_SURVEY", "DESK_AUDITS": "M_DESK"}
 
 
 def rehearsal(
@@ -30,11 +45,14 @@ def rehearsal(
     feed: Feed = EMPLOYEE_FEED,
     copied: tuple[str, ...] = retention.FACT_TABLES,
 ) -> tuple[Warehouse, Inbox]:
-    """A sandbox with its own ``copied`` tables, and a folder with the archived files of a feed."""
+    """A sandbox with its own ``copied`` tables, and a folder with the archived files of a feed.
+
+    Staging starts empty unless it is copied.
+    """
     tables = Snapshot(spark, data_dir)
     warehouse, inbox = run_together(
         spark,
-        lambda: Warehouse.sandbox(tables, *copied),
+        lambda: Warehouse.sandbox(tables, *copied, empty={feed.staging_table} - set(copied)),
         lambda: ArchiveInbox(tables).restored(feed.name),
     )
     return warehouse, inbox
@@ -112,12 +130,51 @@ def merge_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_department_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the department files, and return the department facts."""
-    copied = ("department_facts", "kpi_targets")
-    warehouse, inbox = rehearsal(spark, data_dir, DEPARTMENT_FEED, copied)
+    warehouse, inbox = rehearsal(spark, data_dir, DEPARTMENT_FEED, DEPARTMENT_TABLES)
     loading.load_department_feed(warehouse, inbox, REPLAY)
     return stored_department_facts(warehouse)
 
 
+def reprocess_staged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the department files, add aliases and transform the staged records again.
+
+    Returns the department facts with what the second pass did to each.
+    """
+    warehouse, inbox = rehearsal(spark, data_dir, DEPARTMENT_FEED, DEPARTMENT_TABLES)
+    load = loading.load_department_feed(warehouse, inbox, REPLAY)
+    before = materialize(stored_department_facts(warehouse))
+    registries.build_aliases(warehouse)
+    log.info("transformed again: %s", loading.reprocess_department_run(warehouse, load.run_id))
+    after = stored_department_facts(warehouse)
+    compared = merge_tracking_change(before, after, DEPARTMENT_FACT_KEY, DEPARTMENT_FACT_VALUES)
+    still_stored = compared.where("change != 'KEPT'").replace("UNCHANGED", "KEPT", "change")
+    return still_stored.select(*after.columns, "change")
+
+
+def onboard_kpis(
+    spark: SparkSession, data_dir: str, source_codes: Mapping[str, str] = NEW_KPIS
+) -> DataFrame:
+    """Bring employee KPIs for which higher is better into use, with their staged history.
+
+    Returns the department facts of those KPIs and of the completion KPI.
+    """
+    tables = Snapshot(spark, data_dir)
+    warehouse = Warehouse.sandbox(tables, "kpi_definitions", *retention.FACT_TABLES)
+    kind = {"kpi_scope": "EMPLOYEE", "direction": "H", "is_checklist": False}
+    named = [
+        kind | {"kpi_code": kpi, "source_metric_code": fed} for kpi, fed in source_codes.items()
+    ]
+    columns = """kpi_code string, source_metric_code string, kpi_scope string, direction string,
+        is_checklist boolean"""
+    registries.onboard_kpis(warehouse, literal_rows(spark, named, columns))
+    shown = warehouse["kpi_definitions"].where(
+        F.col("kpi_code").isin(*source_codes, COMPLETION_KPI)
+    )
+    figures = ["actual", "target", "numerator", "denominator", *DERIVED_VALUES]
+    facts = warehouse["department_facts"].join(shown, "kpi_id")
+    return facts.select("month_key", "kpi_code", "department_id", *figures)
+
+
 def month_end_close(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Load, roll up and mail in one go, and return each active recipient's decision."""
     warehouse, inbox = rehearsal(spark, data_dir, copied=(*retention.FACT_TABLES, "delivery_log"))

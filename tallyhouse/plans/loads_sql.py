@@ -1,7 +1,9 @@
 """What the loading plans leave in the warehouse, in DuckDB's SQL."""
 
+from tallyhouse.plans.expressions_sql import instead_of
 from tallyhouse.plans.mailing_sql import scheduled_decisions
 from tallyhouse.plans.monitoring_sql import latest_month
+from tallyhouse.plans.registries_sql import BUILD_ALIASES_SQL
 from tallyhouse.plans.rollups_sql import (
     FIGURES,
     UPSERT_TARGETS_SQL,
@@ -13,6 +15,7 @@ from tallyhouse.plans.staging_sql import (
     CLASSIFIED_STAGING_SQL,
     DEPARTMENT_WINNERS_SQL,
     DOCUMENTS_SQL,
+    LATEST_WINS_SQL,
     classified,
     file_records,
 )
@@ -84,6 +87,47 @@ SELECT {FIGURES} FROM winners
 UNION ALL SELECT {FIGURES} FROM department_facts ANTI JOIN winners USING (month_key)
 """)
 
+_ALIASED_DEPARTMENTS = f"""
+SELECT department_id, department_code, built AS aliases FROM departments LEFT JOIN (
+    SELECT department_id, list(alias_text) AS built FROM ({BUILD_ALIASES_SQL}) GROUP BY ALL
+) USING (department_id)
+"""
+_SECOND_PASS = instead_of("departments", _ALIASED_DEPARTMENTS, LOAD_DEPARTMENT_FEED_SQL)
+_VALUES = "({0}.actual, {0}.target, {0}.baseline, {0}.numerator, {0}.denominator)"
+
+REPROCESS_STAGED_FEED_SQL = f"""
+SELECT b.*, CASE WHEN a.kpi_id IS NULL THEN 'INSERTED'
+    WHEN {_VALUES.format("a")} IS DISTINCT FROM {_VALUES.format("b")} THEN 'UPDATED'
+    ELSE 'KEPT' END AS change
+FROM ({instead_of("kpi_targets", UPSERT_TARGETS_SQL, _SECOND_PASS)}) b
+LEFT JOIN ({LOAD_DEPARTMENT_FEED_SQL}) a USING (month_key, kpi_id, department_id)
+"""
+
+_ONBOARDED_KPIS = """
+SELECT coalesce(kpi_id, 1000000 + number) AS kpi_id, kpi_code, code AS source_metric_code,
+    true AS is_active, 'EMPLOYEE' AS kpi_scope, 'H' AS direction, false AS is_checklist, number
+FROM (VALUES (1, 'SURVEY_SCORE', 'M_SURVEY'), (2, 'DESK_AUDITS', 'M_DESK'))
+    AS given(number, kpi_code, code)
+LEFT JOIN kpi_definitions USING (kpi_code)
+UNION ALL BY NAME FROM kpi_definitions WHERE kpi_code NOT IN ('SURVEY_SCORE', 'DESK_AUDITS')
+"""
+_RECOVERED_MONTHS = f"""
+WITH recovered AS (
+    SELECT {FACT} FROM ({LATEST_WINS_SQL}) JOIN kpi_definitions USING (kpi_id) WHERE number > 0)
+FROM recovered UNION ALL
+SELECT {FACT} FROM employee_facts ANTI JOIN recovered USING (month_key, employee_id, kpi_id)
+WHERE month_key IN (SELECT month_key FROM recovered)
+"""
+
+ONBOARD_KPIS_SQL = instead_of(
+    "kpi_definitions",
+    _ONBOARDED_KPIS,
+    f"""SELECT month_key, kpi_code, department_id, actual, target, numerator, denominator,
+        previous_value, status_flag
+    FROM ({after_rollup(_RECOVERED_MONTHS)}) JOIN kpi_definitions USING (kpi_id)
+    WHERE number > 0 OR kpi_code = 'DEPT_KPI_COMPLETION'""",
+)
+
 MONTH_END_CLOSE_SQL = f"""
 WITH loaded_facts AS ({LOAD_EMPLOYEE_FEED_SQL})
 SELECT subscription_id, month_key, kpi_rows, red_rows, decision

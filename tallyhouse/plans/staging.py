@@ -10,6 +10,7 @@ from tallyhouse.jobs import backfill, loading
 from tallyhouse.model import EMPLOYEE_FACT_VALUES, Tables
 from tallyhouse.operators import documents, months, records, resolving
 from tallyhouse.operators.calendar import calendar_span
+from tallyhouse.operators.resolving import departments_with_aliases
 from tallyhouse.plans.defaults import FIRST_POLL, PER_DEPARTMENT_FACT, PER_EMPLOYEE_FACT, REPLAY
 from tallyhouse.sources.archive import ArchiveInbox
 from tallyhouse.sources.snapshot import Snapshot
@@ -18,10 +19,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def classified_staging(tables: Tables) -> DataFrame:
     """The staged employee records, resolved and validated."""
-    staged = tables["employee_feed"]
-    return records.classify_employee_records(
-        staged, tables["employees"], tables["kpi_definitions"], calendar_span(tables)
-    )
+    return backfill.classify(tables, tables["employee_feed"])
 
 
 def classified_department_files(tables: Snapshot) -> DataFrame:
@@ -29,7 +27,7 @@ def classified_department_files(tables: Snapshot) -> DataFrame:
     feed = documents.DEPARTMENT_FEED
     staged = documents.distinct_file_records(ArchiveInbox(tables).files(feed.name), feed)
     return records.classify_department_records(
-        staged, tables["departments"], tables["kpi_definitions"], calendar_span(tables)
+        staged, departments_with_aliases(tables), tables["kpi_definitions"], calendar_span(tables)
     )
 
 
@@ -51,9 +49,10 @@ def feed_file_ledger(
 def stage_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the employee files into the all-text staging table."""
     tables, feed = Snapshot(spark, data_dir), documents.EMPLOYEE_FEED
-    warehouse = Warehouse.sandbox(tables)
+    warehouse = Warehouse.sandbox(tables, empty=[feed.staging_table])
     loading.stage_feed(warehouse, ArchiveInbox(tables), feed, REPLAY)
-    return warehouse[feed.staging_table].drop("modified_at", "run_id")
+    staged = warehouse[feed.staging_table]
+    return staged.selectExpr("source_name AS file_path", "line_no", "month_text", *feed.members)
 
 
 def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def resolve_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolving.resolve_feed_keys(
         tables["employee_feed"],
         tables["employees"],
-        tables["departments"],
+        departments_with_aliases(tables),
         tables["kpi_definitions"],
     ).select("stg_id", "employee_id", "department_id", "kpi_id")
 
@@ -84,7 +83,8 @@ def resolve_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_department_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every staged record a department from its free text, if only the unknown member."""
     tables = Snapshot(spark, data_dir)
-    resolved = resolving.resolve_department_lenient(tables["employee_feed"], tables["departments"])
+    departments = departments_with_aliases(tables)
+    resolved = resolving.resolve_department_lenient(tables["employee_feed"], departments)
     return resolved.select("stg_id", "department_id", "matched_by")
 
 
@@ -94,7 +94,7 @@ def unresolved_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolving.unresolved_spellings(
         tables["employee_feed"],
         tables["employees"],
-        tables["departments"],
+        departments_with_aliases(tables),
         tables["kpi_definitions"],
     )
 

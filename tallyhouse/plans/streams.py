@@ -12,14 +12,12 @@ from tallyhouse.streaming.feed import start_feed_stream
 from tallyhouse.streaming.limits import start_request_limit_stream
 
 
-def feed_stream(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the employee files into the facts, and return those with the file behind each."""
     warehouse, inbox = rehearsal(spark, data_dir)
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     with temporary_setting(spark, LISTING_TASKS_SETTING, listing_tasks):
-        start_feed_stream(warehouse, inbox, files_per_batch=files_per_batch).awaitTermination()
+        start_feed_stream(warehouse, inbox).awaitTermination()
     return warehouse["employee_facts"].select(*EMPLOYEE_FACT, "file_path")
 
 

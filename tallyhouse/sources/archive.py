@@ -1,22 +1,22 @@
 """Feed files that are kept as the rows of a table, from which a load can be replayed."""
 
-import os
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import UTC
-from pathlib import Path
+from functools import partial
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import wall_clock
-from tallyhouse.runtime import fresh_folder
-from tallyhouse.sources.files import mounted_path
+from tallyhouse.runtime import fresh_folder, ship_library
+from tallyhouse.sources.files import make_folder, on_executor, qualified
 from tallyhouse.sources.inbox import FileStream, FolderInbox, Inbox
 from tallyhouse.sources.snapshot import Snapshot
 
-# Paths that every file system can hold and that Spark does not take for hidden files.
-_PORTABLE_PATH = r"^([A-Za-z0-9][\w-]{0,99}/){0,8}[A-Za-z0-9][\w-]{0,199}\.[\w.-]{1,50}\z"
+# File systems allow names of 255 bytes at least.
+_NAME_CHARS = 200
 
 
 @dataclass(frozen=True)
@@ -27,41 +27,28 @@ class ArchiveInbox(Inbox):
 
     def files(self, folder: str = "", month: int | None = None) -> DataFrame:
         """The archived files below ``folder``."""
-        files = self._as_files(self.snapshot["feed_files"], folder)
-        if month is None:
-            return files
-        return files.where(F.substring_index("file_path", "/", -1).contains(str(month)))
+        return _of_month(self._as_files(self.snapshot["feed_files"], folder), month)
 
     def stream(self, folder: str, files_per_batch: int | None = None) -> FileStream:
         """The files below ``folder`` as the archive grows."""
         archived = self.snapshot.stream("feed_files", files_per_batch)
         return FileStream(archived, lambda batch: self._as_files(batch, folder))
 
-    def restored(self, folder: str = "") -> Inbox:
+    def restored(self, folder: str = "") -> "RestoredInbox":
         """The files below ``folder``, written by the executors into the shared folder.
 
-        The archive itself serves as the inbox where they cannot be restored faithfully: on
-        storage that is not mounted, or if a name or time is not one that a file can have.
+        It is an error if the folder then lacks any of them, as when it is not really shared.
         """
         spark = self.snapshot.spark
-        root = mounted_path(spark, fresh_folder(spark, "inbox"))
-        archived = self._below(self.snapshot["feed_files"], folder)
-        portable = F.col("file_path").rlike(_PORTABLE_PATH) & F.expr(
-            "year(modified_at) BETWEEN 1970 AND 2200 AND extract(SECOND FROM modified_at) % 1 = 0"
-        )
-        if root is None or not archived.where(~portable).isEmpty():
-            return self
-
-        def write(files: Iterable[Row]) -> None:
-            for file in files:
-                path = Path(root, file.file_path)
-                path.parent.mkdir(parents=True, exist_ok=True)
-                path.write_bytes(file.content.encode())
-                os.utime(path, (file.modified_at.replace(tzinfo=UTC).timestamp(),) * 2)
-
-        Path(root, folder).mkdir(parents=True)
-        archived.foreachPartition(write)
-        return FolderInbox(spark, f"file:{root}")
+        inbox = RestoredInbox(spark, fresh_folder(spark, "inbox"))
+        target = qualified(spark, f"{inbox.root}/{folder}")
+        make_folder(spark, target)
+        ship_library(spark)
+        counts = self.files(folder).mapInArrow(partial(_write_files, target), "files long")
+        written, found = counts.agg(F.sum("files")).first()[0] or 0, inbox.files(folder).count()
+        if found != written:
+            raise FileNotFoundError(f"{written} files were written to {target}, but it has {found}")
+        return inbox
 
     def _below(self, archived: DataFrame, folder: str) -> DataFrame:
         inside = archived.where(F.col("file_path").startswith(f"{folder}/" if folder else ""))
@@ -70,3 +57,59 @@ class ArchiveInbox(Inbox):
     def _as_files(self, archived: DataFrame, folder: str) -> DataFrame:
         files = self._below(archived, folder).where(F.col("file_path").endswith(".json"))
         return files.withColumn("content", F.col("content").cast("binary"))
+
+
+@dataclass(frozen=True)
+class RestoredInbox(FolderInbox):
+    """A folder of restored files, each of which has its original time and path in its name.
+
+    Object stores cannot backdate a file, and no file system takes every name. So the name is the
+    time in microseconds, ``_`` and the percent-encoded path with ``=`` for ``%``. A long one is cut
+    into nested folders. A stream finds all these files equally new and takes them in one batch.
+    """
+
+    def files(self, folder: str = "", month: int | None = None) -> DataFrame:
+        """The files below ``folder``. Those of other months are not opened."""
+        scan = self._scan(self.spark.read, folder)
+        if month is not None:
+            scan = scan.where(F.replace("_metadata.file_path", F.lit("/-")).contains(str(month)))
+        return _of_month(self._as_files(scan).unionByName(self._empty_files(folder)), month)
+
+    def stream(self, folder: str, files_per_batch: int | None = None) -> FileStream:
+        """The files below ``folder``."""
+        if files_per_batch is not None:
+            raise ValueError("restored files do not arrive in their original order")
+        return super().stream(folder)
+
+    def _as_files(self, scan: DataFrame) -> DataFrame:
+        name = F.replace(F.concat(F.lit("/"), self._path_below_root()), F.lit("/-"))
+        time, path = (F.regexp_extract(name, r"(?:^|/)t(-?\d+)_([^/]*)\.json$", n) for n in (1, 2))
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        files = scan.select(
+            F.url_decode(F.translate(path, "=", "%")).alias("file_path"),
+            F.timestamp_add("MICROSECOND", time.cast("long"), epoch).alias("modified_at"),
+            "content",
+        )
+        return self._in_span(files, "modified_at", wall_clock)
+
+
+def _of_month(files: DataFrame, month: int | None) -> DataFrame:
+    if month is None:
+        return files
+    return files.where(F.substring_index("file_path", "/", -1).contains(str(month)))
+
+
+def _write_files(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = on_executor(target)
+    for batch in batches:
+        times = batch["modified_at"].cast(pa.int64()).to_pylist()
+        file_paths = batch["file_path"].to_pylist()
+        for file_path, time, content in zip(file_paths, times, batch["content"], strict=True):
+            name = f"t{time}_{quote(file_path, safe='').replace('%', '=')}"
+            pieces = [name[at : at + _NAME_CHARS] for at in range(0, len(name), _NAME_CHARS)]
+            path = f"{folder}/{'/-'.join(pieces)}.json"
+            if len(pieces) > 1:
+                file_system.create_dir(path.rpartition("/")[0])
+            with file_system.open_output_stream(path, compression=None) as file:
+                file.write(content.as_buffer())
+        yield pa.record_batch({"files": [batch.num_rows]})

@@ -4,25 +4,37 @@ An inbox gives one row per JSON file: ``file_path`` below the inbox's root, ``mo
 and the bytes in ``content``. Executors read the files, and each file is one unit of work.
 """
 
+import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from fnmatch import fnmatchcase
+from functools import partial
 from typing import NamedTuple, Self
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.sources.files import exists, listed_files, qualified, without_scheme
+from tallyhouse.runtime import ship_library
+from tallyhouse.sources.files import exists, on_executor, qualified
 from tallyhouse.sources.snapshot import stream_options
 
+_LISTING_TASKS = 4
+
 
 class FileStream(NamedTuple):
-    """A streaming source, and the function that gives the inbox rows for one of its batches."""
+    """A streaming source, and the function that gives the inbox rows for one of its batches.
+
+    ``left_out`` are the files that are there at the start, but that the source never delivers.
+    """
 
     source: DataFrame
     files_of: Callable[[DataFrame], DataFrame]
+    left_out: DataFrame | None = None
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -63,36 +75,45 @@ class FolderInbox(Inbox):
     """A folder that source systems drop their files into, with a subfolder per feed.
 
     Spark ignores names that start with ``_`` or ``.``, so senders can use those while uploading.
+    It also passes over files of zero bytes. To report them, executors list the folder with
+    PyArrow; turn ``find_empty_files`` off for a file system that only Hadoop can reach.
     """
 
     spark: SparkSession
     root: str
+    find_empty_files: bool = True
 
     def files(self, folder: str = "", month: int | None = None) -> DataFrame:
         """The files below ``folder``. Those of other months or times are not opened."""
-        scan = self._scan(self.spark.read, folder, month)
-        return self._as_files(scan).unionByName(self._empty_files(scan))
+        pattern = "*.json" if month is None else f"*{month}*.json"
+        files = self._as_files(self._scan(self.spark.read, folder, pattern))
+        if self.find_empty_files:
+            files = files.unionByName(self._empty_files(folder, pattern))
+        return files
 
     def stream(self, folder: str, files_per_batch: int | None = None) -> FileStream:
         """The files below ``folder``, oldest first. A path is read once, even if it changes.
 
-        Spark cuts a batch anywhere among files of the same age. All of that age are added to it,
-        so that which of two simultaneous copies counts does not depend on the cut.
+        ``files_per_batch`` cuts the backlog anywhere among files of the same age. The backlog's
+        other files of that age are added to such a batch, so that which of two simultaneous
+        copies counts does not depend on the cut.
         """
+        backlog = self._scan(self.spark.read, folder) if files_per_batch else None
 
         def files_of(batch: DataFrame) -> DataFrame:
-            scan = self._scan(self.spark.read, folder)
-            if files_per_batch is not None:
-                newest = batch.agg(F.unix_micros(F.max("modificationTime"))).first()[0]
+            if backlog is not None:
+                age = F.unix_micros(F.max("modificationTime"))
+                newest, paths = batch.agg(age, F.collect_list("path")).first()
                 at_the_cut = F.col("modificationTime") == F.timestamp_micros(F.lit(newest or 0))
-                batch = batch.where(~at_the_cut).unionByName(scan.where(at_the_cut))
-            return self._as_files(batch).unionByName(self._empty_files(scan))
+                batch = batch.unionByName(backlog.where(at_the_cut & ~F.col("path").isin(paths)))
+            return self._as_files(batch)
 
         reader = self.spark.readStream.options(**stream_options(files_per_batch))
-        return FileStream(self._scan(reader, folder), files_of)
+        empty = self._empty_files(folder) if self.find_empty_files else None
+        return FileStream(self._scan(reader, folder), files_of, empty)
 
     def _scan(
-        self, reader: DataFrameReader | DataStreamReader, folder: str, month: int | None = None
+        self, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = "*.json"
     ) -> DataFrame:
         path = f"{self.root}/{folder}"
         if not exists(self.spark, path):
@@ -100,27 +121,48 @@ class FolderInbox(Inbox):
         return (
             reader.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("pathGlobFilter", "*.json" if month is None else f"*{month}*.json")
+            .option("pathGlobFilter", pattern)
             .option("recursiveFileLookup", "true")
             .load(path)
         )
 
-    def _file_path(self) -> Column:
-        prefix = qualified(self.spark, self.root).rstrip("/") + "/"
-        return F.substr("path", F.lit(len(prefix) + 1)).alias("file_path")
+    def _path_below_root(self) -> Column:
+        return F.substr("path", F.lit(len(qualified(self.spark, self.root).rstrip("/")) + 2))
 
     def _as_files(self, scan: DataFrame) -> DataFrame:
         timely = self._in_span(scan, "modificationTime", lambda at: F.lit(at.replace(tzinfo=UTC)))
         since_epoch = "make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001)"
         modified_at = F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch}")
-        return timely.select(self._file_path(), modified_at.alias("modified_at"), "content")
-
-    def _empty_files(self, scan: DataFrame) -> DataFrame:
-        """Spark lists files of zero bytes but gives no row for them. They come without a time."""
-        root = without_scheme(self.spark, self.root).rstrip("/")
-        encoded = F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B"))
-        file_path = F.substr(F.url_decode(encoded), F.lit(len(root) + 2))
-        listed = listed_files(scan).select(file_path.alias("file_path"))
-        return listed.join(scan.select(self._file_path()), "file_path", "left_anti").withColumns(
-            {"modified_at": F.lit(None).cast("timestamp_ntz"), "content": F.lit(b"")}
+        file_path = self._path_below_root().alias("file_path")
+        return timely.select(file_path, modified_at.alias("modified_at"), "content")
+
+    def _empty_files(self, folder: str, pattern: str = "*.json") -> DataFrame:
+        ship_library(self.spark)
+        tasks = min(self.spark.sparkContext.defaultParallelism, _LISTING_TASKS)
+        lister = partial(
+            _list_empty, qualified(self.spark, f"{self.root}/{folder}"), pattern, tasks
+        )
+        listed = self.spark.range(tasks, numPartitions=tasks).mapInArrow(
+            lister, "path string, ms long"
         )
+        time = F.timestamp_millis("ms").alias("modificationTime")
+        return self._as_files(listed.select("path", time, F.lit(b"").alias("content")))
+
+
+def _list_empty(
+    folder: str, pattern: str, tasks: int, numbers: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each task takes a share of the folder's entries, with everything below them."""
+    file_system, top = on_executor(folder)
+    for task in (number for batch in numbers for number in batch["id"].to_pylist()):
+        entries = file_system.get_file_info(FileSelector(top))
+        waiting = [entry for entry in entries if zlib.crc32(entry.path.encode()) % tasks == task]
+        while waiting:
+            entry = waiting.pop()
+            if entry.base_name.startswith(("_", ".")):
+                continue
+            if entry.type == FileType.Directory:
+                waiting += file_system.get_file_info(FileSelector(entry.path))
+            elif entry.size == 0 and fnmatchcase(entry.base_name, pattern):
+                path = folder + entry.path.removeprefix(top)
+                yield pa.record_batch({"path": [path], "ms": [entry.mtime_ns // 1_000_000]})

@@ -1,10 +1,11 @@
 """Loading feed files as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.loading import LoadOptions, load_employee_files
-from tallyhouse.operators.documents import EMPLOYEE_FEED
+from tallyhouse.operators.documents import EMPLOYEE_FEED, fingerprint_files
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import start_stream
@@ -22,9 +23,13 @@ def start_feed_stream(
     """Watch the inbox, merge employee records into the facts by key, and keep roll-ups current.
 
     Each batch is an ordinary logged load, so the ledger keeps a content from loading twice, under
-    another name or after a restart. A correction needs a new file name to be noticed.
+    another name or after a restart. A correction needs a new file name to be noticed. Files of
+    zero bytes are in no batch, and are reported as unreadable when the stream starts.
     """
     arrivals = inbox.stream(EMPLOYEE_FEED.name, files_per_batch)
+    if arrivals.left_out is not None:
+        empty = fingerprint_files(arrivals.left_out).withColumn("run_id", F.lit(None))
+        warehouse.table("unreadable_files").insert_missing(empty)
 
     def load(batch: DataFrame) -> None:
         load_employee_files(warehouse, arrivals.files_of(batch), options)

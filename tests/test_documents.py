@@ -2,17 +2,20 @@
 
 import hashlib
 import json
-from datetime import datetime
+import os
+import re
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators import documents
-from tallyhouse.operators.documents import BYTE_ORDER_MARK, EMPLOYEE_FEED
+from tallyhouse.operators.documents import EMPLOYEE_FEED
 from tallyhouse.plans.staging import stage_feed_records
+from tallyhouse.sources import archive as archives
 from tallyhouse.sources.archive import ArchiveInbox
 from tallyhouse.sources.inbox import FolderInbox
-from tests.support import NOW, drop_file, mistyped, snapshot_of, values
+from tests.support import BYTE_ORDER_MARK, NOW, drop_file, mistyped, snapshot_of, values
 
 # Made-up documents, most of them deliberately malformed.
 ODD_DOCUMENTS = [
@@ -52,16 +55,35 @@ ODD_DOCUMENTS = [
 ]
 
 
+def pieces_of(container: str) -> list[str]:
+    """The texts of a valid array's elements, or of an object's names and values in turn."""
+    pieces, depth, start = [], 0, 1
+    for token in re.finditer(r'"(?:[^"\\]|\\.)*"|[][{},:]', container):
+        depth += (token[0] in "[{") - (token[0] in "]}")
+        if depth == 0 or (depth == 1 and token[0] in ",:"):
+            pieces.append(container[start : token.start()].strip())
+            start = token.end()
+    return [piece for piece in pieces if piece]
+
+
 def read_by_hand(files: list[dict]) -> set[tuple]:
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
-    def parse(content: str, **hooks) -> tuple[dict, list[dict]]:
-        document = json.loads(content.removeprefix(BYTE_ORDER_MARK), parse_constant=refuse, **hooks)
-        arrays = map(document.get, ["records", "metrics"]) if isinstance(document, dict) else []
-        for array in arrays:
-            if isinstance(array, list) and all(isinstance(record, dict) for record in array):
-                return document, array
+    def members(text: str) -> dict[str, str]:
+        pieces = pieces_of(text)
+        return dict(zip(map(json.loads, pieces[::2]), pieces[1::2], strict=True))
+
+    def value(texts: dict[str, str], name: str) -> str | None:
+        text = texts.get(name, "null")
+        return json.loads(text) if text[0] in '"n' else text
+
+    def parse(content: str) -> tuple[dict, list[dict]]:
+        if isinstance(json.loads(content, parse_constant=refuse), dict):
+            document = members(content.strip())
+            for array in document.get("records", "0"), document.get("metrics", "0"):
+                if array[0] == "[" and all(piece[0] == "{" for piece in pieces_of(array)):
+                    return document, list(map(members, pieces_of(array)))
         raise ValueError("no records")
 
     staged, seen = set(), set()
@@ -71,17 +93,14 @@ def read_by_hand(files: list[dict]) -> set[tuple]:
             continue
         seen.add(content)
         try:
-            document, records = parse(content, parse_int=str, parse_float=str)
+            document, records = parse(content.removeprefix(BYTE_ORDER_MARK))
         except ValueError:
             continue
-        for line_no, (record, typed) in enumerate(zip(records, parse(content)[1], strict=True), 1):
+        for line_no, record in enumerate(records, 1):
             period, *texts = [
-                record.get(member)
-                if isinstance(record.get(member), str | None)
-                else json.dumps(typed[member], separators=(",", ":"))
-                for member in ["period", *EMPLOYEE_FEED.members.values()]
+                value(record, name) for name in ["period", *EMPLOYEE_FEED.members.values()]
             ]
-            month_text = document.get("period") if period is None else period
+            month_text = value(document, "period") if period is None else period
             staged.add((path, line_no, month_text, *texts))
     return staged
 
@@ -100,6 +119,20 @@ def test_odd_documents_are_staged_as_written_or_not_at_all(spark, tmp_path):
     assert len(staged) == len(expected) == 12
 
 
+def test_nested_values_and_escaped_names_keep_their_texts(spark, tmp_path):
+    written = r"""{"records": [
+        {"actual":{"actual":5}, "target":[12345678.90, 1.50]},
+        {"\u0061ctual":12345678.90, "target": { "a" : ["]\"", 1E3 ] }},
+        {"actual": "\ud83d half a pair", "target": false}]}"""
+    archive(spark, tmp_path, {"employee/a.json": written, "employee/deep.json": "[" * 100_000})
+    staged = stage_feed_records(spark, str(tmp_path))
+    assert values(staged, "line_no", "actual_text", "target_text") == [
+        (1, '{"actual":5}', "[12345678.90, 1.50]"),
+        (2, "12345678.90", r'{ "a" : ["]\"", 1E3 ] }'),
+        (3, "? half a pair", "false"),
+    ]
+
+
 def test_randomly_damaged_documents_are_staged_as_written_or_not_at_all(spark, tmp_path):
     damaged = mistyped(ODD_DOCUMENTS, '{}[]",:\\ \n01.-eu', 20_000)
     contents = {f"employee/{number}.json": text for number, text in enumerate(damaged)}
@@ -122,11 +155,14 @@ def test_a_folder_gives_its_json_files_with_their_bytes(spark, tmp_path):
     drop_file(named, "2026-01", [], day=4)
     drop_file(root / "employee" / "202602.json.tmp", "2026-02", [])
     (root / "employee" / "empty +%.json").touch()
+    os.utime(
+        root / "employee" / "empty +%.json", (datetime(2026, 9, 5, tzinfo=UTC).timestamp(),) * 2
+    )
     inbox = FolderInbox(spark, str(root))
 
     files = documents.fingerprint_files(inbox.files("employee"))
     assert values(files, "file_path", "modified_at", "file_hash") == [
-        ("employee/empty +%.json", None, hashlib.sha256().hexdigest()),
+        ("employee/empty +%.json", datetime(2026, 9, 5), hashlib.sha256().hexdigest()),
         (
             "employee/site 1/a+b%20 202601.json",
             datetime(2026, 9, 4),
@@ -151,17 +187,35 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
         FolderInbox(spark, str(tmp_path)).files("employee")
 
 
-@pytest.mark.parametrize(
-    ("path", "kind"),
-    [
-        ("employee/plain.json", FolderInbox),
-        ("employee/_hidden.json", ArchiveInbox),
-        ("employee/../../outside.json", ArchiveInbox),
-    ],
-)
-def test_a_restored_archive_gives_the_same_files(spark, tmp_path, path, kind):
-    file = {"file_path": path, "modified_at": NOW, "content": BYTE_ORDER_MARK + "ก\r\n"}
-    archived = ArchiveInbox(snapshot_of(spark, tmp_path, {"feed_files": [file]}))
+def test_a_restored_archive_is_a_folder_with_the_same_files_whatever_their_names(spark, tmp_path):
+    names = ["plain", "_hidden", "../../outside", "a b+%=/-ก", "x" * 168 + "202608" + "y" * 500]
+    files = [
+        {
+            "file_path": f"employee/{name}.json",
+            "modified_at": datetime(1950 + 30 * number, 3, 8, 2, 30, 0, number),
+            "content": (BYTE_ORDER_MARK + "ก\r\n") * number,
+        }
+        for number, name in enumerate(names)
+    ]
+    archived = ArchiveInbox(snapshot_of(spark, tmp_path, {"feed_files": files}))
     restored = archived.restored("employee")
-    assert isinstance(restored, kind)
-    assert values(restored.files("employee")) == values(archived.files("employee"))
+    assert isinstance(restored, FolderInbox)
+    for month in None, 202608:
+        assert values(restored.files("employee", month)) == values(
+            archived.files("employee", month)
+        )
+
+
+def test_files_that_executors_write_elsewhere_are_an_error(spark, tmp_path, monkeypatch):
+    file = {"file_path": "employee/a.json", "modified_at": NOW, "content": "{}"}
+    archived = ArchiveInbox(snapshot_of(spark, tmp_path, {"feed_files": [file]}))
+    write, own_disk = archives._write_files, f"file:{tmp_path}"
+    monkeypatch.setattr(archives, "partial", lambda *_: lambda batches: write(own_disk, batches))
+    with pytest.raises(FileNotFoundError, match="1 files were written"):
+        archived.restored("employee")
+
+
+def test_the_filter_for_new_files_passes_all_of_them_and_few_others(spark):
+    paths = spark.range(20_000).selectExpr("id", "concat(id, '.json') AS file_path")
+    passed = values(paths.where(documents.maybe_among(paths.where("id < 1000"))), "id")
+    assert passed[:1000] == list(range(1000)) and len(passed) < 1100

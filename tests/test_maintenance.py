@@ -10,7 +10,7 @@ from tallyhouse.model import JOB_OUTPUTS
 from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.runtime import literal_rows
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import values, warehouse_of
+from tests.support import employee_fact, frame, kpi, staged_record, values, warehouse_of
 
 
 def retire(warehouse):
@@ -80,6 +80,50 @@ def test_kpis_are_upserted_by_code_and_nulls_overwrite(spark, tmp_path):
     ]
 
 
+def test_a_run_that_is_staged_late_leaves_the_months_of_higher_runs(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, employee_feed=[staged_record(1, 20, 202601, 1, "20")])
+    backfill.transform_staged_runs(warehouse)
+    late = [staged_record(2, 10, 202601, 2, "10"), staged_record(3, 10, 202602, 2, "10")]
+    warehouse.table("employee_feed").append(frame(spark, "employee_feed", late))
+    backfill.transform_staged_runs(warehouse)
+    assert values(warehouse["employee_facts"], "month_key", "run_id") == [
+        (202601, 20), (202602, 10)
+    ]
+
+
+def test_logged_rejects_outlive_their_staged_records(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, employee_feed=[])
+    for stg_id in 1, 2:
+        batch = frame(spark, "employee_feed", [staged_record(stg_id, None, 202601, 99, "1")])
+        warehouse.table("employee_feed").replace_partitions(batch)
+        backfill.log_rejects(warehouse)
+    assert values(warehouse["employee_feed"], "stg_id") == [2]
+    assert values(warehouse["reject_log"], "stg_id") == [1, 2]
+
+
+def test_onboarding_recovers_only_its_kpis_and_reuses_no_id(spark, tmp_path):
+    metrics = ["M_OLD", "M_NEW", "HOURS"]
+    warehouse = warehouse_of(
+        spark,
+        tmp_path,
+        kpi_definitions=[kpi(1, "HOURS"), kpi(2, "OLD", is_active=False, source_metric_code=None)],
+        employee_facts=[employee_fact(202512, 1, 7)],
+        employee_feed=[
+            staged_record(n, 1, 202601, 1, "12", metric) for n, metric in enumerate(metrics)
+        ],
+    )
+    entries = [{"kpi_code": code, "source_metric_code": f"M_{code}"} for code in ("OLD", "NEW")]
+    for _ in range(2):
+        registries.onboard_kpis(
+            warehouse, literal_rows(spark, entries, "kpi_code string, source_metric_code string")
+        )
+        defined = values(warehouse["kpi_definitions"], "kpi_id", "kpi_name", "is_active")
+        assert defined == [(1, "Hours", True), (2, "Old", True), (8, "NEW", True)]
+        assert values(warehouse["employee_facts"], "kpi_id") == [2, 7, 8]
+        figures = values(warehouse["department_facts"], "month_key", "kpi_id", "status_flag")
+        assert figures == [(202601, 2, "GREEN"), (202601, 8, "GREEN")]
+
+
 def test_the_stored_calendar_decides_which_months_load(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     assert calendar_span(warehouse) == (202501, 202712)
