@@ -1,21 +1,104 @@
 """Checks of a warehouse as a whole: its constraints, and the books that its loads keep."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.jobs.backfill import classify
 from tallyhouse.jobs.runs import latest_attempts
-from tallyhouse.operators import constraints, quality
-from tallyhouse.operators.documents import DEPARTMENT_FEED, EMPLOYEE_FEED
+from tallyhouse.model import DEPARTMENT_FACT_KEY, EMPLOYEE_FACT_KEY, SUCCESS, UNKNOWN_ID, Tables
+from tallyhouse.operators import constraints, documents, lineage, quality, records
+from tallyhouse.operators.calendar import calendar_span
+from tallyhouse.operators.constraints import Rule
+from tallyhouse.operators.documents import DEPARTMENT_FEED, EMPLOYEE_FEED, Feed
 from tallyhouse.operators.keyed import union_all
-from tallyhouse.runtime import materialize
+from tallyhouse.operators.production import production_rules
+from tallyhouse.operators.resolving import departments_with_aliases
+from tallyhouse.runtime import materialize, materialize_as_table
+from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def check_constraints(warehouse: Warehouse) -> DataFrame:
     """Store every row that breaks a constraint, with its rule; return the counts per rule."""
     rules = constraints.warehouse_rules(warehouse)
-    found = materialize(constraints.violations(rules))
-    warehouse.table("constraint_violations").replace(found)
-    return constraints.violation_counts(found, rules)
+    return _store_violations(warehouse, "constraint_violations", rules)
+
+
+def check_plant_records(
+    warehouse: Warehouse,
+    production: DataFrame,
+    downtime: DataFrame,
+    departments: DataFrame,
+    products: DataFrame,
+    years: tuple[int, int],
+) -> DataFrame:
+    """Store the plant records that break a rule; count the checked and offending ones per rule."""
+    rules = production_rules(production, downtime, departments, products, years)
+    sizes = dict(quality.table_counts({"production": production, "downtime": downtime}).collect())
+    checked = F.coalesce(*[F.when(F.col("rule_name") == r.name, sizes[r.table]) for r in rules])
+    counts = _store_violations(warehouse, "production_violations", rules)
+    return counts.select("rule_name", checked.cast("bigint").alias("checked"), "violations")
+
+
+def _store_violations(warehouse: Warehouse, table: str, rules: list[Rule]) -> DataFrame:
+    """Make ``table`` hold each offending row once per rule it breaks; return the rules' counts."""
+    warehouse.table(table).replace(constraints.violations(rules))
+    return constraints.violation_counts(warehouse[table], rules)
+
+
+def demanded_by_files(before: Tables, inbox: Inbox, feed: Feed) -> DataFrame:
+    """The row counts that loading a feed's whole inbox into the tables ``before`` must lead to."""
+    files = inbox.files(feed.name)
+    originals = documents.first_copies(files)
+    parsed = materialize_as_table(documents.file_records(files, feed).join(originals, "file_path"))
+    staged = parsed.where("line_no > 0")
+    if feed is EMPLOYEE_FEED:
+        classified, key = classify(before, staged), EMPLOYEE_FACT_KEY
+    else:
+        registries = departments_with_aliases(before), before["kpi_definitions"]
+        classified = records.classify_department_records(staged, *registries, calendar_span(before))
+        key = DEPARTMENT_FACT_KEY
+    classified = materialize_as_table(classified.select(*key, "reject_reason"))
+    winners = records.accepted(classified).select(*key).distinct()
+    months = winners.select("month_key").distinct()
+    kept = before[feed.fact_table].join(months, "month_key", "left_anti").select(*key)
+    demanded = {
+        "STAGED_ROWS": classified,
+        "REJECTED_ROWS": classified.where("reject_reason IS NOT NULL"),
+        "FACT_ROWS": winners.unionByName(kept),
+        "LEDGER_FILES": parsed.where("line_no = 0"),
+    }
+    return materialize(quality.table_counts(demanded))
+
+
+def verify_feed(warehouse: Warehouse, feed: Feed, demanded: DataFrame) -> DataFrame:
+    """PASS or FAIL lines that hold what a feed's loads stored against :func:`demanded_by_files`."""
+    runs = latest_attempts(warehouse).where(F.col("job_name") == feed.job_name)
+    facts = warehouse[feed.fact_table]
+
+    def of_the_runs(table: str) -> DataFrame:
+        return warehouse[table].join(runs, "run_id", "left_semi")
+
+    stored = {
+        "STAGED_ROWS": of_the_runs(feed.staging_table),
+        "REJECTED_ROWS": of_the_runs("reject_log"),
+        "FACT_ROWS": facts,
+        "LEDGER_FILES": of_the_runs("file_ledger"),
+        "UNKNOWN_DEPARTMENT": facts.where(F.col("department_id") == UNKNOWN_ID),
+        "UNSUCCESSFUL_RUNS": runs.where(F.col("status") != SUCCESS),
+    }
+    return quality.compared_counts(quality.table_counts(stored), demanded)
+
+
+def trace_facts(warehouse: Warehouse) -> DataFrame:
+    """The facts of both tables per month and the job that loaded them. Nothing is written."""
+
+    def traced(feed: Feed) -> DataFrame:
+        tables = (warehouse[name] for name in (feed.fact_table, "run_log", feed.staging_table))
+        rows = lineage.job_lineage(*tables, feed.job_name)
+        return rows.select(F.lit(feed.fact_table).alias("table_name"), "*")
+
+    return traced(EMPLOYEE_FEED).unionByName(traced(DEPARTMENT_FEED))
 
 
 def verify_loads(warehouse: Warehouse) -> DataFrame:

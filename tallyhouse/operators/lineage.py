@@ -1,12 +1,15 @@
 """How the loads went, and which run each stored fact came from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.model import RUNNING
+from tallyhouse.model import EMPLOYEE_FACT_KEY, RUNNING
 from tallyhouse.operators.keyed import flag_present, lookup
 from tallyhouse.operators.ordering import top
-from tallyhouse.operators.records import staged_months
+from tallyhouse.operators.quality import values_differ
+from tallyhouse.operators.records import employee_winners, staged_months
 from tallyhouse.runtime import materialize
 
 
@@ -59,3 +62,51 @@ def orphan_facts(facts: DataFrame, runs: DataFrame) -> DataFrame:
     """The facts that no ``run_id`` in ``runs`` explains, including those without a run."""
     known = runs.select("run_id").distinct()
     return lookup(facts, known, "run_id", "left_anti").select(*facts.columns)
+
+
+def job_lineage(
+    facts: DataFrame, run_log: DataFrame, staged: DataFrame, job_name: str
+) -> DataFrame:
+    """Facts per month and the job that the run log names for their run.
+
+    They are orphans unless that is ``job_name``, the load of their own feed, which comes first if
+    several jobs logged a run. ``month_staged`` says whether that feed's staging has the month.
+    """
+    named = F.min(F.struct(F.col("job_name") != job_name, "job_name"))["job_name"]
+    jobs = run_log.groupBy("run_id").agg(named.alias("job_name"))
+    runs = facts.groupBy("month_key", "run_id").agg(F.count("*").alias("rows"))
+    traced = (
+        runs.join(jobs, "run_id", "left")
+        .groupBy("month_key", "job_name")
+        .agg(
+            F.sum("rows").alias("fact_rows"),
+            F.count("run_id").alias("run_count"),
+            F.sum(F.when(F.isnull("run_id"), F.col("rows")).otherwise(0)).alias("without_run"),
+        )
+        .withColumn("is_orphan", ~F.col("job_name").eqNullSafe(job_name))
+    )
+    return flag_present(traced, staged_months(staged), ["month_key"], "month_staged")
+
+
+def record_fates(classified: DataFrame, facts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group ``by``, what became of the staged employee records; each has exactly one fate.
+
+    A record is ``rejected``, or ``superseded`` by a later one of its key. The last of a key is
+    ``lost`` without a fact, ``changed`` if the fact has another actual, and otherwise ``stored``.
+    """
+    read = classified.groupBy(*by).agg(
+        F.count("*").alias("rows_read"), F.count("reject_reason").alias("rejected")
+    )
+    kept = facts.select(*EMPLOYEE_FACT_KEY, F.struct("actual").alias("fact"))
+    lost, differs = F.isnull("fact"), values_differ(F.col("actual"), F.col("fact.actual"))
+    fates = {"lost": lost, "changed": ~lost & differs, "stored": ~lost & ~differs}
+    won = (
+        employee_winners(classified, carried=by)
+        .join(kept, EMPLOYEE_FACT_KEY, "left")
+        .groupBy(*by)
+        .agg(*[F.count_if(applies).alias(fate) for fate, applies in fates.items()])
+    )
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ["rows_read", "rejected", *fates]]
+    totals = read.unionByName(won, allowMissingColumns=True).groupBy(*by).agg(*sums)
+    superseded = F.expr("rows_read - rejected - lost - changed - stored").alias("superseded")
+    return totals.select(*by, "rows_read", "rejected", superseded, *fates)

@@ -5,6 +5,8 @@ All three kinds of record have ``day`` and ``department_id``. Production adds ``
 A record without a department counts for the unknown member, so none is lost.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallyhouse.functions.measures import percent
 from tallyhouse.functions.parsing import parse_shift
 from tallyhouse.functions.periods import month_key_of
 from tallyhouse.model import UNKNOWN_ID
-from tallyhouse.operators.constraints import Rule, failing
+from tallyhouse.operators.constraints import Rule, dangling, failing, sharing_key
 
 _GRAIN = ["month_key", "department_id"]
 
@@ -67,12 +69,29 @@ def production_kpis(
     return totals.select(*_GRAIN, *values).unpivot(_GRAIN, None, "kpi_code", "actual")
 
 
-def production_rules(production: DataFrame, downtime: DataFrame) -> list[Rule]:
-    """The constraints of plant records: defects within the output, and no negative downtime."""
-    plausible_defects = F.col("defects").between(0, F.col("produced"))
+def production_rules(
+    production: DataFrame,
+    downtime: DataFrame,
+    departments: DataFrame,
+    products: DataFrame,
+    years: tuple[int, int],
+) -> list[Rule]:
+    """The key, references and ranges of plant records, with their ``product_id`` and ``shift``.
+
+    Records that share a day, department, product and shift all break the key, nulls being equal.
+    A null or non-finite value breaks every other rule that looks at it.
+    """
+    key = F.struct("day", "department_id", "product_id", "shift")
+    finite = F.col("produced") < math.inf
+    plausible = F.col("defects").between(0, F.col("produced")) & finite
+    lasted = (F.col("minutes") >= 0) & (F.col("minutes") < math.inf)
     return [
-        Rule("DEFECT_RANGE", "production", failing(production, plausible_defects)),
-        Rule("DOWNTIME_RANGE", "downtime", failing(downtime, F.col("minutes") >= 0)),
+        Rule("KEY", "production", sharing_key(production, key)),
+        Rule("CALENDAR", "production", failing(production, F.year("day").between(*years))),
+        Rule("DEPARTMENT", "production", dangling(production, department_id=departments)),
+        Rule("PRODUCT", "production", dangling(production, product_id=products)),
+        Rule("QUANTITY", "production", failing(production, plausible)),
+        Rule("DURATION", "downtime", failing(downtime, lasted)),
     ]
 
 

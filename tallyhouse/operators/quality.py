@@ -53,6 +53,15 @@ def verdicts(checks: Sequence[Check]) -> DataFrame:
     return union_all([verdict(check) for check in checks])
 
 
+def compared_counts(measured: DataFrame, expected: DataFrame) -> DataFrame:
+    """PASS or FAIL for each of two :func:`table_counts`; one that is not ``expected`` must be 0."""
+    both = measured.toDF("check_name", "measured").join(
+        expected.toDF("check_name", "expected"), "check_name", "left"
+    )
+    result = F.when(F.expr("measured = expected"), "PASS").otherwise("FAIL")
+    return both.fillna(0, ["expected"]).withColumn("result", result)
+
+
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One labelled row count per table."""
     return union_all(
@@ -108,7 +117,8 @@ def rollup_problems(
     )
 
 
-def _values_differ(first: Column, second: Column) -> Column:
+def values_differ(first: Column, second: Column) -> Column:
+    """Whether two values lie more than the tolerance apart, or just one is null."""
     return F.coalesce(F.abs(first - second) > VALUE_TOLERANCE, first.isNull() != second.isNull())
 
 
@@ -116,7 +126,7 @@ def altered_values(winners: DataFrame, facts: DataFrame, key: list[str]) -> Data
     """Keys whose stored actual is not what the source last sent. Two nulls agree."""
     stored = facts.select(*key, F.col("actual").alias("stored_actual"))
     both = winners.withColumnRenamed("actual", "staged_actual").join(stored, key)
-    return both.where(_values_differ(F.col("staged_actual"), F.col("stored_actual")))
+    return both.where(values_differ(F.col("staged_actual"), F.col("stored_actual")))
 
 
 def stale_derived_values(stored_facts: DataFrame, kpis: DataFrame) -> DataFrame:

@@ -1,13 +1,23 @@
 """Checks of the stored data, and where it came from."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.jobs import backfill, loading
 from tallyhouse.jobs import quality as quality_jobs
+from tallyhouse.jobs.retention import FACT_TABLES
 from tallyhouse.model import EMPLOYEE_FACT_KEY, HISTORY, REGISTRIES
 from tallyhouse.operators import lineage, quality, records
-from tallyhouse.plans.defaults import PER_EMPLOYEE_FACT
+from tallyhouse.operators.documents import DEPARTMENT_FEED, EMPLOYEE_FEED, Feed
+from tallyhouse.operators.keyed import union_all
+from tallyhouse.plans.defaults import PER_EMPLOYEE_FACT, REPLAY
+from tallyhouse.plans.loads import DEPARTMENT_TABLES, rehearsal
 from tallyhouse.plans.staging import classified_department_files, classified_staging
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, run_together
+from tallyhouse.sources.archive import ArchiveInbox
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -72,6 +82,50 @@ def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.fact_lineage(tables["employee_facts"], tables["employee_feed"])
 
 
+def job_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the staged runs and load the department files; then trace all facts to their jobs."""
+    warehouse, inbox = rehearsal(spark, data_dir, DEPARTMENT_FEED, DEPARTMENT_TABLES)
+    backfill.account_for_runs(warehouse)
+    loading.load_department_feed(warehouse, inbox, REPLAY)
+    return quality_jobs.trace_facts(warehouse)
+
+
+def reconcile_feed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the inbox on top of the staged runs, and show what became of each source's records."""
+    warehouse, inbox = rehearsal(spark, data_dir, copied=(*FACT_TABLES, "employee_feed"))
+    load = loading.load_employee_feed(warehouse, inbox, REPLAY)
+    origin = {"is_new": F.col("run_id").eqNullSafe(load.run_id), "source": F.col("source_name")}
+    classified = classified_staging(warehouse).withColumns(origin)
+    return lineage.record_fates(classified, warehouse["employee_facts"], list(origin))
+
+
+def verify_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each feed twice, and hold what is stored after each run against the feed's files."""
+    tables = Snapshot(spark, data_dir)
+
+    def accepted(feed: Feed, load: Callable, copied: tuple[str, ...]) -> DataFrame:
+        (warehouse, inbox), demanded = run_together(
+            spark,
+            partial(rehearsal, spark, data_dir, feed, copied),
+            partial(quality_jobs.demanded_by_files, tables, ArchiveInbox(tables), feed),
+        )
+        lines = []
+        for run_no in 1, 2:
+            load(warehouse, inbox, REPLAY)
+            labels = F.lit(feed.name.upper()).alias("feed"), F.lit(run_no).alias("run_no")
+            verdicts = quality_jobs.verify_feed(warehouse, feed, demanded)
+            lines.append(materialize(verdicts.select(*labels, "*")))
+        return union_all(lines)
+
+    return union_all(
+        run_together(
+            spark,
+            partial(accepted, EMPLOYEE_FEED, loading.load_employee_feed, FACT_TABLES),
+            partial(accepted, DEPARTMENT_FEED, loading.load_department_feed, DEPARTMENT_TABLES),
+        )
+    )
+
+
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The individual employee facts that no staged run explains."""
     tables = Snapshot(spark, data_dir)

@@ -2,12 +2,16 @@
 
 from tallyhouse.model import HISTORY, REGISTRIES
 from tallyhouse.plans.expressions_sql import month, normal_form, percent, units
+from tallyhouse.plans.loads_sql import LOAD_DEPARTMENT_FEED_SQL, LOAD_EMPLOYEE_FEED_SQL
 from tallyhouse.plans.monitoring_sql import VALID_MONTHS_BY_KPI_SQL
 from tallyhouse.plans.rollups_sql import COMPANY_ROLLUP_SQL
 from tallyhouse.plans.staging_sql import (
     CLASSIFY_DEPARTMENT_ROWS_SQL,
     DEPARTMENT_WINNERS_SQL,
+    DOCUMENTS_SQL,
     LATEST_WINS_SQL,
+    classified,
+    file_records,
 )
 
 _EMPLOYEE_KPIS = "FROM kpi_definitions WHERE is_active AND kpi_scope = 'EMPLOYEE'"
@@ -140,3 +144,84 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
     for name in REGISTRIES | HISTORY
 )
+
+_ALL_STAGED = f"""
+SELECT false AS is_new, source_name AS source, * FROM employee_feed UNION ALL BY NAME
+SELECT true AS is_new, file_path AS source,
+    row_number() OVER (ORDER BY file_path, line_no) AS stg_id, *
+FROM ({file_records("employee")})
+"""
+_FATES = ["rejected", "superseded", "lost", "changed", "stored"]
+
+RECONCILE_FEED_SOURCES_SQL = f"""
+WITH fates AS (
+    SELECT is_new, source, CASE WHEN reject_reason IS NOT NULL THEN 'rejected'
+        WHEN row_number() OVER (PARTITION BY reject_reason, month_key, employee_id, kpi_id
+            ORDER BY is_new DESC, stg_id DESC) > 1 THEN 'superseded'
+        WHEN loaded IS NULL THEN 'lost' WHEN {_ALTERED} THEN 'changed' ELSE 'stored' END AS fate
+    FROM ({classified(_ALL_STAGED)}) w
+    LEFT JOIN ({LOAD_EMPLOYEE_FEED_SQL}) f USING (month_key, employee_id, kpi_id))
+SELECT is_new, source, count(*) AS rows_read,
+    {", ".join(f"count(*) FILTER (fate = '{fate}') AS {fate}" for fate in _FATES)}
+FROM fates GROUP BY is_new, source
+"""
+
+
+def _traced(table: str, job: str, facts: str, staged_months: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, month_key, job_name, count(*) AS fact_rows,
+        count(DISTINCT run_id) AS run_count, count(*) - count(run_id) AS without_run,
+        job_name IS DISTINCT FROM '{job}' AS is_orphan,
+        coalesce(month_key IN ({staged_months}), false) AS month_staged
+    FROM ({facts}) GROUP BY month_key, job_name"""
+
+
+_WITH_JOB = """SELECT month_key, run_id,
+    if(run_id IN (SELECT run_id FROM employee_feed), 'EMPLOYEE_FEED', NULL) AS job_name"""
+_LOADED_DEPARTMENT_FACTS = f"""
+WITH winners AS ({DEPARTMENT_WINNERS_SQL})
+{_WITH_JOB} FROM department_facts ANTI JOIN winners USING (month_key)
+UNION ALL SELECT month_key, 0, 'DEPARTMENT_FEED' FROM winners
+"""
+
+JOB_LINEAGE_SQL = " UNION ALL ".join(
+    [
+        _traced(
+            "employee_facts",
+            "EMPLOYEE_FEED",
+            f"{_WITH_JOB} FROM employee_facts",
+            f"SELECT {month('month_text')} FROM employee_feed",
+        ),
+        _traced(
+            "department_facts",
+            "DEPARTMENT_FEED",
+            _LOADED_DEPARTMENT_FACTS,
+            f"SELECT month_key FROM ({CLASSIFY_DEPARTMENT_ROWS_SQL})",
+        ),
+    ]
+)
+
+
+def _load_counts(feed: str, judged: str, facts: str) -> str:
+    return f"""
+    WITH judged AS (SELECT count(*) AS staged, count(reject_reason) AS rejected FROM ({judged})),
+    facts AS (
+        SELECT count(*) AS kept, count(*) FILTER (department_id = -1) AS stray FROM ({facts})),
+    files AS (
+        SELECT count(DISTINCT file_hash) AS contents FROM ({DOCUMENTS_SQL})
+        WHERE starts_with(file_path, '{feed}/') AND record_count IS NOT NULL)
+    SELECT upper('{feed}') AS feed,
+        unnest(['STAGED_ROWS', 'REJECTED_ROWS', 'FACT_ROWS', 'LEDGER_FILES', 'UNKNOWN_DEPARTMENT',
+            'UNSUCCESSFUL_RUNS']) AS check_name,
+        unnest([staged, rejected, kept, contents, stray, 0]) AS measured,
+        unnest([staged, rejected, kept, contents, 0, 0]) AS expected
+    FROM judged POSITIONAL JOIN facts POSITIONAL JOIN files"""
+
+
+VERIFY_LOADS_SQL = f"""
+SELECT feed, unnest([1, 2]) AS run_no, check_name, measured, expected,
+    if(measured = expected, 'PASS', 'FAIL') AS result
+FROM (({_load_counts("employee", classified(file_records("employee")), LOAD_EMPLOYEE_FEED_SQL)})
+    UNION ALL
+    ({_load_counts("department", CLASSIFY_DEPARTMENT_ROWS_SQL, LOAD_DEPARTMENT_FEED_SQL)}))
+"""

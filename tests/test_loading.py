@@ -4,17 +4,22 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.jobs import runs
+from tallyhouse.jobs import backfill, closing, loading, quality, registries, runs
 from tallyhouse.jobs.loading import LoadError, LoadOptions, load_department_feed, load_employee_feed
 from tallyhouse.jobs.quality import verify_loads
 from tallyhouse.model import LAYOUTS
+from tallyhouse.operators.documents import EMPLOYEE_FEED
 from tallyhouse.operators.months import valid_months_by_kpi
+from tallyhouse.plans import quality as quality_plans
+from tallyhouse.plans import staging
 from tallyhouse.runtime import literal_rows
 from tallyhouse.sources.inbox import FolderInbox
 from tests.support import (
     NOW,
     department,
+    department_fact,
     drop_file,
     employee_fact,
     feed_record,
@@ -94,12 +99,96 @@ def test_a_restart_leaves_nothing_twice(warehouse, inbox, last_step):
     assert values(verify_loads(warehouse), "result") == ["PASS"] * 4
     assert facts(warehouse) == LOADED
     assert values(runs.attempts(warehouse), "attempt", "status") == [(1, "FAILED"), (2, "SUCCESS")]
-    stores = ["staged_employee_records", "reject_log", "file_ledger", "department_facts"]
+    stores = ["employee_feed", "reject_log", "file_ledger", "department_facts"]
     assert [warehouse[name].count() for name in stores] == [5, 2, 1, 2]
 
 
+@pytest.mark.parametrize(
+    ("job", "when"), [(closing.load_month, 202601), (closing.close_month, NOW)]
+)
+def test_a_failed_roll_up_fails_the_run_and_heals_on_the_next_load(
+    warehouse, inbox, monkeypatch, job, when
+):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(loading, "rebuild_rollup", lambda *_: 1 / 0)
+        job(warehouse, inbox, when)
+    assert values(runs.attempts(warehouse), "status") == ["FAILED"]
+    assert values(warehouse["step_log"].where("status = 'FAILED'"), "step_name") == ["rollup"]
+    load_employee_feed(warehouse, inbox)
+    assert values(warehouse["department_facts"], "kpi_id", "actual") == [(1, 12), (3, 50)]
+
+
+def test_what_a_load_stages_is_what_the_staging_plans_and_checks_read(
+    spark, tmp_path, inbox, folder
+):
+    line = department(1, "LINE-A", department_name="Assembly One")
+    warehouse = warehouse_of(spark, tmp_path, departments=[line])
+    registries.build_aliases(warehouse)
+    named = [feed_record("E-3", "HOURS", 7, department=name) for name in ("assembly one", "Depot")]
+    drop_file(folder / "b.json", "2026-01", named)
+    run_id = load_employee_feed(warehouse, inbox).run_id
+
+    def shown(plan, *columns):
+        return values(plan(spark, warehouse.root), *columns)
+
+    assert values(warehouse["employee_feed"], "stg_id", "line_no")[4:] == [(5, 5), (6, 1), (7, 2)]
+    assert shown(staging.reject_summary, "reject_reason", "reject_count", "latest_run_id") == [
+        ("UNKNOWN_EMPLOYEE", 1, run_id),
+        ("UNKNOWN_STATUS", 1, run_id),
+    ]
+    unknown = [("DEPARTMENT", "depot"), ("EMPLOYEE", "e9")]
+    assert shown(staging.unresolved_spellings, "kind", "normal_form") == unknown
+    assert shown(quality_plans.fact_lineage) == [(202601, run_id, 3, 7, False, True)]
+    assert shown(quality_plans.check_stage_fidelity) == []
+
+    table = warehouse.table("employee_facts")
+    table.upsert(table.read().where("employee_id = 3").withColumn("actual", F.lit(8)))
+    backfill.transform_staged_runs(warehouse)
+    assert shown(quality_plans.check_stage_fidelity) == [(202601, 3, 1, 7, 7, 8)]
+
+
+def test_the_acceptance_check_measures_what_is_stored(spark, warehouse, inbox):
+    demanded = quality.demanded_by_files(warehouse, inbox, EMPLOYEE_FEED)
+    run_id = load_employee_feed(warehouse, inbox).run_id
+    warehouse.table("reject_log").clear_partition(run_id)
+    assert values(quality.verify_feed(warehouse, EMPLOYEE_FEED, demanded)) == [
+        ("FACT_ROWS", 3, 3, "PASS"),
+        ("LEDGER_FILES", 1, 1, "PASS"),
+        ("REJECTED_ROWS", 0, 2, "FAIL"),
+        ("STAGED_ROWS", 5, 5, "PASS"),
+        ("UNKNOWN_DEPARTMENT", 0, 0, "PASS"),
+        ("UNSUCCESSFUL_RUNS", 0, 0, "PASS"),
+    ]
+    assert values(quality.trace_facts(warehouse)) == [
+        ("department_facts", 202601, None, 2, 0, 2, True, False),
+        ("employee_facts", 202512, None, 1, 0, 1, True, True),
+        ("employee_facts", 202601, "EMPLOYEE_FEED", 2, 1, 0, False, True),
+    ]
+
+
+def test_a_new_alias_recovers_a_rejected_department_record(spark, tmp_path):
+    line = department(1, "LINE-A", department_name="Assembly One")
+    old = department_fact(202512, 1, 1, 3, run_id=10**12)
+    warehouse = warehouse_of(spark, tmp_path, departments=[line], department_facts=[old])
+    records = [
+        {"metricCode": "HOURS", "department": name, "actual": actual}
+        for actual, name in enumerate(["LINE-A", "Assembly One", "Depot"])
+    ]
+    drop_file(tmp_path / "inbox" / "department" / "a.json", "2026-01", records)
+    load = load_department_feed(warehouse, FolderInbox(spark, str(tmp_path / "inbox")))
+    assert (load.run_id, load.counts["rows_rejected"]) == (10**12 + 1, 2)
+
+    registries.build_aliases(warehouse)
+    for _ in range(2):
+        counts = loading.reprocess_department_run(warehouse, load.run_id)
+        assert counts == {"rows_rejected": 1, "rows_written": 1}
+        stored = values(warehouse["department_facts"], "run_id", "actual", "previous_value")
+        assert stored == [(10**12, 3, None), (load.run_id, 1, 3)]
+    assert values(verify_loads(warehouse), "result") == ["PASS"] * 4
+
+
 def test_a_killed_run_is_closed_as_failed_and_taken_up_again(spark, warehouse, inbox):
-    killed = {"run_id": 7, "attempt": 1, "job_name": "employee_feed", "status": "RUNNING"}
+    killed = {"run_id": 7, "attempt": 1, "job_name": "EMPLOYEE_FEED", "status": "RUNNING"}
     entry = literal_rows(spark, [killed | {"started_at": NOW}], LAYOUTS["run_log"].ddl)
     warehouse.table("run_log").append(entry)
     assert load_employee_feed(warehouse, inbox).run_id == 7
@@ -113,7 +202,7 @@ def test_an_unreadable_file_fails_a_strict_load_before_any_data(warehouse, inbox
     with pytest.raises(LoadError, match="cut.json"):
         load_employee_feed(warehouse, inbox, LoadOptions(strict=True))
     assert facts(warehouse) == before
-    assert not warehouse.table("staged_employee_records").is_stored()
+    assert not warehouse.table("employee_feed").is_stored()
 
     load_employee_feed(warehouse, inbox)
     assert facts(warehouse) == LOADED
