@@ -1,25 +1,32 @@
 """The mailing jobs. They fill an outbox table for a mail relay; no mail leaves them.
 
-A delivery is logged as PENDING, then its report rows and its outbox row are written, and then it
-is logged as SENT or FAILED. The outbox row is the point of no return: after a stop, a pending
-delivery that has one is settled as SENT instead of being queued again.
+Attachments and report rows are stored first. A delivery is then logged as PENDING, gets its outbox
+row, and is logged as SENT or FAILED. The outbox row is the point of no return: after a stop, a
+pending delivery that has one is settled by it instead of being queued again. A relay must leave out
+the rows that are marked ``undeliverable``.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.reporting import active_recipients, build_report_rows, month_and_recipients
+from tallyhouse.jobs.reporting import (
+    RENDERERS,
+    active_recipients,
+    build_report_rows,
+    month_and_recipients,
+)
 from tallyhouse.model import MANUAL, PENDING, SCHEDULED
 from tallyhouse.operators import mailing, reports
 from tallyhouse.operators.deliveries import opened, settled
 from tallyhouse.operators.months import of_month
 from tallyhouse.operators.ordering import next_id, with_new_ids
+from tallyhouse.operators.printouts import PDF
 from tallyhouse.operators.subscriptions import recipients
-from tallyhouse.runtime import materialize, run_together
+from tallyhouse.runtime import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,6 +42,27 @@ class Mailing:
     counts: dict[str, int]
 
 
+@dataclass(frozen=True)
+class Dispatch:
+    """How mails go out.
+
+    Attributes:
+        file_format: The attachment's, PDF or XLSX.
+        refusal: The error for a mail, given its ``email``, that the relay would not take; else
+        null.
+    """
+
+    file_format: str = PDF
+    refusal: Column | None = None
+
+    def error(self) -> Column:
+        """Why a mail cannot be handed over, or null."""
+        return F.when(F.isnull("email"), NO_ADDRESS).otherwise(self.refusal)
+
+
+DEFAULT_DISPATCH = Dispatch()
+
+
 def send_scheduled_reports(
     warehouse: Warehouse,
     now: datetime,
@@ -42,13 +70,16 @@ def send_scheduled_reports(
     dry_run: bool = False,
     force: bool = False,
     ignore_schedule: bool = False,
+    dispatch: Dispatch = DEFAULT_DISPATCH,
 ) -> Mailing:
     """The hourly job: queue the report of every recipient whose slot has come, once a month.
 
     The month defaults to the latest valid one. ``force`` also sends what was delivered before. A
     ``dry_run`` writes nothing and shows what everyone would get, due or not, sent before or not.
+    A failed mail is tried again at the next poll, but one without an address only once a month.
     """
-    month, active = month_and_recipients(warehouse, month, active_recipients(warehouse, now))
+    active = active_recipients(warehouse, now)
+    month, active = month_and_recipients(warehouse, month, active, dry_run)
     if not dry_run:
         _settle_interrupted(warehouse, month)
     plan = mailing.plan_scheduled(
@@ -57,11 +88,19 @@ def send_scheduled_reports(
         force=force or dry_run,
         ignore_schedule=ignore_schedule or dry_run,
     )
-    return _carry_out(warehouse, opened(plan, now, SCHEDULED), month, dry_run)
+    plan = materialize(opened(plan, now, SCHEDULED))
+    sends = plan.where(F.col("decision") == mailing.SEND)
+    if not force:
+        sends = mailing.without_hopeless(sends, of_month(warehouse["outbox"], month))
+    return _carry_out(warehouse, plan, sends, month, dispatch, dry_run)
 
 
 def send_reports_now(
-    warehouse: Warehouse, now: datetime, requested_by: str, month: int | None = None
+    warehouse: Warehouse,
+    now: datetime,
+    requested_by: str,
+    month: int | None = None,
+    dispatch: Dispatch = DEFAULT_DISPATCH,
 ) -> Mailing:
     """Queue the report for all subscriptions by hand, leaving their scheduled delivery unused."""
     everyone = recipients(
@@ -69,7 +108,9 @@ def send_reports_now(
     )
     month, everyone = month_and_recipients(warehouse, month, everyone)
     plan = mailing.plan_manual(_counted(warehouse, everyone, month))
-    return _carry_out(warehouse, opened(plan, now, MANUAL, requested_by), month, dry_run=False)
+    plan = materialize(opened(plan, now, MANUAL, requested_by))
+    sends = plan.where(F.col("decision") == mailing.SEND)
+    return _carry_out(warehouse, plan, sends, month, dispatch, dry_run=False)
 
 
 def _counted(warehouse: Warehouse, receivers: DataFrame, month: int | None) -> DataFrame:
@@ -79,40 +120,55 @@ def _counted(warehouse: Warehouse, receivers: DataFrame, month: int | None) -> D
 
 def _settle_interrupted(warehouse: Warehouse, month: int | None) -> None:
     if "outbox" in warehouse:
-        queued = of_month(warehouse["outbox"], month).select("delivery_id", "queued_at")
+        queued = of_month(warehouse["outbox"], month)
         pending = of_month(warehouse["delivery_log"], month).where(F.col("status") == PENDING)
-        finished = settled(pending.join(queued, "delivery_id"), F.lit(None), F.col("queued_at"))
+        handed = pending.join(
+            queued.select("delivery_id", "undeliverable", "queued_at"), "delivery_id"
+        )
+        finished = settled(handed, F.col("undeliverable"), F.col("queued_at"))
         warehouse.table("delivery_log").upsert(finished)
 
 
-def _carry_out(warehouse: Warehouse, plan: DataFrame, month: int | None, dry_run: bool) -> Mailing:
-    plan = materialize(plan)
-    counts, mailing_id = run_together(
-        warehouse.spark,
-        lambda: mailing.count_decisions(plan).first().asDict(),
-        lambda: next_id(warehouse["delivery_log"], "delivery_id"),
-    )
-    if not dry_run and counts["sent"] + counts["failed"]:
-        _deliver(warehouse, plan.where(F.col("decision") == mailing.SEND), month, mailing_id)
+def _carry_out(
+    warehouse: Warehouse,
+    plan: DataFrame,
+    sends: DataFrame,
+    month: int | None,
+    dispatch: Dispatch,
+    dry_run: bool,
+) -> Mailing:
+    attempts = sends.withColumn("undeliverable", dispatch.error())
+    if not dry_run and not attempts.isEmpty():
+        attempts = _deliver(warehouse, attempts, month, dispatch.file_format)
+    counts = mailing.count_decisions(plan, attempts).first().asDict()
     log.info("mailing for %s%s: %s", month, " (dry run)" if dry_run else "", counts)
     return Mailing(plan, counts)
 
 
-def _deliver(warehouse: Warehouse, sends: DataFrame, month: int, mailing_id: int) -> None:
-    """Log and queue ``sends``. A mailing is known by the id of its first delivery."""
+def _deliver(warehouse: Warehouse, sends: DataFrame, month: int, file_format: str) -> DataFrame:
+    """Log and queue those ``sends`` that have a report, and return them.
+
+    A mailing is known by the id of its first delivery. Its reports are stored once per scope, as
+    they are now, so that later loads do not alter a mail.
+    """
     deliveries, now = warehouse.table("delivery_log"), F.col("created_at")
-    pending, report_rows = run_together(
-        warehouse.spark,
-        lambda: with_new_ids(sends, ["subscription_id"], "delivery_id", mailing_id),
-        lambda: build_report_rows(warehouse, sends, month),
-    )
+    mailing_id = next_id(deliveries.read(), "delivery_id")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        warehouse.table(name).replace_partition(mailing_id, rows)
+        return warehouse.table(name).read_partitions([mailing_id])
+
+    report_rows = stored("outbox_report_rows", build_report_rows(warehouse, sends, month))
+    files = stored("outbox_attachments", RENDERERS[file_format](report_rows))
+    attached = sends.join(files.drop("content"), ["month_key", "report_key"])
+    pending = with_new_ids(attached, ["subscription_id"], "delivery_id", mailing_id)
     deliveries.append(pending)
     try:
-        # Report rows are stored once per scope, as they are now: later loads do not alter a mail.
-        warehouse.table("outbox_report_rows").replace_partition(mailing_id, report_rows)
-        queued = pending.withColumns({"mailing_id": F.lit(mailing_id), "queued_at": now})
-        warehouse.table("outbox").append(reports.with_cover_mail(queued.where("email IS NOT NULL")))
+        warehouse.table("outbox").append(
+            reports.with_cover_mail(pending.withColumn("queued_at", now))
+        )
     except Exception as error:
         deliveries.upsert(settled(pending, F.lit(type(error).__name__), now))
         raise
-    deliveries.upsert(settled(pending, F.when(F.isnull("email"), NO_ADDRESS), now))
+    deliveries.upsert(settled(pending, F.col("undeliverable"), now))
+    return pending

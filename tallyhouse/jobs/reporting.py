@@ -1,19 +1,23 @@
-"""Writing the monthly reports as tables, spreadsheets and covering mails."""
+"""Writing the monthly reports as tables, files and covering mails."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.months import latest_valid_month
 from tallyhouse.model import Tables
 from tallyhouse.operators import reports
 from tallyhouse.operators.dashboards import month_measures
-from tallyhouse.operators.months import reporting_month
+from tallyhouse.operators.keyed import union_all
+from tallyhouse.operators.printouts import PDF, render_printouts
 from tallyhouse.operators.subscriptions import active_subscriptions
-from tallyhouse.operators.workbooks import render_workbooks
+from tallyhouse.operators.workbooks import XLSX, render_workbooks
 from tallyhouse.runtime import materialize, run_together
 from tallyhouse.sources.warehouse import Warehouse
 
+RENDERERS = {PDF: render_printouts, XLSX: render_workbooks}
+
 
 def active_recipients(tables: Tables, now: datetime) -> DataFrame:
     """The subscriptions that get mail at ``now``."""
@@ -23,12 +27,12 @@ def active_recipients(tables: Tables, now: datetime) -> DataFrame:
 
 
 def month_and_recipients(
-    warehouse: Warehouse, month: int | None, recipients: DataFrame
+    warehouse: Warehouse, month: int | None, recipients: DataFrame, dry_run: bool = False
 ) -> tuple[int | None, DataFrame]:
     """``month`` or else the latest valid one, and ``recipients`` computed for repeated use."""
     month, recipients = run_together(
         warehouse.spark,
-        lambda: month or reporting_month(warehouse["employee_facts"]),
+        lambda: month or latest_valid_month(warehouse, remember=not dry_run),
         lambda: materialize(recipients),
     )
     return month, recipients
@@ -62,7 +66,7 @@ def fetch_report(warehouse: Warehouse, month: int, report_key: str) -> DataFrame
 
 
 def render_documents(warehouse: Warehouse, now: datetime, month: int | None = None) -> DataFrame:
-    """Export a month's reports and store each as a spreadsheet; return everyone's attachments.
+    """Export a month's reports and store each as PDF and spreadsheet; return everyone's files.
 
     A file is stored once in ``report_documents``, however many recipients share it.
     """
@@ -70,7 +74,7 @@ def render_documents(warehouse: Warehouse, now: datetime, month: int | None = No
     stored = warehouse.table("report_documents")
     if month is not None:
         rows = warehouse.table("report_rows").read_partitions([month])
-        stored.replace_partition(month, render_workbooks(rows))
+        stored.replace_partition(month, union_all([render(rows) for render in RENDERERS.values()]))
     recipients = warehouse.table("report_recipients").read_partitions([month])
     return recipients.join(stored.read().drop("content"), ["month_key", "report_key"])
 

@@ -52,16 +52,15 @@ def stands() -> Column:
 def opened(
     mails: DataFrame, now: datetime, trigger_type: str, triggered_by: str | None = None
 ) -> DataFrame:
-    """``mails`` with the other columns of a log row, as attempts that are PENDING since ``now``."""
+    """``mails`` as attempts that are PENDING since ``now``: log rows but for id and attachment."""
     known = {
         "status": PENDING,
-        "file_format": "XLSX",
         "retry_count": 0,
         "trigger_type": trigger_type,
         "triggered_by": triggered_by,
         "created_at": wall_clock(now),
     }
-    not_yet = ["size_bytes", "error_message", "sent_at", "superseded_at", "superseded_by"]
+    not_yet = ["error_message", "sent_at", "superseded_at", "superseded_by"]
     return mails.withColumns({name: F.lit(known.get(name)) for name in [*known, *not_yet]})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import MANUAL_PREFIX, SCHEDULED_PREFIX
 from tallyhouse.operators.deliveries import COMPANY_SCOPE, stands
-from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.keyed import absent_from, lookup
 from tallyhouse.runtime import materialize
 
 SEND, NOT_DUE, ALREADY_SENT, NO_DATA = "SEND", "NOT_DUE", "ALREADY_SENT", "NO_DATA"
@@ -75,12 +75,19 @@ def unsent_reports(active: DataFrame, months: Sequence[int], delivery_log: DataF
     return backlog.select("subscription_id", "month_key", "report_name", "attempts")
 
 
-def count_decisions(plan: DataFrame) -> DataFrame:
-    """One row with how many mails are sent, not due, skipped, or fail for want of an address."""
-    decision = F.col("decision")
-    return plan.agg(
-        F.count_if((decision == SEND) & F.isnotnull("email")).alias("sent"),
-        F.count_if(decision == NOT_DUE).alias("not_due"),
-        F.count_if(~decision.isin(SEND, NOT_DUE)).alias("skipped"),
-        F.count_if((decision == SEND) & F.isnull("email")).alias("failed"),
+def without_hopeless(sends: DataFrame, outbox: DataFrame) -> DataFrame:
+    """``sends`` but for those that still have no address after a scheduled attempt without one."""
+    tried = outbox.where(F.isnull("email") & F.col("report_name").startswith(SCHEDULED_PREFIX))
+    return absent_from(sends, tried, ["subscription_id", "month_key", "email"])
+
+
+def count_decisions(plan: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One row with how many of the ``plan``'s mails are sent, not due, skipped or failed."""
+    failed = F.isnotnull("undeliverable").alias("failed")
+    both = plan.select("decision").unionByName(attempts.select(failed), allowMissingColumns=True)
+    return both.agg(
+        F.count_if(~F.col("failed")).alias("sent"),
+        F.count_if(F.col("decision") == NOT_DUE).alias("not_due"),
+        (F.count_if(F.col("decision") != NOT_DUE) - F.count("failed")).alias("skipped"),
+        F.count_if("failed").alias("failed"),
     )

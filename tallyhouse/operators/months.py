@@ -23,9 +23,17 @@ def valid_months(employee_facts: DataFrame, selectable: int = SELECTABLE_MONTHS)
 
     ``recency`` numbers the valid months from the latest, and users can select the first ones.
     """
-    counts = employee_facts.groupBy("month_key").agg(
-        F.count_distinct("employee_id").alias("employee_count")
-    )
+    return with_validity(employee_counts(employee_facts), selectable)
+
+
+def employee_counts(employee_facts: DataFrame) -> DataFrame:
+    """How many employees have facts in each month."""
+    months = employee_facts.groupBy("month_key")
+    return months.agg(F.count_distinct("employee_id").alias("employee_count"))
+
+
+def with_validity(counts: DataFrame, selectable: int = SELECTABLE_MONTHS) -> DataFrame:
+    """:func:`valid_months` from the :func:`employee_counts`."""
     is_valid = F.col("is_valid")
     valid_so_far = F.count_if(is_valid).over(Window.orderBy(F.desc("month_key")))
     return counts.withColumn("is_valid", _reaches_half_the_mean("employee_count")).withColumns(

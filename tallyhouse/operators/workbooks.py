@@ -1,25 +1,29 @@
 """Reports as spreadsheet files (Office Open XML).
 
-Spark writes and orders the sheets' rows; Python only zips them with the format's fixed parts. A
-report that exceeds one volume continues in further files, so no task holds a whole large report.
+Spark writes and orders the sheets' rows; Python only zips them with the format's fixed parts.
 """
 
 import io
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
+from itertools import groupby
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.formatting import MAX_PLACES, STATUS_TEXTS
 from tallyhouse.functions.measures import clamp
 from tallyhouse.functions.text import escape_markup
+from tallyhouse.operators.assembly import Piece, assemble, in_pieces
 from tallyhouse.operators.dashboards import with_report_texts
 from tallyhouse.operators.keyed import sealed
 from tallyhouse.operators.reports import BY_DEPARTMENT, SUMMARY
 
-ROWS_PER_VOLUME = 10_000
+XLSX = "XLSX"
+
+# A sheet holds 1,048,576 rows: the headings, and this many pieces of this many rows.
+_PIECES_PER_SHEET, _ROWS_PER_PIECE = 1025, 1023
 
 SHEET_NAMES = {SUMMARY: "Summary", BY_DEPARTMENT: "By Department"}
 HEADINGS = "Period Department Code KPI Unit Actual Target Achievement Change Status".split()
@@ -37,36 +41,12 @@ _NUMBER_FORMATS = ["#,##0", "#,##0.0", "#,##0.00", "#,##0.000", "#,##0.0000"]
 _LIGHT_COLOURS = ["FFC6EFCE", "FFFFEB9C", "FFFFC7CE"]
 
 
-def render_workbooks(report_rows: DataFrame, rows_per_volume: int = ROWS_PER_VOLUME) -> DataFrame:
-    """One ``.xlsx`` file per report and volume, with a sheet for each section it has rows of."""
+def render_workbooks(report_rows: DataFrame) -> DataFrame:
+    """One ``.xlsx`` file per report, with a sheet per section, or more if one is too short."""
     # Sealing splits the generated code into methods that are short enough for the JVM to compile.
     texts = sealed(with_report_texts(report_rows).drop("actual_text", "target_text"))
-    lines = texts.select(
-        "month_key",
-        "report_key",
-        F.ceil(F.col("position") / rows_per_volume).cast("int").alias("volume"),
-        "section",
-        F.struct("position", _figure_row().alias("xml")).alias("line"),
-    )
-    sheets = [
-        F.array_join(
-            F.sort_array(F.collect_list(F.when(F.col("section") == section, F.col("line"))))["xml"],
-            "",
-        ).alias(section)
-        for section in SHEET_NAMES
-    ]
-    volumes = lines.groupBy("month_key", "report_key", "volume").agg(
-        F.count("*").alias("row_count"), *sheets
-    )
-    files = volumes.withColumn("content", _zipped(*map(_sheet, SHEET_NAMES))).drop(*SHEET_NAMES)
-    suffix = F.when(F.col("volume") > 1, F.format_string("_part%d", "volume")).otherwise("")
-    return files.withColumns(
-        {
-            "file_name": F.format_string("KPI_Report_%d%s.xlsx", "month_key", suffix),
-            "size_bytes": F.length("content").cast("bigint"),
-            "file_hash": F.sha2("content", 256),
-        }
-    )
+    pieces = in_pieces(texts.withColumn("markup", _figure_row()), _ROWS_PER_PIECE)
+    return assemble(pieces, XLSX, partial(_zipped, _PIECES_PER_SHEET))
 
 
 def _text_cell(markup: Column | str, style: Column | None = None) -> Column:
@@ -104,38 +84,22 @@ def _figure_row() -> Column:
     )
 
 
-def _sheet(section: str) -> Column:
-    """A section's worksheet; null if the volume has none of its rows."""
+def _zipped(pieces_per_sheet: int, pieces: Iterable[Piece]) -> bytes:
+    """Entries carry no real time, so equal reports are equal bytes."""
     cells = "".join(f'<c t="inlineStr" s="{_BOLD}"><is><t>{text}</t></is></c>' for text in HEADINGS)
     widths = f'<cols><col min="1" max="{len(HEADINGS)}" width="20" customWidth="1"/></cols>'
-    start = F.lit(f"<worksheet {_MAIN}>{widths}<sheetData><row>{cells}</row>")
-    return F.when(F.col(section) != "", F.concat(start, section, F.lit("</sheetData></worksheet>")))
-
-
-def _zipped(summary: Column, breakdown: Column) -> Column:
-    first, second = SHEET_NAMES.values()
-    fixed_parts = {
-        (True, True): _fixed_parts([first, second]),
-        (True, False): _fixed_parts([first]),
-        (False, True): _fixed_parts([second]),
-    }
-
-    def pack(*sheets: str | None) -> bytes:
-        parts = dict(fixed_parts[tuple(isinstance(sheet, str) for sheet in sheets)])
-        for number, sheet in enumerate((sheet for sheet in sheets if isinstance(sheet, str)), 1):
-            parts[f"xl/worksheets/sheet{number}.xml"] = sheet
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w") as archive:
-            for name, xml in parts.items():
-                # Entries carry no real time, so equal reports are equal bytes.
-                archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED)
-        return buffer.getvalue()
-
-    @F.pandas_udf("binary")
-    def workbook(summaries: pd.Series, breakdowns: pd.Series) -> pd.Series:
-        return pd.Series(map(pack, summaries, breakdowns))
-
-    return workbook(summary, breakdown)
+    sheets = groupby(pieces, key=lambda piece: (piece.section, piece.number // pieces_per_sheet))
+    buffer, names = io.BytesIO(), []
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for (section, continued), own in sheets:
+            names.append(SHEET_NAMES[section] + (f" {continued + 1}" if continued else ""))
+            with archive.open(f"xl/worksheets/sheet{len(names)}.xml", "w") as sheet:
+                sheet.write(f"<worksheet {_MAIN}>{widths}<sheetData><row>{cells}</row>".encode())
+                sheet.writelines(piece.markup.encode() for piece in own)
+                sheet.write(b"</sheetData></worksheet>")
+        for name, xml in _fixed_parts(names).items():
+            archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED)
+    return buffer.getvalue()
 
 
 def _fixed_parts(sheet_names: Sequence[str]) -> dict[str, str]:

@@ -8,6 +8,7 @@ PER_EMPLOYEE_FACT = ["month_key", "employee_id", "kpi_id"]
 PER_DEPARTMENT_FACT = ["month_key", "kpi_id", "department_id"]
 
 NOW = datetime(2026, 9, 15, 12)
+MONTH_END = datetime(2026, 9, 30, 23)
 MONTH = 202608
 
 # Files modified before this moment are in the inbox at the first of two polls.

@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.periods import wall_clock
 from tallyhouse.jobs import administration, reporting
 from tallyhouse.jobs import mailing as mailing_jobs
 from tallyhouse.operators import mailing, subscriptions
 from tallyhouse.operators.months import selectable_months
-from tallyhouse.plans.defaults import NOW
+from tallyhouse.plans.defaults import MONTH_END, NOW
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -81,9 +82,9 @@ def export_reports(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
 
 
 def render_report_documents(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Render every report as a spreadsheet, and return the files with how many get each."""
+    """Render every report as PDF and spreadsheet, and return the files with how many get each."""
     warehouse = Warehouse.sandbox(Snapshot(spark, data_dir))
-    file = ["month_key", "report_key", "volume"]
+    file = ["month_key", "report_key", "file_format"]
     attachments = reporting.render_documents(warehouse, now)
     readers = attachments.groupBy(*file).agg(F.count("*").alias("recipient_count"))
     return readers.join(warehouse["report_documents"], file)
@@ -113,3 +114,28 @@ def send_reports_now(
     """Send the latest report by hand, and return the decision for every subscription."""
     warehouse = Warehouse.sandbox(Snapshot(spark, data_dir), "delivery_log")
     return _decisions(mailing_jobs.send_reports_now(warehouse, now, requested_by))
+
+
+def deliver_reports(
+    spark: SparkSession,
+    data_dir: str,
+    first_poll: datetime = NOW,
+    second_poll: datetime = MONTH_END,
+    unreachable: str = ".test",
+) -> DataFrame:
+    """An outage drill: poll twice, with addresses that end in ``unreachable`` refused at first.
+
+    Returns the attempts as logged, each with its attachment.
+    """
+    warehouse = Warehouse.sandbox(Snapshot(spark, data_dir), "delivery_log")
+    refusal = F.when(F.lower("email").endswith(unreachable), "the domain cannot be reached")
+    outage = mailing_jobs.Dispatch(refusal=refusal)
+    mailing_jobs.send_scheduled_reports(warehouse, first_poll, dispatch=outage)
+    mailing_jobs.send_scheduled_reports(warehouse, second_poll)
+    enclosed = warehouse["outbox"].select("delivery_id", "report_key", "file_name")
+    return warehouse["delivery_log"].join(enclosed, "delivery_id").select(
+        F.when(F.col("created_at") == wall_clock(first_poll), 1).otherwise(2).alias("poll"),
+        *("subscription_id", "month_key", "email", "report_name"),
+        *("report_key", "file_format", "file_name", "size_bytes"),
+        *("status", "retry_count", "sent_at"),
+    )

@@ -150,3 +150,26 @@ SELECT subscription_id, month_key, email,
         WHEN kpi_rows = 0 THEN 'NO_DATA' ELSE 'SEND' END AS decision
 FROM ({_with_rows(_with_scope("true"), LATEST_MONTH_SQL, DERIVED_FACTS_SQL)})
 """
+
+_MONTH_END = "TIMESTAMP '2026-09-30 23:00:00'"
+
+_ATTEMPTS = f"""
+SELECT subscription_id, month_key, email, report_name, report_key, {NOW} AS tried_at
+FROM ({scheduled_decisions(LATEST_MONTH_SQL, DERIVED_FACTS_SQL)})
+WHERE decision = 'SEND' AND report_key IN (SELECT report_key FROM ({EXPORT_REPORTS_SQL}))
+"""
+
+DELIVERY_ATTEMPTS_SQL = f"""
+WITH first_poll AS MATERIALIZED (
+    SELECT 1 AS poll, *, coalesce(ends_with(lower(email), '.test'), true) AS failed
+    FROM ({_ATTEMPTS})),
+second_poll AS (
+    SELECT 2, *, email IS NULL FROM ({_ATTEMPTS.replace(NOW, _MONTH_END)}) b
+    WHERE NOT EXISTS (FROM first_poll a WHERE if(
+        b.email IS NULL, a.subscription_id = b.subscription_id,
+        NOT failed AND lower(a.email) = lower(b.email)
+            AND lower(a.report_name) = lower(b.report_name))))
+SELECT * EXCLUDE (tried_at, failed), if(failed, 'FAILED', 'SENT') AS status,
+    failed::INT AS retry_count, if(failed, NULL, tried_at) AS sent_at
+FROM (FROM first_poll UNION ALL FROM second_poll)
+"""

@@ -1,18 +1,23 @@
 """Mailing and reports: nothing goes out twice, and nobody sees another's departments."""
 
 import io
+import re
 import zipfile
+import zlib
 from datetime import timedelta
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import reporting
 from tallyhouse.jobs.administration import reset_report_cycles
 from tallyhouse.jobs.closing import close_month
-from tallyhouse.jobs.mailing import send_reports_now, send_scheduled_reports
-from tallyhouse.operators.workbooks import render_workbooks
+from tallyhouse.jobs.mailing import NO_ADDRESS, Dispatch, send_reports_now, send_scheduled_reports
+from tallyhouse.jobs.months import latest_valid_month
+from tallyhouse.operators import months, workbooks
 from tallyhouse.plans import mailing, mailing_sql
+from tallyhouse.plans.defaults import MONTH_END
 from tallyhouse.sources.inbox import FolderInbox
 from tallyhouse.sources.warehouse import Table
 from tests import support
@@ -86,13 +91,65 @@ def test_a_manual_mail_does_not_use_up_the_scheduled_one(spark, warehouse):
     assert send_scheduled_reports(warehouse, NOW).counts["sent"] == 2
 
 
+def test_failed_mails_are_retried_but_one_without_an_address_is_not(spark, warehouse):
+    nobody = support.frame(spark, "subscriptions", [subscription(6, email=None)])
+    warehouse.table("subscriptions").append(nobody)
+    outage = Dispatch(refusal=F.when(F.col("email").startswith("s2"), "mailbox full"))
+    polls = [
+        send_scheduled_reports(warehouse, NOW, dispatch=how)
+        for how in (outage, *[Dispatch("XLSX")] * 2)
+    ]
+    assert [
+        (poll.counts["sent"], poll.counts["failed"]) for poll in polls
+    ] == [(1, 2), (1, 0), (0, 0)]
+
+    file = ["file_format", "size_bytes"]
+    mails = warehouse["delivery_log"].drop("subscription_id").join(
+        warehouse["outbox"], ["delivery_id", *file]
+    )
+    mails = mails.join(
+        warehouse["outbox_attachments"], ["mailing_id", "file_hash", "file_name", *file]
+    )
+    assert values(
+        mails, "subscription_id", "status", "error_message", "undeliverable", "file_name"
+    ) == [
+        (1, "SENT", None, None, "KPI_Report_202608.pdf"),
+        (2, "FAILED", "mailbox full", "mailbox full", "KPI_Report_202608.pdf"),
+        (2, "SENT", None, None, "KPI_Report_202608.xlsx"),
+        (6, "FAILED", NO_ADDRESS, NO_ADDRESS, "KPI_Report_202608.pdf"),
+    ]
+    assert all(size == len(content) for size, content in values(mails, "size_bytes", "content"))
+
+
+def test_a_poll_counts_only_the_months_that_were_written_since_the_last(
+    spark, warehouse, monkeypatch
+):
+    counted, count = [], months.employee_counts
+    monkeypatch.setattr(
+        months,
+        "employee_counts",
+        lambda facts: counted.append(values(facts, "month_key")) or count(facts),
+    )
+    assert [latest_valid_month(warehouse) for _ in range(2)] == [202608, 202608]
+    september = support.frame(spark, "employee_facts", [support.employee_fact(202609, 1, 1)])
+    warehouse.table("employee_facts").append(september)
+    assert latest_valid_month(warehouse) == 202609
+    warehouse.table("employee_facts").clear_partition(202609)
+    assert [latest_valid_month(warehouse) for _ in range(2)] == [202608, 202608]
+    assert counted == [[202608], [202609], []]
+
+
 @pytest.mark.parametrize(
-    ("broken_write", "left_as", "attempts"),
-    [("upsert", "PENDING", 2), ("replace_partition", "FAILED", 4)],
+    ("broken_write", "table", "left_as", "attempts"),
+    [("upsert", "delivery_log", "PENDING", 2), ("append", "outbox", "FAILED", 4)],
 )
-def test_a_restart_repeats_no_mail(warehouse, monkeypatch, broken_write, left_as, attempts):
-    def fail(*_):
-        raise OSError("storage is down")
+def test_a_restart_repeats_no_mail(warehouse, monkeypatch, broken_write, table, left_as, attempts):
+    write = getattr(Table, broken_write)
+
+    def fail(target, rows):
+        if target.name == table:
+            raise OSError("storage is down")
+        return write(target, rows)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, broken_write, fail)
@@ -142,8 +199,8 @@ def read_workbook(content: bytes) -> dict[str, list[list[str]]]:
     }
 
 
-def test_spreadsheets_read_back_as_their_reports(warehouse):
-    attachments = reporting.render_documents(warehouse, NOW)
+def test_spreadsheets_read_back_as_their_reports(warehouse, monkeypatch):
+    attachments = reporting.render_documents(warehouse, NOW).where("file_format = 'XLSX'")
     assert values(attachments, "subscription_id", "report_key", "row_count") == [
         (1, "*", 3),
         (2, "LINE-B", 1),
@@ -153,7 +210,7 @@ def test_spreadsheets_read_back_as_their_reports(warehouse):
     company = reporting.fetch_report(warehouse, 202608, "*")
     assert [row.department_id for row in company.collect()] == [-99, 2, 1]
 
-    stored = warehouse["report_documents"].where("report_key = '*'")
+    stored = warehouse["report_documents"].where("report_key = '*' AND file_format = 'XLSX'")
     sheets = read_workbook(*values(stored, "content"))
     assert list(sheets) == ["Summary", "By Department"]
     assert [row[1:] for row in sheets["By Department"][1:]] == [
@@ -161,18 +218,81 @@ def test_spreadsheets_read_back_as_their_reports(warehouse):
         ["Line-A", "HOURS", "Hours", "", "95.0000", "100.0000", "95.0%", "-", "Watch"],
     ]
 
-    volumes = values(render_workbooks(company, rows_per_volume=1), "volume", "file_name", "content")
-    assert [name for _, name, _ in volumes] == [
-        "KPI_Report_202608.xlsx",
-        "KPI_Report_202608_part2.xlsx",
+    monkeypatch.setattr(workbooks, "_PIECES_PER_SHEET", 1)
+    monkeypatch.setattr(workbooks, "_ROWS_PER_PIECE", 1)
+    continued = read_workbook(*values(workbooks.render_workbooks(company), "content"))
+    assert list(continued) == ["Summary", "By Department", "By Department 2"]
+    assert continued["By Department"] + continued["By Department 2"][1:] == sheets["By Department"]
+
+
+def read_printout(content: bytes) -> list[list[str]]:
+    """The lines of each page, reached as a reader would: from the end, by offsets and lengths."""
+    table = content[int(re.search(rb"startxref\n(\d+)\n%%EOF\n$", content)[1]) :]
+    assert content.startswith(b"%PDF-") and table.startswith(b"xref")
+    offsets = [0, *map(int, re.findall(rb"(\d{10}) 00000 n \n", table))]
+
+    def following(pattern: bytes, source: bytes) -> list[bytes]:
+        numbers = map(int, re.findall(rb"(\d+) 0 R", re.search(pattern, source)[0]))
+        return [content[offsets[n] :].split(b"%d 0 obj\n" % n, 1)[1] for n in numbers]
+
+    def lines(page: bytes) -> list[str]:
+        [stream] = following(rb"/Contents \d+ 0 R", page)
+        head = re.match(rb"<</Length (\d+)/Filter/FlateDecode>>\nstream\n", stream)
+        drawn = zlib.decompress(stream[head.end() :][: int(head[1])]).decode("cp1252")
+        texts = (
+            "".join(re.findall(r"\(((?:[^\\()]|\\.)*)\) Tj", line)) for line in drawn.split("\n")
+        )
+        return [re.sub(r"\\(.)", r"\1", text) for text in texts if text]
+
+    [tree] = following(rb"/Pages \d+ 0 R", *following(rb"/Root \d+ 0 R", table))
+    return [lines(page) for page in following(rb"/Kids\[.*?\]", tree)]
+
+
+def test_a_printout_reads_back_as_its_report(warehouse):
+    departments = warehouse.table("departments")
+    renamed = F.lit("Café :) \\ ก\n" + "x" * 200)
+    departments.upsert(
+        departments.read().where("department_id = 1").withColumn("department_name", renamed)
+    )
+    reporting.render_documents(warehouse, NOW)
+    stored = warehouse["report_documents"].where("report_key = '*' AND file_format = 'PDF'")
+    summary, breakdown = read_printout(*values(stored, "content"))
+    assert summary[0].startswith("KPI report 2026-08: Summary, page 1")
+    assert [re.split("(?<=…) |  +", line) for line in breakdown[1:]] == [
+        [RISKY_NAME, "Hours", "10.0", "100.0", "10.0%", "-", "Below Target"],
+        [f"Café :) \\ ? {'x' * 30}…", "Hours", "95.0", "100.0", "95.0%", "-", "Watch"],
     ]
-    continued = [read_workbook(content)["By Department"][1] for _, _, content in volumes]
-    assert continued == sheets["By Department"][1:]
+
+
+def test_a_failed_export_keeps_the_published_reports(warehouse, monkeypatch):
+    reporting.export_reports(warehouse, NOW)
+    published, build = values(warehouse["report_rows"]), reporting.build_report_rows
+    poison = F.when(F.col("position") > 1, F.raise_error("lost task"))
+    monkeypatch.setattr(
+        reporting, "build_report_rows", lambda *a: build(*a).withColumn("actual", poison)
+    )
+    with pytest.raises(Exception, match="lost task"):
+        reporting.export_reports(warehouse, NOW)
+    assert values(warehouse["report_rows"]) == published
 
 
 def test_every_recipient_with_a_report_gets_all_its_rows(spark, tables_folder):
-    files = mailing.render_report_documents(spark, str(tables_folder))
-    listed = files.select("report_key", "recipient_count", "row_count")
-    support.assert_matches_sql(listed, tables_folder, mailing_sql.REPORT_SIZES_SQL)
-    for row_count, content in values(files, "row_count", "content"):
-        assert sum(len(sheet) - 1 for sheet in read_workbook(content).values()) == row_count
+    rendered = mailing.render_report_documents(spark, str(tables_folder))
+    readers = {"XLSX": lambda content: read_workbook(content).values(), "PDF": read_printout}
+    for file_format, read in readers.items():
+        files = rendered.where(F.col("file_format") == file_format)
+        listed = files.select("report_key", "recipient_count", "row_count")
+        support.assert_matches_sql(listed, tables_folder, mailing_sql.REPORT_SIZES_SQL)
+        for row_count, content in values(files, "row_count", "content"):
+            assert sum(len(part) - 1 for part in read(content)) == row_count
+
+
+def test_two_polls_log_their_attempts_with_the_rendered_files(spark, tables_folder):
+    attempts = mailing.deliver_reports(spark, str(tables_folder))
+    file = ["file_format", "file_name", "size_bytes"]
+    support.assert_matches_sql(
+        attempts.drop(*file), tables_folder, mailing_sql.DELIVERY_ATTEMPTS_SQL
+    )
+    printouts = mailing.render_report_documents(spark, str(tables_folder), MONTH_END)
+    known = printouts.where("file_format = 'PDF'")
+    assert attempts.join(known, ["report_key", *file], "left_anti").isEmpty()
