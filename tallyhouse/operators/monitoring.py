@@ -33,9 +33,9 @@ def employee_progress(employee_facts: DataFrame) -> DataFrame:
     )
 
 
-def department_progress(progress: DataFrame) -> DataFrame:
-    """Sum :func:`employee_progress` per month and department."""
-    totals = progress.groupBy("month_key", "department_id").agg(
+def department_progress(progress: DataFrame, *also: Column) -> DataFrame:
+    """Sum :func:`employee_progress` per month and department, and ``also`` per other columns."""
+    totals = progress.groupBy("month_key", "department_id", *also).agg(
         F.count("*").alias("employee_count"),
         F.count_if(F.expr("done = total_kpis")).alias("complete_employees"),
         *[F.sum(count).alias(count) for count in STATUS_COUNTS],

@@ -139,7 +139,10 @@ def with_derived(department_facts: DataFrame, kpis: DataFrame) -> DataFrame:
 def restatement_impact(
     employee_facts: DataFrame, corrections: DataFrame, kpis: DataFrame
 ) -> DataFrame:
-    """The department traffic lights that merging ``corrections`` by key would change."""
+    """The department traffic lights that merging ``corrections`` by key would change.
+
+    Only the months that have a correction are read and rolled up.
+    """
 
     def lights(facts: DataFrame, side: str) -> DataFrame:
         return with_status_flag(roll_up(facts, kpis), kpis).select(
@@ -148,6 +151,8 @@ def restatement_impact(
             F.col("status_flag").alias(f"{side}_flag"),
         )
 
-    restated = replace_keys(employee_facts, corrections, EMPLOYEE_FACT_KEY)
-    both = lights(employee_facts, "old").join(lights(restated, "new"), DEPARTMENT_FACT_KEY, "full")
+    months = [row.month_key for row in corrections.select("month_key").distinct().collect()]
+    stored = employee_facts.where(F.col("month_key").isin(months))
+    restated = replace_keys(stored, corrections, EMPLOYEE_FACT_KEY)
+    both = lights(stored, "old").join(lights(restated, "new"), DEPARTMENT_FACT_KEY, "full")
     return both.where(~F.equal_null("old_flag", "new_flag"))

@@ -38,8 +38,7 @@ def department_monitoring(
 def staged_feed_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same question answered straight from the dirty staged records, without a load."""
     tables = Snapshot(spark, data_dir)
-    winners = records.employee_winners(classified_staging(tables))
-    facts = materialize(winners.select(*PER_EMPLOYEE_FACT, "department_id", "completion_status"))
+    facts = materialize(records.latest_statuses(classified_staging(tables)).drop("stg_id"))
     return monitoring.department_monitoring(facts, tables["employees"], tables["departments"])
 
 

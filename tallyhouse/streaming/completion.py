@@ -3,13 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.model import EMPLOYEE_FACT_KEY
+from tallyhouse.functions.measures import completion_percent
+from tallyhouse.jobs.backfill import classify
+from tallyhouse.model import EMPLOYEE_FACT_KEY, MONTH_SLICES
 from tallyhouse.operators import records
-from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.operators.keyed import merge_latest
-from tallyhouse.operators.monitoring import department_progress, employee_progress
+from tallyhouse.operators.monitoring import STATUS_COUNTS, department_progress, employee_progress
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import start_stream
@@ -27,19 +29,28 @@ def start_completion_stream(
 
 
 def apply_records(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Merge a batch by highest ``stg_id``, and recount the months that it touches."""
-    statuses = warehouse.table("live_statuses")
-    classified = records.classify_employee_records(
-        batch, warehouse["employees"], warehouse["kpi_definitions"], calendar_span(warehouse)
-    )
-    arrived = materialize(statuses.conform(records.employee_winners(classified)))
-    months = statuses.partitions_of(arrived)
-    if not months:
+    """Merge a batch by highest ``stg_id``, and recount the slices of months that it touches.
+
+    An employee's month lies in one slice, so a department's figures are the sums of its subtotals.
+    """
+    statuses, subtotals = warehouse.table("live_statuses"), warehouse.table("live_subtotals")
+    arrived = materialize(statuses.conform(records.latest_statuses(classify(warehouse, batch))))
+    slices = statuses.partitions_of(arrived)
+    if not slices:
         return
-    stored = statuses.read_partitions(months)
+    stored = statuses.read_partitions(slices)
     merged = merge_latest(stored, arrived, EMPLOYEE_FACT_KEY, records.STAGING_ORDER)
     statuses.replace_partitions(merged)
-    completion = department_progress(employee_progress(statuses.read_partitions(months)))
+    progress = employee_progress(statuses.read_partitions(slices))
+    month_slice = F.expr(statuses.layout.partition_from).alias("month_slice")
+    subtotals.replace_partitions(department_progress(progress, month_slice))
+
+    months = {one // MONTH_SLICES for one in slices}
+    all_slices = [month * MONTH_SLICES + part for month in months for part in range(MONTH_SLICES)]
+    sums = [
+        F.sum(name).alias(name) for name in ["employee_count", "complete_employees", *STATUS_COUNTS]
+    ]
+    totals = subtotals.read_partitions(all_slices).groupBy("month_key", "department_id").agg(*sums)
     warehouse.table("live_completion").replace_partitions(
-        completion.withColumnRenamed("kpi_completion_pct", "completion_pct")
+        totals.withColumn("completion_pct", completion_percent("done", "total_kpis"))
     )

@@ -2,11 +2,15 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 
+from tallyhouse.jobs import backfill
+from tallyhouse.operators import documents, records, rollup
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.plans import deliveries, monitoring, staging
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.archive import ArchiveInbox
+from tallyhouse.sources.warehouse import Table, Warehouse
 
 # The JVM does not compile longer methods, and runs them several times more slowly.
 COMPILED_METHOD_BYTES = 8000
@@ -49,3 +53,43 @@ def test_the_parsing_of_records_fits_compiled_methods(spark, capsys, setting, aw
     setting("spark.sql.adaptive.enabled", "false")
     code = explained(capsys, staging.latest_wins(spark, awkward.root), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < COMPILED_METHOD_BYTES
+
+
+def test_no_shuffle_carries_the_contents_of_files(spark, capsys, spread_out, awkward):
+    files = ArchiveInbox(awkward).files("employee")
+    ledger = spark.range(9).selectExpr("string(id) AS file_hash", "id AS record_count")
+    for rows in (
+        documents.check_ledger(files, ledger),
+        documents.distinct_file_records(files, documents.EMPLOYEE_FEED),
+    ):
+        shuffled = re.findall(r"\) Exchange\nInput .*", explained(capsys, rows))
+        assert shuffled and "content" not in "".join(shuffled)
+
+
+def test_a_restatement_reads_only_the_corrected_months(capsys, awkward):
+    facts = Warehouse.sandbox(awkward, "employee_facts")["employee_facts"]
+    corrections = awkward["employee_facts"].where("month_key = 202607")
+    physical = explained(
+        capsys, rollup.restatement_impact(facts, corrections, awkward["kpi_definitions"])
+    )
+    assert len(re.findall(r"PartitionFilters: .*month_key#\d+ = 202607", physical)) == 2
+
+
+@pytest.mark.parametrize("job", [backfill.merge_corrections, backfill.transform_staged_runs])
+def test_facts_and_rejects_come_from_one_classification(capsys, monkeypatch, awkward, job):
+    plans, write = [], Table._write
+
+    def watched(table, rows, *others, **options):
+        plans.append(explained(capsys, rows))
+        write(table, rows, *others, **options)
+
+    monkeypatch.setattr(Table, "_write", watched)
+    job(Warehouse.sandbox(awkward, "employee_facts"))
+    assert len(plans) > 1 and "month_text" not in "".join(plans)
+
+
+def test_the_latest_statuses_are_found_without_sorting(capsys, awkward):
+    physical = explained(
+        capsys, records.latest_statuses(staging.classified_staging(awkward)), "simple"
+    )
+    assert re.findall(r"(\w+Aggregate)\(.*max_by", physical) == ["HashAggregate"] * 2

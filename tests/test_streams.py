@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.model import MONTH_SLICES
 from tallyhouse.plans import streams_sql
 from tallyhouse.sources.inbox import FolderInbox
 from tallyhouse.sources.snapshot import Snapshot
@@ -69,6 +70,30 @@ def test_shuffled_arrivals_with_a_repeated_batch(spark, awkward, tmp_path, monke
     support.assert_matches_sql(warehouse[maintained], Path(awkward.root), sql)
 
 
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [(start_completion_stream, "live_statuses"), (start_delivery_state_stream, "delivery_states")],
+)
+def test_one_more_row_rewrites_one_slice_of_its_month(spark, tmp_path, start, table):
+    source = STREAMS[start][0]
+    rows = [
+        support.delivery(
+            n, "SENT", email=f"{n}@works.example"
+        ) | support.staged_record(n, 1, 202608, n, "1")
+        for n in range(1, 100)
+    ]
+    staff = [support.employee(n, 1) for n in range(1, 100)]
+    warehouse, arrivals = support.warehouse_of(
+        spark, tmp_path, employees=staff
+    ), Snapshot(spark, str(tmp_path))
+    versions = []
+    for wave, arrived in enumerate([rows[1:], rows[:1]]):
+        support.write_rows(Path(arrivals.path(source), f"{wave}.parquet"), source, arrived)
+        start(warehouse, arrivals.stream(source)).awaitTermination()
+        versions.append(set(warehouse.table(table).versions().items()))
+    assert len(versions[1]) == MONTH_SLICES and len(versions[1] - versions[0]) == 1
+
+
 def test_the_feed_stream_restates_by_key_and_resumes(spark, tmp_path, monkeypatch):
     stored = [support.employee_fact(202601, 2, 1, actual=20)]
     warehouse = support.warehouse_of(spark, tmp_path, employee_facts=stored)
