@@ -6,14 +6,23 @@ import importlib
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import closing, loading, mailing, reporting, retention, rollups, runs
-from tallyhouse.jobs.quality import verify_warehouse
-from tallyhouse.jobs.registries import extend_calendar
-from tallyhouse.model import HISTORY, REGISTRIES
+from tallyhouse.jobs import (
+    closing,
+    loading,
+    mailing,
+    registries,
+    reporting,
+    retention,
+    rollups,
+    runs,
+)
+from tallyhouse.jobs.quality import trace_facts, verify_warehouse
+from tallyhouse.model import HISTORY, LAYOUTS, REGISTRIES, column_types
 from tallyhouse.operators.lineage import etl_health
 from tallyhouse.runtime import build_session
 from tallyhouse.sources.files import exists
@@ -44,7 +53,7 @@ def import_(warehouse: Warehouse, given: Arguments) -> None:
 
 def calendar(warehouse: Warehouse, given: Arguments) -> None:
     """Add days to the calendar. Loads accept only the months that it spans."""
-    extend_calendar(warehouse, given.first_day, given.last_day)
+    registries.extend_calendar(warehouse, given.first_day, given.last_day)
 
 
 def load(warehouse: Warehouse, given: Arguments) -> None:
@@ -74,6 +83,20 @@ def watch(warehouse: Warehouse, given: Arguments) -> None:
     start_feed_stream(warehouse, inbox, given.every).awaitTermination()
 
 
+def reprocess(warehouse: Warehouse, given: Arguments) -> None:
+    """Bring the alias table up to date, and transform a staged department run again."""
+    registries.build_aliases(warehouse)
+    print(json.dumps(loading.reprocess_department_run(warehouse, given.run_id)))
+
+
+def onboard(warehouse: Warehouse, given: Arguments) -> None:
+    """Bring the KPIs in a file into use, with the history that staging has of them."""
+    listed = warehouse.spark.read.csv(given.definitions, header=True)
+    types = column_types(LAYOUTS["kpi_definitions"].columns)
+    typed = [listed[name].cast(kind) for name, kind in types.items() if name in listed.columns]
+    registries.onboard_kpis(warehouse, listed.select(*typed).drop("kpi_id"))
+
+
 def rollup(warehouse: Warehouse, given: Arguments) -> None:
     """Roll up the employee facts of one month, or of all."""
     months = None if given.month is None else [given.month]
@@ -93,7 +116,13 @@ def purge(warehouse: Warehouse, given: Arguments) -> None:
 def send(warehouse: Warehouse, given: Arguments) -> int:
     """Queue the monthly report for every recipient whose time has come."""
     done = mailing.send_scheduled_reports(
-        warehouse, given.now, given.month, given.dry_run, given.force, given.ignore_schedule
+        warehouse,
+        _now(given),
+        given.month,
+        given.dry_run,
+        given.force,
+        given.ignore_schedule,
+        mailing.Dispatch(given.attach),
     )
     print(json.dumps(done.counts))
     return done.counts["failed"]
@@ -101,7 +130,10 @@ def send(warehouse: Warehouse, given: Arguments) -> int:
 
 def send_now(warehouse: Warehouse, given: Arguments) -> int:
     """Queue the report for all recipients at once, outside the schedule."""
-    done = mailing.send_reports_now(warehouse, given.now, getpass.getuser(), given.month)
+    dispatch = mailing.Dispatch(given.attach)
+    done = mailing.send_reports_now(
+        warehouse, _now(given), getpass.getuser(), given.month, dispatch
+    )
     print(json.dumps(done.counts))
     return done.counts["failed"]
 
@@ -109,14 +141,14 @@ def send_now(warehouse: Warehouse, given: Arguments) -> int:
 def close(warehouse: Warehouse, given: Arguments) -> int:
     """Load, roll up and send, in this order."""
     inbox = FolderInbox(warehouse.spark, given.inbox)
-    loaded, sent = closing.close_month(warehouse, inbox, given.now)
+    loaded, sent = closing.close_month(warehouse, inbox, _now(given))
     print(json.dumps(loaded.counts | sent.counts))
     return sent.counts["failed"]
 
 
 def render(warehouse: Warehouse, given: Arguments) -> None:
-    """Store every recipient's report as a table and as a spreadsheet."""
-    attachments = reporting.render_documents(warehouse, given.now, given.month)
+    """Store every recipient's report as a table, a PDF and a spreadsheet."""
+    attachments = reporting.render_documents(warehouse, _now(given), given.month)
     print(json.dumps({"attachments": attachments.count()}))
 
 
@@ -128,6 +160,11 @@ def verify(warehouse: Warehouse, _given: Arguments) -> int:
     return sum(verdict.result == "FAIL" for verdict in verdicts)
 
 
+def trace(warehouse: Warehouse, given: Arguments) -> None:
+    """Show which job loaded the facts of each month, and which facts no load explains."""
+    trace_facts(warehouse).orderBy("month_key", "table_name", ascending=False).show(given.rows)
+
+
 def health(warehouse: Warehouse, given: Arguments) -> None:
     """Show the latest runs with their duration, steps and rejects."""
     logs = runs.latest_attempts(warehouse), warehouse["step_log"], warehouse["reject_log"]
@@ -143,6 +180,18 @@ def query(warehouse: Warehouse, given: Arguments) -> None:
         result.show(given.rows, truncate=False)
 
 
+def _now(given: Arguments) -> datetime:
+    return given.now or datetime.now(given.zone).replace(microsecond=0, tzinfo=None)
+
+
+def zone(name: str) -> ZoneInfo:
+    """A time zone such as ``Asia/Bangkok``."""
+    try:
+        return ZoneInfo(name)
+    except KeyError as error:
+        raise ValueError(name) from error
+
+
 def month(text: str) -> int:
     """A month written as yyyyMM."""
     if len(text) != 6:
@@ -171,6 +220,8 @@ ARGUMENTS = {
     "inbox": {"help": "folder with employee/ and department/ subfolders of JSON files"},
     "month": {"type": month, "help": "yyyyMM"},
     "plan": {"type": plan, "help": "such as monitoring.department_monitoring"},
+    "run_id": {"type": int, "help": "the load that staged the records"},
+    "definitions": {"help": "CSV file with kpi_code and other columns of kpi_definitions"},
     "--month": {"type": month, "help": "yyyyMM"},
     "--feed": {"choices": list(LOADERS), "default": "employee"},
     "--since": {"type": datetime.fromisoformat, "help": "leave older files (UTC) unopened"},
@@ -181,6 +232,8 @@ ARGUMENTS = {
     "--company": _switch("add rows for the whole company"),
     "--drop-vanished": _switch("remove old roll-ups that no employee facts stand behind"),
     "--now": {"type": datetime.fromisoformat, "help": "act as if it were this time"},
+    "--zone": {"type": zone, "default": UTC, "help": "that of schedules and lockouts, if not UTC"},
+    "--attach": {"choices": list(reporting.RENDERERS), "default": mailing.PDF},
     "--dry-run": _switch("write nothing"),
     "--force": _switch("send what was sent before, too"),
     "--ignore-schedule": _switch("send to those whose time has not come, too"),
@@ -195,14 +248,17 @@ COMMANDS: dict[Command, list[str]] = {
     load: ["inbox", "--feed", "--month", "--since", "--strict", "--reload", "--by-key"],
     load_month: ["inbox", "month"],
     watch: ["inbox", "--every"],
+    reprocess: ["run_id"],
+    onboard: ["definitions"],
     rollup: ["--month", "--company", "--drop-vanished"],
     refresh: ["--month"],
     purge: ["month"],
-    send: ["--month", "--now", "--dry-run", "--force", "--ignore-schedule"],
-    send_now: ["--month", "--now"],
-    close: ["inbox", "--now"],
-    render: ["--month", "--now"],
+    send: ["--month", "--now", "--zone", "--attach", "--dry-run", "--force", "--ignore-schedule"],
+    send_now: ["--month", "--now", "--zone", "--attach"],
+    close: ["inbox", "--now", "--zone"],
+    render: ["--month", "--now", "--zone"],
     verify: [],
+    trace: ["--rows"],
     health: ["--rows"],
     query: ["plan", "--rows", "--output", "--format"],
 }
@@ -218,7 +274,7 @@ def build_parser() -> argparse.ArgumentParser:
         chosen = choices.add_parser(word, help=command.__doc__, description=command.__doc__)
         for name in names:
             chosen.add_argument(name, **ARGUMENTS[name])
-        chosen.set_defaults(command=command, now=datetime.now().replace(microsecond=0))
+        chosen.set_defaults(command=command)
     return parser
 
 

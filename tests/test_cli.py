@@ -31,9 +31,15 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
         code, printed = run("load", inbox, "--month", 202608)
         assert (code, json.loads(printed)["rows_written"]) == (0, written)
 
-    assert json.loads(run("send", "--dry-run")[1])["sent"] == 1
+    assert json.loads(run("send", "--dry-run", "--zone", "UTC")[1])["sent"] == 1
+    assert "EMPLOYEE_FEED" in run("trace")[1]
+    (tmp_path / "kpis.csv").write_text(
+        "kpi_code,source_metric_code,is_checklist\nAUDIT,M_AUDIT,true"
+    )
+    assert run("onboard", tmp_path / "kpis.csv")[0] == 0
+    assert json.loads(run("reprocess", 1)[1])["rows_written"] == 0
     assert "LINE-A" in run("query", "monitoring.department_monitoring")[1]
-    assert run("health")[1].count("SUCCESS") == 2
+    assert run("health")[1].count("SUCCESS") == 3
     code, printed = run("verify")
     assert code == 1 and "FAIL  EMPLOYEES: 3" in printed
     assert "PASS  ROLLUP_DRIFT" in printed and "PASS  DERIVED_STALE" in printed
@@ -42,7 +48,15 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     assert "LINE-A" not in run("query", "monitoring.department_monitoring")[1]
 
 
-@pytest.mark.parametrize("words", [["purge"], ["purge", "202613"], ["query", "monitoring.nothing"]])
+@pytest.mark.parametrize(
+    "words",
+    [
+        ["purge"],
+        ["purge", "202613"],
+        ["query", "monitoring.nothing"],
+        ["send", "--zone", "Nowhere"],
+    ],
+)
 def test_bad_arguments_are_refused(words):
     with pytest.raises(SystemExit):
         main(["warehouse", *words])
