@@ -1,6 +1,7 @@
 """Session plumbing: settings, the cluster's shared folder and concurrent actions."""
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -37,6 +38,8 @@ RECOMMENDED_SETTINGS = {
     LISTING_TASKS_SETTING: "256",
 }
 
+_shipping = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
@@ -77,15 +80,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers, once per application."""
     name = f"{__package__}.zip"
-    if any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        for path, module in _modules(resources.files(__package__), __package__):
-            archive.writestr(path, module.read_bytes())
-    target = qualified(spark, f"{fresh_folder(spark, 'library')}/{name}")
-    write_bytes(spark, target, packed.getvalue())
-    spark.sparkContext.addPyFile(target)
+    with _shipping:
+        if any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
+            return
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+            for path, module in _modules(resources.files(__package__), __package__):
+                archive.writestr(path, module.read_bytes())
+        target = qualified(spark, f"{fresh_folder(spark, 'library')}/{name}")
+        write_bytes(spark, target, packed.getvalue())
+        spark.sparkContext.addPyFile(target)
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
