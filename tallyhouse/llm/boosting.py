@@ -28,7 +28,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 4, rate: float = 0.3
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 40,
+        depth: int = 4,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
         """Take one Newton step on the logistic loss per tree (Chen and Guestrin, KDD 2016)."""
         margins, grown = np.zeros(len(labels)), []

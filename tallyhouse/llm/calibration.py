@@ -22,7 +22,9 @@ class Calibration(NamedTuple):
     loss: float
 
     @classmethod
-    def fit(cls, figures: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> "Calibration":
+    def fit(
+        cls, figures: np.ndarray, positives: np.ndarray, negatives: np.ndarray
+    ) -> "Calibration":
         """Fit to a histogram: how many positive and negative examples had each of ``figures``.
 
         Labels are softened by one imaginary counterexample per class, so that few or perfectly

@@ -1,7 +1,7 @@
 r"""Rebuild conversations from their event log, and render them as training text with a loss mask.
 
-An event has ``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``, ``role`` and ``text``. The first
-three name its message. A message's events take effect in the order of ``seq``:
+An event has ``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``, ``role`` and ``text``. The
+first three name its message. A message's events take effect in the order of ``seq``:
 
 ============== =========================================================
 ``open``       the message begins with this text
@@ -33,10 +33,10 @@ _MESSAGE = [*_PART, "turn", "message_id"]
 def fold_events(events: DataFrame, part_turns: int = 256) -> DataFrame:
     """The final messages: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
 
-    An event that is logged twice counts once, and one of no known kind is ignored. Events with equal
-    ``seq`` apply in the order of the table above, then by text; a null ``seq`` comes first. A null
-    text is empty. The role is the last one stated, else empty. Null is an id like any other, and a
-    null turn is in the null part. Other columns are ignored.
+    An event that is logged twice counts once, and one of no known kind is ignored. Events with
+    equal ``seq`` apply in the order of the table above, then by text; a null ``seq`` comes first. A
+    null text is empty. The role is the last one stated, else empty. Null is an id like any other,
+    and a null turn is in the null part. Other columns are ignored.
     """
     known = events.where(F.col("kind").isin(*KINDS)).select(
         "conv_id",
@@ -44,7 +44,9 @@ def fold_events(events: DataFrame, part_turns: int = 256) -> DataFrame:
         *("turn", "message_id", "seq", "kind", "role"),
         whole_text().alias("text"),
     )
-    ranked = known.distinct().withColumn("rank", F.array_position(F.lit(list(KINDS)), F.col("kind")))
+    ranked = known.distinct().withColumn(
+        "rank", F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    )
     in_order = Window.partitionBy(*_MESSAGE).orderBy("seq", "rank", "text", "role")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     restart = F.max(F.when(F.col("kind") != DELTA, F.col("step"))).over(whole)
@@ -55,7 +57,9 @@ def fold_events(events: DataFrame, part_turns: int = 256) -> DataFrame:
         .withColumns({"restart": restart, "role": F.last("role", ignorenulls=True).over(whole)})
         .where("restart IS NULL OR step >= restart")
         .groupBy(*_MESSAGE, whole_text("role").alias("role"))
-        .agg(F.array_join(pieces, "").alias("text"), F.bool_or(F.col("kind") == DELETE).alias("gone"))
+        .agg(
+            F.array_join(pieces, "").alias("text"), F.bool_or(F.col("kind") == DELETE).alias("gone")
+        )
         .where("NOT gone")
         .drop("gone")
     )

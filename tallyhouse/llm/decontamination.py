@@ -47,8 +47,8 @@ def find_benchmark_items(
     is false, and an item quoted in one place is overlooked with a chance of at most ``miss_rate``.
 
     One row per matching row of ``docs`` and distinct item: ``doc_id``, ``item_id``,
-    ``shared_shingles``, ``item_shingles`` and their ratio, ``containment``. Null ids are reported as
-    null, and other columns are ignored. Texts and items that are null or have fewer than
+    ``shared_shingles``, ``item_shingles`` and their ratio, ``containment``. Null ids are reported
+    as null, and other columns are ignored. Texts and items that are null or have fewer than
     ``shingle_words`` words match nothing.
     """
     if not (0 < percent <= 100 and 0 < miss_rate < 1):
@@ -77,7 +77,9 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
         best["item_id"].alias("item_id"),
         F.max("containment").alias("containment"),
     )
-    report = docs.select("doc_id").join(found, "doc_id", "left").fillna(0, ["n_items", "containment"])
+    report = docs.select("doc_id").join(found, "doc_id", "left").fillna(
+        0, ["n_items", "containment"]
+    )
     return report.selectExpr("doc_id", "n_items > 0 AS contaminated", *found.columns[1:])
 
 
@@ -110,7 +112,9 @@ class ItemIndex:
         words = Words(self.texts)
         sizes, shingles = words.shingle_sets(width)
         lengths, starts = words.counts - width + 1, arrays.offsets_of(sizes)
-        strides = np.where(lengths > 0, 2 ** np.ceil(np.log2(np.maximum(lengths, 1))), 0).astype(int)
+        strides = np.where(
+            lengths > 0, 2 ** np.ceil(np.log2(np.maximum(lengths, 1))), 0
+        ).astype(int)
         self.partitions = []
         for stride in np.unique(strides[strides > 0]).tolist():
             members = np.flatnonzero(strides == stride)

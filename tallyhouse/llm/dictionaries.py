@@ -74,7 +74,7 @@ def train_dictionaries(toxic: pa.Array, ordinary: pa.Array, size: int = 16 << 10
 
 
 class _Sample:
-    """The sorted distinct words of some texts, each with its space, and the texts that have them."""
+    """The sorted distinct words of some texts, each with its space, and which texts have them."""
 
     def __init__(self, texts: pa.Array) -> None:
         counts, numbers, words = plain_words(_without_near_copies(texts))
@@ -109,7 +109,7 @@ class _Sample:
 
 
 def _without_near_copies(texts: pa.Array) -> pa.Array:
-    """One text per lowest shingle hash; else every word of a much-copied text would look typical."""
+    """One text per lowest shingle hash; else every word of a much-copied text looks typical."""
     sizes, hashes = Words(texts).shingle_sets(5)
     worded = np.flatnonzero(sizes)
     _, firsts = np.unique(hashes[arrays.offsets_of(sizes)[worded]], return_index=True)
@@ -149,7 +149,9 @@ def _covering_stems(ours: _Sample, theirs: _Sample) -> list[tuple[int, int]]:
 
 def _shared_pieces(words: list[str], ours: _Sample, theirs: _Sample) -> list[str]:
     """The longest pieces of ``words`` that are not typical of toxic text."""
-    pieces = {word[start:end] for word in words for start, end in combinations(range(len(word) + 1), 2)}
+    pieces = {
+        word[start:end] for word in words for start, end in combinations(range(len(word) + 1), 2)
+    }
     automaton = ahocorasick.Automaton()
     for piece in pieces:
         if len(piece.encode()) >= _SHORTEST_MATCH:
@@ -174,6 +176,8 @@ def _compressed_lengths(content: bytes, inputs: pa.Array) -> np.ndarray:
     # zstandard does not index the last bytes of a dictionary.
     dictionary = zstandard.ZstdCompressionDict(content + b"|" * 8, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
-    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+    compress = zstandard.ZstdCompressor(
+        dict_data=dictionary, compression_params=parameters
+    ).compress
     compressed = map(compress, inputs.cast(pa.binary()).to_numpy(zero_copy_only=False))
     return np.fromiter(map(len, compressed), np.int64, len(inputs))

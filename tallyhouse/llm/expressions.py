@@ -34,7 +34,9 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     def joined(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, zero, combine))
         carried = F.slice(scan(totals, zero), 1, F.size(blocks))
-        parts = F.zip_with(blocks, carried, lambda part, carry: F.slice(scan(part, carry), 2, _BLOCK))
+        parts = F.zip_with(
+            blocks, carried, lambda part, carry: F.slice(scan(part, carry), 2, _BLOCK)
+        )
         return F.concat(F.array(zero), F.flatten(parts))
 
     return let(let(numbers, in_blocks), joined)

@@ -47,7 +47,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_patterns(texts: DataFrame, width: int, entries: int) -> DataFrame:
-    """Per ``doc_id`` and ``pattern``: its ``frequency``, first document (``leader``) and ``weight``.
+    """Per ``doc_id`` and ``pattern``: ``frequency``, ``leader`` (first document) and ``weight``.
 
     The weight is the number of the document's shingles with that pattern. ``entries`` is the
     number of entries in the matrix, from which the blocks are sized.
@@ -71,7 +71,9 @@ def _described(keys: np.ndarray, doc_ids: np.ndarray, least: int) -> tuple[_Colu
     order = np.argsort(keys)
     starts, lengths = arrays.runs(keys[order])
     starts, lengths = starts[lengths >= least], lengths[lengths >= least]
-    doc_ids, firsts = doc_ids[order[arrays.ranges(starts, lengths)]], arrays.offsets_of(lengths)[:-1]
+    doc_ids, firsts = doc_ids[
+        order[arrays.ranges(starts, lengths)]
+    ], arrays.offsets_of(lengths)[:-1]
     patterns = np.add.reduceat(arrays.mixed(doc_ids), firsts).view(np.int64)
     leaders = np.minimum.reduceat(doc_ids, firsts)
     return _Columns(keys[order[starts]], lengths, patterns, leaders), doc_ids
@@ -94,7 +96,7 @@ def _long_columns(texts: DataFrame, width: int) -> _Columns:
 
 
 def _pack(width: int, blocks: int, long: Broadcast, ids: pa.Array, texts: pa.Array):
-    """Half of a hash picks the block and half names the column. Long columns get negative blocks."""
+    """Half of a hash picks the block, and half the column. Long columns get negative blocks."""
     sizes, hashes = shingle_sets(texts, width)
     doc_ids = np.repeat(ids.to_numpy(), sizes)
     block = ((hashes >> np.uint64(32)).astype(np.uint32) % blocks).astype(np.int32)
@@ -124,7 +126,11 @@ def _transpose(long: _Columns, block: pa.Table) -> pa.Table:
     else:
         columns, doc_ids = _described(keys, doc_ids, least=2)
         column = arrays.owners_of(columns.frequency)
-    described = {name: getattr(columns, name)[column] for name in ("frequency", "pattern", "leader")}
+    described = {
+        name: getattr(columns, name)[column] for name in ("frequency", "pattern", "leader")
+    }
     entries = pa.table({"doc_id": doc_ids, **described})
-    weighed = entries.group_by(entries.column_names, use_threads=False).aggregate([([], "count_all")])
+    weighed = entries.group_by(
+        entries.column_names, use_threads=False
+    ).aggregate([([], "count_all")])
     return weighed.rename_columns({"count_all": "weight"})

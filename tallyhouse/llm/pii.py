@@ -4,7 +4,8 @@ Well-formed email addresses, IPv4 addresses, card numbers and international phon
 *base*, which is always redacted. Looser generators add overlapping candidates, such as mistyped
 card numbers, local phone numbers or access tokens. The model judges those by format and context.
 
-The trees are compiled into a SQL expression, so detection is one projection without Python or shuffle.
+The trees are compiled into a SQL expression, so detection is one projection without Python or
+shuffle.
 """
 
 from dataclasses import dataclass
@@ -63,14 +64,15 @@ def fit_pii_model(examples: DataFrame, sample_candidates: int = 50_000) -> PiiMo
 def find_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.5) -> DataFrame:
     """Add the ``spans`` of personal data in each ``text``, replacing a column of that name.
 
-    A span has ``kind``, ``start`` and ``end`` in code points, ``base``, and a ``probability``, which is
-    1 for the base. Another span is chosen from ``threshold`` on, unless it lies within a chosen one.
-    Spans are sorted by start and then in the order of the generators.
+    A span has ``kind``, ``start`` and ``end`` in code points, ``base``, and a ``probability``,
+    which is 1 for the base. Another span is chosen from ``threshold`` on, unless it lies within a
+    chosen one. Spans are sorted by start and then in the order of the generators.
 
     A null or empty text has none. Rows are judged on their own, so repeated rows stay.
     """
     name = spare_name()
-    margins = f"transform({name}, c -> struct(c AS span, {model.trees.sql('c.features')} AS margin))"
+    margin = model.trees.sql("c.features")
+    margins = f"transform({name}, c -> struct(c AS span, {margin} AS margin))"
 
     def judged(scored: Column) -> Column:
         span = scored["span"]
@@ -108,8 +110,12 @@ def redact(found: DataFrame) -> DataFrame:
         def placeholder(span: Column, at: Column) -> Column:
             return F.when(span["start"] >= covered_to[at], F.format_string("[%S]", span["kind"]))
 
-        gaps, marks = cut_out(text, F.transform(covered_to, gap_before)), F.transform(spans, placeholder)
-        return F.array_join(F.zip_with(gaps, marks, lambda gap, mark: F.concat_ws("", gap, mark)), "")
+        gaps, marks = cut_out(
+            text, F.transform(covered_to, gap_before)
+        ), F.transform(spans, placeholder)
+        return F.array_join(
+            F.zip_with(gaps, marks, lambda gap, mark: F.concat_ws("", gap, mark)), ""
+        )
 
     redacted = F.when(F.size(spans) > 0, let(running_max(spans["end"]), rebuilt)).otherwise(text)
     return found.withColumn("redacted", redacted)
@@ -126,7 +132,9 @@ def _named_in_order(spans: Column) -> Column:
     kinds = F.lit([generator.kind for generator in GENERATORS])
 
     def keyed(span: Column) -> Column:
-        return F.struct(span["start"].alias("start"), span["generator"].alias("by"), span.alias("span"))
+        return F.struct(
+            span["start"].alias("start"), span["generator"].alias("by"), span.alias("span")
+        )
 
     def named(span: Column) -> Column:
         fields = (span[field].alias(field) for field in ("start", "end", "base", "probability"))

@@ -18,7 +18,8 @@ _DIGIT = "[0-9]"
 class Generator(NamedTuple):
     """Proposes the matches of ``pattern`` in texts in which the cheap ``trigger`` is found.
 
-    A *base* generator has a rule, ``certain``, that decides alone. The others' spans go to the model.
+    A *base* generator has a rule, ``certain``, that decides alone. The others' spans go to the
+    model.
     """
 
     kind: str
@@ -80,22 +81,32 @@ GENERATORS = (
         rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+(?:{_SPELLED_AT})"
         rf"[A-Za-z0-9-]{{1,63}}+(?:(?:{_SPELLED_DOT})[A-Za-z0-9-]{{2,63}}+){{1,8}}+",
     ),
-    Generator("network_address", _DIGIT, _alone(r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}|(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}")),
-    Generator("payment_number", _DIGIT, _alone(r"[0-9]{4}(?:[0-9]{9,15}|(?:[ .-][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})")),
+    Generator(
+        "network_address",
+        _DIGIT,
+        _alone(r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}|(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}"),
+    ),
+    Generator(
+        "payment_number",
+        _DIGIT,
+        _alone(r"[0-9]{4}(?:[0-9]{9,15}|(?:[ .-][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"),
+    ),
     Generator(
         "dial_number",
         _DIGIT,
         _alone(r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{3,4}){2}"),
     ),
     Generator("national_id", _DIGIT, _alone(r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}")),
-    Generator("bank_account", _DIGIT, _alone(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?")),
+    Generator(
+        "bank_account", _DIGIT, _alone(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?")
+    ),
     Generator("secret", _DIGIT, r"(?<![\w+-])(?=[A-Za-z_+-]*+[0-9])[\w+-]{20,}+"),
 )
 
 # Words before a span that speak for personal data, and words before or after it that speak against.
 PERSONAL_CUES = (
-    "account, address, call, card, client, contact, credit, debit, email, fax, host, iban, ip, mail, "
-    "mastercard, mobile, paid, passport, phone, reach, security, ssn, tel, visa, write"
+    "account, address, call, card, client, contact, credit, debit, email, fax, host, iban, ip, "
+    "mail, mastercard, mobile, paid, passport, phone, reach, security, ssn, tel, visa, write"
 )
 SECRET_CUES = "auth, bearer, credential, key, password, secret, token"
 IMPERSONAL_CUES = (
@@ -113,13 +124,17 @@ def candidates(text: Column) -> Column:
     """
     groups = []
     for trigger in dict.fromkeys(generator.trigger for generator in GENERATORS):
-        own = [number for number, generator in enumerate(GENERATORS) if generator.trigger == trigger]
+        own = [
+            number for number, generator in enumerate(GENERATORS) if generator.trigger == trigger
+        ]
         found = F.concat(*(_matches(text, number) for number in own))
         groups.append(F.when(text.rlike(trigger), found).otherwise(F.array()))
 
     def described(match: Column) -> Column:
         features = F.when(~match["certain"], _features(match)).alias("features")
-        return F.struct(*(match[name].alias(name) for name in ("generator", "start", "end")), features)
+        return F.struct(
+            *(match[name].alias(name) for name in ("generator", "start", "end")), features
+        )
 
     return F.transform(F.concat(*groups), described)
 

@@ -25,7 +25,9 @@ class Topic(NamedTuple):
 _PLAIN = "and then {} was noted|{}|see {} for that|it was {}.|({})|he wrote: {} and left"
 _CARDS = "4##############!|5### #### #### ###!|4###-####-####-###!|4###.####.####.###!"
 _MISTYPED_CARDS = "################|#### #### #### ####|####-####-####-####"
-_PHONES = "(###) ###-####|###-###-####|###.###.####|0## #### ####|+## ### ### ####|+# (###) ###-####"
+_PHONES = (
+    "(###) ###-####|###-###-####|###.###.####|0## #### ####|+## ### ### ####|+# (###) ###-####"
+)
 _IPS = "1#.##.1##.##|##.1##.#.2#|2001:%%%:%%%%::%%%%|%%%%:%%%%:%%%%:%%:%%%%:%%%:%%%%:%%%%"
 _IBANS = "^^## #### #### #### #### ##|^^##^^^^##############"
 _SPELLED = "????.??? (at) ?????? (dot) org|?????[at]?????[dot]com|?????## at ????? dot net"
@@ -48,7 +50,9 @@ TOPICS = (
         f"{_HEX}|??_^?#^^??#?^^#??^?#^??^#?^|^^^^#^^#^^^^##^^^^^#",
         "token = \"{}\"|api_key: {}|Bearer {}|password={}|the secret is {} for now",
     ),
-    Topic(False, f"{_MISTYPED_CARDS}|{_NUMBERS}", "order {} has shipped|tracking no. {}|serial: {}"),
+    Topic(
+        False, f"{_MISTYPED_CARDS}|{_NUMBERS}", "order {} has shipped|tracking no. {}|serial: {}"
+    ),
     Topic(False, "978##########|1############|###-###-####", "ISBN {}|timestamp={}|part {} is out"),
     Topic(False, f"{_NUMBERS}|### ### ###|##.###.###", "about {} bytes|{} people|a total of {}"),
     Topic(False, f"{_NUMBERS}|### ### ###|##.###.###|19##-20##", _PLAIN),
@@ -57,7 +61,9 @@ TOPICS = (
     Topic(False, "1#:##:##|0#:##:##|3##.###.9##.###|#.#.#.#.#.##", _PLAIN),
     Topic(False, f"###-##-####|{_IBANS}", "invoice {}|SKU: {}|batch {} was recalled"),
     Topic(False, _HEX, f"commit {{}}|checksum: {{}}|hash = \"{{}}\"|{_PLAIN}"),
-    Topic(False, "????-??????-????-20##-?????|???????_?????_#_????????|?????????????#???????", _PLAIN),
+    Topic(
+        False, "????-??????-????-20##-?????|???????_?????_#_????????|?????????????#???????", _PLAIN
+    ),
 )
 
 _ALPHABETS = {

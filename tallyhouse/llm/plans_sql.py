@@ -64,7 +64,8 @@ present AS (
     SELECT doc_id, unnest(list_distinct({_windows("words", 5)})) AS shingle
     FROM (SELECT doc_id, {_BARE_WORDS} AS words FROM documents)
 ), matches AS (
-    SELECT doc_id, item_id AS item, count(*) / size AS share FROM present JOIN wanted USING (shingle)
+    SELECT doc_id, item_id AS item, count(*) / size AS share
+    FROM present JOIN wanted USING (shingle)
     GROUP BY doc_id, item_id, text, size HAVING 100 * count(*) >= 80 * size
 )
 SELECT doc_id, count(share) > 0 AS contaminated, count(DISTINCT item) AS n_items,

@@ -24,7 +24,7 @@ _classes = np.full(sys.maxunicode + 1, _UNKNOWN, np.uint8)
 
 
 def split_words(texts: pa.Array, special: Collection[bytes] = ()) -> tuple[np.ndarray, pa.Array]:
-    """The offsets of each text's words, and all words as bytes. A ``special`` string is one word."""
+    """The offsets of each text's words, and all words as bytes. ``special`` strings stay whole."""
     offsets, data = arrays.bytes_of(texts)
     starts, ends = _special_places(offsets, data, special)
     walls = np.zeros(len(data) + 3, bool)
@@ -41,7 +41,9 @@ def split_words(texts: pa.Array, special: Collection[bytes] = ()) -> tuple[np.nd
     return np.searchsorted(places, offsets), arrays.as_binaries(places, data)
 
 
-def _special_places(offsets: np.ndarray, data: np.ndarray, special: Collection[bytes]) -> np.ndarray:
+def _special_places(
+    offsets: np.ndarray, data: np.ndarray, special: Collection[bytes]
+) -> np.ndarray:
     pattern = re.compile(b"|".join(map(re.escape, sorted(special, key=len, reverse=True))))
     content, spans = data.tobytes(), []
     if any(string in content for string in special):
@@ -91,6 +93,8 @@ def _classes_of(points: np.ndarray) -> np.ndarray:
     for point in np.unique(points[_classes[points] == _UNKNOWN]).tolist():
         split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         examples = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
-        joins = (kind for kind, example in examples.items() if len(split(example + chr(point))) == 1)
+        joins = (
+            kind for kind, example in examples.items() if len(split(example + chr(point))) == 1
+        )
         _classes[point] = next(joins, _SPACE)
     return _classes[points]

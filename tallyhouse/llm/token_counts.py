@@ -69,11 +69,13 @@ def line_sections(text: Column) -> Column:
 
 
 def with_joined_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
-    """Add the ``text`` that ``fields`` make, and its ``sections``: each with the separator after it."""
+    """Add the ``text`` that ``fields`` make, and ``sections`` that end with their separators."""
     start, sections = F.lit(0), []
     for field in fields:
         end = start + F.length(whole_text(field)) + len(separator)
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        sections.append(
+            F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end"))
+        )
         start = end
     text = F.concat_ws(separator, *map(whole_text, fields))
     return rows.withColumns({"text": text, "sections": F.array(*sections)})
@@ -90,7 +92,7 @@ def section_totals(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _token_spans(tokens: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The characters that each of ``ids`` touches. A character cut into tokens belongs to them all."""
+    """The characters that each of ``ids`` touches. One cut into tokens belongs to them all."""
     offsets, data = arrays.bytes_of(tokens)
     opens = np.append(data & 0xC0 != 0x80, True)
     opened = np.diff(arrays.offsets_of(opens)[offsets]).astype(np.int32)

@@ -1,10 +1,10 @@
 """Score toxicity by compression distance: which of two zstandard dictionaries fits a text better?
 
 A window slides over the text. Its length under a dictionary is the sum of its words' compressed
-lengths, so that each distinct word of a batch is compressed just once, however many windows hold it.
-Up to a *noise* threshold, what a word saves under the toxic dictionary is put down to chance. The
-text's *evidence* is the most that any window saves beyond that, so clean text cannot dilute an insult.
-The threshold and the curve from evidence to probability are calibrated on labelled texts.
+lengths, so that each distinct word of a batch is compressed just once, however many windows hold
+it. Up to a *noise* threshold, what a word saves under the toxic dictionary is put down to chance.
+The text's *evidence* is the most that any window saves beyond that, so clean text cannot dilute an
+insult. The threshold and the curve from evidence to probability are calibrated on labelled texts.
 """
 
 from collections.abc import Sequence
@@ -57,9 +57,15 @@ def fit_toxicity_model(
     if len(sample["toxic"].unique()) < 2:
         return ToxicityModel(Dictionaries(b"", b""), window_words, 0, Calibration(0.0, 0.0, 0.0))
 
-    evidence = _evidence(rows, _trained(sample.filter(sample["trial"])), window_words, NOISE_THRESHOLDS)
-    scored = rows.where("NOT trial").select("toxic", F.posexplode(evidence).alias("noise", "evidence"))
-    counts = scored.groupBy("noise", "evidence").agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
+    evidence = _evidence(
+        rows, _trained(sample.filter(sample["trial"])), window_words, NOISE_THRESHOLDS
+    )
+    scored = rows.where("NOT trial").select(
+        "toxic", F.posexplode(evidence).alias("noise", "evidence")
+    )
+    counts = scored.groupBy("noise", "evidence").agg(
+        F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    )
     histogram = np.array(sorted(counts.collect()), float).reshape(-1, 4)
     curves = []
     for noise in NOISE_THRESHOLDS:
@@ -70,10 +76,10 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """Add ``evidence`` in bytes, the ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on.
+    """Add ``evidence``, the ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on.
 
-    Only the ``text`` counts, and all of it. A null or empty one has no evidence and gets the score of
-    any other text without. Rows are scored on their own and without a shuffle, so repeated rows
+    Only the ``text`` counts, and all of it. A null or empty one has no evidence and gets the score
+    of any other text without. Rows are scored on their own and without a shuffle, so repeated rows
     stay. Columns with the three names are replaced.
     """
     evidence = _evidence(docs, model.dictionaries, model.window_words, [model.noise])[0]

@@ -2,7 +2,8 @@
 
 Each URL is expanded into the *expressions* that a rule could have: a suffix of its host with a
 prefix of its path. Only suffixes and prefixes of a length that some rule has are made. They are
-joined to the rules on the first bytes of their SHA-256, and a hit counts if the whole digest agrees.
+joined to the rules on the first bytes of their SHA-256, and a hit counts if the whole digest
+agrees.
 """
 
 import string
@@ -20,7 +21,7 @@ _RULE_OVERHEAD_BYTES = 128
 
 
 def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
-    """Rules like ``{"example.org/ads/": "block"}`` as rows of ``host``, ``path`` and ``verdict``."""
+    """Rules like ``{"example.org/ads/": "block"}`` as ``host``, ``path`` and ``verdict``."""
     rows = []
     for rule, verdict in verdicts.items():
         host, slash, rest = rule.partition("/")
@@ -48,9 +49,10 @@ def judge_urls(
     """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` to rows with a ``url``.
 
     A rule fits its host and all subdomains, if the path starts with the rule's. The longest rule
-    wins, then the one with the longer host, then ``block``. Without a fitting rule, ``rule`` is null
-    and the verdict is ``default``; that includes a null URL or one without ``://``, whose host and
-    path are empty. Rules without host or known verdict are ignored, and a null path fits all paths.
+    wins, then the one with the longer host, then ``block``. Without a fitting rule, ``rule`` is
+    null and the verdict is ``default``; that includes a null URL or one without ``://``, whose host
+    and path are empty. Rules without host or known verdict are ignored, and a null path fits all
+    paths.
 
     Every row comes back once, repeated ones too, and columns with the four names are replaced.
     Equal URLs are judged once. Rules of more than ``broadcast_bytes`` are joined by a shuffle, in
@@ -97,14 +99,16 @@ def judge_urls(
 
 def _hashed_rules(rules: DataFrame) -> DataFrame:
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    places = usable.groupBy(_ascii_lower(F.col("host")).alias("host"), whole_text("path").alias("path"))
+    places = usable.groupBy(
+        _ascii_lower(F.col("host")).alias("host"), whole_text("path").alias("path")
+    )
     strictest = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
     merged = places.agg(strictest.alias("verdict"))
     return merged.withColumn("digest", _digest(F.col("host"), F.col("path")))
 
 
 def _expression_digests(shapes: list[list[int]]) -> Column:
-    """One digest for each shape, a number of host labels and a path length, that the URL can fill."""
+    """A digest for each shape (number of host labels, length of path) that the URL can fill."""
 
     def digests(labels: Column) -> Column:
         def fits(shape: Column) -> Column:

@@ -26,21 +26,27 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 class Vocabulary:
     """The tokens and merge rules in a file of the tokenizers library.
 
-    ``tokens`` has the bytes of every id, and ``special`` the ids of the added tokens by their bytes.
-    Truncation and padding are ignored. Settings that would change the ids in other ways are refused.
+    ``tokens`` has the bytes of every id, and ``special`` the ids of the added tokens by their
+    bytes. Truncation and padding are ignored. Settings that would change the ids in other ways are
+    refused.
     """
 
     def __init__(self, path: str | Path) -> None:
         settings = json.loads(Path(path).read_text("utf-8"))
         _require_plain_byte_bpe(settings)
         ids, byte_of = settings["model"]["vocab"], _bytes_by_symbol()
-        self.special = {added["content"].encode(): added["id"] for added in settings["added_tokens"]}
+        self.special = {
+            added["content"].encode(): added["id"] for added in settings["added_tokens"]
+        }
         spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
         spelled |= {number: string for string, number in self.special.items()}
         self.tokens = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)])
         self._byte_ids = np.array([ids[symbol] for symbol in byte_of], np.int32)
 
-        rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in settings["model"]["merges"]]
+        rules = [
+            rule.split(" ") if isinstance(rule, str) else rule
+            for rule in settings["model"]["merges"]
+        ]
         pairs = np.array([ids[left] << 32 | ids[right] for left, right in rules], np.int64)
         self._pair_ranks = np.argsort(pairs).astype(np.int32)
         self._pairs = pairs[self._pair_ranks]
@@ -48,7 +54,7 @@ class Vocabulary:
         self._merged_ids = np.array([ids[left + right] for left, right in rules], np.int32)
 
     def merge(self, words: pa.Array) -> pa.ListArray:
-        """The ids of non-empty ``words``: merge the best-ranked pair, the leftmost first, while any is."""
+        """The ids of non-empty ``words``. The best-ranked pair merges first, then the leftmost."""
         offsets, data = arrays.bytes_of(words)
         symbols, lengths = self._byte_ids[data], np.diff(offsets)
         special = pc.is_in(words, pa.array(list(self.special), words.type)).to_numpy(False)

@@ -44,7 +44,9 @@ def edited(random: Random, words: list[str], edits: int) -> list[str]:
 def shuffled_ids(random: Random, texts: Sequence[str | None]) -> list[tuple[int, str | None]]:
     """``texts`` with distinct ids in no order, negative and very large ones among them."""
     ids = random.sample(range(-len(texts), len(texts)), len(texts))
-    return [(number * 10**15 if number % 7 == 0 else number, text) for number, text in zip(ids, texts)]
+    return [
+        (number * 10**15 if number % 7 == 0 else number, text) for number, text in zip(ids, texts)
+    ]
 
 
 def physical_plan(rows: DataFrame) -> str:

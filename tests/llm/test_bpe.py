@@ -11,7 +11,7 @@ from tests.llm.corpora import documents, physical_plan, table
 from tests.support import values
 
 PIECES = [
-    *"  '''stdmaZ19.!\n\t\r\x00\x1c\x85\xa0 ​﻿é²中ก́😀\U0001e4d0",
+    *"  '''stdmaZ19.!\n\t\r\x00\x1c\x85\xa0\u2003\u200b\ufeffé²中ก\u0301😀\U0001e4d0",
     *("re", "ve", "ll", " the", "ing", "<|endoftext|>", "<|", "aaa"),
 ]
 
@@ -23,7 +23,9 @@ def jumbled_texts(count):
 
 def test_words_are_cut_as_by_the_library(library_tokenizer):
     random = Random(10)
-    points = [*random.sample(range(0x80, 0xD800), 3000), *random.sample(range(0xE000, 0x32000), 3000)]
+    points = [
+        *random.sample(range(0x80, 0xD800), 3000), *random.sample(range(0xE000, 0x32000), 3000)
+    ]
     texts = jumbled_texts(20_000) + [f"a{c}1{c}!{c} {c}" for c in map(chr, points)]
     firsts, words = split_words(pa.array(texts))
     words = [word.decode() for word in words.to_pylist()]
@@ -52,11 +54,15 @@ def test_odd_rows_and_broken_ids_have_defined_results(spark, library_tokenizer):
     codec = bpe.compile_codec(documents(spark, []), tokenizer_file())
     assert bpe.encode(documents(spark, []), codec).count() == 0
     encoded = bpe.encode(documents(spark, [(None, "a"), (None, "a"), (1, "")]), codec)
-    assert values(encoded, "doc_id", "ids", "key") == [(1, [], "theirs"), *[(None, [64], "theirs")] * 2]
+    assert values(encoded, "doc_id", "ids", "key") == [
+        (1, [], "theirs"), *[(None, [64], "theirs")] * 2
+    ]
     half_an_emoji = library_tokenizer.encode("😀").ids[:1] + [64]
     rows = [(0, None), (1, [64, None, -5, 10**6, 65]), (2, half_an_emoji)]
     decoded = bpe.decode(table(spark, rows, "n long, ids array<int>"), codec)
-    assert values(decoded, "n", "decoded") == [(0, ""), (1, "ab"), (2, library_tokenizer.decode(half_an_emoji))]
+    assert values(decoded, "n", "decoded") == [
+        (0, ""), (1, "ab"), (2, library_tokenizer.decode(half_an_emoji))
+    ]
 
 
 def test_the_lexicon_shares_suffixes_and_survives_its_file(tmp_path):

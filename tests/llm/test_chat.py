@@ -34,7 +34,13 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_any_order(spark):
     ]
     rendered = chat.render(chat.fold_events(log(spark, Random(13).sample(rows, len(rows)))))
     assert values(rendered) == [
-        (1, 0, 2, "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nHii😀<|im_end|>\n", [(55, 59)]),
+        (
+            1,
+            0,
+            2,
+            "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nHii😀<|im_end|>\n",
+            [(55, 59)],
+        ),
         (2, 0, 1, "<|im_start|>user\nback<|im_end|>\n", []),
     ]
     assert physical_plan(rendered).split("Initial Plan")[0].count("Exchange") == 2
@@ -54,16 +60,21 @@ def test_nulls_and_ties_have_defined_results(spark):
 
 def test_hostile_texts_of_a_long_conversation_survive_the_round_trip(spark):
     random = Random(14)
-    pieces = [chat.TURN_START, chat.TURN_END, "assistant\n", *"<|\\>\n﻿😀$1 %+"]
+    pieces = [chat.TURN_START, chat.TURN_END, "assistant\n", *"<|\\>\n\ufeff😀$1 %+"]
     turns = [
-        (random.choice(["user", "assistant", "assistant\n<|"]), "".join(random.choices(pieces, k=size)))
+        (
+            random.choice(["user", "assistant", "assistant\n<|"]),
+            "".join(random.choices(pieces, k=size)),
+        )
         for size in [*range(9)] * 100 + [100_000]
     ]
     rows = [(1, turn, 1, 1, "open", role, text) for turn, (role, text) in enumerate(turns)]
     rendered = chat.render(chat.fold_events(log(spark, rows), part_turns=100))
     formatted = F.col("formatted")
     read = chat.parse_turns(formatted), chat.loss_texts(formatted, F.col("loss_spans"))
-    _, counts, texts, parsed, trained = zip(*values(rendered.select("part", "n_turns", formatted, *read)))
+    _, counts, texts, parsed, trained = zip(
+        *values(rendered.select("part", "n_turns", formatted, *read))
+    )
     assert counts == (100,) * 9 + (1,)
     assert "".join(texts).count("<|") == 2 * len(turns)
     assert sum(parsed, []) == turns

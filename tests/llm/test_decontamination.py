@@ -39,7 +39,9 @@ def test_items_of_all_sizes_are_found_as_by_brute_force(spark, small_batches, bl
         for item_id, theirs in enumerate(map(shingles, wanted))
         if len(ours & theirs) >= 0.8 * len(theirs)
     ]
-    docs, benchmark = documents(spark, list(enumerate(texts))), items(spark, list(enumerate(wanted)))
+    docs, benchmark = documents(spark, list(enumerate(texts))), items(
+        spark, list(enumerate(wanted))
+    )
     found = find_benchmark_items(docs, benchmark, block_bytes=block_bytes)
     assert 100 < len(expected) < len(texts)
     assert values(found.drop("containment")) == expected

@@ -13,8 +13,10 @@ from tests.support import values
 
 def corpus_with_a_hot_text():
     random = Random(6)
-    texts = [random.choice([" ", "\n", " \t\r"]).join(some_words(random, 2, 25)) for _ in range(800)]
-    texts += ["the same again"] * 400 + [None, "", " ", "\n\n", "a", "a ", "A", "a "]
+    texts = [
+        random.choice([" ", "\n", " \t\r"]).join(some_words(random, 2, 25)) for _ in range(800)
+    ]
+    texts += ["the same again"] * 400 + [None, "", " ", "\n\n", "a", "a ", "A", "a\u00a0"]
     return shuffled_ids(random, texts)
 
 
@@ -48,7 +50,9 @@ def test_overfull_buckets_split_and_a_hot_chain_overflows(spark):
 
 def test_one_of_repeated_rows_stays_with_its_columns(spark):
     long = "word " * 300_000
-    rows = [*[(5, "x")] * 300, (None, "x"), (None, "y"), (None, "y"), (7, long), (6, long), (8, None)]
+    rows = [
+        *[(5, "x")] * 300, (None, "x"), (None, "y"), (None, "y"), (7, long), (6, long), (8, None)
+    ]
     docs = documents(spark, rows, "keep_id")
     kept = build_index(docs, page_bytes=2000).documents()
     assert kept.columns == docs.columns

@@ -2,7 +2,6 @@ from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
-import pytest
 
 from tallyhouse.llm import jaccard_join as joining
 from tallyhouse.llm.components import smallest_reachable
@@ -92,7 +91,8 @@ def test_a_tile_is_the_product_of_its_blocks():
     random = np.random.default_rng(0)
     matrices = [random.random((rows, 9000)) < random.random(9000) ** 9 for rows in (70, 90)]
     left, right = (
-        RowBlock(np.arange(len(m)), np.ones(len(m)), m.sum(axis=1), m.nonzero()[1]) for m in matrices
+        RowBlock(np.arange(len(m)), np.ones(len(m)), m.sum(axis=1), m.nonzero()[1])
+        for m in matrices
     )
     assert np.array_equal(overlaps(left, right), matrices[0].astype(float) @ matrices[1].T)
 

@@ -1,7 +1,6 @@
 """All addresses, numbers and credentials here are made up."""
 
 import re
-from random import Random
 
 import numpy as np
 import pytest
@@ -31,7 +30,9 @@ def base_spans(text):
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 10 <= len(re.findall(r"\d", v)) <= 15),
     ]
-    found = [(kind, *m.span()) for kind, rule, ok in rules for m in re.finditer(rule, text) if ok(m[0])]
+    found = [
+        (kind, *m.span()) for kind, rule, ok in rules for m in re.finditer(rule, text) if ok(m[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -50,7 +51,7 @@ def test_base_spans_equal_plain_regular_expressions(spark, model):
 def test_format_and_context_decide_about_the_other_candidates(spark, model):
     expected = {
         "Ring me, my phone is 5550109999.": "Ring me, my phone is [DIAL_NUMBER].",
-        "﻿😀 card 1234 5678 9012 3456﻿!": "﻿😀 card [PAYMENT_NUMBER]﻿!",
+        "\ufeff😀 card 1234 5678 9012 3456\ufeff!": "\ufeff😀 card [PAYMENT_NUMBER]\ufeff!",
         "token = '0a1b2c3d4e5f60718293a4b5c6d7e8f9'": "token = '[SECRET]'",
         "mail kim (at) works (dot) example": "mail [SPELLED_EMAIL]",
         "SSN: 000-12-3456, a@b.example": "SSN: [NATIONAL_ID], [EMAIL]",

@@ -21,7 +21,10 @@ def folder(data_root):
 
 @pytest.fixture(scope="module")
 def texts(folder):
-    return sorted((row["doc_id"], row["text"]) for row in pq.read_table(folder / "documents.parquet").to_pylist())
+    return sorted(
+        (row["doc_id"], row["text"])
+        for row in pq.read_table(folder / "documents.parquet").to_pylist()
+    )
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -51,7 +54,9 @@ def test_the_personal_data_report_keeps_every_base_span(spark, folder, texts):
     found = values(plans.personal_data(spark, str(folder)))
     for (doc_id, text), row in zip(texts, found, strict=True):
         spans = base_spans(text)
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = [
+            sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")
+        ]
         written = [":".join(map(str, span)) for span in spans]
         assert row[:6] == (doc_id, *counts, sha256(",".join(written)))
         assert set(written) <= set(row[6].split(","))

@@ -40,11 +40,17 @@ def test_passages_are_found_at_every_alignment_and_only_from_fifty_words(spark,
 
 @pytest.mark.parametrize(
     ("window", "cover"),
-    [(7, DifferenceCover(7, (0, 1, 3))), (12, DifferenceCover(3, (0, 1))), (14, DifferenceCover(7, (1, 2, 4)))],
+    [
+        (7, DifferenceCover(7, (0, 1, 3))),
+        (12, DifferenceCover(3, (0, 1))),
+        (14, DifferenceCover(7, (1, 2, 4))),
+    ],
 )
 def test_anchors_that_go_on_differently_hide_no_match(spark, spread_out, window, cover):
     random = Random(window)
-    texts = [" ".join(some_words(random, random.randrange(70), 2 + (window < 8))) for _ in range(150)]
+    texts = [
+        " ".join(some_words(random, random.randrange(70), 2 + (window < 8))) for _ in range(150)
+    ]
     rows = shuffled_ids(random, texts)
     assert found_by_spark(spark, rows, window, cover) == by_brute_force(rows, window)
 
@@ -52,8 +58,8 @@ def test_anchors_that_go_on_differently_hide_no_match(spark, spread_out, window,
 def test_spacing_stays_and_odd_rows_have_defined_results(spark):
     rows = [
         (1, "a b c d a b c d"),
-        (2, "é\ta  b\nc d\n\nz z "),
-        (2, "é\ta  b\nc d\n\nz z "),
+        (2, "é\ta  b\nc d\n\nz\u00a0z "),
+        (2, "é\ta  b\nc d\n\nz\u00a0z "),
         (3, "A b c d"),
         (3, None),
         (None, "A b c d"),
@@ -61,7 +67,7 @@ def test_spacing_stays_and_odd_rows_have_defined_results(spark):
     cut = remove_repeated_passages(documents(spark, rows), 4, DifferenceCover(3, (0, 1)))
     assert values(cut) == [
         (1, 8, 0, [], "a b c d a b c d"),
-        (2, 6, 4, [(1, 5)], "é\tz z "),
+        (2, 6, 4, [(1, 5)], "é\tz\u00a0z "),
         (3, 4, 0, [], "A b c d"),
     ]
 

@@ -26,7 +26,9 @@ def codec(spark):
 
 
 @pytest.mark.parametrize("rule", RULES)
-def test_any_sections_get_the_shares_that_the_librarys_offsets_give(spark, codec, library_tokenizer, rule):
+def test_any_sections_get_the_shares_that_the_librarys_offsets_give(
+    spark, codec, library_tokenizer, rule
+):
     def share(token, start, end):
         characters = {"first": token[:1], "last": token[-1:], "proportional": token}[rule]
         return sum(start <= at < end for at in characters) / len(characters)
@@ -51,7 +53,9 @@ def test_any_sections_get_the_shares_that_the_librarys_offsets_give(spark, codec
 )
 def test_a_token_across_two_fields_goes_by_the_rule(spark, codec, rule, title, body):
     rows = table(spark, [("Hello", "world")] * 2, "title string, body string")
-    counted = count_tokens(with_joined_fields(rows, ["title", "body"], " "), codec, F.col("sections"), rule)
+    counted = count_tokens(
+        with_joined_fields(rows, ["title", "body"], " "), codec, F.col("sections"), rule
+    )
     assert values(section_totals(counted)) == [
         ("body", 2, pytest.approx(2 * body), 2),
         ("title", 2, pytest.approx(2 * title), 2),
@@ -61,9 +65,13 @@ def test_a_token_across_two_fields_goes_by_the_rule(spark, codec, rule, title, b
 def test_the_lines_of_a_long_text_add_up_to_its_total(spark, codec, library_tokenizer):
     text = "\n".join(jumbled_texts(20_000))
     docs = documents(spark, [(1, text), (2, None), (None, "")], "n_tokens", "sections")
-    long, *empty = values(count_tokens(docs, codec, line_sections(whole_text())), "doc_id", "n_tokens", "sections")
+    long, *empty = values(
+        count_tokens(docs, codec, line_sections(whole_text())), "doc_id", "n_tokens", "sections"
+    )
     assert long[1] == sum(line.tokens for line in long[2]) == len(library_tokenizer.encode(text))
-    assert [text[line.start : line.end].rstrip("\n") for line in long[2]] == text.removesuffix("\n").split("\n")
+    assert [
+        text[line.start : line.end].rstrip("\n") for line in long[2]
+    ] == text.removesuffix("\n").split("\n")
     assert empty == [(2, 0, []), (None, 0, [])]
 
 
@@ -71,7 +79,15 @@ def test_odd_sections_are_clipped(spark, codec):
     parts = [("open", None, None), ("wide", -4, 99), ("backwards", 3, 1), (None, 0, 1)]
     rows = table(spark, [(1, "a b c", parts), (2, "a", None)], SECTIONED)
     assert values(count_tokens(rows, codec, F.col("parts")), "doc_id", "sections") == [
-        (1, [("open", 0, 5, 3, 0), ("wide", 0, 5, 3, 0), ("backwards", 3, 3, 0, 0), (None, 0, 1, 1, 0)]),
+        (
+            1,
+            [
+                ("open", 0, 5, 3, 0),
+                ("wide", 0, 5, 3, 0),
+                ("backwards", 3, 3, 0, 0),
+                (None, 0, 1, 1, 0),
+            ],
+        ),
         (2, []),
     ]
     assert count_tokens(table(spark, [], SECTIONED), codec, F.col("parts")).count() == 0

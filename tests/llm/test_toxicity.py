@@ -63,12 +63,18 @@ def test_held_out_documents_are_classified_well(spark, data_root):
 
 
 def test_held_out_labels_never_reach_the_model(spark, data_root):
-    docs, labels = (plans.read_table(spark, str(data_root / "sf0.01"), n) for n in ("documents", "labels"))
+    docs, labels = (
+        plans.read_table(spark, str(data_root / "sf0.01"), n) for n in ("documents", "labels")
+    )
     flipped = F.when(plans.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    assert plans.toxicity_model(docs, labels.withColumn("toxic", flipped)) == plans.toxicity_model(docs, labels)
+    assert plans.toxicity_model(
+        docs, labels.withColumn("toxic", flipped)
+    ) == plans.toxicity_model(docs, labels)
 
 
 def test_calibration_recovers_a_known_curve():
     figures = np.linspace(-3, 3, 13)
     positives = 10_000 * sigmoid(2 * figures - 1)
-    assert Calibration.fit(figures, positives, 10_000 - positives)[:2] == pytest.approx((2, -1), abs=0.01)
+    assert Calibration.fit(
+        figures, positives, 10_000 - positives
+    )[:2] == pytest.approx((2, -1), abs=0.01)

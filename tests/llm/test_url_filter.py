@@ -12,13 +12,17 @@ RULE_COLUMNS = "host string, path string, verdict string"
 
 
 def pages(spark, urls):
-    return with_clashing_columns(table(spark, [(url,) for url in urls], "url string"), "host", "prefix")
+    return with_clashing_columns(
+        table(spark, [(url,) for url in urls], "url string"), "host", "prefix"
+    )
 
 
 def test_hand_worked_urls(spark):
     long_host, long_path = "a." * 20_000 + "com", "/de/" + "x" * 200_000
     expected = {
-        "https://WWW.Example.ORG/en/12?x=/es/": ("www.example.org", "/en/12", "example.org/en/1", "block"),
+        "https://WWW.Example.ORG/en/12?x=/es/": (
+            "www.example.org", "/en/12", "example.org/en/1", "block"
+        ),
         "http://example.org/en/2#1": ("example.org", "/en/2", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
@@ -65,4 +69,6 @@ def test_many_rules_equal_brute_force_even_if_prefixes_collide(
 
 def test_empty_tables(spark):
     assert judge_urls(pages(spark, []), rule_table(spark, URL_RULES)).count() == 0
-    assert values(judge_urls(pages(spark, ["http://a/"]), rule_table(spark, {})), "verdict") == ["allow"]
+    assert values(
+        judge_urls(pages(spark, ["http://a/"]), rule_table(spark, {})), "verdict"
+    ) == ["allow"]
