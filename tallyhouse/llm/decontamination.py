@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.frames import ids_and_texts, map_batches, whole_text, without
 from tallyhouse.llm.words import Words
+from tallyhouse.operators.ordering import with_running_total
 from tallyhouse.runtime import materialize
 
 _MATCHES = "doc_id long, item_id long, shared_shingles long, item_shingles long"
+_ITEM_OVERHEAD_BYTES = 64
 
 # Each byte as it is compared: ASCII other than letters and digits only separates words.
 _COMPARED = np.array([b if b > 127 or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
@@ -53,12 +55,9 @@ def find_benchmark_items(
     """
     if not (0 < percent <= 100 and 0 < miss_rate < 1):
         raise ValueError("percent must lie between 1 and 100, and miss_rate between 0 and 1")
-    items = items.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    blocks = (items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) // block_bytes + 1
     texts, scans = ids_and_texts(docs), []
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        index = ItemIndex(block.distinct().toArrow(), shingle_words, percent, miss_rate)
+    for block in _in_blocks(items, block_bytes):
+        index = ItemIndex(block, shingle_words, percent, miss_rate)
         shared = docs.sparkSession.sparkContext.broadcast(index)
         scans.append(map_batches(texts, partial(_search, shared), _MATCHES))
     matches = reduce(DataFrame.unionByName, scans)
@@ -89,6 +88,16 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return without(named, materialize(matches.select("doc_id")))
 
 
+def _in_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """The distinct items, in blocks that exceed ``block_bytes`` by less than one item."""
+    distinct = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    size = F.octet_length("text") + _ITEM_OVERHEAD_BYTES
+    placed = with_running_total(distinct, distinct.columns, size, "total")
+    numbered = materialize(placed.withColumn("block", F.expr(f"total div {block_bytes}")))
+    for number in range((numbered.agg(F.max("block")).first()[0] or 0) + 1):
+        yield numbered.where(F.col("block") == number).toArrow()
+
+
 class _Partition(NamedTuple):
     """The sketches of the items with at most ``stride`` shingles, and more than half as many.
 
