@@ -128,7 +128,7 @@ def test_plant_kpis_count_every_record_once(spark):
         place | {"produced": 40, "defects": 0, "shift_text": "late"},
     ]
     measured = "produced int, defects int, run_hours int, shift_text string"
-    made = literal_rows(spark, shifts, f"{keys}, {measured}")
+    made = literal_rows(spark, shifts, f"{keys}, product_id int, shift int, {measured}")
     halts = [place | {"minutes": minutes} for minutes in (120, -30)]
     stops = literal_rows(spark, halts, f"{keys}, minutes int")
     bills = [place | {"amount": 80}] * 2 + [place | {"amount": 5, "department_id": None}]
@@ -150,9 +150,10 @@ def test_plant_kpis_count_every_record_once(spark):
     ]
     spellings = values(production.shift_spellings(made))
     assert spellings == [("S1", 1, False, 1), ("late", None, True, 1)]
-    rules = production.production_rules(made, stops)
+    registries = (spark.range(2).toDF(name) for name in ("department_id", "product_id"))
+    rules = production.production_rules(made, stops, *registries, years=(2026, 2026))[-2:]
     counts = constraints.violation_counts(constraints.violations(rules), rules)
-    assert values(counts) == [("DEFECT_RANGE", 0), ("DOWNTIME_RANGE", 1)]
+    assert values(counts) == [("DURATION", 1), ("QUANTITY", 0)]
 
 
 def test_a_running_run_has_no_duration(spark):
