@@ -23,8 +23,7 @@ from tallyhouse.llm.frames import batch_function, whole_text
 
 NOISE_THRESHOLDS = range(4)
 
-# Labelled texts are dealt into lots by their hash, and a sample is a number of whole lots.
-_LOTS = 1 << 16
+_LOTS_PER_HALVING = 32
 _ROW_BYTES = 64
 
 
@@ -50,16 +49,14 @@ def fit_toxicity_model(
     rows = labelled.where(F.col("toxic").isin(0, 1)).select(
         whole_text().alias("text"), (F.col("toxic") == 1).alias("toxic")
     )
-    rows = rows.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(_LOTS)))
     rows = rows.withColumn("sampled", _within_budget(rows, sample_bytes))
-    rows = rows.withColumn("trial", F.col("sampled") & (F.col("lot") % 3 > 0))
+    rows = rows.withColumn("trial", F.col("sampled") & (F.xxhash64("text") % 3 != 0))
     sample = rows.where("sampled").toArrow().sort_by("text")
     if len(sample["toxic"].unique()) < 2:
         return ToxicityModel(Dictionaries(b"", b""), window_words, 0, Calibration(0.0, 0.0, 0.0))
 
-    evidence = _evidence(
-        rows, _trained(sample.filter(sample["trial"])), window_words, NOISE_THRESHOLDS
-    )
+    trial = _trained(sample.filter(sample["trial"]))
+    evidence = _evidence(rows, trial, window_words, NOISE_THRESHOLDS)
     scored = rows.where("NOT trial").select(
         "toxic", F.posexplode(evidence).alias("noise", "evidence")
     )
@@ -95,15 +92,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
 
 def _within_budget(rows: DataFrame, sample_bytes: int) -> Column:
-    """Whether a row is in one of the first lots of its class that still fit into the sample."""
-    sizes = rows.groupBy("toxic", "lot").agg(F.sum(F.octet_length("text") + _ROW_BYTES))
-    left, taken = {False: sample_bytes, True: sample_bytes}, bytearray(2 * _LOTS)
-    for toxic, lot, size in sorted(sizes.collect()):
+    """Whether a row is in the sample, which is made of as many whole lots as fit, rarest first.
+
+    Texts are dealt into lots by the logarithm of their hash. So there are at most 2,017 lots, and
+    small ones among them however large the table is.
+    """
+    chance = F.shiftrightunsigned(F.xxhash64("text"), 1).cast("double") + 1
+    lot = F.floor(_LOTS_PER_HALVING * F.log2(chance))
+    sizes = rows.groupBy("toxic", lot).agg(F.sum(F.octet_length("text") + _ROW_BYTES))
+    left, taken = {False: sample_bytes, True: sample_bytes}, []
+    for toxic, number, size in sorted(sizes.collect()):
         if size <= left[toxic]:
             left[toxic] -= size
-            taken[2 * lot + toxic] = 1
-    place = 2 * F.col("lot") + F.col("toxic").cast("int") + 1
-    return F.substring(F.lit(bytes(taken)), place, F.lit(1)) == F.lit(b"\1")
+            taken.append(2 * number + toxic)
+    return (2 * lot + F.col("toxic").cast("int")).isin(taken)
 
 
 def _trained(sample: pa.Table) -> Dictionaries:

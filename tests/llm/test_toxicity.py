@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import plans
+from tallyhouse.llm import plans, toxicity
 from tallyhouse.llm.calibration import Calibration, sigmoid
+from tallyhouse.llm.dictionaries import Dictionaries
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.corpora import documents, some_words, table
 from tests.support import values
@@ -52,6 +53,18 @@ def test_without_both_classes_nothing_is_rejected(spark, label):
     assert drop_toxic(documents(spark, [(1, "some words"), (2, None)]), blank).count() == 2
 
 
+def test_the_sample_fills_its_bound_but_never_exceeds_it(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(
+        toxicity, "train_dictionaries", lambda *both: samples.append(both) or Dictionaries(b"", b"")
+    )
+    rows = spark.range(30_000).selectExpr(
+        "lpad(if(id % 3 = 0, 0, id), 936) AS text", "id % 2 AS toxic"
+    )
+    fit_toxicity_model(rows, sample_bytes=50_000)
+    assert all(45 <= len(texts) <= 50 for texts in samples[-1])
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = plans.toxicity_scores(spark, folder).where("held_out")
