@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.frames import batch_function, map_batches, whole_text
+from tallyhouse.llm.frames import batch_function, map_batches, whole_text, with_fields
 from tallyhouse.llm.lexicon import Lexicon
 from tallyhouse.llm.pretokens import split_words
 from tallyhouse.llm.vocabulary import Vocabulary
@@ -104,3 +104,14 @@ def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
     """
     decoded = batch_function(encoded.sparkSession, codec.decode, "string")
     return encoded.withColumn("decoded", decoded("ids"))
+
+
+def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
+    """:func:`encode` and then :func:`decode` within one Python worker, so the ids travel once."""
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        ids = codec.encode(texts)
+        return arrays.as_structs(ids=ids, decoded=codec.decode(ids))
+
+    function = batch_function(docs.sparkSession, both, "ids array<int>, decoded string")
+    return with_fields(docs, function(whole_text()))

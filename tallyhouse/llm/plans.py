@@ -50,7 +50,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | Path | Non
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     docs = read_table(spark, folder, "documents")
     codec = bpe.compile_codec(docs, tokenizer or tokenizer_file())
-    return bpe.decode(bpe.encode(docs, codec).select("doc_id", "ids"), codec).select(
+    return bpe.round_trip(docs, codec).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

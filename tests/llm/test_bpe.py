@@ -47,6 +47,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library_tokenizer,
         for number, text in enumerate(texts)
     ]
     assert values(result, "doc_id", "ids", "decoded") == expected
+    assert values(bpe.round_trip(docs, codec), "doc_id", "ids", "decoded") == expected
     assert "Exchange" not in physical_plan(result)
 
 
