@@ -41,14 +41,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, the token ``ids``, and whether they decode to the text."""
-    codec = bpe.compile_codec(docs, tokenizer_file())
-    digest = F.sha2(whole_text(), 256).alias("digest")
-    decoded = bpe.decode(bpe.encode(docs, codec).select("doc_id", "ids", digest), codec)
-    return decoded.select(
+    return bpe.round_trip(docs, bpe.compile_codec(docs, tokenizer_file())).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
-        (F.sha2("decoded", 256) == F.col("digest")).alias("round_trips"),
+        (F.col("decoded") == whole_text()).alias("round_trips"),
     )
 
 
