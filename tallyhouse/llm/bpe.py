@@ -40,7 +40,9 @@ class Codec:
         vocabulary = self.vocabulary.value
         firsts, words = split_words(texts, vocabulary.special)
         words = words.dictionary_encode()
-        known, known_ids = Lexicon.mapped(SparkFiles.get(self.lexicon_file)).look_up(words.dictionary)
+        known, known_ids = Lexicon.mapped(
+            SparkFiles.get(self.lexicon_file)
+        ).look_up(words.dictionary)
         unseen = np.delete(np.arange(len(words.dictionary)), known)
         ids = pa.concat_arrays([known_ids, vocabulary.merge(words.dictionary.take(unseen))])
         ids = ids.take(np.argsort(np.concatenate([known, unseen]))[words.indices.to_numpy()])
@@ -62,12 +64,14 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def counted(texts: pa.Array) -> list[pa.Array]:
         return pc.value_counts(split_words(texts, special)[1]).flatten()
 
-    counts = map_batches(docs.select(whole_text().alias("text")), counted, "word binary, count long")
+    counts = map_batches(
+        docs.select(whole_text().alias("text")), counted, "word binary, count long"
+    )
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def compile_codec(docs: DataFrame, tokenizer: str | Path, lexicon_words: int = 65_536) -> Codec:
-    """A codec for the ``tokenizer`` file, with the ``lexicon_words`` most frequent words of ``docs``.
+    """A codec for the ``tokenizer`` file, with ``lexicon_words`` frequent words of ``docs``.
 
     Only those words reach the driver. The codec encodes any other texts just as exactly.
     """

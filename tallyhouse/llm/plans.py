@@ -1,7 +1,8 @@
 """Ready-made reports over a folder of text tables, each with one operator at its usual settings.
 
-The tables are ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url). Texts and ids are reported as digests, to compare runs by.
+The tables are ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic), ``benchmark``
+(item_id, text) and ``pages`` (page_id, url). Texts and ids are reported as digests, to compare runs
+by.
 """
 
 from collections.abc import Mapping
@@ -43,10 +44,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one has."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"))
     kept_words = F.trim(single_spaced(F.col("kept_text")))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
 
 
-def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | Path | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, folder: str, tokenizer: str | Path | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     docs = read_table(spark, folder, "documents")
     codec = bpe.compile_codec(docs, tokenizer or tokenizer_file())
@@ -97,7 +102,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return build_index(read_table(spark, folder, "documents").select("doc_id", "text")).verdicts()
 
 
-def url_verdicts(spark: SparkSession, folder: str, rules: Mapping[str, str] = URL_RULES) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, folder: str, rules: Mapping[str, str] = URL_RULES
+) -> DataFrame:
     """Whether each page may be used, and by which rule. A page that no rule fits is allowed."""
     judged = judge_urls(read_table(spark, folder, "pages"), rule_table(spark, rules))
     return judged.select("page_id", "host", "path", "rule", "verdict")
@@ -105,7 +112,9 @@ def url_verdicts(spark: SparkSession, folder: str, rules: Mapping[str, str] = UR
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's base spans, counted by kind and as a digest, and all its spans as text."""
-    found = find_pii(read_table(spark, folder, "documents"), fit_pii_model(invented_examples(spark)))
+    found = find_pii(
+        read_table(spark, folder, "documents"), fit_pii_model(invented_examples(spark))
+    )
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -138,4 +147,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, and whether its label was held out of the training."""
     docs = read_table(spark, folder, "documents")
     scored = score_toxicity(docs, toxicity_model(docs, read_table(spark, folder, "labels")))
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "evidence")
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted", "evidence"
+    )
