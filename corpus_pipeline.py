@@ -36,7 +36,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of an id whose text quotes a benchmark item. Rows without an id go."""
-    return drop_contaminated(docs, find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(
+        docs, find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
+    )
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
