@@ -29,6 +29,7 @@ from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.frames import among, ids_and_texts, map_batches, one_per_id, without
 from tallyhouse.llm.incidence import shared_patterns, shingle_sets
 from tallyhouse.llm.tiles import link_tiles
+from tallyhouse.operators.keyed import lookup
 from tallyhouse.runtime import materialize, materialize_as_table
 
 _LINKS = "doc_id long, root long, partners long"
@@ -93,7 +94,7 @@ def _joined(
     columns = ["doc_id", "size AS n_shingles", "coalesce(root, representative) AS component_id"]
     if count_links:
         by_row = links.groupBy(F.col("doc_id").alias("representative"))
-        result = result.join(by_row.agg(F.sum("partners").alias("partners")), "representative", "left")
+        result = lookup(result, by_row.agg(F.sum("partners").alias("partners")), "representative")
         columns.append("coalesce(partners, 0) + copies - 1 AS n_links")
     return result.selectExpr(*columns)
 
@@ -116,7 +117,7 @@ def _equal_sets(texts: DataFrame, width: int) -> DataFrame:
     firsts = hashed.groupBy("digest", "own").agg(
         F.min("doc_id").alias("representative"), F.count("*").alias("copies")
     )
-    return hashed.join(firsts, ["digest", "own"]).drop("digest", "own")
+    return lookup(hashed, firsts, ["digest", "own"], "inner").drop("digest", "own")
 
 
 def _candidates(patterns: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
@@ -168,7 +169,7 @@ def _diagonal_tiles(
     families = candidates.groupBy("family").agg(
         most_typical["doc_id"].alias("pivot"), _parts(block_rows)
     )
-    grouped, is_pivot = candidates.join(families, "family"), F.col("doc_id") == F.col("pivot")
+    grouped, is_pivot = lookup(candidates, families, "family", "inner"), F.col("doc_id") == F.col("pivot")
     parts = F.when(is_pivot, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(_own_part()))
     placed = grouped.withColumn("part", F.explode(parts))
     blocks = _blocks(placed.withColumn("block", F.xxhash64("family", "part")), sets, is_pivot)
@@ -181,7 +182,7 @@ def _diagonal_tiles(
 def _all_tiles(marked: DataFrame, sets: DataFrame, percent: int, block_rows: int) -> DataFrame:
     """The links of every tile that can have one, but for the tiles within one core."""
     grouped = marked.withColumn("group", F.xxhash64("family", "core"))
-    sized = grouped.join(grouped.groupBy("group").agg(_parts(block_rows)), "group")
+    sized = lookup(grouped, grouped.groupBy("group").agg(_parts(block_rows)), "group", "inner")
     placed = materialize_as_table(sized.withColumn("block", F.xxhash64("group", _own_part())))
     tiles = materialize_as_table(_tiles_within_bounds(placed, percent))
     used = tiles.select(F.explode(F.array("block", "other_block")).alias("block")).distinct()
