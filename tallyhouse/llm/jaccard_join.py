@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.frames import among, ids_and_texts, map_batches, one_per_id, without
 from tallyhouse.llm.incidence import shared_patterns, shingle_sets
 from tallyhouse.llm.tiles import link_tiles
+from tallyhouse.operators.components import smallest_reachable
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.runtime import materialize, materialize_as_table
 
@@ -54,7 +54,8 @@ def jaccard_join(
     One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
     links lead to. ``count_links`` adds ``n_links``, the number of its partners; that takes every
     tile of a group of near copies, and so time in the square of the group's blocks. Other columns
-    are ignored. Rows without an id are left out, and of rows that share one, the first by text counts.
+    are ignored. Rows without an id are left out, and of rows that share one, the first by text
+    counts.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
@@ -90,7 +91,9 @@ def _joined(
         links = inner.unionByName(_all_tiles(marked, sets, percent, block_rows))
 
     roots = smallest_reachable(links.selectExpr("doc_id AS a", "root AS b"))
-    result = members.join(roots.withColumnRenamed("node", "representative"), "representative", "left")
+    result = members.join(
+        roots.withColumnRenamed("node", "representative"), "representative", "left"
+    )
     columns = ["doc_id", "size AS n_shingles", "coalesce(root, representative) AS component_id"]
     if count_links:
         by_row = links.groupBy(F.col("doc_id").alias("representative"))
@@ -165,12 +168,15 @@ def _diagonal_tiles(
     candidates: DataFrame, sets: DataFrame, percent: int, block_rows: int
 ) -> tuple[DataFrame, DataFrame]:
     """The links within blocks, and the ``candidates`` with whether they are in their ``core``."""
-    most_typical = F.max(F.struct(F.col("shared") / F.col("size"), F.bitwise_not("doc_id"), "doc_id"))
+    most_typical = F.min(F.struct(-F.col("shared") / F.col("size"), "doc_id"))
     families = candidates.groupBy("family").agg(
         most_typical["doc_id"].alias("pivot"), _parts(block_rows)
     )
-    grouped, is_pivot = lookup(candidates, families, "family", "inner"), F.col("doc_id") == F.col("pivot")
-    parts = F.when(is_pivot, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(_own_part()))
+    grouped, is_pivot = lookup(
+        candidates, families, "family", "inner"
+    ), F.col("doc_id") == F.col("pivot")
+    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
+    parts = F.when(is_pivot, every_part).otherwise(F.array(_own_part()))
     placed = grouped.withColumn("part", F.explode(parts))
     blocks = _blocks(placed.withColumn("block", F.xxhash64("family", "part")), sets, is_pivot)
     links = materialize(map_batches(blocks.select("rows"), partial(link_tiles, percent), _LINKS))
@@ -187,7 +193,8 @@ def _all_tiles(marked: DataFrame, sets: DataFrame, percent: int, block_rows: int
     tiles = materialize_as_table(_tiles_within_bounds(placed, percent))
     used = tiles.select(F.explode(F.array("block", "other_block")).alias("block")).distinct()
     blocks = _blocks(placed.join(used, "block"), sets, F.lit(True)).hint("merge")
-    filled = tiles.join(blocks, "block").join(blocks.toDF("other_block", "others"), "other_block", "left")
+    others = blocks.toDF("other_block", "others")
+    filled = tiles.join(blocks, "block").join(others, "other_block", "left")
     return map_batches(filled.select("rows", "others"), partial(link_tiles, percent), _LINKS)
 
 
