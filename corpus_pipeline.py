@@ -20,12 +20,12 @@ from tallyhouse.runtime import materialize_as_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model fitted on the labelled ones rejects. Others stay, even repeated."""
+    """Drop the rows that a model fitted on the labelled ones rejects. Repeated rows stay."""
     return drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text: the one with the smallest id, a null id counting as the largest."""
+    """Keep one row of each text: that of the smallest id, with null as the largest."""
     return build_index(docs).documents()
 
 
