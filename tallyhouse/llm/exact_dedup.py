@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.frames import inline_rows, single_spaced, whole_text
 from tallyhouse.runtime import fresh_folder, materialize, shuffle_partitions
 
-# The directory is broadcast. It has at most 2 ** MAX_DEPTH slots of five numbers each.
+# The directory is broadcast. It has at most 2 ** MAX_DEPTH slots of six numbers each.
 MAX_DEPTH = 21
 
 _ENTRY_BYTES = 64
@@ -58,31 +58,31 @@ class HashIndex:
 
     def verdicts(self) -> DataFrame:
         """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
-        return self._entries().select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+        return _settled(self.pages()).select(
+            "doc_id", "keep_id", "group_size", "kept", "text_sha256"
+        )
 
     def documents(self) -> DataFrame:
         """The rows that stay, with all their columns unchanged, whatever those are called."""
-        return self._entries().where("kept").select("document.*")
+        return _settled(self.pages()).where("kept").select("document.*")
 
     def look_up(self, docs: DataFrame) -> DataFrame:
-        """The ``doc_id`` of other ``docs`` with the ``keep_id`` of their text, or null if new."""
-        text = _compared("text")
+        """The ``doc_id`` of other ``docs`` with the ``keep_id`` of their text, or null if new.
+
+        Only the pages that the directory names for their keys are read.
+        """
+        text, directory = _compared("text"), self.directory()
         asked = docs.select("doc_id", _key(text, self.key_bits).alias("key"), text.alias("text"))
-        kept = self._entries().where("kept")
+        depth = directory.agg(F.max("global_depth")).first()[0] or 0
+        slots = asked.select(F.shiftright("key", self.key_bits - depth).alias("slot")).distinct()
+        buckets = directory.join(slots, "slot").select("page", "overflow_pages").distinct()
+        wanted = [
+            page + more for page, overflow in buckets.collect() for more in range(1 + overflow)
+        ]
+        kept = _settled(self.pages().where(F.col("page").isin(wanted))).where("kept")
         known = kept.select("key", _compared("document.text").alias("text"), "keep_id")
         return asked.join(known, ["key", "text"], "left").select("doc_id", "keep_id")
 
-    def _entries(self) -> DataFrame:
-        pages = self.pages()
-        spilled = pages.where("overflow")
-        place = ["page", "key", "text_sha256"]
-        heads = spilled.where("kept").withColumn("text", _compared("document.text"))
-        heads = heads.withColumns(_decisions(["key", "text"], "page", F.col("group_size")))
-        heads = heads.select(*place, "keep_id", "group_size", F.col("kept").alias("page_wins"))
-        settled = spilled.drop("keep_id", "group_size").join(heads, place)
-        settled = settled.withColumn("kept", F.col("kept") & F.col("page_wins")).drop("page_wins")
-        return pages.where("NOT overflow").unionByName(settled)
-
 
 def build_index(
     docs: DataFrame, folder: str | None = None, page_bytes: int = 128 << 20, key_bits: int = 63
@@ -127,7 +127,7 @@ def _split_until_fitting(chains: DataFrame, page_bytes: int, key_bits: int) -> l
     """Double the directory and split the overfull buckets, until there is none.
 
     A bucket is overfull if it exceeds a page even without its longest chain. Doubling starts at
-    the last depth at which the average bucket is too large; one row per slot reaches the driver.
+    the last depth at which the average bucket is too large; one row per slot is collected.
     """
     total = chains.agg(F.sum("load")).first()[0] or 0
     even_share = max(total // shuffle_partitions(chains.sparkSession), _SMALLEST_PAGE_BYTES)
@@ -157,7 +157,8 @@ def _directory(spark: SparkSession, buckets: list[Bucket], depth: int) -> DataFr
     columns = "prefix long, depth int, hot_key long, overflow_pages long, page int"
     slots = f"sequence(prefix << ({depth} - depth), ((prefix + 1) << ({depth} - depth)) - 1)"
     rows = inline_rows(spark, listed, columns)
-    return rows.withColumn("slot", F.explode(F.expr(slots))).drop("prefix")
+    filled = rows.withColumn("slot", F.explode(F.expr(slots))).drop("prefix")
+    return filled.withColumn("global_depth", F.lit(depth))
 
 
 def _chained(routed: DataFrame) -> DataFrame:
@@ -176,6 +177,17 @@ def _chained(routed: DataFrame) -> DataFrame:
     )
 
 
+def _settled(pages: DataFrame) -> DataFrame:
+    """The entries with their final verdicts, for which the heads of overflow pages are compared."""
+    spilled, place = pages.where("overflow"), ["page", "key", "text_sha256"]
+    heads = spilled.where("kept").withColumn("text", _compared("document.text"))
+    heads = heads.withColumns(_decisions(["key", "text"], "page", F.col("group_size")))
+    heads = heads.select(*place, "keep_id", "group_size", F.col("kept").alias("page_wins"))
+    settled = spilled.drop("keep_id", "group_size").join(heads, place)
+    settled = settled.withColumn("kept", F.col("kept") & F.col("page_wins")).drop("page_wins")
+    return pages.where("NOT overflow").unionByName(settled)
+
+
 def _decisions(same_text: list[str], tie_break: str, copies: Column) -> dict[str, Column]:
     in_order = Window.partitionBy(*same_text).orderBy(F.asc_nulls_last("doc_id"), tie_break)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
