@@ -47,6 +47,21 @@ class Calibration(NamedTuple):
             line = min((line - step / 2**halvings for halvings in range(12)), key=loss)
         return cls(float(line[0]), float(line[1]), float(loss(line)))
 
+    def cheapest_threshold(
+        self, figures: np.ndarray, positives: np.ndarray, negatives: np.ndarray, miss_cost: float
+    ) -> float:
+        """The probability from which to say yes, so that a histogram's errors cost least.
+
+        Among equals it is the one nearest to what a perfectly calibrated model would need.
+        """
+        chances, ideal = sigmoid(figures * self.slope + self.intercept), 1 / (1 + miss_cost)
+
+        def cost(threshold: float) -> tuple[float, float]:
+            yes = chances >= threshold
+            return miss_cost * positives[~yes].sum() + negatives[yes].sum(), abs(threshold - ideal)
+
+        return min([ideal, *(step / 20 for step in range(1, 20))], key=cost)
+
     def probability(self, figure: Column) -> Column:
         """The calibrated probability of a column of figures."""
         return 0.5 * (1 + F.tanh((figure * self.slope + self.intercept) / 2))

@@ -26,18 +26,22 @@ BASE_KINDS = [generator.kind for generator in GENERATORS if generator.certain]
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Trees that rank candidates, and the calibration that makes probabilities of their sums."""
+    """Trees, the curve that makes probabilities of their sums, and a threshold per generator."""
 
     trees: BoostedTrees
     calibration: Calibration
+    thresholds: tuple[float, ...]
 
 
-def fit_pii_model(examples: DataFrame, sample_candidates: int = 50_000) -> PiiModel:
+def fit_pii_model(
+    examples: DataFrame, sample_candidates: int = 50_000, miss_cost: float = 2.0
+) -> PiiModel:
     """Learn from rows of ``text`` with the ``start`` and ``end`` of their ``personal`` spans.
 
     A candidate is positive if it overlaps such a span. Two thirds of the texts supply at most
-    ``sample_candidates`` rows of features, which are all that reaches the driver to grow the trees.
-    Every candidate of the other third goes into the calibration, as a histogram.
+    ``sample_candidates`` rows of features, which are collected to grow the trees. Every candidate
+    of the other third goes into the calibration, as a histogram. It sets each generator's threshold
+    to the cheapest one, where a missed span costs as much as ``miss_cost`` needless redactions.
     """
     found = examples.select(
         (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("held_out"),
@@ -56,16 +60,23 @@ def fit_pii_model(examples: DataFrame, sample_candidates: int = 50_000) -> PiiMo
     if not sample:
         raise ValueError("the examples have no candidate to learn from")
     trees = BoostedTrees.fit(*(np.array(column, float) for column in zip(*sample)))
-    by_margin = labelled.where("held_out").groupBy(F.round(F.expr(trees.sql("features")), 1))
-    histogram = by_margin.agg(F.count_if("label"), F.count_if(~F.col("label"))).collect()
-    return PiiModel(trees, Calibration.fit(*np.array(sorted(histogram), float).reshape(-1, 3).T))
-
-
-def find_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.5) -> DataFrame:
+    margin = F.round(F.expr(trees.sql("features")), 1)
+    histogram = labelled.where("held_out").groupBy("generator", margin)
+    counts = histogram.agg(F.count_if("label"), F.count_if(~F.col("label"))).collect()
+    generator, margins, positives, negatives = np.array(sorted(counts), float).reshape(-1, 4).T
+    curve = Calibration.fit(margins, positives, negatives)
+    thresholds = [
+        curve.cheapest_threshold(margins[own], positives[own], negatives[own], miss_cost)
+        for own in np.equal.outer(range(len(GENERATORS)), generator)
+    ]
+    return PiiModel(trees, curve, tuple(thresholds))
+
+
+def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add the ``spans`` of personal data in each ``text``, replacing a column of that name.
 
     A span has ``kind``, ``start`` and ``end`` in code points, ``base``, and a ``probability``,
-    which is 1 for the base. Another span is chosen from ``threshold`` on, unless it lies within a
+    which is 1 for the base. Another span is chosen from its threshold on, unless it lies within a
     chosen one. Spans are sorted by start and then in the order of the generators.
 
     A null or empty text has none. Rows are judged on their own, so repeated rows stay.
@@ -88,7 +99,9 @@ def find_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.5) -> DataFr
         )
 
     def likely(span: Column) -> Column:
-        return span["base"] | (span["probability"] >= threshold)
+        return span["base"] | (
+            span["probability"] >= F.lit(list(model.thresholds))[span["generator"]]
+        )
 
     chosen = let(F.sort_array(F.filter(F.transform(F.expr(margins), judged), likely)), _outermost)
     proposed = docs.withColumn(name, let(whole_text(), candidates))

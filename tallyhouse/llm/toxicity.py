@@ -42,7 +42,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from rows of ``text`` and ``toxic`` (0 or 1); rows with another label are ignored.
 
-    The dictionaries are trained on the driver, on whole texts of at most ``sample_bytes`` per
+    The dictionaries are trained on a collected sample: whole texts of at most ``sample_bytes`` per
     class. For the calibration, trial dictionaries are trained on two thirds of that sample and
     score all other labelled rows. Without labels of both classes, every text scores a half.
     """

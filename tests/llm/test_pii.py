@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.boosting import BoostedTrees
+from tallyhouse.llm.calibration import Calibration
 from tallyhouse.llm.pii import find_pii, fit_pii_model, redact
 from tallyhouse.llm.pii_examples import invented_examples
 from tests.llm.corpora import documents, physical_plan, table
@@ -98,3 +99,9 @@ def test_trees_learn_an_interaction_and_their_sql_agrees(spark):
     rows = table(spark, list(enumerate(features.tolist())), "n long, x array<double>")
     in_sql = [margin for _, margin in values(rows.selectExpr("n", trees.sql("x")))]
     assert in_sql == pytest.approx(trees.margins(features).tolist())
+
+
+@pytest.mark.parametrize(("miss_cost", "threshold"), [(1, 0.55), (4, 0.2)])
+def test_a_doubtful_candidate_is_redacted_only_if_a_miss_costs_enough(miss_cost, threshold):
+    histogram = np.array([[-4, 0, 4], [0, 1, 9], [9, 3, 0]])
+    assert Calibration(1, 0, 0).cheapest_threshold(*histogram, miss_cost) == threshold
