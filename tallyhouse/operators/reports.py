@@ -72,9 +72,9 @@ def _company_breakdown(recipients: DataFrame, figures: DataFrame) -> DataFrame:
     """This section holds every department, so it is numbered across tasks."""
     is_company = F.col("department_id") == COMPANY_ID
     wanted = recipients.where("company_wide").exists() & figures.where(is_company).exists()
-    rows = with_position(figures.where(~is_company & F.col("department_is_active")), _PRINT_ORDER)
+    shown = figures.where(wanted).where(~is_company & F.col("department_is_active"))
     labels = {"report_key": F.lit(COMPANY_REPORT_KEY), "section": F.lit(BY_DEPARTMENT)}
-    return rows.where(wanted).withColumns(labels)
+    return with_position(shown, _PRINT_ORDER).withColumns(labels)
 
 
 def department_lights(department_facts: DataFrame, kpis: DataFrame) -> DataFrame:
