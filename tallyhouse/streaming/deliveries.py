@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.deliveries import delivery_states
+from tallyhouse.runtime import temporary_setting
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import start_stream
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_delivery_state_stream(
     warehouse: Warehouse, attempts: DataFrame, every: str | None = None
@@ -14,8 +18,9 @@ def start_delivery_state_stream(
     """Maintain ``delivery_states`` from a stream of delivery log rows.
 
     Spark's state store keeps the running aggregates and emits the totals that changed. Writing
-    totals rather than increments is what makes a repeated batch harmless. No state ever expires,
-    which is why the recommended settings keep it in RocksDB and off the heap.
+    totals rather than increments is what makes a repeated batch harmless. A row may come however
+    late, so no state ever expires, and it is kept in RocksDB and off the heap in every session.
     """
     upsert = warehouse.table("delivery_states").upsert
-    return start_stream(delivery_states(attempts), warehouse, "delivery_states", upsert, every)
+    with temporary_setting(warehouse.spark, _STATE_STORE_SETTING, _ROCKSDB):
+        return start_stream(delivery_states(attempts), warehouse, "delivery_states", upsert, every)
