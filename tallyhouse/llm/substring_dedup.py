@@ -165,16 +165,20 @@ def _repeated_windows(asked: DataFrame, window: int) -> DataFrame:
     windows = map_batches(
         asked,
         partial(_fingerprints, window),
-        "high long, low long, doc_id long, start int, repeated boolean",
+        "high long, low long, doc_id long, starts array<int>, repeated boolean",
     )
     salt = F.when(F.col("repeated"), F.col("doc_id"))
     earliest = F.min("doc_id").over(Window.partitionBy("high", "low", salt))
     judged = windows.withColumn("repeated", F.col("repeated") | (earliest < F.col("doc_id")))
-    return judged.where("repeated").select("doc_id", "start", (F.col("start") + window).alias("end"))
+    starts = judged.where("repeated").select("doc_id", F.explode("starts").alias("start"))
+    return starts.withColumn("end", F.col("start") + window)
 
 
 def _fingerprints(window: int, ids: pa.Array, texts: pa.Array, spans: pa.ListArray):
-    """Windows are ``repeated`` if their own batch proves it; those need not meet the others."""
+    """One row per document and distinct window, with all its ``starts`` there.
+
+    A window is ``repeated`` if its own batch proves it, and then need not meet the others.
+    """
     spaced = [b" ".join(text.split()) for text in texts.cast(pa.binary()).to_pylist()]
     words = Words(pa.array(spaced, pa.binary()))
     row, starts, ends = arrays.fields_of(spans, "start", "end")
@@ -189,9 +193,12 @@ def _fingerprints(window: int, ids: pa.Array, texts: pa.Array, spans: pa.ListArr
     text = arrays.owners_of(words.counts)[firsts]
     columns = [high, low, ids.to_numpy()[text], firsts - words.first[text]]
     order = np.lexsort(columns[2::-1])
-    high, low, doc_id, start = (column[order] for column in columns)
+    *keys, start = (column[order] for column in columns)
+    distinct, occurrences = arrays.runs(*keys)
+    high, low, doc_id = (key[distinct] for key in keys)
     heads, lengths = arrays.runs(high, low)
-    return high, low, doc_id, start, np.repeat(doc_id[heads], lengths) < doc_id
+    starts = arrays.as_lists(occurrences, start.astype(np.int32))
+    return high, low, doc_id, starts, np.repeat(doc_id[heads], lengths) < doc_id
 
 
 def _cut(ids: pa.Array, texts: pa.Array, spans: pa.ListArray):
