@@ -71,7 +71,8 @@ def remove_repeated_passages(
     anchor = window - cover.period + 1
     texts = ids_and_texts(one_per_id(docs))
     seeds = _seeds(texts, window, anchor, cover)
-    by_document = seeds.groupBy("doc_id").agg(F.collect_list(F.struct("position", "source", "shift")))
+    seed = F.struct("position", "source", "shift")
+    by_document = seeds.groupBy("doc_id").agg(F.collect_list(seed))
     spans = materialize_as_table(map_batches(by_document, partial(_extend, window, anchor), _SPANS))
     matches = spans.where("matched").drop("matched")
     fringes = _repeated_windows(_with_spans(texts, spans.where("NOT matched"), "inner"), window)
@@ -97,9 +98,10 @@ def _seeds(texts: DataFrame, window: int, anchor: int, cover: DifferenceCover) -
     )
     place = F.struct("doc_id", "position")
     in_order = Window.partitionBy("key").orderBy("doc_id", "position")
+    first = F.first(place).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     leaders = materialize_as_table(
         anchors.where("leads")
-        .withColumn("first", F.first(place).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("first", first)
         .where(F.col("repeats") | (F.col("first") != place))
         .select(F.when(F.col("repeats"), F.col("key")).alias("key"), "doc_id", "position", "first")
     )
