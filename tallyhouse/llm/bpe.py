@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.frames import batch_function, map_batches, whole_text, with_fields
+from tallyhouse.llm.frames import (
+    batch_function,
+    collect_highest,
+    map_batches,
+    whole_text,
+    with_fields,
+)
 from tallyhouse.llm.lexicon import Lexicon
 from tallyhouse.llm.pretokens import split_words
 from tallyhouse.llm.vocabulary import Vocabulary
@@ -71,15 +77,14 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def compile_codec(docs: DataFrame, tokenizer: str | Path, lexicon_words: int = 65_536) -> Codec:
-    """A codec for the ``tokenizer`` file, with ``lexicon_words`` frequent words of ``docs``.
+    """A codec for a ``tokenizer`` file, with up to ``lexicon_words`` frequent words of ``docs``.
 
-    Only those words reach the driver. The codec encodes any other texts just as exactly.
+    Only those words are collected. The codec encodes any other texts just as exactly.
     """
     spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer)
-    counts = word_counts(docs, vocabulary)
-    repeated = counts.where((F.col("count") > 1) & (F.length("word") <= LONGEST_LEXICON_WORD))
-    frequent = repeated.orderBy(F.desc("count"), "word").limit(lexicon_words)
-    words = frequent.toArrow()["word"].combine_chunks()
+    worth_compiling = (F.col("count") > 1) & (F.length("word") <= LONGEST_LEXICON_WORD)
+    counts = word_counts(docs, vocabulary).where(worth_compiling)
+    words = collect_highest(counts, "count", lexicon_words)["word"].combine_chunks()
     ids = map(tuple, vocabulary.merge(words).to_pylist())
     lexicon = Lexicon.compile(dict(zip(words.to_pylist(), ids)))
 

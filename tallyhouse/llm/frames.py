@@ -5,13 +5,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.runtime import ship_library
+from tallyhouse.runtime import materialize_as_table, ship_library
 
 # A Python worker's memory is a multiple of its batch, so batches are limited in bytes, not rows.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -70,6 +71,18 @@ def broadcast_up_to(rows: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def collect_highest(rows: DataFrame, count: str, most: int) -> pa.Table:
+    """At ``most`` so many rows with the highest ``count``; rows that tie come all or not at all.
+
+    A top-k would send ``most`` rows from every partition to one task. A histogram is far smaller.
+    """
+    stored = materialize_as_table(rows)
+    histogram = stored.groupBy(count).agg(F.count("*")).orderBy(F.desc(count)).limit(most)
+    counts, sizes = np.array(histogram.collect(), np.int64).reshape(-1, 2).T
+    lowest = counts[np.cumsum(sizes) <= most].min(initial=np.iinfo(np.int64).max)
+    return stored.where(F.col(count) >= int(lowest)).toArrow()
+
+
 def inline_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A small table as a SQL literal, which needs neither Arrow nor a Python worker."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{ddl}>>")
