@@ -21,7 +21,8 @@ from tallyhouse.llm.calibration import Calibration
 from tallyhouse.llm.dictionaries import Dictionaries, plain_words, train_dictionaries
 from tallyhouse.llm.frames import batch_function, whole_text
 
-NOISE_THRESHOLDS = range(4)
+# The thresholds that are tried. A single byte can be saved by the mere rounding of bits.
+NOISE_THRESHOLDS = (1, 2, 3)
 
 _LOTS_PER_HALVING = 32
 _ROW_BYTES = 64
@@ -57,17 +58,13 @@ def fit_toxicity_model(
 
     trial = _trained(sample.filter(sample["trial"]))
     evidence = _evidence(rows, trial, window_words, NOISE_THRESHOLDS)
-    scored = rows.where("NOT trial").select(
-        "toxic", F.posexplode(evidence).alias("noise", "evidence")
-    )
-    counts = scored.groupBy("noise", "evidence").agg(
-        F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    )
+    scored = rows.where("NOT trial").select("toxic", F.posexplode(evidence))
+    counts = scored.groupBy("pos", "col").agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
     histogram = np.array(sorted(counts.collect()), float).reshape(-1, 4)
-    curves = []
-    for noise in NOISE_THRESHOLDS:
-        _, figures, positives, negatives = histogram[histogram[:, 0] == noise].T
-        curves.append(Calibration.fit(np.log1p(figures), positives, negatives))
+    curves = {}
+    for place, noise in enumerate(NOISE_THRESHOLDS):
+        _, figures, positives, negatives = histogram[histogram[:, 0] == place].T
+        curves[noise] = Calibration.fit(np.log1p(figures), positives, negatives)
     noise = min(NOISE_THRESHOLDS, key=lambda threshold: curves[threshold].loss)
     return ToxicityModel(_trained(sample), window_words, noise, curves[noise])
 
