@@ -28,6 +28,7 @@ _LIFT = 10
 # What a document is still worth to other stems once one has covered it.
 _COVERED_WORTH = 0.3
 _LONGEST_WORD = 40
+_TEXTS_AT_A_TIME = 256
 _SHORTEST_MATCH = 4
 
 # zstandard stores input as it is unless it saves some bytes, which this filler always does.
@@ -70,6 +71,7 @@ def train_dictionaries(toxic: pa.Array, ordinary: pa.Array, size: int = 16 << 10
         chosen |= dict.fromkeys(f" {word}" for word in words[typical])
     content = "|".join(chosen).encode()[:size]
     pieces = _shared_pieces(content.decode(errors="ignore").split("|"), ours, theirs)
+    pa.default_memory_pool().release_unused()
     return Dictionaries(content, "|".join(pieces).encode())
 
 
@@ -77,17 +79,18 @@ class _Sample:
     """The sorted distinct words of some texts, each with its space, and which texts have them."""
 
     def __init__(self, texts: pa.Array) -> None:
-        counts, numbers, words = plain_words(_without_near_copies(texts))
-        self.size = max(len(counts), 1)
+        texts = _without_near_copies(texts)
+        coded, text = _occurrences(texts)
+        words = coded.dictionary
         fitting = pc.indices_nonzero(pc.less_equal(pc.utf8_length(words), _LONGEST_WORD))
         spaced = pc.binary_join_element_wise(words.take(fitting), "", " ")
         order = pc.sort_indices(spaced)
-        self.words = np.array(spaced.take(order).to_pylist(), object)
-        ranks = np.full(len(words), -1)
+        ranks = np.full(len(words), -1, np.int32)
         ranks[fitting.take(order).to_numpy()] = np.arange(len(order))
-        pairs = np.sort(ranks[numbers] * self.size + arrays.owners_of(counts))
-        pairs = pairs[arrays.runs(pairs)[0]]
-        self.word, self.text = np.divmod(pairs[pairs >= 0], self.size)
+        word = ranks[coded.indices.to_numpy()]
+        by_word = np.argsort(word)[np.count_nonzero(word < 0) :]
+        self.size, self.words = max(len(texts), 1), spaced.take(order).to_numpy(False)
+        self.word, self.text = word[by_word], text[by_word]
         self.offsets = np.searchsorted(self.word, np.arange(len(order) + 1))
 
     def shares(self, stems: np.ndarray) -> np.ndarray:
@@ -108,12 +111,27 @@ class _Sample:
         return np.unique(self.text[self.offsets[first] : self.offsets[end]])
 
 
+def _occurrences(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The distinct pairs of a word and the number of a text that has it."""
+    all_words, all_texts = [], []
+    for first in range(0, max(len(texts), 1), _TEXTS_AT_A_TIME):
+        counts, numbers, words = plain_words(texts[first : first + _TEXTS_AT_A_TIME])
+        pairs = np.sort(numbers.astype(np.int64) * _TEXTS_AT_A_TIME + arrays.owners_of(counts))
+        word, text = np.divmod(pairs[arrays.runs(pairs)[0]], _TEXTS_AT_A_TIME)
+        all_words.append(pa.DictionaryArray.from_arrays(word.astype(np.int32), words))
+        all_texts.append((text + first).astype(np.int32))
+    return pa.chunked_array(all_words).combine_chunks(), np.concatenate(all_texts)
+
+
 def _without_near_copies(texts: pa.Array) -> pa.Array:
     """One text per lowest shingle hash; else every word of a much-copied text looks typical."""
-    sizes, hashes = Words(texts).shingle_sets(5)
-    worded = np.flatnonzero(sizes)
-    _, firsts = np.unique(hashes[arrays.offsets_of(sizes)[worded]], return_index=True)
-    return texts.take(worded[firsts])
+    firsts = {}
+    for first in range(0, len(texts), _TEXTS_AT_A_TIME):
+        sizes, hashes = Words(texts[first : first + _TEXTS_AT_A_TIME]).shingle_sets(5)
+        worded = np.flatnonzero(sizes)
+        for lowest, text in zip(hashes[arrays.offsets_of(sizes)[worded]], worded + first):
+            firsts.setdefault(lowest, text)
+    return texts.take(np.fromiter(firsts.values(), np.int64))
 
 
 def _covering_stems(ours: _Sample, theirs: _Sample) -> list[tuple[int, int]]:
