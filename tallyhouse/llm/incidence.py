@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.frames import map_batches
+from tallyhouse.llm.frames import collect_highest, map_batches
 from tallyhouse.llm.words import Words
 from tallyhouse.runtime import shuffle_partitions
 
@@ -88,10 +88,8 @@ def _long_columns(texts: DataFrame, width: int) -> _Columns:
         return _described(hashes.view(np.int64), doc_ids, _LONG_WITHIN_BATCH)[0]
 
     seen = map_batches(texts, within_batch, "key long, frequency long, pattern long, leader long")
-    totals = seen.groupBy("key").agg(
-        F.sum("frequency").alias("frequency"), F.bit_xor("pattern"), F.min("leader")
-    )
-    longest = totals.orderBy(F.desc("frequency"), "key").limit(LONG_COLUMNS).toArrow()
+    totals = seen.groupBy("key").agg(F.sum("frequency"), F.bit_xor("pattern"), F.min("leader"))
+    longest = collect_highest(totals.toDF(*_Columns._fields), "frequency", LONG_COLUMNS)
     return _Columns(*(column.to_numpy() for column in longest.sort_by("key").columns))
 
 
