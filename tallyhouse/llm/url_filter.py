@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import let
 from tallyhouse.llm.frames import inline_rows, spare_name, whole_text
+from tallyhouse.operators.keyed import sealed
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -55,8 +56,9 @@ def judge_urls(
     paths.
 
     Every row comes back once, repeated ones too, and columns with the four names are replaced.
-    Equal URLs are judged once. Rules of more than ``broadcast_bytes`` are joined by a shuffle, in
-    which Spark splits popular expressions such as ``com/`` over several tasks.
+    Equal URLs are judged once, and the rows of a very frequent one get their verdict in several
+    tasks. Rules of more than ``broadcast_bytes`` are joined by a shuffle, in which Spark splits
+    popular expressions such as ``com/`` likewise.
     """
     known = _hashed_rules(rules)
     shapes, size = known.agg(
@@ -91,10 +93,9 @@ def judge_urls(
     )
     same_place = (F.col("host") == F.col(host)) & (F.col("path") == F.col(path))
     verdict = F.coalesce(F.col(winner)["verdict"], F.lit(default))
-    judged = parsed.join(winners, same_place, "left")
-    return judged.withColumns({"rule": F.col(winner)["rule"], "verdict": verdict}).drop(
-        host, path, winner
-    )
+    matched = parsed.join(sealed(winners), same_place, "left")
+    judged = matched.withColumns({"rule": F.col(winner)["rule"], "verdict": verdict})
+    return judged.drop(host, path, winner)
 
 
 def _hashed_rules(rules: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import product
 from random import Random
 
@@ -67,8 +68,19 @@ def test_many_rules_equal_brute_force_even_if_prefixes_collide(
     assert values(judged, "host", "path", "rule", "verdict") == expected
 
 
+def test_the_rows_of_a_hot_url_are_split_over_tasks(spark, setting, spread_out):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    crawl = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "concat('http://a.com/de/', if(id % 10 = 0, id, 1)) AS url", "md5(string(id)) AS html"
+    )
+    judged = judge_urls(crawl, rule_table(spark, URL_RULES))
+    rows = judged.selectExpr("spark_partition_id() AS task", "html", "verdict").collect()
+    assert Counter(row.verdict for row in rows) == {"block": 40_000}
+    assert max(Counter(row.task for row in rows).values()) < 10_000
+
+
 def test_empty_tables(spark):
     assert judge_urls(pages(spark, []), rule_table(spark, URL_RULES)).count() == 0
-    assert values(
-        judge_urls(pages(spark, ["http://a/"]), rule_table(spark, {})), "verdict"
-    ) == ["allow"]
+    without_rules = judge_urls(pages(spark, ["http://a/"]), rule_table(spark, {}))
+    assert values(without_rules, "verdict") == ["allow"]
