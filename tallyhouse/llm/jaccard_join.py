@@ -172,9 +172,8 @@ def _diagonal_tiles(
     families = candidates.groupBy("family").agg(
         most_typical["doc_id"].alias("pivot"), _parts(block_rows)
     )
-    grouped, is_pivot = lookup(
-        candidates, families, "family", "inner"
-    ), F.col("doc_id") == F.col("pivot")
+    grouped = lookup(candidates, families, "family", "inner")
+    is_pivot = F.col("doc_id") == F.col("pivot")
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     parts = F.when(is_pivot, every_part).otherwise(F.array(_own_part()))
     placed = grouped.withColumn("part", F.explode(parts))
@@ -194,12 +193,13 @@ def _all_tiles(marked: DataFrame, sets: DataFrame, percent: int, block_rows: int
     used = tiles.select(F.explode(F.array("block", "other_block")).alias("block")).distinct()
     blocks = _blocks(placed.join(used, "block"), sets, F.lit(True)).hint("merge")
     others = blocks.toDF("other_block", "others")
-    filled = tiles.join(blocks, "block").join(others, "other_block", "left")
-    return map_batches(filled.select("rows", "others"), partial(link_tiles, percent), _LINKS)
+    filled = tiles.join(blocks, "block").join(others, "other_block")
+    off_diagonal = F.when(F.col("block") != F.col("other_block"), F.col("others")).alias("others")
+    return map_batches(filled.select("rows", off_diagonal), partial(link_tiles, percent), _LINKS)
 
 
 def _tiles_within_bounds(placed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of ``block`` and ``other_block``, which is null on the diagonal.
+    """Pairs of ``block`` and ``other_block``, which are the same on the diagonal.
 
     A block is matched with whole groups first, so the pairs within a core are never listed.
     """
@@ -215,6 +215,6 @@ def _tiles_within_bounds(placed: DataFrame, percent: int) -> DataFrame:
         .join(others, ["pattern", "other_group"])
         .where("group != other_group OR block <= other_block")
         .where("reach >= other_need AND other_reach >= need")
-        .select("block", F.nullif("other_block", "block").alias("other_block"))
+        .select("block", "other_block")
         .distinct()
     )

@@ -1,9 +1,11 @@
+from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 
 from tallyhouse.llm import jaccard_join as joining
+from tallyhouse.llm.frames import map_batches
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tallyhouse.llm.tiles import RowBlock, overlaps
 from tallyhouse.operators.components import smallest_reachable
@@ -101,3 +103,20 @@ def test_a_long_chain_in_no_order_is_one_component(spark):
     nodes = Random(5).sample(range(200), 200)
     links = table(spark, [*pairwise(nodes), (900, 901), (7, 7)], "a long, b long")
     assert values(smallest_reachable(links)) == [*((node, 0) for node in range(1, 200)), (901, 900)]
+
+
+def test_diagonal_tiles_are_spread_over_tasks(spark, monkeypatch, spread_out):
+    random, tiles_per_task = Random(21), []
+    originals = [" ".join(some_words(random, 60)) for _ in range(120)]
+    rows = list(enumerate([*originals, *(f"{text} more" for text in originals)]))
+
+    def watched(batches, function, columns):
+        if "others" in batches.columns:
+            tasks = batches.selectExpr("spark_partition_id() AS task", "*").collect()
+            tiles_per_task.extend(Counter(row.task for row in tasks).values())
+        return map_batches(batches, function, columns)
+
+    monkeypatch.setattr(joining, "map_batches", watched)
+    joined = jaccard_join(documents(spark, rows), count_links=True)
+    assert values(joined.drop("n_shingles")) == [(n, n % 120, 1) for n, _ in rows]
+    assert sum(tiles_per_task) == 120 and max(tiles_per_task) < 40
