@@ -137,8 +137,11 @@ def is_held_out() -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on those ``docs`` that have ``labels`` and are not held out."""
-    usable = labels.where(~is_held_out()).select("doc_id", "toxic")
+    """Fit on those ``docs`` that have ``labels`` and are not held out.
+
+    A repeated label counts once, so an id that is frequent in both tables does not multiply.
+    """
+    usable = labels.where(~is_held_out()).select("doc_id", "toxic").distinct()
     labelled = docs.select("doc_id", "text").join(broadcast_up_to(usable, BROADCAST_IDS), "doc_id")
     return fit_toxicity_model(labelled)
 

@@ -1,9 +1,11 @@
 import hashlib
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import plans, plans_sql
+from tests.llm.corpora import table
 from tests.llm.test_pii import base_spans
 from tests.support import assert_matches_sql, values
 
@@ -60,3 +62,11 @@ def test_the_personal_data_report_keeps_every_base_span(spark, folder, texts):
         written = [":".join(map(str, span)) for span in spans]
         assert row[:6] == (doc_id, *counts, sha256(",".join(written)))
         assert set(written) <= set(row[6].split(","))
+
+
+def test_repeated_labels_count_once_and_held_out_ones_never(spark, monkeypatch):
+    learned = [n for n in range(9) if zlib.crc32(str(n).encode()) % 3 != 1]
+    docs = table(spark, [(n, "some text") for n in range(9)] * 2, "doc_id long, text string")
+    labels = table(spark, [(n, 1) for n in range(9)] * 3, "doc_id long, toxic int")
+    monkeypatch.setattr(plans, "fit_toxicity_model", lambda labelled: values(labelled, "doc_id"))
+    assert len(learned) < 9 and plans.toxicity_model(docs, labels) == sorted(learned * 2)
