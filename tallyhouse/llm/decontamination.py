@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.frames import ids_and_texts, map_batches, whole_text, without
 from tallyhouse.llm.words import Words
+from tallyhouse.operators.keyed import lookup
 from tallyhouse.operators.ordering import with_running_total
 from tallyhouse.runtime import materialize
 
@@ -76,9 +77,7 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
         best["item_id"].alias("item_id"),
         F.max("containment").alias("containment"),
     )
-    report = docs.select("doc_id").join(found, "doc_id", "left").fillna(
-        0, ["n_items", "containment"]
-    )
+    report = lookup(docs.select("doc_id"), found, "doc_id").fillna(0, ["n_items", "containment"])
     return report.selectExpr("doc_id", "n_items > 0 AS contaminated", *found.columns[1:])
 
 
@@ -121,9 +120,8 @@ class ItemIndex:
         words = Words(self.texts)
         sizes, shingles = words.shingle_sets(width)
         lengths, starts = words.counts - width + 1, arrays.offsets_of(sizes)
-        strides = np.where(
-            lengths > 0, 2 ** np.ceil(np.log2(np.maximum(lengths, 1))), 0
-        ).astype(int)
+        powers_of_two = 2 ** np.ceil(np.log2(np.maximum(lengths, 1))).astype(int)
+        strides = np.where(lengths > 0, powers_of_two, 0)
         self.partitions = []
         for stride in np.unique(strides[strides > 0]).tolist():
             members = np.flatnonzero(strides == stride)
