@@ -46,9 +46,8 @@ class Codec:
         vocabulary = self.vocabulary.value
         firsts, words = split_words(texts, vocabulary.special)
         words = words.dictionary_encode()
-        known, known_ids = Lexicon.mapped(
-            SparkFiles.get(self.lexicon_file)
-        ).look_up(words.dictionary)
+        lexicon = Lexicon.mapped(SparkFiles.get(self.lexicon_file))
+        known, known_ids = lexicon.look_up(words.dictionary)
         unseen = np.delete(np.arange(len(words.dictionary)), known)
         ids = pa.concat_arrays([known_ids, vocabulary.merge(words.dictionary.take(unseen))])
         ids = ids.take(np.argsort(np.concatenate([known, unseen]))[words.indices.to_numpy()])
@@ -70,9 +69,8 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def counted(texts: pa.Array) -> list[pa.Array]:
         return pc.value_counts(split_words(texts, special)[1]).flatten()
 
-    counts = map_batches(
-        docs.select(whole_text().alias("text")), counted, "word binary, count long"
-    )
+    texts = docs.select(whole_text().alias("text"))
+    counts = map_batches(texts, counted, "word binary, count long")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 

@@ -194,8 +194,6 @@ def _compressed_lengths(content: bytes, inputs: pa.Array) -> np.ndarray:
     # zstandard does not index the last bytes of a dictionary.
     dictionary = zstandard.ZstdCompressionDict(content + b"|" * 8, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
-    compress = zstandard.ZstdCompressor(
-        dict_data=dictionary, compression_params=parameters
-    ).compress
-    compressed = map(compress, inputs.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+    compressed = map(compressor.compress, inputs.cast(pa.binary()).to_numpy(zero_copy_only=False))
     return np.fromiter(map(len, compressed), np.int64, len(inputs))

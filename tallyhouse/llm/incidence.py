@@ -71,9 +71,8 @@ def _described(keys: np.ndarray, doc_ids: np.ndarray, least: int) -> tuple[_Colu
     order = np.argsort(keys)
     starts, lengths = arrays.runs(keys[order])
     starts, lengths = starts[lengths >= least], lengths[lengths >= least]
-    doc_ids, firsts = doc_ids[
-        order[arrays.ranges(starts, lengths)]
-    ], arrays.offsets_of(lengths)[:-1]
+    doc_ids = doc_ids[order[arrays.ranges(starts, lengths)]]
+    firsts = arrays.offsets_of(lengths)[:-1]
     patterns = np.add.reduceat(arrays.mixed(doc_ids), firsts).view(np.int64)
     leaders = np.minimum.reduceat(doc_ids, firsts)
     return _Columns(keys[order[starts]], lengths, patterns, leaders), doc_ids
@@ -128,7 +127,5 @@ def _transpose(long: _Columns, block: pa.Table) -> pa.Table:
         name: getattr(columns, name)[column] for name in ("frequency", "pattern", "leader")
     }
     entries = pa.table({"doc_id": doc_ids, **described})
-    weighed = entries.group_by(
-        entries.column_names, use_threads=False
-    ).aggregate([([], "count_all")])
-    return weighed.rename_columns({"count_all": "weight"})
+    alike = entries.group_by(entries.column_names, use_threads=False)
+    return alike.aggregate([([], "count_all")]).rename_columns({"count_all": "weight"})

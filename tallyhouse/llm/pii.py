@@ -99,9 +99,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
         )
 
     def likely(span: Column) -> Column:
-        return span["base"] | (
-            span["probability"] >= F.lit(list(model.thresholds))[span["generator"]]
-        )
+        threshold = F.lit(list(model.thresholds))[span["generator"]]
+        return span["base"] | (span["probability"] >= threshold)
 
     chosen = let(F.sort_array(F.filter(F.transform(F.expr(margins), judged), likely)), _outermost)
     proposed = docs.withColumn(name, let(whole_text(), candidates))
@@ -123,12 +122,10 @@ def redact(found: DataFrame) -> DataFrame:
         def placeholder(span: Column, at: Column) -> Column:
             return F.when(span["start"] >= covered_to[at], F.format_string("[%S]", span["kind"]))
 
-        gaps, marks = cut_out(
-            text, F.transform(covered_to, gap_before)
-        ), F.transform(spans, placeholder)
-        return F.array_join(
-            F.zip_with(gaps, marks, lambda gap, mark: F.concat_ws("", gap, mark)), ""
-        )
+        gaps = cut_out(text, F.transform(covered_to, gap_before))
+        marks = F.transform(spans, placeholder)
+        pieces = F.zip_with(gaps, marks, lambda gap, mark: F.concat_ws("", gap, mark))
+        return F.array_join(pieces, "")
 
     redacted = F.when(F.size(spans) > 0, let(running_max(spans["end"]), rebuilt)).otherwise(text)
     return found.withColumn("redacted", redacted)
