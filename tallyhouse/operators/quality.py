@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,26 +32,34 @@ MIN_EMPLOYEE_KPIS, MIN_DEPARTMENTS, MIN_EMPLOYEES = 6, 10, 100
 
 
 class Check(NamedTuple):
-    """Passes if ``rows`` has ``at_least`` rows or, without such a minimum, none."""
+    """Passes if ``at_least`` so many ``rows`` meet ``where`` or, without such a minimum, none."""
 
     name: str
     rows: DataFrame
     at_least: int | None = None
+    where: str = "true"
 
 
 def verdicts(checks: Sequence[Check]) -> DataFrame:
-    """One PASS or FAIL line per check. A failing check does not stop the others."""
+    """One PASS or FAIL line per check. A failing check does not stop the others.
 
-    def verdict(check: Check) -> DataFrame:
-        measured = F.count("*")
+    Consecutive checks of the same rows are counted in one pass.
+    """
+
+    def verdict(check: Check) -> Column:
+        measured = F.count_if(F.expr(check.where))
         passes = measured == 0 if check.at_least is None else measured >= check.at_least
-        return check.rows.agg(
+        return F.struct(
             F.lit(check.name).alias("check_name"),
             measured.alias("measured"),
             F.when(passes, "PASS").otherwise("FAIL").alias("result"),
         )
 
-    return union_all([verdict(check) for check in checks])
+    counted = [
+        rows.agg(F.array(*map(verdict, together)).alias("lines"))
+        for rows, together in groupby(checks, key=lambda check: check.rows)
+    ]
+    return union_all(counted).select(F.inline("lines"))
 
 
 def compared_counts(measured: DataFrame, expected: DataFrame) -> DataFrame:
@@ -176,8 +185,8 @@ def verify_employee_model(tables: Tables) -> DataFrame:
             Check("FACT_ROWS", facts, 1),
             Check("KPI_COVERAGE", incomplete_coverage(facts, kpis)),
             Check("DEPARTMENT_MATCH", department_mismatches(facts, employees)),
-            Check("ROLLUP_MISSING", problems.where("problem = 'MISSING'")),
-            Check("ROLLUP_DRIFT", problems.where("problem = 'DRIFT'")),
+            Check("ROLLUP_MISSING", problems, where="problem = 'MISSING'"),
+            Check("ROLLUP_DRIFT", problems, where="problem = 'DRIFT'"),
         ]
     )
 

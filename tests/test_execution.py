@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import backfill
-from tallyhouse.operators import documents, records, rollup
+from tallyhouse.operators import documents, quality, records, rollup
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.plans import deliveries, monitoring, staging
 from tallyhouse.sources.archive import ArchiveInbox
@@ -93,3 +93,8 @@ def test_the_latest_statuses_are_found_without_sorting(capsys, awkward):
         capsys, records.latest_statuses(staging.classified_staging(awkward)), "simple"
     )
     assert re.findall(r"(\w+Aggregate)\(.*max_by", physical) == ["HashAggregate"] * 2
+
+
+def test_the_acceptance_check_rolls_the_facts_up_once(capsys, awkward):
+    physical = explained(capsys, quality.verify_employee_model(awkward))
+    assert len(re.findall("ReadSchema: .*completion_status", physical)) == 1
