@@ -5,6 +5,9 @@ tables ``labels`` and ``benchmark``. All but the last return their input's colum
 are called. A null text is an empty one, and an empty table stays empty.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +17,10 @@ from tallyhouse.llm.exact_dedup import build_index
 from tallyhouse.llm.frames import whole_text
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.plans import read_table, toxicity_model
+from tallyhouse.llm.stages import run_stages
 from tallyhouse.llm.toxicity import drop_toxic
 from tallyhouse.llm.vocabulary import tokenizer_file
-from tallyhouse.runtime import materialize_as_table
+from tallyhouse.runtime import build_session, fresh_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +64,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as Parquet and reading it again.
+
+    The results go to ``output``, by default a new folder in the shared one. Given the ``output`` of
+    a run that was stopped, only the unfinished stages are run.
+    """
+    output = output or fresh_folder(spark, "corpus")
+    return run_stages(spark, STAGES, sf_dir, output, side_tables=["labels", "benchmark"])
+
+
+def main() -> None:
+    """Run the stages from the command line, and log each one's number of rows and folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a shared folder for the results; name it again to resume")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    run(build_session(), arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
