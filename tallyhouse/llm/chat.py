@@ -12,7 +12,8 @@ first three name its message. A message's events take effect in the order of ``s
 ============== =========================================================
 
 The log is partitioned by conversation, and a long conversation further into *parts* of so many
-turns, so that none outgrows a task. Its parts, joined in order, are its whole rendering.
+turns. A part is rendered in *pieces* of bounded length, so that no row outgrows memory even if
+the messages are long or all have the same turn. Joined in order, they are the whole rendering.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,29 +66,41 @@ def fold_events(events: DataFrame, part_turns: int = 256) -> DataFrame:
     )
 
 
-def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """Per ``conv_id`` and ``part``: ``n_turns``, the ``formatted`` text and its ``loss_spans``.
+def render(
+    messages: DataFrame, trained_role: str = "assistant", piece_chars: int = 1 << 20
+) -> DataFrame:
+    """Per ``conv_id``, ``part`` and ``piece``: ``n_turns``, ``formatted`` and its ``loss_spans``.
 
-    Messages follow each other by turn and then by id, nulls last. The spans are half-open, in code
-    points, and cover the escaped texts of ``trained_role`` and nothing else.
+    Messages follow each other by turn and then by id, nulls last. A part is cut between messages
+    into pieces, each of which exceeds ``piece_chars`` by less than one message. The spans are
+    half-open, in code points of their piece, and cover the escaped texts of ``trained_role`` and
+    nothing else.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     body = escape(F.col("text"))
     turns = messages.select(*_MESSAGE, "role", header.alias("header"), body.alias("body"))
     order = F.asc_nulls_last("turn"), F.asc_nulls_last("message_id")
     so_far = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    written = F.sum(F.length("header") + F.length("body") + len(TURN_END)).over(so_far)
-    turn = F.struct("end", F.concat("header", "body", F.lit(TURN_END)).alias("text"))
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+    length = F.length("header") + F.length("body") + len(TURN_END)
+    turn = F.struct("place", F.concat("header", "body", F.lit(TURN_END)).alias("text"))
+    start = F.col("place") + F.length("header")
+    span = F.struct(start.alias("start"), (start + F.length("body")).alias("end"))
     trained = F.when(F.col("role") == trained_role, span)
+
+    def within_piece(span: Column) -> Column:
+        return F.struct(*((span[edge] - F.col("origin")).alias(edge) for edge in ("start", "end")))
+
     return (
-        turns.withColumn("end", written - len(TURN_END))
-        .groupBy(*_PART)
+        turns.withColumn("place", F.sum(length).over(so_far) - length)
+        .groupBy(*_PART, F.expr(f"place div {piece_chars}").alias("piece"))
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("formatted"),
             F.sort_array(F.collect_list(trained)).alias("loss_spans"),
+            F.min("place").alias("origin"),
         )
+        .withColumn("loss_spans", F.transform("loss_spans", within_piece))
+        .drop("origin")
     )
 
 

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import chat
@@ -37,11 +38,12 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_any_order(spark):
         (
             1,
             0,
+            0,
             2,
             "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nHii😀<|im_end|>\n",
             [(55, 59)],
         ),
-        (2, 0, 1, "<|im_start|>user\nback<|im_end|>\n", []),
+        (2, 0, 0, 1, "<|im_start|>user\nback<|im_end|>\n", []),
     ]
     assert physical_plan(rendered).split("Initial Plan")[0].count("Exchange") == 2
 
@@ -79,3 +81,16 @@ def test_hostile_texts_of_a_long_conversation_survive_the_round_trip(spark):
     assert "".join(texts).count("<|") == 2 * len(turns)
     assert sum(parsed, []) == turns
     assert sum(trained, []) == [text for role, text in turns if role == "assistant"]
+
+
+@pytest.mark.parametrize("turn", [7, None])
+def test_many_messages_of_one_turn_are_rendered_in_bounded_pieces(spark, turn):
+    said = [("assistant" if n % 2 else "user", f"😀<|{n}") for n in range(2000)]
+    rows = [(1, turn, n, 1, "open", role, text) for n, (role, text) in enumerate(said)]
+    messages = chat.fold_events(log(spark, rows))
+    masked = chat.loss_texts(F.col("formatted"), F.col("loss_spans"))
+    pieces = chat.render(messages, piece_chars=1000).select("piece", "formatted", masked)
+    _, texts, trained = zip(*values(pieces))
+    assert max(map(len, texts)) < 1050
+    assert ["".join(texts)] == values(chat.render(messages), "formatted")
+    assert sum(trained, []) == [text for role, text in said if role == "assistant"]
