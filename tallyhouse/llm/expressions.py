@@ -67,3 +67,24 @@ def cut_out(text: Column, spans: Column) -> Column:
         return F.transform(spans, piece)
 
     return let(F.encode(text, "UTF-32"), pieces)
+
+
+def matches_in(text: Column, pattern: str) -> Column:
+    """The ``start``, ``end`` and ``value`` of the leftmost matches of ``pattern``, none empty.
+
+    The lengths of the matches and of the gaps between them add up to their places.
+    """
+
+    def placed(values: Column, gaps: Column) -> Column:
+        def match(end: Column, at: Column) -> Column:
+            start = end - F.length(values[at])
+            return F.struct(start.alias("start"), end.alias("end"), values[at].alias("value"))
+
+        steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+        return F.transform(F.slice(running_sum(steps), 2, F.size(values)), match)
+
+    def if_any(values: Column) -> Column:
+        found = let(F.split(text, pattern), lambda gaps: placed(values, gaps))
+        return F.when(F.size(values) > 0, found).otherwise(F.array())
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
