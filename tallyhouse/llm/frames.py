@@ -1,6 +1,7 @@
 """What the text operators share on the Spark side: clean inputs, Arrow batches and id filters."""
 
 import json
+import string
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
@@ -32,6 +33,11 @@ def single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``; of those that share one, the first by text.
 
