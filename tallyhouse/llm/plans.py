@@ -1,11 +1,11 @@
 """Ready-made reports over a folder of text tables, each with one operator at its usual settings.
 
 The tables are ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url). Texts and ids are reported as digests, to compare runs
-by.
+(item_id, text), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text). Texts
+and ids are reported as digests, to compare runs by.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe
 from tallyhouse.llm.decontamination import contamination_report, find_benchmark_items
+from tallyhouse.llm.digests import ordered_digests
 from tallyhouse.llm.exact_dedup import build_index
 from tallyhouse.llm.frames import BROADCAST_IDS, broadcast_up_to, single_spaced, whole_text
 from tallyhouse.llm.jaccard_join import jaccard_join
 from tallyhouse.llm.pii import BASE_KINDS, find_pii, fit_pii_model
 from tallyhouse.llm.pii_examples import invented_examples
+from tallyhouse.llm.prefix_trie import PrefixTrie, build_prefix_trie
+from tallyhouse.llm.secret_samples import labelled_strings
+from tallyhouse.llm.secret_scan import BASE_SHAPES, find_secrets, fit_secret_model
+from tallyhouse.llm.spelling import group_spellings, word_occurrences
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.token_counts import count_tokens, line_sections
 from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
@@ -34,6 +39,8 @@ URL_RULES = {
     "com/de/": BLOCK,
 }
 
+_IDS_PER_PIECE = 1 << 16
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` in ``folder``, with whatever columns it has."""
@@ -112,25 +119,57 @@ def url_verdicts(
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's base spans, counted by kind and as a digest, and all its spans as text."""
-    found = find_pii(
-        read_table(spark, folder, "documents"), fit_pii_model(invented_examples(spark))
-    )
+    docs = read_table(spark, folder, "documents")
+    return span_report(find_pii(docs, fit_pii_model(invented_examples(spark))), BASE_KINDS)
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's credentials of known shapes, and the other strings that look random."""
+    docs = read_table(spark, folder, "documents")
+    return span_report(find_secrets(docs, fit_secret_model(labelled_strings(docs))), BASE_SHAPES)
+
+
+def span_report(found: DataFrame, base_kinds: Collection[str]) -> DataFrame:
+    """Per row, its ``spans`` as text, with a count per base kind and a digest of those spans."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
-    def count_of(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     return found.select(
         "doc_id",
-        *(count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
-        F.sha2(listed(F.filter("spans", lambda span: span["base"])), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
 
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct opening of a conversation, with how many bytes sharing it saves."""
+    return trie_report(build_prefix_trie(read_table(spark, folder, "conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes, each with a digest of the rising ids of the conversations that end there."""
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    piece = F.expr(f"conv_id div {_IDS_PER_PIECE}").alias("piece")
+    pieces = trie.endings.groupBy("node", piece).agg(ids.alias("ends"))
+    digests = ordered_digests(pieces, "node", ["piece"], ["ends"], separator=b",")
+    return trie.nodes.join(digests, "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recurring long word, with the far more common one that it may be a misspelling of."""
+    return group_spellings(word_occurrences(read_table(spark, folder, "documents")))
+
+
 def is_held_out() -> Column:
     """The third of all ids whose labels are kept for measuring, and never learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -99,3 +99,83 @@ FROM places LEFT JOIN rules
     ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+NUMBERED_TURNS = """
+SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text) AS depth
+FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM {turns})
+"""
+
+
+def prefix_trie(turns: str, conv_ids: str) -> str:
+    """The trie report of the table ``turns``, by comparing each node with all its descendants."""
+    return f"""
+    WITH paths AS (
+        SELECT conv_id, depth, strlen(text) AS tokens,
+            string_agg(md5(role) || md5(text), '') OVER (PARTITION BY conv_id ORDER BY depth)
+                AS path
+        FROM ({NUMBERED_TURNS.format(turns=turns)})
+        UNION ALL SELECT DISTINCT conv_id, 0, 0, '' FROM {conv_ids}
+    ), nodes AS (
+        SELECT path, depth, tokens, min(conv_id) AS first_id, count(*) AS n_convs,
+            string_agg(conv_id, ',' ORDER BY conv_id) FILTER (is_end) AS ends
+        FROM (SELECT *, depth = max(depth) OVER (PARTITION BY conv_id) AS is_end FROM paths)
+        GROUP BY path, depth, tokens
+    ), counted AS (
+        SELECT nodes.*, coalesce(children, 0) AS n_children FROM nodes LEFT JOIN (
+            SELECT left(path, -64) AS path, count(*) AS children
+            FROM nodes WHERE depth > 0 GROUP BY 1
+        ) USING (path)
+    ), totals AS (
+        SELECT left(path, 64 * top) AS path, count(*) FILTER (n_children = 0) AS n_leaves,
+            sum((n_convs - 1) * tokens)::BIGINT AS saved_tokens
+        FROM (SELECT *, unnest(range(depth + 1)) AS top FROM counted) GROUP BY 1
+    )
+    SELECT n.first_id AS conv_id, n.depth, p.first_id AS parent_conv_id, n.n_convs, n_children,
+        n_leaves, saved_tokens, sha256(coalesce(n.ends, '')) AS ends_sha256
+    FROM counted n JOIN totals USING (path)
+    LEFT JOIN nodes p ON p.path = if(n.depth > 0, left(n.path, -64), NULL)
+    """
+
+
+CONVERSATION_PREFIXES_SQL = prefix_trie("conversations", "conversations")
+
+LETTER_RUNS = rf"""
+SELECT doc_id, translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+FROM (
+    SELECT doc_id, unnest(regexp_extract_all({_TEXT}, '[A-Za-z\x{{C0}}-\x{{FF}}]+')) AS run
+    FROM documents
+)
+"""
+
+
+def spelling_groups(occurrences: str) -> str:
+    """The spelling groups of the rows of ``word`` in a query, by deleting each letter in turn."""
+    return f"""
+    WITH RECURSIVE words AS (
+        SELECT word, count(*) AS n FROM ({occurrences})
+        WHERE length(word) >= 7 GROUP BY word HAVING n >= 2
+    ), shortened AS (
+        SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+        FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+    ), near AS (
+        SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (place, rest)
+        WHERE a.word <> b.word
+        UNION SELECT word, rest FROM shortened UNION SELECT rest, word FROM shortened
+    ), around AS (
+        SELECT near.word, count(*) AS neighbours, first(other ORDER BY n DESC, other) AS best,
+            max(n) AS best_n
+        FROM near JOIN words ON words.word = other GROUP BY near.word
+    ), forms AS (
+        SELECT word, if(best_n >= 10 * n, best, NULL) AS form, n, coalesce(neighbours, 0) AS n_near,
+            if(best_n >= 10 * n, best_n, NULL) AS form_n
+        FROM words LEFT JOIN around USING (word)
+    ), followed AS (
+        SELECT word, word AS root, form AS onward FROM forms UNION ALL
+        SELECT followed.word, forms.word, form FROM followed JOIN forms ON forms.word = onward
+    )
+    SELECT word, form, root, n, n_near, form_n
+    FROM forms JOIN followed USING (word) WHERE onward IS NULL
+    """
+
+
+SPELLING_VARIANTS_SQL = spelling_groups(LETTER_RUNS)
