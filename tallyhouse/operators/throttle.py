@@ -186,10 +186,13 @@ def _elapsed() -> Column:
 
 
 class _Queue(NamedTuple):
+    """A host's requests in order. ``turnovers`` has the end of each run of one address."""
+
     host: int
     times: np.ndarray
     audit_ids: np.ndarray
     addresses: np.ndarray
+    turnovers: np.ndarray
 
 
 class _Throttle:
@@ -212,8 +215,8 @@ class _Throttle:
             if time <= (until := self._full_until(queue.host)):
                 at = np.searchsorted(queue.times, until, "right")
             elif time <= (until := self._full_until(address)):
-                hopeful = (queue.addresses[at:] != address) | (queue.times[at:] > until)
-                at += np.append(hopeful, True).argmax()
+                next_address = queue.turnovers[queue.turnovers.searchsorted(at, "right")]
+                at = min(next_address, queue.times.searchsorted(until, "right"))
             else:
                 for key, limit in (queue.host, self.limits.ip), (address, self.limits.email):
                     if key != _NO_BURST:
@@ -233,8 +236,10 @@ def _walk(limits: Limits, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
     def queues() -> Iterator[tuple[int, int, _Queue]]:
         for batch in batches:
             for chain, period, key, entries in zip(*batch.columns, strict=True):
-                fields = (field.to_numpy() for field in entries.values.flatten())
-                yield chain.as_py(), period.as_py(), _Queue(min(key.as_py(), _NO_BURST), *fields)
+                *fields, addresses = (field.to_numpy() for field in entries.values.flatten())
+                turnovers = np.append(np.flatnonzero(np.diff(addresses)) + 1, len(addresses))
+                queue = _Queue(min(key.as_py(), _NO_BURST), *fields, addresses, turnovers)
+                yield chain.as_py(), period.as_py(), queue
 
     def admitted() -> Iterator[int]:
         for _, chain in groupby(queues(), key=lambda row: row[0]):

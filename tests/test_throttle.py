@@ -1,8 +1,10 @@
 """Request limits, held against a request-by-request replay in plain Python."""
 
+import time
 from datetime import datetime, timedelta
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +94,15 @@ def test_the_replay_of_the_sample_log(spark, tables_folder):
     log = pq.read_table(tables_folder / "audit_log.parquet").to_pylist()
     expected = replay_by_hand([row for row in log if row["action_type"] in (REQUESTED, THROTTLED)])
     assert values(replay_request_throttle(spark, str(tables_folder))) == expected
+
+
+def test_alternating_addresses_replay_in_linear_time():
+    def seconds(count: int) -> float:
+        entries = [{"time": n, "audit_id": n, "email_burst": 1 + n % 2} for n in range(count)]
+        queue = pa.record_batch({"chain": [1], "period": [0], "queue": [-1], "entries": [entries]})
+        started = time.process_time()
+        [admitted] = throttle._walk(throttle.DEFAULT_LIMITS, [queue])
+        assert admitted["audit_id"].to_pylist() == list(range(6))
+        return time.process_time() - started
+
+    assert seconds(200_000) < 25 * seconds(20_000)
