@@ -50,25 +50,21 @@ class Layout:
 
     Writers must supply ``columns``; ``optional`` columns are null where they are left out.
     ``key`` identifies a row for merges, ``partition`` is the unit that a write replaces, and
-    ``clustered_by`` orders the files so that a filter on it reads only a few of them. A partition
-    that is none of the columns is computed from them by the SQL in ``partition_from``.
+    ``clustered_by`` orders the files so that a filter on it reads only a few of them. In a table
+    that is written ``by_key``, an upsert appends only its own rows; such a key is never null.
     """
 
     columns: str
     optional: str = ""
     key: tuple[str, ...] = ()
     partition: str | None = None
-    partition_from: str | None = None
     clustered_by: tuple[str, ...] = ()
+    by_key: bool = False
 
     @property
     def ddl(self) -> str:
         return f"{self.columns}, {self.optional}" if self.optional else self.columns
 
-    @property
-    def stored_ddl(self) -> str:
-        return f"{self.ddl}, {self.partition} bigint" if self.partition_from else self.ddl
-
 
 @cache
 def column_types(ddl: str) -> dict[str, str]:
@@ -77,15 +73,6 @@ def column_types(ddl: str) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in fields}
 
 
-# The tables that streams keep cut each month into this many slices, so a batch rewrites little.
-MONTH_SLICES = 8
-
-
-def _month_slices(column: str) -> dict[str, str]:
-    sql = f"month_key * {MONTH_SLICES}L + pmod(xxhash64({column}), {MONTH_SLICES})"
-    return {"partition": "month_slice", "partition_from": sql}
-
-
 _EMPLOYEE_TEXTS = """month_text string, employee_code_text string, employee_name_text string,
     department_text string, kpi_code_text string, target_text string, actual_text string,
     status_text string, completed_date_text string"""
@@ -96,11 +83,7 @@ _REPORT_ROW = f"""report_key string, section string, department_id bigint, depar
     status_flag string, position bigint, first_of_department boolean, month_key int"""
 
 _DOCUMENT = """report_key string, file_format string, file_name string, row_count bigint,
-    size_bytes bigint, file_hash string, content binary, month_key int"""
-
-_PROGRESS = """month_key int, department_id bigint, employee_count bigint,
-    complete_employees bigint, total_kpis bigint, done bigint, in_progress bigint,
-    not_started bigint"""
+    size_bytes bigint, file_hash string, lost_characters bigint, content binary, month_key int"""
 
 # Master data. Jobs cannot run without it, so a missing registry is an error.
 REGISTRIES = {
@@ -153,6 +136,7 @@ HISTORY = {
         optional="file_path string, modified_at timestamp_ntz, last_change string",
         key=tuple(EMPLOYEE_FACT_KEY),
         partition="month_key",
+        by_key=True,
     ),
     "department_facts": Layout(
         f"""month_key int, kpi_id bigint, department_id bigint, actual {MEASURE}, target {MEASURE},
@@ -160,6 +144,7 @@ HISTORY = {
         optional=f"previous_value {MEASURE}, status_flag string",
         key=tuple(DEPARTMENT_FACT_KEY),
         partition="month_key",
+        by_key=True,
     ),
     "kpi_targets": Layout(
         f"kpi_id bigint, month_key int, department_id bigint, target {MEASURE}, baseline {MEASURE}",
@@ -174,6 +159,7 @@ HISTORY = {
         superseded_by string""",
         key=("delivery_id",),
         partition="month_key",
+        by_key=True,
     ),
     "audit_log": Layout(
         """audit_id bigint, occurred_at timestamp_ntz, user_id string, user_name string,
@@ -201,6 +187,11 @@ JOB_OUTPUTS = {
         record_count bigint, run_id bigint""",
         partition="run_id",
     ),
+    "file_index": Layout(
+        """file_path string, size_bytes bigint, modified_at timestamp_ntz, file_hash string,
+        record_count bigint, records_at bigint, period string, run_id bigint""",
+        partition="run_id",
+    ),
     "unreadable_files": Layout(
         """file_path string, file_hash string, size_bytes bigint, modified_at timestamp_ntz,
         run_id bigint""",
@@ -208,6 +199,22 @@ JOB_OUTPUTS = {
     ),
     "applied_runs": Layout("run_id bigint, months array<int>", key=("run_id", "months")),
     "month_sizes": Layout("month_key int, version string, employee_count bigint"),
+    "series_ends": Layout(
+        f"department_id bigint, kpi_id bigint, last_actual {MEASURE}",
+        key=("department_id", "kpi_id"),
+        by_key=True,
+    ),
+    "figure_changes": Layout(
+        f"""batch_no int, month_key int, kpi_id bigint, department_id bigint, change string,
+        actual {MEASURE}, target {MEASURE}, baseline {MEASURE}, numerator {MEASURE},
+        denominator {MEASURE}, previous_value {MEASURE}, status_flag string, old_actual {MEASURE},
+        old_flag string""",
+        partition="batch_no",
+    ),
+    "quarantine": Layout(
+        "table_name string, rule_name string, offending_row string, run_id bigint",
+        partition="run_id",
+    ),
     "staged_department_records": Layout(
         """file_path string, modified_at timestamp_ntz, line_no int, month_text string,
         kpi_code_text string, department_text string, actual_text string, target_text string,
@@ -241,6 +248,23 @@ JOB_OUTPUTS = {
         partition="month_key",
     ),
     "report_documents": Layout(_DOCUMENT, partition="month_key"),
+    "report_files": Layout(
+        """report_key string, file_format string, volume bigint, file_path string, row_count bigint,
+        size_bytes bigint, lost_characters bigint, month_key int""",
+        partition="month_key",
+    ),
+    "downloads": Layout(
+        """audit_id bigint, user_id string, file_format string, month_key int, department_id bigint,
+        scope_label string, summary_rows bigint, department_rows bigint, green bigint,
+        yellow bigint, red bigint, file_name string, size_bytes bigint, file_path string""",
+        key=("audit_id",),
+        by_key=True,
+    ),
+    "export_log": Layout(
+        """audit_id bigint, action_type string, user_id string, month_key int, scope_label string,
+        row_count bigint, detail string, served_at timestamp_ntz""",
+        key=("audit_id", "action_type"),
+    ),
     "draft_outbox": Layout(
         """subscription_id bigint, email string, scope_label string, total bigint, green bigint,
         yellow bigint, red bigint, has_alert boolean, subject string, body_html string,
@@ -261,20 +285,24 @@ JOB_OUTPUTS = {
         """month_key int, employee_id bigint, kpi_id bigint, department_id bigint,
         completion_status string, stg_id bigint""",
         key=tuple(EMPLOYEE_FACT_KEY),
-        **_month_slices("employee_id"),
+        partition="month_key",
+        by_key=True,
     ),
-    "live_subtotals": Layout(f"{_PROGRESS}, month_slice bigint", partition="month_slice"),
     "live_completion": Layout(
-        f"{_PROGRESS}, completion_pct decimal(5,1)",
+        """month_key int, department_id bigint, employee_count bigint, complete_employees bigint,
+        total_kpis bigint, done bigint, in_progress bigint, not_started bigint,
+        completion_pct decimal(5,1)""",
         key=("month_key", "department_id"),
         partition="month_key",
+        by_key=True,
     ),
     "delivery_states": Layout(
         """month_key int, report_name string, email string, attempts bigint, failures bigint,
         last_delivery_id bigint, last_status string, last_error string, last_sent_at timestamp_ntz,
         delivered boolean""",
         key=("month_key", "report_name", "email"),
-        **_month_slices("email"),
+        partition="month_key",
+        by_key=True,
     ),
     "reset_requests": Layout(
         """audit_id bigint, occurred_at timestamp_ntz, email string, ip string, counted boolean,
@@ -288,6 +316,7 @@ JOB_OUTPUTS = {
         recent_count bigint, month_key int""",
         key=("audit_id", "limit_kind"),
         partition="month_key",
+        by_key=True,
     ),
 }
 

@@ -1,9 +1,9 @@
 """Lookups, deduplication and merges by key, all safe when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -66,16 +66,26 @@ def replace_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> Data
     return absent_from(stored, rows, key).unionByName(rows, allowMissingColumns=True)
 
 
-def merge_latest(
-    stored: DataFrame, rows: DataFrame, key: list[str], order: Sequence[str]
+def unless_stored(
+    rows: DataFrame,
+    stored: DataFrame,
+    key: list[str],
+    compared: Sequence[str],
+    stands: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Upsert ``rows`` into ``stored``, except where the stored row is the later by ``order``.
+    """``rows`` without those whose key has a stored row that ``stands(old, new)`` against them.
 
-    The outcome is the same in whatever order, and however often, batches of rows are merged.
+    ``old`` and ``new`` are structs of the ``compared`` columns. ``rows`` is read twice. Its join
+    to ``stored`` is an inner one, so a small batch is broadcast and ``stored`` is not shuffled.
     """
-    old, new = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("old", "new"))
-    later = F.when(old > new, F.col("old")).otherwise(F.coalesce("new", "old"))
-    return _side_by_side(stored, rows, key).withColumn("row", later).select(*key, "row.*")
+    old, new = (F.struct(*compared).alias(side) for side in ("old", "new"))
+    matched = rows.select(*key, new).join(stored.select(*key, old), key)
+    return rows.join(matched.where(stands(F.col("old"), F.col("new"))), key, "left_anti")
+
+
+def is_same(old: Column, new: Column) -> Column:
+    """Equality that does not become part of a join's key, which would defeat its buckets."""
+    return (old <= new) & (old >= new)
 
 
 def merge_tracking_change(

@@ -13,7 +13,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -120,6 +120,20 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def measured[T](
+    rows: DataFrame, write: Callable[[DataFrame], T], **metrics: Column
+) -> tuple[T, dict[str, Any]]:
+    """What ``write`` returns for ``rows``, and aggregates that its own tasks take on the way."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return write(rows.observe(observation, *named)), observation.get
+
+
+def measured_table(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize_as_table`, with aggregates of the rows that cost no second pass."""
+    return measured(rows, materialize_as_table, **metrics)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few rows given by the caller, such as log entries; absent fields become null."""
     schema = StructType.fromDDL(ddl)

@@ -60,12 +60,27 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
                 yield name
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a ``pattern`` with wildcards stands for, hidden ones included."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
 def folder_version(spark: SparkSession, folder: str) -> str | None:
-    """A text that changes whenever Spark writes to ``folder``, as it never reuses a file name."""
-    if (name := next(names_in(spark, folder), None)) is None:
-        return None
+    """A text that changes whenever Spark writes below ``folder``, as it never reuses a name."""
     file_system, location = _locate(spark, folder)
-    return f"{name} {file_system.getContentSummary(location).getFileCount()}"
+    name = _some_file(file_system, location) if file_system.exists(location) else None
+    return name and f"{name} {file_system.getContentSummary(location).getFileCount()}"
+
+
+def _some_file(file_system, location) -> str | None:
+    entries, folders = file_system.listStatusIterator(location), []
+    while entries.hasNext():
+        if (entry := entries.next()).isDirectory():
+            folders.append(entry.getPath())
+        elif not (name := entry.getPath().getName()).startswith(("_", ".")):
+            return name
+    return next(filter(None, (_some_file(file_system, folder) for folder in folders)), None)
 
 
 def on_executor(path: str) -> tuple[fs.FileSystem, str]:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import LAYOUTS, column_types
+from tallyhouse.sources.changes import with_changes
 from tallyhouse.sources.files import exists, is_folder
 
 
@@ -26,8 +27,9 @@ class Snapshot:
         return exists(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(LAYOUTS[name].columns)
-        return reader.parquet(self.path(name)).selectExpr(*column_types(LAYOUTS[name].columns))
+        layout, path = LAYOUTS[name], self.path(name)
+        rows = self.spark.read.schema(layout.columns).parquet(path)
+        return with_changes(rows.selectExpr(*column_types(layout.columns)), path, layout)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, which goes on as files are added to it."""

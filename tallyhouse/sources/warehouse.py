@@ -5,27 +5,42 @@ overwrite, new files take the place of the old ones only when the whole write ha
 a job may read the table it writes, and a lost executor or failed job leaves the table as it was.
 There are no transactions across tables: every job is safe to repeat instead, and a warehouse
 has one writer at a time.
+
+The large tables also take writes by key (:mod:`tallyhouse.sources.changes`), and the facts can be
+laid out in buckets (:mod:`tallyhouse.sources.buckets`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import JOB_OUTPUTS, LAYOUTS, REGISTRIES, Layout, column_types
 from tallyhouse.operators.keyed import absent_from, lookup, replace_keys
-from tallyhouse.runtime import fresh_folder, literal_rows, materialize, run_together
+from tallyhouse.runtime import fresh_folder, literal_rows, materialize, measured, run_together
+from tallyhouse.sources.buckets import Buckets
+from tallyhouse.sources.changes import HIDDEN_NAME, HIDDEN_VALUE, change_sets, with_changes
 from tallyhouse.sources.files import exists, folder_version, make_folder, names_in
 from tallyhouse.sources.snapshot import Snapshot
 
 # A table that has no partition column is kept in a single partition of this name.
 WHOLE_TABLE = "whole_table"
 
+# The write that gives a partition this many change sets compacts it, so reads never degrade.
+MOST_CHANGE_SETS = 64
+
+
+class Written(NamedTuple):
+    """What a write stored, as counted by its own tasks."""
+
+    rows: int
+    partitions: list[int]
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -89,98 +104,164 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows. Any table but a registry is empty until it is first written."""
         if self.is_stored():
-            return self._scan(F.lit(True))
+            return with_changes(self._scan(F.lit(True)), self.path, self.layout)
         if self._linked:
             return self.conform(self._linked[self.name])
         if self.name in REGISTRIES:
             raise FileNotFoundError(f"the warehouse has no registry at {self.path}")
+        return self.no_rows()
+
+    def no_rows(self) -> DataFrame:
+        """The table's columns without any row."""
         return self.spark.read.schema(self.layout.ddl).parquet().limit(0)
 
     def read_partitions(self, values: Collection[Any]) -> DataFrame:
-        """The current rows of some partitions; the others are not scanned."""
-        if self.is_stored():
-            return self._scan(self._among(values))
-        return self.read().where(self._partition_value().isin(list(values)))
+        """The current rows of some partitions; the others are not scanned.
+
+        If the table has buckets, a join on its key does not shuffle these rows.
+        """
+        wanted = self._partition_value().isin(list(values))
+        if not self.is_stored():
+            return self.read().where(wanted)
+        if buckets := self._buckets():
+            return with_changes(buckets.scan(wanted), self.path, self.layout, values, buckets.count)
+        return with_changes(self._scan(wanted), self.path, self.layout, values)
+
+    def partitions(self) -> list[int]:
+        """The partitions that were ever written or opened. No row is read."""
+        return sorted(int(name.partition("=")[2]) for name in names_in(self.spark, self.path))
 
     def versions(self) -> dict[int, str | None]:
         """For each stored partition, a text that changes with every write to it. No row is read."""
-        values = [int(name.partition("=")[2]) for name in names_in(self.spark, self.path)]
-        return {value: folder_version(self.spark, self._folder_of(value)) for value in values}
+        return {one: folder_version(self.spark, self._folder_of(one)) for one in self.partitions()}
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions, such as months, that ``rows`` belong to."""
         return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the declared columns and types."""
+    def conform(self, rows: DataFrame, *also: str) -> DataFrame:
+        """``rows`` in the declared columns and types, followed by the columns ``also``."""
         left_out = column_types(self.layout.optional).keys() - set(rows.columns)
-        return rows.selectExpr(
-            *[
-                f"CAST({'NULL' if name in left_out else name} AS {kind}) AS {name}"
-                for name, kind in column_types(self.layout.ddl).items()
-            ]
-        )
+        declared = [
+            f"CAST({'NULL' if name in left_out else name} AS {kind}) AS {name}"
+            for name, kind in column_types(self.layout.ddl).items()
+        ]
+        return rows.selectExpr(*declared, *also)
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the table's first rows as they lie, without a shuffle."""
-        self._with_partition(rows).write.partitionBy(self._partition).parquet(self.path)
+    def create(self, rows: DataFrame, buckets: int | None = None) -> Written:
+        """Store the table's first rows: as they lie, or from now on in so many ``buckets``.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without looking at what is stored."""
-        self._write(rows, "append")
+        A bucket is one task's share of a join, so choose about one per 200 MB of a partition.
+        """
+        if self.is_stored():
+            raise FileExistsError(f"the warehouse already holds {self.name}")
+        if buckets is None:
+            return self._counted(self._with_partition(rows), partial(self._save, "append"))
+        Buckets(self.spark, self.path, self.layout, buckets).declare()
+        return self._write(rows, "append")
+
+    def append(self, rows: DataFrame) -> Written:
+        """Add ``rows`` with new keys, without looking at what is stored."""
+        # An earlier change set could hold the removal of one of those keys.
+        if self.layout.by_key and change_sets(self.spark, self.path):
+            return self.write_changes(rows)
+        return self._write(rows, "append")
 
     def append_entries(self, entries: Sequence[Mapping[str, Any]]) -> None:
         """Add a few rows given by the caller, such as log entries, as one file."""
         if entries:
             rows = self._with_partition(literal_rows(self.spark, entries, self.layout.ddl))
-            rows.coalesce(1).write.mode("append").partitionBy(self._partition).parquet(self.path)
+            self._save("append", rows.coalesce(1))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def write_changes(self, rows: DataFrame, removed: Column | bool = False) -> Written:
+        """Store ``rows``, each key once, in place of whatever had their keys; nothing is read.
+
+        Those that are ``removed`` take their key out of the table. Only these rows are written,
+        however large their partitions are.
+        """
+        if not self.layout.by_key:
+            raise ValueError(f"{self.name} is not written by key")
+        self._check_writable()
+        if not self.partitions():
+            return self._write(rows.where(~F.lit(removed)), "append")
+        pending = change_sets(self.spark, self.path)
+        number = 1 + max((max(sets) for sets in pending.values()), default=0)
+        folders = {HIDDEN_NAME: F.lit(HIDDEN_VALUE), "change_no": F.lit(number)}
+        marked = self._with_partition(rows.withColumn("removed", F.lit(removed)), "removed")
+
+        def save(changes: DataFrame) -> None:
+            self._save("append", changes.withColumns(folders), *folders)
+
+        written = self._counted(self._rebalanced(marked), save)
+        self.compact([one for one, sets in pending.items() if len(sets) + 1 >= MOST_CHANGE_SETS])
+        return written
+
+    def compact(self, partitions: Collection[int] | None = None) -> Written:
+        """Fold the change sets of ``partitions``, or of all, into their files. No row changes."""
+        chosen = set(change_sets(self.spark, self.path) if partitions is None else partitions)
+        if not chosen:
+            return Written(0, [])
+        written = self.replace_partitions(self.read_partitions(chosen))
+        for emptied in chosen.difference(written.partitions):
+            self.clear_partition(emptied)
+        return written
+
+    def replace_partitions(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole content of the partitions they belong to."""
-        self._write(rows, "overwrite")
+        return self._write(rows, "overwrite")
 
-    def replace_partition(self, value: int, rows: DataFrame) -> None:
+    def replace_partition(self, value: int, rows: DataFrame) -> Written:
         """Make ``rows``, which may be none, the content of one partition.
 
         The old rows stay until the new ones are complete.
         """
-        before = folder_version(self.spark, self._folder_of(value))
         content = rows.withColumn(self._partition, F.lit(value))
-        self._write(content, "overwrite", rebalance=False)
+        written = self._write(content, "overwrite", rebalance=False)
         # An overwrite without rows touches no partition.
-        if before and folder_version(self.spark, self._folder_of(value)) == before:
+        if not written.rows:
             self.clear_partition(value)
+        return written
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame) -> Written:
         """Make ``rows``, which may be none, the content of an unpartitioned table."""
-        self.replace_partition(0, rows.hint("rebalance"))
+        return self.replace_partition(0, rows.hint("rebalance"))
+
+    def open_partition(self, value: int) -> None:
+        """Have ``value`` among the :meth:`partitions`, even without rows."""
+        make_folder(self.spark, self._folder_of(value))
 
     def clear_partition(self, value: int) -> None:
         """Leave one partition without rows. The others are not touched."""
         self._check_writable()
         if exists(self.spark, self._folder_of(value)):
-            nothing = self.read().limit(0).drop(self._partition)
-            nothing.write.mode("overwrite").parquet(self._folder_of(value))
+            nothing = self._with_partition(self.no_rows()).write.partitionBy(self._partition)
+            nothing.mode("overwrite").parquet(self._folder_of(value))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace or add ``rows`` by key, rewriting only the partitions they belong to.
+        """Replace or add ``rows`` by key, touching only the partitions they belong to.
 
         ``rows`` may be computed from this table. They are returned as they were before the write.
         """
         rows = materialize(rows)
-        if touched := self.partitions_of(rows):
+        if self.layout.by_key:
+            self.write_changes(rows)
+        elif touched := self.partitions_of(rows):
             stored = self.read_partitions(touched)
             self.replace_partitions(replace_keys(stored, self.conform(rows), self.layout.key))
         return rows
 
-    def insert_missing(self, rows: DataFrame) -> None:
+    def insert_missing(self, rows: DataFrame) -> Written:
         """Add the ``rows`` whose key is not stored yet."""
-        self.append(absent_from(rows, self.read(), self.layout.key))
+        return self.append(absent_from(rows, self.read(), self.layout.key))
+
+    def delete(self, matching: DataFrame, partitions: Collection[int] | None = None) -> int:
+        """Delete the rows that equal a row of ``matching`` in its columns; return how many.
 
-    def delete(self, matching: DataFrame) -> int:
-        """Delete the rows that equal a row of ``matching`` in its columns; return how many."""
+        Naming the ``partitions`` that they can lie in spares the others a scan.
+        """
+        stored = self.read() if partitions is None else self.read_partitions(partitions)
         doomed = matching.distinct().withColumn("_doomed", F.lit(True))
-        marked = lookup(self.read(), doomed, matching.columns)
+        marked = lookup(stored, doomed, matching.columns)
         touched = (
             marked.groupBy(self._partition_value().alias("partition"))
             .agg(F.count("_doomed").alias("doomed"), F.count_if(F.isnull("_doomed")).alias("kept"))
@@ -195,19 +276,34 @@ class Table:
         return sum(row.doomed for row in touched)
 
     def _scan(self, wanted: Column) -> DataFrame:
-        stored = self.spark.read.schema(self.layout.stored_ddl).parquet(self.path)
+        stored = self.spark.read.schema(self.layout.ddl).parquet(self.path)
         return stored.where(wanted).selectExpr(*column_types(self.layout.ddl))
 
-    def _write(self, rows: DataFrame, mode: str, rebalance: bool = True) -> None:
+    def _buckets(self) -> Buckets | None:
+        return Buckets.of(self.spark, self.path, self.layout)
+
+    def _write(self, rows: DataFrame, mode: str, rebalance: bool = True) -> Written:
         self._check_writable()
         rows = self._with_partition(rows)
+        if buckets := self._buckets():
+            return self._counted(buckets.arranged(rows), partial(buckets.write, mode=mode))
         if self.layout.clustered_by:
             rows = rows.orderBy(self._partition, *self.layout.clustered_by)
         elif rebalance:
-            # Gathers a small partition into one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *filter(None, [self.layout.partition]))
+            rows = self._rebalanced(rows)
+        return self._counted(rows, partial(self._save, mode))
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Gathers a small partition into one file and spreads a large one over many tasks."""
+        return rows.hint("rebalance", *filter(None, [self.layout.partition]))
+
+    def _save(self, mode: str, rows: DataFrame, *subfolders: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._partition).parquet(self.path)
+        writer.partitionBy(self._partition, *subfolders).parquet(self.path)
+
+    def _counted(self, rows: DataFrame, save: Callable[[DataFrame], None]) -> Written:
+        _, seen = measured(rows, save, count=F.count("*"), values=F.collect_set(self._partition))
+        return Written(seen["count"], sorted(seen["values"]))
 
     def _check_writable(self) -> None:
         if self._linked and not self.is_stored():
@@ -216,11 +312,8 @@ class Table:
     def _folder_of(self, value: int) -> str:
         return f"{self.path}/{self._partition}={int(value)}"
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return self.conform(rows).withColumn(self._partition, self._partition_value())
+    def _with_partition(self, rows: DataFrame, *also: str) -> DataFrame:
+        return self.conform(rows, *also).withColumn(self._partition, self._partition_value())
 
     def _partition_value(self) -> Column:
-        return F.expr(self.layout.partition_from or self.layout.partition or "0")
-
-    def _among(self, values: Collection[Any]) -> Column:
-        return F.expr(self.layout.partition or "0").isin(list(values))
+        return F.expr(self.layout.partition or "0")

@@ -1,18 +1,18 @@
 """Keeping each department's monthly completion current while records stream in."""
 
+import operator
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.measures import completion_percent
 from tallyhouse.jobs.backfill import classify
-from tallyhouse.model import EMPLOYEE_FACT_KEY, MONTH_SLICES
+from tallyhouse.model import EMPLOYEE_FACT_KEY
 from tallyhouse.operators import records
-from tallyhouse.operators.keyed import merge_latest
-from tallyhouse.operators.monitoring import STATUS_COUNTS, department_progress, employee_progress
-from tallyhouse.runtime import materialize
+from tallyhouse.operators.keyed import lookup, replace_keys, unless_stored
+from tallyhouse.operators.monitoring import department_progress, employee_progress
+from tallyhouse.runtime import materialize_as_table, measured_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import start_stream
 
@@ -29,28 +29,25 @@ def start_completion_stream(
 
 
 def apply_records(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Merge a batch by highest ``stg_id``, and recount the slices of months that it touches.
+    """Merge a batch by highest ``stg_id``, and recount the departments whose facts it changes.
 
-    An employee's month lies in one slice, so a department's figures are the sums of its subtotals.
+    Only those statuses and departments are written. The statuses go last, so a batch that is
+    stopped in between finds the same changes again, and one that is repeated finds none.
     """
-    statuses, subtotals = warehouse.table("live_statuses"), warehouse.table("live_subtotals")
-    arrived = materialize(statuses.conform(records.latest_statuses(classify(warehouse, batch))))
-    slices = statuses.partitions_of(arrived)
-    if not slices:
-        return
-    stored = statuses.read_partitions(slices)
-    merged = merge_latest(stored, arrived, EMPLOYEE_FACT_KEY, records.STAGING_ORDER)
-    statuses.replace_partitions(merged)
-    progress = employee_progress(statuses.read_partitions(slices))
-    month_slice = F.expr(statuses.layout.partition_from).alias("month_slice")
-    subtotals.replace_partitions(department_progress(progress, month_slice))
-
-    months = {one // MONTH_SLICES for one in slices}
-    all_slices = [month * MONTH_SLICES + part for month in months for part in range(MONTH_SLICES)]
-    sums = [
-        F.sum(name).alias(name) for name in ["employee_count", "complete_employees", *STATUS_COUNTS]
-    ]
-    totals = subtotals.read_partitions(all_slices).groupBy("month_key", "department_id").agg(*sums)
-    warehouse.table("live_completion").replace_partitions(
-        totals.withColumn("completion_pct", completion_percent("done", "total_kpis"))
+    statuses, group = warehouse.table("live_statuses"), ["month_key", "department_id"]
+    latest = statuses.conform(records.latest_statuses(classify(warehouse, batch)))
+    arrived, found = measured_table(latest, months=F.collect_set("month_key"))
+    stored = statuses.read_partitions(found["months"])
+    if statuses.is_stored():
+        arrived = materialize_as_table(
+            unless_stored(arrived, stored, EMPLOYEE_FACT_KEY, records.STAGING_ORDER, operator.ge)
+        )
+    replaced = stored.join(arrived, EMPLOYEE_FACT_KEY, "left_semi")
+    touched = arrived.unionByName(replaced).select(*group).distinct()
+    current = replace_keys(lookup(stored, touched, group, "left_semi"), arrived, EMPLOYEE_FACT_KEY)
+    totals = touched.join(department_progress(employee_progress(current)), group, "left")
+    warehouse.table("live_completion").write_changes(
+        totals.withColumn("completion_pct", F.col("kpi_completion_pct")),
+        removed=F.isnull("total_kpis"),
     )
+    statuses.write_changes(arrived)

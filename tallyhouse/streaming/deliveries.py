@@ -17,10 +17,10 @@ def start_delivery_state_stream(
 ) -> StreamingQuery:
     """Maintain ``delivery_states`` from a stream of delivery log rows.
 
-    Spark's state store keeps the running aggregates and emits the totals that changed. Writing
-    totals rather than increments is what makes a repeated batch harmless. A row may come however
-    late, so no state ever expires, and it is kept in RocksDB and off the heap in every session.
+    Spark's state store keeps the running aggregates and emits the totals that changed, and only
+    those are written. Totals rather than increments make a repeated batch harmless. A row may come
+    however late, so no state ever expires, and it is kept in RocksDB and off the heap.
     """
-    upsert = warehouse.table("delivery_states").upsert
+    write = warehouse.table("delivery_states").write_changes
     with temporary_setting(warehouse.spark, _STATE_STORE_SETTING, _ROCKSDB):
-        return start_stream(delivery_states(attempts), warehouse, "delivery_states", upsert, every)
+        return start_stream(delivery_states(attempts), warehouse, "delivery_states", write, every)

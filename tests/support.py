@@ -129,6 +129,11 @@ def warehouse_of(spark: SparkSession, folder: Path, **tables: Rows) -> Warehouse
     return warehouse
 
 
+def data_files(warehouse: Warehouse, table: str) -> set[Path]:
+    """All files that hold rows or changes of a stored table."""
+    return set(Path(warehouse.table(table).path).rglob("part-*.parquet"))
+
+
 def feed_record(code: str, metric: str, actual: Any, **others: Any) -> dict[str, Any]:
     return {"employeeCode": code, "metricCode": metric, "target": 10, "actual": actual} | others
 

@@ -3,15 +3,15 @@
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.model import MONTH_SLICES
 from tallyhouse.plans import streams_sql
 from tallyhouse.sources.inbox import FolderInbox
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Table, Warehouse
-from tallyhouse.streaming.completion import start_completion_stream
+from tallyhouse.streaming.completion import apply_records, start_completion_stream
 from tallyhouse.streaming.deliveries import start_delivery_state_stream
 from tallyhouse.streaming.feed import start_feed_stream
 from tallyhouse.streaming.limits import start_request_limit_stream
@@ -40,14 +40,15 @@ STREAMS = {
 
 def stop_after_writing(patch: pytest.MonkeyPatch, name: str) -> None:
     """Let a batch write its table and then fail, so that Spark hands the batch over again."""
-    write = Table.replace_partitions
+    write = Table.write_changes
 
-    def write_and_fail(table, rows):
-        write(table, rows)
+    def write_and_fail(table, *rows, **options):
+        written = write(table, *rows, **options)
         if table.name == name:
             raise InterruptedError(name)
+        return written
 
-    patch.setattr(Table, "replace_partitions", write_and_fail)
+    patch.setattr(Table, "write_changes", write_and_fail)
 
 
 @pytest.mark.parametrize("start", STREAMS, ids=lambda start: start.__name__)
@@ -74,7 +75,7 @@ def test_shuffled_arrivals_with_a_repeated_batch(spark, awkward, tmp_path, monke
     ("start", "table"),
     [(start_completion_stream, "live_statuses"), (start_delivery_state_stream, "delivery_states")],
 )
-def test_one_more_row_rewrites_one_slice_of_its_month(spark, tmp_path, start, table):
+def test_one_more_row_is_all_that_its_batch_writes(spark, tmp_path, start, table):
     source = STREAMS[start][0]
     rows = [
         support.delivery(
@@ -86,12 +87,23 @@ def test_one_more_row_rewrites_one_slice_of_its_month(spark, tmp_path, start, ta
     warehouse, arrivals = support.warehouse_of(
         spark, tmp_path, employees=staff
     ), Snapshot(spark, str(tmp_path))
-    versions = []
+    files = []
     for wave, arrived in enumerate([rows[1:], rows[:1]]):
         support.write_rows(Path(arrivals.path(source), f"{wave}.parquet"), source, arrived)
         start(warehouse, arrivals.stream(source)).awaitTermination()
-        versions.append(set(warehouse.table(table).versions().items()))
-    assert len(versions[1]) == MONTH_SLICES and len(versions[1] - versions[0]) == 1
+        files.append(support.data_files(warehouse, table))
+    assert files[0] < files[1]
+    assert [pq.read_metadata(file).num_rows for file in files[1] - files[0]] == [1]
+
+
+def test_a_transfer_moves_a_corrected_fact_out_of_its_old_department(spark, tmp_path):
+    warehouse = support.warehouse_of(spark, tmp_path)
+    for stg_id, department_id in (1, 2), (2, 1):
+        moved = support.frame(spark, "employees", [support.employee(3, department_id)])
+        warehouse.table("employees").upsert(moved)
+        record = support.staged_record(stg_id, 1, 202608, 3, "10")
+        apply_records(warehouse, support.frame(spark, "employee_feed", [record]))
+        assert values(warehouse["live_completion"], "department_id", "done") == [(department_id, 1)]
 
 
 def test_the_feed_stream_restates_by_key_and_resumes(spark, tmp_path, monkeypatch):
