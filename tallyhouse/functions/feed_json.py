@@ -1,86 +1,243 @@
-"""Reading one feed file, with every value as the text that was written.
+"""Reading a feed file of any size, with every value as the text that was written.
 
 Spark's JSON reader would turn ``12345678.90`` into ``1.23456789E7``, respell nested values and
-overlook whatever follows the document. Python's keeps numbers as text and is strict.
+overlook whatever follows the document. Here a file is read in chunks, twice: :func:`outline` checks
+all of it and finds its records, and :func:`record_batches` then gives those. So an unreadable file
+gives no record, and memory holds one chunk and one value, however long or deep the file is.
+
+Runs of flat records go through Python's own decoder. Everything else is walked token by token.
 """
 
+import codecs
 import json
-import json.scanner
-from collections.abc import Callable, Sequence
-from typing import Any
+import re
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import suppress
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 
+CHUNK_BYTES = 1 << 20
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
+# Gives at most so many further bytes of a file, and none at its end.
+Read = Callable[[int], bytes]
 
-_AS_WRITTEN = {"parse_int": str, "parse_float": str, "parse_constant": _refuse}
+_ARRAY_NAMES = ("records", "metrics")
+_CLOSERS = {"{": "}", "[": "]"}
 
+_SPACE = r"[ \t\n\r]*+"
+_OPEN_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+_TOKEN = re.compile(
+    rf'{_SPACE}()(?:({_OPEN_STRING}"|{_NUMBER}|true|false|null|[\[\]{{}},:]|\Z)|{_OPEN_STRING}|)'
+)
+_NEXT_RECORD = re.compile(rf"{_SPACE},{_SPACE}\{{")
 
-class _Object(dict):
-    text: str
+# This near to the end of a chunk, a token may be cut off: an escape has six characters.
+_LOOKAHEAD = 6
 
 
-class _Array(list):
-    text: str
+def _refuse(what: str) -> None:
+    raise ValueError(f"{what[:20]!r} is out of place in JSON")
 
 
-def read_records(content: bytes, members: Sequence[str]) -> list[pa.Array] | None:
-    """One array of texts for the records' period and for each of ``members``; None if unreadable.
+_AS_WRITTEN = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
 
-    A file is readable if it is one JSON object whose ``records`` or, failing that, ``metrics`` is
-    an array of objects. A record's own period, which is how late values arrive, beats the file's.
-    """
-    text, names = content.decode("utf-8-sig", "replace"), ["period", *members]
-    layout = pa.struct([(name, pa.string()) for name in names])
-    try:
-        rows = _rows(json.loads(text, **_AS_WRITTEN))
-        try:
-            table = pa.array(rows, layout)
-        except (pa.ArrowTypeError, UnicodeEncodeError):
-            rows = _rows(_decode_keeping_texts(text))
-            table = pa.array(
-                [{name: _text(row.get(name)) for name in names} for row in rows], layout
-            )
-    except (ValueError, RecursionError):
-        return None
-    periods, *values = table[1:].flatten()
-    return [periods.fill_null(table[0]["period"]), *values]
 
+class Outline(NamedTuple):
+    """A file's number of records, the character at which they start, and its own period."""
 
-def _rows(document: Any) -> list[dict]:
-    """The file's period as a row of its own, followed by the records."""
-    for array in map(document.get, ["records", "metrics"]) if isinstance(document, dict) else []:
-        if isinstance(array, list) and all(isinstance(record, dict) for record in array):
-            return [{"period": document.get("period")}, *array]
-    raise ValueError("the document has no array of records")
+    record_count: int
+    records_at: int
+    period: str | None
 
 
-def _decode_keeping_texts(text: str) -> Any:
-    """The slower way, for values that are not plain text: objects and arrays remember theirs."""
+def outline(read: Read) -> Outline | None:
+    """What a file holds, or None if it is unreadable.
 
-    def remembering(parse: Callable, kind: type) -> Callable:
-        def parsed(place: tuple[str, int], *others: Any) -> tuple[Any, int]:
-            items, end = parse(place, *others)
-            value = kind(items)
-            value.text = text[place[1] - 1 : end]
-            return value, end
+    A file is readable if it is one JSON object whose ``records`` or, failing that, ``metrics`` is
+    an array of objects.
+    """
+    scanner, period, arrays = _Scanner(read), None, {}
+    try:
+        scanner.expect("{")
+        for name, token in scanner.members():
+            arrays.pop(name, None)
+            if name == "period":
+                period = scanner.text_of(token)
+            elif name in _ARRAY_NAMES and token == "[":
+                start = scanner.place
+                with suppress(_MixedArray):
+                    arrays[name] = sum(scanner.records((), len)), start
+            else:
+                scanner.skip(token)
+        scanner.expect("")
+    except ValueError:
+        return None
+    return next((Outline(*arrays[name], period) for name in _ARRAY_NAMES if name in arrays), None)
 
-        return parsed
 
-    decoder = json.JSONDecoder(**_AS_WRITTEN)
-    decoder.parse_object = remembering(decoder.parse_object, _Object)
-    decoder.parse_array = remembering(decoder.parse_array, _Array)
-    decoder.scan_once = json.scanner.py_make_scanner(decoder)
-    return decoder.decode(text)
+def record_batches(read: Read, found: Outline, members: Sequence[str]) -> Iterator[list[pa.Array]]:
+    """For about a chunk of records at a time, the texts of their period and of each of ``members``.
 
+    A record's own period, which is how late values arrive, beats the file's.
+    """
+    scanner, names = _Scanner(read), ["period", *members]
+    scanner.move_to(found.records_at)
+    as_texts = partial(pa.array, type=pa.struct([(name, pa.string()) for name in names]))
+    for records in scanner.records(names, as_texts):
+        periods, *values = records.flatten()
+        yield [periods.fill_null(pa.scalar(found.period, pa.string())), *values]
+
+
+class _MixedArray(Exception):
+    """An array, now passed, held something other than objects."""
+
+
+class _Scanner:
+    """A window that moves over a file's text. Whatever is not JSON raises ``ValueError``."""
+
+    def __init__(self, read: Read) -> None:
+        self._read, self._decoder = read, codecs.getincrementaldecoder("utf-8-sig")("replace")
+        self._text, self._at, self._dropped, self._ended = "", 0, 0, False
+        self._kept_from: int | None = None
+
+    @property
+    def place(self) -> int:
+        """The number of characters passed."""
+        return self._dropped + self._at
+
+    def move_to(self, place: int) -> None:
+        """Pass everything before ``place`` without looking at it."""
+        while not self._ended and self._dropped + len(self._text) < place:
+            self._at = len(self._text)
+            self._refill()
+        self._at = place - self._dropped
+
+    def token(self) -> str:
+        """The next token; an empty one at the end."""
+        while True:
+            match = _TOKEN.match(self._text, self._at)
+            if self._ended or match.end() + _LOOKAHEAD <= len(self._text):
+                self._at = match.end()
+                return _refuse(self._text[self._at :]) if match[2] is None else match[2]
+            self._at = match.end(1)
+            self._refill()
+
+    def expect(self, wanted: str) -> None:
+        """Pass a token that must be ``wanted``."""
+        if (token := self.token()) != wanted:
+            _refuse(token)
+
+    def members(self) -> Iterator[tuple[str, str]]:
+        """The names in an open object, each with the first token of the value to pass next."""
+        for token in self._elements("}"):
+            yield self._name(token), self.token()
+
+    def records[T](self, names: Collection[str], convert: Callable[[list], T]) -> Iterator[T]:
+        """``convert`` of each batch of the objects in an open array, of which ``names`` count."""
+        for token in self._elements("]"):
+            if token != "{":
+                self.skip(token, within="]")
+                raise _MixedArray
+            decoded = self._decoded(convert)
+            yield convert(self._walked(names)) if decoded is None else decoded
+
+    def text_of(self, token: str) -> str | None:
+        """Pass the value that starts with ``token``. Anything but a string is given as written."""
+        if token not in _CLOSERS:
+            return _scalar(token)
+        self._kept_from = start = self.place - 1
+        self.skip(token)
+        self._kept_from = None
+        return self._text[start - self._dropped : self._at]
+
+    def skip(self, token: str, within: str = "") -> None:
+        """Pass the value that starts with ``token``, and the rest of what it lies ``within``."""
+        closers = list(within)
+        while True:
+            if token in _CLOSERS:
+                closers.append(_CLOSERS[token])
+                token = self._first_element(closers[-1])
+            else:
+                _scalar(token)
+                token = self._next_element(closers[-1]) if closers else None
+            while token is None:
+                del closers[-1:]
+                if not closers:
+                    return
+                token = self._next_element(closers[-1])
+            if closers[-1] == "}":
+                self._name(token)
+                token = self.token()
+
+    def _refill(self) -> None:
+        start = self._at if self._kept_from is None else self._kept_from - self._dropped
+        # Doubling what is kept makes the time for a very long value linear.
+        data = self._read(max(CHUNK_BYTES, len(self._text) - start))
+        self._ended = not data
+        self._text = self._text[start:] + self._decoder.decode(data, self._ended)
+        self._at, self._dropped = self._at - start, self._dropped + start
+
+    def _first_element(self, closer: str) -> str | None:
+        return None if (token := self.token()) == closer else token
+
+    def _next_element(self, closer: str) -> str | None:
+        if (token := self.token()) == closer:
+            return None
+        return self.token() if token == "," else _refuse(token)
+
+    def _elements(self, closer: str) -> Iterator[str]:
+        token = self._first_element(closer)
+        while token is not None:
+            yield token
+            token = self._next_element(closer)
+
+    def _name(self, token: str) -> str:
+        self.expect(":")
+        return _scalar(token) if token.startswith('"') else _refuse(token)
+
+    def _decoded[T](self, convert: Callable[[list], T]) -> T | None:
+        """The records up to one of the window's last braces, if they are complete and flat."""
+        self._at -= 1
+        if not self._ended and len(self._text) - self._at < CHUNK_BYTES // 2:
+            self._refill()
+        cut = len(self._text)
+        for _ in range(3):
+            cut = max(self._text.rfind("}", self._at, cut), self._at)
+            try:
+                rows, end = _AS_WRITTEN.raw_decode(f"[{self._text[self._at : cut + 1]}]")
+                if set(map(type, rows)) != {dict}:
+                    break
+                converted = convert(rows)
+            except json.JSONDecodeError:
+                continue
+            except (ValueError, RecursionError, pa.ArrowTypeError):
+                break
+            self._at += end - 2
+            return converted
+        self._at += 1
+        return None
 
-def _text(value: Any) -> str | None:
+    def _walked(self, names: Collection[str]) -> list[dict[str, str | None]]:
+        rows, end = [], self.place + CHUNK_BYTES
+        while True:
+            rows.append(row := {})
+            for name, token in self.members():
+                if name in names:
+                    row[name] = self.text_of(token)
+                else:
+                    self.skip(token)
+            if self.place >= end or not (more := _NEXT_RECORD.match(self._text, self._at)):
+                return rows
+            self._at = more.end()
+
+
+def _scalar(token: str) -> str | None:
     """Half of an escaped surrogate pair has no UTF-8 form, and becomes a question mark."""
-    if isinstance(value, _Object | _Array):
-        return value.text
-    if isinstance(value, bool):
-        return json.dumps(value)
-    return value and value.encode(errors="replace").decode()
+    if token.startswith('"'):
+        return json.loads(token).encode(errors="replace").decode() if "\\" in token else token[1:-1]
+    if token in ("", "]", "}", ",", ":"):
+        _refuse(token)
+    return None if token == "null" else token

@@ -1,20 +1,23 @@
 """Loading feed files: inbox to staging, to facts and rejects, and last into the ledger.
 
-A content counts as loaded only once it is in the ledger, so the files of a run that stops halfway
-are simply loaded again by the next one.
+A poll lists the inbox and opens only the files whose path, size or time the ``file_index`` does not
+know. Index and ledger count only for runs that succeeded, so the files of a run that stops halfway
+are found and loaded again by a later one. Until then, the stopped run keeps what it staged.
 """
 
+import operator
 from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import wall_clock
 from tallyhouse.jobs.backfill import classify
-from tallyhouse.jobs.rollups import rebuild_rollup, store_department_facts
+from tallyhouse.jobs.rollups import merge_figures, rebuild_rollup
 from tallyhouse.jobs.runs import Run, logged_run, utc_now
 from tallyhouse.jobs.targets import upsert_targets
 from tallyhouse.model import EMPLOYEE_FACT_KEY
@@ -26,14 +29,15 @@ from tallyhouse.operators.documents import (
     DEPARTMENT_FEED,
     EMPLOYEE_FEED,
     LOADED,
+    UNCHANGED,
     UNREADABLE,
     Feed,
 )
-from tallyhouse.operators.keyed import merge_latest
+from tallyhouse.operators.keyed import unless_stored
 from tallyhouse.operators.ordering import next_id
 from tallyhouse.operators.resolving import departments_with_aliases
 from tallyhouse.operators.targets import with_effective_targets
-from tallyhouse.runtime import materialize, materialize_as_table, run_together
+from tallyhouse.runtime import materialize, measured_table, run_together
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -50,13 +54,14 @@ class LoadOptions:
         month: Read only files with this yyyyMM in their name.
         strict: Fail on an unreadable file before any data is written, rather than report it.
         require_files: Fail on an inbox without files, which usually means a broken delivery.
-        reload: Load files even if the ledger knows their content, as after a purge.
+        reload: Open and load files even if they are known, as after a purge.
         by_key: Merge employee records by key, the latest file winning. By default a run replaces
             every month that it has an accepted record for, the last file name winning.
         roll_up: The months whose department figures an employee load rebuilds: the ``"loaded"``
             ones or, whether or not there are new files, some others or ``"all"``.
         triggered_by: Who asked, for the run log.
         on_step: Called with the name of each finished step.
+        before_roll_up: Called before the department figures change; raising holds them back.
     """
 
     month: int | None = None
@@ -67,6 +72,7 @@ class LoadOptions:
     roll_up: Literal["loaded", "all"] | Collection[int] = "loaded"
     triggered_by: str | None = None
     on_step: Callable[[str], None] | None = None
+    before_roll_up: Callable[[], None] | None = None
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -74,7 +80,7 @@ DEFAULT_OPTIONS = LoadOptions()
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: its counts as logged, and every file seen with its ``outcome``."""
+    """A finished load: its counts as logged, and every file with its ``state`` and ``outcome``."""
 
     run_id: int
     counts: dict[str, int]
@@ -91,16 +97,18 @@ def load_employee_feed(
 def load_employee_files(warehouse: Warehouse, found: DataFrame, options: LoadOptions) -> Load:
     """:func:`load_employee_feed` for files that are already at hand, such as a stream's batch."""
     with _logged(warehouse, EMPLOYEE_FEED.job_name, options) as run:
-        parsed, files = _inspect(run, found, EMPLOYEE_FEED, options)
-        months = []
+        files, months = _inspect(run, found, options), []
         if _has_work(run):
-            staged = _stage(run, parsed, files, EMPLOYEE_FEED, options)
-            months = _apply_employee_records(run, staged, options)
+            _stage(run, found, files, EMPLOYEE_FEED, options)
+            months = _apply_employee_records(run, options)
         rolled_up = months if options.roll_up == "loaded" else options.roll_up
         if rolled_up:
-            with run.step("rollup"):
-                rebuild_rollup(warehouse, None if rolled_up == "all" else rolled_up)
+            if options.before_roll_up:
+                options.before_roll_up()
+            with run.step("rollup") as step:
+                step |= rebuild_rollup(warehouse, None if rolled_up == "all" else rolled_up)
         if _has_work(run):
+            _take_over(run, files, EMPLOYEE_FEED)
             _enter_in_ledger(run, files)
     return Load(run.run_id, run.counts, files)
 
@@ -111,10 +119,11 @@ def load_department_feed(
     """Load new department files into department facts and targets, replacing whole months."""
     found = inbox.files(DEPARTMENT_FEED.name, options.month)
     with _logged(warehouse, DEPARTMENT_FEED.job_name, options) as run:
-        parsed, files = _inspect(run, found, DEPARTMENT_FEED, options)
+        files = _inspect(run, found, options)
         if _has_work(run):
-            _stage(run, parsed, files, DEPARTMENT_FEED, options)
-            _apply_department_records(run, run.run_id)
+            _stage(run, found, files, DEPARTMENT_FEED, options)
+            _apply_department_records(run, run.run_id, run.counts["rows_read"])
+            _take_over(run, files, DEPARTMENT_FEED)
             _enter_in_ledger(run, files)
     return Load(run.run_id, run.counts, files)
 
@@ -125,8 +134,9 @@ def reprocess_department_run(warehouse: Warehouse, staged_run: int) -> dict[str,
     No file is read. All of the run's records compete afresh and replace their months, whatever
     later runs put there. The facts keep its id; what is still rejected is logged under a new run.
     """
+    staged = warehouse.table(DEPARTMENT_FEED.staging_table).read_partitions([staged_run])
     with logged_run(warehouse, "reprocess_department_run") as run:
-        _apply_department_records(run, staged_run)
+        _apply_department_records(run, staged_run, staged.count())
     return run.counts
 
 
@@ -134,9 +144,10 @@ def stage_feed(
     warehouse: Warehouse, inbox: Inbox, feed: Feed, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Load:
     """Only stage the new files' records, for inspection. A later load still finds them new."""
+    found = inbox.files(feed.name, options.month)
     with _logged(warehouse, f"stage_{feed.name}_feed", options) as run:
-        parsed, files = _inspect(run, inbox.files(feed.name, options.month), feed, options)
-        _stage(run, parsed, files, feed, options)
+        files = _inspect(run, found, options)
+        _stage(run, found, files, feed, options)
     return Load(run.run_id, run.counts, files)
 
 
@@ -145,11 +156,29 @@ def register_files(
 ) -> Load:
     """Only enter the whole inbox's new files in the ledger, as when their data was imported."""
     with _logged(warehouse, "register_files", options) as run:
-        _, files = _inspect(run, inbox.files("", options.month), documents.ANY_FEED, options)
+        files = _inspect(run, inbox.files("", options.month), options)
         _enter_in_ledger(run, files)
     return Load(run.run_id, run.counts, files)
 
 
+def file_report(warehouse: Warehouse, load: Load) -> DataFrame:
+    """Every file that an employee load saw: its state, what became of it, and the rows it staged.
+
+    A file that was neither opened nor loaded has no outcome.
+    """
+    staged = warehouse.table(EMPLOYEE_FEED.staging_table).read_partitions([load.run_id])
+    counts = staged.groupBy(F.col("source_name").alias("file_path")).count()
+    return load.files.join(counts, "file_path", "left").select(
+        *("file_path", "state", "size_bytes", "file_hash"),
+        F.when(_is_news(), F.col("outcome")).alias("outcome"),
+        F.zeroifnull("count").alias("staged_rows"),
+    )
+
+
+def _is_news() -> Column:
+    return (F.col("state") != UNCHANGED) | (F.col("outcome") == LOADED)
+
+
 def _logged(
     warehouse: Warehouse, job_name: str, options: LoadOptions
 ) -> AbstractContextManager[Run]:
@@ -157,114 +186,142 @@ def _logged(
 
 
 def _has_work(run: Run) -> bool:
-    """A repeated attempt goes through every step, to overwrite what the earlier one left."""
-    return run.counts["files_loaded"] > 0 or run.attempt > 1
+    return run.counts["files_loaded"] > 0
 
 
 def _file_order(options: LoadOptions) -> tuple[str, ...]:
     return BY_ARRIVAL if options.by_key else BY_NAME
 
 
-def _inspect(
-    run: Run, found: DataFrame, feed: Feed, options: LoadOptions
-) -> tuple[DataFrame, DataFrame]:
-    """Fingerprint every file and parse the unknown ones; return their records and all outcomes."""
-    with run.step("inspect"):
-        ledger = run.warehouse["file_ledger"].where(F.col("run_id") != run.run_id)
-        ledger = ledger.limit(0) if options.reload else ledger
-        checked = materialize(documents.check_ledger(found, ledger))
-        unknown = checked.where("NOT known")
-        worth_parsing = F.lit(False) if unknown.isEmpty() else documents.maybe_among(unknown)
-        parsed = materialize_as_table(documents.file_records(found.where(worth_parsing), feed))
-        files = materialize(documents.triage_files(checked, parsed, _file_order(options)))
-        run.counts |= documents.count_outcomes(files).first().asDict()
-        run.counts |= {"rows_rejected": 0, "rows_written": 0}
-
-        if options.require_files and not any(run.counts.values()):
+def _inspect(run: Run, found: DataFrame, options: LoadOptions) -> DataFrame:
+    """Survey the new and changed files, and return all with their state and outcome."""
+    with run.step("inspect") as step:
+        index, ledger = map(run.of_successful_runs, ["file_index", "file_ledger"])
+        if options.reload:
+            index, ledger = index.limit(0), ledger.limit(0)
+        surveyed = materialize(documents.survey_changed_files(found, index))
+        is_news, is_unreadable = _is_news(), F.col("outcome") == UNREADABLE
+        files, counts = measured_table(
+            documents.triage_files(surveyed, ledger, _file_order(options)),
+            **documents.outcome_counts(),
+            seen=F.count("*"),
+            news=F.count_if(is_news),
+            bad_news=F.count_if(is_news & is_unreadable),
+        )
+        seen, news, bad_news = map(counts.pop, ["seen", "news", "bad_news"])
+        run.counts |= counts | {"rows_rejected": 0, "rows_written": 0}
+        step |= {"rows_read": seen, "rows_written": 0}
+
+        if options.require_files and not seen:
             raise LoadError("the inbox holds no feed files")
-        if run.counts["files_unreadable"]:
-            unreadable = files.where(F.col("outcome") == UNREADABLE)
-            if options.strict:
-                example = unreadable.agg(F.min("file_path")).first()[0]
-                raise LoadError(f"{run.counts['files_unreadable']} unreadable, such as {example}")
-            reported = unreadable.withColumn("run_id", F.lit(run.run_id))
-            run.warehouse.table("unreadable_files").insert_missing(reported)
-    return parsed, files
+        if options.strict and counts["files_unreadable"]:
+            example = files.where(is_unreadable).agg(F.min("file_path")).first()[0]
+            raise LoadError(f"{counts['files_unreadable']} unreadable, such as {example}")
+        if news:
+            writes = [partial(run.store, "file_index", files.where(is_news))]
+            if bad_news:
+                reported = files.where(is_unreadable).withColumn("run_id", F.lit(run.run_id))
+                report = run.warehouse.table("unreadable_files").insert_missing
+                writes.append(partial(report, reported))
+            step["rows_written"] = run_together(run.warehouse.spark, *writes)[0]
+    return files
 
 
 def _loaded(files: DataFrame) -> DataFrame:
     return files.where(F.col("outcome") == LOADED)
 
 
-def _stage(
-    run: Run, parsed: DataFrame, files: DataFrame, feed: Feed, options: LoadOptions
-) -> DataFrame:
-    with run.step("stage"):
+def _stage(run: Run, found: DataFrame, files: DataFrame, feed: Feed, options: LoadOptions) -> None:
+    """The records go from the files straight into the staging table."""
+    with run.step("stage") as step:
         if feed is EMPLOYEE_FEED:
-            earlier = run.warehouse[feed.staging_table].where(
-                ~F.col("run_id").eqNullSafe(run.run_id)
-            )
+            first_id = next_id(run.warehouse[feed.staging_table], "stg_id")
             rows = documents.numbered_records(
-                parsed, _loaded(files), _file_order(options), next_id(earlier, "stg_id")
+                found, _loaded(files), feed, _file_order(options), first_id
             ).withColumns({"source_name": F.col("file_path"), "loaded_at": wall_clock(utc_now())})
         else:
-            rows = documents.records_of(parsed, _loaded(files).select("file_path"))
-        return run.store(feed.staging_table, rows)
+            rows = documents.records_of(found, _loaded(files), feed)
+        step["rows_read"] = run.counts["rows_read"]
+        step["rows_written"] = run.store(feed.staging_table, rows)
+
+
+def _take_over(run: Run, files: DataFrame, feed: Feed) -> None:
+    """Withdraw what unsuccessful runs stored of the contents that this run has now loaded."""
+    if not run.unsuccessful:
+        return
+    theirs = run.warehouse.table("file_index").read_partitions(run.unsuccessful)
+    repeated, found = measured_table(
+        theirs.join(_loaded(files), "file_hash", "left_semi").select("run_id", "file_path"),
+        files=F.count("*"),
+        runs=F.collect_set("run_id"),
+    )
+    if found["files"]:
+        staged = repeated.toDF("run_id", "source_name") if feed is EMPLOYEE_FEED else repeated
+        matching = {feed.staging_table: staged, "reject_log": repeated, "file_ledger": repeated}
+        deletions = [
+            partial(run.warehouse.table(name).delete, rows, found["runs"])
+            for name, rows in matching.items()
+        ]
+        with run.step("take over") as step:
+            step["rows_read"] = found["files"]
+            step["rows_written"] = sum(run_together(run.warehouse.spark, *deletions))
 
 
 def _enter_in_ledger(run: Run, files: DataFrame) -> None:
-    with run.step("ledger"):
-        run.store("file_ledger", _loaded(files))
-
+    with run.step("ledger") as step:
+        step["rows_read"] = run.counts["files_loaded"]
+        step["rows_written"] = run.store("file_ledger", _loaded(files))
 
-def _split(run: Run, rejects: DataFrame, winners: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Store the rejects and count both sides; return the winners and their months."""
 
-    def count_rejects() -> int:
-        return run.store("reject_log", rejects).count()
+def _validate(run: Run, rejects: DataFrame, staged_rows: int) -> int:
+    """Store the ``rejects``, and return the number of accepted records."""
+    with run.step("validate") as step:
+        rejected = run.counts["rows_rejected"] = run.store("reject_log", rejects)
+        step |= {"rows_read": staged_rows, "rows_rejected": rejected, "rows_written": rejected}
+    return staged_rows - rejected
 
-    def count_winners() -> tuple[DataFrame, dict[int, int]]:
-        kept = materialize(winners)
-        return kept, dict(kept.groupBy("month_key").count().collect())
 
-    rejected, (kept, months) = run_together(run.warehouse.spark, count_rejects, count_winners)
-    run.counts |= {"rows_rejected": rejected, "rows_written": sum(months.values())}
-    return kept, sorted(months)
+def _with_months(winners: DataFrame) -> tuple[DataFrame, int, list[int]]:
+    stored, found = measured_table(winners, count=F.count("*"), months=F.collect_set("month_key"))
+    return stored, found["count"], sorted(found["months"])
 
 
-def _apply_employee_records(run: Run, staged: DataFrame, options: LoadOptions) -> list[int]:
-    """Store the rejects and facts of the run's own records, and return the months they change."""
-    warehouse = run.warehouse
-    with run.step("validate"):
-        classified = classify(warehouse, staged.withColumnRenamed("source_name", "file_path"))
+def _apply_employee_records(run: Run, options: LoadOptions) -> list[int]:
+    """Store the rejects and facts of the run's own records, and return the months they are for."""
+    warehouse, facts = run.warehouse, run.warehouse.table("employee_facts")
+    staged = warehouse.table(EMPLOYEE_FEED.staging_table).read_partitions([run.run_id])
+    classified = classify(warehouse, staged.withColumnRenamed("source_name", "file_path"))
+    accepted = _validate(run, records.rejected(classified), run.counts["rows_read"])
+    with run.step("facts") as step:
         winners = records.employee_winners(classified, carried=[*BY_ARRIVAL, "run_id"])
-        winners, months = _split(run, records.rejected(classified), winners)
-    with run.step("facts"):
-        facts = warehouse.table("employee_facts")
         if options.by_key:
+            winners, count, months = _with_months(winners)
             # Stored facts remember their file, so the outcome is the same in any order of loading.
             stored = facts.read_partitions(months)
-            winners = merge_latest(stored, facts.conform(winners), EMPLOYEE_FACT_KEY, BY_ARRIVAL)
-        facts.replace_partitions(winners)
+            latest = unless_stored(winners, stored, EMPLOYEE_FACT_KEY, BY_ARRIVAL, operator.gt)
+            written = facts.write_changes(latest)
+        else:
+            count, months = written = facts.replace_partitions(winners)
+        run.counts["rows_written"] = count
+        step |= {"rows_read": accepted, "rows_written": written.rows}
         warehouse.table("applied_runs").append_entries([{"run_id": run.run_id, "months": months}])
     return months
 
 
-def _apply_department_records(run: Run, staged_run: int) -> None:
+def _apply_department_records(run: Run, staged_run: int, staged_rows: int) -> None:
     warehouse = run.warehouse
-    with run.step("validate"):
-        classified = records.classify_department_records(
-            warehouse.table(DEPARTMENT_FEED.staging_table).read_partitions([staged_run]),
-            departments_with_aliases(warehouse),
-            warehouse["kpi_definitions"],
-            calendar_span(warehouse),
-        )
-        rejects = records.rejected(classified, records.DEPARTMENT_PAYLOAD)
-        winners, months = _split(run, rejects, records.department_winners(classified))
-    with run.step("targets"):
-        upsert_targets(warehouse, winners)
-    with run.step("facts"):
+    classified = records.classify_department_records(
+        warehouse.table(DEPARTMENT_FEED.staging_table).read_partitions([staged_run]),
+        departments_with_aliases(warehouse),
+        warehouse["kpi_definitions"],
+        calendar_span(warehouse),
+    )
+    accepted = _validate(run, records.rejected(classified, records.DEPARTMENT_PAYLOAD), staged_rows)
+    with run.step("targets") as step:
+        winners, count, months = _with_months(records.department_winners(classified))
+        step |= {"rows_read": accepted, "rows_written": upsert_targets(warehouse, winners).count()}
+    with run.step("facts") as step:
         facts = with_effective_targets(winners, warehouse["kpi_targets"])
         facts = facts.withColumn("run_id", F.lit(staged_run))
-        untouched = warehouse["department_facts"].where(~F.col("month_key").isin(months))
-        store_department_facts(warehouse, untouched.unionByName(facts, allowMissingColumns=True))
+        step |= merge_figures(warehouse, facts, months, dropped=F.lit(True))
+        run.counts["rows_written"] = count

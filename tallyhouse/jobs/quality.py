@@ -13,6 +13,7 @@ from tallyhouse.operators.documents import DEPARTMENT_FEED, EMPLOYEE_FEED, Feed
 from tallyhouse.operators.keyed import union_all
 from tallyhouse.operators.production import production_rules
 from tallyhouse.operators.resolving import departments_with_aliases
+from tallyhouse.operators.rollup import stale_rollups
 from tallyhouse.runtime import materialize, materialize_as_table
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.warehouse import Warehouse
@@ -49,9 +50,11 @@ def _store_violations(warehouse: Warehouse, table: str, rules: list[Rule]) -> Da
 def demanded_by_files(before: Tables, inbox: Inbox, feed: Feed) -> DataFrame:
     """The row counts that loading a feed's whole inbox into the tables ``before`` must lead to."""
     files = inbox.files(feed.name)
-    originals = documents.first_copies(files)
-    parsed = materialize_as_table(documents.file_records(files, feed).join(originals, "file_path"))
-    staged = parsed.where("line_no > 0")
+    listed = files.drop("content")
+    surveyed = materialize(documents.read_chosen(files, listed, documents.survey_files))
+    triaged = documents.triage_files(surveyed, ledger=surveyed.select("file_hash").limit(0))
+    originals = materialize_as_table(triaged.where(F.col("outcome") == documents.LOADED))
+    staged = documents.records_of(files, originals, feed)
     if feed is EMPLOYEE_FEED:
         classified, key = classify(before, staged), EMPLOYEE_FACT_KEY
     else:
@@ -66,7 +69,7 @@ def demanded_by_files(before: Tables, inbox: Inbox, feed: Feed) -> DataFrame:
         "STAGED_ROWS": classified,
         "REJECTED_ROWS": classified.where("reject_reason IS NOT NULL"),
         "FACT_ROWS": winners.unionByName(kept),
-        "LEDGER_FILES": parsed.where("line_no = 0"),
+        "LEDGER_FILES": originals,
     }
     return materialize(quality.table_counts(demanded))
 
@@ -101,6 +104,41 @@ def trace_facts(warehouse: Warehouse) -> DataFrame:
     return traced(EMPLOYEE_FEED).unionByName(traced(DEPARTMENT_FEED))
 
 
+def load_states(warehouse: Warehouse) -> DataFrame:
+    """Every employee load as logged, with what it left behind or undone. Nothing is written.
+
+    ``fact_rows`` counts the stored facts that carry its id, and ``unstaged_facts`` those of them
+    whose record staging lacks. ``stale_rollups`` counts the department figures that are missing or
+    out of date in the month that it was asked for or, without one, in the months that it loaded.
+    """
+    logged = latest_attempts(warehouse).where(F.col("job_name") == EMPLOYEE_FEED.job_name)
+    own_months = F.when(F.isnull("month_key"), F.col("months")).otherwise(F.array("month_key"))
+    loads = logged.join(warehouse["applied_runs"], "run_id", "left")
+    loads = materialize_as_table(loads.withColumn("months", own_months))
+    covered = loads.select("run_id", F.explode("months").alias("month_key"))
+
+    origin = ["run_id", *EMPLOYEE_FACT_KEY]
+    facts, staged = (
+        warehouse[name].join(loads, "run_id", "left_semi")
+        for name in ("employee_facts", "employee_feed")
+    )
+    explained = records.accepted(classify(warehouse, staged)).groupBy(*origin).count()
+    per_run = facts.join(explained, origin, "left").groupBy("run_id").agg(
+        F.count("*").alias("fact_rows"), F.count_if(F.isnull("count")).alias("unstaged_facts")
+    )
+
+    months = warehouse.table("employee_facts").partitions_of(covered)
+    both = (warehouse.table(feed.fact_table) for feed in (EMPLOYEE_FEED, DEPARTMENT_FEED))
+    stale = stale_rollups(*(t.read_partitions(months) for t in both), warehouse["kpi_definitions"])
+    per_month = covered.join(stale.groupBy("month_key").count(), "month_key")
+    undone = per_month.groupBy("run_id").agg(F.sum("count").alias("stale_rollups"))
+
+    counts = ["fact_rows", "unstaged_facts", "stale_rollups"]
+    states = loads.join(per_run, "run_id", "left").join(undone, "run_id", "left").fillna(0, counts)
+    logged_counts = ["rows_read", "rows_rejected", "rows_written"]
+    return states.select("run_id", "month_key", "status", *logged_counts, *counts, "error_message")
+
+
 def verify_loads(warehouse: Warehouse) -> DataFrame:
     """PASS or FAIL lines for the run log, ledger, staging and rejects of both feeds."""
     feeds = EMPLOYEE_FEED, DEPARTMENT_FEED

@@ -1,7 +1,7 @@
 """The run log: one entry when a run starts and one when it ends, plus its steps.
 
-A run that did not succeed is taken up again under the same id, as its next attempt. Whatever a
-run stores by its id is overwritten then, so a restart leaves nothing twice.
+Every run has an id of its own and is never taken up again, so a failure stays on record. A run
+that follows a failed one of its job, for the same month, merely counts as the next ``attempt``.
 """
 
 import logging
@@ -22,6 +22,8 @@ from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+IMPORT_JOB = "IMPORT"
+
 
 def utc_now() -> datetime:
     """The current time in UTC, without a zone like all stored times."""
@@ -30,37 +32,44 @@ def utc_now() -> datetime:
 
 @dataclass
 class Run:
-    """One attempt at a run. ``counts`` holds the run log's file and row counts."""
+    """One run. ``counts`` holds the run log's file and row counts.
+
+    ``unsuccessful`` has the ids of the earlier runs that failed or never finished.
+    """
 
     warehouse: Warehouse
     run_id: int
     attempt: int
+    unsuccessful: list[int]
     on_step: Callable[[str], None] | None = None
     counts: dict[str, int] = field(default_factory=dict)
     steps: list[dict[str, Any]] = field(default_factory=list)
 
     @contextmanager
-    def step(self, name: str) -> Iterator[None]:
-        """Log the enclosed work as a step, with the run's counts as they stand afterwards."""
-        status = FAILED
+    def step(self, name: str) -> Iterator[dict[str, int]]:
+        """Log the enclosed work as a step, with the row counts that it puts into the dictionary."""
+        status, own_counts = FAILED, {}
         try:
-            yield
+            yield own_counts
             status = SUCCESS
         finally:
             entry = {"step_no": len(self.steps) + 1, "step_name": name, "status": status}
-            self.steps.append({**self.entry(), **entry, "finished_at": utc_now()})
-            log.info("run %d: %s %s %s", self.run_id, name, status, self.counts)
+            self.steps.append(self.entry() | entry | own_counts | {"finished_at": utc_now()})
+            log.info("run %d: %s %s %s", self.run_id, name, status, own_counts)
         if self.on_step:
             self.on_step(name)
 
-    def store(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` this run's part of ``table``, and return them as stored."""
-        self.warehouse.table(table).replace_partition(self.run_id, rows)
-        return self.warehouse.table(table).read_partitions([self.run_id])
+    def store(self, table: str, rows: DataFrame) -> int:
+        """Make ``rows`` this run's part of ``table``, and return their number."""
+        return self.warehouse.table(table).replace_partition(self.run_id, rows).rows
+
+    def of_successful_runs(self, table: str) -> DataFrame:
+        """The rows of ``table`` that count: those of a run that failed later on do not."""
+        return self.warehouse[table].where(~F.col("run_id").isin(self.unsuccessful))
 
     def entry(self) -> dict[str, Any]:
-        """The fields that all of this attempt's log entries have."""
-        return {"run_id": self.run_id, "attempt": self.attempt, **self.counts}
+        """The fields that all of this run's log entries have."""
+        return {"run_id": self.run_id, "attempt": self.attempt}
 
 
 def attempts(warehouse: Warehouse) -> DataFrame:
@@ -70,9 +79,9 @@ def attempts(warehouse: Warehouse) -> DataFrame:
 
 
 def latest_attempts(warehouse: Warehouse) -> DataFrame:
-    """The run log with one row per run: the last entry of its last attempt."""
+    """The run log with one row per job and run: its last entry."""
     order = ["attempt", "finished_at"]
-    return latest_per_key(warehouse["run_log"], ["run_id"], order).drop("versions")
+    return latest_per_key(warehouse["run_log"], ["job_name", "run_id"], order).drop("versions")
 
 
 @contextmanager
@@ -84,7 +93,7 @@ def logged_run(
     on_step: Callable[[str], None] | None = None,
 ) -> Iterator[Run]:
     """Log the enclosed work as RUNNING and then as SUCCESS or, if it raises, as FAILED."""
-    run = Run(warehouse, *_next_attempt(warehouse, job_name), on_step)
+    run = Run(warehouse, *_next_run(warehouse, job_name, month), on_step)
     header = {
         "job_name": job_name,
         "month_key": month,
@@ -94,6 +103,7 @@ def logged_run(
 
     def finish(status: str, error: str | None = None) -> None:
         ending = {"status": status, "error_message": error, "finished_at": utc_now()}
+        ending |= run.counts
         run_together(
             warehouse.spark,
             lambda: warehouse.table("step_log").append_entries(run.steps),
@@ -109,22 +119,30 @@ def logged_run(
     finish(SUCCESS)
 
 
-def _next_attempt(warehouse: Warehouse, job_name: str) -> tuple[int, int]:
-    """The job's unfinished run again, or a new one.
+def _next_run(warehouse: Warehouse, job_name: str, month: int | None) -> tuple[int, int, list[int]]:
+    """A new id, the number of the attempt, and the unsuccessful runs. A killed run is closed.
 
-    New ids follow the clock, but never fall behind the log or, on a job's first run, behind the ids
-    on rows that were imported from elsewhere.
+    Ids follow the clock, but never fall behind the log or, on a job's first run since an import,
+    behind the ids on rows that came from elsewhere.
     """
-    order = ["run_id", "attempt", "finished_at"]
-    latest = latest_per_key(warehouse["run_log"], ["job_name"], order).collect()
-    last = next((entry for entry in latest if entry.job_name == job_name), None)
-    if last is None or last.status == SUCCESS:
-        used = [entry.run_id for entry in latest] + ([] if last else _highest_stored_id(warehouse))
-        return max([int(time.time()), *(run_id + 1 for run_id in used)]), 1
-    if last.status == RUNNING:
+    jobs = latest_attempts(warehouse).groupBy("job_name").agg(
+        F.max_by(F.struct("*"), "run_id").alias("last"),
+        F.collect_list(F.when(F.col("status") != SUCCESS, F.col("run_id"))).alias("unsuccessful"),
+    )
+    jobs = jobs.collect() if "run_log" in warehouse else []
+    latest = {job.job_name: job.last for job in jobs}
+    last, used = latest.get(job_name), [entry.run_id for entry in latest.values()]
+    if last is None or (IMPORT_JOB in latest and latest[IMPORT_JOB].run_id >= last.run_id):
+        used += _highest_stored_id(warehouse)
+    if last and last.status == RUNNING:
         ending = {"status": FAILED, "error_message": "never finished", "finished_at": utc_now()}
         warehouse.table("run_log").append_entries([last.asDict() | ending])
-    return last.run_id, last.attempt + 1
+    is_retry = last and last.status != SUCCESS and last.month_key == month
+    return (
+        max([int(time.time()), *(run_id + 1 for run_id in used)]),
+        last.attempt + 1 if is_retry else 1,
+        [run_id for job in jobs for run_id in job.unsuccessful],
+    )
 
 
 def _highest_stored_id(warehouse: Warehouse) -> list[int]:

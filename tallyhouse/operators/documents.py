@@ -1,18 +1,28 @@
 """From JSON feed files to all-text records, so that no bad value can stop a load."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.feed_json import read_records
-from tallyhouse.operators.keyed import lookup
+from tallyhouse.functions.feed_json import CHUNK_BYTES, Outline, outline, record_batches
+from tallyhouse.operators.keyed import latest_per_key, lookup
 from tallyhouse.operators.ordering import with_running_total
-from tallyhouse.runtime import ship_library
+from tallyhouse.runtime import ship_library, shuffle_partitions
+from tallyhouse.sources.files import on_executor
 
-LOADED, SKIPPED, UNREADABLE = "LOADED", "SKIPPED", "UNREADABLE"
+LOADED, SKIPPED, UNREADABLE = OUTCOMES = ("LOADED", "SKIPPED", "UNREADABLE")
+NEW, CHANGED, UNCHANGED = "NEW", "CHANGED", "UNCHANGED"
+
+# What reading a file once tells about it.
+SURVEY = ["file_hash", *Outline._fields]
 
 # Ways to tell which of two files came later.
 BY_NAME = ("file_path",)
@@ -68,24 +78,36 @@ DEPARTMENT_FEED = Feed(
     },
 )
 
-# For counting the records of any feed without reading their values.
-ANY_FEED = Feed("", "", {})
 
+def compare_with_index(files: DataFrame, index: DataFrame) -> DataFrame:
+    """Give each file its ``state`` by path, size and time, and an unchanged one its ``SURVEY``."""
+    last_seen = latest_per_key(index, ["file_path"], ["run_id"]).select(
+        "file_path", F.struct("size_bytes", "modified_at").alias("seen"), *SURVEY
+    )
+    state = (
+        F.when(F.isnull("seen"), NEW)
+        .when(F.col("seen") == F.struct("size_bytes", "modified_at"), UNCHANGED)
+        .otherwise(CHANGED)
+    )
+    listed = files.drop("content").join(last_seen, "file_path", "left")
+    return listed.withColumn("state", state).drop("seen")
 
-def fingerprint_files(files: DataFrame) -> DataFrame:
-    """Add each file's SHA-256 and size, which identify its content under any name."""
-    size = F.length("content").cast("bigint")
-    return files.withColumns({"file_hash": F.sha2("content", 256), "size_bytes": size})
 
+def survey_changed_files(files: DataFrame, index: DataFrame) -> DataFrame:
+    """Every file with its ``state`` and ``SURVEY``. Only the new and changed ones are opened."""
+    compared, is_known = compare_with_index(files, index), F.col("state") == UNCHANGED
+    surveyed = read_chosen(files, compared.where(~is_known).drop(*SURVEY), survey_files)
+    return surveyed.unionByName(compared.where(is_known))
 
-def check_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each file's fingerprint and, if it is ``known`` to the ``ledger``, its ``record_count``.
 
-    The contents stay behind in the tasks that read them.
-    """
-    counts = ledger.groupBy("file_hash").agg(F.max("record_count").alias("record_count"))
-    checked = lookup(fingerprint_files(files).drop("content"), counts, "file_hash")
-    return checked.withColumn("known", F.isnotnull("record_count"))
+def read_chosen(
+    files: DataFrame, chosen: DataFrame, read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``read`` of the ``chosen`` ones among an inbox's ``files``. No content is ever shuffled."""
+    if "content" not in files.columns:
+        return read(chosen.repartition(shuffle_partitions(files.sparkSession), "file_path"))
+    likely = files.where(maybe_among(chosen)).select("file_path", "content")
+    return read(likely).join(chosen, "file_path")
 
 
 def maybe_among(files: DataFrame) -> Column:
@@ -98,87 +120,162 @@ def maybe_among(files: DataFrame) -> Column:
     bitmap = bytearray(8 * _FILTER_WORDS)
     for at, bits in marks.collect():
         bitmap[8 * at : 8 * at + 8] = bits.to_bytes(8, "little", signed=True)
+    if not any(bitmap):
+        return F.lit(False)
     byte = F.substring(F.lit(bytes(bitmap)), 8 * word + F.shiftright(bit, 3) + 1, F.lit(1))
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
 
 
-def file_records(files: DataFrame, feed: Feed) -> DataFrame:
-    """One row per record of each readable file, with ``line_no`` and the file's ``record_count``.
+class _OpenFile:
+    """A file of a batch, from its ``content`` or its ``location``, that is hashed as it is read."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int) -> None:
+        self._hash = hashlib.sha256()
+        if "content" in batch.schema.names:
+            self._stream = pa.BufferReader(batch["content"][row].as_buffer())
+        else:
+            file_system, path = on_executor(batch["location"][row].as_py())
+            self._stream = file_system.open_input_stream(path, compression=None)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._stream.close()
+
+    def read(self, size: int) -> bytes:
+        self._hash.update(data := self._stream.read(size))
+        return data
+
+    def whole_hash(self) -> str:
+        while self.read(CHUNK_BYTES):
+            continue
+        return self._hash.hexdigest()
+
 
-    Line 0 stands for the file itself, so that one with an empty array is seen to be readable.
+def survey_files(files: DataFrame) -> DataFrame:
+    """Read each file through once, and add its ``SURVEY`` in place of any ``content``.
+
+    The SHA-256 identifies the content under any name. An unreadable file has no ``record_count``.
     """
-    members = list(feed.members.values())
-    names = ["file_path", "modified_at", "record_count", "line_no", "month_text", *feed.members]
-    types = ["string", "timestamp_ntz", "bigint", "bigint", *["string"] * (1 + len(members))]
-
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, time, content in zip(*batch.columns):
-                if (texts := read_records(content.as_py(), members)) is not None:
-                    count = len(texts[0])
-                    file = [pa.repeat(value, count + 1) for value in (path, time, count)]
-                    lines = [pa.concat_arrays([pa.nulls(1, pa.string()), text]) for text in texts]
-                    yield pa.record_batch([*file, pa.array(range(count + 1)), *lines], names)
+    added = "file_hash string, record_count bigint, records_at bigint, period string"
+    carried = files.drop("content").columns
 
-    ship_library(files.sparkSession)
-    columns = ", ".join(map(" ".join, zip(names, types)))
-    rows = files.select("file_path", "modified_at", "content").mapInArrow(parsed, columns)
+    def surveyed(batch: pa.RecordBatch) -> Iterator[list]:
+        surveys = []
+        for row in range(batch.num_rows):
+            with _OpenFile(batch, row) as file:
+                found = outline(file.read) or [None] * len(Outline._fields)
+                surveys.append((file.whole_hash(), *found))
+        yield [*batch.select(carried).columns, *map(list, zip(*surveys))]
+
+    return _extended(files, carried, added, surveyed)
+
+
+def file_records(files: DataFrame, feed: Feed) -> DataFrame:
+    """One row per record of each readable file: ``line_no``, its texts and the file's columns.
+
+    Files stream through in chunks. One that comes with its ``SURVEY`` is read only once, and it is
+    an error if it has changed since.
+    """
+    texts, members = ["month_text", *feed.members], list(feed.members.values())
+    carried = files.drop("content", "location", *SURVEY).columns
+    is_surveyed = set(SURVEY) <= set(files.columns)
+
+    def outline_of(batch: pa.RecordBatch, row: int) -> Outline | None:
+        if is_surveyed:
+            return Outline(*(batch[name][row].as_py() for name in Outline._fields))
+        with _OpenFile(batch, row) as file:
+            return outline(file.read)
+
+    def parsed(batch: pa.RecordBatch) -> Iterator[list]:
+        for row in range(batch.num_rows):
+            if not (found := outline_of(batch, row)) or not found.record_count:
+                continue
+            with _OpenFile(batch, row) as file:
+                line_no = 1
+                for values in record_batches(file.read, found, members):
+                    count = len(values[0])
+                    repeated = [pa.repeat(batch[name][row], count) for name in carried]
+                    yield [*repeated, pa.arange(line_no, line_no + count), *values]
+                    line_no += count
+                if is_surveyed and file.whole_hash() != batch["file_hash"][row].as_py():
+                    raise OSError(f"{batch['file_path'][row]} changed while it was being loaded")
+
+    added = ", ".join(["line_no bigint", *(f"{name} string" for name in texts)])
+    rows = _extended(files, carried, added, parsed)
     return rows.withColumn("line_no", F.col("line_no").cast("int"))
 
 
-def first_copies(files: DataFrame) -> DataFrame:
-    """The first ``file_path`` of each distinct content."""
-    contents = fingerprint_files(files).groupBy("file_hash")
-    return contents.agg(F.min("file_path").alias("file_path")).select("file_path")
+def _extended(
+    files: DataFrame,
+    carried: Sequence[str],
+    added: str,
+    columns_of: Callable[[pa.RecordBatch], Iterable[list]],
+) -> DataFrame:
+    """Rows of the ``carried`` and the ``added`` columns. Those of small files travel together."""
+    columns = StructType([*files.select(*carried).schema, *StructType.fromDDL(added)])
+    schema = to_arrow_schema(columns)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in filter(len, batches):
+            for made in columns_of(batch):
+                waiting.append(pa.record_batch(made, schema=schema))
+                if (size := size + waiting[-1].nbytes) >= CHUNK_BYTES:
+                    yield pa.concat_batches(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
+
+    ship_library(files.sparkSession)
+    return files.mapInArrow(mapped, columns)
 
 
 def distinct_file_records(files: DataFrame, feed: Feed) -> DataFrame:
-    """The records of ``files`` without a ledger: of equal contents, only the first name counts."""
-    return records_of(file_records(files, feed), first_copies(files))
+    """The records of ``files`` with their ``content``; of equal ones, the first name counts."""
+    firsts = files.groupBy(F.sha2("content", 256)).agg(F.min("file_path").alias("file_path"))
+    return file_records(files.drop("size_bytes"), feed).join(firsts, "file_path", "left_semi")
 
 
-def records_of(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """The records that :func:`file_records` found in ``files``, with the latter's columns."""
-    return parsed.where("line_no > 0").drop("record_count").join(files, "file_path")
+def records_of(files: DataFrame, chosen: DataFrame, feed: Feed, *also: str) -> DataFrame:
+    """The records of the surveyed ``chosen`` ones among ``files``, with their columns ``also``."""
+    kept = {"file_path", "modified_at", "location", *SURVEY, *also}
+    narrow = chosen.select(*(name for name in chosen.columns if name in kept))
+    return read_chosen(files, narrow, partial(file_records, feed=feed))
 
 
 def numbered_records(
-    parsed: DataFrame, files: DataFrame, order: Sequence[str], first_id: int
+    files: DataFrame, chosen: DataFrame, feed: Feed, order: Sequence[str], first_id: int
 ) -> DataFrame:
     """:func:`records_of` with a ``stg_id`` that rises by the files' ``order`` and then by line.
 
     Only the files are sorted, since each one's number of records is known.
     """
-    totals = with_running_total(files, order, F.col("record_count"), "total")
-    starts = totals.selectExpr("file_path", f"total - record_count + {first_id - 1}L AS before")
-    return records_of(parsed, starts).withColumn("stg_id", F.expr("before + line_no"))
+    totals = with_running_total(chosen, order, F.col("record_count"), "total")
+    starts = totals.withColumn("before", F.expr(f"total - record_count + {first_id - 1}L"))
+    rows = records_of(files, starts, feed, "before")
+    return rows.withColumn("stg_id", F.expr("before + line_no"))
 
 
 def triage_files(
-    checked: DataFrame, parsed: DataFrame, order: Sequence[str] = BY_NAME
+    surveyed: DataFrame, ledger: DataFrame, order: Sequence[str] = BY_NAME
 ) -> DataFrame:
-    """Decide each file's ``outcome``: of equal new files, the first by ``order`` loads."""
-    counted = parsed.where("line_no = 0").selectExpr("file_path", "record_count AS parsed_count")
-    files = checked.join(counted, "file_path", "left")
-    files = files.withColumn("record_count", F.coalesce("record_count", "parsed_count"))
-    new = files.where(~F.col("known") & F.isnotnull("record_count"))
+    """Decide each file's ``outcome``: of equal ones that ``ledger`` lacks, the first loads."""
+    readable = F.isnotnull("record_count")
+    new = surveyed.where(readable).join(ledger, "file_hash", "left_anti")
     firsts = new.groupBy("file_hash").agg(F.min_by("file_path", F.struct(*order)).alias("first"))
     outcome = (
-        F.when(F.isnull("record_count"), UNREADABLE)
+        F.when(~readable, UNREADABLE)
         .when(F.col("file_path") == F.col("first"), LOADED)
         .otherwise(SKIPPED)
     )
-    decided = lookup(files, firsts, "file_hash").withColumn("outcome", outcome)
-    return decided.drop("known", "first", "parsed_count")
+    return lookup(surveyed, firsts, "file_hash").withColumn("outcome", outcome).drop("first")
 
 
-def count_outcomes(files: DataFrame) -> DataFrame:
-    """One row with the number of files per outcome and of records in those that load."""
+def outcome_counts() -> dict[str, Column]:
+    """Aggregates for the number of files per outcome, and of records in those that load."""
     outcome = F.col("outcome")
-    return files.agg(
-        *[
-            F.count_if(outcome == name).alias(f"files_{name.lower()}")
-            for name in (LOADED, SKIPPED, UNREADABLE)
-        ],
-        F.zeroifnull(F.sum(F.when(outcome == LOADED, F.col("record_count")))).alias("rows_read"),
-    )
+    files = {f"files_{name.lower()}": F.count_if(outcome == name) for name in OUTCOMES}
+    records = F.sum(F.when(outcome == LOADED, F.col("record_count")))
+    return files | {"rows_read": F.coalesce(records, F.lit(0))}

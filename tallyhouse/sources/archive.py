@@ -1,11 +1,13 @@
 """Feed files that are kept as the rows of a table, from which a load can be replayed."""
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,9 @@ class ArchiveInbox(Inbox):
         """
         spark = self.snapshot.spark
         inbox = RestoredInbox(spark, fresh_folder(spark, "inbox"))
-        target = qualified(spark, f"{inbox.root}/{folder}")
-        make_folder(spark, target)
-        ship_library(spark)
-        counts = self.files(folder).mapInArrow(partial(_write_files, target), "files long")
-        written, found = counts.agg(F.sum("files")).first()[0] or 0, inbox.files(folder).count()
+        written, found = inbox.receive(self.files(folder), folder), inbox.files(folder).count()
         if found != written:
-            raise FileNotFoundError(f"{written} files were written to {target}, but it has {found}")
+            raise FileNotFoundError(f"{written} files were written, but {inbox.root} has {found}")
         return inbox
 
     def _below(self, archived: DataFrame, folder: str) -> DataFrame:
@@ -56,7 +54,8 @@ class ArchiveInbox(Inbox):
 
     def _as_files(self, archived: DataFrame, folder: str) -> DataFrame:
         files = self._below(archived, folder).where(F.col("file_path").endswith(".json"))
-        return files.withColumn("content", F.col("content").cast("binary"))
+        size = F.octet_length("content").cast("bigint")
+        return files.withColumns({"size_bytes": size, "content": F.col("content").cast("binary")})
 
 
 @dataclass(frozen=True)
@@ -69,11 +68,21 @@ class RestoredInbox(FolderInbox):
     """
 
     def files(self, folder: str = "", month: int | None = None) -> DataFrame:
-        """The files below ``folder``. Those of other months are not opened."""
-        scan = self._scan(self.spark.read, folder)
-        if month is not None:
-            scan = scan.where(F.replace("_metadata.file_path", F.lit("/-")).contains(str(month)))
-        return _of_month(self._as_files(scan).unionByName(self._empty_files(folder)), month)
+        """The files below ``folder``. None is opened."""
+        return _of_month(super().files(folder), month)
+
+    def receive(self, files: DataFrame, folder: str = "", in_place: bool = False) -> int:
+        """Have the executors write archived ``files`` below ``folder``; return how many.
+
+        A file that is written ``in_place`` has no time in its name, so that it replaces an earlier
+        version. It keeps its time only on a file system that can backdate it.
+        """
+        target = qualified(self.spark, f"{self.root}/{folder}")
+        make_folder(self.spark, target)
+        ship_library(self.spark)
+        named = files.withColumn("in_place", F.lit(in_place))
+        counts = named.mapInArrow(partial(_write_files, target), "files long")
+        return counts.agg(F.sum("files")).first()[0] or 0
 
     def stream(self, folder: str, files_per_batch: int | None = None) -> FileStream:
         """The files below ``folder``."""
@@ -81,15 +90,16 @@ class RestoredInbox(FolderInbox):
             raise ValueError("restored files do not arrive in their original order")
         return super().stream(folder)
 
-    def _as_files(self, scan: DataFrame) -> DataFrame:
-        name = F.replace(F.concat(F.lit("/"), self._path_below_root()), F.lit("/-"))
-        time, path = (F.regexp_extract(name, r"(?:^|/)t(-?\d+)_([^/]*)\.json$", n) for n in (1, 2))
+    def _as_files(self, listed: DataFrame) -> DataFrame:
+        name = F.replace(F.concat(F.lit("/"), "file_path"), F.lit("/-"))
+        time, path = (F.regexp_extract(name, r"/t(-?\d*)_([^/]*)\.json$", n) for n in (1, 2))
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        files = scan.select(
-            F.url_decode(F.translate(path, "=", "%")).alias("file_path"),
-            F.timestamp_add("MICROSECOND", time.cast("long"), epoch).alias("modified_at"),
-            "content",
-        )
+        named_time = F.timestamp_add("MICROSECOND", time.try_cast("long"), epoch)
+        original = {
+            "file_path": F.url_decode(F.translate(path, "=", "%")),
+            "modified_at": F.coalesce(named_time, "modified_at"),
+        }
+        files = self._described(listed).withColumns(original)
         return self._in_span(files, "modified_at", wall_clock)
 
 
@@ -103,13 +113,15 @@ def _write_files(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     file_system, folder = on_executor(target)
     for batch in batches:
         times = batch["modified_at"].cast(pa.int64()).to_pylist()
-        file_paths = batch["file_path"].to_pylist()
-        for file_path, time, content in zip(file_paths, times, batch["content"], strict=True):
-            name = f"t{time}_{quote(file_path, safe='').replace('%', '=')}"
+        names = zip(batch["file_path"].to_pylist(), times, batch["in_place"].to_pylist())
+        for (file_path, time, in_place), content in zip(names, batch["content"], strict=True):
+            name = f"t{'' if in_place else time}_{quote(file_path, safe='').replace('%', '=')}"
             pieces = [name[at : at + _NAME_CHARS] for at in range(0, len(name), _NAME_CHARS)]
             path = f"{folder}/{'/-'.join(pieces)}.json"
             if len(pieces) > 1:
                 file_system.create_dir(path.rpartition("/")[0])
             with file_system.open_output_stream(path, compression=None) as file:
                 file.write(content.as_buffer())
+            if in_place and isinstance(file_system, LocalFileSystem):
+                os.utime(path, ns=(1000 * time, 1000 * time))
         yield pa.record_batch({"files": [batch.num_rows]})

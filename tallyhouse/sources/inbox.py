@@ -1,29 +1,23 @@
 """Where feed files arrive.
 
 An inbox gives one row per JSON file: ``file_path`` below the inbox's root, ``modified_at`` in UTC
-and the bytes in ``content``. Executors read the files, and each file is one unit of work.
+and ``size_bytes``. The row also has either the ``location`` from which an executor can stream the
+file, or the bytes themselves in ``content``.
 """
 
-import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from fnmatch import fnmatchcase
-from functools import partial
 from typing import NamedTuple, Self
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.runtime import ship_library
-from tallyhouse.sources.files import exists, on_executor, qualified
+from tallyhouse.sources.files import exists, qualified
 from tallyhouse.sources.snapshot import stream_options
-
-_LISTING_TASKS = 4
+from tallyhouse.sources.walk import walk
 
 
 class FileStream(NamedTuple):
@@ -47,7 +41,7 @@ class Inbox(ABC):
     def modified(self, since: datetime | None = None, before: datetime | None = None) -> Self:
         """This inbox with only the files modified in a span of UTC time.
 
-        ``since`` spares a poll from fingerprinting years of old files, and ``before`` leaves
+        ``since`` keeps a new warehouse from loading years of old files, and ``before`` leaves
         files that may still be growing for the next poll.
         """
         return replace(self, since=since, before=before)
@@ -74,22 +68,22 @@ class Inbox(ABC):
 class FolderInbox(Inbox):
     """A folder that source systems drop their files into, with a subfolder per feed.
 
-    Spark ignores names that start with ``_`` or ``.``, so senders can use those while uploading.
-    It also passes over files of zero bytes. To report them, executors list the folder with
-    PyArrow; turn ``find_empty_files`` off for a file system that only Hadoop can reach.
+    Names that start with ``_`` or ``.`` are ignored, so senders can use those while uploading.
+    Executors list the folder and stream its files with PyArrow. For a file system that only Hadoop
+    can reach, choose ``through_hadoop``. Spark then lists the folder on the driver, passes over
+    files of zero bytes, and reads every file whole at each poll that finds a new one.
     """
 
     spark: SparkSession
     root: str
-    find_empty_files: bool = True
+    through_hadoop: bool = False
 
     def files(self, folder: str = "", month: int | None = None) -> DataFrame:
-        """The files below ``folder``. Those of other months or times are not opened."""
+        """The files below ``folder``. None is opened."""
         pattern = "*.json" if month is None else f"*{month}*.json"
-        files = self._as_files(self._scan(self.spark.read, folder, pattern))
-        if self.find_empty_files:
-            files = files.unionByName(self._empty_files(folder, pattern))
-        return files
+        if self.through_hadoop:
+            return self._as_files(self._scan(self.spark.read, folder, pattern))
+        return self._as_files(walk(self.spark, self._existing(folder), pattern))
 
     def stream(self, folder: str, files_per_batch: int | None = None) -> FileStream:
         """The files below ``folder``, oldest first. A path is read once, even if it changes.
@@ -109,60 +103,37 @@ class FolderInbox(Inbox):
             return self._as_files(batch)
 
         reader = self.spark.readStream.options(**stream_options(files_per_batch))
-        empty = self._empty_files(folder) if self.find_empty_files else None
+        empty = None if self.through_hadoop else self.files(folder).where("size_bytes = 0")
         return FileStream(self._scan(reader, folder), files_of, empty)
 
+    def _existing(self, folder: str) -> str:
+        if not exists(self.spark, path := f"{self.root}/{folder}"):
+            raise FileNotFoundError(f"the feed folder {path} does not exist")
+        return path
+
     def _scan(
         self, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = "*.json"
     ) -> DataFrame:
-        path = f"{self.root}/{folder}"
-        if not exists(self.spark, path):
-            raise FileNotFoundError(f"the feed folder {path} does not exist")
-        return (
+        scan = (
             reader.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .option("pathGlobFilter", pattern)
             .option("recursiveFileLookup", "true")
-            .load(path)
+            .load(self._existing(folder))
         )
+        return scan if self.through_hadoop else scan.drop("content")
 
-    def _path_below_root(self) -> Column:
-        return F.substr("path", F.lit(len(qualified(self.spark, self.root).rstrip("/")) + 2))
+    def _as_files(self, listed: DataFrame) -> DataFrame:
+        return self._described(
+            self._in_span(listed, "modificationTime", lambda at: F.lit(at.replace(tzinfo=UTC)))
+        )
 
-    def _as_files(self, scan: DataFrame) -> DataFrame:
-        timely = self._in_span(scan, "modificationTime", lambda at: F.lit(at.replace(tzinfo=UTC)))
+    def _described(self, listed: DataFrame) -> DataFrame:
+        root = qualified(self.spark, self.root).rstrip("/")
         since_epoch = "make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001)"
-        modified_at = F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch}")
-        file_path = self._path_below_root().alias("file_path")
-        return timely.select(file_path, modified_at.alias("modified_at"), "content")
-
-    def _empty_files(self, folder: str, pattern: str = "*.json") -> DataFrame:
-        ship_library(self.spark)
-        tasks = min(self.spark.sparkContext.defaultParallelism, _LISTING_TASKS)
-        lister = partial(
-            _list_empty, qualified(self.spark, f"{self.root}/{folder}"), pattern, tasks
-        )
-        listed = self.spark.range(tasks, numPartitions=tasks).mapInArrow(
-            lister, "path string, ms long"
+        return listed.selectExpr(
+            f"substr(path, {len(root) + 2}) AS file_path",
+            f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch} AS modified_at",
+            "length AS size_bytes",
+            "content" if self.through_hadoop else "path AS location",
         )
-        time = F.timestamp_millis("ms").alias("modificationTime")
-        return self._as_files(listed.select("path", time, F.lit(b"").alias("content")))
-
-
-def _list_empty(
-    folder: str, pattern: str, tasks: int, numbers: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each task takes a share of the folder's entries, with everything below them."""
-    file_system, top = on_executor(folder)
-    for task in (number for batch in numbers for number in batch["id"].to_pylist()):
-        entries = file_system.get_file_info(FileSelector(top))
-        waiting = [entry for entry in entries if zlib.crc32(entry.path.encode()) % tasks == task]
-        while waiting:
-            entry = waiting.pop()
-            if entry.base_name.startswith(("_", ".")):
-                continue
-            if entry.type == FileType.Directory:
-                waiting += file_system.get_file_info(FileSelector(entry.path))
-            elif entry.size == 0 and fnmatchcase(entry.base_name, pattern):
-                path = folder + entry.path.removeprefix(top)
-                yield pa.record_batch({"path": [path], "ms": [entry.mtime_ns // 1_000_000]})

@@ -1,11 +1,13 @@
 """Loading feed files as they arrive."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.loading import LoadOptions, load_employee_files
-from tallyhouse.operators.documents import EMPLOYEE_FEED, fingerprint_files
+from tallyhouse.operators.documents import EMPLOYEE_FEED
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import start_stream
@@ -28,8 +30,8 @@ def start_feed_stream(
     """
     arrivals = inbox.stream(EMPLOYEE_FEED.name, files_per_batch)
     if arrivals.left_out is not None:
-        empty = fingerprint_files(arrivals.left_out).withColumn("run_id", F.lit(None))
-        warehouse.table("unreadable_files").insert_missing(empty)
+        empty = {"file_hash": F.lit(hashlib.sha256().hexdigest()), "run_id": F.lit(None)}
+        warehouse.table("unreadable_files").insert_missing(arrivals.left_out.withColumns(empty))
 
     def load(batch: DataFrame) -> None:
         load_employee_files(warehouse, arrivals.files_of(batch), options)

@@ -12,7 +12,9 @@ import pytest
 from tallyhouse.operators import documents
 from tallyhouse.operators.documents import EMPLOYEE_FEED
 from tallyhouse.plans.staging import stage_feed_records
+from tallyhouse.runtime import materialize
 from tallyhouse.sources import archive as archives
+from tallyhouse.sources import walk
 from tallyhouse.sources.archive import ArchiveInbox
 from tallyhouse.sources.inbox import FolderInbox
 from tests.support import BYTE_ORDER_MARK, NOW, drop_file, mistyped, snapshot_of, values
@@ -160,7 +162,7 @@ def test_a_folder_gives_its_json_files_with_their_bytes(spark, tmp_path):
     )
     inbox = FolderInbox(spark, str(root))
 
-    files = documents.fingerprint_files(inbox.files("employee"))
+    files = documents.survey_files(inbox.files("employee"))
     assert values(files, "file_path", "modified_at", "file_hash") == [
         ("employee/empty +%.json", datetime(2026, 9, 5), hashlib.sha256().hexdigest()),
         (
@@ -176,12 +178,33 @@ def test_a_folder_gives_its_json_files_with_their_bytes(spark, tmp_path):
 def test_a_span_of_time_is_applied_before_files_are_opened(spark, tmp_path, capsys):
     for day in (1, 2, 3):
         drop_file(tmp_path / f"{day}.json", "2026-01", [], day)
-    inbox = FolderInbox(spark, str(tmp_path)).modified(datetime(2026, 9, 2), datetime(2026, 9, 3))
-    assert values(inbox.files(), "file_path") == ["2.json"]
-    inbox.files().explain("formatted")
+    span = datetime(2026, 9, 2), datetime(2026, 9, 3)
+    for through_hadoop in False, True:
+        files = FolderInbox(spark, str(tmp_path), through_hadoop).modified(*span).files()
+        assert values(documents.survey_files(files), "file_path", "record_count") == [("2.json", 0)]
+    files.explain("formatted")
     assert "GreaterThanOrEqual(modificationTime" in capsys.readouterr().out
 
 
+def test_a_large_tree_is_shared_out_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(walk, "FOLDERS_PER_TURN", 2)
+    names = sorted(f"{a}/{b}/{c}/f.json" for a in "ab" for b in "cd" for c in "ef")
+    for name in [*names, "a/_uploading/f.json", "a/.f.json"]:
+        drop_file(tmp_path / name, "2026-01", [])
+    assert values(FolderInbox(spark, str(tmp_path)).files(), "file_path") == names
+
+
+def test_a_file_of_many_chunks_is_numbered_through_and_must_not_change(spark, tmp_path):
+    drop_file(tmp_path / "a.json", "2026-01", [{"actual": n} for n in range(1, 200_001)])
+    files = FolderInbox(spark, str(tmp_path)).files()
+    staged = documents.records_of(files, materialize(documents.survey_files(files)), EMPLOYEE_FEED)
+    in_place = staged.where("string(line_no) = actual_text AND month_text = '2026-01'")
+    assert in_place.count() == 200_000
+    drop_file(tmp_path / "a.json", "2026-01", [{"actual": 1}])
+    with pytest.raises(Exception, match="changed while it was being loaded"):
+        staged.count()
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         FolderInbox(spark, str(tmp_path)).files("employee")
@@ -198,12 +221,11 @@ def test_a_restored_archive_is_a_folder_with_the_same_files_whatever_their_names
         for number, name in enumerate(names)
     ]
     archived = ArchiveInbox(snapshot_of(spark, tmp_path, {"feed_files": files}))
-    restored = archived.restored("employee")
-    assert isinstance(restored, FolderInbox)
+    inboxes = archived.restored("employee"), archived
+    assert isinstance(inboxes[0], FolderInbox)
     for month in None, 202608:
-        assert values(restored.files("employee", month)) == values(
-            archived.files("employee", month)
-        )
+        ours, theirs = (documents.survey_files(i.files("employee", month)) for i in inboxes)
+        assert values(ours.drop("location")) == values(theirs)
 
 
 def test_files_that_executors_write_elsewhere_are_an_error(spark, tmp_path, monkeypatch):

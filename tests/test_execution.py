@@ -55,11 +55,11 @@ def test_the_parsing_of_records_fits_compiled_methods(spark, capsys, setting, aw
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < COMPILED_METHOD_BYTES
 
 
-def test_no_shuffle_carries_the_contents_of_files(spark, capsys, spread_out, awkward):
+def test_no_shuffle_carries_the_contents_of_files(capsys, spread_out, awkward):
     files = ArchiveInbox(awkward).files("employee")
-    ledger = spark.range(9).selectExpr("string(id) AS file_hash", "id AS record_count")
+    index = Warehouse.sandbox(awkward)["file_index"]
     for rows in (
-        documents.check_ledger(files, ledger),
+        documents.survey_changed_files(files, index),
         documents.distinct_file_records(files, documents.EMPLOYEE_FEED),
     ):
         shuffled = re.findall(r"\) Exchange\nInput .*", explained(capsys, rows))
@@ -81,7 +81,7 @@ def test_facts_and_rejects_come_from_one_classification(capsys, monkeypatch, awk
 
     def watched(table, rows, *others, **options):
         plans.append(explained(capsys, rows))
-        write(table, rows, *others, **options)
+        return write(table, rows, *others, **options)
 
     monkeypatch.setattr(Table, "_write", watched)
     job(Warehouse.sandbox(awkward, "employee_facts"))

@@ -96,7 +96,8 @@ def test_a_restart_leaves_nothing_twice(warehouse, inbox, last_step):
     assert values(failing, "check_name") == ["RUNS_UNFINISHED"]
 
     assert load_employee_feed(warehouse, inbox).counts["files_loaded"] == 1
-    assert values(verify_loads(warehouse), "result") == ["PASS"] * 4
+    still_failing = verify_loads(warehouse).where("result = 'FAIL'")
+    assert values(still_failing, "check_name", "measured") == [("RUNS_UNFINISHED", 1)]
     assert facts(warehouse) == LOADED
     assert values(runs.attempts(warehouse), "attempt", "status") == [(1, "FAILED"), (2, "SUCCESS")]
     stores = ["employee_feed", "reject_log", "file_ledger", "department_facts"]
@@ -118,6 +119,55 @@ def test_a_failed_roll_up_fails_the_run_and_heals_on_the_next_load(
     assert values(warehouse["department_facts"], "kpi_id", "actual") == [(1, 12), (3, 50)]
 
 
+def test_a_failed_load_keeps_its_records_while_other_months_load(warehouse, inbox, folder):
+    def states():
+        found = quality.load_states(warehouse).orderBy("run_id").drop("run_id", "error_message")
+        return list(map(tuple, found.collect()))
+
+    with pytest.raises(ZeroDivisionError):
+        closing.load_month(warehouse, inbox, 202601, LoadOptions(before_roll_up=lambda: 1 / 0))
+    kept = [values(warehouse[name]) for name in ("employee_feed", "reject_log")]
+    drop_file(folder / "b_202603.json", "2026-03", [feed_record("E-1", "HOURS", 1)])
+    closing.load_month(warehouse, inbox, 202603)
+    assert [values(warehouse["employee_feed"])[:5], values(warehouse["reject_log"])] == kept
+    assert states() == [(202601, "FAILED", 5, 2, 2, 2, 0, 2), (202603, "SUCCESS", 1, 0, 1, 1, 0, 0)]
+
+    last = closing.load_month(warehouse, inbox, 202601)
+    assert states()[::2] == [
+        (202601, "FAILED", 5, 2, 2, 0, 0, 0),
+        (202601, "SUCCESS", 5, 2, 2, 2, 0, 0),
+    ]
+    steps = warehouse["step_log"].where(F.col("run_id") == last.run_id)
+    assert values(steps, "step_no", "step_name", "rows_read", "rows_written") == [
+        (1, "inspect", 1, 1),
+        (2, "stage", 5, 5),
+        (3, "validate", 5, 2),
+        (4, "facts", 3, 2),
+        (5, "rollup", 2, 4),
+        (6, "take over", 1, 7),
+        (7, "ledger", 1, 1),
+    ]
+    warehouse.table("employee_feed").clear_partition(last.run_id)
+    assert states()[2][-3:] == (2, 2, 0)
+
+
+def test_a_poll_opens_only_new_and_changed_files(warehouse, inbox, folder):
+    def poll(found):
+        load = loading.load_employee_files(warehouse, found, LoadOptions())
+        return values(loading.file_report(warehouse, load), "state", "outcome", "staged_rows")
+
+    # A made-up file that was cut off in transfer.
+    (folder / "cut.json").write_text("{")
+    assert poll(inbox.files()) == [("NEW", "LOADED", 5), ("NEW", "UNREADABLE", 0)]
+    unopenable = inbox.files().withColumn("location", F.lit("file:/nowhere"))
+    assert poll(unopenable) == [("UNCHANGED", None, 0)] * 2
+
+    same_size = [JANUARY[0], JANUARY[1] | {"actual": 13}, *JANUARY[2:]]
+    drop_file(folder / "a_202601.json", "2026-01", same_size, day=2)
+    assert poll(inbox.files()) == [("CHANGED", "LOADED", 5), ("UNCHANGED", None, 0)]
+    assert (202601, 1, 13) in facts(warehouse)
+
+
 def test_what_a_load_stages_is_what_the_staging_plans_and_checks_read(
     spark, tmp_path, inbox, folder
 ):
@@ -187,11 +237,11 @@ def test_a_new_alias_recovers_a_rejected_department_record(spark, tmp_path):
     assert values(verify_loads(warehouse), "result") == ["PASS"] * 4
 
 
-def test_a_killed_run_is_closed_as_failed_and_taken_up_again(spark, warehouse, inbox):
+def test_a_killed_run_is_closed_as_failed_and_followed_by_a_new_one(spark, warehouse, inbox):
     killed = {"run_id": 7, "attempt": 1, "job_name": "EMPLOYEE_FEED", "status": "RUNNING"}
     entry = literal_rows(spark, [killed | {"started_at": NOW}], LAYOUTS["run_log"].ddl)
     warehouse.table("run_log").append(entry)
-    assert load_employee_feed(warehouse, inbox).run_id == 7
+    assert load_employee_feed(warehouse, inbox).run_id > 7
     assert values(runs.attempts(warehouse), "attempt", "status") == [(1, "FAILED"), (2, "SUCCESS")]
 
 
