@@ -25,7 +25,8 @@ def classify(tables: Tables, staged: DataFrame) -> DataFrame:
     )
 
 
-def _classify_once(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+def classify_once(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """:func:`classify`, stored with only the columns that facts and rejects are made from."""
     return materialize_as_table(records.narrowed(classify(warehouse, staged)))
 
 
@@ -64,7 +65,7 @@ def transform_staged_runs(warehouse: Warehouse) -> None:
     """
     applied = warehouse["applied_runs"]
     staged = warehouse["employee_feed"].where("run_id IS NOT NULL")
-    classified = _classify_once(warehouse, staged.join(applied, "run_id", "left_anti"))
+    classified = classify_once(warehouse, staged.join(applied, "run_id", "left_anti"))
     runs = materialize(records.run_coverage(classified))
     coverage = applied.unionByName(runs.select(applied.columns))
     winners = records.winners_of_last_runs(classified, coverage)
@@ -82,7 +83,7 @@ def merge_corrections(warehouse: Warehouse) -> None:
 
     Only months with such a record are rewritten; ``last_change`` says what became of their rows.
     """
-    classified = _classify_once(warehouse, warehouse["employee_feed"])
+    classified = classify_once(warehouse, warehouse["employee_feed"])
     run_together(
         warehouse.spark,
         lambda: _log_rejects(warehouse, classified),

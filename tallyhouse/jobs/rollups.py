@@ -1,36 +1,68 @@
 """Writing department facts.
 
-Every write refreshes the derived values from the merged result and stores both together, so that
-readers never see a new figure next to an old traffic light.
+Every write stores figures and derived values together, so that readers never see a new figure next
+to an old traffic light.
+
+A write to some months is incremental. It reads no older month, because ``series_ends`` has each
+series' last value, and it stores only the rows that change. That relies on the stored derived
+values, so each write ends by marking the tables' versions as current. If anything else has written
+to them or to the KPI definitions since, or a write was stopped, all history is derived once more.
 """
 
+import hashlib
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model import COMPANY_ID
-from tallyhouse.operators.rollup import overlaid, roll_up, roll_up_company, with_derived
-from tallyhouse.runtime import materialize
+from tallyhouse.operators.keyed import union_all
+from tallyhouse.operators.rollup import (
+    SERIES_END,
+    overlaid,
+    restated_figures,
+    roll_up,
+    roll_up_company,
+    series_ends,
+    with_derived,
+)
+from tallyhouse.runtime import materialize, materialize_as_table, measured, run_together
+from tallyhouse.sources.files import exists, make_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 # Some months as yyyyMM, or None for all.
 Months = Collection[int] | None
 
+# How many figures a write was given and how many it stored, named as in the step log.
+Counts = dict[str, int]
+
+
+class Restatement(NamedTuple):
+    """The rows of :func:`restated_figures` that differ from the stored ones, not yet written."""
 
-def store_department_facts(
-    warehouse: Warehouse, history: DataFrame, first_month: int | None = None
-) -> None:
-    """Derive over the whole ``history``, and store its months from ``first_month`` on, or all."""
-    derived = with_derived(history, warehouse["kpi_definitions"])
-    if first_month is not None:
-        derived = derived.where(F.col("month_key") >= first_month)
-    warehouse.table("department_facts").replace_partitions(derived)
+    changes: DataFrame
+    figures_given: int
+    is_empty: bool
+
+
+def store_department_facts(warehouse: Warehouse, history: DataFrame) -> Counts:
+    """Derive over the whole ``history`` and store all of it. Later writes can be incremental."""
+    facts = warehouse.table("department_facts")
+    written = facts.replace_partitions(with_derived(history, warehouse["kpi_definitions"]))
+    warehouse.table("series_ends").replace_partition(0, series_ends(facts.read()))
+    mark_current(warehouse)
+    return {"rows_read": written.rows, "rows_written": written.rows}
 
 
 def refresh_derived(warehouse: Warehouse, first_month: int | None = None) -> None:
     """Recompute previous values and traffic lights. Months before ``first_month`` stay as is."""
-    store_department_facts(warehouse, warehouse["department_facts"], first_month)
+    facts = warehouse.table("department_facts")
+    if first_month is None:
+        store_department_facts(warehouse, facts.read())
+    else:
+        derived = with_derived(facts.read(), warehouse["kpi_definitions"])
+        facts.replace_partitions(derived.where(F.col("month_key") >= first_month))
 
 
 def rebuild_rollup(
@@ -38,34 +70,96 @@ def rebuild_rollup(
     months: Months = None,
     include_company: bool = False,
     drop_vanished: bool = False,
-) -> None:
+) -> Counts:
     """Roll up employee facts and merge the result into the department facts by key.
 
     That leaves the department feed's figures in place, but also the old roll-up of a department
     whose facts have since gone elsewhere. ``drop_vanished`` removes the latter.
     """
     facts, kpis = warehouse["employee_facts"].where(_among(months)), warehouse["kpi_definitions"]
-    stored = warehouse["department_facts"]
-    if drop_vanished:
-        rolled_up = F.isnull("run_id") & (F.col("department_id") != COMPANY_ID)
-        stored = stored.where(~(rolled_up & _among(months)))
     company = [roll_up_company(facts, kpis)] if include_company else []
-    history = overlaid(stored, roll_up(facts, kpis), *company)
-    store_department_facts(warehouse, history, _first(months))
+    rolled_up = F.isnull("run_id") & (F.col("department_id") != COMPANY_ID)
+    figures = union_all([roll_up(facts, kpis), *company])
+    return merge_figures(warehouse, figures, months, rolled_up & F.lit(drop_vanished))
 
 
 def rebuild_company_rollup(warehouse: Warehouse, months: Months = None) -> DataFrame:
     """Store only the company's figures for the employee KPIs, and return them."""
     facts = warehouse["employee_facts"].where(_among(months))
     company = materialize(roll_up_company(facts, warehouse["kpi_definitions"]))
-    history = overlaid(warehouse["department_facts"], company)
-    store_department_facts(warehouse, history, _first(months))
+    merge_figures(warehouse, company, months)
     return company
 
 
-def _among(months: Months) -> Column:
-    return F.lit(True) if months is None else F.col("month_key").isin(list(months))
+def merge_figures(
+    warehouse: Warehouse, figures: DataFrame, months: Months, dropped: Column | bool = False
+) -> Counts:
+    """Upsert ``figures`` of some ``months``, whose other stored rows go if they are ``dropped``."""
+    if months is None:
+        kept = warehouse["department_facts"].where(~F.lit(dropped))
+        return store_department_facts(warehouse, overlaid(kept, figures))
+    return apply_restatement(warehouse, plan_restatement(warehouse, figures, months, dropped))
+
+
+def plan_restatement(
+    warehouse: Warehouse,
+    figures: DataFrame,
+    months: Collection[int],
+    dropped: Column | bool = False,
+) -> Restatement:
+    """What :func:`merge_figures` would change in some months and, through them, in later ones."""
+    if not is_current(warehouse):
+        refresh_derived(warehouse)
+    facts = warehouse.table("department_facts")
+    first = min(months, default=SERIES_END)
+    restated = restated_figures(
+        facts.read_partitions([month for month in facts.partitions() if month >= first]),
+        warehouse["series_ends"],
+        facts.conform(figures),
+        warehouse["kpi_definitions"],
+        F.lit(dropped) & _among(months),
+    )
+    changes, counts = measured(
+        restated,
+        lambda rows: materialize_as_table(rows.where("differs")),
+        given=F.count_if("is_given"),
+        changed=F.count_if("differs"),
+    )
+    return Restatement(changes, counts["given"], not counts["changed"])
+
+
+def apply_restatement(warehouse: Warehouse, restatement: Restatement) -> Counts:
+    """Write what :func:`plan_restatement` found, by key."""
+    counts = {"rows_read": restatement.figures_given, "rows_written": 0}
+    if restatement.is_empty:
+        return counts
+    is_end = F.col("month_key") == SERIES_END
+    figures = restatement.changes.where(~is_end)
+    ends = restatement.changes.where(is_end).withColumn("last_actual", F.col("previous_value"))
+    written, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.table("department_facts").write_changes(figures, F.col("removed")),
+        lambda: warehouse.table("series_ends").write_changes(ends),
+    )
+    mark_current(warehouse)
+    return counts | {"rows_written": written.rows}
+
+
+def is_current(warehouse: Warehouse) -> bool:
+    """Whether all stored derived values are known to equal a full refresh. No row is read."""
+    return exists(warehouse.spark, _mark(warehouse))
+
+
+def mark_current(warehouse: Warehouse) -> None:
+    """Vouch for the derived values as they are stored now."""
+    make_folder(warehouse.spark, _mark(warehouse))
+
+
+def _mark(warehouse: Warehouse) -> str:
+    names = ["department_facts", "series_ends", "kpi_definitions"]
+    versions = repr([warehouse.table(name).versions() for name in names])
+    return f"{warehouse.root}/marks/derived-{hashlib.sha256(versions.encode()).hexdigest()}"
 
 
-def _first(months: Months) -> int | None:
-    return min(months) if months else None
+def _among(months: Months) -> Column:
+    return F.lit(True) if months is None else F.col("month_key").isin(list(months))

@@ -9,6 +9,7 @@ from tallyhouse.model import (
     COMPLETION_KPI,
     DEPARTMENT_FACT_KEY,
     DEPARTMENT_FACT_VALUES,
+    DERIVED_VALUES,
     DONE,
     EMPLOYEE_FACT_KEY,
     MEASURE,
@@ -20,6 +21,9 @@ SERIES = ["department_id", "kpi_id"]
 
 RATE_UNIT = "%"
 
+# A month after all real ones. A row there would have the series' last actual as previous value.
+SERIES_END = 2**31 - 1
+
 
 def roll_up(employee_facts: DataFrame, kpis: DataFrame) -> DataFrame:
     """Department facts per month and defined KPI.
@@ -136,6 +140,91 @@ def with_derived(department_facts: DataFrame, kpis: DataFrame) -> DataFrame:
     return directed.withColumns(derived).drop("direction")
 
 
+def series_ends(department_facts: DataFrame) -> DataFrame:
+    """The ``last_actual`` of every series."""
+    last_actual = F.max_by("actual", "month_key").alias("last_actual")
+    return department_facts.groupBy(*SERIES).agg(last_actual)
+
+
+def restated_figures(
+    recent: DataFrame, ends: DataFrame, rows: DataFrame, kpis: DataFrame, dropped: Column
+) -> DataFrame:
+    """The ``recent`` department facts without the ``dropped`` ones and with ``rows`` merged in.
+
+    ``recent`` has all stored months from the first of ``rows`` on, with current derived values,
+    and ``ends`` has the :func:`series_ends`. No older month is needed: a series enters with the
+    previous value of its first recent row or, without one, with its last actual.
+
+    Each row has fresh derived values, its ``old`` state, and whether it ``is_given``, ``differs``
+    or is ``removed``. Each series also gets a row in ``SERIES_END``. One shuffle serves all that.
+    """
+    own = [*DEPARTMENT_FACT_VALUES, "run_id"]
+    state, is_end = F.struct(*own, *DERIVED_VALUES), F.col("month_key") == SERIES_END
+    closing = ends.withColumns({"month_key": F.lit(SERIES_END), "previous_value": ends.last_actual})
+    before = recent.withColumn("kept", F.when(~dropped, F.struct(*own)))
+    before = before.unionByName(closing, allowMissingColumns=True)
+    given = rows.withColumn("month_key", F.explode(F.array("month_key", F.lit(SERIES_END))))
+    versions = before.select(*DEPARTMENT_FACT_KEY, state.alias("old"), "kept").unionByName(
+        given.select(*DEPARTMENT_FACT_KEY, F.when(~is_end, F.struct(*own)).alias("new")),
+        allowMissingColumns=True,
+    )
+    by_month = Window.partitionBy(*SERIES).orderBy("month_key")
+    whole = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    carried = {
+        "entering": F.first("old", ignorenulls=True).over(whole)["previous_value"],
+        "preceding": F.last("now", ignorenulls=True).over(earlier),
+    }
+    previous = F.when(F.isnull("preceding"), F.col("entering")).otherwise(F.col("preceding.actual"))
+    return (
+        versions.repartition(*SERIES)
+        .groupBy(*DEPARTMENT_FACT_KEY)
+        .agg(
+            F.max("old").alias("old"),
+            F.coalesce(F.max("new"), F.max("kept")).alias("now"),
+            (F.count("new") > 0).alias("is_given"),
+        )
+        .withColumns(carried)
+        .join(kpis.select("kpi_id", "direction"), "kpi_id", "left")
+        .select("*", "now.*", F.when(F.isnotnull("direction"), previous).alias("previous_value"))
+        .withColumn("status_flag", status_flag())
+        .select(
+            *(*DEPARTMENT_FACT_KEY, *own, *DERIVED_VALUES, "old", "is_given"),
+            (F.isnull("now") & ~is_end).alias("removed"),
+            ((F.isnull("now") & ~is_end) | ~state.eqNullSafe(F.col("old"))).alias("differs"),
+        )
+    )
+
+
+def published_changes(restated: DataFrame) -> DataFrame:
+    """The :func:`restated_figures` that a reader would notice, each with its kind of ``change``."""
+
+    def moved(*names: str) -> Column:
+        return F.struct(*names) != F.struct(*(f"old.{name}" for name in names))
+
+    change = (
+        F.when(F.col("removed"), "REMOVED")
+        .when(F.isnull("old"), "INSERTED")
+        .when(moved(*DEPARTMENT_FACT_VALUES, "status_flag"), "UPDATED")
+        .when(moved("previous_value"), "DERIVED")
+    )
+    before = {"old_actual": F.col("old.actual"), "old_flag": F.col("old.status_flag")}
+    told = restated.withColumns({"change": change, **before})
+    return told.where(f"change IS NOT NULL AND month_key != {SERIES_END}")
+
+
+def stale_rollups(
+    employee_facts: DataFrame, department_facts: DataFrame, kpis: DataFrame
+) -> DataFrame:
+    """The rows of a fresh :func:`roll_up` that are not stored, or stored with other figures."""
+    figures = F.struct("actual", "target", "numerator", "denominator")
+    fresh, stored = (
+        side.select(*DEPARTMENT_FACT_KEY, figures.alias("figures"))
+        for side in (roll_up(employee_facts, kpis), department_facts)
+    )
+    return fresh.join(stored, fresh.columns, "left_anti").select(*DEPARTMENT_FACT_KEY, "figures.*")
+
+
 def restatement_impact(
     employee_facts: DataFrame, corrections: DataFrame, kpis: DataFrame
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The jobs that load, correct and remove facts, rehearsed on copies."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import backfill, closing, loading, registries, retention, runs
+from tallyhouse.jobs import backfill, closing, loading, registries, retention, rollups, runs
 from tallyhouse.model import (
     COMPLETION_KPI,
     DEPARTMENT_FACT_KEY,
@@ -39,20 +39,31 @@ DEPARTMENT_TABLES = ("department_facts", "kpi_targets")
 NEW_KPIS = {"SURVEY_SCORE": "M_SURVEY", "DESK_AUDITS": "M_DESK"}
 
 
+def sandbox_with_figures(tables: Snapshot, *copied: str, empty: Collection[str] = ()) -> Warehouse:
+    """A sandbox that also has the department facts, with derived values as in a live warehouse."""
+    warehouse = Warehouse.sandbox(tables, empty=["department_facts", *empty])
+    run_together(
+        tables.spark,
+        lambda: warehouse.import_tables(tables, set(copied) - {"department_facts"}),
+        lambda: rollups.store_department_facts(warehouse, tables["department_facts"]),
+    )
+    return warehouse
+
+
 def rehearsal(
     spark: SparkSession,
     data_dir: str,
     feed: Feed = EMPLOYEE_FEED,
     copied: tuple[str, ...] = retention.FACT_TABLES,
 ) -> tuple[Warehouse, Inbox]:
-    """A sandbox with its own ``copied`` tables, and a folder with the archived files of a feed.
+    """A :func:`sandbox_with_figures`, and a folder with the archived files of a feed.
 
-    Staging starts empty unless it is copied.
+    Staging starts empty unless it is ``copied``.
     """
     tables = Snapshot(spark, data_dir)
     warehouse, inbox = run_together(
         spark,
-        lambda: Warehouse.sandbox(tables, *copied, empty={feed.staging_table} - set(copied)),
+        lambda: sandbox_with_figures(tables, *copied, empty={feed.staging_table} - set(copied)),
         lambda: ArchiveInbox(tables).restored(feed.name),
     )
     return warehouse, inbox

@@ -140,7 +140,7 @@ def _targets(random: Random) -> Rows:
 
 def _staging(random: Random) -> Rows:
     return [
-        {"stg_id": stg_id, "loaded_at": NOW}
+        {"stg_id": stg_id, "loaded_at": NOW - timedelta(days=6 * (stg_id % 3))}
         | _picked(
             random,
             run_id=[None, 1, 2, 3],
