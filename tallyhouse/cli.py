@@ -7,12 +7,17 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.truetype import Font, read_font
 from tallyhouse.jobs import (
     closing,
+    corrections,
+    downloads,
+    importing,
     loading,
     mailing,
     registries,
@@ -21,7 +26,7 @@ from tallyhouse.jobs import (
     rollups,
     runs,
 )
-from tallyhouse.jobs.quality import trace_facts, verify_warehouse
+from tallyhouse.jobs.quality import load_states, trace_facts, verify_warehouse
 from tallyhouse.model import HISTORY, LAYOUTS, REGISTRIES, column_types
 from tallyhouse.operators.lineage import etl_health
 from tallyhouse.runtime import build_session
@@ -40,9 +45,12 @@ Command = Callable[[Warehouse, Arguments], int | None]
 
 LOADERS = {"employee": loading.load_employee_feed, "department": loading.load_department_feed}
 
+# The errors that end a command with a message rather than a traceback.
+REFUSALS = (loading.LoadError, importing.ImportRefused, FileNotFoundError, FileExistsError)
+
 
 def import_(warehouse: Warehouse, given: Arguments) -> None:
-    """Start a warehouse from the tables of an export."""
+    """Start a warehouse from the tables of an export, just as they are."""
     export = Snapshot(warehouse.spark, given.export)
     names = [name for name in REGISTRIES | HISTORY if name in export]
     if not names:
@@ -51,6 +59,16 @@ def import_(warehouse: Warehouse, given: Arguments) -> None:
     print(json.dumps({"imported": names}))
 
 
+def admit(warehouse: Warehouse, given: Arguments) -> None:
+    """Import the rows of an export that keep the rules, and set the others aside."""
+    export = Snapshot(warehouse.spark, given.export)
+    tables = {name: export[name] for name in importing.GATED_TABLES if name in export}
+    if not tables:
+        raise FileNotFoundError(f"{given.export} holds no tables that have rules")
+    report = importing.import_rows(warehouse, tables, given.strict, given.upsert, given.buckets)
+    print(json.dumps({name: counts._asdict() for name, counts in report.items()}))
+
+
 def calendar(warehouse: Warehouse, given: Arguments) -> None:
     """Add days to the calendar. Loads accept only the months that it spans."""
     registries.extend_calendar(warehouse, given.first_day, given.last_day)
@@ -83,6 +101,17 @@ def watch(warehouse: Warehouse, given: Arguments) -> None:
     start_feed_stream(warehouse, inbox, given.every).awaitTermination()
 
 
+def correct(warehouse: Warehouse, given: Arguments) -> None:
+    """Apply an export's staged records as one batch, through to the department figures."""
+    batch = Snapshot(warehouse.spark, given.export)["employee_feed"]
+    print(json.dumps(corrections.apply_corrections(warehouse, batch, given.batch_no)))
+
+
+def compact(warehouse: Warehouse, _given: Arguments) -> None:
+    """Fold the changes that were written by key into their tables. No row changes."""
+    print(json.dumps(corrections.compact(warehouse)))
+
+
 def reprocess(warehouse: Warehouse, given: Arguments) -> None:
     """Bring the alias table up to date, and transform a staged department run again."""
     registries.build_aliases(warehouse)
@@ -122,7 +151,7 @@ def send(warehouse: Warehouse, given: Arguments) -> int:
         given.dry_run,
         given.force,
         given.ignore_schedule,
-        mailing.Dispatch(given.attach),
+        mailing.Dispatch(given.attach, font=given.font),
     )
     print(json.dumps(done.counts))
     return done.counts["failed"]
@@ -130,7 +159,7 @@ def send(warehouse: Warehouse, given: Arguments) -> int:
 
 def send_now(warehouse: Warehouse, given: Arguments) -> int:
     """Queue the report for all recipients at once, outside the schedule."""
-    dispatch = mailing.Dispatch(given.attach)
+    dispatch = mailing.Dispatch(given.attach, font=given.font)
     done = mailing.send_reports_now(
         warehouse, _now(given), getpass.getuser(), given.month, dispatch
     )
@@ -148,10 +177,25 @@ def close(warehouse: Warehouse, given: Arguments) -> int:
 
 def render(warehouse: Warehouse, given: Arguments) -> None:
     """Store every recipient's report as a table, a PDF and a spreadsheet."""
-    attachments = reporting.render_documents(warehouse, _now(given), given.month)
+    attachments = reporting.render_documents(warehouse, _now(given), given.month, given.font)
     print(json.dumps({"attachments": attachments.count()}))
 
 
+def publish(warehouse: Warehouse, given: Arguments) -> None:
+    """Write every recipient's report into a folder, as files that people can open."""
+    formats = [reporting.file_format(name, given.font) for name in given.formats]
+    files = reporting.publish_reports(warehouse, given.folder, _now(given), formats, given.month)
+    print(json.dumps({"files": files.count()}))
+
+
+def download(warehouse: Warehouse, given: Arguments) -> int:
+    """Write one user's dashboard into a folder, and print the file's path."""
+    request = given.user_id, given.attach, given.folder, _now(given), given.month, given.department
+    path = downloads.export_dashboard(warehouse, *request, given.font)
+    print(json.dumps({"file": path}))
+    return path is None
+
+
 def verify(warehouse: Warehouse, _given: Arguments) -> int:
     """Check the employee facts, their roll-up and the records of the loads."""
     verdicts = verify_warehouse(warehouse).collect()
@@ -165,6 +209,11 @@ def trace(warehouse: Warehouse, given: Arguments) -> None:
     trace_facts(warehouse).orderBy("month_key", "table_name", ascending=False).show(given.rows)
 
 
+def loads(warehouse: Warehouse, given: Arguments) -> None:
+    """Show the latest employee loads with their facts, and the roll-ups that they left undone."""
+    load_states(warehouse).orderBy("run_id", ascending=False).show(given.rows, truncate=False)
+
+
 def health(warehouse: Warehouse, given: Arguments) -> None:
     """Show the latest runs with their duration, steps and rejects."""
     logs = runs.latest_attempts(warehouse), warehouse["step_log"], warehouse["reject_log"]
@@ -200,6 +249,14 @@ def month(text: str) -> int:
     return int(text)
 
 
+def font(path: str) -> Font:
+    """A TrueType file on this machine."""
+    try:
+        return read_font(Path(path).read_bytes())
+    except OSError as error:
+        raise ValueError(path) from error
+
+
 def plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
     """A plan named by its group and function, such as ``monitoring.valid_months``."""
     group, _, function = name.partition(".")
@@ -222,10 +279,18 @@ ARGUMENTS = {
     "plan": {"type": plan, "help": "such as monitoring.department_monitoring"},
     "run_id": {"type": int, "help": "the load that staged the records"},
     "definitions": {"help": "CSV file with kpi_code and other columns of kpi_definitions"},
+    "batch_no": {"type": int, "help": "higher than that of the batch before"},
+    "folder": {"help": "folder for the files, which the executors must share"},
+    "user_id": {"help": "the account that asks"},
+    "--department": {"help": "the code of the department to show"},
+    "--font": {"type": font, "help": ".ttf file for names beyond Western European text"},
+    "--formats": {"nargs": "+", "choices": reporting.ALL_FORMATS, "default": reporting.ALL_FORMATS},
+    "--upsert": _switch("replace stored rows instead of refusing their keys"),
+    "--buckets": {"type": int, "help": "lay new employee facts out in so many sorted buckets"},
     "--month": {"type": month, "help": "yyyyMM"},
     "--feed": {"choices": list(LOADERS), "default": "employee"},
-    "--since": {"type": datetime.fromisoformat, "help": "leave older files (UTC) unopened"},
-    "--strict": _switch("fail on an unreadable file"),
+    "--since": {"type": datetime.fromisoformat, "help": "leave older files (UTC) alone"},
+    "--strict": _switch("write no data if any file is unreadable or any imported row is refused"),
     "--reload": _switch("load files that the ledger already knows"),
     "--by-key": _switch("merge employee records by key instead of replacing their months"),
     "--every": {"help": "such as '5 minutes'; without it, stop once caught up"},
@@ -233,7 +298,7 @@ ARGUMENTS = {
     "--drop-vanished": _switch("remove old roll-ups that no employee facts stand behind"),
     "--now": {"type": datetime.fromisoformat, "help": "act as if it were this time"},
     "--zone": {"type": zone, "default": UTC, "help": "that of schedules and lockouts, if not UTC"},
-    "--attach": {"choices": list(reporting.RENDERERS), "default": mailing.PDF},
+    "--attach": {"choices": reporting.ATTACHMENT_FORMATS, "default": mailing.PDF},
     "--dry-run": _switch("write nothing"),
     "--force": _switch("send what was sent before, too"),
     "--ignore-schedule": _switch("send to those whose time has not come, too"),
@@ -242,23 +307,31 @@ ARGUMENTS = {
     "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
 }
 
+_RENDERING = ["--month", "--now", "--zone", "--font"]
+
 COMMANDS: dict[Command, list[str]] = {
     import_: ["export"],
+    admit: ["export", "--strict", "--upsert", "--buckets"],
     calendar: ["first_day", "last_day"],
     load: ["inbox", "--feed", "--month", "--since", "--strict", "--reload", "--by-key"],
     load_month: ["inbox", "month"],
     watch: ["inbox", "--every"],
+    correct: ["export", "batch_no"],
+    compact: [],
     reprocess: ["run_id"],
     onboard: ["definitions"],
     rollup: ["--month", "--company", "--drop-vanished"],
     refresh: ["--month"],
     purge: ["month"],
-    send: ["--month", "--now", "--zone", "--attach", "--dry-run", "--force", "--ignore-schedule"],
-    send_now: ["--month", "--now", "--zone", "--attach"],
+    send: [*_RENDERING, "--attach", "--dry-run", "--force", "--ignore-schedule"],
+    send_now: [*_RENDERING, "--attach"],
     close: ["inbox", "--now", "--zone"],
-    render: ["--month", "--now", "--zone"],
+    render: _RENDERING,
+    publish: ["folder", *_RENDERING, "--formats"],
+    download: ["user_id", "folder", *_RENDERING, "--attach", "--department"],
     verify: [],
     trace: ["--rows"],
+    loads: ["--rows"],
     health: ["--rows"],
     query: ["plan", "--rows", "--output", "--format"],
 }
@@ -285,9 +358,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        if given.command is not import_ and not exists(spark, given.warehouse):
+        if given.command not in (import_, admit) and not exists(spark, given.warehouse):
             raise FileNotFoundError(f"there is no warehouse at {given.warehouse}")
         return 1 if given.command(Warehouse(spark, given.warehouse), given) else 0
-    except (loading.LoadError, FileNotFoundError, FileExistsError) as error:
+    except REFUSALS as error:
         log.error("%s", error)
         return 1

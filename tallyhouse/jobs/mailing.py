@@ -13,11 +13,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.truetype import Font
 from tallyhouse.jobs.reporting import (
-    RENDERERS,
     active_recipients,
     build_report_rows,
+    file_format,
     month_and_recipients,
+    render_files,
+    warn_of_lost_characters,
 )
 from tallyhouse.model import MANUAL, PENDING, SCHEDULED
 from tallyhouse.operators import mailing, reports
@@ -49,11 +52,13 @@ class Dispatch:
     Attributes:
         file_format: The attachment's, PDF or XLSX.
         refusal: The error for a mail, given its ``email``, that the relay would not take; else
-        null.
+            null.
+        font: For the characters of a PDF beyond Western European text.
     """
 
     file_format: str = PDF
     refusal: Column | None = None
+    font: Font | None = None
 
     def error(self) -> Column:
         """Why a mail cannot be handed over, or null."""
@@ -92,7 +97,7 @@ def send_scheduled_reports(
     sends = plan.where(F.col("decision") == mailing.SEND)
     if not force:
         sends = mailing.without_hopeless(sends, of_month(warehouse["outbox"], month))
-    return _carry_out(warehouse, plan, sends, month, dispatch, dry_run)
+    return _carry_out(warehouse, plan, sends, month, now, dispatch, dry_run)
 
 
 def send_reports_now(
@@ -110,7 +115,7 @@ def send_reports_now(
     plan = mailing.plan_manual(_counted(warehouse, everyone, month))
     plan = materialize(opened(plan, now, MANUAL, requested_by))
     sends = plan.where(F.col("decision") == mailing.SEND)
-    return _carry_out(warehouse, plan, sends, month, dispatch, dry_run=False)
+    return _carry_out(warehouse, plan, sends, month, now, dispatch, dry_run=False)
 
 
 def _counted(warehouse: Warehouse, receivers: DataFrame, month: int | None) -> DataFrame:
@@ -134,18 +139,21 @@ def _carry_out(
     plan: DataFrame,
     sends: DataFrame,
     month: int | None,
+    now: datetime,
     dispatch: Dispatch,
     dry_run: bool,
 ) -> Mailing:
     attempts = sends.withColumn("undeliverable", dispatch.error())
     if not dry_run and not attempts.isEmpty():
-        attempts = _deliver(warehouse, attempts, month, dispatch.file_format)
+        attempts = _deliver(warehouse, attempts, month, now, dispatch)
     counts = mailing.count_decisions(plan, attempts).first().asDict()
     log.info("mailing for %s%s: %s", month, " (dry run)" if dry_run else "", counts)
     return Mailing(plan, counts)
 
 
-def _deliver(warehouse: Warehouse, sends: DataFrame, month: int, file_format: str) -> DataFrame:
+def _deliver(
+    warehouse: Warehouse, sends: DataFrame, month: int, made_at: datetime, dispatch: Dispatch
+) -> DataFrame:
     """Log and queue those ``sends`` that have a report, and return them.
 
     A mailing is known by the id of its first delivery. Its reports are stored once per scope, as
@@ -159,7 +167,9 @@ def _deliver(warehouse: Warehouse, sends: DataFrame, month: int, file_format: st
         return warehouse.table(name).read_partitions([mailing_id])
 
     report_rows = stored("outbox_report_rows", build_report_rows(warehouse, sends, month))
-    files = stored("outbox_attachments", RENDERERS[file_format](report_rows))
+    formats = [file_format(dispatch.file_format, dispatch.font)]
+    files = stored("outbox_attachments", render_files(report_rows, sends, month, made_at, formats))
+    warn_of_lost_characters(files)
     attached = sends.join(files.drop("content"), ["month_key", "report_key"])
     pending = with_new_ids(attached, ["subscription_id"], "delivery_id", mailing_id)
     deliveries.append(pending)

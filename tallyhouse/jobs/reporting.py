@@ -1,22 +1,43 @@
 """Writing the monthly reports as tables, files and covering mails."""
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.truetype import Font
 from tallyhouse.jobs.months import latest_valid_month
 from tallyhouse.model import Tables
 from tallyhouse.operators import reports
+from tallyhouse.operators.assembly import FileFormat
 from tallyhouse.operators.dashboards import month_measures
+from tallyhouse.operators.extracts import CSV, JSON, csv_format, json_format
 from tallyhouse.operators.keyed import union_all
-from tallyhouse.operators.printouts import PDF, render_printouts
+from tallyhouse.operators.printouts import PDF, pdf_format
 from tallyhouse.operators.subscriptions import active_subscriptions
-from tallyhouse.operators.workbooks import XLSX, render_workbooks
+from tallyhouse.operators.workbooks import XLSX, xlsx_format
 from tallyhouse.runtime import materialize, run_together
+from tallyhouse.sources.outfolder import save_files
 from tallyhouse.sources.warehouse import Warehouse
 
-RENDERERS = {PDF: render_printouts, XLSX: render_workbooks}
+log = logging.getLogger(__name__)
+
+ATTACHMENT_FORMATS = (PDF, XLSX)
+ALL_FORMATS = (*ATTACHMENT_FORMATS, CSV, JSON)
+
+
+def file_format(name: str, font: Font | None = None) -> FileFormat:
+    """The format of that ``name``. A PDF needs the ``font`` for anything but Western scripts."""
+    formats = pdf_format(font), xlsx_format(), csv_format(), json_format()
+    return {one.name: one for one in formats}[name]
+
+
+def warn_of_lost_characters(files: DataFrame) -> None:
+    """Log how many of the stored ``files`` print a question mark in place of some character."""
+    if damaged := files.where("lost_characters > 0").count():
+        log.warning("%d files cannot show all their characters; name a font that has them", damaged)
 
 
 def active_recipients(tables: Tables, now: datetime) -> DataFrame:
@@ -48,6 +69,10 @@ def build_report_rows(tables: Tables, recipients: DataFrame, month: int) -> Data
 
 def export_reports(warehouse: Warehouse, now: datetime, month: int | None = None) -> int | None:
     """Store a month's reports and which subscription gets which; return the month."""
+    return _export(warehouse, now, month)[0]
+
+
+def _export(warehouse: Warehouse, now: datetime, month: int | None) -> tuple[int | None, DataFrame]:
     month, active = month_and_recipients(warehouse, month, active_recipients(warehouse, now))
     if month is not None:
         table = warehouse.table("report_rows")
@@ -55,7 +80,15 @@ def export_reports(warehouse: Warehouse, now: datetime, month: int | None = None
         exported = table.read_partitions([month]).where("position = 1")
         served = active.join(exported, "report_key", "left_semi")
         warehouse.table("report_recipients").replace_partition(month, served)
-    return month
+    return month, active
+
+
+def render_files(
+    rows: DataFrame, recipients: DataFrame, month: int, now: datetime, formats: Sequence[FileFormat]
+) -> DataFrame:
+    """A file in each format for each report in the stored ``rows``."""
+    covers = reports.mailed_covers(recipients, rows, month, now)
+    return union_all([one.render(rows, covers) for one in formats])
 
 
 def fetch_report(warehouse: Warehouse, month: int, report_key: str) -> DataFrame:
@@ -65,20 +98,44 @@ def fetch_report(warehouse: Warehouse, month: int, report_key: str) -> DataFrame
     return rows.where(F.col("report_key") == report_key).orderBy(summary_first, "position")
 
 
-def render_documents(warehouse: Warehouse, now: datetime, month: int | None = None) -> DataFrame:
+def render_documents(
+    warehouse: Warehouse, now: datetime, month: int | None = None, font: Font | None = None
+) -> DataFrame:
     """Export a month's reports and store each as PDF and spreadsheet; return everyone's files.
 
     A file is stored once in ``report_documents``, however many recipients share it.
     """
-    month = export_reports(warehouse, now, month)
-    stored = warehouse.table("report_documents")
+    (month, active), stored = _export(warehouse, now, month), warehouse.table("report_documents")
     if month is not None:
         rows = warehouse.table("report_rows").read_partitions([month])
-        stored.replace_partition(month, union_all([render(rows) for render in RENDERERS.values()]))
+        formats = [file_format(name, font) for name in ATTACHMENT_FORMATS]
+        stored.replace_partition(month, render_files(rows, active, month, now, formats))
+        warn_of_lost_characters(stored.read_partitions([month]))
     recipients = warehouse.table("report_recipients").read_partitions([month])
     return recipients.join(stored.read().drop("content"), ["month_key", "report_key"])
 
 
+def publish_reports(
+    warehouse: Warehouse,
+    folder: str,
+    now: datetime,
+    formats: Sequence[FileFormat],
+    month: int | None = None,
+) -> DataFrame:
+    """Export a month's reports as files into ``folder``, and return their list.
+
+    The list is kept in ``report_files``, and ``report_recipients`` says whose they are. Files of
+    earlier runs stay in the folder.
+    """
+    (month, active), listed = _export(warehouse, now, month), warehouse.table("report_files")
+    if month is not None:
+        rows = warehouse.table("report_rows").read_partitions([month])
+        saved = save_files(render_files(rows, active, month, now, formats), folder)
+        listed.replace_partition(month, saved)
+        warn_of_lost_characters(saved)
+    return listed.read_partitions([month])
+
+
 def draft_cover_mails(warehouse: Warehouse, now: datetime, month: int | None = None) -> DataFrame:
     """Store the covering mail of every recipient who has a report, due or not, and return them."""
     month, active = month_and_recipients(warehouse, month, active_recipients(warehouse, now))

@@ -103,7 +103,15 @@ def overall_completion(
 def effective_department(
     audit_log: DataFrame, accounts: DataFrame, departments: DataFrame
 ) -> DataFrame:
-    """The department that each dashboard request is shown, and whether it was denied.
+    """The department that each dashboard request is shown, and whether it was denied."""
+    shown = with_shown_department(_events(audit_log, "VIEW_DASHBOARD"), accounts, departments)
+    return shown.select("audit_id", "user_id", "department_id", "denied")
+
+
+def with_shown_department(
+    requests: DataFrame, accounts: DataFrame, departments: DataFrame
+) -> DataFrame:
+    """Add ``department_id``, ``denied`` and ``is_admin`` to known users' requests for ``detail``.
 
     A denied or empty request falls back to the user's home department. If that cannot be
     selected, the first selectable department by name is shown.
@@ -122,7 +130,7 @@ def effective_department(
     by_code = selectable.groupBy(F.col("department_code").alias("detail")).agg(
         F.min("department_id").alias("requested")
     )
-    requests = lookup(_events(audit_log, "VIEW_DASHBOARD"), by_code, "detail")
+    resolved = lookup(requests, by_code, "detail")
 
     admin, home = F.col("is_admin"), F.col("home")
     asked = F.coalesce(F.col("detail") != "", F.lit(False))
@@ -130,8 +138,8 @@ def effective_department(
     candidate = F.when(asked & ~denied, F.col("requested")).when(home > 0, home)
     first_of_all = selectable.agg(_first_department_by_name()).scalar()
     shown = F.coalesce(candidate, "first_by_name", F.when(admin, first_of_all))
-    return lookup(requests, profiles, "user_id", "inner").select(
-        "audit_id", "user_id", shown.alias("department_id"), denied.alias("denied")
+    return lookup(resolved, profiles, "user_id", "inner").select(
+        *requests.columns, shown.alias("department_id"), denied.alias("denied"), "is_admin"
     )
 
 

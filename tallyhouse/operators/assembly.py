@@ -1,18 +1,35 @@
 """Joining the pieces that Spark has rendered into one file per report."""
 
+import json
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyhouse.operators.reports import SUMMARY
+from tallyhouse.operators.reports import BY_DEPARTMENT, SUMMARY
 from tallyhouse.runtime import ship_library
 
-_FILES = "month_key int, report_key string, row_count bigint, content binary"
+_FILES = """month_key int, report_key string, volume bigint, row_count bigint, content binary,
+    lost_characters bigint"""
 _BATCH_BYTES = 4 << 20
+_COVER = "COVER"
+
+
+class Cover(NamedTuple):
+    """What a report says about itself: whose it is, when it was made, and its summary's lights."""
+
+    month_key: int
+    scope_label: str
+    made_at: str
+    total: int
+    green: int
+    yellow: int
+    red: int
 
 
 class Piece(NamedTuple):
@@ -20,56 +37,91 @@ class Piece(NamedTuple):
 
     month_key: int
     report_key: str
+    volume: int
     section: str
     number: int
     rows: int
     markup: str
 
 
-def in_pieces(lines: DataFrame, rows_per_piece: int) -> DataFrame:
-    """Join the ``markup`` of report rows into pieces, which are made in parallel."""
-    number = F.expr(f"(position - 1) div {rows_per_piece}").alias("number")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "markup")))["markup"]
-    pieces = lines.groupBy("month_key", "report_key", "section", number)
-    return pieces.agg(F.count("*").alias("rows"), F.array_join(in_order, "").alias("markup"))
+class Document(NamedTuple):
+    """A file's bytes, and how many characters it could not show."""
+
+    content: bytes
+    lost_characters: int = 0
 
 
-def assemble(
-    pieces: DataFrame, file_format: str, write: Callable[[Iterable[Piece]], bytes]
-) -> DataFrame:
-    """One file per report, with name, size and hash. Its pieces stream through ``write`` in order.
+class FileFormat(NamedTuple):
+    """How Spark gives report rows their ``markup``, and how pieces of that become a file.
 
-    A task holds only the compressed file, never all of a report's rows.
+    With ``pieces_per_volume``, a long report is cut into several files, made by several tasks.
+    Only the first has the cover.
     """
 
-    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(some: Iterable[Piece], counts: list[int]) -> Iterator[Piece]:
-            for piece in some:
-                counts.append(piece.rows)
-                yield piece
-
-        types = [pa.int32(), pa.string(), pa.int64(), pa.binary()]
-        schema = pa.schema(zip(["month_key", "report_key", "row_count", "content"], types))
-        stream = (Piece(**row) for batch in batches for row in batch.to_pylist())
-        done, size = [], 0
-        for report, own in groupby(stream, key=lambda piece: piece[:2]):
-            content = write(counted(own, counts := []))
-            done.append((*report, sum(counts), content))
-            if (size := size + len(content)) > _BATCH_BYTES:
-                yield pa.record_batch(list(map(list, zip(*done))), schema=schema)
-                done, size = [], 0
-        if done:
-            yield pa.record_batch(list(map(list, zip(*done))), schema=schema)
+    name: str
+    mark_up: Callable[[DataFrame], DataFrame]
+    write: Callable[[Cover | None, Iterable[Piece]], Document]
+    rows_per_piece: int = 1000
+    pieces_per_volume: int | None = None
 
-    ship_library(pieces.sparkSession)
-    in_order = pieces.repartition("month_key", "report_key").sortWithinPartitions(
-        "month_key", "report_key", F.col("section") != SUMMARY, "number"
-    )
-    return in_order.mapInArrow(files, _FILES).withColumns(
-        {
-            "file_format": F.lit(file_format),
-            "file_name": F.format_string(f"KPI_Report_%d.{file_format.lower()}", "month_key"),
-            "size_bytes": F.length("content").cast("bigint"),
-            "file_hash": F.sha2("content", 256),
-        }
-    )
+    def render(self, report_rows: DataFrame, covers: DataFrame) -> DataFrame:
+        """The :meth:`files` of the reports that ``covers`` names, even of those without rows."""
+        return self.files(self.pieces(report_rows), covers)
+
+    def pieces(self, report_rows: DataFrame) -> DataFrame:
+        """Join the markup of report rows into pieces, which are made in parallel."""
+        number = F.expr(f"(position - 1) div {self.rows_per_piece}").alias("number")
+        in_order = F.sort_array(F.collect_list(F.struct("position", "markup")))["markup"]
+        pieces = self.mark_up(report_rows).groupBy("month_key", "report_key", "section", number)
+        return pieces.agg(F.count("*").alias("rows"), F.array_join(in_order, "").alias("markup"))
+
+    def files(self, pieces: DataFrame, covers: DataFrame) -> DataFrame:
+        """Each file with its name, size and hash. Its pieces stream through ``write`` in order."""
+        described = covers.selectExpr(
+            *("month_key", "report_key", f"'{_COVER}' AS section", "0L AS number", "0L AS rows"),
+            f"to_json(struct({', '.join(Cover._fields)})) AS markup",
+        )
+        volume = f"number div {self.pieces_per_volume}" if self.pieces_per_volume else "0L"
+        file = ["month_key", "report_key", "volume"]
+        section_order = F.array_position(F.lit([_COVER, SUMMARY, BY_DEPARTMENT]), F.col("section"))
+        in_order = (
+            pieces.unionByName(described)
+            .withColumn("volume", F.expr(f"if(section = '{BY_DEPARTMENT}', {volume}, 0)"))
+            .repartition(*file)
+            .sortWithinPartitions(*file, section_order, "number")
+        )
+        ship_library(pieces.sparkSession)
+        schema, write = to_arrow_schema(StructType.fromDDL(_FILES)), self.write
+        files = in_order.mapInArrow(lambda batches: _written(write, schema, batches), _FILES)
+        sequel = F.expr("if(volume > 0, concat('_', volume + 1), '')")
+        file_name = F.format_string(f"KPI_Report_%06d%s.{self.name.lower()}", "month_key", sequel)
+        return files.withColumns(
+            {
+                "file_format": F.lit(self.name),
+                "file_name": file_name,
+                "size_bytes": F.length("content").cast("bigint"),
+                "file_hash": F.sha2("content", 256),
+            }
+        )
+
+
+def _written(
+    write: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def counted(some: Iterable[Piece], counts: list[int]) -> Iterator[Piece]:
+        for piece in some:
+            counts.append(piece.rows)
+            yield piece
+
+    stream = (Piece(**row) for batch in batches for row in batch.to_pylist())
+    done, size = [], 0
+    for file, own in groupby(stream, key=lambda piece: piece[:3]):
+        first = next(own)
+        cover = Cover(**json.loads(first.markup)) if first.section == _COVER else None
+        document = write(cover, counted(own if cover else chain([first], own), counts := []))
+        done.append((*file, sum(counts), *document))
+        if (size := size + len(document.content)) > _BATCH_BYTES:
+            yield pa.record_batch(list(map(list, zip(*done))), schema=schema)
+            done, size = [], 0
+    if done:
+        yield pa.record_batch(list(map(list, zip(*done))), schema=schema)

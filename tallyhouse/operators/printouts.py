@@ -1,26 +1,30 @@
-"""Reports as PDF files: landscape A4 pages of a table in a fixed-width font.
+"""Reports as PDF files: whose report it is and its totals, then a table in a fixed-width font.
 
-Spark sets the lines and pages; Python only numbers the objects. The font is one that every reader
-has, and covers Western European text. Other characters print as ``?``; the spreadsheets keep them.
+Spark sets the lines, and wraps a long name over as many as it needs. Python cuts them into pages.
 """
 
-import zlib
-from collections.abc import Iterable
-from itertools import accumulate
+import textwrap
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched, chain, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import pdf
+from tallyhouse.functions.formatting import STATUS_TEXTS
+from tallyhouse.functions.truetype import Font
 from tallyhouse.model import GREEN, RED, YELLOW
-from tallyhouse.operators.assembly import Piece, assemble, in_pieces
+from tallyhouse.operators.assembly import Cover, Document, FileFormat, Piece
 from tallyhouse.operators.dashboards import with_report_texts
 from tallyhouse.operators.keyed import sealed
+from tallyhouse.operators.reports import SUMMARY
 from tallyhouse.operators.workbooks import SHEET_NAMES
 
 PDF = "PDF"
-ROWS_PER_PAGE = 44
+LINES_PER_PAGE = 43
 
-# Each column's heading and width in characters. Names are cut to fit; figures never are.
+# Each column's heading and width in characters.
 _NAMES = {"department_name": ("Department", 44), "kpi_name": ("KPI", 36), "unit": ("Unit", 8)}
 _FIGURES = {
     "actual_text": ("Actual", 17),
@@ -28,70 +32,79 @@ _FIGURES = {
     "achievement_text": ("Achievement", 13),
     "mom_text": ("Change", 11),
 }
+_LINE_CHARS = 158
 _LIGHT_COLOURS = {GREEN: "0 .5 0", YELLOW: ".7 .5 0", RED: ".8 0 0"}
-_FONTS = {"Plain": "Courier", "Bold": "Courier-Bold"}
 
-# The numbers of a file's first objects.
-_CATALOG, _PAGE_TREE, _FIRST_PAGE = 1, 2, 3
 
+def pdf_format(font: Font | None = None) -> FileFormat:
+    """Each section starts a page, and equal reports are equal bytes.
 
-def render_printouts(report_rows: DataFrame) -> DataFrame:
-    """One ``.pdf`` file per report. Each section starts a page. Equal reports are equal bytes."""
-    texts = sealed(with_report_texts(report_rows))
-    return assemble(in_pieces(texts.withColumn("markup", _line()), ROWS_PER_PAGE), PDF, _document)
+    Characters beyond Western European text need a ``font``, which only the files that have some
+    embed. Those that it lacks print as ``?`` and are counted in ``lost_characters``.
+    """
+    return FileFormat(PDF, _mark_up, partial(_write, font))
 
 
-def _line() -> Column:
-    def name(column: str, width: int) -> Column:
-        text = F.coalesce(F.col(column), F.lit(""))
-        cut = F.concat(F.substring(text, 1, width - 2), F.lit("\N{HORIZONTAL ELLIPSIS}"))
-        return F.rpad(F.when(F.length(text) < width, text).otherwise(cut), width, " ")
-
-    def shown(*texts: Column) -> Column:
-        printable = F.regexp_replace(F.concat(*texts), r"\p{Cntrl}", " ")
-        return F.concat(F.lit("("), F.regexp_replace(printable, r"[()\\]", r"\\$0"), F.lit(") Tj"))
-
-    department, *others = (name(column, width) for column, (_, width) in _NAMES.items())
-    figures = [
-        F.format_string(f" %{width - 1}s", column) for column, (_, width) in _FIGURES.items()
-    ]
+def _mark_up(report_rows: DataFrame) -> DataFrame:
+    figures = [F.format_string(f" %{width - 1}s", name) for name, (_, width) in _FIGURES.items()]
     lit = [F.when(F.col("status_flag") == light, rgb) for light, rgb in _LIGHT_COLOURS.items()]
-    return F.format_string(
-        "T* /%s 8 Tf %s /Plain 8 Tf %s %s rg %s 0 g\n",
-        F.when(F.col("first_of_department"), "Bold").otherwise("Plain"),
-        shown(department),
-        shown(*others, *figures),
+    prepared = {name: _wrapped(name, width - 1) for name, (_, width) in _NAMES.items()}
+    prepared["figures"] = F.format_string(
+        " /Plain 8 Tf (%s) Tj %s rg /Plain 8 Tf (  %s) Tj 0 g",
+        F.concat(*figures),
         F.coalesce(*lit, F.lit("0 0 0")),
-        shown(F.lit("  "), F.col("status_text")),
+        "status_text",
+    )
+    rows = sealed(sealed(with_report_texts(report_rows)).withColumns(prepared))
+    last_line = F.greatest(F.lit(1), *map(F.size, _NAMES)) - 1
+    lines = F.transform(F.sequence(F.lit(0), last_line), _line)
+    return rows.withColumn("markup", F.array_join(lines, ""))
+
+
+def _wrapped(name: str, width: int) -> Column:
+    """The lines of a text, broken at a space if there is one, and not before an accent."""
+    text, most = F.regexp_replace(F.coalesce(name, F.lit("")), r"\p{Cntrl}", " "), f".{{1,{width}}}"
+    return F.regexp_extract_all(text, F.lit(rf"(?s){most}(?: |\z)|{most}(?!\p{{M}})|{most}"), 0)
+
+
+def _line(number: Column) -> Column:
+    def escaped(*cells: Column) -> Column:
+        return F.regexp_replace(F.concat(*cells), r"[()\\]", r"\\$0")
+
+    department, *others = (
+        F.rpad(F.coalesce(F.get(name, number), F.lit("")), width, " ")
+        for name, (_, width) in _NAMES.items()
     )
+    style = F.when(F.col("first_of_department"), "Bold").otherwise("Plain")
+    parts = ["T* /", style, " 8 Tf (", escaped(department), ") Tj /Plain 8 Tf (", escaped(*others)]
+    parts += [") Tj", F.when(number == 0, F.col("figures")), "\n"]
+    return F.concat_ws("", *map(F.lit, parts))
+
+
+def _write(font: Font | None, cover: Cover, pieces: Iterable[Piece]) -> Document:
+    footer = f"BT 36 24 Td {pdf.shown(f'Generated {cover.made_at}')} ET"
+    return Document(*pdf.document(_pages(cover, pieces), footer, font))
 
 
-def _page(piece: Piece) -> bytes:
-    year, month = divmod(piece.month_key, 100)
-    title = f"KPI report {year}-{month:02}: {SHEET_NAMES[piece.section]}, page {piece.number + 1}"
+def _pages(cover: Cover, pieces: Iterable[Piece]) -> Iterator[str]:
+    year, month = divmod(cover.month_key, 100)
     headings = [text.ljust(width) for text, width in _NAMES.values()]
     headings += [text.rjust(width) for text, width in _FIGURES.values()]
-    top = f"BT /Bold 12 Tf 11 TL 36 550 Td ({title}) Tj T* T* /Bold 8 Tf"
-    drawn = f"{top} ({''.join(headings)}  Status) Tj\n{piece.markup}ET"
-    packed = zlib.compress(drawn.encode("cp1252", "replace"))
-    return b"<</Length %d/Filter/FlateDecode>>\nstream\n%b\nendstream" % (len(packed), packed)
-
-
-def _document(pages: Iterable[Piece]) -> bytes:
-    """The catalog, the page tree, each page with its content, and the table of their offsets."""
-    objects = [b"<</Type/Catalog/Pages %d 0 R>>" % _PAGE_TREE, b""]
-    for piece in pages:
-        page = b"<</Type/Page/Parent %d 0 R/Contents %d 0 R>>" % (_PAGE_TREE, len(objects) + 2)
-        objects += [page, _page(piece)]
-    kids = [f"{number} 0 R" for number in range(_FIRST_PAGE, len(objects), 2)]
-    font = "/{}<</Type/Font/Subtype/Type1/BaseFont/{}/Encoding/WinAnsiEncoding>>"
-    objects[_PAGE_TREE - 1] = (
-        f"<</Type/Pages/Count {len(kids)}/Kids[{' '.join(kids)}]/MediaBox[0 0 842 595]"
-        f"/Resources<</Font<<{''.join(font.format(*named) for named in _FONTS.items())}>>>>>>"
-    ).encode()
-
-    parts = [b"%PDF-1.4\n", *(b"%d 0 obj\n%b\nendobj\n" % item for item in enumerate(objects, 1))]
-    *offsets, end = accumulate(map(len, parts))
-    table = "".join(f"{offset:010} 00000 n \n" for offset in offsets)
-    trailer = f"trailer\n<</Size {len(parts)}/Root {_CATALOG} 0 R>>\nstartxref\n{end}\n%%EOF\n"
-    return b"".join(parts) + f"xref\n0 {len(parts)}\n0000000000 65535 f \n{table}{trailer}".encode()
+    heading, opening = f"T* {pdf.shown(''.join(headings) + '  Status', 'Bold')}", _opening(cover)
+    parts = ((piece.section, piece.markup.split("\n")[:-1]) for piece in pieces)
+    above_table = len(opening)
+    for section, own in groupby(chain([(SUMMARY, opening)], parts), key=lambda part: part[0]):
+        lines = (line for _, some in own for line in some)
+        for number, page in enumerate(batched(lines, LINES_PER_PAGE), 1):
+            title = f"KPI report {year}-{month:02}: {SHEET_NAMES[section]}, page {number}"
+            top = f"BT 11 TL 36 550 Td {pdf.shown(title, 'Bold', 12)} T*"
+            yield "\n".join([top, *page[:above_table], heading, *page[above_table:], "ET\n"])
+            above_table = max(above_table - len(page), 0)
+
+
+def _opening(cover: Cover) -> list[str]:
+    lights = zip((GREEN, YELLOW, RED), (cover.green, cover.yellow, cover.red))
+    tally = ", ".join(f"{STATUS_TEXTS[light]}: {count}" for light, count in lights)
+    totals = f"KPIs: {cover.total} ({tally})" if cover.total else "No figures for this month."
+    lines = [*textwrap.wrap(f"Scope: {cover.scope_label}", _LINE_CHARS), totals, ""]
+    return [f"T* {pdf.shown(line)}" for line in lines]

@@ -1,5 +1,7 @@
 """The content of the monthly reports: built once per distinct scope, not once per recipient."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ SUMMARY, BY_DEPARTMENT = "SUMMARY", "BY_DEPARTMENT"
 LIGHT_COUNTS = ["total", "green", "yellow", "red"]
 
 _KPI_ORDER = ["sort_order", "kpi_code", "kpi_id"]
-_PRINT_ORDER = ["department_name", "department_id", *_KPI_ORDER]
-_PRINTED = [
-    *_PRINT_ORDER,
+PRINT_ORDER = ["department_name", "department_id", *_KPI_ORDER]
+PRINTED = [
+    *PRINT_ORDER,
     "month_key",
     "kpi_name",
     "unit",
@@ -40,7 +42,7 @@ def report_rows(recipients: DataFrame, measures: DataFrame) -> DataFrame:
     """
     in_department = Window.partitionBy("department_id").orderBy(*_KPI_ORDER)
     is_first = (F.row_number().over(in_department) == 1).alias("first_of_department")
-    figures = materialize(measures.select(*_PRINTED, is_first, "department_is_active"))
+    figures = materialize(measures.select(*PRINTED, is_first, "department_is_active"))
     listed = _listed_departments(recipients, figures)
     return listed.unionByName(_company_breakdown(recipients, figures)).drop("department_is_active")
 
@@ -60,7 +62,7 @@ def _listed_departments(recipients: DataFrame, figures: DataFrame) -> DataFrame:
         F.array_compact(sections).alias("section"),
         F.explode("scope").alias("department_id"),
     )
-    in_report = Window.partitionBy("report_key").orderBy(*_PRINT_ORDER)
+    in_report = Window.partitionBy("report_key").orderBy(*PRINT_ORDER)
     return (
         listed.join(figures, "department_id")
         .withColumn("position", F.row_number().over(in_report).cast("bigint"))
@@ -74,17 +76,36 @@ def _company_breakdown(recipients: DataFrame, figures: DataFrame) -> DataFrame:
     wanted = recipients.where("company_wide").exists() & figures.where(is_company).exists()
     shown = figures.where(wanted).where(~is_company & F.col("department_is_active"))
     labels = {"report_key": F.lit(COMPANY_REPORT_KEY), "section": F.lit(BY_DEPARTMENT)}
-    return with_position(shown, _PRINT_ORDER).withColumns(labels)
+    return with_position(shown, PRINT_ORDER).withColumns(labels)
 
 
 def department_lights(department_facts: DataFrame, kpis: DataFrame) -> DataFrame:
     """Per month and department, its active KPIs by traffic light; unlit ones count in the total."""
     flagged = with_status_flag(department_facts, kpis.where("is_active"))
+    return flagged.groupBy("month_key", "department_id").agg(*_light_counts())
+
+
+def _light_counts() -> list[Column]:
     lights = [
         F.count_if(F.col("status_flag") == light).alias(light.lower())
         for light in (GREEN, YELLOW, RED)
     ]
-    return flagged.groupBy("month_key", "department_id").agg(F.count("*").alias("total"), *lights)
+    return [F.count("*").alias("total"), *lights]
+
+
+def report_covers(reports: DataFrame, rows: DataFrame, now: datetime) -> DataFrame:
+    """``reports``, each once with its ``scope_label``, with the time and their summary's lights."""
+    report = ["month_key", "report_key"]
+    lights = rows.where(F.col("section") == SUMMARY).groupBy(*report).agg(*_light_counts())
+    counted = reports.join(lights, report, "left").fillna(0, LIGHT_COUNTS)
+    made_at = F.lit(now.isoformat(" ", "minutes"))
+    return counted.fillna({"scope_label": "No department"}).withColumn("made_at", made_at)
+
+
+def mailed_covers(recipients: DataFrame, rows: DataFrame, month: int, now: datetime) -> DataFrame:
+    """The covers of those of the ``recipients``' reports that have ``rows``."""
+    labels = recipients.groupBy("report_key").agg(F.min("scope_label").alias("scope_label"))
+    return report_covers(labels.withColumn("month_key", F.lit(month)), rows, now).where("total > 0")
 
 
 def with_light_counts(recipients: DataFrame, lights: DataFrame, month: int | None) -> DataFrame:

@@ -4,10 +4,12 @@ Spark writes and orders the sheets' rows; Python only zips them with the format'
 """
 
 import io
+import re
 import zipfile
 from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
+from xml.sax.saxutils import escape
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.formatting import MAX_PLACES, STATUS_TEXTS
 from tallyhouse.functions.measures import clamp
 from tallyhouse.functions.text import escape_markup
-from tallyhouse.operators.assembly import Piece, assemble, in_pieces
+from tallyhouse.operators.assembly import Cover, Document, FileFormat, Piece
 from tallyhouse.operators.dashboards import with_report_texts
 from tallyhouse.operators.keyed import sealed
 from tallyhouse.operators.reports import BY_DEPARTMENT, SUMMARY
@@ -32,7 +34,7 @@ _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
 _RELATION = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-"
-_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
 
 # Cell styles by number: plain, bold, one per number of decimal places, one per traffic light.
 _PLAIN, _BOLD, _FIRST_NUMBER_STYLE = 0, 1, 2
@@ -41,12 +43,15 @@ _NUMBER_FORMATS = ["#,##0", "#,##0.0", "#,##0.00", "#,##0.000", "#,##0.0000"]
 _LIGHT_COLOURS = ["FFC6EFCE", "FFFFEB9C", "FFFFC7CE"]
 
 
-def render_workbooks(report_rows: DataFrame) -> DataFrame:
-    """One ``.xlsx`` file per report, with a sheet per section, or more if one is too short."""
+def xlsx_format() -> FileFormat:
+    """A sheet per section, or more if one is too short, and a last one about the report."""
+    return FileFormat(XLSX, _mark_up, partial(_zipped, _PIECES_PER_SHEET), _ROWS_PER_PIECE)
+
+
+def _mark_up(report_rows: DataFrame) -> DataFrame:
     # Sealing splits the generated code into methods that are short enough for the JVM to compile.
     texts = sealed(with_report_texts(report_rows).drop("actual_text", "target_text"))
-    pieces = in_pieces(texts.withColumn("markup", _figure_row()), _ROWS_PER_PIECE)
-    return assemble(pieces, XLSX, partial(_zipped, _PIECES_PER_SHEET))
+    return texts.withColumn("markup", _figure_row())
 
 
 def _text_cell(markup: Column | str, style: Column | None = None) -> Column:
@@ -84,10 +89,12 @@ def _figure_row() -> Column:
     )
 
 
-def _zipped(pieces_per_sheet: int, pieces: Iterable[Piece]) -> bytes:
+def _zipped(pieces_per_sheet: int, cover: Cover, pieces: Iterable[Piece]) -> Document:
     """Entries carry no real time, so equal reports are equal bytes."""
     cells = "".join(f'<c t="inlineStr" s="{_BOLD}"><is><t>{text}</t></is></c>' for text in HEADINGS)
     widths = f'<cols><col min="1" max="{len(HEADINGS)}" width="20" customWidth="1"/></cols>'
+    # Even a report without figures has a summary sheet.
+    pieces = chain([Piece(cover.month_key, "", 0, SUMMARY, 0, 0, "")], pieces)
     sheets = groupby(pieces, key=lambda piece: (piece.section, piece.number // pieces_per_sheet))
     buffer, names = io.BytesIO(), []
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -97,9 +104,25 @@ def _zipped(pieces_per_sheet: int, pieces: Iterable[Piece]) -> bytes:
                 sheet.write(f"<worksheet {_MAIN}>{widths}<sheetData><row>{cells}</row>".encode())
                 sheet.writelines(piece.markup.encode() for piece in own)
                 sheet.write(b"</sheetData></worksheet>")
+        names.append("About")
+        archive.writestr(zipfile.ZipInfo(f"xl/worksheets/sheet{len(names)}.xml"), _about(cover))
         for name, xml in _fixed_parts(names).items():
             archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED)
-    return buffer.getvalue()
+    return Document(buffer.getvalue())
+
+
+def _about(cover: Cover) -> str:
+    def cell(value: str | int) -> str:
+        if isinstance(value, int):
+            return f"<c><v>{value}</v></c>"
+        return f'<c t="inlineStr"><is><t>{escape(re.sub(_NOT_IN_XML, " ", value))}</t></is></c>'
+
+    period = "{}-{:02}".format(*divmod(cover.month_key, 100))
+    facts = {"Scope": cover.scope_label, "Period": period, "Generated": cover.made_at}
+    counts = cover.total, cover.green, cover.yellow, cover.red
+    facts |= zip(["KPIs", *STATUS_TEXTS.values()], counts, strict=True)
+    rows = "".join(f"<row>{cell(name)}{cell(value)}</row>" for name, value in facts.items())
+    return f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"
 
 
 def _fixed_parts(sheet_names: Sequence[str]) -> dict[str, str]:

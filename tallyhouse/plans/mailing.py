@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import wall_clock
-from tallyhouse.jobs import administration, reporting
+from tallyhouse.jobs import administration, downloads, reporting
 from tallyhouse.jobs import mailing as mailing_jobs
 from tallyhouse.operators import mailing, subscriptions
 from tallyhouse.operators.months import selectable_months
 from tallyhouse.plans.defaults import MONTH_END, NOW
+from tallyhouse.runtime import fresh_folder
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -90,6 +91,34 @@ def render_report_documents(spark: SparkSession, data_dir: str, now: datetime =
     return readers.join(warehouse["report_documents"], file)
 
 
+def publish_reports(
+    spark: SparkSession, data_dir: str, folder: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Write every report as PDF, spreadsheet, CSV and JSON file, and list them.
+
+    The files go to ``folder``, by default a new one in the shared folder.
+    """
+    warehouse = Warehouse.sandbox(Snapshot(spark, data_dir))
+    folder = folder or fresh_folder(spark, "reports")
+    log.info("publishing to %s", folder)
+    formats = list(map(reporting.file_format, reporting.ALL_FORMATS))
+    return reporting.publish_reports(warehouse, folder, now, formats)
+
+
+def download_dashboards(
+    spark: SparkSession, data_dir: str, folder: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Answer every export request with a file of what its user may see; return the requests.
+
+    The files go to ``folder``, by default a new one in the shared folder.
+    """
+    warehouse = Warehouse.sandbox(Snapshot(spark, data_dir))
+    folder = folder or fresh_folder(spark, "downloads")
+    log.info("exporting to %s", folder)
+    downloads.export_dashboards(warehouse, warehouse["audit_log"], folder, now)
+    return warehouse["downloads"].drop("file_path")
+
+
 def report_digest(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Compose the covering mail of every report into an outbox table, and return it."""
     drafts = reporting.draft_cover_mails(Warehouse.sandbox(Snapshot(spark, data_dir)), now)

@@ -1,7 +1,8 @@
 """The subscription and mailing plans in DuckDB's SQL."""
 
+from tallyhouse.plans.access_sql import EFFECTIVE_DEPARTMENT_SQL
 from tallyhouse.plans.dashboards_sql import KPI_MEASURES_SQL, LIGHT_COUNTS
-from tallyhouse.plans.expressions_sql import NOW
+from tallyhouse.plans.expressions_sql import NOW, instead_of
 from tallyhouse.plans.monitoring_sql import LATEST_MONTH_SQL, VALID_MONTHS_SQL
 from tallyhouse.plans.rollups_sql import DERIVED_FACTS_SQL
 
@@ -173,3 +174,27 @@ SELECT * EXCLUDE (tried_at, failed), if(failed, 'FAILED', 'SENT') AS status,
     failed::INT AS retry_count, if(failed, NULL, tried_at) AS sent_at
 FROM (FROM first_poll UNION ALL FROM second_poll)
 """
+
+_EXPORTS = "FROM audit_log WHERE action_type IN ('EXPORT_PDF', 'EXPORT_EXCEL')"
+_AS_VIEWS = f"SELECT * REPLACE ('VIEW_DASHBOARD' AS action_type) {_EXPORTS}"
+
+# The served export requests, but for the name and size of their files.
+DOWNLOAD_COUNTS_SQL = f"""
+WITH requests AS (
+    SELECT audit_id, a.user_id, if(action_type = 'EXPORT_PDF', 'PDF', 'XLSX') AS file_format,
+        if(regexp_full_match(entity_key, '[0-9]{{6}}'), entity_key::INT, latest) AS month_key,
+        department_id, list_contains(role_names, 'Admin') AS is_admin
+    FROM ({_EXPORTS}) JOIN accounts a USING (user_id)
+    JOIN ({instead_of("audit_log", _AS_VIEWS, EFFECTIVE_DEPARTMENT_SQL)}) USING (audit_id),
+        ({LATEST_MONTH_SQL}) AS valid(latest)),
+figures AS (FROM ({KPI_MEASURES_SQL}) JOIN departments USING (department_id))
+SELECT audit_id, user_id, file_format, month_key, department_id, department_name AS scope_label,
+    coalesce(total, 0) AS summary_rows, if(is_admin, coalesce(everyone, 0), 0) AS department_rows,
+    coalesce(green, 0) AS green, coalesce(yellow, 0) AS yellow, coalesce(red, 0) AS red
+FROM requests LEFT JOIN departments USING (department_id)
+LEFT JOIN (SELECT month_key, department_id, {LIGHT_COUNTS} FROM figures GROUP BY ALL)
+    USING (month_key, department_id)
+LEFT JOIN (
+    SELECT month_key, count(*) AS everyone FROM figures
+    WHERE is_active AND department_id <> -99 GROUP BY ALL) USING (month_key)
+"""

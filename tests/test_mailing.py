@@ -1,11 +1,7 @@
 """Mailing and reports: nothing goes out twice, and nobody sees another's departments."""
 
-import io
 import re
-import zipfile
-import zlib
 from datetime import timedelta
-from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +17,7 @@ from tallyhouse.plans.defaults import MONTH_END
 from tallyhouse.sources.inbox import FolderInbox
 from tallyhouse.sources.warehouse import Table
 from tests import support
+from tests.readers import figure_count, read_printout, read_workbook
 from tests.support import NOW, department, department_fact, subscription, values
 
 # A made-up name with every character that could turn into markup.
@@ -186,19 +183,6 @@ def test_digest_counts_match_the_exported_reports(spark, tables_folder):
     support.assert_matches_sql(digest, tables_folder, mailing_sql.REPORT_DIGEST_COUNTS_SQL)
 
 
-def read_workbook(content: bytes) -> dict[str, list[list[str]]]:
-    """The texts of each sheet's rows; every part of the file must be well-formed."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
-    return {
-        sheet.get("name"): [
-            ["".join(cell.itertext()) for cell in row]
-            for row in parts[f"xl/worksheets/sheet{sheet.get('sheetId')}.xml"].findall(".//{*}row")
-        ]
-        for sheet in parts["xl/workbook.xml"].findall(".//{*}sheet")
-    }
-
-
 def test_spreadsheets_read_back_as_their_reports(warehouse, monkeypatch):
     attachments = reporting.render_documents(warehouse, NOW).where("file_format = 'XLSX'")
     assert values(attachments, "subscription_id", "report_key", "row_count") == [
@@ -212,7 +196,9 @@ def test_spreadsheets_read_back_as_their_reports(warehouse, monkeypatch):
 
     stored = warehouse["report_documents"].where("report_key = '*' AND file_format = 'XLSX'")
     sheets = read_workbook(*values(stored, "content"))
-    assert list(sheets) == ["Summary", "By Department"]
+    assert list(sheets) == ["Summary", "By Department", "About"]
+    about = ["All Departments", "2026-08", "2026-09-15 12:00", "1", "1", "0", "0"]
+    assert [value for _, value in sheets["About"]] == about
     assert [row[1:] for row in sheets["By Department"][1:]] == [
         [RISKY_NAME, "HOURS", "Hours", "", "10.0000", "100.0000", "10.0%", "-", "Below Target"],
         ["Line-A", "HOURS", "Hours", "", "95.0000", "100.0000", "95.0%", "-", "Watch"],
@@ -220,34 +206,13 @@ def test_spreadsheets_read_back_as_their_reports(warehouse, monkeypatch):
 
     monkeypatch.setattr(workbooks, "_PIECES_PER_SHEET", 1)
     monkeypatch.setattr(workbooks, "_ROWS_PER_PIECE", 1)
-    continued = read_workbook(*values(workbooks.render_workbooks(company), "content"))
-    assert list(continued) == ["Summary", "By Department", "By Department 2"]
+    recipients = reporting.active_recipients(warehouse, NOW)
+    file = reporting.render_files(company, recipients, 202608, NOW, [workbooks.xlsx_format()])
+    continued = read_workbook(*values(file, "content"))
+    assert list(continued) == ["Summary", "By Department", "By Department 2", "About"]
     assert continued["By Department"] + continued["By Department 2"][1:] == sheets["By Department"]
 
 
-def read_printout(content: bytes) -> list[list[str]]:
-    """The lines of each page, reached as a reader would: from the end, by offsets and lengths."""
-    table = content[int(re.search(rb"startxref\n(\d+)\n%%EOF\n$", content)[1]) :]
-    assert content.startswith(b"%PDF-") and table.startswith(b"xref")
-    offsets = [0, *map(int, re.findall(rb"(\d{10}) 00000 n \n", table))]
-
-    def following(pattern: bytes, source: bytes) -> list[bytes]:
-        numbers = map(int, re.findall(rb"(\d+) 0 R", re.search(pattern, source)[0]))
-        return [content[offsets[n] :].split(b"%d 0 obj\n" % n, 1)[1] for n in numbers]
-
-    def lines(page: bytes) -> list[str]:
-        [stream] = following(rb"/Contents \d+ 0 R", page)
-        head = re.match(rb"<</Length (\d+)/Filter/FlateDecode>>\nstream\n", stream)
-        drawn = zlib.decompress(stream[head.end() :][: int(head[1])]).decode("cp1252")
-        texts = (
-            "".join(re.findall(r"\(((?:[^\\()]|\\.)*)\) Tj", line)) for line in drawn.split("\n")
-        )
-        return [re.sub(r"\\(.)", r"\1", text) for text in texts if text]
-
-    [tree] = following(rb"/Pages \d+ 0 R", *following(rb"/Root \d+ 0 R", table))
-    return [lines(page) for page in following(rb"/Kids\[.*?\]", tree)]
-
-
 def test_a_printout_reads_back_as_its_report(warehouse):
     departments = warehouse.table("departments")
     renamed = F.lit("Café :) \\ ก\n" + "x" * 200)
@@ -257,11 +222,19 @@ def test_a_printout_reads_back_as_its_report(warehouse):
     reporting.render_documents(warehouse, NOW)
     stored = warehouse["report_documents"].where("report_key = '*' AND file_format = 'PDF'")
     summary, breakdown = read_printout(*values(stored, "content"))
-    assert summary[0].startswith("KPI report 2026-08: Summary, page 1")
-    assert [re.split("(?<=…) |  +", line) for line in breakdown[1:]] == [
+    assert summary[:3] == [
+        "KPI report 2026-08: Summary, page 1",
+        "Scope: All Departments",
+        "KPIs: 1 (On Target: 1, Watch: 0, Below Target: 0)",
+    ]
+    assert [re.split("  +", line.strip()) for line in breakdown[2:]] == [
         [RISKY_NAME, "Hours", "10.0", "100.0", "10.0%", "-", "Below Target"],
-        [f"Café :) \\ ? {'x' * 30}…", "Hours", "95.0", "100.0", "95.0%", "-", "Watch"],
+        ["Café :) \\ ?", "Hours", "95.0", "100.0", "95.0%", "-", "Watch"],
+        *[["x" * 43]] * 4,
+        ["x" * 28],
+        ["Generated 2026-09-15 12:00"],
     ]
+    assert values(stored, "lost_characters") == [1]
 
 
 def test_a_failed_export_keeps_the_published_reports(warehouse, monkeypatch):
@@ -278,13 +251,12 @@ def test_a_failed_export_keeps_the_published_reports(warehouse, monkeypatch):
 
 def test_every_recipient_with_a_report_gets_all_its_rows(spark, tables_folder):
     rendered = mailing.render_report_documents(spark, str(tables_folder))
-    readers = {"XLSX": lambda content: read_workbook(content).values(), "PDF": read_printout}
-    for file_format, read in readers.items():
+    for file_format in reporting.ATTACHMENT_FORMATS:
         files = rendered.where(F.col("file_format") == file_format)
         listed = files.select("report_key", "recipient_count", "row_count")
         support.assert_matches_sql(listed, tables_folder, mailing_sql.REPORT_SIZES_SQL)
         for row_count, content in values(files, "row_count", "content"):
-            assert sum(len(part) - 1 for part in read(content)) == row_count
+            assert figure_count(file_format, content) == row_count
 
 
 def test_two_polls_log_their_attempts_with_the_rendered_files(spark, tables_folder):
