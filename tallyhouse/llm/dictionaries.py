@@ -1,38 +1,54 @@
-"""A pair of zstandard dictionaries, trained against each other on toxic and on ordinary text.
+"""A pair of zstandard dictionaries, each trained on the bytes of its own class of text.
 
-zstandard's own trainer keeps what is frequent. Toxic text is mostly ordinary words, so it would
-give two nearly equal dictionaries, whose chance differences drown the few words that matter.
-The toxic dictionary therefore keeps the words that cover the toxic documents and are rare in the
-others. The ordinary one keeps the pieces of ordinary text that resemble those words, so that an
-innocent look-alike compresses equally well under both.
+zstandard's own trainer keeps what is frequent. Toxic text is mostly ordinary, so it would give two
+nearly equal dictionaries, whose chance differences drown the few passages that matter. Here each
+dictionary has two parts:
+
+- The *segments* of its own text that are typical of its class, be they stems, phrases or runs of a
+  script without spaces.
+- The pieces of all those segments that both classes use. They are the same in both dictionaries,
+  and in the same place. So an innocent look-alike compresses to exactly the same length in both.
 """
 
-import heapq
-from collections import Counter
-from itertools import combinations
+import math
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.words import Words
-
-# The lengths of the word beginnings, or stems, that are tried; a word ends with its space.
-_STEM_CHARS = range(4, 13)
-# What is this many times more common in toxic than in ordinary documents is typical of them.
-_LIFT = 10
-# What a document is still worth to other stems once one has covered it.
-_COVERED_WORTH = 0.3
-_LONGEST_WORD = 40
-_TEXTS_AT_A_TIME = 256
-_SHORTEST_MATCH = 4
+
+SHORTEST_MATCH = 4
+
+# The lengths in bytes of the cores from which segments grow, and the most that they grow to.
+_CORE_BYTES = (SHORTEST_MATCH, 6, 8, 12, 16, 24)
+_SEGMENT_BYTES = 48
+# What is this many times more common in one class than in the other is typical of it.
+_LIFT = 20
+# One text counts for at most this many occurrences, however often it repeats itself.
+_MOST_PER_TEXT = 4
+# A core grows by a neighbouring byte that this share of its texts have.
+_AGREEMENT = 0.9
+
+_SLOT_BITS = 22
+_ODD_FACTOR = np.uint32(0x9E3779B1)
+
+# ASCII other than letters and digits only separates words, so it can separate segments too.
+_PLAIN = bytes(byte if byte > 127 or chr(byte).isalnum() else 0x20 for byte in range(256))
+_GAP = b"|"
 
 # zstandard stores input as it is unless it saves some bytes, which this filler always does.
-_FILLER = "\0" * 24
+FILLER = bytes(24)
+
+PARAMETERS = {
+    "strategy": zstandard.STRATEGY_LAZY,
+    "min_match": SHORTEST_MATCH,
+    "window_log": 20,
+    "hash_log": 14,
+    "chain_log": 14,
+    "search_log": 5,
+}
 
 
 class Dictionaries(NamedTuple):
@@ -41,159 +57,176 @@ class Dictionaries(NamedTuple):
     toxic: bytes
     ordinary: bytes
 
-    def savings(self, words: pa.Array) -> np.ndarray:
-        """By how many bytes each word compresses better under the toxic dictionary."""
-        framed = pc.binary_join_element_wise("", words, _FILLER, " ")
-        return _compressed_lengths(self.ordinary, framed) - _compressed_lengths(self.toxic, framed)
 
+def plain(text: str) -> bytes:
+    """``text`` as it is compressed: in lower case, with spaces for punctuation and around it."""
+    return f" {text} ".lower().encode().translate(_PLAIN)
 
-def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each text's number of words, all words as numbers, and the distinct words they stand for.
 
-    Words are in lower case, with a space for inner punctuation and none around them.
-    """
-    words = Words(texts)
-    spaced = arrays.as_binaries(np.append(words.starts, len(words.data)), words.data)
-    written = spaced.view(pa.string()).dictionary_encode()
-    lowered = pc.ascii_rtrim_whitespace(pc.utf8_lower(written.dictionary))
-    unmarked = pc.replace_substring_regex(lowered, r"[^\pL\pM\pN]+", " ")
-    plain = pc.ascii_trim_whitespace(unmarked).dictionary_encode()
-    return words.counts, plain.indices.to_numpy()[written.indices.to_numpy()], plain.dictionary
-
-
-def train_dictionaries(toxic: pa.Array, ordinary: pa.Array, size: int = 16 << 10) -> Dictionaries:
-    """Train on two samples of texts. The toxic dictionary has at most ``size`` bytes."""
-    ours, theirs = _Sample(toxic), _Sample(ordinary)
-    chosen = {}
-    for first, end in _covering_stems(ours, theirs):
-        words = ours.words[first:end]
-        typical = ours.shares(words) >= _LIFT * theirs.shares(words)
-        chosen |= dict.fromkeys(f" {word}" for word in words[typical])
-    content = "|".join(chosen).encode()[:size]
-    pieces = _shared_pieces(content.decode(errors="ignore").split("|"), ours, theirs)
-    pa.default_memory_pool().release_unused()
-    return Dictionaries(content, "|".join(pieces).encode())
+def compressor(content: bytes) -> Callable[[bytes], bytes]:
+    """Compression under the dictionary with that ``content``."""
+    parameters = zstandard.ZstdCompressionParameters(**PARAMETERS)
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+
+
+def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str], size: int) -> Dictionaries:
+    """Train on two samples of texts. Each class's own segments take at most ``size`` bytes."""
+    samples = _Sample(toxic), _Sample(ordinary)
+    own, shared = [], set()
+    for cores, ours, theirs in zip(_leaning_cores(samples), samples, samples[::-1]):
+        segments = list(_typical_segments(cores, ours, theirs, size))
+        own.append(_GAP.join(reversed(segments)))
+        shared.update(piece for one in segments for piece in _shared_pieces(one, ours, theirs))
+    # zstandard does not index the last bytes of a dictionary.
+    common = _GAP.join([b"", *sorted(shared), _GAP * 8])
+    return Dictionaries(*(part.rjust(max(map(len, own)), _GAP) + common for part in own))
 
 
 class _Sample:
-    """The sorted distinct words of some texts, each with its space, and which texts have them."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        texts = _without_near_copies(texts)
-        coded, text = _occurrences(texts)
-        words = coded.dictionary
-        fitting = pc.indices_nonzero(pc.less_equal(pc.utf8_length(words), _LONGEST_WORD))
-        spaced = pc.binary_join_element_wise(words.take(fitting), "", " ")
-        order = pc.sort_indices(spaced)
-        ranks = np.full(len(words), -1, np.int32)
-        ranks[fitting.take(order).to_numpy()] = np.arange(len(order))
-        word = ranks[coded.indices.to_numpy()]
-        by_word = np.argsort(word)[np.count_nonzero(word < 0) :]
-        self.size, self.words = max(len(texts), 1), spaced.take(order).to_numpy(False)
-        self.word, self.text = word[by_word], text[by_word]
-        self.offsets = np.searchsorted(self.word, np.arange(len(order) + 1))
-
-    def shares(self, stems: np.ndarray) -> np.ndarray:
-        """How many distinct words that begin with each of ``stems`` a text has on average."""
-        first, end = (np.searchsorted(self.words, edge) for edge in (stems, stems + "\U0010ffff"))
-        return (self.offsets[end] - self.offsets[first]) / self.size
-
-    def piece_shares(self, automaton: ahocorasick.Automaton) -> Counter[str]:
-        """Likewise, how many distinct words that contain each of the automaton's pieces."""
-        shares = Counter()
-        for word, texts in zip(self.words, np.diff(self.offsets).tolist()):
-            for _, piece in automaton.iter(f" {word}"):
-                shares[piece] += texts / self.size
-        return shares
-
-    def texts_with(self, first: int, end: int) -> np.ndarray:
-        """The texts that have one of the words from number ``first`` up to ``end``."""
-        return np.unique(self.text[self.offsets[first] : self.offsets[end]])
-
-
-def _occurrences(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The distinct pairs of a word and the number of a text that has it."""
-    all_words, all_texts = [], []
-    for first in range(0, max(len(texts), 1), _TEXTS_AT_A_TIME):
-        counts, numbers, words = plain_words(texts[first : first + _TEXTS_AT_A_TIME])
-        pairs = np.sort(numbers.astype(np.int64) * _TEXTS_AT_A_TIME + arrays.owners_of(counts))
-        word, text = np.divmod(pairs[arrays.runs(pairs)[0]], _TEXTS_AT_A_TIME)
-        all_words.append(pa.DictionaryArray.from_arrays(word.astype(np.int32), words))
-        all_texts.append((text + first).astype(np.int32))
-    return pa.chunked_array(all_words).combine_chunks(), np.concatenate(all_texts)
-
-
-def _without_near_copies(texts: pa.Array) -> pa.Array:
-    """One text per lowest shingle hash; else every word of a much-copied text looks typical."""
-    firsts = {}
-    for first in range(0, len(texts), _TEXTS_AT_A_TIME):
-        sizes, hashes = Words(texts[first : first + _TEXTS_AT_A_TIME]).shingle_sets(5)
-        worded = np.flatnonzero(sizes)
-        for lowest, text in zip(hashes[arrays.offsets_of(sizes)[worded]], worded + first):
-            firsts.setdefault(lowest, text)
-    return texts.take(np.fromiter(firsts.values(), np.int64))
-
-
-def _covering_stems(ours: _Sample, theirs: _Sample) -> list[tuple[int, int]]:
-    """Greedy set cover: the word ranges of the typical stems, those that cover most texts first."""
-    offers = []
-    for chars in _STEM_CHARS:
-        stems = ours.words.astype(f"U{chars}")
-        firsts, lengths = arrays.runs(stems)
-        pairs = np.sort(arrays.owners_of(lengths)[ours.word] * ours.size + ours.text)
-        texts = np.bincount(pairs[arrays.runs(pairs)[0]] // ours.size, minlength=len(firsts))
-        common = np.flatnonzero((texts > 1) & (np.strings.str_len(stems[firsts]) == chars))
-        elsewhere = theirs.shares(stems[firsts[common]].astype(object))
-        for stem in common[texts[common] / ours.size >= _LIFT * elsewhere].tolist():
-            first = int(firsts[stem])
-            offers.append((-float(texts[stem]), chars, first, first + int(lengths[stem])))
-
-    heapq.heapify(offers)
-    worth, taken, chosen = np.ones(ours.size), np.zeros(len(ours.words), bool), []
-    while offers:
-        _, chars, first, end = heapq.heappop(offers)
-        covered = ours.texts_with(first, end)
-        gain = worth[covered].sum()
-        if gain <= 1 + _COVERED_WORTH**2 or taken[first:end].all():
+    """Texts laid end to end in ``data``, with an index of where any four bytes occur."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        # One text per lowest hash; else every passage of a much-copied text would look typical.
+        distinct = {_lowest_hash(text): text for text in map(plain, texts)}.values()
+        margin = _GAP * _SEGMENT_BYTES
+        self.data = np.frombuffer(margin + _GAP.join(distinct) + margin, np.uint8)
+        self.bounds = arrays.offsets_of([len(text) + 1 for text in distinct]) + len(margin)
+        self._index = np.empty(len(self.data) - 3, "<u8")
+        places, leads = self._index.view("<u4").reshape(-1, 2).T
+        places[:] = np.arange(len(places), dtype=np.uint32)
+        leads[:] = np.ndarray(len(leads), "<u4", self.data, strides=(1,))
+        self._index.sort()
+
+    def occurrences(self, piece: bytes) -> Iterator[np.ndarray]:
+        """Where the first four bytes of ``piece`` occur, then its first five, and so on."""
+        lead = int.from_bytes(piece[:SHORTEST_MATCH], "little") << 32
+        first, end = self._index.searchsorted(np.array([lead, lead | 0xFFFFFFFF], np.uint64))
+        yield (places := self._index[first:end].astype(np.uint32).astype(np.int64))
+        for shift in range(SHORTEST_MATCH, len(piece)):
+            yield (places := places[self.data[places + shift] == piece[shift]])
+
+    def texts_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text among the rising ``places``: which is its first, and how many it has."""
+        edges = places.searchsorted(self.bounds.astype(places.dtype))
+        counts = np.diff(edges)
+        return edges[:-1][counts > 0], counts[counts > 0]
+
+    def rate(self, places: np.ndarray) -> float:
+        """How common something is that occurs at the rising ``places``."""
+        return np.minimum(self.texts_at(places)[1], _MOST_PER_TEXT).sum() / len(self.data)
+
+
+class _Strings:
+    """The byte strings of one ``length`` at some ``places`` of a sample, counted in hash slots."""
+
+    def __init__(self, sample: _Sample) -> None:
+        self.sample, self.length = sample, 0
+        self.places = np.arange(sample.bounds[0], sample.bounds[-1], dtype=np.int32)
+        self._hashes = np.zeros(len(self.places), np.uint32)
+
+    def slots(self) -> np.ndarray:
+        return self._hashes >> np.uint32(32 - _SLOT_BITS)
+
+    def grow(self, length: int) -> np.ndarray:
+        """Make the strings so long, and return the number of texts per slot."""
+        pairs = np.ndarray(len(self.sample.data) - 1, "<u2", self.sample.data, strides=(1,))
+        for shift in range(self.length, length, 2):
+            self._hashes += pairs[shift:][self.places]
+            self._hashes *= _ODD_FACTOR
+        self.length, slots, counts = length, self.slots(), np.zeros(1 << _SLOT_BITS, np.int32)
+        for first, count in zip(*self.sample.texts_at(self.places)):
+            # NumPy adds only once to a slot that is named several times.
+            counts[slots[first : first + count]] += 1
+        return counts
+
+    def keep(self, wanted_slots: np.ndarray) -> None:
+        kept = wanted_slots[self.slots()]
+        self.places, self._hashes = self.places[kept], self._hashes[kept]
+
+
+class _Core(NamedTuple):
+    texts: int
+    length: int
+    example: int
+
+
+def _lowest_hash(text: bytes) -> int:
+    eights = np.ndarray(max(len(text), 24) - 7, "<u8", text.ljust(24), strides=(1,))
+    return int(arrays.mixed(eights[:-16] + 3 * eights[8:-8] + 5 * eights[16:]).min())
+
+
+def _leaning_cores(samples: Sequence[_Sample]) -> list[list[_Core]]:
+    """For each sample, the byte strings that its texts have clearly more often than the other's.
+
+    Among so many strings, some lean one way by chance. So a core's likelihood ratio must exceed
+    the number of strings tried. A string that is too rare for that is not made any longer.
+    """
+    strings, cores = list(map(_Strings, samples)), [[], []]
+    shares = [len(one.data) / sum(len(each.data) for each in samples) for one in samples]
+    for length in _CORE_BYTES:
+        counts, promising = [one.grow(length) for one in strings], False
+        for ours, found, share, own, other in zip(strings, cores, shares, counts, counts[::-1]):
+            needed = math.log1p(np.count_nonzero(own > 1))
+            promising |= (common := own > max(needed / -math.log(share), 1))
+            here, there = own[common], other[common]
+            purity = here / (here + there)
+            surprise = here * np.log(purity / share)
+            surprise += there * np.log(np.where(there > 0, 1 - purity, 1) / (1 - share))
+            could_be_typical = _MOST_PER_TEXT * here * (1 - share) >= _LIFT * there * share
+            common[common.copy()] = could_be_typical & (surprise > needed)
+            leaning = np.flatnonzero(common[ours.slots()])
+            slots, firsts = np.unique(ours.slots()[leaning], return_index=True)
+            examples = zip(own[slots].tolist(), ours.places[leaning[firsts]].tolist())
+            found += [_Core(texts, length, example) for texts, example in examples]
+        for one in strings:
+            one.keep(promising)
+    return cores
+
+
+def _typical_segments(
+    cores: list[_Core], ours: _Sample, theirs: _Sample, size: int
+) -> Iterator[bytes]:
+    """Grow the most widespread cores first. One that mostly overlaps a grown one adds nothing."""
+    covered = np.zeros(len(ours.data), bool)
+    for texts, length, at in sorted(cores, key=lambda core: -core.texts):
+        core = ours.data[at : at + length].tobytes()
+        if _GAP in core or covered[at : at + length].all():
             continue
-        if offers and gain < -offers[0][0]:
-            heapq.heappush(offers, (-gain, chars, first, end))
-        else:
-            chosen.append((first, end))
-            worth[covered] *= _COVERED_WORTH
-            taken[first:end] = True
-    return chosen
-
-
-def _shared_pieces(words: list[str], ours: _Sample, theirs: _Sample) -> list[str]:
-    """The longest pieces of ``words`` that are not typical of toxic text."""
-    pieces = {
-        word[start:end] for word in words for start, end in combinations(range(len(word) + 1), 2)
-    }
-    automaton = ahocorasick.Automaton()
-    for piece in pieces:
-        if len(piece.encode()) >= _SHORTEST_MATCH:
-            automaton.add_word(piece, piece)
-    if not len(automaton):
-        return []
-    automaton.make_automaton()
-    in_ours, in_theirs = ours.piece_shares(automaton), theirs.piece_shares(automaton)
-    found = {piece for piece, share in in_theirs.items() if in_ours[piece] < _LIFT * share}
-    return sorted(found - {piece[1:] for piece in found} - {piece[:-1] for piece in found})
-
-
-def _compressed_lengths(content: bytes, inputs: pa.Array) -> np.ndarray:
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY,
-        min_match=_SHORTEST_MATCH,
-        window_log=16,
-        hash_log=12,
-        chain_log=12,
-        search_log=5,
-    )
-    # zstandard does not index the last bytes of a dictionary.
-    dictionary = zstandard.ZstdCompressionDict(content + b"|" * 8, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=parameters)
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-    compressed = map(compressor.compress, inputs.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    return np.fromiter(map(len, compressed), np.int64, len(inputs))
+        (*_, places), (*_, elsewhere) = ours.occurrences(core), theirs.occurrences(core)
+        if ours.rate(places) < _LIFT * theirs.rate(elsewhere):
+            continue
+        places = places[~covered[places[:, None] + np.arange(length)].any(axis=1)]
+        if 2 * len(ours.texts_at(places)[0]) <= texts:
+            continue
+        places, length = _grown(ours, places, length)
+        if (size := size - length - 1) < 0:
+            return
+        covered[arrays.ranges(places, np.full(len(places), length))] = True
+        yield ours.data[places[0] : places[0] + length].tobytes()
+
+
+def _grown(sample: _Sample, places: np.ndarray, length: int) -> tuple[np.ndarray, int]:
+    for step_back in 1, 0:
+        while length < _SEGMENT_BYTES:
+            beside = sample.data[places - 1 if step_back else places + length]
+            votes = np.bincount(beside[sample.texts_at(places)[0]])
+            if votes.argmax() == _GAP[0] or votes.max() < _AGREEMENT * votes.sum():
+                break
+            places, length = places[beside == votes.argmax()] - step_back, length + 1
+    return places, length
+
+
+def _shared_pieces(segment: bytes, ours: _Sample, theirs: _Sample) -> Iterator[bytes]:
+    """The longest pieces of our ``segment`` that are not typical of our class."""
+    reached = 0
+    for start in range(len(segment) - SHORTEST_MATCH + 1):
+        places = zip(ours.occurrences(segment[start:]), theirs.occurrences(segment[start:]))
+        ends = [
+            end
+            for end, (here, there) in enumerate(places, start + SHORTEST_MATCH)
+            if ours.rate(here) < _LIFT * theirs.rate(there)
+        ]
+        if ends and ends[-1] > reached:
+            yield segment[start : (reached := ends[-1])]

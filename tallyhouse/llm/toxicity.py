@@ -1,12 +1,12 @@
 """Score toxicity by compression distance: which of two zstandard dictionaries fits a text better?
 
-A window slides over the text. Its length under a dictionary is the sum of its words' compressed
-lengths, so that each distinct word of a batch is compressed just once, however many windows hold
-it. Up to a *noise* threshold, what a word saves under the toxic dictionary is put down to chance.
-The text's *evidence* is the most that any window saves beyond that, so clean text cannot dilute an
-insult. The threshold and the curve from evidence to probability are calibrated on labelled texts.
+A window slides over the text's bytes, and is compressed under both dictionaries. It is a *hit* if
+the toxic one makes it shorter by a ``margin`` or more. The text's *evidence* is the most hits that
+any passage of it has, so clean text cannot dilute an insult, nor can a long text pile up chance
+hits. The margin and the curve from evidence to probability are calibrated on labelled texts.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,13 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import arrays
 from tallyhouse.llm.calibration import Calibration
-from tallyhouse.llm.dictionaries import Dictionaries, plain_words, train_dictionaries
+from tallyhouse.llm.dictionaries import FILLER, Dictionaries, compressor, plain, train_dictionaries
 from tallyhouse.llm.frames import batch_function, whole_text
+from tallyhouse.runtime import run_together
 
-# The thresholds that are tried. A single byte can be saved by the mere rounding of bits.
-NOISE_THRESHOLDS = (1, 2, 3)
+# From 64 bytes on, zstandard would also entropy-code a window, and blur small differences.
+WINDOW_BYTES, STEP_BYTES = 60, 40
+
+# The margins in bytes that are tried.
+MARGINS = (1, 2, 3)
 
 _LOTS_PER_HALVING = 32
 _ROW_BYTES = 64
@@ -33,19 +36,23 @@ class ToxicityModel:
     """The dictionaries, and how their verdicts on windows become a probability."""
 
     dictionaries: Dictionaries
-    window_words: int
-    noise: int
+    passage_bytes: int
+    margin: int
     calibration: Calibration
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, window_words: int = 256, sample_bytes: int = 12 << 20
+    labelled: DataFrame,
+    passage_bytes: int = 1000,
+    sample_bytes: int = 8 << 20,
+    dictionary_bytes: int = 16 << 10,
 ) -> ToxicityModel:
     """Learn from rows of ``text`` and ``toxic`` (0 or 1); rows with another label are ignored.
 
     The dictionaries are trained on a collected sample: whole texts of at most ``sample_bytes`` per
-    class. For the calibration, trial dictionaries are trained on two thirds of that sample and
-    score all other labelled rows. Without labels of both classes, every text scores a half.
+    class. Each keeps the most widespread segments of its class, up to ``dictionary_bytes``. For the
+    calibration, trial dictionaries are trained on two thirds of that sample and score all other
+    labelled rows. Without labels of both classes, every text scores a half.
     """
     rows = labelled.where(F.col("toxic").isin(0, 1)).select(
         whole_text().alias("text"), (F.col("toxic") == 1).alias("toxic")
@@ -54,19 +61,22 @@ def fit_toxicity_model(
     rows = rows.withColumn("trial", F.col("sampled") & (F.xxhash64("text") % 3 != 0))
     sample = rows.where("sampled").toArrow().sort_by("text")
     if len(sample["toxic"].unique()) < 2:
-        return ToxicityModel(Dictionaries(b"", b""), window_words, 0, Calibration(0.0, 0.0, 0.0))
+        return ToxicityModel(Dictionaries(b"", b""), passage_bytes, 1, Calibration(0.0, 0.0, 0.0))
 
-    trial = _trained(sample.filter(sample["trial"]))
-    evidence = _evidence(rows, trial, window_words, NOISE_THRESHOLDS)
+    trial = _trained(sample.filter(sample["trial"]), dictionary_bytes)
+    evidence = _evidence(rows, trial, passage_bytes, MARGINS)
     scored = rows.where("NOT trial").select("toxic", F.posexplode(evidence))
     counts = scored.groupBy("pos", "col").agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
-    histogram = np.array(sorted(counts.collect()), float).reshape(-1, 4)
+    final, counted = run_together(
+        rows.sparkSession, partial(_trained, sample, dictionary_bytes), counts.collect
+    )
+    histogram = np.array(sorted(counted), float).reshape(-1, 4)
     curves = {}
-    for place, noise in enumerate(NOISE_THRESHOLDS):
+    for place, margin in enumerate(MARGINS):
         _, figures, positives, negatives = histogram[histogram[:, 0] == place].T
-        curves[noise] = Calibration.fit(np.log1p(figures), positives, negatives)
-    noise = min(NOISE_THRESHOLDS, key=lambda threshold: curves[threshold].loss)
-    return ToxicityModel(_trained(sample), window_words, noise, curves[noise])
+        curves[margin] = Calibration.fit(np.log1p(figures), positives, negatives)
+    best = min(MARGINS, key=lambda margin: curves[margin].loss)
+    return ToxicityModel(final, passage_bytes, best, curves[best])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -76,7 +86,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     of any other text without. Rows are scored on their own and without a shuffle, so repeated rows
     stay. Columns with the three names are replaced.
     """
-    evidence = _evidence(docs, model.dictionaries, model.window_words, [model.noise])[0]
+    evidence = _evidence(docs, model.dictionaries, model.passage_bytes, [model.margin])[0]
     score = model.calibration.probability(F.log1p("evidence"))
     scored = docs.withColumn("evidence", evidence).withColumn("score", score)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -105,30 +115,37 @@ def _within_budget(rows: DataFrame, sample_bytes: int) -> Column:
     return (2 * lot + F.col("toxic").cast("int")).isin(taken)
 
 
-def _trained(sample: pa.Table) -> Dictionaries:
-    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    return train_dictionaries(texts.filter(toxic), texts.filter(~toxic))
+def _trained(sample: pa.Table, size: int) -> Dictionaries:
+    texts, toxic = sample["text"], sample["toxic"].to_numpy()
+    return train_dictionaries(*(texts.filter(own).to_pylist() for own in (toxic, ~toxic)), size)
 
 
 def _evidence(
-    docs: DataFrame, dictionaries: Dictionaries, window_words: int, noises: Sequence[int]
+    docs: DataFrame, dictionaries: Dictionaries, passage_bytes: int, margins: Sequence[int]
 ) -> Column:
-    """The evidence in ``text`` under each of the noise thresholds."""
-    weigh = partial(_best_windows, dictionaries, window_words, noises)
+    """The evidence in ``text`` at each of the ``margins``."""
+    weigh = partial(_weigh, dictionaries, passage_bytes, margins)
     return batch_function(docs.sparkSession, weigh, "array<long>")(whole_text())
 
 
-def _best_windows(
-    dictionaries: Dictionaries, window_words: int, noises: Sequence[int], texts: pa.Array
+def _weigh(
+    dictionaries: Dictionaries, passage_bytes: int, margins: Sequence[int], texts: pa.Array
 ) -> pa.ListArray:
-    """Only windows that begin with a word that saves something can be a text's best."""
-    counts, numbers, words = plain_words(texts)
-    savings, text_ends = dictionaries.savings(words)[numbers], np.cumsum(counts)
-    best = np.zeros((len(texts), len(noises)), np.int64)
-    for column, noise in enumerate(noises):
-        starts = np.flatnonzero(savings > noise)
-        text = np.searchsorted(text_ends, starts, "right")
-        ends = np.searchsorted(starts, np.minimum(starts + window_words, text_ends[text]))
-        saved = arrays.offsets_of(savings[starts] - noise)
-        np.maximum.at(best[:, column], text, saved[ends] - saved[:-1])
-    return arrays.as_lists(np.full(len(texts), len(noises)), best.ravel())
+    toxic, ordinary = map(compressor, dictionaries)
+
+    def evidence(text: bytes) -> list[int]:
+        windows = (text[at : at + WINDOW_BYTES] + FILLER for at in range(0, len(text), STEP_BYTES))
+        savings = np.fromiter((len(ordinary(one)) - len(toxic(one)) for one in windows), np.int8)
+        return [_most_hits(np.flatnonzero(savings >= margin), passage_bytes) for margin in margins]
+
+    return pa.array([evidence(plain(text.as_py())) for text in texts], pa.list_(pa.int64()))
+
+
+def _most_hits(windows: np.ndarray, passage_bytes: int) -> int:
+    """A window that overlaps a counted one may show the same insult, and is not counted."""
+    places = []
+    for place in (windows * STEP_BYTES).tolist():
+        if not places or place - places[-1] >= WINDOW_BYTES:
+            places.append(place)
+    counts = (bisect_left(places, at + passage_bytes) - first for first, at in enumerate(places))
+    return max(counts, default=0)

@@ -1,12 +1,14 @@
+import re
 from random import Random
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import plans, toxicity
 from tallyhouse.llm.calibration import Calibration, sigmoid
-from tallyhouse.llm.dictionaries import Dictionaries
+from tallyhouse.llm.dictionaries import PARAMETERS, Dictionaries, train_dictionaries
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.corpora import documents, some_words, table
 from tests.support import values
@@ -38,6 +40,61 @@ def test_insults_are_found_at_the_end_of_a_long_text_and_look_alikes_are_not(spa
     assert all(0 < score < 1 for score in scores)
 
 
+def test_scores_equal_a_plain_loop_over_compressed_windows(spark, model):
+    def length(window, content):
+        parameters = zstandard.ZstdCompressionParameters(**PARAMETERS)
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        packer = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+        return len(packer.compress(window + bytes(24)))
+
+    def evidence(text):
+        data, hits = re.sub("[^a-z0-9é]", " ", f" {text} ".lower()).encode(), []
+        for at in range(0, len(data), 40):
+            toxic, ordinary = (length(data[at : at + 60], one) for one in model.dictionaries)
+            if ordinary - toxic >= model.margin and at - 40 not in hits:
+                hits.append(at)
+        return max((sum(first <= at < first + 1000 for at in hits) for first in hits), default=0)
+
+    random = Random(18)
+    words = some_words(random, 150, 300) + INSULTS + LOOK_ALIKES + ["Snarkwit!", "É,"]
+    texts = [" ".join(random.choices(words, k=count)) for count in range(0, 900, 15)]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    _, found, scores = zip(*values(scored, "doc_id", "evidence", "score"))
+    assert list(found) == list(map(evidence, texts)) and len(set(found)) > 4
+    slope, intercept, _ = model.calibration
+    assert scores == pytest.approx(sigmoid(slope * np.log1p(found) + intercept))
+
+
+@pytest.mark.parametrize(
+    ("words", "joint"),
+    [
+        ([f"w{number}" for number in range(40)], " "),
+        ([chr(code) for code in range(0x4E00, 0x4E50)], ""),
+    ],
+    ids=["a phrase of ordinary words", "a script without spaces"],
+)
+def test_an_insult_need_not_be_a_word(spark, words, joint):
+    random, insult = Random(19), words[7:11]
+
+    def text(toxic):
+        around = random.choices(words, k=90), random.choices(words, k=random.randint(0, 90))
+        return joint.join([*around[0], *insult * toxic, *around[1]])
+
+    fitted = fit_toxicity_model(labelled(spark, [(text(n % 2), n % 2) for n in range(400)]))
+    scored = score_toxicity(documents(spark, [(n % 2, text(n % 2)) for n in range(200)]), fitted)
+    (_, wronged), (_, caught) = values(scored.groupBy("doc_id").sum("predicted"))
+    assert caught >= 98 and wronged <= 2
+
+
+def test_a_small_dictionary_keeps_the_most_widespread_segments():
+    random = Random(20)
+    ordinary = [" ".join(some_words(random, 30)) for _ in range(400)]
+    toxic = [f"{text} {INSULTS[n % 4 == 0]} {text[:9]}" for n, text in enumerate(ordinary[:200])]
+    small, large = (train_dictionaries(toxic, ordinary[200:], size).toxic for size in (14, 99))
+    assert [(b"blorthead" in one, b"snarkwit" in one) for one in (small, large)] == [(1, 0), (1, 1)]
+
+
 def test_clean_rows_stay_as_they_are(spark, model):
     rows = [(1, "snarkwit blorthead"), (2, "w1"), (2, "w1"), (None, None)]
     docs = documents(spark, rows, "score", "predicted")
@@ -55,9 +112,8 @@ def test_without_both_classes_nothing_is_rejected(spark, label):
 
 def test_the_sample_fills_its_bound_but_never_exceeds_it(spark, monkeypatch):
     samples = []
-    monkeypatch.setattr(
-        toxicity, "train_dictionaries", lambda *both: samples.append(both) or Dictionaries(b"", b"")
-    )
+    blank = Dictionaries(b"", b"")
+    monkeypatch.setattr(toxicity, "train_dictionaries", lambda *a: samples.append(a[:2]) or blank)
     rows = spark.range(30_000).selectExpr(
         "lpad(if(id % 3 = 0, 0, id), 936) AS text", "id % 2 AS toxic"
     )
