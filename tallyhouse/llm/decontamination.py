@@ -3,37 +3,25 @@
 MinHash estimates Jaccard similarity, which is tiny between a short item and a long document. So
 items are partitioned by size, as in LSH Ensemble (Zhu et al., VLDB 2016), and each partition
 searches windows of twice its size that overlap by half. A quoted item lies wholly in one window,
-where containment implies a known least similarity. From that follows how many hash functions the
-partition needs. Every hit is then verified on the words themselves.
+where containment implies a known least similarity. From that follows how many hash functions are
+needed (see :mod:`tallyhouse.llm.sketches`). Every hit is then verified on the words themselves.
 
-The corpus is never shuffled. Items are broadcast in blocks of bounded size, one scan per block.
+Executors sketch the items. One scan of the corpus then sketches its windows, and keeps the few
+texts that pass a Bloom filter of the items' sketches. Only those are joined to the items.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import groupby
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import arrays
+from tallyhouse.llm import sketches
+from tallyhouse.llm.expressions import let
 from tallyhouse.llm.frames import ids_and_texts, map_batches, whole_text, without
-from tallyhouse.llm.words import Words
-from tallyhouse.operators.keyed import lookup
-from tallyhouse.operators.ordering import with_running_total
-from tallyhouse.runtime import materialize
-
-_MATCHES = "doc_id long, item_id long, shared_shingles long, item_shingles long"
-_ITEM_OVERHEAD_BYTES = 64
-
-# Each byte as it is compared: ASCII other than letters and digits only separates words.
-_COMPARED = np.array([b if b > 127 or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
+from tallyhouse.operators.keyed import lookup, sealed
+from tallyhouse.runtime import materialize, materialize_as_table
 
 
 def find_benchmark_items(
@@ -42,27 +30,43 @@ def find_benchmark_items(
     shingle_words: int = 5,
     percent: int = 80,
     miss_rate: float = 1e-6,
-    block_bytes: int = 8 << 20,
+    filter_bytes: int = 64 << 20,
 ) -> DataFrame:
     """The documents that contain ``percent`` or more of an item's distinct word shingles.
 
-    ``items`` have an ``item_id`` and a ``text``. Case and ASCII punctuation are ignored. No match
-    is false, and an item quoted in one place is overlooked with a chance of at most ``miss_rate``.
+    ``items`` have an ``item_id`` and a ``text``. Case and ASCII punctuation are ignored. An item of
+    fewer than ``shingle_words`` words is one shingle, and so must be quoted whole. No match is
+    false, and an item quoted in one place is overlooked with a chance of at most ``miss_rate``. The
+    only broadcast is a filter of at most ``filter_bytes``, whose size changes no result.
 
     One row per matching row of ``docs`` and distinct item: ``doc_id``, ``item_id``,
     ``shared_shingles``, ``item_shingles`` and their ratio, ``containment``. Null ids are reported
-    as null, and other columns are ignored. Texts and items that are null or have fewer than
-    ``shingle_words`` words match nothing.
+    as null, and other columns are ignored. Texts and items without any word match nothing.
     """
     if not (0 < percent <= 100 and 0 < miss_rate < 1):
         raise ValueError("percent must lie between 1 and 100, and miss_rate between 0 and 1")
-    texts, scans = ids_and_texts(docs), []
-    for block in _in_blocks(items, block_bytes):
-        index = ItemIndex(block, shingle_words, percent, miss_rate)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        scans.append(map_batches(texts, partial(_search, shared), _MATCHES))
-    matches = reduce(DataFrame.unionByName, scans)
-    return matches.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+    functions = sketches.functions_needed(percent, miss_rate)
+    sketched = map_batches(
+        items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct(),
+        partial(sketches.sketch_items, shingle_words, percent, functions),
+        f"item_id long, words string, width int, marks {sketches.MARKS}",
+    )
+    sketched = _numbered(sketched, "item")
+    item_marks = sketched.select("item", "width", F.inline("marks"))
+    wanted = docs.sparkSession.sparkContext.broadcast(_wanted(item_marks, filter_bytes))
+
+    def scan(ids: pa.Array, texts: pa.Array) -> tuple:
+        return sketches.sketch_windows(shingle_words, functions, wanted.value, ids, texts)
+
+    columns = f"doc_id long, text string, marks {sketches.MARKS}"
+    suspects = _numbered(map_batches(ids_and_texts(docs), scan, columns), "suspect")
+    collisions = (
+        suspects.select("suspect", F.inline("marks").alias("stride", "shingle", "lowest_under"))
+        .join(item_marks, ["stride", "shingle"])
+        .where("lowest_under & functions != 0")
+    )
+    pairs = collisions.select("suspect", "item").distinct()
+    return _verified(pairs.join(sketched, "item").join(suspects.hint("merge"), "suspect"), percent)
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -87,116 +91,42 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return without(named, materialize(matches.select("doc_id")))
 
 
-def _in_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in blocks that exceed ``block_bytes`` by less than one item."""
-    distinct = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    size = F.octet_length("text") + _ITEM_OVERHEAD_BYTES
-    placed = with_running_total(distinct, distinct.columns, size, "total")
-    numbered = materialize(placed.withColumn("block", F.expr(f"total div {block_bytes}")))
-    for number in range((numbered.agg(F.max("block")).first()[0] or 0) + 1):
-        yield numbered.where(F.col("block") == number).toArrow()
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Ids may be null or repeated, so stored rows get a number of their own."""
+    return materialize_as_table(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
-class _Partition(NamedTuple):
-    """The sketches of the items with at most ``stride`` shingles, and more than half as many.
+def _wanted(item_marks: DataFrame, filter_bytes: int) -> sketches.Wanted:
+    """The executors set the filter's bits: 64 to a mark, as far as its bound allows."""
+    sizes = item_marks.groupBy("width", "stride").count().collect()
+    bits = np.zeros(max(min(sum(size[2] for size in sizes), filter_bytes // 8), 1), np.int64)
+    words = len(bits)
 
-    For each hash function, ``shingles`` has the one that hashes lowest in each item, sorted, and
-    ``items`` has whose it is. ``seen`` marks the low bits of those hashes, to skip most searches.
-    """
+    def probed(shingles: pa.Array) -> np.ndarray:
+        probes = range(sketches.FILTER_PROBES)
+        return np.hstack([sketches.filter_bits(shingles.to_numpy(), n, words) for n in probes])
+
+    marked = map_batches(item_marks.select("shingle"), probed, "word int, bit long")
+    word, set_bits = marked.groupBy("word").agg(F.bit_or("bit")).toArrow().columns
+    bits[word.to_numpy()] = set_bits.to_numpy()
+    return sketches.Wanted([size[:2] for size in sizes], bits)
 
-    stride: int
-    shingles: np.ndarray
-    items: np.ndarray
-    seen: np.ndarray
-
-
-class ItemIndex:
-    """MinHash sketches of a block of items, with one band for each hash function."""
-
-    def __init__(self, items: pa.Table, width: int, percent: int, miss_rate: float) -> None:
-        self.width, self.percent = width, percent
-        self.ids = items["item_id"].combine_chunks()
-        self.texts = _compared(items["text"].combine_chunks())
-        words = Words(self.texts)
-        sizes, shingles = words.shingle_sets(width)
-        lengths, starts = words.counts - width + 1, arrays.offsets_of(sizes)
-        powers_of_two = 2 ** np.ceil(np.log2(np.maximum(lengths, 1))).astype(int)
-        strides = np.where(lengths > 0, powers_of_two, 0)
-        self.partitions = []
-        for stride in np.unique(strides[strides > 0]).tolist():
-            members = np.flatnonzero(strides == stride)
-            shared = sizes[members].min() * percent / 100
-            similarity = shared / (2 * stride + sizes[members].min() - shared)
-            functions = math.ceil(math.log(miss_rate) / math.log1p(-similarity))
-            theirs = shingles[arrays.ranges(starts[members], sizes[members])]
-            self.partitions.append(_sketched(stride, functions, members, sizes[members], theirs))
-
-    def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """The numbers of text and item, the shingles they share and the item's, for every match."""
-        texts = _compared(texts)
-        for text, pairs in groupby(self._candidates(texts), key=lambda pair: pair[0]):
-            present = self._word_shingles(texts[text])
-            for _, item in pairs:
-                wanted = self._word_shingles(self.texts[item])
-                shared = len(wanted & present)
-                if 100 * shared >= self.percent * len(wanted):
-                    yield text, item, shared, len(wanted)
-
-    def _candidates(self, texts: pa.Array) -> list[tuple[int, int]]:
-        """Windows run on from one text into the next; a hit belongs to the text of its shingle."""
-        counts, shingles = Words(texts).shingles(self.width)
-        ends, pairs = np.cumsum(counts), np.zeros(0, np.int64)
-        for partition in self.partitions if len(shingles) else []:
-            for places, items in _collisions(partition, shingles):
-                text = np.searchsorted(ends, places, "right")
-                pairs = np.union1d(pairs, text * len(self.ids) + items)
-        return [divmod(pair, len(self.ids)) for pair in pairs.tolist()]
-
-    def _word_shingles(self, text: pa.Scalar) -> set[tuple[bytes, ...]]:
-        words = text.as_py().split()
-        return set(zip(*(words[skipped:] for skipped in range(self.width))))
-
-
-def _compared(texts: pa.Array) -> pa.Array:
-    offsets, data = arrays.bytes_of(pc.utf8_lower(texts))
-    return arrays.as_binaries(offsets, _COMPARED[data])
-
-
-def _factors(functions: int) -> np.ndarray:
-    """Multiplying by an odd number permutes the 32-bit numbers."""
-    return arrays.mixed(np.arange(functions)).astype(np.uint32) | np.uint32(1)
-
-
-def _sketched(
-    stride: int, functions: int, members: np.ndarray, sizes: np.ndarray, shingles: np.ndarray
-) -> _Partition:
-    seen = np.zeros(1 << min((256 * functions * len(members)).bit_length(), 24), bool)
-    starts, places = arrays.offsets_of(sizes)[:-1], np.arange(len(shingles), dtype=np.uint64)
-    lowest = np.zeros((functions, len(members)), np.uint64)
-    for function, factor in enumerate(_factors(functions)):
-        hashes = shingles.astype(np.uint32) * factor
-        chosen = np.minimum.reduceat(hashes.astype(np.uint64) << 32 | places, starts) & 0xFFFFFFFF
-        lowest[function], seen[hashes[chosen] & (len(seen) - 1)] = shingles[chosen], True
-    order = np.argsort(lowest)
-    return _Partition(stride, np.sort(lowest), members[order].astype(np.int32), seen)
-
-
-def _collisions(partition: _Partition, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per hash function: where a window's lowest shingle is an item's lowest too, and the item."""
-    stride, seen = partition.stride, partition.seen
-    padded = np.pad(shingles.astype(np.uint32), (0, -len(shingles) % stride + stride), "edge")
-    halves = np.ascontiguousarray(padded.reshape(-1, stride).T)
-    windows = np.lib.stride_tricks.sliding_window_view(padded, 2 * stride)[::stride]
-    bands = zip(_factors(len(partition.items)), partition.shingles, partition.items)
-    for factor, wanted, items in bands:
-        lowest = (halves * factor).min(axis=0)
-        likely = np.flatnonzero(seen.take(np.minimum(lowest[:-1], lowest[1:]) & (len(seen) - 1)))
-        places = likely * stride + (windows[likely] * factor).argmin(axis=1)
-        first = np.searchsorted(wanted, shingles[places])
-        counts = np.searchsorted(wanted, shingles[places], "right") - first
-        yield np.repeat(places, counts), items[arrays.ranges(first, counts)]
-
-
-def _search(index: Broadcast, ids: pa.Array, texts: pa.Array):
-    text, item, shared, size = np.array(list(index.value.matches(texts)), np.int64).reshape(-1, 4).T
-    return ids.take(text), index.value.ids.take(item), shared, size
+
+def _verified(pairs: DataFrame, percent: int) -> DataFrame:
+    def shingles(words: Column) -> Column:
+        def shingle(first: Column) -> Column:
+            return F.format_string(" %s ", F.array_join(F.slice(words, first, "width"), " "))
+
+        return F.transform(F.sequence(F.lit(1), F.size(words) - F.col("width") + 1), shingle)
+
+    def quoted(text: Column) -> Column:
+        return F.size(F.filter("shingles", lambda shingle: text.contains(shingle)))
+
+    spelled = pairs.withColumn("shingles", F.array_distinct(let(F.split("words", " "), shingles)))
+    counted = spelled.select(
+        *("doc_id", "item_id"),
+        let(F.concat(F.lit(" "), "text", F.lit(" ")), quoted).cast("long").alias("shared_shingles"),
+        F.size("shingles").cast("long").alias("item_shingles"),
+    )
+    matches = sealed(counted).where(f"100 * shared_shingles >= {percent} * item_shingles")
+    return matches.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))

@@ -56,17 +56,20 @@ FROM sets JOIN reached USING (doc_id) GROUP BY ALL
 _BARE_WORDS = rf"regexp_extract_all(lower({_TEXT}), '[0-9a-z\x{{80}}-\x{{10FFFF}}]+')"
 
 BENCHMARK_LEAKS_SQL = f"""
-WITH items AS (
-    SELECT item_id, text, list_distinct({_windows("words", 5)}) AS shingles
-    FROM (SELECT DISTINCT item_id, text, {_BARE_WORDS} AS words FROM benchmark)
-), wanted AS (SELECT item_id, text, len(shingles) AS size, unnest(shingles) AS shingle FROM items),
-present AS (
-    SELECT doc_id, unnest(list_distinct({_windows("words", 5)})) AS shingle
-    FROM (SELECT doc_id, {_BARE_WORDS} AS words FROM documents)
-), matches AS (
+WITH items AS (SELECT DISTINCT item_id, text, {_BARE_WORDS} AS words FROM benchmark),
+texts AS (SELECT doc_id, {_BARE_WORDS} AS words FROM documents),
+wanted AS (
+    SELECT item_id, text, len(shingles) AS size, unnest(shingles) AS shingle
+    FROM (SELECT *, list_distinct({_windows("words", 5)}) AS shingles FROM items)
+), present AS (SELECT doc_id, unnest(list_distinct({_windows("words", 5)})) AS shingle FROM texts),
+matches AS (
     SELECT doc_id, item_id AS item, count(*) / size AS share
     FROM present JOIN wanted USING (shingle)
     GROUP BY doc_id, item_id, text, size HAVING 100 * count(*) >= 80 * size
+    UNION ALL
+    SELECT doc_id, item_id, 1 FROM texts t JOIN items i
+    ON len(i.words) BETWEEN 1 AND 4 AND contains(
+        ' ' || array_to_string(t.words, ' ') || ' ', ' ' || array_to_string(i.words, ' ') || ' ')
 )
 SELECT doc_id, count(share) > 0 AS contaminated, count(DISTINCT item) AS n_items,
     first(item ORDER BY share DESC, item) AS item_id, coalesce(max(share), 0) AS containment

@@ -1,14 +1,18 @@
 import re
 from random import Random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import (
     contamination_report,
     drop_contaminated,
     find_benchmark_items,
 )
-from tests.llm.corpora import documents, edited, physical_plan, some_words, table
+from tallyhouse.llm.sketches import sketch_items
+from tests.llm.corpora import documents, edited, some_words, table
 from tests.support import values
 
 ITEM = "one two three four five six seven eight nine"
@@ -23,8 +27,8 @@ def shingles(text):
     return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 4000])
-def test_items_of_all_sizes_are_found_as_by_brute_force(spark, small_batches, block_bytes):
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 8])
+def test_items_of_all_sizes_are_found_as_by_brute_force(spark, small_batches, filter_bytes):
     random = Random(8)
     wanted = [some_words(random, size) for size in (5, 6, 9, 14, 20, 21, 36, 37, 60, 130, 700)]
     texts = []
@@ -42,10 +46,33 @@ def test_items_of_all_sizes_are_found_as_by_brute_force(spark, small_batches, bl
     docs, benchmark = documents(spark, list(enumerate(texts))), items(
         spark, list(enumerate(wanted))
     )
-    found = find_benchmark_items(docs, benchmark, block_bytes=block_bytes)
+    found = find_benchmark_items(docs, benchmark, filter_bytes=filter_bytes)
     assert 100 < len(expected) < len(texts)
     assert values(found.drop("containment")) == expected
-    assert "Exchange" not in physical_plan(found)
+
+
+def test_the_corpus_is_read_once_and_only_suspects_are_kept(spark, monkeypatch):
+    random, reads, kept = Random(9), spark.sparkContext.accumulator(0), []
+    wanted = [" ".join(some_words(random, 10 + n % 200)) for n in range(3000)]
+    texts = [" ".join(some_words(random, 100)) for _ in range(500)] + wanted[:3]
+    counting = F.udf(lambda text: reads.add(1) or text)
+    docs = documents(spark, list(enumerate(texts))).withColumn("text", counting("text"))
+    store = decontamination._numbered
+    monkeypatch.setattr(decontamination, "_numbered", lambda *a: kept.append(store(*a)) or kept[-1])
+    found = find_benchmark_items(docs, items(spark, list(enumerate(wanted))))
+    assert values(found, "doc_id", "item_id") == [(500, 0), (501, 1), (502, 2)]
+    assert (reads.value, kept[-1].count()) == (503, 3)
+
+
+def test_short_and_repetitive_items_are_looked_up(spark):
+    wanted = ["Who wrote Hamlet first?", "Ophelia", "la " * 1000, "la di da " * 400, "?!"]
+    texts = ["Who wrote Hamlet first?", "so, WHO wrote hamlet first", "who wrote Hamlet firstly"]
+    texts += ["ophelia", "ophelias", "x la la la la la y", "la la la la", "la di da la di da la"]
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_benchmark_items(docs, items(spark, list(enumerate(wanted))))
+    assert values(found, "doc_id", "item_id") == [(0, 0), (1, 0), (3, 1), (5, 2), (7, 3)]
+    marks = sketch_items(5, 80, 66, pa.array(range(5)), pa.array(wanted))[-1].to_pylist()
+    assert [[mark["stride"] for mark in own] for own in marks] == [[0], [0], [0], [0], []]
 
 
 def test_odd_rows_have_defined_results(spark):
@@ -59,7 +86,7 @@ def test_odd_rows_have_defined_results(spark):
         (None, ITEM),
     ]
     docs = documents(spark, rows, "item_id")
-    benchmark = items(spark, [(8, ITEM), (7, ITEM), (7, ITEM), (5, "one two"), (6, None)])
+    benchmark = items(spark, [(8, ITEM), (7, ITEM), (7, ITEM), (5, "two one"), (6, None)])
     matches = find_benchmark_items(docs, benchmark)
     assert values(contamination_report(docs, matches)) == [
         (1, True, 2, 7, 1.0),
