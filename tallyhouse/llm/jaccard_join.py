@@ -8,7 +8,8 @@ the tiles of that product in which two sets of their sizes could be similar enou
    its *prefix*, or too few would remain (Xiao et al., WWW 2008). A row whose prefix nobody shares
    is dropped, which removes nearly all rows that merely quote a common passage.
 3. The other rows are packed into blocks by *family*, the first document to share most of their
-   prefix, so that similar rows sit together.
+   prefix, so that similar rows sit together. Pages on one template are all one family, although
+   few of them link. So rows that share their rarer shingles, a *clan*, stay in one block.
 4. A tile is multiplied if its two blocks share a prefix shingle and pass the size bound.
 
 To find components, the diagonal tiles go first, each with one pivot row of its family. The rows
@@ -29,7 +30,7 @@ from tallyhouse.llm.frames import among, ids_and_texts, map_batches, one_per_id,
 from tallyhouse.llm.incidence import shared_patterns, shingle_sets
 from tallyhouse.llm.tiles import link_tiles
 from tallyhouse.operators.components import smallest_reachable
-from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.keyed import lookup, sealed
 from tallyhouse.runtime import materialize, materialize_as_table
 
 _LINKS = "doc_id long, root long, partners long"
@@ -37,6 +38,12 @@ _LINKS = "doc_id long, root long, partners long"
 # Towards the size of its block, a row counts once, or once for every so many shingles.
 _SHINGLES_PER_ROW = 1024
 
+# A clan is small if a block can take this many like it.
+_CLANS_PER_BLOCK = 8
+
+# One task pairs about this many of a pattern's blocks with all the others.
+_BLOCKS_PER_LANE = 64
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -79,7 +86,7 @@ def _joined(
     rows = members.where("doc_id = representative").drop("representative")
     distinct_texts = without(texts, members.where("doc_id != representative"))
     patterns = shared_patterns(distinct_texts, width, rows.agg(F.sum("size")).first()[0] or 0)
-    candidates = materialize_as_table(_candidates(patterns, rows, percent))
+    candidates = _with_seats(materialize_as_table(_candidates(patterns, rows, percent)), block_rows)
     sets = materialize(
         map_batches(among(texts, candidates), partial(_sets, width), "doc_id long, shingles binary")
     )
@@ -124,37 +131,59 @@ def _equal_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _candidates(patterns: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The rows that share a shingle of their ``prefix``, with their ``family``.
+    """The rows that share a shingle of their ``prefix``, with their ``family`` and ``clan``.
 
     If a pattern is the first that two rows share, their overlap is at most what remains of either
     from there on. Its ``reach`` is ``percent`` times the size of the largest partner that allows.
+    A row has a clan if its common patterns cannot reach a partner of its own size. It is that of
+    its heaviest rare pattern, one that is at most half as frequent as its most common.
     """
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("pattern"))
     remaining = F.sum("weight").over(common_first.rowsBetween(Window.unboundedPreceding, 0))
     reach = (100 + percent) * F.col("remaining") - percent * F.col("size")
     led = F.sum("weight").over(Window.partitionBy("doc_id", "leader"))
+    is_rare = 2 * F.col("frequency") <= F.max("frequency").over(Window.partitionBy("doc_id"))
+    stands_apart = F.bool_and(F.col("is_rare") | (F.col("reach") < percent * F.col("size")))
+    heaviest_rare = F.max(F.when(F.col("is_rare"), F.struct("weight", "leader")))
     return (
         patterns.withColumn("remaining", remaining)
         .join(rows, "doc_id")
         .where(100 * F.col("remaining") >= percent * F.col("size"))
-        .withColumns({"reach": reach, "led": led})
+        .withColumns({"reach": reach, "led": led, "is_rare": is_rare})
         .groupBy("doc_id", "size", "copies")
         .agg(
             F.max(F.struct("led", "leader"))["leader"].alias("family"),
+            F.when(stands_apart, heaviest_rare["leader"]).alias("clan"),
             F.max("remaining").alias("shared"),
             F.collect_list(F.struct("pattern", "reach")).alias("prefix"),
         )
     )
 
 
+def _with_seats(candidates: DataFrame, block_rows: int) -> DataFrame:
+    """A small clan has one ``seat``, which picks its block. A large one is a family of its own."""
+    clans = candidates.groupBy("clan").agg(_weight().alias("weight"))
+    large = clans.where(F.col("weight") > max(block_rows / _CLANS_PER_BLOCK, 2))
+    is_small = F.isnull("weight")
+    placed = {
+        "family": F.when(is_small, F.col("family")).otherwise(F.col("clan")),
+        "seat": F.coalesce(F.when(is_small, F.col("clan")), "doc_id"),
+    }
+    seated = lookup(candidates, large, "clan").withColumns(placed)
+    return materialize_as_table(seated.drop("clan", "weight"))
+
+
+def _weight() -> Column:
+    return F.sum(F.greatest(F.col("size") / _SHINGLES_PER_ROW, F.lit(1)))
+
+
 def _parts(block_rows: int) -> Column:
     """Into how many blocks a group of rows is cut."""
-    weight = F.greatest(F.col("size") / _SHINGLES_PER_ROW, F.lit(1))
-    return F.ceil(F.sum(weight) / block_rows).alias("parts")
+    return F.ceil(_weight() / block_rows).alias("parts")
 
 
 def _own_part() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), "parts")
+    return F.pmod(F.xxhash64("seat"), "parts")
 
 
 def _blocks(placed: DataFrame, sets: DataFrame, first: Column) -> DataFrame:
@@ -201,18 +230,33 @@ def _all_tiles(marked: DataFrame, sets: DataFrame, percent: int, block_rows: int
 def _tiles_within_bounds(placed: DataFrame, percent: int) -> DataFrame:
     """Pairs of ``block`` and ``other_block``, which are the same on the diagonal.
 
-    A block is matched with whole groups first, so the pairs within a core are never listed.
+    A pattern drops out where it reaches no holder at all, as a template's does. A block is then
+    matched with whole groups first, so the pairs within a core are never listed.
     """
     held = (
         placed.select("group", "core", "block", "size", F.inline("prefix"))
         .groupBy("pattern", "group", "core", "block")
         .agg((percent * F.min("size")).alias("need"), F.max("reach").alias("reach"))
     )
-    others = held.toDF("pattern", *(f"other_{name}" for name in held.columns[1:]))
+    extremes = held.groupBy("pattern").agg(
+        F.min("need").alias("least_need"),
+        F.max("reach").alias("longest_reach"),
+        F.ceil(F.count("*") / _BLOCKS_PER_LANE).alias("lanes"),
+    )
+    useful = lookup(sealed(held), extremes, "pattern", "inner").where(
+        "reach >= least_need AND need <= longest_reach"
+    )
+    seeking = useful.withColumn("lane", F.pmod("block", "lanes"))
+    sought = useful.selectExpr("pattern", "group AS other_group").distinct()
+    met = materialize_as_table(
+        seeking.join(sought, "pattern").where(
+            "group < other_group OR (group = other_group AND NOT core)"
+        )
+    )
+    lane = ["pattern", "other_group", "lane"]
+    others = useful.selectExpr("pattern", *(f"{name} AS other_{name}" for name in held.columns[1:]))
     return (
-        held.join(others.select("pattern", "other_group").distinct(), "pattern")
-        .where("group < other_group OR (group = other_group AND NOT core)")
-        .join(others, ["pattern", "other_group"])
+        met.join(others.join(met.select(*lane).distinct(), lane[:2]), lane)
         .where("group != other_group OR block <= other_block")
         .where("reach >= other_need AND other_reach >= need")
         .select("block", "other_block")

@@ -120,3 +120,22 @@ def test_diagonal_tiles_are_spread_over_tasks(spark, monkeypatch, spread_out):
     joined = jaccard_join(documents(spark, rows), count_links=True)
     assert values(joined.drop("n_shingles")) == [(n, n % 120, 1) for n, _ in rows]
     assert sum(tiles_per_task) == 120 and max(tiles_per_task) < 40
+
+
+def test_tiles_grow_in_proportion_to_pages_on_one_template(spark, monkeypatch):
+    random, tiles = Random(22), []
+    template = some_words(random, 90)
+
+    def watched(batches, function, columns):
+        if "rows" in batches.columns:
+            tiles[-1] += batches.count()
+        return map_batches(batches, function, columns)
+
+    monkeypatch.setattr(joining, "map_batches", watched)
+    for pages in 600, 2400:
+        own = [template + [f"p{page}w{n}" for n in range(15)] for page in range(pages)]
+        texts = [" ".join(words) for words in own] + [" ".join([*words, "more"]) for words in own]
+        tiles.append(0)
+        joined = jaccard_join(documents(spark, list(enumerate(texts))), block_rows=64)
+        assert values(joined.drop("n_shingles")) == [(n, n % pages) for n in range(2 * pages)]
+    assert tiles[1] <= 5 * tiles[0] <= 200
