@@ -3,7 +3,8 @@
 Operators take documents as a DataFrame with a whole-number ``doc_id`` and a ``text``. Unless one
 says otherwise, these rules hold:
 
-- A null text is an empty text, and every text is processed whole, however long.
+- A null text is an empty text. Every text is processed whole, by one task, which needs memory for
+  up to twenty times its size.
 - An empty table gives an empty result.
 - Other columns pass through, except that a result column replaces one of the same name.
 

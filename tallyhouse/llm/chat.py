@@ -14,34 +14,72 @@ first three name its message. A message's events take effect in the order of ``s
 The log is partitioned by conversation, and a long conversation further into *parts* of so many
 turns. A part is rendered in *pieces* of bounded length, so that no row outgrows memory even if
 the messages are long or all have the same turn. Joined in order, they are the whole rendering.
+A part that is still crowded, as by a flood of messages in one turn, is spread over many tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import cut_out
 from tallyhouse.llm.frames import whole_text
+from tallyhouse.operators.keyed import flag_present
+from tallyhouse.operators.ordering import with_running_total
+from tallyhouse.runtime import materialize_as_table
 
 OPEN, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("open", "delta", "edit", "regenerate", "delete")
 
 # The template: TURN_START, the role, a line feed, the text and TURN_END.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+_EVENT = ["conv_id", "turn", "message_id", "seq", "kind", "role", "text"]
 _PART = ["conv_id", "part"]
 _MESSAGE = [*_PART, "turn", "message_id"]
 
 
-def fold_events(events: DataFrame, part_turns: int = 256) -> DataFrame:
+def format_conversations(
+    events: DataFrame,
+    trained_role: str = "assistant",
+    ties: Sequence[str] = (),
+    part_turns: int = 256,
+    part_events: int = 100_000,
+    piece_chars: int = 1 << 20,
+) -> DataFrame:
+    """:func:`fold_events` and :func:`render` in one shuffle.
+
+    Parts with more than ``part_events`` are found first, and take the longer way over many tasks.
+    """
+
+    def formatted(some: DataFrame, spread: bool) -> DataFrame:
+        messages = fold_events(some, part_turns, spread)
+        return render(messages, trained_role, piece_chars, ties, spread)
+
+    parted = events.select(*_EVENT, _part(part_turns))
+    crowded = materialize_as_table(parted.groupBy(*_PART).count().where(f"count > {part_events}"))
+    if crowded.isEmpty():
+        return formatted(events, False)
+    flagged = flag_present(parted, crowded, _PART, "crowded")
+    usual = formatted(flagged.where("NOT crowded"), False)
+    return usual.unionByName(formatted(flagged.where("crowded"), True))
+
+
+def _part(part_turns: int) -> Column:
+    return F.expr(f"turn div {part_turns}").alias("part")
+
+
+def fold_events(events: DataFrame, part_turns: int = 256, spread: bool = False) -> DataFrame:
     """The final messages: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
 
     An event that is logged twice counts once, and one of no known kind is ignored. Events with
     equal ``seq`` apply in the order of the table above, then by text; a null ``seq`` comes first. A
     null text is empty. The role is the last one stated, else empty. Null is an id like any other,
-    and a null turn is in the null part. Other columns are ignored.
+    and a null turn is in the null part. Other columns are ignored. A part is folded by one task,
+    unless it is ``spread`` by message.
     """
     known = events.where(F.col("kind").isin(*KINDS)).select(
         "conv_id",
-        F.expr(f"turn div {part_turns}").alias("part"),
+        _part(part_turns),
         *("turn", "message_id", "seq", "kind", "role"),
         whole_text().alias("text"),
     )
@@ -53,7 +91,7 @@ def fold_events(events: DataFrame, part_turns: int = 256) -> DataFrame:
     restart = F.max(F.when(F.col("kind") != DELTA, F.col("step"))).over(whole)
     pieces = F.sort_array(F.collect_list(F.struct("step", "text")))["text"]
     return (
-        ranked.repartition(*_PART)
+        ranked.repartition(*(_MESSAGE if spread else _PART))
         .withColumn("step", F.row_number().over(in_order))
         .withColumns({"restart": restart, "role": F.last("role", ignorenulls=True).over(whole)})
         .where("restart IS NULL OR step >= restart")
@@ -67,21 +105,32 @@ def fold_events(events: DataFrame, part_turns: int = 256) -> DataFrame:
 
 
 def render(
-    messages: DataFrame, trained_role: str = "assistant", piece_chars: int = 1 << 20
+    messages: DataFrame,
+    trained_role: str = "assistant",
+    piece_chars: int = 1 << 20,
+    ties: Sequence[str] = (),
+    spread: bool = False,
 ) -> DataFrame:
     """Per ``conv_id``, ``part`` and ``piece``: ``n_turns``, ``formatted`` and its ``loss_spans``.
 
-    Messages follow each other by turn and then by id, nulls last. A part is cut between messages
-    into pieces, each of which exceeds ``piece_chars`` by less than one message. The spans are
+    Messages follow each other by turn, by the columns ``ties`` and then by id, nulls last. One task
+    sorts a part, unless it is ``spread`` by ranges. A part is cut between messages into pieces with
+    rising numbers, each of which exceeds ``piece_chars`` by less than one message. The spans are
     half-open, in code points of their piece, and cover the escaped texts of ``trained_role`` and
     nothing else.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     body = escape(F.col("text"))
-    turns = messages.select(*_MESSAGE, "role", header.alias("header"), body.alias("body"))
-    order = F.asc_nulls_last("turn"), F.asc_nulls_last("message_id")
-    so_far = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    length = F.length("header") + F.length("body") + len(TURN_END)
+    turns = messages.select(*dict.fromkeys([*_MESSAGE, "role", "text", *ties]))
+    order = [F.asc_nulls_last(name) for name in ("turn", *ties, "message_id")]
+    length = F.length(header) + F.length(body) + len(TURN_END)
+    if spread:
+        turns = with_running_total(turns, [*_PART, *order], length, "reached")
+    else:
+        in_part = Window.partitionBy(*_PART).orderBy(*order)
+        so_far = in_part.rowsBetween(Window.unboundedPreceding, 0)
+        turns = turns.withColumn("reached", F.sum(length).over(so_far))
+    written = {"header": header, "body": body, "place": F.col("reached") - length}
     turn = F.struct("place", F.concat("header", "body", F.lit(TURN_END)).alias("text"))
     start = F.col("place") + F.length("header")
     span = F.struct(start.alias("start"), (start + F.length("body")).alias("end"))
@@ -91,7 +140,7 @@ def render(
         return F.struct(*((span[edge] - F.col("origin")).alias(edge) for edge in ("start", "end")))
 
     return (
-        turns.withColumn("place", F.sum(length).over(so_far) - length)
+        turns.withColumns(written)
         .groupBy(*_PART, F.expr(f"place div {piece_chars}").alias("piece"))
         .agg(
             F.count("*").alias("n_turns"),

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe
+from tallyhouse.llm import bpe, chat
 from tallyhouse.llm.decontamination import contamination_report, find_benchmark_items
 from tallyhouse.llm.digests import ordered_digests
 from tallyhouse.llm.exact_dedup import build_index
@@ -75,6 +75,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join(read_table(spark, folder, "documents"))
 
 
+def conversation_digests(pieces: DataFrame) -> DataFrame:
+    """Per conversation, digests of its turns and its loss mask, as read from rendered pieces."""
+    formatted, line_feed = F.col("formatted"), F.lit("\n")
+    said = F.transform("parsed", lambda t: F.concat(t["role"], line_feed, t["text"], line_feed))
+    trained = F.array_join(chat.loss_texts(formatted, F.col("loss_spans")), "")
+    read = pieces.withColumns({"parsed": chat.parse_turns(formatted), "loss": trained})
+    sizes = {
+        "n_turns": F.size("parsed"),
+        "loss_chars": F.length("loss"),
+        "formatted_chars": F.length(formatted),
+    }
+    measured = read.withColumns({"turns": F.array_join(said, ""), **sizes})
+    order = F.asc_nulls_last("part"), "piece"
+    return ordered_digests(measured, "conv_id", order, ["turns", "loss"], list(sizes)).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
+    )
+
+
 def line_token_counts(
     spark: SparkSession, folder: str, tokenizer: str | Path | None = None
 ) -> DataFrame:

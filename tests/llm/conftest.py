@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,4 +15,6 @@ def small_batches(setting):
 
 @pytest.fixture(scope="session")
 def library_tokenizer():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder of the tokenizer files")
     return Tokenizer.from_file(str(tokenizer_file()))

@@ -1,11 +1,14 @@
 """All chat turns here are made up."""
 
+import hashlib
+from collections import defaultdict
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import chat
+from tallyhouse.llm.plans import conversation_digests
 from tests.llm.corpora import physical_plan, table, with_clashing_columns
 from tests.support import values
 
@@ -94,3 +97,45 @@ def test_many_messages_of_one_turn_are_rendered_in_bounded_pieces(spark, turn):
     assert max(map(len, texts)) < 1050
     assert ["".join(texts)] == values(chat.render(messages), "formatted")
     assert sum(trained, []) == [text for role, text in said if role == "assistant"]
+
+
+def digests_by_hand(rows):
+    """Replay the events one by one, and hash what the conversations then say."""
+    messages, conversations = {}, defaultdict(list)
+    for *key, _, kind, role, text in sorted(set(rows), key=lambda row: row[3]):
+        message = messages.setdefault(tuple(key), {"role": "", "text": "", "gone": False})
+        message["role"] = message["role"] if role is None else role
+        if kind == "delta":
+            message["text"] += text or ""
+        else:
+            message |= {"text": text or "", "gone": kind == "delete"}
+    for key in sorted(messages, key=lambda key: (key[0], key[1] is None, key[1], key[2])):
+        if not messages[key]["gone"]:
+            conversations[key[0]].append((messages[key]["role"], messages[key]["text"]))
+
+    def row(conv_id, turns):
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (said, trained)]
+        return conv_id, len(turns), digests[0], len(trained), digests[1]
+
+    return [row(*conversation) for conversation in conversations.items()]
+
+
+def test_a_random_log_with_a_crowded_turn_equals_its_replay_by_hand(spark, spread_out):
+    random = Random(23)
+
+    def event(seq):
+        flooded = (1, None, random.randrange(400))
+        usual = (random.randrange(20), random.choice([None, 0, 1, 300]), random.randrange(2))
+        kind = random.choices(chat.KINDS, [2, 9, 1, 1, 1])[0]
+        role = random.choice([None, None, "user", "assistant"])
+        text = random.choice([None, "", "é😀", "<", "|im_end|>\n", f"t{seq}"])
+        return *random.choice([flooded, usual]), seq, kind, role, text
+
+    rows = list(map(event, range(3000)))
+    rows = random.sample(rows + rows[:500], 3500)
+    pieces = chat.format_conversations(log(spark, rows), part_events=200, piece_chars=500)
+    assert values(conversation_digests(pieces).drop("formatted_chars")) == digests_by_hand(rows)
+    placed = pieces.withColumn("task", F.spark_partition_id()).where("conv_id = 1 AND part IS NULL")
+    assert len(set(values(placed, "task"))) > 4

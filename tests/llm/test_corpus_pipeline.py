@@ -43,6 +43,6 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, library_tok
     assert values(corpus_pipeline.tokenize(spark, docs, folder)) == expected
 
 
-def test_empty_tables_pass_through_all_stages(spark, tmp_path):
+def test_empty_tables_pass_through_all_stages(spark, tmp_path, library_tokenizer):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
     assert result.columns == ["doc_id", "n_tokens", "ids", "round_trips"] and result.count() == 0

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import plans, plans_sql
+from tests.llm import test_secret_scan
 from tests.llm.corpora import table
 from tests.llm.test_pii import base_spans
 from tests.support import assert_matches_sql, values
@@ -64,6 +65,17 @@ def test_the_personal_data_report_keeps_every_base_span(spark, folder, texts):
         assert set(written) <= set(row[6].split(","))
 
 
+def test_the_secrets_report_keeps_every_base_span(spark, folder, texts):
+    found = values(plans.leaked_secrets(spark, str(folder)))
+    for (doc_id, text), row in zip(texts, found, strict=True):
+        spans = test_secret_scan.base_spans(text)
+        counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
+        written = [":".join(map(str, span)) for span in spans]
+        assert row[:5] == (doc_id, *counts, sha256(",".join(written)))
+        assert set(written) <= set(row[5].split(","))
+    assert sum("random" in row[5] for row in found) < len(found) / 100
+
+
 def test_repeated_labels_count_once_and_held_out_ones_never(spark, monkeypatch):
     learned = [n for n in range(9) if zlib.crc32(str(n).encode()) % 3 != 1]
     docs = table(spark, [(n, "some text") for n in range(9)] * 2, "doc_id long, text string")
