@@ -98,8 +98,9 @@ def test_the_replay_of_the_sample_log(spark, tables_folder):
 
 def test_alternating_addresses_replay_in_linear_time():
     def seconds(count: int) -> float:
-        entries = [{"time": n, "audit_id": n, "email_burst": 1 + n % 2} for n in range(count)]
-        queue = pa.record_batch({"chain": [1], "period": [0], "queue": [-1], "entries": [entries]})
+        layout = pa.list_(pa.struct(dict.fromkeys(["time", "audit_id", "address"], pa.int64())))
+        entries = pa.array([[(n, n, 1 + n % 2) for n in range(count)]], layout)
+        queue = pa.record_batch({"chain": [1], "period": [0], "queue": [-1], "entries": entries})
         started = time.process_time()
         [admitted] = throttle._walk(throttle.DEFAULT_LIMITS, [queue])
         assert admitted["audit_id"].to_pylist() == list(range(6))

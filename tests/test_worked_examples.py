@@ -1,19 +1,31 @@
 """Figures worked out by hand, and checks that must fire on planted faults."""
 
-from datetime import date
+import json
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from tallyhouse.jobs.quality import check_plant_records
 from tallyhouse.operators.lineage import record_fates
-from tallyhouse.plans import dashboards, monitoring, quality, rollups
+from tallyhouse.plans import dashboards, deliveries, mailing, monitoring, quality, rollups, staging
 from tallyhouse.plans.staging import classified_staging
 from tallyhouse.runtime import literal_rows
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 from tests import support
-from tests.support import department_fact, employee_fact, kpi, staged_record, values
+from tests.support import (
+    NOW,
+    account,
+    delivery,
+    department,
+    department_fact,
+    employee_fact,
+    kpi,
+    staged_record,
+    subscription,
+    values,
+)
 
 REPORTED_KPIS = [
     kpi(1, "RATE", unit="%", kpi_scope="DEPARTMENT"),
@@ -209,3 +221,133 @@ def test_each_plant_rule_fires_on_its_fault(spark, tmp_path):
         ("QUANTITY", 7, 2),
     ]
     assert warehouse["production_violations"].count() == 11
+
+
+def test_only_a_standing_scheduled_delivery_counts_as_sent(result):
+    log = [
+        delivery(1, "SENT", email="S1@WORKS.example", report_name="monthly:all"),
+        delivery(2, "SENT", email="s2@works.example", superseded_at=NOW),
+        delivery(3, "FAILED", email="s2@works.example"),
+        delivery(4, "SENT", email="s3@works.example", report_name="Monthly_Manual:Line-A"),
+    ]
+    found = result(
+        mailing.unsent_reports,
+        *("subscription_id", "month_key", "report_name", "attempts"),
+        accounts=[],
+        subscriptions=[*map(subscription, (1, 2)), subscription(3, "LINE-A"), subscription(4, "X")],
+        employee_facts=[employee_fact(202608, 1, 1)],
+        delivery_log=log,
+    )
+    assert found == [(2, 202608, "Monthly:ALL", 2), (3, 202608, "Monthly:Line-A", 0)]
+
+
+def test_savings_are_measured_against_the_baseline(result):
+    cases = {202601: (90, 120), 202602: (110, 100), 202603: (111, 0), 202604: (None, 100)}
+    figures = [department_fact(m, 1, 1, actual, baseline=b) for m, (actual, b) in cases.items()]
+    found = result(
+        dashboards.cost_down,
+        *("month_key", "saving", "cost_down_pct", "status_flag"),
+        kpi_definitions=[kpi(1, "COST_PER_UNIT", direction="L"), kpi(2, "OTHER")],
+        department_facts=[*figures, department_fact(202601, 2, 1, 1), department_fact(1, 1, 77, 1)],
+    )
+    assert found == [
+        (202601, 30, 25, "GREEN"),
+        (202602, -10, -10, "YELLOW"),
+        (202603, -111, None, "RED"),
+        (202604, None, None, None),
+    ]
+
+
+def test_a_trend_is_the_last_twelve_rows_whatever_their_gaps(result):
+    months = [*range(202501, 202513), 202603, 202609]
+    figures = [department_fact(month, 1, 1, None) for month in months]
+    figures += [department_fact(202501, 1, -99, 5), department_fact(202501, 1, 77, 5)]
+    shown = "department_id", "position", "month_key"
+    assert result(dashboards.kpi_trend, *shown, department_facts=figures) == [
+        (-99, 1, 202501),
+        *((1, position, month) for position, month in enumerate(months[2:], 1)),
+    ]
+
+
+def test_an_alias_beats_a_code_and_no_text_is_left_without_a_department(result):
+    texts = ["line a", "Line.B", "PAINT SHOP", "-", None, "depot"]
+    staged = [staged_record(n, 1, 1, 1, "") | {"department_text": t} for n, t in enumerate(texts)]
+    registry = [
+        department(1, "LINE-A", department_name="Paint shop"),
+        department(2, "LINE-B", aliases=["linea"], is_active=False),
+        department(3, "PAINT_SHOP"),
+    ]
+    found = result(staging.resolve_department_lenient, employee_feed=staged, departments=registry)
+    assert found == [
+        *[(0, 2, "ALIAS"), (1, 2, "CODE_OR_NAME"), (2, 1, "CODE_OR_NAME")],
+        *((stg_id, -1, "NONE") for stg_id in (3, 4, 5)),
+    ]
+
+
+def test_a_delivery_is_stale_only_after_fifteen_minutes(result):
+    log = [
+        delivery(1, "PENDING", created_at=NOW - timedelta(minutes=15), subscription_id=1),
+        delivery(2, "PENDING", created_at=NOW - timedelta(seconds=901), size_bytes=1280),
+        delivery(3, "SENT", size_bytes=1 << 20, scope_label="Old scope"),
+        delivery(4, "SENT", size_bytes=1023, trigger_type="manual"),
+    ]
+    found = result(
+        deliveries.delivery_detail,
+        *("delivery_id", "display_name", "current_department_count", "scope_label"),
+        *("is_stale", "can_reset", "size_text"),
+        accounts=[account("ann")],
+        subscriptions=[subscription(1, "LINE-A", "LINE-A", "GONE", user_id="ann")],
+        delivery_log=log,
+    )
+    assert found == [
+        (1, "ann@works.example", 1, "-", False, False, "-"),
+        (2, None, None, "-", True, False, "1.3 KB"),
+        (3, None, None, "Old scope", False, True, "1 MB"),
+        (4, None, None, "-", False, False, "1023 B"),
+    ]
+
+
+def test_a_silent_subscription_names_its_first_reason(result):
+    subscriptions = [
+        subscription(1, "LINE-B", "LINE-A", user_id="free"),
+        subscription(2, user_id="gone", is_active=False),
+        subscription(3, "LINE-B", user_id="locked", is_active=False),
+        subscription(4, "line-a", is_active=False),
+    ]
+    lockouts = {"free": NOW, "locked": NOW + timedelta(seconds=1)}
+    found = result(
+        mailing.subscription_health,
+        *("position", "email", "department_ids", "silent_reason", "will_receive"),
+        accounts=[account(user, lockout_end=end) for user, end in lockouts.items()],
+        subscriptions=subscriptions,
+    )
+    assert found == [
+        (1, "s2@works.example", None, "ACCOUNT_MISSING", False),
+        (2, "s4@works.example", None, "PAUSED", False),
+        (3, "free@works.example", "1,2", None, True),
+        (4, "locked@works.example", "2", "ACCOUNT_DISABLED", False),
+    ]
+
+
+def test_the_department_checks_count_their_planted_faults(result):
+    sent = [("LINE-A", 50), ("LINE-B", 60), ("ALL", 55), ("Depot", 1)]
+    records = [{"metricCode": "RATE", "department": code, "actual": n} for code, n in sent]
+    content = json.dumps({"period": "2026-08", "metrics": records})
+    found = result(
+        quality.verify_department_model,
+        *("check_name", "measured", "result"),
+        kpi_definitions=REPORTED_KPIS[:1],
+        feed_files=[{"file_path": "department/a.json", "modified_at": NOW, "content": content}],
+        department_facts=[
+            department_fact(202608, 1, 1, 51, numerator=1, denominator=2, run_id=1),
+            department_fact(202608, 1, -99, 55),
+        ],
+    )
+    assert found == [
+        ("COMPANY_TOTAL", 1, "FAIL"),
+        ("NOT_LOADED", 1, "FAIL"),
+        ("UNKNOWN_DEPARTMENT", 1, "FAIL"),
+        ("VALID_MONTHS", 1, "PASS"),
+        ("VALUE_CHANGED", 1, "FAIL"),
+        ("WITHOUT_RUN", 1, "FAIL"),
+    ]
