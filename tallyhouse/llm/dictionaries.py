@@ -12,6 +12,8 @@ dictionary has two parts:
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +34,8 @@ _MOST_PER_TEXT = 4
 _AGREEMENT = 0.9
 
 _SLOT_BITS = 22
-_ODD_FACTOR = np.uint32(0x9E3779B1)
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_TEXTS_AT_A_TIME = 32
 
 # ASCII other than letters and digits only separates words, so it can separate segments too.
 _PLAIN = bytes(byte if byte > 127 or chr(byte).isalnum() else 0x20 for byte in range(256))
@@ -93,11 +96,15 @@ class _Sample:
         margin = _GAP * _SEGMENT_BYTES
         self.data = np.frombuffer(margin + _GAP.join(distinct) + margin, np.uint8)
         self.bounds = arrays.offsets_of([len(text) + 1 for text in distinct]) + len(margin)
-        self._index = np.empty(len(self.data) - 3, "<u8")
-        places, leads = self._index.view("<u4").reshape(-1, 2).T
+
+    @cached_property
+    def _index(self) -> np.ndarray:
+        index = np.empty(len(self.data) - 3, "<u8")
+        places, leads = index.view("<u4").reshape(-1, 2).T
         places[:] = np.arange(len(places), dtype=np.uint32)
         leads[:] = np.ndarray(len(leads), "<u4", self.data, strides=(1,))
-        self._index.sort()
+        index.sort()
+        return index
 
     def occurrences(self, piece: bytes) -> Iterator[np.ndarray]:
         """Where the first four bytes of ``piece`` occur, then its first five, and so on."""
@@ -119,31 +126,37 @@ class _Sample:
 
 
 class _Strings:
-    """The byte strings of one ``length`` at some ``places`` of a sample, counted in hash slots."""
+    """The byte strings that start at the places of a sample that are still of interest."""
 
     def __init__(self, sample: _Sample) -> None:
-        self.sample, self.length = sample, 0
-        self.places = np.arange(sample.bounds[0], sample.bounds[-1], dtype=np.int32)
-        self._hashes = np.zeros(len(self.places), np.uint32)
-
-    def slots(self) -> np.ndarray:
-        return self._hashes >> np.uint32(32 - _SLOT_BITS)
-
-    def grow(self, length: int) -> np.ndarray:
-        """Make the strings so long, and return the number of texts per slot."""
-        pairs = np.ndarray(len(self.sample.data) - 1, "<u2", self.sample.data, strides=(1,))
-        for shift in range(self.length, length, 2):
-            self._hashes += pairs[shift:][self.places]
-            self._hashes *= _ODD_FACTOR
-        self.length, slots, counts = length, self.slots(), np.zeros(1 << _SLOT_BITS, np.int32)
-        for first, count in zip(*self.sample.texts_at(self.places)):
-            # NumPy adds only once to a slot that is named several times.
-            counts[slots[first : first + count]] += 1
+        self._sample, self._wanted = sample, np.ones(len(sample.data), bool)
+
+    def text_counts(self, length: int) -> np.ndarray:
+        """For each hash slot, how many texts have a string of that ``length`` in it."""
+        counts = np.zeros(1 << _SLOT_BITS, np.int32)
+        for places, slots in self._hashed(length):
+            for first, count in zip(*self._sample.texts_at(places)):
+                # NumPy adds only once to a slot that is named several times.
+                counts[slots[first : first + count]] += 1
         return counts
 
-    def keep(self, wanted_slots: np.ndarray) -> None:
-        kept = wanted_slots[self.slots()]
-        self.places, self._hashes = self.places[kept], self._hashes[kept]
+    def narrow(self, length: int, kept_slots: np.ndarray, noted_slots: np.ndarray) -> dict:
+        """Stay interested only in ``kept_slots``; return one place of each of ``noted_slots``."""
+        examples = {}
+        for places, slots in self._hashed(length):
+            self._wanted[places], noted = kept_slots[slots], noted_slots[slots]
+            examples.update(zip(slots[noted].tolist(), places[noted].tolist()))
+        return examples
+
+    def _hashed(self, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        data, bounds = self._sample.data, self._sample.bounds
+        eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+        for start, end in pairwise([*bounds[:-1:_TEXTS_AT_A_TIME], bounds[-1]]):
+            places, hashes = np.flatnonzero(self._wanted[start:end]) + start, np.uint64(0)
+            for shift in range(0, length, 8):
+                own_bytes = np.uint64((1 << 8 * min(length - shift, 8)) - 1)
+                hashes = (hashes + (eights[places + shift] & own_bytes)) * _ODD_FACTOR
+            yield places, (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 class _Core(NamedTuple):
@@ -166,8 +179,8 @@ def _leaning_cores(samples: Sequence[_Sample]) -> list[list[_Core]]:
     strings, cores = list(map(_Strings, samples)), [[], []]
     shares = [len(one.data) / sum(len(each.data) for each in samples) for one in samples]
     for length in _CORE_BYTES:
-        counts, promising = [one.grow(length) for one in strings], False
-        for ours, found, share, own, other in zip(strings, cores, shares, counts, counts[::-1]):
+        counts, promising, leaning = [one.text_counts(length) for one in strings], False, []
+        for share, own, other in zip(shares, counts, counts[::-1]):
             needed = math.log1p(np.count_nonzero(own > 1))
             promising |= (common := own > max(needed / -math.log(share), 1))
             here, there = own[common], other[common]
@@ -176,12 +189,10 @@ def _leaning_cores(samples: Sequence[_Sample]) -> list[list[_Core]]:
             surprise += there * np.log(np.where(there > 0, 1 - purity, 1) / (1 - share))
             could_be_typical = _MOST_PER_TEXT * here * (1 - share) >= _LIFT * there * share
             common[common.copy()] = could_be_typical & (surprise > needed)
-            leaning = np.flatnonzero(common[ours.slots()])
-            slots, firsts = np.unique(ours.slots()[leaning], return_index=True)
-            examples = zip(own[slots].tolist(), ours.places[leaning[firsts]].tolist())
-            found += [_Core(texts, length, example) for texts, example in examples]
-        for one in strings:
-            one.keep(promising)
+            leaning.append(common)
+        for ours, found, own, noted in zip(strings, cores, counts, leaning):
+            examples = ours.narrow(length, promising, noted)
+            found += [_Core(int(own[slot]), length, place) for slot, place in examples.items()]
     return cores
 
 
