@@ -55,16 +55,20 @@ def _mark_up(report_rows: DataFrame) -> DataFrame:
         F.coalesce(*lit, F.lit("0 0 0")),
         "status_text",
     )
-    rows = sealed(sealed(with_report_texts(report_rows)).withColumns(prepared))
-    last_line = F.greatest(F.lit(1), *map(F.size, _NAMES)) - 1
-    lines = F.transform(F.sequence(F.lit(0), last_line), _line)
-    return rows.withColumn("markup", F.array_join(lines, ""))
+    kept = ["month_key", "report_key", "section", "position", "first_of_department", *_NAMES]
+    texts = with_report_texts(report_rows).select(*kept, *_FIGURES, "status_flag", "status_text")
+    rows = sealed(sealed(texts).withColumns(prepared).select(*kept, "figures"))
+    # Only the rare further lines go through a lambda, which Spark does not compile.
+    last_line = F.greatest(*map(F.size, _NAMES)) - 1
+    further = F.when(last_line > 0, F.transform(F.sequence(F.lit(1), last_line), _line))
+    return rows.withColumn("markup", F.concat_ws("", _line(F.lit(0)), further))
 
 
 def _wrapped(name: str, width: int) -> Column:
     """The lines of a text, broken at a space if there is one, and not before an accent."""
     text, most = F.regexp_replace(F.coalesce(name, F.lit("")), r"\p{Cntrl}", " "), f".{{1,{width}}}"
-    return F.regexp_extract_all(text, F.lit(rf"(?s){most}(?: |\z)|{most}(?!\p{{M}})|{most}"), 0)
+    lines = F.regexp_extract_all(text, F.lit(rf"(?s){most}(?: |\z)|{most}(?!\p{{M}})|{most}"), 0)
+    return F.when(F.length(name) > width, lines).otherwise(F.array(text))
 
 
 def _line(number: Column) -> Column:
