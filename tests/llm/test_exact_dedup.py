@@ -69,3 +69,11 @@ def test_a_stored_index_answers_for_new_documents(spark, tmp_path):
 def test_an_empty_table_gives_an_empty_index(spark):
     index = build_index(documents(spark, []))
     assert index.verdicts().count() == index.documents().count() == 0
+
+
+def test_lookups_with_nulls_and_empty_tables(spark):
+    asked, nothing = documents(spark, [(7, None), (None, "a"), (8, "new")]), documents(spark, [])
+    index = build_index(documents(spark, [(1, ""), (2, "a")]))
+    assert values(index.look_up(asked)) == [(7, 1), (8, None), (None, 2)]
+    assert values(index.look_up(nothing)) == []
+    assert values(build_index(nothing).look_up(asked), "keep_id") == [None] * 3

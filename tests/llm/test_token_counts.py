@@ -62,6 +62,14 @@ def test_a_token_across_two_fields_goes_by_the_rule(spark, codec, rule, title, b
     ]
 
 
+def test_null_fields_count_as_empty_and_no_rows_give_no_totals(spark, codec):
+    rows = table(spark, [(None, None, "world")], "source string, title string, body string")
+    counted = count_tokens(with_joined_fields(rows, ["title", "body"]), codec, F.col("sections"))
+    totals = section_totals(counted, ["source"])
+    assert values(totals, "source", "section", "tokens") == [(None, "body", 1), (None, "title", 1)]
+    assert section_totals(counted.limit(0)).count() == 0
+
+
 def test_the_lines_of_a_long_text_add_up_to_its_total(spark, codec, library_tokenizer):
     text = "\n".join(jumbled_texts(20_000))
     docs = documents(spark, [(1, text), (2, None), (None, "")], "n_tokens", "sections")
