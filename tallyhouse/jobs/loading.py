@@ -194,15 +194,15 @@ def _file_order(options: LoadOptions) -> tuple[str, ...]:
 
 
 def _inspect(run: Run, found: DataFrame, options: LoadOptions) -> DataFrame:
-    """Survey the new and changed files, and return all with their state and outcome."""
+    """Examine the new and changed files, and return all with their state and outcome."""
     with run.step("inspect") as step:
         index, ledger = map(run.of_successful_runs, ["file_index", "file_ledger"])
         if options.reload:
             index, ledger = index.limit(0), ledger.limit(0)
-        surveyed = materialize(documents.survey_changed_files(found, index))
+        examined = materialize(documents.examine_changed_files(found, index))
         is_news, is_unreadable = _is_news(), F.col("outcome") == UNREADABLE
         files, counts = measured_table(
-            documents.triage_files(surveyed, ledger, _file_order(options)),
+            documents.triage_files(examined, ledger, _file_order(options)),
             **documents.outcome_counts(),
             seen=F.count("*"),
             news=F.count_if(is_news),

@@ -51,8 +51,8 @@ def demanded_by_files(before: Tables, inbox: Inbox, feed: Feed) -> DataFrame:
     """The row counts that loading a feed's whole inbox into the tables ``before`` must lead to."""
     files = inbox.files(feed.name)
     listed = files.drop("content")
-    surveyed = materialize(documents.read_chosen(files, listed, documents.survey_files))
-    triaged = documents.triage_files(surveyed, ledger=surveyed.select("file_hash").limit(0))
+    examined = materialize(documents.read_chosen(files, listed, documents.examine_files))
+    triaged = documents.triage_files(examined, ledger=examined.select("file_hash").limit(0))
     originals = materialize_as_table(triaged.where(F.col("outcome") == documents.LOADED))
     staged = documents.records_of(files, originals, feed)
     if feed is EMPLOYEE_FEED:

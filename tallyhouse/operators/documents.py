@@ -22,7 +22,7 @@ LOADED, SKIPPED, UNREADABLE = OUTCOMES = ("LOADED", "SKIPPED", "UNREADABLE")
 NEW, CHANGED, UNCHANGED = "NEW", "CHANGED", "UNCHANGED"
 
 # What reading a file once tells about it.
-SURVEY = ["file_hash", *Outline._fields]
+FINDINGS = ["file_hash", *Outline._fields]
 
 # Ways to tell which of two files came later.
 BY_NAME = ("file_path",)
@@ -80,9 +80,9 @@ DEPARTMENT_FEED = Feed(
 
 
 def compare_with_index(files: DataFrame, index: DataFrame) -> DataFrame:
-    """Give each file its ``state`` by path, size and time, and an unchanged one its ``SURVEY``."""
+    """Give each file a ``state`` by path, size and time, and an unchanged one its ``FINDINGS``."""
     last_seen = latest_per_key(index, ["file_path"], ["run_id"]).select(
-        "file_path", F.struct("size_bytes", "modified_at").alias("seen"), *SURVEY
+        "file_path", F.struct("size_bytes", "modified_at").alias("seen"), *FINDINGS
     )
     state = (
         F.when(F.isnull("seen"), NEW)
@@ -93,11 +93,11 @@ def compare_with_index(files: DataFrame, index: DataFrame) -> DataFrame:
     return listed.withColumn("state", state).drop("seen")
 
 
-def survey_changed_files(files: DataFrame, index: DataFrame) -> DataFrame:
-    """Every file with its ``state`` and ``SURVEY``. Only the new and changed ones are opened."""
+def examine_changed_files(files: DataFrame, index: DataFrame) -> DataFrame:
+    """Every file with its ``state`` and ``FINDINGS``. Only the new and changed ones are opened."""
     compared, is_known = compare_with_index(files, index), F.col("state") == UNCHANGED
-    surveyed = read_chosen(files, compared.where(~is_known).drop(*SURVEY), survey_files)
-    return surveyed.unionByName(compared.where(is_known))
+    examined = read_chosen(files, compared.where(~is_known).drop(*FINDINGS), examine_files)
+    return examined.unionByName(compared.where(is_known))
 
 
 def read_chosen(
@@ -153,37 +153,37 @@ class _OpenFile:
         return self._hash.hexdigest()
 
 
-def survey_files(files: DataFrame) -> DataFrame:
-    """Read each file through once, and add its ``SURVEY`` in place of any ``content``.
+def examine_files(files: DataFrame) -> DataFrame:
+    """Read each file through once, and add its ``FINDINGS`` in place of any ``content``.
 
     The SHA-256 identifies the content under any name. An unreadable file has no ``record_count``.
     """
     added = "file_hash string, record_count bigint, records_at bigint, period string"
     carried = files.drop("content").columns
 
-    def surveyed(batch: pa.RecordBatch) -> Iterator[list]:
-        surveys = []
+    def examined(batch: pa.RecordBatch) -> Iterator[list]:
+        findings = []
         for row in range(batch.num_rows):
             with _OpenFile(batch, row) as file:
                 found = outline(file.read) or [None] * len(Outline._fields)
-                surveys.append((file.whole_hash(), *found))
-        yield [*batch.select(carried).columns, *map(list, zip(*surveys))]
+                findings.append((file.whole_hash(), *found))
+        yield [*batch.select(carried).columns, *map(list, zip(*findings))]
 
-    return _extended(files, carried, added, surveyed)
+    return _extended(files, carried, added, examined)
 
 
 def file_records(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per record of each readable file: ``line_no``, its texts and the file's columns.
 
-    Files stream through in chunks. One that comes with its ``SURVEY`` is read only once, and it is
-    an error if it has changed since.
+    Files stream through in chunks. One that comes with its ``FINDINGS`` is read only once, and it
+    is an error if it has changed since.
     """
     texts, members = ["month_text", *feed.members], list(feed.members.values())
-    carried = files.drop("content", "location", *SURVEY).columns
-    is_surveyed = set(SURVEY) <= set(files.columns)
+    carried = files.drop("content", "location", *FINDINGS).columns
+    is_examined = set(FINDINGS) <= set(files.columns)
 
     def outline_of(batch: pa.RecordBatch, row: int) -> Outline | None:
-        if is_surveyed:
+        if is_examined:
             return Outline(*(batch[name][row].as_py() for name in Outline._fields))
         with _OpenFile(batch, row) as file:
             return outline(file.read)
@@ -199,7 +199,7 @@ def file_records(files: DataFrame, feed: Feed) -> DataFrame:
                     repeated = [pa.repeat(batch[name][row], count) for name in carried]
                     yield [*repeated, pa.arange(line_no, line_no + count), *values]
                     line_no += count
-                if is_surveyed and file.whole_hash() != batch["file_hash"][row].as_py():
+                if is_examined and file.whole_hash() != batch["file_hash"][row].as_py():
                     raise OSError(f"{batch['file_path'][row]} changed while it was being loaded")
 
     added = ", ".join(["line_no bigint", *(f"{name} string" for name in texts)])
@@ -239,8 +239,8 @@ def distinct_file_records(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def records_of(files: DataFrame, chosen: DataFrame, feed: Feed, *also: str) -> DataFrame:
-    """The records of the surveyed ``chosen`` ones among ``files``, with their columns ``also``."""
-    kept = {"file_path", "modified_at", "location", *SURVEY, *also}
+    """The records of the examined ``chosen`` ones among ``files``, with their columns ``also``."""
+    kept = {"file_path", "modified_at", "location", *FINDINGS, *also}
     narrow = chosen.select(*(name for name in chosen.columns if name in kept))
     return read_chosen(files, narrow, partial(file_records, feed=feed))
 
@@ -259,18 +259,18 @@ def numbered_records(
 
 
 def triage_files(
-    surveyed: DataFrame, ledger: DataFrame, order: Sequence[str] = BY_NAME
+    examined: DataFrame, ledger: DataFrame, order: Sequence[str] = BY_NAME
 ) -> DataFrame:
     """Decide each file's ``outcome``: of equal ones that ``ledger`` lacks, the first loads."""
     readable = F.isnotnull("record_count")
-    new = surveyed.where(readable).join(ledger, "file_hash", "left_anti")
+    new = examined.where(readable).join(ledger, "file_hash", "left_anti")
     firsts = new.groupBy("file_hash").agg(F.min_by("file_path", F.struct(*order)).alias("first"))
     outcome = (
         F.when(~readable, UNREADABLE)
         .when(F.col("file_path") == F.col("first"), LOADED)
         .otherwise(SKIPPED)
     )
-    return lookup(surveyed, firsts, "file_hash").withColumn("outcome", outcome).drop("first")
+    return lookup(examined, firsts, "file_hash").withColumn("outcome", outcome).drop("first")
 
 
 def outcome_counts() -> dict[str, Column]:

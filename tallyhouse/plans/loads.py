@@ -36,7 +36,7 @@ EMPLOYEE_FACT = [*PER_EMPLOYEE_FACT, *EMPLOYEE_FACT_VALUES]
 DEPARTMENT_TABLES = ("department_facts", "kpi_targets")
 
 # The KPIs that are onboarded by default, with the codes that the feed has for them.
-NEW_KPIS = {"SURVEY_SCORE": "M_SURVEY", "DESK_AUDITS": "M_DESK"}
+NEW_KPIS = {"FINDINGS_SCORE": "M_FINDINGS", "DESK_AUDITS": "M_DESK"}
 
 
 def sandbox_with_figures(tables: Snapshot, *copied: str, empty: Collection[str] = ()) -> Warehouse:

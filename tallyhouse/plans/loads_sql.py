@@ -106,10 +106,10 @@ LEFT JOIN ({LOAD_DEPARTMENT_FEED_SQL}) a USING (month_key, kpi_id, department_id
 _ONBOARDED_KPIS = """
 SELECT coalesce(kpi_id, 1000000 + number) AS kpi_id, kpi_code, code AS source_metric_code,
     true AS is_active, 'EMPLOYEE' AS kpi_scope, 'H' AS direction, false AS is_checklist, number
-FROM (VALUES (1, 'SURVEY_SCORE', 'M_SURVEY'), (2, 'DESK_AUDITS', 'M_DESK'))
+FROM (VALUES (1, 'FINDINGS_SCORE', 'M_FINDINGS'), (2, 'DESK_AUDITS', 'M_DESK'))
     AS given(number, kpi_code, code)
 LEFT JOIN kpi_definitions USING (kpi_code)
-UNION ALL BY NAME FROM kpi_definitions WHERE kpi_code NOT IN ('SURVEY_SCORE', 'DESK_AUDITS')
+UNION ALL BY NAME FROM kpi_definitions WHERE kpi_code NOT IN ('FINDINGS_SCORE', 'DESK_AUDITS')
 """
 _RECOVERED_MONTHS = f"""
 WITH recovered AS (

@@ -162,7 +162,7 @@ def test_a_folder_gives_its_json_files_with_their_bytes(spark, tmp_path):
     )
     inbox = FolderInbox(spark, str(root))
 
-    files = documents.survey_files(inbox.files("employee"))
+    files = documents.examine_files(inbox.files("employee"))
     assert values(files, "file_path", "modified_at", "file_hash") == [
         ("employee/empty +%.json", datetime(2026, 9, 5), hashlib.sha256().hexdigest()),
         (
@@ -181,7 +181,8 @@ def test_a_span_of_time_is_applied_before_files_are_opened(spark, tmp_path, caps
     span = datetime(2026, 9, 2), datetime(2026, 9, 3)
     for through_hadoop in False, True:
         files = FolderInbox(spark, str(tmp_path), through_hadoop).modified(*span).files()
-        assert values(documents.survey_files(files), "file_path", "record_count") == [("2.json", 0)]
+        examined = documents.examine_files(files)
+        assert values(examined, "file_path", "record_count") == [("2.json", 0)]
     files.explain("formatted")
     assert "GreaterThanOrEqual(modificationTime" in capsys.readouterr().out
 
@@ -197,7 +198,7 @@ def test_a_large_tree_is_shared_out_among_tasks(spark, tmp_path, monkeypatch):
 def test_a_file_of_many_chunks_is_numbered_through_and_must_not_change(spark, tmp_path):
     drop_file(tmp_path / "a.json", "2026-01", [{"actual": n} for n in range(1, 200_001)])
     files = FolderInbox(spark, str(tmp_path)).files()
-    staged = documents.records_of(files, materialize(documents.survey_files(files)), EMPLOYEE_FEED)
+    staged = documents.records_of(files, materialize(documents.examine_files(files)), EMPLOYEE_FEED)
     in_place = staged.where("string(line_no) = actual_text AND month_text = '2026-01'")
     assert in_place.count() == 200_000
     drop_file(tmp_path / "a.json", "2026-01", [{"actual": 1}])
@@ -224,7 +225,7 @@ def test_a_restored_archive_is_a_folder_with_the_same_files_whatever_their_names
     inboxes = archived.restored("employee"), archived
     assert isinstance(inboxes[0], FolderInbox)
     for month in None, 202608:
-        ours, theirs = (documents.survey_files(i.files("employee", month)) for i in inboxes)
+        ours, theirs = (documents.examine_files(i.files("employee", month)) for i in inboxes)
         assert values(ours.drop("location")) == values(theirs)
 
 

@@ -59,7 +59,7 @@ def test_no_shuffle_carries_the_contents_of_files(capsys, spread_out, awkward):
     files = ArchiveInbox(awkward).files("employee")
     index = Warehouse.sandbox(awkward)["file_index"]
     for rows in (
-        documents.survey_changed_files(files, index),
+        documents.examine_changed_files(files, index),
         documents.distinct_file_records(files, documents.EMPLOYEE_FEED),
     ):
         shuffled = re.findall(r"\) Exchange\nInput .*", explained(capsys, rows))
