@@ -50,6 +50,9 @@ def store_department_facts(warehouse: Warehouse, history: DataFrame) -> Counts:
     """Derive over the whole ``history`` and store all of it. Later writes can be incremental."""
     facts = warehouse.table("department_facts")
     written = facts.replace_partitions(with_derived(history, warehouse["kpi_definitions"]))
+    # The write does not touch a month of which no row is left.
+    if emptied := set(facts.partitions()).difference(written.partitions):
+        facts.write_changes(facts.read_partitions(emptied), removed=True)
     warehouse.table("series_ends").replace_partition(0, series_ends(facts.read()))
     mark_current(warehouse)
     return {"rows_read": written.rows, "rows_written": written.rows}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import corrections, rollups
 from tallyhouse.jobs.retention import purge_month
 from tallyhouse.plans import upkeep, upkeep_sql
+from tallyhouse.sources.warehouse import Warehouse
 from tests import support
 from tests.support import department_fact, frame, staged_record, values
 from tests.test_streams import stop_after_writing
@@ -110,3 +111,15 @@ def test_the_recovery_drill_matches_its_sql(spark, awkward):
     counts = states.drop("run_id")
     support.assert_matches_sql(counts, Path(awkward.root), upkeep_sql.LOAD_STATES_SQL)
     assert len(set(values(states, "run_id"))) == len(set(values(states, "run_no"))) > 1
+
+
+def test_a_full_roll_up_drops_a_month_that_has_vanished_as_a_whole(awkward):
+    warehouse = Warehouse.sandbox(awkward, "employee_facts", empty=["department_facts"])
+    rollups.rebuild_rollup(warehouse)
+    *kept, vanished = warehouse.table("department_facts").partitions()
+    expected = values(warehouse.table("department_facts").read_partitions(kept))
+    warehouse.table("employee_facts").clear_partition(vanished)
+
+    rollups.rebuild_rollup(warehouse, drop_vanished=True)
+    assert values(warehouse["department_facts"]) == expected
+    assert rollups.is_current(warehouse)
