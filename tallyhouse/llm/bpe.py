@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.frames import (
     batch_function,
-    collect_highest,
+    fit_on_executor,
+    highest,
     map_batches,
     whole_text,
     with_fields,
@@ -77,20 +78,24 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def compile_codec(docs: DataFrame, tokenizer: str | Path, lexicon_words: int = 65_536) -> Codec:
     """A codec for a ``tokenizer`` file, with up to ``lexicon_words`` frequent words of ``docs``.
 
-    Only those words are collected. The codec encodes any other texts just as exactly.
+    An executor compiles those words. The codec encodes any other texts just as exactly.
     """
     spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer)
     worth_compiling = (F.col("count") > 1) & (F.length("word") <= LONGEST_LEXICON_WORD)
     counts = word_counts(docs, vocabulary).where(worth_compiling)
-    words = collect_highest(counts, "count", lexicon_words)["word"].combine_chunks()
-    ids = map(tuple, vocabulary.merge(words).to_pylist())
-    lexicon = Lexicon.compile(dict(zip(words.to_pylist(), ids)))
+    shipped = spark.sparkContext.broadcast(vocabulary)
 
+    def compiled(frequent: pa.Table) -> bytes:
+        words = frequent["word"].combine_chunks()
+        ids = map(tuple, shipped.value.merge(words).to_pylist())
+        return Lexicon.compile(dict(zip(words.to_pylist(), ids))).to_bytes()
+
+    lexicon = fit_on_executor(highest(counts, "count", lexicon_words), compiled)
     name = f"lexicon-{uuid.uuid4().hex}.fst"
     path = qualified(spark, f"{fresh_folder(spark, 'lexicon')}/{name}")
-    write_bytes(spark, path, lexicon.to_bytes())
+    write_bytes(spark, path, lexicon)
     spark.sparkContext.addFile(path)
-    return Codec(spark.sparkContext.broadcast(vocabulary), name)
+    return Codec(shipped, name)
 
 
 def encode(docs: DataFrame, codec: Codec) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the text operators share on the Spark side: clean inputs, Arrow batches and id filters."""
 
 import json
+import pickle
 import string
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -77,7 +78,7 @@ def broadcast_up_to(rows: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
-def collect_highest(rows: DataFrame, count: str, most: int) -> pa.Table:
+def highest(rows: DataFrame, count: str, most: int) -> DataFrame:
     """At ``most`` so many rows with the highest ``count``; rows that tie come all or not at all.
 
     A top-k would send ``most`` rows from every partition to one task. A histogram is far smaller.
@@ -86,7 +87,27 @@ def collect_highest(rows: DataFrame, count: str, most: int) -> pa.Table:
     histogram = stored.groupBy(count).agg(F.count("*")).orderBy(F.desc(count)).limit(most)
     counts, sizes = np.array(histogram.collect(), np.int64).reshape(-1, 2).T
     lowest = counts[np.cumsum(sizes) <= most].min(initial=np.iinfo(np.int64).max)
-    return stored.where(F.col(count) >= int(lowest)).toArrow()
+    return stored.where(F.col(count) >= int(lowest))
+
+
+def collect_highest(rows: DataFrame, count: str, most: int) -> pa.Table:
+    """The :func:`highest` rows, on the driver."""
+    return highest(rows, count, most).toArrow()
+
+
+def fit_on_executor[T](bounded: DataFrame, fit: Callable[[pa.Table], T]) -> T:
+    """The small model that ``fit`` makes of rows whose size the caller has ``bounded``.
+
+    One task does the work, so the driver needs memory neither for the rows nor for the fitting.
+    """
+
+    def pickled(rows: pa.Table) -> pa.Table:
+        return pa.table({"model": [pickle.dumps(fit(rows))]})
+
+    prepare_workers(bounded.sparkSession)
+    if fitted := bounded.groupBy().applyInArrow(pickled, "model binary").collect():
+        return pickle.loads(fitted[0].model)
+    return fit(to_arrow_schema(bounded.schema).empty_table())
 
 
 def inline_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:

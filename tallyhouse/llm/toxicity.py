@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.calibration import Calibration
 from tallyhouse.llm.dictionaries import FILLER, Dictionaries, compressor, plain, train_dictionaries
-from tallyhouse.llm.frames import batch_function, whole_text
-from tallyhouse.runtime import run_together
+from tallyhouse.llm.frames import batch_function, fit_on_executor, whole_text
+from tallyhouse.runtime import measured_table, run_together
 
 # From 64 bytes on, zstandard would also entropy-code a window, and blur small differences.
 WINDOW_BYTES, STEP_BYTES = 60, 40
@@ -49,7 +49,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from rows of ``text`` and ``toxic`` (0 or 1); rows with another label are ignored.
 
-    The dictionaries are trained on a collected sample: whole texts of at most ``sample_bytes`` per
+    An executor trains the dictionaries on a sample: whole texts of at most ``sample_bytes`` per
     class. Each keeps the most widespread segments of its class, up to ``dictionary_bytes``. For the
     calibration, trial dictionaries are trained on two thirds of that sample and score all other
     labelled rows. Without labels of both classes, every text scores a half.
@@ -59,16 +59,17 @@ def fit_toxicity_model(
     )
     rows = rows.withColumn("sampled", _within_budget(rows, sample_bytes))
     rows = rows.withColumn("trial", F.col("sampled") & (F.xxhash64("text") % 3 != 0))
-    sample = rows.where("sampled").toArrow().sort_by("text")
-    if len(sample["toxic"].unique()) < 2:
+    sample, found = measured_table(rows.where("sampled"), classes=F.collect_set("toxic"))
+    if len(found["classes"]) < 2:
         return ToxicityModel(Dictionaries(b"", b""), passage_bytes, 1, Calibration(0.0, 0.0, 0.0))
 
-    trial = _trained(sample.filter(sample["trial"]), dictionary_bytes)
+    train = partial(_trained, dictionary_bytes)
+    trial = fit_on_executor(sample.where("trial"), train)
     evidence = _evidence(rows, trial, passage_bytes, MARGINS)
     scored = rows.where("NOT trial").select("toxic", F.posexplode(evidence))
     counts = scored.groupBy("pos", "col").agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
     final, counted = run_together(
-        rows.sparkSession, partial(_trained, sample, dictionary_bytes), counts.collect
+        rows.sparkSession, partial(fit_on_executor, sample, train), counts.collect
     )
     histogram = np.array(sorted(counted), float).reshape(-1, 4)
     curves = {}
@@ -115,7 +116,8 @@ def _within_budget(rows: DataFrame, sample_bytes: int) -> Column:
     return (2 * lot + F.col("toxic").cast("int")).isin(taken)
 
 
-def _trained(sample: pa.Table, size: int) -> Dictionaries:
+def _trained(size: int, sample: pa.Table) -> Dictionaries:
+    sample = sample.sort_by("text")
     texts, toxic = sample["text"], sample["toxic"].to_numpy()
     return train_dictionaries(*(texts.filter(own).to_pylist() for own in (toxic, ~toxic)), size)
 

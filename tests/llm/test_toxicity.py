@@ -114,6 +114,7 @@ def test_the_sample_fills_its_bound_but_never_exceeds_it(spark, monkeypatch):
     samples = []
     blank = Dictionaries(b"", b"")
     monkeypatch.setattr(toxicity, "train_dictionaries", lambda *a: samples.append(a[:2]) or blank)
+    monkeypatch.setattr(toxicity, "fit_on_executor", lambda rows, fit: fit(rows.toArrow()))
     rows = spark.range(30_000).selectExpr(
         "lpad(if(id % 3 = 0, 0, id), 936) AS text", "id % 2 AS toxic"
     )
