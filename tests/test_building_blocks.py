@@ -1,5 +1,6 @@
 """Distributed numbering, merges and components, held against plain Python."""
 
+import operator
 from collections import Counter
 from itertools import accumulate
 from random import Random
@@ -85,7 +86,8 @@ def test_merging_by_version_ignores_the_order_of_batches(spark):
     first = versions(spark, (1, 1, "a"), (2, 9, "b"), (3, None, "c"))
     second = versions(spark, (1, 5, "d"), (2, 2, "e"), (3, 1, "f"), (4, 1, "g"))
     for stored, rows in [(first, second), (second, first)]:
-        merged = keyed.merge_latest(stored, rows, ["key"], ["version"])
+        newer = keyed.unless_stored(rows, stored, ["key"], ["version"], operator.gt)
+        merged = keyed.replace_keys(stored, newer, ["key"])
         assert values(merged, "value") == ["b", "d", "f", "g"]
 
 
