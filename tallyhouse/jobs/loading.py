@@ -19,7 +19,6 @@ from tallyhouse.functions.periods import wall_clock
 from tallyhouse.jobs.backfill import classify
 from tallyhouse.jobs.rollups import merge_figures, rebuild_rollup
 from tallyhouse.jobs.runs import Run, logged_run, utc_now
-from tallyhouse.jobs.targets import upsert_targets
 from tallyhouse.model import EMPLOYEE_FACT_KEY
 from tallyhouse.operators import documents, records
 from tallyhouse.operators.calendar import calendar_span
@@ -36,7 +35,7 @@ from tallyhouse.operators.documents import (
 from tallyhouse.operators.keyed import unless_stored
 from tallyhouse.operators.ordering import next_id
 from tallyhouse.operators.resolving import departments_with_aliases
-from tallyhouse.operators.targets import with_effective_targets
+from tallyhouse.operators.targets import target_changes, with_effective_targets
 from tallyhouse.runtime import materialize, measured_table, run_together
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.warehouse import Warehouse
@@ -319,7 +318,9 @@ def _apply_department_records(run: Run, staged_run: int, staged_rows: int) -> No
     accepted = _validate(run, records.rejected(classified, records.DEPARTMENT_PAYLOAD), staged_rows)
     with run.step("targets") as step:
         winners, count, months = _with_months(records.department_winners(classified))
-        step |= {"rows_read": accepted, "rows_written": upsert_targets(warehouse, winners).count()}
+        targets = warehouse.table("kpi_targets")
+        written = targets.merge(target_changes(targets.read(), winners))
+        step |= {"rows_read": accepted, "rows_written": written.rows}
     with run.step("facts") as step:
         facts = with_effective_targets(winners, warehouse["kpi_targets"])
         facts = facts.withColumn("run_id", F.lit(staged_run))

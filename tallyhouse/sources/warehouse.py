@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import JOB_OUTPUTS, LAYOUTS, REGISTRIES, Layout, column_types
 from tallyhouse.operators.keyed import absent_from, lookup, replace_keys
-from tallyhouse.runtime import fresh_folder, literal_rows, materialize, measured, run_together
+from tallyhouse.runtime import (
+    fresh_folder,
+    literal_rows,
+    materialize,
+    measured,
+    measured_table,
+    run_together,
+)
 from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.changes import HIDDEN_NAME, HIDDEN_VALUE, change_sets, with_changes
 from tallyhouse.sources.files import exists, folder_version, make_folder, names_in
@@ -246,10 +253,19 @@ class Table:
         if self.layout.by_key:
             self.write_changes(rows)
         elif touched := self.partitions_of(rows):
-            stored = self.read_partitions(touched)
-            self.replace_partitions(replace_keys(stored, self.conform(rows), self.layout.key))
+            self._rewrite_with(rows, touched)
         return rows
 
+    def merge(self, rows: DataFrame) -> Written:
+        """:meth:`upsert` for a caller that wants the number of rows, which costs no second pass."""
+        metrics = {"count": F.count("*"), "values": F.collect_set(self._partition_value())}
+        rows, seen = measured_table(self.conform(rows), **metrics)
+        if seen["count"] and self.layout.by_key:
+            self.write_changes(rows)
+        elif seen["count"]:
+            self._rewrite_with(rows, seen["values"])
+        return Written(seen["count"], sorted(seen["values"]))
+
     def insert_missing(self, rows: DataFrame) -> Written:
         """Add the ``rows`` whose key is not stored yet."""
         return self.append(absent_from(rows, self.read(), self.layout.key))
@@ -275,6 +291,10 @@ class Table:
             self.clear_partition(emptied)
         return sum(row.doomed for row in touched)
 
+    def _rewrite_with(self, rows: DataFrame, partitions: Collection[int]) -> None:
+        stored = self.read_partitions(partitions)
+        self.replace_partitions(replace_keys(stored, self.conform(rows), self.layout.key))
+
     def _scan(self, wanted: Column) -> DataFrame:
         stored = self.spark.read.schema(self.layout.ddl).parquet(self.path)
         return stored.where(wanted).selectExpr(*column_types(self.layout.ddl))
