@@ -69,6 +69,12 @@ def admit(warehouse: Warehouse, given: Arguments) -> None:
     print(json.dumps({name: counts._asdict() for name, counts in report.items()}))
 
 
+def readmit(warehouse: Warehouse, given: Arguments) -> None:
+    """Store the quarantined rows that keep the rules by now; the others go on waiting."""
+    report = importing.readmit(warehouse, upsert=given.upsert)
+    print(json.dumps({name: counts._asdict() for name, counts in report.items()}))
+
+
 def calendar(warehouse: Warehouse, given: Arguments) -> None:
     """Add days to the calendar. Loads accept only the months that it spans."""
     registries.extend_calendar(warehouse, given.first_day, given.last_day)
@@ -312,6 +318,7 @@ _RENDERING = ["--month", "--now", "--zone", "--font"]
 COMMANDS: dict[Command, list[str]] = {
     import_: ["export"],
     admit: ["export", "--strict", "--upsert", "--buckets"],
+    readmit: ["--upsert"],
     calendar: ["first_day", "last_day"],
     load: ["inbox", "--feed", "--month", "--since", "--strict", "--reload", "--by-key"],
     load_month: ["inbox", "month"],

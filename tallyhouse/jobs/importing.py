@@ -1,16 +1,21 @@
-"""Writing rows from outside through a gate, so that no stored table ever holds an offender."""
+"""Writing rows from outside through a gate, so that no stored table ever holds an offender.
 
-from collections.abc import Mapping
+Offenders wait in the quarantine, which is only ever added to. A readmission judges all waiting rows
+again and quarantines the remainder under its own run. Its entry of success in the run log is what
+closes the earlier runs' rows, so a stop at any point loses none and lets none wait twice.
+"""
+
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.runs import IMPORT_JOB, Run, logged_run
-from tallyhouse.model import LAYOUTS, column_types
+from tallyhouse.jobs.runs import IMPORT_JOB, READMIT_JOB, Run, latest_attempts, logged_run
+from tallyhouse.model import LAYOUTS, SUCCESS, column_types
 from tallyhouse.operators.admission import GENERATIONS, PARENTS, judge
-from tallyhouse.operators.keyed import absent_from, replace_keys, union_all
+from tallyhouse.operators.keyed import absent_from, present_in, replace_keys, union_all
 from tallyhouse.runtime import materialize_as_table, measured, run_together
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -49,40 +54,110 @@ def import_rows(
     """
     if not given or given.keys() - set(GATED_TABLES):
         raise ValueError(f"an import takes some of the tables {', '.join(GATED_TABLES)}")
-    generations = [[name for name in names if name in given] for names in GENERATIONS]
     with logged_run(warehouse, IMPORT_JOB) as run:
-        with run.step("quarantine") as step:
-            judged = _judge_all(warehouse, given, generations, upsert)
-            refused = _quarantine(run, judged)
-            run.counts |= {"rows_rejected": sum(refused.values()), "rows_written": 0}
-            step |= dict.fromkeys(["rows_rejected", "rows_written"], sum(refused.values()))
-        if strict and any(refused.values()):
-            raise ImportRefused(f"run {run.run_id} has quarantined {refused}")
-
-        report = {}
-        for names in generations:
-            tables = map(warehouse.table, names)
-            writes = [partial(_store, one, judged[one.name], upsert, buckets) for one in tables]
-            for name, stored in zip(names, run_together(warehouse.spark, *writes), strict=True):
-                report[name] = Admission(stored, refused[name])
-                with run.step(name) as step:
-                    step |= {"rows_written": stored, "rows_rejected": refused[name]}
-                    step["rows_read"] = sum(report[name])
-                run.counts["rows_written"] += stored
-        run.counts["rows_read"] = sum(map(sum, report.values()))
-    return report
+        return _admit(run, given, strict, upsert, buckets)
+
+
+def readmit(
+    warehouse: Warehouse,
+    repairs: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    upsert: bool = False,
+) -> dict[str, Admission]:
+    """Store the :func:`waiting` rows that pass the rules now, as when their parents have arrived.
+
+    ``repairs`` may name a function per table, which gets its rows as from :func:`quarantined` and
+    returns them mended; rows that it leaves out are given up. A row that waits several times counts
+    once, and one that is already stored just as it is stops waiting. Different rows with one key go
+    on waiting, and so does one whose key is stored, unless this is an ``upsert``.
+    """
+    repairs = repairs or {}
+    if repairs.keys() - set(GATED_TABLES):
+        raise ValueError(f"repairs are for some of the tables {', '.join(GATED_TABLES)}")
+    offenders = waiting(warehouse)
+    names = sorted(row.table_name for row in offenders.select("table_name").distinct().collect())
+    if not names:
+        return {}
+
+    def candidates(name: str) -> DataFrame:
+        rows = _unpacked(offenders, name)
+        mended = repairs[name](rows) if name in repairs else rows
+        return _not_yet_stored(warehouse.table(name), mended)
+
+    with logged_run(warehouse, READMIT_JOB) as run:
+        given = run_together(warehouse.spark, *(partial(candidates, name) for name in names))
+        return _admit(run, dict(zip(names, given, strict=True)), upsert=upsert)
+
+
+def waiting(warehouse: Warehouse) -> DataFrame:
+    """The quarantined rows that the last readmission left, and those of the imports since.
+
+    An import that failed or was refused as a whole has none: it is meant to be repeated.
+    """
+    quarantine = warehouse.table("quarantine")
+    succeeded = latest_attempts(warehouse).where(F.col("status") == SUCCESS)
+    run_id = F.col("run_id")
+    since, runs = succeeded.agg(
+        F.max(F.when(F.col("job_name") == READMIT_JOB, run_id)),
+        F.collect_set(F.when(run_id.isin(quarantine.partitions()), run_id)),
+    ).first()
+    return quarantine.read_partitions([one for one in runs if one >= (since or 0)])
 
 
 def quarantined(warehouse: Warehouse, name: str) -> DataFrame:
-    """A table's refused rows in its own columns, to be mended and imported again.
+    """All rows that were ever refused for a table, in its own columns.
 
     Each has its ``rule_name``, and in ``import_id`` the run that refused it.
     """
+    return _unpacked(warehouse["quarantine"], name)
+
+
+def _unpacked(offenders: DataFrame, name: str) -> DataFrame:
     row = F.from_json("offending_row", LAYOUTS[name].columns, _WHOLE_VALUES)
-    own = warehouse["quarantine"].where(F.col("table_name") == name).withColumn("row", row)
+    own = offenders.where(F.col("table_name") == name).withColumn("row", row)
     return own.selectExpr("row.*", "rule_name", "run_id AS import_id")
 
 
+def _not_yet_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The distinct ``rows`` without an equal in ``table``, which a few rows do not shuffle."""
+    columns = list(column_types(table.layout.columns))
+    rows = materialize_as_table(table.conform(rows).select(*columns).distinct())
+    if not table.is_present():
+        return rows
+    equals = present_in(table.read_partitions(table.partitions_of(rows)), rows, columns)
+    return materialize_as_table(absent_from(rows, equals, columns))
+
+
+def _admit(
+    run: Run,
+    given: Mapping[str, DataFrame],
+    strict: bool = False,
+    upsert: bool = False,
+    buckets: int | None = None,
+) -> dict[str, Admission]:
+    warehouse = run.warehouse
+    generations = [[name for name in names if name in given] for names in GENERATIONS]
+    with run.step("quarantine") as step:
+        judged = _judge_all(warehouse, given, generations, upsert)
+        refused = _quarantine(run, judged)
+        run.counts |= {"rows_rejected": sum(refused.values()), "rows_written": 0}
+        step |= dict.fromkeys(["rows_rejected", "rows_written"], sum(refused.values()))
+    if strict and any(refused.values()):
+        raise ImportRefused(f"run {run.run_id} has quarantined {refused}")
+
+    report = {}
+    for names in generations:
+        tables = map(warehouse.table, names)
+        writes = [partial(_store, one, judged[one.name], upsert, buckets) for one in tables]
+        for name, stored in zip(names, run_together(warehouse.spark, *writes), strict=True):
+            report[name] = Admission(stored, refused[name])
+            with run.step(name) as step:
+                step |= {"rows_written": stored, "rows_rejected": refused[name]}
+                step["rows_read"] = sum(report[name])
+            run.counts["rows_written"] += stored
+    run.counts["rows_read"] = sum(map(sum, report.values()))
+    return report
+
+
 def _stored(table: Table) -> DataFrame:
     return table.read() if table.is_present() else table.no_rows()
 
@@ -130,4 +205,4 @@ def _store(table: Table, judged: DataFrame, upsert: bool, buckets: int | None) -
     admitted = judged.where(F.isnull("rule_name"))
     if not table.is_present():
         return table.create(admitted, buckets if table.name == "employee_facts" else None).rows
-    return table.upsert(admitted).count() if upsert else table.append(admitted).rows
+    return (table.merge(admitted) if upsert else table.append(admitted)).rows

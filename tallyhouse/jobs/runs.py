@@ -22,7 +22,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-IMPORT_JOB = "IMPORT"
+IMPORT_JOB, READMIT_JOB = IMPORTING_JOBS = ("IMPORT", "READMIT")
 
 
 def utc_now() -> datetime:
@@ -132,7 +132,8 @@ def _next_run(warehouse: Warehouse, job_name: str, month: int | None) -> tuple[i
     jobs = jobs.collect() if "run_log" in warehouse else []
     latest = {job.job_name: job.last for job in jobs}
     last, used = latest.get(job_name), [entry.run_id for entry in latest.values()]
-    if last is None or (IMPORT_JOB in latest and latest[IMPORT_JOB].run_id >= last.run_id):
+    imports = [latest[name].run_id for name in IMPORTING_JOBS if name in latest]
+    if last is None or any(run_id >= last.run_id for run_id in imports):
         used += _highest_stored_id(warehouse)
     if last and last.status == RUNNING:
         ending = {"status": FAILED, "error_message": "never finished", "finished_at": utc_now()}

@@ -44,6 +44,11 @@ def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
     return _join_null_safe(rows, others.select(*key), key, "left_anti")
 
 
+def present_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` that :func:`absent_from` leaves out."""
+    return _join_null_safe(rows, others.select(*key), key, "left_semi")
+
+
 def annotate(rows: DataFrame, others: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     """``rows`` with one ``column`` of ``others``, in which each key must be only once."""
     joined = _join_null_safe(rows, others.select(*key, column), key, "left")

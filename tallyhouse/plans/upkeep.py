@@ -1,7 +1,7 @@
 """Keeping a warehouse sound while it changes: checked imports, corrections and recovery."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
@@ -51,6 +51,27 @@ def import_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(list(map(fates, given)))
 
 
+def readmit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import an export whose roster arrives after the rest, then readmit the rows that waited.
+
+    Per table with rows: how many waited before and after the readmission, and how many are stored.
+    """
+    tables = Snapshot(spark, data_dir)
+    warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    early = {name: tables[name] for name in importing.GATED_TABLES}
+    roster = {"employees": early.pop("employees")}
+    for delivery in early, roster:
+        importing.import_rows(warehouse, delivery)
+    found = {"waiting_before": importing.waiting(warehouse)}
+    report = importing.readmit(warehouse)
+    log.info("readmitted: %s", report)
+    found["waiting_after"] = importing.waiting(warehouse)
+    found["stored_rows"] = union_all(
+        [warehouse[name].select(F.lit(name).alias("table_name")) for name in importing.GATED_TABLES]
+    )
+    return _counts_by("table_name", found)
+
+
 def propagate_corrections(
     spark: SparkSession, data_dir: str, batch_starts: Sequence[datetime] = BATCH_STARTS
 ) -> DataFrame:
@@ -88,9 +109,13 @@ def reconcile_bucketed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     facts.write_changes(found["written_rows"])
     found = {"fact_rows": facts.read()} | found
     found["altered_after"] = corrections.unfaithful_facts(warehouse, *latest)
-    labelled = [rows.select("month_key", F.lit(name).alias("kind")) for name, rows in found.items()]
+    return _counts_by("month_key", found)
+
+
+def _counts_by(column: str, found: Mapping[str, DataFrame]) -> DataFrame:
+    labelled = [rows.select(column, F.lit(name).alias("kind")) for name, rows in found.items()]
     counts = [F.count_if(F.col("kind") == name).alias(name) for name in found]
-    return union_all(labelled).groupBy("month_key").agg(*counts)
+    return union_all(labelled).groupBy(column).agg(*counts)
 
 
 def recover_failed_load(

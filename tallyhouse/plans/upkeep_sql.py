@@ -80,6 +80,14 @@ WITH {", ".join(_JUDGED)}
 FROM ({" UNION ALL ".join(_FATES)}) AS fates(table_name, row_id, month_key, kpi_id, rule_name)
 """
 
+# In the end, every row fares as if all tables had arrived together.
+READMIT_QUARANTINE_SQL = f"""
+SELECT table_name,
+    count(*) FILTER (rule_name IS NOT NULL OR table_name = 'employee_facts') AS waiting_before,
+    count(rule_name) AS waiting_after, count(*) FILTER (rule_name IS NULL) AS stored_rows
+FROM ({IMPORT_WITH_QUARANTINE_SQL}) GROUP BY table_name
+"""
+
 _BATCH_NO = "1 + (loaded_at >= DATE '2026-09-06')::INT + (loaded_at >= DATE '2026-09-12')::INT"
 _SHOWN = "({0}.actual, {0}.target, {0}.baseline, {0}.numerator, {0}.denominator, {0}.status_flag)"
 

@@ -1,11 +1,14 @@
-"""Imports through the gate: strict, later and repeated ones."""
+"""Imports through the gate: strict, later and repeated ones, and the way back from quarantine."""
 
+import json
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.importing import ImportRefused, import_rows, quarantined
+from tallyhouse.cli import main
+from tallyhouse.jobs import importing
+from tallyhouse.jobs.importing import ImportRefused, import_rows, quarantined, readmit, waiting
 from tallyhouse.sources.warehouse import Warehouse
 from tests import support
 from tests.support import department, employee, employee_fact, frame, values
@@ -35,6 +38,7 @@ def test_a_strict_import_stores_nothing_and_a_refused_parent_takes_its_children(
         ("employee_facts", "VALUE"),
         ("employees", "REFERENCE"),
     ]
+    assert readmit(warehouse) == {}
     set_aside = quarantined(warehouse, "delivery_log")
     assert values(set_aside.drop("rule_name", "import_id")) == values(tables["delivery_log"])
     mended = {"delivery_log": set_aside.withColumn("status", F.lit("FAILED"))}
@@ -65,3 +69,40 @@ def test_later_writes_are_judged_against_the_stored_rows(spark, tmp_path, upsert
     assert values(warehouse["employee_facts"], "actual") == actuals
     refused = values(quarantined(warehouse, "employee_facts"), "actual", "rule_name")
     assert refused[-3:] == [(4, "REFERENCE"), (5, "KEY"), (6, "KEY")]
+
+
+def test_a_stopped_readmission_loses_no_row_and_stores_none_twice(spark, tmp_path, monkeypatch):
+    warehouse = support.warehouse_of(spark, tmp_path)
+    facts = [employee_fact(202601, 1, 1, "done"), employee_fact(202601, 77, 1)]
+    import_rows(warehouse, given(spark, employee_facts=facts))
+    repairs = {"employee_facts": lambda rows: rows.replace("done", "DONE", "completion_status")}
+    store = importing._store
+
+    def store_and_stop(*arguments):
+        store(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(importing, "_store", store_and_stop)
+        readmit(warehouse, repairs)
+    assert values(waiting(warehouse), "rule_name") == ["REFERENCE", "VALUE"]
+
+    assert readmit(warehouse, repairs) == {"employee_facts": (0, 1)}
+    assert values(warehouse["employee_facts"], "employee_id", "completion_status") == [(1, "DONE")]
+    assert values(waiting(warehouse), "rule_name") == ["REFERENCE"]
+
+
+def test_a_row_that_waits_twice_is_stored_once_when_its_parent_is_there(spark, tmp_path, capsys):
+    warehouse = support.warehouse_of(spark, tmp_path)
+    default_target = {"kpi_id": 9, "month_key": 202601, "department_id": None, "target": 5}
+    import_rows(warehouse, given(spark, kpi_targets=[default_target] * 2))
+    parent = frame(spark, "kpi_definitions", [support.kpi(9, "LATE")])
+    assert warehouse.table("kpi_definitions").merge(parent) == (1, [0])
+    assert warehouse.table("kpi_definitions").merge(parent.limit(0)) == (0, [])
+    assert values(warehouse["kpi_definitions"], "kpi_id") == [1, 2, 3, 9]
+
+    for expected in {"kpi_targets": {"stored": 1, "quarantined": 0}}, {}:
+        assert main([warehouse.root, "readmit", "--upsert"]) == 0
+        assert json.loads(capsys.readouterr().out) == expected
+    assert values(warehouse["kpi_targets"], "kpi_id", "department_id", "target") == [(9, None, 5)]
+    assert quarantined(warehouse, "kpi_targets").count() == 2
