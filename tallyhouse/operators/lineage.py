@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.parsing import parse_number
 from tallyhouse.model import EMPLOYEE_FACT_KEY, RUNNING
 from tallyhouse.operators.keyed import flag_present, lookup
 from tallyhouse.operators.ordering import top
 from tallyhouse.operators.quality import values_differ
-from tallyhouse.operators.records import employee_winners, staged_months
+from tallyhouse.operators.records import staged_months
 from tallyhouse.runtime import materialize
 
 
@@ -93,20 +94,55 @@ def record_fates(classified: DataFrame, facts: DataFrame, by: Sequence[str]) ->
 
     A record is ``rejected``, or ``superseded`` by a later one of its key. The last of a key is
     ``lost`` without a fact, ``changed`` if the fact has another actual, and otherwise ``stored``.
+
+    The records are read once, and nothing large is sorted or joined. One aggregate counts each
+    record for its group, and brings the accepted ones together with the fact of their key. Every
+    task reduces a hot key before the shuffle. A winner names its group by a 128-bit hash, because
+    Spark aggregates by hashing only while all values have a fixed width.
     """
-    read = classified.groupBy(*by).agg(
-        F.count("*").alias("rows_read"), F.count("reject_reason").alias("rejected")
+    hashes = {f"group_hash_{seed}": _seeded_hash(seed, by) for seed in (1, 2)}
+    is_accepted, competes = F.isnull("reject_reason"), F.col("competes")
+    records = classified.select(
+        *by,
+        *(F.col(name).alias(f"key_{name}") for name in EMPLOYEE_FACT_KEY),
+        *(value.alias(name) for name, value in hashes.items()),
+        F.coalesce("stg_id", F.lit(-(2**63))).alias("arrival"),
+        parse_number("actual_text").alias("sent"),
+        is_accepted.alias("is_accepted"),
+    )
+    key = [f"key_{name}" for name in EMPLOYEE_FACT_KEY]
+    roles = F.when(F.col("is_accepted"), F.lit([False, True])).otherwise(F.lit([False]))
+    entries = records.withColumn("competes", F.explode(roles)).withColumns(
+        {name: F.when(competes, F.col(name)) for name in key}
+        | {name: F.when(~competes, F.col(name)) for name in by}
     )
-    kept = facts.select(*EMPLOYEE_FACT_KEY, F.struct("actual").alias("fact"))
-    lost, differs = F.isnull("fact"), values_differ(F.col("actual"), F.col("fact.actual"))
+    kept = facts.select(*EMPLOYEE_FACT_KEY, "actual", F.lit(True)).toDF(*key, "kept", "is_fact")
+    met = (
+        entries.unionByName(kept, allowMissingColumns=True)
+        .groupBy(*key, *by)
+        .agg(
+            *(F.max_by(name, "arrival").alias(name) for name in [*hashes, "sent"]),
+            *(F.max(name).alias(name) for name in ["kept", "is_fact"]),
+            F.count_if(~competes).alias("rows_read"),
+            F.count_if(~F.col("is_accepted")).alias("rejected"),
+        )
+        .dropna(subset=list(hashes))
+    )
+    won, lost = F.col("rows_read") == 0, F.isnull("is_fact")
+    differs = values_differ(F.col("sent"), F.col("kept"))
     fates = {"lost": lost, "changed": ~lost & differs, "stored": ~lost & ~differs}
-    won = (
-        employee_winners(classified, carried=by)
-        .join(kept, EMPLOYEE_FACT_KEY, "left")
-        .groupBy(*by)
-        .agg(*[F.count_if(applies).alias(fate) for fate, applies in fates.items()])
+    tallies = met.groupBy(*hashes, *by).agg(
+        *(F.sum(name).alias(name) for name in ["rows_read", "rejected"]),
+        *(F.count_if(won & applies).alias(fate) for fate, applies in fates.items()),
     )
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ["rows_read", "rejected", *fates]]
-    totals = read.unionByName(won, allowMissingColumns=True).groupBy(*by).agg(*sums)
+    # The window sees two rows per group at most: its counts, which have its name, and its winners.
+    named = {name: F.max(name).over(Window.partitionBy(*hashes)) for name in by}
+    totals = tallies.withColumns(named).groupBy(*by).agg(*sums)
     superseded = F.expr("rows_read - rejected - lost - changed - stored").alias("superseded")
     return totals.select(*by, "rows_read", "rejected", superseded, *fates)
+
+
+def _seeded_hash(seed: int, columns: Sequence[str]) -> Column:
+    """Spark's hash passes over nulls, so it is also told where they stand."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import backfill
-from tallyhouse.operators import documents, quality, records, rollup
+from tallyhouse.operators import documents, lineage, quality, records, rollup
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.plans import deliveries, monitoring, staging
 from tallyhouse.sources.archive import ArchiveInbox
@@ -98,3 +98,11 @@ def test_the_latest_statuses_are_found_without_sorting(capsys, awkward):
 def test_the_acceptance_check_rolls_the_facts_up_once(capsys, awkward):
     physical = explained(capsys, quality.verify_employee_model(awkward))
     assert len(re.findall("ReadSchema: .*completion_status", physical)) == 1
+
+
+def test_records_are_accounted_for_in_one_pass_without_sorting_them(capsys, awkward):
+    classified, facts = staging.classified_staging(awkward), awkward["employee_facts"]
+    physical = explained(capsys, lineage.record_fates(classified, facts, ["source_name"]))
+    assert len(re.findall("ReadSchema: .*employee_code_text", physical)) == 1
+    aggregates = re.findall(r"\) (\w+Aggregate).*\n.*\n.*\nFunctions .*max_by", physical)
+    assert aggregates == ["HashAggregate"] * 2
