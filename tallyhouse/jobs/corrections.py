@@ -1,20 +1,24 @@
 """Carrying batches of corrections through to the department figures, and tidying up afterwards."""
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import rollups
-from tallyhouse.jobs.backfill import classify_once
+from tallyhouse.jobs.backfill import classify
 from tallyhouse.model import EMPLOYEE_FACT_KEY, EMPLOYEE_FACT_VALUES, LAYOUTS
 from tallyhouse.operators import records
 from tallyhouse.operators.keyed import absent_from, is_same, unless_stored
 from tallyhouse.operators.quality import altered_values
 from tallyhouse.operators.rollup import published_changes, roll_up
-from tallyhouse.runtime import measured_table, run_together
+from tallyhouse.runtime import materialize_as_table, measured, measured_table, run_together
 from tallyhouse.sources.warehouse import Warehouse
 
+# The winners of up to this many records are stored, so that Spark sees that it can broadcast them.
+SMALL_BATCH = 100_000
+
 
 def apply_corrections(warehouse: Warehouse, batch: DataFrame, batch_no: int) -> dict[str, int]:
     """Merge a ``batch`` of staged records into both fact tables; return the rows written to each.
@@ -24,21 +28,25 @@ def apply_corrections(warehouse: Warehouse, batch: DataFrame, batch_no: int) ->
     first, since a batch that is repeated after a stop may find some of them stored already.
 
     Repeating the latest batch is harmless. An earlier one would undo later corrections, and is
-    refused.
+    refused. The batch is read twice, for its rejects and for its facts, which costs less than
+    storing a copy of it. It must give the same rows both times.
     """
     log = warehouse.table("figure_changes")
     published = log.partitions()
     if batch_no < max(published, default=batch_no):
         raise ValueError(f"batch {batch_no} cannot follow batch {max(published)}")
-    classified = classify_once(warehouse, batch)
-
-    def merge() -> tuple[int, list[int]]:
-        winners, months = latest_records(classified)
-        changed = changed_facts(warehouse, winners, months)
-        return warehouse.table("employee_facts").write_changes(changed).rows, months
-
-    rejected, (facts_written, months) = run_together(
-        warehouse.spark, partial(_log_rejects, warehouse, classified), merge
+    classified = records.narrowed(classify(warehouse, batch))
+    rejects, found = _validate(classified)
+    months = sorted(found["months"])
+
+    def merge() -> int:
+        in_bulk = found["accepted"] > SMALL_BATCH
+        winners = _winners(classified) if in_bulk else latest_records(classified)[0]
+        changed = changed_facts(warehouse, winners, months, in_bulk)
+        return warehouse.table("employee_facts").write_changes(changed).rows
+
+    rejected, facts_written = run_together(
+        warehouse.spark, partial(_log_rejects, warehouse, rejects, found["first_reject"]), merge
     )
     facts = warehouse["employee_facts"].where(F.col("month_key").isin(months))
     figures = roll_up(facts, warehouse["kpi_definitions"])
@@ -53,17 +61,35 @@ def apply_corrections(warehouse: Warehouse, batch: DataFrame, batch_no: int) ->
     }
 
 
+def _validate(classified: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """The stored rejects with their lowest id, and the number and months of the other records."""
+    is_accepted = F.isnull("reject_reason")
+    logged = ["stg_id", "run_id", "line_no", "reject_reason", "raw_payload"]
+    return measured(
+        classified.select(*logged, "month_key"),
+        lambda rows: materialize_as_table(rows.where(~is_accepted).select(*logged)),
+        accepted=F.count_if(is_accepted),
+        months=F.collect_set(F.when(is_accepted, F.col("month_key"))),
+        first_reject=F.min(F.when(~is_accepted, F.col("stg_id"))),
+    )
+
+
+def _winners(classified: DataFrame) -> DataFrame:
+    return records.employee_winners(classified, carried=["run_id"])
+
+
 def latest_records(classified: DataFrame) -> tuple[DataFrame, list[int]]:
     """The winners among ``classified`` records, stored for repeated use, and their months."""
-    winners = records.employee_winners(classified, carried=["run_id"])
-    stored, found = measured_table(winners, months=F.collect_set("month_key"))
+    stored, found = measured_table(_winners(classified), months=F.collect_set("month_key"))
     return stored, sorted(found["months"])
 
 
-def changed_facts(warehouse: Warehouse, winners: DataFrame, months: list[int]) -> DataFrame:
+def changed_facts(
+    warehouse: Warehouse, winners: DataFrame, months: list[int], in_bulk: bool = False
+) -> DataFrame:
     """The ``winners`` that are new to the employee facts, or differ from them in any value."""
     stored = warehouse.table("employee_facts").read_partitions(months)
-    return unless_stored(winners, stored, EMPLOYEE_FACT_KEY, EMPLOYEE_FACT_VALUES, is_same)
+    return unless_stored(winners, stored, EMPLOYEE_FACT_KEY, EMPLOYEE_FACT_VALUES, is_same, in_bulk)
 
 
 def unfaithful_facts(warehouse: Warehouse, winners: DataFrame, months: list[int]) -> DataFrame:
@@ -72,12 +98,11 @@ def unfaithful_facts(warehouse: Warehouse, winners: DataFrame, months: list[int]
     return altered_values(winners, stored, EMPLOYEE_FACT_KEY)
 
 
-def _log_rejects(warehouse: Warehouse, classified: DataFrame) -> int:
+def _log_rejects(warehouse: Warehouse, rejects: DataFrame, first_id: int | None) -> int:
     """Ids rise with arrival, so the files of older rejects are skipped by their statistics."""
-    table, rejects = warehouse.table("reject_log"), classified.where("reject_reason IS NOT NULL")
-    first_id = rejects.agg(F.min("stg_id")).first()[0]
     if first_id is None:
         return 0
+    table = warehouse.table("reject_log")
     logged = table.read().where(F.col("stg_id") >= first_id)
     return table.append(absent_from(rejects, logged, table.layout.key)).rows
 
