@@ -7,7 +7,7 @@ from functools import partial
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +31,9 @@ BY_ARRIVAL = ("modified_at", "file_path")
 # The size of the filter that keeps known files from being parsed: 128 KB, however many there are.
 _FILTER_WORDS = 1 << 14
 
+# With more than one task each, the other cores have work while one reads a large file.
+_TASKS_PER_CORE = 2
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -105,11 +108,19 @@ def read_chosen(
 ) -> DataFrame:
     """``read`` of the ``chosen`` ones among an inbox's ``files``. No content is ever shuffled."""
     if "content" not in files.columns:
-        return read(chosen.repartition(shuffle_partitions(files.sparkSession), "file_path"))
+        return read(chosen.repartition(_reading_tasks(files.sparkSession), "file_path"))
     likely = files.where(maybe_among(chosen)).select("file_path", "content")
     return read(likely).join(chosen, "file_path")
 
 
+def _reading_tasks(spark: SparkSession) -> int:
+    """Files stream through in chunks, so more tasks than keep the cores busy save no memory.
+
+    Each would only cost a call to Python, and leave one more small file for every later step.
+    """
+    return min(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def maybe_among(files: DataFrame) -> Column:
     """A Bloom filter on ``file_path``: true for all of ``files``, and for few others."""
     slot = F.xxhash64("file_path")
