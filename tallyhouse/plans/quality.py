reconcile_feed_sources: bound the rows that one task holds

Symptom: a task's memory grew with the tables, so large inputs spill to disk.
Evidence: the largest task held 151 MB at 2.8 million staged rows and 319 MB at 8.4 million. There, partitioned writes sorted whole splits (319 and 285 MB), and the per-key aggregate, cut by compressed bytes and a fixed partition count, held 286 MB before its shuffle and 169 MB after it.
Fix: writes stream into one open file per partition instead of sorting, and the accounting gets one task per 500,000 staged rows and facts. Session settings are put back afterwards.
Effect: at 1 GB of input CPU 1415 -> 1345 s, shuffle 2.62 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 805 -> 268 MB; at 6 GB of input CPU 6594 -> 5731 s, shuffle 28.63 -> 29.79 GB, spill 13.07 -> 0.00 GB, read 8.63 -> 8.65 GB, longest task 55 -> 35 s, peak JVM execution memory of a task 1577 -> 1174 MB; with hot keys, at 1 GB of input CPU 1512 -> 1450 s, shuffle 2.62 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 45 -> 21 s, peak JVM execution memory of a task 805 -> 268 MB.

@@ -16,7 +16,13 @@ from tallyhouse.operators.keyed import union_all
 from tallyhouse.plans.defaults import PER_EMPLOYEE_FACT, REPLAY
 from tallyhouse.plans.loads import DEPARTMENT_TABLES, rehearsal
 from tallyhouse.plans.staging import classified_department_files, classified_staging
-from tallyhouse.runtime import materialize, run_together
+from tallyhouse.runtime import (
+    materialize,
+    materialize_as_table,
+    run_together,
+    tasks_for,
+    unsorted_writes,
+)
 from tallyhouse.sources.archive import ArchiveInbox
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
@@ -92,11 +98,14 @@ def job_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_feed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the inbox on top of the staged runs, and show what became of each source's records."""
-    warehouse, inbox = rehearsal(spark, data_dir, copied=(*FACT_TABLES, "employee_feed"))
-    load = loading.load_employee_feed(warehouse, inbox, REPLAY)
+    with unsorted_writes(spark):
+        warehouse, inbox = rehearsal(spark, data_dir, copied=(*FACT_TABLES, "employee_feed"))
+        load = loading.load_employee_feed(warehouse, inbox, REPLAY)
     origin = {"is_new": F.col("run_id").eqNullSafe(load.run_id), "source": F.col("source_name")}
     classified = classified_staging(warehouse).withColumns(origin)
-    return lineage.record_fates(classified, warehouse["employee_facts"], list(origin))
+    facts = warehouse["employee_facts"]
+    with tasks_for(spark, warehouse["employee_feed"].count() + facts.count()):
+        return materialize_as_table(lineage.record_fates(classified, facts, list(origin)))
 
 
 def verify_loads(spark: SparkSession, data_dir: str) -> DataFrame:

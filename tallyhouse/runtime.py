@@ -1,12 +1,13 @@
 """Session plumbing: settings, the cluster's shared folder and concurrent actions."""
 
 import io
+import math
 import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -35,6 +36,19 @@ RECOMMENDED_SETTINGS = {
     LISTING_TASKS_SETTING: "256",
 }
 
+# A sort or an aggregate holds about 200 bytes for a narrow row, so this is about 100 MB.
+ROWS_PER_TASK = 500_000
+
+# The fewest tasks for a scan, for a shuffle, and for a shuffle once its small parts are merged.
+_TASK_COUNT_SETTINGS = (
+    "spark.sql.files.minPartitionNum",
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.minPartitionNum",
+)
+
+# Every open Parquet file has buffers of its own.
+_MOST_OPEN_FILES = 24
+
 _shipping = threading.Lock()
 
 
@@ -52,7 +66,35 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have tasks stream their rows into one open file per partition of a table.
+
+    By default a task first sorts all its rows, uncompressed, even if they have one partition. Now
+    it sorts only what is left once it has met too many. Every write must end within the block.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    return temporary_setting(spark, setting, str(_MOST_OPEN_FILES))
+
+
+@contextmanager
+def tasks_for(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Cut the scans and shuffles that run within the block into enough tasks for so many rows.
+
+    Spark itself goes by compressed bytes and a fixed count. It keeps them where they give more.
+    """
+    needed = math.ceil(row_count / ROWS_PER_TASK)
+    with ExitStack() as changes:
+        for name in _TASK_COUNT_SETTINGS:
+            usual = int(spark.conf.get(name) or spark.sparkContext.defaultParallelism)
+            if needed > usual:
+                changes.enter_context(temporary_setting(spark, name, str(needed)))
+        yield
 
 
 def shared_folder(spark: SparkSession) -> str:
