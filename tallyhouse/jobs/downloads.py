@@ -13,10 +13,13 @@ from tallyhouse.model import LAYOUTS
 from tallyhouse.operators import downloads
 from tallyhouse.operators.dashboards import kpi_measures
 from tallyhouse.operators.downloads import EXPORT_ACTIONS, REPORT
-from tallyhouse.runtime import literal_rows, materialize_as_table, run_together
+from tallyhouse.runtime import literal_rows, materialize_as_table, run_together, shuffle_partitions
 from tallyhouse.sources.outfolder import save_files
 from tallyhouse.sources.warehouse import Warehouse
 
+# A rendered row has up to a kilobyte.
+_RENDERED_PER_TASK = 40_000
+
 
 def export_dashboards(
     warehouse: Warehouse, audit_log: DataFrame, folder: str, now: datetime, font: Font | None = None
@@ -26,15 +29,20 @@ def export_dashboards(
     The table ``downloads`` says which request gets which file. ``export_log`` records each export
     and each denied department, once however often a request is served.
     """
-    departments, kpis = warehouse["departments"], warehouse["kpi_definitions"]
+    # The KPIs are a catalogue that people keep by hand; it does not grow with the data.
+    departments, kpis = warehouse["departments"], F.broadcast(warehouse["kpi_definitions"])
     requests = materialize_as_table(
         downloads.export_requests(
             audit_log, warehouse["accounts"], departments, latest_valid_month(warehouse)
         )
     )
-    measures = kpi_measures(warehouse["department_facts"], kpis, departments)
+    # A department has one fact per month and KPI at most, so it is no hot key. This shuffle of the
+    # narrow facts serves the later windows, joins and groups.
+    facts = warehouse["department_facts"]
+    tasks = max(shuffle_partitions(warehouse.spark), facts.count() // _RENDERED_PER_TASK + 1)
+    measures = kpi_measures(facts.repartition(tasks, "department_id"), kpis, departments)
     formats = [file_format(name, font) for name in EXPORT_ACTIONS]
-    files, counts = downloads.export_files(requests, measures, formats, now)
+    files, counts = downloads.export_files(requests, measures, departments, formats, now)
     saved = save_files(files, folder)
     served = requests.join(saved.join(counts, REPORT), [*REPORT, "file_format"])
     served = warehouse.table("downloads").upsert(served.withColumn("served_at", wall_clock(now)))

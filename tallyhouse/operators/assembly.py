@@ -1,7 +1,7 @@
 """Joining the pieces that Spark has rendered into one file per report."""
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -33,7 +33,7 @@ class Cover(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """Consecutive rows of one section, numbered from 0 within it, in the file's own markup."""
+    """Consecutive rows of one section, in the file's own markup."""
 
     month_key: int
     report_key: str
@@ -68,15 +68,28 @@ class FileFormat(NamedTuple):
         """The :meth:`files` of the reports that ``covers`` names, even of those without rows."""
         return self.files(self.pieces(report_rows), covers)
 
-    def pieces(self, report_rows: DataFrame) -> DataFrame:
-        """Join the markup of report rows into pieces, which are made in parallel."""
+    def pieces(self, report_rows: DataFrame, *also: str) -> DataFrame:
+        """Join the markup of report rows into pieces, each with one value of the columns ``also``.
+
+        Pieces are made in parallel, and without a shuffle from rows partitioned by ``report_key``.
+        """
         number = F.expr(f"(position - 1) div {self.rows_per_piece}").alias("number")
         in_order = F.sort_array(F.collect_list(F.struct("position", "markup")))["markup"]
-        pieces = self.mark_up(report_rows).groupBy("month_key", "report_key", "section", number)
+        piece = ["month_key", "report_key", "section", number, *also]
+        pieces = self.mark_up(report_rows).groupBy(*piece)
         return pieces.agg(F.count("*").alias("rows"), F.array_join(in_order, "").alias("markup"))
 
-    def files(self, pieces: DataFrame, covers: DataFrame) -> DataFrame:
-        """Each file with its name, size and hash. Its pieces stream through ``write`` in order."""
+    def files(
+        self,
+        pieces: DataFrame,
+        covers: DataFrame,
+        order: Sequence[str] = ("number",),
+        balanced: bool = False,
+    ) -> DataFrame:
+        """Each file with its name, size and hash. Its pieces stream through ``write`` in ``order``.
+
+        ``balanced`` keeps long files from meeting in one task, but reads the pieces twice.
+        """
         described = covers.selectExpr(
             *("month_key", "report_key", f"'{_COVER}' AS section", "0L AS number", "0L AS rows"),
             f"to_json(struct({', '.join(Cover._fields)})) AS markup",
@@ -84,12 +97,11 @@ class FileFormat(NamedTuple):
         volume = f"number div {self.pieces_per_volume}" if self.pieces_per_volume else "0L"
         file = ["month_key", "report_key", "volume"]
         section_order = F.array_position(F.lit([_COVER, SUMMARY, BY_DEPARTMENT]), F.col("section"))
-        in_order = (
-            pieces.unionByName(described)
-            .withColumn("volume", F.expr(f"if(section = '{BY_DEPARTMENT}', {volume}, 0)"))
-            .repartition(*file)
-            .sortWithinPartitions(*file, section_order, "number")
+        parts = pieces.unionByName(described, allowMissingColumns=True).withColumn(
+            "volume", F.expr(f"if(section = '{BY_DEPARTMENT}', {volume}, 0)")
         )
+        dealt = parts.repartitionByRange(*file) if balanced else parts.repartition(*file)
+        in_order = dealt.sortWithinPartitions(*file, section_order, *order).select(*Piece._fields)
         ship_library(pieces.sparkSession)
         schema, write = to_arrow_schema(StructType.fromDDL(_FILES)), self.write
         files = in_order.mapInArrow(lambda batches: _written(write, schema, batches), _FILES)
@@ -105,6 +117,12 @@ class FileFormat(NamedTuple):
         )
 
 
+def sealed_in_place(report_rows: DataFrame) -> DataFrame:
+    """Like :func:`keyed.sealed`, but Spark still knows that rows are partitioned by report."""
+    others = F.struct(*report_rows.drop("report_key").columns)
+    return report_rows.select("report_key", F.inline(F.array(others)))
+
+
 def _written(
     write: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -113,7 +131,7 @@ def _written(
             counts.append(piece.rows)
             yield piece
 
-    stream = (Piece(**row) for batch in batches for row in batch.to_pylist())
+    stream = (piece for batch in batches for piece in map(Piece, *batch.to_pydict().values()))
     done, size = [], 0
     for file, own in groupby(stream, key=lambda piece: piece[:3]):
         first = next(own)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model import COMPANY_ID
 from tallyhouse.operators.access import with_shown_department
 from tallyhouse.operators.assembly import FileFormat
-from tallyhouse.operators.keyed import lookup, union_all
+from tallyhouse.operators.keyed import is_same, lookup, union_all
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.printouts import PDF
 from tallyhouse.operators.reports import (
@@ -54,46 +54,87 @@ def export_requests(
 
 
 def export_files(
-    requests: DataFrame, measures: DataFrame, formats: Sequence[FileFormat], now: datetime
+    requests: DataFrame,
+    measures: DataFrame,
+    departments: DataFrame,
+    formats: Sequence[FileFormat],
+    now: datetime,
 ) -> tuple[DataFrame, DataFrame]:
     """The files that the stored ``requests`` need, and the counts of each report's rows.
 
     The summary is the shown department's. An admin's file goes on with every active department.
-    That section is rendered once per month and format, and only copied into each file.
+    A department is rendered once per month and format, and only copied into each file. With
+    ``measures`` partitioned by department, that copy is the only shuffle of what is printed.
     """
     content = [*REPORT, "department_id", "scope_label", "is_admin", "file_format"]
     wanted = materialize_as_table(requests.select(*content).distinct())
-    reports, admins = wanted.drop("file_format").distinct(), wanted.where("is_admin")
-    in_department = Window.partitionBy("month_key", "department_id").orderBy(*PRINT_ORDER)
-    figures = materialize_as_table(
-        measures.join(wanted.select("month_key").distinct(), "month_key")
-        .select(*PRINTED, "department_is_active")
-        .withColumn("position", F.row_number().over(in_department).cast("bigint"))
-        .withColumn("first_of_department", F.col("position") == 1)
+    reports, figures = wanted.drop("file_format").distinct(), _with_place(measures, departments)
+    summaries = _join_by_department(measures, reports, "month_key")
+    covers = materialize_as_table(
+        report_covers(reports, summaries.withColumn("section", F.lit(SUMMARY)), now)
     )
-    summaries = reports.join(figures, ["month_key", "department_id"])
-    summaries = summaries.withColumn("section", F.lit(SUMMARY))
-    everyone = figures.where(F.col("department_is_active") & (F.col("department_id") != COMPANY_ID))
-    everyone = everyone.join(admins.select("month_key").distinct(), "month_key").drop("position")
-    breakdown = with_position(everyone, PRINT_ORDER, within=["month_key"]).withColumns(
-        {"report_key": F.lit(""), "section": F.lit(BY_DEPARTMENT)}
-    )
-    covers = materialize_as_table(report_covers(reports, summaries, now))
-
-    def rendered(file_format: FileFormat) -> DataFrame:
+    files, breakdown_sizes = [], []
+    for file_format in formats:
         own = wanted.where(F.col("file_format") == file_format.name)
-        shared = file_format.pieces(breakdown).drop("report_key")
-        copied = shared.join(own.where("is_admin").select(*REPORT), "month_key")
-        pieces = file_format.pieces(summaries.join(own, REPORT, "left_semi")).unionByName(copied)
-        return file_format.files(pieces, covers.join(own, REPORT, "left_semi"))
+        rendered = materialize_as_table(_department_pieces(figures, own, file_format))
+        summary = rendered.where("in_summary").join(own, ["month_key", "department_id"])
+        shared = rendered.where("in_breakdown").withColumn("section", F.lit(BY_DEPARTMENT))
+        # Stored, so that Spark knows beforehand whether these are few enough to broadcast.
+        admins = materialize_as_table(own.where("is_admin").select(*REPORT))
+        copied = shared.join(admins, "month_key")
+        pieces = summary.unionByName(copied, allowMissingColumns=True)
+        own_covers = covers.join(own, REPORT, "left_semi")
+        files.append(file_format.files(pieces, own_covers, ["place", "number"], balanced=True))
+        breakdown_sizes.append(shared.groupBy("month_key").agg(F.sum("rows").alias("count")))
 
-    counts = lookup(covers, everyone.groupBy("month_key").count(), "month_key").selectExpr(
+    counts = lookup(covers, union_all(breakdown_sizes).distinct(), "month_key").selectExpr(
         *REPORT,
         "total AS summary_rows",
         "if(is_admin, coalesce(count, 0), 0) AS department_rows",
         *LIGHT_COUNTS[1:],
     )
-    return union_all(list(map(rendered, formats))), counts
+    return union_all(files), counts
+
+
+def _join_by_department(
+    rows: DataFrame, others: DataFrame, also: str, how: str = "inner"
+) -> DataFrame:
+    """Join on the department and the column ``also``, but partition only by the department."""
+    renamed = {"department_id": "_other_id", also: "_other_value"}
+    # Within arrays, null equals null.
+    same_value = is_same(F.array(also), F.array("_other_value"))
+    same = (F.col("department_id") == F.col("_other_id")) & same_value
+    return rows.join(others.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def _with_place(measures: DataFrame, departments: DataFrame) -> DataFrame:
+    """Add the ``place`` of each row's department in print order."""
+    by_name = ["department_name", "department_id"]
+    places = with_position(departments.select(*by_name).distinct(), by_name, "place")
+    return _join_by_department(measures, places, "department_name")
+
+
+def _department_pieces(figures: DataFrame, wanted: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Per month and department, the pieces that are ``in_summary`` or ``in_breakdown`` of a file.
+
+    A month has six digits, which bounds the broadcast however many files are ``wanted``.
+    """
+    months = wanted.groupBy("month_key").agg(F.bool_or("is_admin").alias("has_breakdown"))
+    shown = wanted.selectExpr("department_id", "month_key", "true AS shown").distinct()
+    asked = figures.join(F.broadcast(months), "month_key")
+    is_listed = F.col("department_is_active") & (F.col("department_id") != COMPANY_ID)
+    uses = {"in_summary": F.isnotnull("shown"), "in_breakdown": F.col("has_breakdown") & is_listed}
+    in_department = Window.partitionBy("department_id", "month_key").orderBy(*PRINT_ORDER)
+    rows = (
+        _join_by_department(asked, shown, "month_key", "left")
+        .withColumns(uses)
+        .where("in_summary OR in_breakdown")
+        .select(*PRINTED, "place", *uses)
+        .withColumn("position", F.row_number().over(in_department).cast("bigint"))
+        .withColumn("first_of_department", F.col("position") == 1)
+        .withColumns({"report_key": F.col("department_id"), "section": F.lit(SUMMARY)})
+    )
+    return file_format.pieces(rows, "place", *uses).withColumnRenamed("report_key", "department_id")
 
 
 def export_events(served: DataFrame) -> DataFrame:

@@ -15,10 +15,9 @@ from tallyhouse.functions import pdf
 from tallyhouse.functions.formatting import STATUS_TEXTS
 from tallyhouse.functions.truetype import Font
 from tallyhouse.model import GREEN, RED, YELLOW
-from tallyhouse.operators.assembly import Cover, Document, FileFormat, Piece
+from tallyhouse.operators.assembly import Cover, Document, FileFormat, Piece, sealed_in_place
 from tallyhouse.operators.dashboards import with_report_texts
-from tallyhouse.operators.keyed import sealed
-from tallyhouse.operators.reports import SUMMARY
+from tallyhouse.operators.reports import PRINTED, SUMMARY
 from tallyhouse.operators.workbooks import SHEET_NAMES
 
 PDF = "PDF"
@@ -55,9 +54,9 @@ def _mark_up(report_rows: DataFrame) -> DataFrame:
         F.coalesce(*lit, F.lit("0 0 0")),
         "status_text",
     )
-    kept = ["month_key", "report_key", "section", "position", "first_of_department", *_NAMES]
+    kept = [*report_rows.drop(*PRINTED).columns, "month_key", *_NAMES]
     texts = with_report_texts(report_rows).select(*kept, *_FIGURES, "status_flag", "status_text")
-    rows = sealed(sealed(texts).withColumns(prepared).select(*kept, "figures"))
+    rows = sealed_in_place(sealed_in_place(texts).withColumns(prepared).select(*kept, "figures"))
     # Only the rare further lines go through a lambda, which Spark does not compile.
     last_line = F.greatest(*map(F.size, _NAMES)) - 1
     further = F.when(last_line > 0, F.transform(F.sequence(F.lit(1), last_line), _line))

@@ -6,7 +6,7 @@ Spark writes and orders the sheets' rows; Python only zips them with the format'
 import io
 import re
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby
 from xml.sax.saxutils import escape
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.formatting import MAX_PLACES, STATUS_TEXTS
 from tallyhouse.functions.measures import clamp
 from tallyhouse.functions.text import escape_markup
-from tallyhouse.operators.assembly import Cover, Document, FileFormat, Piece
+from tallyhouse.operators.assembly import Cover, Document, FileFormat, Piece, sealed_in_place
 from tallyhouse.operators.dashboards import with_report_texts
-from tallyhouse.operators.keyed import sealed
 from tallyhouse.operators.reports import BY_DEPARTMENT, SUMMARY
 
 XLSX = "XLSX"
@@ -45,12 +44,13 @@ _LIGHT_COLOURS = ["FFC6EFCE", "FFFFEB9C", "FFFFC7CE"]
 
 def xlsx_format() -> FileFormat:
     """A sheet per section, or more if one is too short, and a last one about the report."""
-    return FileFormat(XLSX, _mark_up, partial(_zipped, _PIECES_PER_SHEET), _ROWS_PER_PIECE)
+    write = partial(_zipped, _PIECES_PER_SHEET * _ROWS_PER_PIECE)
+    return FileFormat(XLSX, _mark_up, write, _ROWS_PER_PIECE)
 
 
 def _mark_up(report_rows: DataFrame) -> DataFrame:
     # Sealing splits the generated code into methods that are short enough for the JVM to compile.
-    texts = sealed(with_report_texts(report_rows).drop("actual_text", "target_text"))
+    texts = sealed_in_place(with_report_texts(report_rows).drop("actual_text", "target_text"))
     return texts.withColumn("markup", _figure_row())
 
 
@@ -89,20 +89,33 @@ def _figure_row() -> Column:
     )
 
 
-def _zipped(pieces_per_sheet: int, cover: Cover, pieces: Iterable[Piece]) -> Document:
+def _on_sheets(rows_per_sheet: int, pieces: Iterable[Piece]) -> Iterator[tuple[str, int, str]]:
+    """Markup with its section and its sheet there. A piece that overruns a sheet is cut up."""
+    for section, own in groupby(pieces, key=lambda piece: piece.section):
+        written = 0
+        for piece in own:
+            if written % rows_per_sheet + piece.rows <= rows_per_sheet:
+                yield section, written // rows_per_sheet, piece.markup
+            else:
+                for at, row in enumerate(re.findall("(?s)<row>.*?</row>", piece.markup), written):
+                    yield section, at // rows_per_sheet, row
+            written += piece.rows
+
+
+def _zipped(rows_per_sheet: int, cover: Cover, pieces: Iterable[Piece]) -> Document:
     """Entries carry no real time, so equal reports are equal bytes."""
     cells = "".join(f'<c t="inlineStr" s="{_BOLD}"><is><t>{text}</t></is></c>' for text in HEADINGS)
     widths = f'<cols><col min="1" max="{len(HEADINGS)}" width="20" customWidth="1"/></cols>'
     # Even a report without figures has a summary sheet.
     pieces = chain([Piece(cover.month_key, "", 0, SUMMARY, 0, 0, "")], pieces)
-    sheets = groupby(pieces, key=lambda piece: (piece.section, piece.number // pieces_per_sheet))
+    sheets = groupby(_on_sheets(rows_per_sheet, pieces), key=lambda part: part[:2])
     buffer, names = io.BytesIO(), []
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         for (section, continued), own in sheets:
             names.append(SHEET_NAMES[section] + (f" {continued + 1}" if continued else ""))
             with archive.open(f"xl/worksheets/sheet{len(names)}.xml", "w") as sheet:
                 sheet.write(f"<worksheet {_MAIN}>{widths}<sheetData><row>{cells}</row>".encode())
-                sheet.writelines(piece.markup.encode() for piece in own)
+                sheet.writelines(markup.encode() for _, _, markup in own)
                 sheet.write(b"</sheetData></worksheet>")
         names.append("About")
         archive.writestr(zipfile.ZipInfo(f"xl/worksheets/sheet{len(names)}.xml"), _about(cover))
