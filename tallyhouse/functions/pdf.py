deliver_reports: stop repeating work for every report and poll

Symptom: two polls took 56 CPU seconds for 0.026 GB of input.
Evidence: a third of JVM CPU went into setting PDF lines for 355,000 report rows, which repeat the same departments. Python walked every character of a page that had one non-ASCII letter. Each poll counted all employee facts again, and the result join shuffled the whole delivery log.
Fix: set each department's lines once, with plain padding and replacing, and copy them into the reports; pass ASCII texts through; find the month once and join only its log rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 730 -> 676 s, shuffle 1.03 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.36 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 168 -> 169 MB; at 6 GB of input CPU 1975 -> 1510 s, shuffle 7.90 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.09 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 793 -> 835 MB; with hot keys, at 1 GB of input CPU 677 -> 713 s, shuffle 1.07 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.37 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 169 MB.

@@ -15,7 +15,7 @@ from tallyhouse.functions.truetype import Font
 _BUILT_IN = {"Plain": "Courier", "Bold": "Courier-Bold"}
 _BUILT_IN_CHARACTERS = frozenset(bytes(range(256)).decode("cp1252", "ignore"))
 _CELL_WIDTH = 600
-_SHOWN = re.compile(r"/(\w+) (\d+) Tf \(((?:[^\\()]|\\.)*+)\) Tj")
+_SHOWN = re.compile(r"/(\w+) (\d+) Tf \(((?:[^\\()]++|\\.)*+)\) Tj")
 
 # The numbers of a file's first objects.
 _CATALOG, _PAGE_TREE, _FOOTER = 1, 2, 3
@@ -68,6 +68,8 @@ class _Typesetter:
 
     def _in_runs(self, match: re.Match) -> str:
         style, size, text = match.groups()
+        if text and text.isascii():
+            return match[0]
         printable = [c if c in _BUILT_IN_CHARACTERS or c in self.glyphs else "?" for c in text]
         self.lost += printable.count("?") - text.count("?")
         return " ".join(

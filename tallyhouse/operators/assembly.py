@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.keyed import lookup
 from tallyhouse.operators.reports import BY_DEPARTMENT, SUMMARY
-from tallyhouse.runtime import ship_library
+from tallyhouse.runtime import materialize_as_table, ship_library
 
 _FILES = """month_key int, report_key string, volume bigint, row_count bigint, content binary,
     lost_characters bigint"""
@@ -55,7 +56,8 @@ class FileFormat(NamedTuple):
     """How Spark gives report rows their ``markup``, and how pieces of that become a file.
 
     With ``pieces_per_volume``, a long report is cut into several files, made by several tasks.
-    Only the first has the cover.
+    Only the first has the cover. A format ``reuses_departments`` if a row's markup tells nothing
+    of its report, section or position.
     """
 
     name: str
@@ -63,11 +65,28 @@ class FileFormat(NamedTuple):
     write: Callable[[Cover | None, Iterable[Piece]], Document]
     rows_per_piece: int = 1000
     pieces_per_volume: int | None = None
+    reuses_departments: bool = False
 
     def render(self, report_rows: DataFrame, covers: DataFrame) -> DataFrame:
         """The :meth:`files` of the reports that ``covers`` names, even of those without rows."""
+        if self.reuses_departments:
+            return self.files(self._reused_pieces(report_rows), covers, ["start", "number"])
         return self.files(self.pieces(report_rows), covers)
 
+    def _reused_pieces(self, report_rows: DataFrame) -> DataFrame:
+        """Pieces that are rendered once per department, and copied to each ``start`` of it.
+
+        All reports of a month show the same rows for a department. They differ only in ``length``,
+        where a scope holds it more than once.
+        """
+        rows = report_rows.withColumn("department", F.struct("department_id", "department_name"))
+        shown, place = ["month_key", "department"], ["report_key", "section"]
+        extent = F.min("position").alias("start"), F.count("*").alias("length")
+        uses = materialize_as_table(rows.groupBy(*shown, *place).agg(*extent))
+        firsts = materialize_as_table(uses.drop("start").dropDuplicates([*shown, "length"]))
+        pieces = self.pieces(rows.join(firsts, [*shown, *place]), "department", "length")
+        return lookup(uses, pieces.drop(*place), [*shown, "length"], "inner")
+
     def pieces(self, report_rows: DataFrame, *also: str) -> DataFrame:
         """Join the markup of report rows into pieces, each with one value of the columns ``also``.
 

@@ -4,7 +4,7 @@ Spark sets the lines, and wraps a long name over as many as it needs. Python cut
 """
 
 import textwrap
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched, chain, groupby
 
@@ -41,47 +41,67 @@ def pdf_format(font: Font | None = None) -> FileFormat:
     Characters beyond Western European text need a ``font``, which only the files that have some
     embed. Those that it lacks print as ``?`` and are counted in ``lost_characters``.
     """
-    return FileFormat(PDF, _mark_up, partial(_write, font))
+    return FileFormat(PDF, _mark_up, partial(_write, font), reuses_departments=True)
 
 
 def _mark_up(report_rows: DataFrame) -> DataFrame:
-    figures = [F.format_string(f" %{width - 1}s", name) for name, (_, width) in _FIGURES.items()]
-    lit = [F.when(F.col("status_flag") == light, rgb) for light, rgb in _LIGHT_COLOURS.items()]
-    prepared = {name: _wrapped(name, width - 1) for name, (_, width) in _NAMES.items()}
-    prepared["figures"] = F.format_string(
-        " /Plain 8 Tf (%s) Tj %s rg /Plain 8 Tf (  %s) Tj 0 g",
-        F.concat(*figures),
-        F.coalesce(*lit, F.lit("0 0 0")),
-        "status_text",
-    )
-    kept = [*report_rows.drop(*PRINTED).columns, "month_key", *_NAMES]
+    kept = [*report_rows.drop(*PRINTED).columns, "month_key", *map(_printable, _NAMES)]
     texts = with_report_texts(report_rows).select(*kept, *_FIGURES, "status_flag", "status_text")
-    rows = sealed_in_place(sealed_in_place(texts).withColumns(prepared).select(*kept, "figures"))
-    # Only the rare further lines go through a lambda, which Spark does not compile.
-    last_line = F.greatest(*map(F.size, _NAMES)) - 1
-    further = F.when(last_line > 0, F.transform(F.sequence(F.lit(1), last_line), _line))
-    return rows.withColumn("markup", F.concat_ws("", _line(F.lit(0)), further))
+    overhang = F.greatest(*(F.length(name) - width for name, (_, width) in _NAMES.items()))
+    one_line = _line(list(map(F.col, _NAMES)), _figures())
+    # Only the rows with a long name go through a lambda, which Spark does not compile.
+    markup = F.when(overhang < 0, one_line).otherwise(_wrapped_lines())
+    return sealed_in_place(texts).withColumn("markup", markup)
+
+
+def _printable(name: str) -> Column:
+    return F.regexp_replace(F.coalesce(name, F.lit("")), r"\p{Cntrl}", " ").alias(name)
+
+
+def _wrapped_lines() -> Column:
+    def line(cells: Column, number: Column) -> Column:
+        names = [F.coalesce(cells[name], F.lit("")) for name in _NAMES]
+        return _line(names, F.when(number == 0, _figures()))
+
+    wrapped = [_wrapped(name, width - 1).alias(name) for name, (_, width) in _NAMES.items()]
+    return F.array_join(F.transform(F.arrays_zip(*wrapped), line), "")
 
 
 def _wrapped(name: str, width: int) -> Column:
     """The lines of a text, broken at a space if there is one, and not before an accent."""
-    text, most = F.regexp_replace(F.coalesce(name, F.lit("")), r"\p{Cntrl}", " "), f".{{1,{width}}}"
-    lines = F.regexp_extract_all(text, F.lit(rf"(?s){most}(?: |\z)|{most}(?!\p{{M}})|{most}"), 0)
-    return F.when(F.length(name) > width, lines).otherwise(F.array(text))
-
+    most = f".{{1,{width}}}"
+    lines = F.regexp_extract_all(name, F.lit(rf"(?s){most}(?: |\z)|{most}(?!\p{{M}})|{most}"), 0)
+    return F.when(F.length(name) > width, lines).otherwise(F.array(name))
 
-def _line(number: Column) -> Column:
-    def escaped(*cells: Column) -> Column:
-        return F.regexp_replace(F.concat(*cells), r"[()\\]", r"\\$0")
 
+def _line(names: Sequence[Column], figures: Column) -> Column:
     department, *others = (
-        F.rpad(F.coalesce(F.get(name, number), F.lit("")), width, " ")
-        for name, (_, width) in _NAMES.items()
+        F.concat(_escaped(name), _padding(name, width))
+        for name, (_, width) in zip(names, _NAMES.values(), strict=True)
     )
     style = F.when(F.col("first_of_department"), "Bold").otherwise("Plain")
-    parts = ["T* /", style, " 8 Tf (", escaped(department), ") Tj /Plain 8 Tf (", escaped(*others)]
-    parts += [") Tj", F.when(number == 0, F.col("figures")), "\n"]
-    return F.concat_ws("", *map(F.lit, parts))
+    parts = ["T* /", style, " 8 Tf (", department, ") Tj /Plain 8 Tf (", *others]
+    return F.concat_ws("", *map(F.lit, [*parts, ") Tj", figures, "\n"]))
+
+
+def _figures() -> Column:
+    """Right-aligned by hand, as ``format_string`` parses its pattern anew for every row."""
+    parts = [" /Plain 8 Tf ("]
+    for name, (_, width) in _FIGURES.items():
+        parts += [" ", _padding(F.col(name), width - 1), F.col(name)]
+    lit = [F.when(F.col("status_flag") == light, rgb) for light, rgb in _LIGHT_COLOURS.items()]
+    parts += [") Tj ", F.coalesce(*lit, F.lit("0 0 0")), " rg /Plain 8 Tf (  "]
+    return F.concat(*map(F.lit, [*parts, F.col("status_text"), ") Tj 0 g"]))
+
+
+def _padding(text: Column, width: int) -> Column:
+    return F.repeat(F.lit(" "), width - F.length(text))
+
+
+def _escaped(text: Column) -> Column:
+    for character in "\\()":
+        text = F.replace(text, F.lit(character), F.lit(f"\\{character}"))
+    return text
 
 
 def _write(font: Font | None, cover: Cover, pieces: Iterable[Piece]) -> Document:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import wall_clock
 from tallyhouse.jobs import administration, downloads, reporting
 from tallyhouse.jobs import mailing as mailing_jobs
+from tallyhouse.jobs.months import latest_valid_month
 from tallyhouse.operators import mailing, subscriptions
-from tallyhouse.operators.months import selectable_months
+from tallyhouse.operators.months import of_month, selectable_months
 from tallyhouse.plans.defaults import MONTH_END, NOW
 from tallyhouse.runtime import fresh_folder
 from tallyhouse.sources.snapshot import Snapshot
@@ -159,10 +160,12 @@ def deliver_reports(
     warehouse = Warehouse.sandbox(Snapshot(spark, data_dir), "delivery_log")
     refusal = F.when(F.lower("email").endswith(unreachable), "the domain cannot be reached")
     outage = mailing_jobs.Dispatch(refusal=refusal)
-    mailing_jobs.send_scheduled_reports(warehouse, first_poll, dispatch=outage)
-    mailing_jobs.send_scheduled_reports(warehouse, second_poll)
+    # No facts are loaded between the polls, so both report on the same month.
+    month = latest_valid_month(warehouse)
+    mailing_jobs.send_scheduled_reports(warehouse, first_poll, month, dispatch=outage)
+    mailing_jobs.send_scheduled_reports(warehouse, second_poll, month)
     enclosed = warehouse["outbox"].select("delivery_id", "report_key", "file_name")
-    return warehouse["delivery_log"].join(enclosed, "delivery_id").select(
+    return of_month(warehouse["delivery_log"], month).join(enclosed, "delivery_id").select(
         F.when(F.col("created_at") == wall_clock(first_poll), 1).otherwise(2).alias("poll"),
         *("subscription_id", "month_key", "email", "report_name"),
         *("report_key", "file_format", "file_name", "size_bytes"),
